@@ -1,0 +1,137 @@
+"""Where the rules fire, and which events they fire on.
+
+A hit is an alert without its details: the rule, its subject, the end of the matched window and
+the number of events in it. Finding hits never touches the raw lines, and many jobs need no more.
+
+`scope` names event columns that divide the input into separate runs, such as a date or a file.
+All those runs are still one Spark job.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sshsift.detection.catalog import PASSWORD_SPRAY, RULES, SUCCESS_AFTER_FAILURES, Rule, per_rule
+from sshsift.detection.lookback import successes_with_recent_failures, with_both_outcomes
+from sshsift.functions.events import is_failure
+from sshsift.functions.times import micros
+from sshsift.operators.joins import interval_join
+from sshsift.operators.ordered import HotGroups, find_hot_groups
+from sshsift.operators.windows import peak_windows
+from sshsift.schemas import EVENT_ORDER
+from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
+from sshsift.sources.scratch import materialize
+
+# Only hits on a success fill these columns.
+_SUCCESS_COLUMNS = {
+    "hostname": "string",
+    "username": "string",
+    "success": "struct<event_time: timestamp, source_file: string, line_number: bigint>",
+}
+
+
+def find_hits(
+    events: DataFrame,
+    settings: DetectionSettings = DEFAULT_SETTINGS,
+    rules: Sequence[Rule] = RULES,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """One stored row per alert: alert_key, rule_id, source_ip, last_seen and event_count.
+
+    Hits of the success-after-failures rule also have the hostname, the username and the time and
+    position of their `success`. No rule suppresses another.
+    """
+    hot = find_hot_groups(events, [*scope, "source_ip"])
+    per_rule_hits = []
+    for rule in rules:
+        find = _first_suspect_success if rule is SUCCESS_AFTER_FAILURES else _worst_window
+        hits = find(events, rule, settings, [*scope, *rule.subject], hot)
+        per_rule_hits.append(
+            hits.select(
+                *scope,
+                F.concat_ws(" ", F.lit(rule.rule_id), *rule.subject).alias("alert_key"),
+                F.lit(rule.rule_id).alias("rule_id"),
+                F.concat_ws(" ", *rule.subject).alias("subject"),
+                "source_ip",
+                "last_seen",
+                "event_count",
+                *_SUCCESS_COLUMNS,
+            )
+        )
+    return materialize(reduce(DataFrame.unionByName, per_rule_hits), "hits")
+
+
+def matched_events(
+    events: DataFrame,
+    hits: DataFrame,
+    settings: DetectionSettings = DEFAULT_SETTINGS,
+    rules: Sequence[Rule] = RULES,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """The events behind the hits, once per hit and with its alert_key, rule_id and last_seen.
+
+    These are the failures in the hit's window and, for a hit on a success, that success and only
+    the failures before it.
+    """
+    end = micros("last_seen")
+    width = per_rule(lambda rule: F.lit(rule.window(settings)).cast("long"), rules)
+    in_window = interval_join(
+        with_subjects(events, rules),
+        hits.select(*scope, "subject", "alert_key", "rule_id", "last_seen", "success"),
+        [*scope, "subject"],
+        end - width,
+        end,
+        bucket_width=max(rule.window(settings) for rule in rules),
+    )
+    event, success = F.struct(*EVENT_ORDER), F.col("success")
+    belongs = F.when(is_failure(), success.isNull() | (event < success)).otherwise(event == success)
+    return in_window.where(belongs).select("alert_key", "rule_id", "last_seen", *events.columns)
+
+
+def with_subjects(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Repeats each event for every `subject` under which one of the rules can match it."""
+    subjects: dict[tuple[str, ...], Column] = {
+        rule.subject: F.when(
+            is_failure() | F.lit(rule is SUCCESS_AFTER_FAILURES), F.concat_ws(" ", *rule.subject)
+        )
+        for rule in rules
+    }
+    repeated = events.withColumn("subject", F.explode(F.array(*subjects.values())))
+    return repeated.where(F.col("subject").isNotNull())
+
+
+def _worst_window(
+    events: DataFrame, rule: Rule, settings: DetectionSettings, keys: list[str], hot: HotGroups
+) -> DataFrame:
+    peaks = peak_windows(
+        events.where(is_failure()),
+        keys,
+        rule.window(settings),
+        distinct="username" if rule is PASSWORD_SPRAY else None,
+        at_least=rule.threshold(settings),
+        hot=hot,
+    )
+    unused = {name: F.lit(None).cast(kind) for name, kind in _SUCCESS_COLUMNS.items()}
+    return peaks.withColumns({"last_seen": F.col("window_end"), **unused})
+
+
+def _first_suspect_success(
+    events: DataFrame, rule: Rule, settings: DetectionSettings, keys: list[str], hot: HotGroups
+) -> DataFrame:
+    threshold = rule.threshold(settings)
+    candidates = with_both_outcomes(events, keys, threshold)
+    success = F.struct(*EVENT_ORDER).alias("success")
+    return (
+        successes_with_recent_failures(candidates, keys, rule.window(settings), hot)
+        .where(F.col("recent_failures") >= threshold)
+        .groupBy(*keys)
+        .agg(F.min(F.struct(success, "recent_failures")).alias("first"))
+        .select(
+            *keys,
+            "first.success",
+            F.col("first.success.event_time").alias("last_seen"),
+            (F.col("first.recent_failures") + 1).alias("event_count"),
+        )
+    )
