@@ -1,4 +1,4 @@
-"""Alerts: hits with their hosts, accounts, evidence and advice, in triage order."""
+"""Alerts: matched events rolled up, with evidence and advice, in triage order."""
 
 from collections.abc import Sequence
 from string import Formatter
@@ -10,29 +10,33 @@ from sshsift.detection.catalog import (
     EVIDENCE_LINES,
     PASSWORD_SPRAY,
     RULES,
-    SUCCESS_AFTER_FAILURES,
     Rule,
     is_rule,
     per_rule,
+    rule_severity,
     severity_order,
 )
-from sshsift.detection.hits import find_hits, matched_events
-from sshsift.functions.events import is_failure
-from sshsift.operators.joins import skew_join
-from sshsift.operators.ordered import first_rows, with_row_number
+from sshsift.detection.matching import ALERT, find_matches
+from sshsift.operators.ordered import HotGroups, with_row_number
 from sshsift.operators.rollup import roll_up
 from sshsift.schemas import ALERT_FIELDS, EVENT_ORDER, POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
 
-_ALERT = ("alert_key", "rule_id", "source_ip")
+_PLACE = "evidence_position"
 
 
 def detect(
     events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Runs all rules and returns the alerts of `raise_alerts` with their `alert_rank`."""
-    return rank_alerts(raise_alerts(events, settings, scope=scope), events, scope)
+    """Runs all rules and returns the alerts of `raise_alerts` with each run's `alert_rank`."""
+    alerts = materialize(raise_alerts(events, settings, scope=scope), "alerts")
+    return with_row_number(alerts, scope, triage_order(), "alert_rank")
+
+
+def triage_order() -> list[Column | str]:
+    """By severity, then first_seen, then rule; remaining ties follow the order of the input."""
+    return [severity_order(), "first_seen", "rule_id", "success", "first_failure"]
 
 
 def raise_alerts(
@@ -43,32 +47,27 @@ def raise_alerts(
 ) -> DataFrame:
     """One row per alert: its scope, `alert_key` and the alert fields.
 
-    `first_event` and `last_event` come along for ranking, and so that reports can print times in
-    the offset that they were logged with.
+    `success` and `first_failure` come along for ranking, and `first_offset` and `last_offset` so
+    that reports can print the two times in the UTC offset that they were logged with.
     """
-    hits = find_hits(events, settings, rules, scope)
-    matched = matched_events(events, hits, settings, rules, scope)
-    keys = [*scope, *_ALERT]
-    needed = [*keys, *EVENT_ORDER, "utc_offset_minutes", "hostname", "username", "status", "raw"]
-    matched = materialize(matched.select(*dict.fromkeys(needed)), "matched-events")
-
-    shown = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "raw")))["raw"]
-    evidence = (
-        first_rows(matched, keys, EVENT_ORDER, EVIDENCE_LINES)
-        .groupBy(*keys)
-        .agg(shown.alias("evidence"))
-    )
-    wording = {
-        "title": lambda rule: F.lit(rule.title),
-        "mitre_techniques": lambda rule: F.lit(list(rule.mitre_techniques)),
-        "description": lambda rule: _description(rule, settings),
-        "recommended_actions": lambda rule: F.lit(list(rule.recommended_actions)),
+    alert, position = [*scope, *ALERT], F.col(_PLACE)
+    shown = F.when(position <= EVIDENCE_LINES, F.struct(position, "raw"))
+    extras = {
+        "success": F.max("success"),
+        "first_failure": F.max("first_failure"),
+        "first_offset": F.min_by("utc_offset_minutes", position),
+        "last_offset": F.max_by("utc_offset_minutes", position),
     }
+    aggregates = {"evidence": F.sort_array(F.collect_list(shown))["raw"], **extras}
+
+    def summarize(matches: DataFrame, hot: HotGroups) -> DataFrame:
+        return _summarize(_with_positions(matches, alert, hot), alert, aggregates, hot)
+
+    wording = per_rule(lambda rule: _wording(rule, settings), rules)
     return (
-        summarize_matches(matched, scope)
-        .join(evidence, keys)
-        .withColumns({name: per_rule(value, rules) for name, value in wording.items()})
-        .select(*scope, "alert_key", *ALERT_FIELDS, "first_event", "last_event")
+        find_matches(events, settings, rules, scope, then=summarize)
+        .select("*", F.inline(F.array(wording)))
+        .select(*scope, "alert_key", *ALERT_FIELDS, *extras)
     )
 
 
@@ -78,74 +77,56 @@ def outline_alerts(
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """Alerts without wording and evidence, for jobs that need not read the raw lines."""
-    hits = find_hits(events, settings, rules)
-    return summarize_matches(matched_events(events, hits, settings, rules))
 
+    def summarize(matches: DataFrame, hot: HotGroups) -> DataFrame:
+        return _summarize(matches, ALERT, {"success": F.max("success")}, hot)
 
-def summarize_matches(matched: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Rolls matched events up to one row per alert, with its severity and event_count."""
-    return roll_up(matched, [*scope, *_ALERT]).withColumns(
-        {
-            "severity": per_rule(lambda rule: F.lit(rule.severity)),
-            "event_count": F.col("failures") + F.col("successes"),
-            "username": F.when(~is_rule(PASSWORD_SPRAY), F.col("username")),
-        }
-    )
-
-
-def rank_alerts(
-    alerts: DataFrame,
-    events: DataFrame,
-    scope: Sequence[str] = (),
-    *,
-    ahead: Sequence[Column] = (),
-    name: str = "alert_rank",
-) -> DataFrame:
-    """Numbers each run's alerts by severity, then first_seen, then rule.
-
-    Remaining ties follow the input: an alert on a success goes by that success, any other by the
-    first line on which its address failed. `ahead` sorts before all of this.
-    """
-    address = [*scope, "source_ip"]
-    first_failures = (
-        events.where(is_failure())
-        .groupBy(*address)
-        .agg(F.min(F.struct(*POSITION)).alias("_first_failure"))
-    )
-    placed = skew_join(alerts, first_failures, address)
-    if scope:
-        # Numbering per run looks at its input more than once.
-        placed = materialize(placed, "alerts")
-    success = F.when(is_rule(SUCCESS_AFTER_FAILURES), F.col("last_event"))
-    order = [*ahead, severity_order(), "first_seen", "rule_id", success, "_first_failure"]
-    return with_row_number(placed, scope, order, name).select(*alerts.columns, name)
+    return find_matches(events, settings, rules, then=summarize)
 
 
 def full_evidence(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every log line behind every alert, numbered in event order and with its origin."""
-    matched = matched_events(events, find_hits(events, settings), settings)
-    lines = materialize(matched.select("alert_key", *EVENT_ORDER, "raw"), "matched-lines")
-    return with_row_number(lines, ["alert_key"], EVENT_ORDER, "evidence_position").select(
+    lines = find_matches(events, settings, then=lambda rows, hot: _with_positions(rows, ALERT, hot))
+    return lines.select(
         "alert_key",
-        "evidence_position",
+        _PLACE,
         *POSITION,
         "event_time",
         "raw",
-        (F.col("evidence_position") <= EVIDENCE_LINES).alias("shown_in_alert"),
+        (F.col(_PLACE) <= EVIDENCE_LINES).alias("shown_in_alert"),
+    )
+
+
+def _with_positions(matches: DataFrame, alert: Sequence[str], hot: HotGroups) -> DataFrame:
+    if hot.hashes:
+        # An alert holds one window of its address's events, and is often not hot itself.
+        return with_row_number(materialize(matches, "hot-matches"), alert, EVENT_ORDER, _PLACE)
+    return with_row_number(matches, alert, EVENT_ORDER, _PLACE, hot)
+
+
+def _summarize(
+    matches: DataFrame, alert: Sequence[str], aggregates: dict[str, Column], hot: HotGroups
+) -> DataFrame:
+    return roll_up(matches, alert, aggregates, small_groups=not hot.hashes).withColumns(
+        {
+            "severity": rule_severity(),
+            "event_count": F.col("failures") + F.col("successes"),
+            "username": F.when(~is_rule(PASSWORD_SPRAY), F.col("username")),
+        }
     )
 
 
-def _description(rule: Rule, settings: DetectionSettings) -> Column:
+def _wording(rule: Rule, settings: DetectionSettings) -> Column:
     values = {
-        "source_ip": F.col("source_ip"),
-        "username": F.col("username"),
-        "failures": F.col("failures"),
         "accounts": F.size("unique_users"),
         "minutes": F.lit(str(rule.window_minutes(settings))),
     }
-    parts = []
+    description = []
     for text, field, _, _ in Formatter().parse(rule.description):
-        parts.append(F.lit(text))
-        if field:
-            parts.append(values[field].cast("string"))
-    return F.concat(*parts)
+        description += [F.lit(text), values.get(field, field)] if field else [F.lit(text)]
+    return F.struct(
+        F.lit(rule.title).alias("title"),
+        F.lit(list(rule.mitre_techniques)).alias("mitre_techniques"),
+        F.concat(*description).alias("description"),
+        F.lit(list(rule.recommended_actions)).alias("recommended_actions"),
+    )

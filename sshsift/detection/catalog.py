@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import FOREVER, MINUTE
+from sshsift.operators.windows import Trailing
 from sshsift.settings import DetectionSettings
 
 # Most urgent first.
@@ -28,6 +29,8 @@ class Rule:
     subject: tuple[str, ...]
     threshold_setting: str
     window_setting: str
+    # The column whose distinct values must reach the threshold; without one, failures count.
+    counts_distinct: str | None = None
 
     def threshold(self, settings: DetectionSettings) -> int:
         return min(getattr(settings, self.threshold_setting), 2**63 - 1)
@@ -73,6 +76,7 @@ PASSWORD_SPRAY = Rule(
     subject=("source_ip",),
     threshold_setting="spray_user_threshold",
     window_setting="spray_window_minutes",
+    counts_distinct="username",
 )
 SUCCESS_AFTER_FAILURES = Rule(
     rule_id="SSH-SAF-003",
@@ -95,6 +99,19 @@ SUCCESS_AFTER_FAILURES = Rule(
 RULES = (BRUTE_FORCE, PASSWORD_SPRAY, SUCCESS_AFTER_FAILURES)
 
 
+def common_subject(rules: Sequence[Rule]) -> tuple[str, ...]:
+    """The columns in which events must agree to bear on each other under any of the rules."""
+    return min((rule.subject for rule in rules), key=len)
+
+
+def peak_thresholds(rules: Sequence[Rule], settings: DetectionSettings) -> dict[Trailing, int]:
+    """How rules that look for an address's worst window score one, and the score that alerts."""
+    return {
+        Trailing(rule.window(settings), rule.counts_distinct): rule.threshold(settings)
+        for rule in rules
+    }
+
+
 def is_rule(rule: Rule) -> Column:
     return F.col("rule_id") == rule.rule_id
 
@@ -110,6 +127,10 @@ def alert_counts() -> list[Column]:
     return [F.count_if(is_rule(rule)).alias(name) for rule, name in zip(RULES, names)]
 
 
+def rule_severity() -> Column:
+    return per_rule(lambda rule: F.lit(rule.severity))
+
+
 def severity_order() -> Column:
     """Sorts 'critical' first, and null or unknown severities together at the end."""
     place = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))

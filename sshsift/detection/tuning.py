@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.detection.catalog import (
@@ -17,7 +17,7 @@ from sshsift.functions.events import is_failure
 from sshsift.functions.times import MINUTE
 from sshsift.operators.joins import skew_join
 from sshsift.operators.ordered import HotGroups, find_hot_groups
-from sshsift.operators.windows import peak_windows
+from sshsift.operators.windows import Trailing, peak_windows
 from sshsift.schemas import EVENT_ORDER, IDENTITY
 from sshsift.settings import DEFAULT_SETTINGS, SETTING_NAMES
 
@@ -38,8 +38,8 @@ def compare_profiles(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
     hot = find_hot_groups(events, ["source_ip"])
     alerts = (
-        _peak_alerts(events, valid, BRUTE_FORCE, None, hot)
-        .unionByName(_peak_alerts(events, valid, PASSWORD_SPRAY, "username", hot))
+        _peak_alerts(events, valid, BRUTE_FORCE, hot)
+        .unionByName(_peak_alerts(events, valid, PASSWORD_SPRAY, hot))
         .unionByName(_success_alerts(events, valid, hot))
     )
     volumes = alerts.groupBy("profile_name").agg(
@@ -63,27 +63,15 @@ def _trials(profiles: DataFrame, rule: Rule) -> tuple[DataFrame, list[int], int]
         (F.col(rule.window_setting).cast("long") * MINUTE).alias("width"),
     )
     widths, least = trials.agg(F.collect_set("width"), F.min("threshold")).first()
-    return trials, sorted(widths), least or 1
+    return trials, sorted(widths) or [MINUTE], least or 1
 
 
-def _per_width(events: DataFrame, widths: list[int]) -> DataFrame:
-    return events.withColumn("width", F.explode(F.lit(widths).cast("array<bigint>")))
-
-
-def _peak_alerts(
-    events: DataFrame, profiles: DataFrame, rule: Rule, distinct: str | None, hot: HotGroups
-) -> DataFrame:
+def _peak_alerts(events: DataFrame, profiles: DataFrame, rule: Rule, hot: HotGroups) -> DataFrame:
     trials, widths, least = _trials(profiles, rule)
-    peaks = peak_windows(
-        _per_width(events.where(is_failure()), widths),
-        ["source_ip", "width"],
-        F.col("width"),
-        distinct=distinct,
-        at_least=least,
-        hot=hot,
-    )
+    thresholds = {Trailing(width, rule.counts_distinct): least for width in widths}
+    peaks = peak_windows(events.where(is_failure()), ["source_ip"], thresholds, hot)
     return (
-        skew_join(peaks, trials, ["width"])
+        skew_join(peaks.withColumn("width", F.get(_array(widths), "scoring")), trials, ["width"])
         .where(F.col("score") >= F.col("threshold"))
         .select("profile_name", "rule_id", "source_ip", "event_count")
     )
@@ -91,9 +79,9 @@ def _peak_alerts(
 
 def _success_alerts(events: DataFrame, profiles: DataFrame, hot: HotGroups) -> DataFrame:
     trials, widths, least = _trials(profiles, SUCCESS_AFTER_FAILURES)
-    candidates = _per_width(with_both_outcomes(events, IDENTITY, least), widths)
-    keys = [*IDENTITY, "width"]
-    successes = successes_with_recent_failures(candidates, keys, F.col("width"), hot)
+    candidates = with_both_outcomes(events, IDENTITY, least)
+    per_width = candidates.withColumn("width", F.explode(_array(widths)))
+    successes = successes_with_recent_failures(per_width, [*IDENTITY, "width"], F.col("width"), hot)
     return (
         skew_join(successes, trials, ["width"])
         .where(F.col("recent_failures") >= F.col("threshold"))
@@ -101,3 +89,7 @@ def _success_alerts(events: DataFrame, profiles: DataFrame, hot: HotGroups) -> D
         .agg((F.min_by("recent_failures", F.struct(*EVENT_ORDER)) + 1).alias("event_count"))
         .select("profile_name", "rule_id", "source_ip", "event_count")
     )
+
+
+def _array(widths: list[int]) -> Column:
+    return F.lit(widths).cast("array<bigint>")

@@ -10,7 +10,7 @@ from sshsift.functions.events import is_failure, is_success
 from sshsift.functions.times import utc_date
 from sshsift.operators.networks import with_network
 from sshsift.operators.rollup import quantiles
-from sshsift.operators.windows import peak_windows
+from sshsift.operators.windows import Trailing, peak_windows
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
 
@@ -114,7 +114,8 @@ def peak_sizes_by_zone(
     events: DataFrame, network_ranges: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """How large the addresses' worst bursts of failures are in each network zone."""
-    peaks = peak_windows(events.where(is_failure()), ["source_ip"], BRUTE_FORCE.window(settings))
+    bursts = Trailing(BRUTE_FORCE.window(settings))
+    peaks = peak_windows(events.where(is_failure()), ["source_ip"], {bursts: 1})
     peaks = materialize(peaks.select("source_ip", "event_count"), "peaks")
     alerts = F.col("event_count") >= BRUTE_FORCE.threshold(settings)
     return (

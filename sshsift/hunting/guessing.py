@@ -5,15 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.catalog import BRUTE_FORCE
-from sshsift.detection.hits import find_hits
+from sshsift.detection.catalog import BRUTE_FORCE, peak_thresholds
 from sshsift.functions.events import is_failure
 from sshsift.functions.log_syntax import INVALID_USER_MARK
 from sshsift.functions.times import MINUTE, WEEK, micros, utc_date
 from sshsift.operators.joins import interval_join, skew_join
 from sshsift.operators.networks import with_subnet
 from sshsift.operators.rollup import time_span
-from sshsift.operators.windows import busy_windows, peak_windows, spells, window_members
+from sshsift.operators.windows import (
+    Trailing,
+    peak_windows,
+    spells,
+    trailing_counts,
+    window_members,
+)
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
 
@@ -22,8 +27,10 @@ def unalerted_failures(
     events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The failures of the quiet addresses: those that never trip the brute-force rule."""
-    alerted = find_hits(events, settings, [BRUTE_FORCE]).select("source_ip")
-    return skew_join(events.where(is_failure()), alerted, ["source_ip"], "left_anti")
+    failures, address = events.where(is_failure()), ["source_ip"]
+    alerted = peak_windows(failures, address, peak_thresholds([BRUTE_FORCE], settings))
+    alerted = materialize(alerted.select(*address), "alerted-sources")
+    return skew_join(failures, alerted, address, "left_anti")
 
 
 def distributed_attacks(
@@ -33,10 +40,9 @@ def distributed_attacks(
     return _describe_peaks(
         unalerted_failures(events),
         ["username"],
-        width,
+        Trailing(width, distinct="source_ip"),
         min_sources,
         {"source_count": "source_ip", "host_count": "hostname"},
-        distinct="source_ip",
     )
 
 
@@ -46,7 +52,7 @@ def subnet_attacks(events: DataFrame, settings: DetectionSettings = DEFAULT_SETT
     return _describe_peaks(
         materialize(with_subnet(failures), "subnet-failures"),
         ["subnet"],
-        BRUTE_FORCE.window(settings),
+        Trailing(BRUTE_FORCE.window(settings)),
         BRUTE_FORCE.threshold(settings),
         {"source_count": "source_ip"},
     )
@@ -55,7 +61,8 @@ def subnet_attacks(events: DataFrame, settings: DetectionSettings = DEFAULT_SETT
 def slow_attacks(events: DataFrame, min_failures: int = 20, width: int = WEEK) -> DataFrame:
     """Quiet addresses whose failures add up over days, each with its worst window."""
     spread = {"user_count": "username", "host_count": "hostname", "active_days": utc_date()}
-    return _describe_peaks(unalerted_failures(events), ["source_ip"], width, min_failures, spread)
+    failures = unalerted_failures(events)
+    return _describe_peaks(failures, ["source_ip"], Trailing(width), min_failures, spread)
 
 
 def brute_force_episodes(
@@ -68,11 +75,10 @@ def brute_force_episodes(
     """
     width, address = BRUTE_FORCE.window(settings), ["source_ip"]
     failures = events.where(is_failure())
-    ends = busy_windows(failures, address, width, at_least=BRUTE_FORCE.threshold(settings)).select(
-        "source_ip",
-        F.col("window_end").alias("first_seen"),
-        F.col("window_end").alias("last_seen"),
-        F.col("event_count").alias("peak_count"),
+    ends = (
+        trailing_counts(failures, address, {"peak_count": Trailing(width)})
+        .where(F.col("peak_count") >= BRUTE_FORCE.threshold(settings))
+        .withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("event_time")))
     )
     episodes = spells(ends, address, width, {"peak_count": F.max("peak_count")})
     episodes = episodes.withColumnsRenamed({"first_seen": "first_end", "last_seen": "last_end"})
@@ -107,7 +113,7 @@ def brute_force_per_host(
     )
     failures = events.where(is_failure())
     lowest = min(usual, jump_host_threshold, exposed_host_threshold)
-    peaks = peak_windows(failures, pair, width, at_least=lowest)
+    peaks = peak_windows(failures, pair, {Trailing(width): lowest})
     alerting = (
         skew_join(peaks, host_assets, ["hostname"], "left")
         .where(F.col("score") >= threshold)
@@ -146,16 +152,15 @@ def account_enumerators(events: DataFrame, min_names: int = 4) -> DataFrame:
 def _describe_peaks(
     failures: DataFrame,
     keys: Sequence[str],
-    width: int,
+    scoring: Trailing,
     threshold: int,
     distinct_counts: dict[str, Column | str],
-    distinct: str | None = None,
 ) -> DataFrame:
     """One row per key whose peak reaches the threshold, summarizing the failures in the peak."""
-    peaks = peak_windows(failures, keys, width, distinct=distinct, at_least=threshold)
+    peaks = peak_windows(failures, keys, {scoring: threshold})
     peaks = materialize(peaks.select(*keys, "window_end"), "peaks")
     return (
-        window_members(failures, peaks, keys, width)
+        window_members(failures, peaks, keys, scoring.width)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("event_count"),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES
-from sshsift.detection.hits import find_hits
+from sshsift.detection.matching import suspect_logins
 from sshsift.functions.events import is_success
 from sshsift.functions.log_syntax import COMMAND_MARK, SESSION_MESSAGE, SESSION_PREFIX, WORD
 from sshsift.functions.times import HOUR, micros
@@ -78,9 +77,8 @@ def commands_after_suspicious_logins(
 ) -> DataFrame:
     """Pairs each success-after-failures alert with its account's next sudo commands on the host."""
     events = materialize(parse_events(lines, assumed_year).drop("raw"), "events")
-    logins = find_hits(events, settings, [SUCCESS_AFTER_FAILURES]).select(
-        *IDENTITY, F.col("last_seen").alias("login_time")
-    )
+    logins = suspect_logins(events, settings).withColumnRenamed("event_time", "login_time")
+    logins = logins.select(*IDENTITY, "login_time")
     account, start = ["hostname", "username"], micros("login_time")
     commands = sudo_commands(lines, assumed_year)
     return interval_join(commands, logins, account, start, start + horizon, horizon).select(
@@ -98,7 +96,7 @@ def key_inventory(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTI
     key_logins = events.where(is_success() & (F.col("auth_method") == "publickey"))
     fingerprint = F.regexp_extract("raw", rf" (SHA256:{WORD})\z", 1)
     alerted = (
-        find_hits(events, settings, [SUCCESS_AFTER_FAILURES])
+        suspect_logins(events, settings)
         .select("username", F.lit(True).alias("alerted"))
         .distinct()
     )

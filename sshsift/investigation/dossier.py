@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES, is_rule
-from sshsift.detection.hits import find_hits, matched_events
+from sshsift.detection.matching import find_matches, hits_of
 from sshsift.functions.events import is_failure
 from sshsift.functions.log_syntax import COMMAND_MARK, SESSION_MESSAGE, WORD
 from sshsift.functions.times import HOUR, micros
@@ -58,13 +58,14 @@ def write_dossiers(
     sessions and privileged commands on that host and all changes to the host's accounts.
     """
     events = materialize(parse_events(lines, assumed_year), "events")
-    hits = find_hits(events, settings)
+    matches = materialize(find_matches(events, settings), "matches")
+    hits = materialize(hits_of(matches), "hits")
     critical = hits.where(is_rule(SUCCESS_AFTER_FAILURES))
     logins = critical.select(
         "alert_key", *IDENTITY, "success.*", (F.col("event_count") - 1).alias("failures")
     )
 
-    attempts = matched_events(events, critical, settings, [SUCCESS_AFTER_FAILURES]).select(
+    attempts = matches.where(is_rule(SUCCESS_AFTER_FAILURES)).select(
         "alert_key",
         *EVENT_ORDER,
         F.when(is_failure(), "login_failed").otherwise("login_succeeded").alias("kind"),

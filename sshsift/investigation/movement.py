@@ -6,8 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES
-from sshsift.detection.hits import find_hits
+from sshsift.detection.matching import suspect_logins
 from sshsift.functions.events import is_success
 from sshsift.functions.times import HOUR, micros, time_bucket
 from sshsift.operators.joins import skew_join
@@ -34,7 +33,7 @@ def reachable_logins(
     fleet_addresses = addresses.select(F.col("host_ip").alias("source_ip")).distinct()
     successes = events.where(is_success()).select(*_LOGIN)
     internal = skew_join(successes, fleet_addresses, ["source_ip"], "left_semi")
-    seeds = find_hits(events, settings, [SUCCESS_AFTER_FAILURES]).select("*", "success.*")
+    seeds = materialize(suspect_logins(events, settings).select(*_LOGIN), "seeds")
 
     levels = [seeds.select(*_LOGIN, F.lit(0).alias("hops"))]
     candidates = materialize(internal.join(seeds, list(POSITION), "left_anti"), "internal-logins")

@@ -48,8 +48,8 @@ def with_traits(alerts: DataFrame, network_ranges: DataFrame) -> DataFrame:
     return located.select(*alerts.columns, F.array("rule_id", *traits, *per_rule).alias("traits"))
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fits the model to the examples that have a label; None if there are none."""
+def train(examples: DataFrame, path: str) -> PipelineModel | None:
+    """Fits a model to the labelled examples and returns it as saved; None if there are none."""
     labelled = examples.where(F.col("label").isNotNull())
     if labelled.isEmpty():
         return None
@@ -57,7 +57,8 @@ def train(examples: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         family="binomial", regParam=0.01, standardization=False, maxIter=50, tol=1e-7
     )
-    return Pipeline(stages=[hashing, regression]).fit(labelled)
+    Pipeline(stages=[hashing, regression]).fit(labelled).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def score(alerts: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -34,8 +34,14 @@ class HotGroups:
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
 
-    def membership(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+    def select(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.xxhash64(*self.keys).isin(*self.hashes))
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.xxhash64(*self.keys).isin(*self.hashes)) if self.hashes else rows
+
+
+NO_HOT_GROUPS = HotGroups((), ())
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
@@ -120,8 +126,41 @@ def with_running(
     hot = hot or find_hot_groups(rows, keys)
     if not hot.hashes:
         return _fold(rows, keys, order, columns)
-    ordinary = _fold(rows.where(~hot.membership()), keys, order, columns)
-    return ordinary.unionByName(_fold_in_chunks(rows.where(hot.membership()), keys, order, columns))
+    ordinary = _fold(hot.exclude(rows), keys, order, columns)
+    chunks = _in_ranges(hot.select(rows), keys, order)
+    return ordinary.unionByName(with_running_in_chunks(chunks, keys, "_chunk", order, columns))
+
+
+def with_running_in_chunks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    chunk: str,
+    order: Sequence[Column | str],
+    columns: Mapping[str, Running],
+) -> DataFrame:
+    """`with_running` by way of a `chunk` column, which must rise with the order and is used up."""
+    # Unlike a null, a struct of nulls equals itself in a join.
+    rows = rows.withColumn("_group", F.struct(*keys))
+    summaries = rows.groupBy(chunk, "_group").agg(
+        *(
+            running.summarize(running.value, F.struct(*order)).alias(name)
+            for name, running in columns.items()
+        )
+    )
+    earlier = Window.partitionBy("_group").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: f"_earlier_{name}" for name in columns}
+    carries = summaries.select(
+        chunk,
+        "_group",
+        *(columns[name].fold(F.col(name)).over(earlier).alias(carried[name]) for name in columns),
+    )
+    merged = {name: columns[name].merge(F.col(carried[name]), F.col(name)) for name in columns}
+    return (
+        _fold(rows, [chunk, "_group"], order, columns)
+        .join(carries, [chunk, "_group"])
+        .withColumns(merged)
+        .drop(chunk, "_group", *carried.values())
+    )
 
 
 def with_row_number(
@@ -182,41 +221,9 @@ def _fold(
     )
 
 
-def _fold_in_chunks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Mapping[str, Running],
-) -> DataFrame:
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Adds `_chunk`, which cuts the sorted rows into stretches of about equal size."""
     # A stored serial number lets even identical rows part, and is the same after a task retry.
     serial = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "hot-rows")
     in_ranges = serial.repartitionByRange(*keys, *order, "_serial").drop("_serial")
-    chunks = materialize(in_ranges.withColumn("_chunk", F.spark_partition_id()), "hot-chunks")
-    # Unlike a null, a struct of nulls equals itself in a join.
-    chunks = chunks.withColumn("_group", F.struct(*keys))
-
-    summaries = chunks.groupBy("_group", "_chunk").agg(
-        *(
-            running.summarize(running.value, F.struct(*order)).alias(name)
-            for name, running in columns.items()
-        )
-    )
-    by_chunk = Window.partitionBy("_group").orderBy("_chunk")
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: f"_earlier_{name}" for name in columns}
-    carries = summaries.select(
-        "_group",
-        "_chunk",
-        (F.row_number().over(by_chunk) > 1).alias("_continues"),
-        *(columns[name].fold(F.col(name)).over(earlier).alias(carried[name]) for name in columns),
-    ).where("_continues")
-
-    # At most one group continues into each range, so there are fewer carries than partitions.
-    return (
-        _fold(chunks, ["_chunk", *keys], order, columns)
-        .join(F.broadcast(carries), ["_group", "_chunk"], "left")
-        .withColumns(
-            {name: columns[name].merge(F.col(carried[name]), F.col(name)) for name in columns}
-        )
-        .drop("_group", "_chunk", "_continues", *carried.values())
-    )
+    return materialize(in_ranges.withColumn("_chunk", F.spark_partition_id()), "hot-chunks")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.functions.events import is_failure, is_success, sole_element
-from sshsift.schemas import EVENT_ORDER
 
 
 def time_span() -> list[Column]:
@@ -25,42 +24,29 @@ def quantiles(value: str, shares: Mapping[str, float]) -> list[Column]:
     return [estimates[index].alias(name) for index, name in enumerate(shares)]
 
 
-def roll_up(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: the counts by status, the time span, and all host and user names, sorted.
+def roll_up(
+    events: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column] | None = None,
+    small_groups: bool = False,
+) -> DataFrame:
+    """Per key: counts by status, time span, all host and user names, and any other aggregates.
 
-    `username` is the sole user, if there is just one. `first_event` and `last_event` hold the
-    time, position and UTC offset of the two outer events.
+    The names are sorted; `username` is the sole user, if there is just one.
 
-    Events are first reduced per key and name, all over the cluster, so the task that builds a
-    key's lists receives each name once and no more than it has to write.
+    DISTINCT makes Spark reduce the events per key and name first, all over the cluster, so the
+    task that builds a key's lists receives no more than it has to write. `small_groups` skips
+    that step.
     """
-    names = F.array(
-        F.struct(F.lit(True).alias("is_host"), F.col("hostname").alias("name")),
-        F.struct(F.lit(False).alias("is_host"), F.col("username").alias("name")),
-    )
-    event = F.struct(*EVENT_ORDER, "utc_offset_minutes")
-    per_name = (
-        events.select("*", F.inline(names))
-        .groupBy(*keys, "is_host", "name")
+    names = "sort_array(collect_set({}))" if small_groups else "sort_array(array_agg(DISTINCT {}))"
+    return (
+        events.groupBy(*keys)
         .agg(
             *status_counts(),
             *time_span(),
-            F.min(event).alias("first_event"),
-            F.max(event).alias("last_event"),
-        )
-    )
-    is_host = F.col("is_host")
-    return (
-        per_name.groupBy(*keys)
-        .agg(
-            F.sum(F.when(is_host, F.col("failures"))).alias("failures"),
-            F.sum(F.when(is_host, F.col("successes"))).alias("successes"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min("first_event").alias("first_event"),
-            F.max("last_event").alias("last_event"),
-            F.sort_array(F.collect_list(F.when(is_host, F.col("name")))).alias("hostnames"),
-            F.sort_array(F.collect_list(F.when(~is_host, F.col("name")))).alias("unique_users"),
+            F.expr(names.format("hostname")).alias("hostnames"),
+            F.expr(names.format("username")).alias("unique_users"),
+            *(aggregate.alias(name) for name, aggregate in (aggregates or {}).items()),
         )
         .withColumn("username", sole_element("unique_users"))
     )

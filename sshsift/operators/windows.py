@@ -1,95 +1,103 @@
 """Windows that trail each event, and spells of events without long gaps.
 
-An event at time t ends the window [t - width, t]; widths are microseconds. Sliding frames would
-cost the size of the window for every row. These operators instead let each event step a running
-total up when it enters the window and down when it leaves, which costs the same for any width.
-They work on any table with an `event_time`.
+An event at time t ends the window [t - width, t]; widths are microseconds. A sliding frame would
+cost the size of the window for every row. Here a count is what has entered the window so far less
+what has left it, which costs the same for any width. Any table with an `event_time` will do.
+
+An ordinary key is counted in one task, with one shuffle for any number of windows. A hot key is
+first summed per instant and then cut into slices of time, so that no task sees more of it than
+one row per microsecond of a slice, or one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sshsift.functions.times import micros, time_bucket
-from sshsift.operators.as_of import as_of, span_edges
-from sshsift.operators.joins import interval_join
-from sshsift.operators.ordered import HotGroups, find_hot_groups, running_sum, with_running
+from sshsift.functions.times import SECOND, floor_div, micros, time_bucket
+from sshsift.operators.as_of import span_edges
+from sshsift.operators.joins import interval_join, skew_join
+from sshsift.operators.ordered import (
+    HotGroups,
+    find_hot_groups,
+    running_sum,
+    with_running_in_chunks,
+)
+from sshsift.sources.scratch import materialize
+
+_SLICE = 5 * SECOND
+
+
+@dataclass(frozen=True)
+class Trailing:
+    """What to count in a trailing window: its events, or the distinct values of a column."""
 
+    width: int
+    distinct: str | None = None
 
-def with_trailing_count(
-    events: DataFrame, keys: Sequence[str], width: int, name: str, distinct: str | None = None
+
+def with_trailing_counts(
+    events: DataFrame, keys: Sequence[str], counts: Mapping[str, Trailing]
 ) -> DataFrame:
-    """Adds the number of events in each event's window, or of distinct values of a column."""
-    if distinct is None:
-        steps = _event_steps(events, keys, width)
-    else:
-        steps = _distinct_steps(events, keys, width, distinct)
-    return as_of(
-        events.withColumn("instant", micros()),
-        steps,
-        keys,
-        {name: running_sum(F.col("step"))},
-        find_hot_groups(events, keys),
-    ).select(*events.columns, name)
-
-
-def busy_windows(
+    """Gives every event the named counts of its key. Events that tie in time get the same."""
+    hot = find_hot_groups(events, keys)
+    counted = _count_per_key(hot.exclude(events).repartition(*keys), keys, counts)
+    if not hot.hashes:
+        return counted
+    levels = _count_in_slices(hot.select(events), keys, counts)
+    return counted.unionByName(skew_join(hot.select(events), levels, [*keys, "event_time"]))
+
+
+def trailing_counts(
     events: DataFrame,
     keys: Sequence[str],
-    width: Column | int,
-    *,
-    distinct: str | None = None,
-    at_least: int = 1,
+    counts: Mapping[str, Trailing],
     hot: HotGroups | None = None,
 ) -> DataFrame:
-    """The windows that score `at_least`, as (keys, window_end, score, event_count).
-
-    The score is the number of events, or of distinct values in the `distinct` column. Events that
-    tie in time enter one by one, so their window can appear several times as it fills. A width
-    that is a column must follow from the keys.
-    """
-    steps = _event_steps(events, keys, width).withColumn("event_step", F.col("step"))
-    totals = {"event_count": running_sum(F.col("event_step"))}
-    if distinct is not None:
-        value_steps = _distinct_steps(events, keys, width, distinct)
-        steps = steps.unionByName(value_steps.withColumn("event_step", F.lit(0)))
-        totals["value_count"] = running_sum(F.col("step") - F.col("event_step"))
-    score = F.col("event_count" if distinct is None else "value_count")
-
-    # Departures sort first within an instant, so no halfway total exceeds that of a real window.
+    """(keys, event_time, counts) for every time at which a key has events; rows may repeat."""
     hot = hot or find_hot_groups(events, keys)
-    levels = with_running(steps, keys, ["instant", "step"], totals, hot)
-    end = F.timestamp_micros("instant").alias("window_end")
-    return levels.where((F.col("step") > 0) & (score >= at_least)).select(
-        *keys, end, score.alias("score"), "event_count"
-    )
+    counted = _count_per_key(hot.exclude(events).repartition(*keys), keys, counts)
+    counted = counted.select(*keys, "event_time", *counts)
+    if not hot.hashes:
+        return counted
+    return counted.unionByName(_count_in_slices(hot.select(events), keys, counts))
 
 
 def peak_windows(
     events: DataFrame,
     keys: Sequence[str],
-    width: Column | int,
-    *,
-    distinct: str | None = None,
-    at_least: int = 1,
+    thresholds: Mapping[Trailing, int],
     hot: HotGroups | None = None,
 ) -> DataFrame:
-    """The best of each key's `busy_windows`: by score, then by events, then the earliest."""
-    merit = F.struct("score", "event_count", (-micros("window_end")).alias("earliness"))
+    """Each key's best window under each way of scoring, if it scores at least the threshold.
+
+    Returns (keys, scoring, window_end, score, event_count), where `scoring` is the index into
+    `thresholds`. Equal scores go to the window with more events, then to the earlier one.
+    """
+    counts, merits = _merits(thresholds)
     return (
-        busy_windows(events, keys, width, distinct=distinct, at_least=at_least, hot=hot)
+        trailing_counts(events, keys, counts, hot)
+        .where(F.coalesce(*merits).isNotNull())
         .groupBy(*keys)
-        .agg(F.max(merit).alias("peak"))
-        .select(
-            *keys,
-            F.timestamp_micros(-F.col("peak.earliness")).alias("window_end"),
-            "peak.score",
-            "peak.event_count",
-        )
+        .agg(F.array(*map(F.max, merits)).alias("peaks"))
+        .select(*keys, F.posexplode("peaks").alias("scoring", "peak"))
+        .where(F.col("peak").isNotNull())
+        .withColumn("window_end", _window_end(F.col("peak")))
+        .select(*keys, "scoring", "window_end", "peak.score", "peak.event_count")
     )
 
 
+def with_peak_ends(
+    events: DataFrame, keys: Sequence[str], thresholds: Mapping[Trailing, int]
+) -> DataFrame:
+    """Gives every event `peak_ends`, the ends of its key's `peak_windows`. No key may be hot."""
+    counts, merits = _merits(thresholds)
+    ends = (_window_end(F.max(merit).over(Window.partitionBy(*keys))) for merit in merits)
+    counted = _count_per_key(events, keys, counts)
+    return counted.withColumn("peak_ends", F.array(*ends)).drop(*counts)
+
+
 def window_members(
     events: DataFrame, windows: DataFrame, keys: Sequence[str], width: int
 ) -> DataFrame:
@@ -128,14 +136,84 @@ def spells(
     )
 
 
-def _event_steps(events: DataFrame, keys: Sequence[str], width: Column | int) -> DataFrame:
-    return events.select(*keys, span_edges(micros(), micros() + width))
+def _merits(thresholds: Mapping[Trailing, int]) -> tuple[dict[str, Trailing], list[Column]]:
+    """The counts to take and, per scoring, a value over them that is greatest at the peak."""
+    needed = dict.fromkeys([*thresholds, *(Trailing(scoring.width) for scoring in thresholds)])
+    names = {count: f"_count_{index}" for index, count in enumerate(needed)}
+    earliness = (-micros()).alias("earliness")
+    merits = []
+    for scoring, threshold in thresholds.items():
+        score, size = F.col(names[scoring]), F.col(names[Trailing(scoring.width)])
+        merit = F.struct(score.alias("score"), size.alias("event_count"), earliness)
+        merits.append(F.when(score >= threshold, merit))
+    return {name: count for count, name in names.items()}, merits
+
+
+def _window_end(merit: Column) -> Column:
+    return F.timestamp_micros(-merit["earliness"])
 
 
-def _distinct_steps(
-    events: DataFrame, keys: Sequence[str], width: Column | int, value: str
+def _count_per_key(
+    events: DataFrame, keys: Sequence[str], counts: Mapping[str, Trailing]
 ) -> DataFrame:
-    """+1 where a value starts to be in its key's window, -1 where it stops.
+    instant = F.col("_instant")
+    marks = {}
+    for name, count in counts.items():
+        if count.distinct is not None:
+            # A value enters with an event that follows a gap, and leaves with one that starts one.
+            of_value = Window.partitionBy(*keys, count.distinct).orderBy(instant)
+            marks[f"_{name}_in"] = instant - F.lag(instant).over(of_value) > count.width
+            marks[f"_{name}_out"] = F.lead(instant).over(of_value) - instant > count.width
+    in_time = Window.partitionBy(*keys).orderBy(instant)
+
+    def marked_until(mark: str, offset: int) -> Column:
+        total = F.count_if(F.coalesce(mark, F.lit(True))) if mark in marks else F.count("*")
+        return total.over(in_time.rangeBetween(Window.unboundedPreceding, offset))
+
+    levels = {
+        name: marked_until(f"_{name}_in", 0) - marked_until(f"_{name}_out", -count.width - 1)
+        for name, count in counts.items()
+    }
+    rows = events.withColumn("_instant", micros())
+    return rows.withColumns(marks).withColumns(levels).drop("_instant", *marks)
+
+
+def _count_in_slices(
+    events: DataFrame, keys: Sequence[str], counts: Mapping[str, Trailing]
+) -> DataFrame:
+    """One row per key and distinct event time."""
+    plain = {name: count for name, count in counts.items() if count.distinct is None}
+    # Each event is one row when it enters, and one more per width when it leaves.
+    delay = F.col("_delay")
+    delays = F.lit([0, *sorted({count.width + 1 for count in plain.values()})])
+    steps = events.withColumn("_delay", F.explode(delays)).select(
+        *keys,
+        (micros() + delay).alias("instant"),
+        (delay == 0).alias("_is_event"),
+        *(
+            F.when(delay == 0, 1).when(delay == count.width + 1, -1).alias(name)
+            for name, count in plain.items()
+        ),
+    )
+    for name in sorted(counts.keys() - plain.keys()):
+        value_steps = _distinct_steps(events, keys, counts[name]).withColumnRenamed("step", name)
+        steps = steps.unionByName(value_steps, allowMissingColumns=True)
+    changes = steps.groupBy(*keys, "instant").agg(
+        F.bool_or("_is_event").alias("_is_event"), *(F.sum(name).alias(name) for name in counts)
+    )
+    sliced = materialize(changes, "hot-steps").withColumn(
+        "_slice", floor_div(F.col("instant"), _SLICE)
+    )
+    totals = {name: running_sum(F.col(name)) for name in counts}
+    return (
+        with_running_in_chunks(sliced, keys, "_slice", ["instant"], totals)
+        .where("_is_event")
+        .select(*keys, F.timestamp_micros("instant").alias("event_time"), *counts)
+    )
+
+
+def _distinct_steps(events: DataFrame, keys: Sequence[str], count: Trailing) -> DataFrame:
+    """+1 at the instant at which a value starts to be in its key's window, -1 where it stops.
 
     With buckets of width + 1, an event enters in one bucket and leaves in the next. Within a
     bucket the value is therefore absent only between the last departure and the first arrival,
@@ -143,18 +221,14 @@ def _distinct_steps(
     """
     step, instant = F.col("step"), F.col("instant")
     arrival, departure = F.col("arrival"), F.col("departure")
-    edges = F.array(
-        F.struct(arrival.alias("instant"), F.lit(1).alias("step")),
-        F.struct(departure.alias("instant"), F.lit(-1).alias("step")),
-    )
     return (
-        _event_steps(events, [*keys, value], width)
-        .groupBy(*keys, value, instant - F.pmod(instant, F.lit(width) + 1))
+        events.select(*keys, count.distinct, span_edges(micros(), micros() + count.width))
+        .groupBy(*keys, count.distinct, floor_div(instant, count.width + 1))
         .agg(
             F.min(F.when(step > 0, instant)).alias("arrival"),
             F.max(F.when(step < 0, instant)).alias("departure"),
         )
         .where(arrival.isNull() | departure.isNull() | (departure < arrival))
-        .select(*keys, F.inline(edges))
+        .select(*keys, span_edges(arrival, departure - 1))
         .where(instant.isNotNull())
     )

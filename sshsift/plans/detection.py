@@ -10,7 +10,7 @@ from sshsift.detection.tuning import compare_profiles
 from sshsift.functions.events import is_failure, sole_element
 from sshsift.operators.ordered import with_row_number
 from sshsift.operators.rollup import roll_up
-from sshsift.operators.windows import peak_windows, window_members, with_trailing_count
+from sshsift.operators.windows import Trailing, peak_windows, window_members, with_trailing_counts
 from sshsift.schemas import ALERT_FIELDS, EVENT_ORDER, POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize, new_folder
@@ -87,8 +87,7 @@ def window_rollup(
 
 def source_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All activity of each address in one row: when it was seen, on which hosts, as whom."""
-    events = read_table(spark, data_dir, "auth_events")
-    return roll_up(events, _ADDRESS).drop("first_event", "last_event")
+    return roll_up(read_table(spark, data_dir, "auth_events"), _ADDRESS)
 
 
 def preceding_failures(
@@ -104,8 +103,8 @@ def trailing_count(
 ) -> DataFrame:
     """Gives each failure the number of failures from its address in the brute-force window."""
     failures = _failures(spark, data_dir).select(*_FAILURE)
-    width = BRUTE_FORCE.window(settings)
-    return with_trailing_count(failures, _ADDRESS, width, "failures_in_window")
+    count = Trailing(BRUTE_FORCE.window(settings))
+    return with_trailing_counts(failures, _ADDRESS, {"failures_in_window": count})
 
 
 def trailing_distinct(
@@ -113,9 +112,8 @@ def trailing_distinct(
 ) -> DataFrame:
     """Gives each failure the number of accounts that its address tried in the spray window."""
     failures = _failures(spark, data_dir).select(*_FAILURE, "username")
-    width = PASSWORD_SPRAY.window(settings)
-    counted = with_trailing_count(failures, _ADDRESS, width, "users_in_window", distinct="username")
-    return counted.drop("username")
+    count = Trailing(PASSWORD_SPRAY.window(settings), distinct="username")
+    return with_trailing_counts(failures, _ADDRESS, {"users_in_window": count}).drop("username")
 
 
 def peak_window(
@@ -124,7 +122,7 @@ def peak_window(
     """The failures in each address's busiest brute-force window, whether or not it alerts."""
     failures = _failures(spark, data_dir).select(*_FAILURE)
     width = BRUTE_FORCE.window(settings)
-    peaks = materialize(peak_windows(failures, _ADDRESS, width), "peaks")
+    peaks = materialize(peak_windows(failures, _ADDRESS, {Trailing(width): 1}), "peaks")
     members = window_members(failures, peaks, _ADDRESS, width).select(
         *_FAILURE, "window_end", F.col("event_count").alias("window_count")
     )

@@ -25,9 +25,8 @@ def alert_triage_model(
     tables = read_tables(spark, data_dir, "alert_archive", "case_closures", "network_ranges")
     examples = materialize(triage_model.labelled_examples(*tables), "alert-examples")
     is_past = F.col("generated_at") < cutoff
-    model = triage_model.train(examples.where(is_past))
-    if model is not None:
-        model.write().overwrite().save(f"{output or new_folder(spark, 'triage')}/model")
+    path = f"{output or new_folder(spark, 'triage')}/model"
+    model = triage_model.train(examples.where(is_past), path)
     return triage_model.score(examples.where(~is_past), model).select("alert_id", "label", "score")
 
 

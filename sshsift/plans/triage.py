@@ -1,10 +1,11 @@
 """Jobs that put alerts in context and turn them into work."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sshsift.detection.hits import find_hits
+from sshsift.detection.matching import find_hits
 from sshsift.operators.networks import with_network
-from sshsift.sources.scratch import new_folder
+from sshsift.sources.scratch import materialize, new_folder
 from sshsift.sources.tables import read_table, read_tables, write_table
 from sshsift.triage import context, listings, response
 
@@ -12,7 +13,8 @@ from sshsift.triage import context, listings, response
 def alert_source_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells for each alert whether its source is internal, VPN, cloud, a scanner and so on."""
     events, ranges = read_tables(spark, data_dir, "auth_events", "network_ranges")
-    located = with_network(find_hits(events), ranges)
+    hits = materialize(find_hits(events).select("alert_key", "source_ip"), "hits")
+    located = with_network(hits, ranges)
     return located.select("alert_key", "source_ip", "cidr", "net_zone", "country")
 
 
@@ -50,7 +52,9 @@ def approved_test_suppression(
     events, tickets = read_tables(spark, data_dir, "auth_events", "approved_tests")
     path = f"{output or new_folder(spark, 'approved-tests')}/covered_events"
     covered = write_table(listings.covered_events(events, tickets), path)
-    return listings.suppression_outcomes(events, find_hits(events), covered)
+    return listings.suppression_outcomes(events, covered).select(
+        "alert_key", F.col("event_count").alias("count_before"), "count_after", "outcome"
+    )
 
 
 def alert_triage_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 Times become ISO text in the UTC offset of the line that they came from.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.functions.events import sole_element
@@ -41,7 +41,10 @@ def event_records(events: DataFrame) -> DataFrame:
 
 def alert_records(alerts: DataFrame) -> DataFrame:
     """The rank and all fields of ranked alerts."""
-    times = {"first_seen": _logged_time("first_event"), "last_seen": _logged_time("last_event")}
+    times = {
+        "first_seen": iso_text("first_seen", F.col("first_offset")),
+        "last_seen": iso_text("last_seen", F.col("last_offset")),
+    }
     return alerts.withColumns(times).select("alert_rank", *ALERT_FIELDS)
 
 
@@ -76,7 +79,3 @@ def summary_lines(alerts: DataFrame) -> DataFrame:
     underline = once.select(F.lit(0), *(F.lit("-" * width) for width in widths.values()))
     line = F.rtrim(F.concat_ws("  ", *(F.rpad(name, width, " ") for name, width in widths.items())))
     return cells.union(heading).union(underline).select("alert_rank", line.alias("line"))
-
-
-def _logged_time(event: str) -> Column:
-    return iso_text(F.col(f"{event}.event_time"), F.col(f"{event}.utc_offset_minutes"))

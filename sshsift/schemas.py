@@ -2,7 +2,9 @@
 
 # Where a line stood in the input. The pair is unique, and it settles ties between equal times.
 POSITION = ("source_file", "line_number")
+POSITION_TYPE = "struct<source_file: string, line_number: bigint>"
 EVENT_ORDER = ("event_time", *POSITION)
+EVENT_ORDER_TYPE = "struct<event_time: timestamp, source_file: string, line_number: bigint>"
 IDENTITY = ("hostname", "source_ip", "username")
 
 EVENT_SCHEMA = """

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sshsift.detection.hits import find_hits, matched_events
+from sshsift.detection.matching import find_matches
 from sshsift.schemas import POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.commits import SnapshotTable
@@ -40,7 +40,7 @@ class RetainedEvents:
         before = events.count()
         is_old = F.col("event_time") < cutoff
         with scratch_scope(self._spark):
-            matched = matched_events(events.where(is_old), find_hits(events, settings), settings)
+            matched = find_matches(events, settings).where(is_old)
             evidence = matched.select(*POSITION, F.lit(True).alias("is_matched")).distinct()
             is_evidence = F.col("is_matched") | (F.col("kept_because") == "evidence")
             self._table.replace(

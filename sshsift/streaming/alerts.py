@@ -6,25 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import outline_alerts
-from sshsift.detection.catalog import PASSWORD_SPRAY, RULES, SUCCESS_AFTER_FAILURES, Rule, is_rule
+from sshsift.detection.catalog import PASSWORD_SPRAY, RULES, Rule, common_subject, is_rule
 from sshsift.ingest.logins import classify_lines, line_counts, parsed_events
 from sshsift.operators.joins import events_near
+from sshsift.schemas import EVENT_ORDER_TYPE
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.commits import CommitLog, UpsertTable
 from sshsift.sources.scratch import materialize
 from sshsift.streaming.job import History, LiveJob
 
 _HISTORY_SCHEMA = """
-    source_file string, line_number bigint, event_time timestamp, utc_offset_minutes int,
+    source_file string, line_number bigint, event_time timestamp,
     hostname string, username string, source_ip string, status string
 """
-_ALERT_SCHEMA = """
+_ALERT_SCHEMA = f"""
     alert_key string, rule_id string, severity string, source_ip string, hostnames array<string>,
     username string, first_seen timestamp, last_seen timestamp, event_count bigint,
-    unique_users array<string>,
-    last_event struct<
-        event_time: timestamp, source_file: string, line_number: bigint, utc_offset_minutes: int
-    >
+    unique_users array<string>, success {EVENT_ORDER_TYPE}
 """
 _COUNTS_SCHEMA = "total_lines bigint, parsed_events bigint, skipped_lines bigint"
 
@@ -51,10 +49,10 @@ class LiveAlerts(LiveJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         reach = max(rule.window(self._settings) for rule in self._rules)
-        widest_subject = min((rule.subject for rule in self._rules), key=len)
+        subject = common_subject(self._rules)
         arrived = self._history.add(batch, batch_id)
         history = self._history.days_near(arrived, reach)
-        nearby = materialize(events_near(history, arrived, widest_subject, reach), "nearby-events")
+        nearby = materialize(events_near(history, arrived, subject, reach), "nearby-events")
         found = outline_alerts(nearby, self._settings, self._rules)
         stored = self.alerts().select("alert_key", _weakness().alias("stored"))
         stronger = found.join(stored, "alert_key", "left").where(
@@ -99,7 +97,7 @@ def _weakness() -> Column:
     That is the earliest success with the most failures, or the fullest window that ends first.
     """
     return F.struct(
-        F.when(is_rule(SUCCESS_AFTER_FAILURES), F.col("last_event")).alias("success"),
+        "success",
         F.when(is_rule(PASSWORD_SPRAY), -F.size("unique_users")).alias("fewer_accounts"),
         (-F.col("event_count")).alias("fewer_events"),
         "last_seen",

@@ -5,15 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.catalog import (
-    BRUTE_FORCE,
-    PASSWORD_SPRAY,
-    RULES,
-    SUCCESS_AFTER_FAILURES,
-    Rule,
-    per_rule,
-)
-from sshsift.detection.hits import find_hits, matched_events
+from sshsift.detection.catalog import BRUTE_FORCE, PASSWORD_SPRAY, RULES, Rule, rule_severity
+from sshsift.detection.matching import ALERT, find_matches, suspect_logins
 from sshsift.functions.events import is_success
 from sshsift.functions.times import DAY, MINUTE, micros
 from sshsift.operators.as_of import as_of, count_covering, count_within
@@ -36,8 +29,7 @@ def alert_targets(
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """One row per alert and distinct hostname or username, without building the alert's lists."""
-    matched = matched_events(events, find_hits(events, settings, rules), settings, rules)
-    return matched.select("alert_key", "rule_id", "source_ip", "last_seen", target).distinct()
+    return find_matches(events, settings, rules).select(*ALERT, "last_seen", target).distinct()
 
 
 def asset_priority(
@@ -50,7 +42,7 @@ def asset_priority(
     is_top = F.col("max_criticality") >= HIGHEST_CRITICALITY
     return (
         skew_join(hosts, host_assets.withColumn("listed", F.lit(True)), ["hostname"], "left")
-        .groupBy("alert_key", per_rule(lambda rule: F.lit(rule.severity)).alias("severity"))
+        .groupBy("alert_key", rule_severity().alias("severity"))
         .agg(
             F.count("*").alias("host_count"),
             F.count_if(F.col("listed").isNull()).alias("unlisted_hosts"),
@@ -102,8 +94,8 @@ def identity_context(
     lookback: int = DAY,
 ) -> DataFrame:
     """The resets, lockouts and second factors near each success-after-failures alert."""
-    logins = find_hits(events, settings, [SUCCESS_AFTER_FAILURES]).select(
-        *IDENTITY, F.col("last_seen").alias("login_time"), micros("last_seen").alias("instant")
+    logins = suspect_logins(events, settings).select(
+        *IDENTITY, F.col("event_time").alias("login_time"), micros().alias("instant")
     )
     kinds = {
         "password_resets": "password_reset",
@@ -114,7 +106,7 @@ def identity_context(
     # Each identity event is the span of login times that it bears on.
     is_approval = F.col("event_kind") == "mfa_approved"
     counted = count_covering(
-        logins,
+        materialize(logins, "suspect-logins"),
         identity_events.where(F.col("username").isNotNull()).distinct(),
         ["username"],
         start=micros() - F.when(is_approval, MFA_TOLERANCE).otherwise(0),

@@ -8,7 +8,7 @@ the latest end among the listings begun so far is still ahead of it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.hits import find_hits, matched_events
+from sshsift.detection.matching import find_hits
 from sshsift.functions.times import FOREVER, micros
 from sshsift.operators.as_of import as_of, count_covering
 from sshsift.operators.joins import skew_join
@@ -40,36 +40,29 @@ def covered_events(events: DataFrame, approved_tests: DataFrame) -> DataFrame:
 
 
 def suppression_outcomes(
-    events: DataFrame,
-    hits: DataFrame,
-    covered: DataFrame,
-    settings: DetectionSettings = DEFAULT_SETTINGS,
+    events: DataFrame, covered: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """What becomes of each hit without the covered events: 'suppressed', 'changed' or 'kept'.
+    """Each hit, with its `count_after` and `outcome` if the covered events are left out.
 
-    Every rule looks at one address at a time, so only addresses with covered events run again.
+    The outcome is 'suppressed', 'changed' or 'kept'. Every rule looks at one address at a time,
+    so only the addresses with covered events run again.
     """
-    testers = covered.select("source_ip").distinct()
+    hits = find_hits(events, settings)
+    testers = covered.select("source_ip", F.lit(True).alias("is_tester")).distinct()
     tested = skew_join(events.drop("raw"), testers, ["source_ip"], "left_semi")
-    tested = materialize(tested, "tested-events")
-    uncovered = tested.join(covered, list(POSITION), "left_anti")
+    uncovered = materialize(tested.join(covered, list(POSITION), "left_anti"), "uncovered-events")
+    extent = F.struct("first_seen", "last_seen", "event_count")
+    rerun = find_hits(uncovered, settings).select("alert_key", extent.alias("rerun"))
 
-    def extents(rows: DataFrame, row_hits: DataFrame, name: str) -> DataFrame:
-        extent = F.struct(*time_span(), F.count("*").alias("event_count")).alias(name)
-        return matched_events(rows, row_hits, settings).groupBy("alert_key").agg(extent)
-
-    before, after = F.col("before"), F.col("after")
-    is_kept = before.eqNullSafe(after)
-    outcome = F.when(is_kept, "kept").when(after.isNull(), "suppressed").otherwise("changed")
-    count_after = F.when(is_kept, F.col("event_count")).otherwise(after["event_count"])
+    after = F.when(F.col("is_tester"), F.col("rerun")).otherwise(extent)
+    outcome = F.when(after == extent, "kept").when(after != extent, "changed")
     return (
-        hits.join(extents(tested, hits, "before"), "alert_key", "left")
-        .join(extents(uncovered, find_hits(uncovered, settings), "after"), "alert_key", "left")
+        skew_join(hits, testers, ["source_ip"], "left")
+        .join(rerun, "alert_key", "left")
         .select(
-            "alert_key",
-            F.col("event_count").alias("count_before"),
-            count_after.alias("count_after"),
-            outcome.alias("outcome"),
+            *hits.columns,
+            after["event_count"].alias("count_after"),
+            outcome.otherwise("suppressed").alias("outcome"),
         )
     )
 

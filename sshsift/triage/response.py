@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.alerts import rank_alerts, summarize_matches
-from sshsift.detection.hits import find_hits, matched_events
+from sshsift.detection.alerts import triage_order
+from sshsift.detection.catalog import rule_severity
 from sshsift.functions.events import is_success
 from sshsift.functions.times import DAY, micros
 from sshsift.operators.as_of import count_within
 from sshsift.operators.joins import skew_join
 from sshsift.operators.networks import with_network
+from sshsift.operators.ordered import with_row_number
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
+from sshsift.triage.context import alert_targets
 from sshsift.triage.listings import covered_events, suppression_outcomes
 
 # In the order in which analysts work through them.
@@ -32,27 +34,22 @@ def triage_queue(
     during the alert or within the horizon after it, is suspicious.
     """
     events = events.drop("raw")
-    hits = find_hits(events, settings)
     covered = materialize(covered_events(events, approved_tests), "covered-events")
-    alerts = materialize(
-        summarize_matches(matched_events(events, hits, settings))
-        .join(suppression_outcomes(events, hits, covered, settings), "alert_key")
-        .select(
-            "alert_key", "rule_id", "severity", "source_ip", "first_seen", "last_event", "outcome"
-        ),
-        "alerts",
-    )
+    alerts = materialize(suppression_outcomes(events, covered, settings), "alerts")
     successes = events.where(is_success()).withColumn("instant", micros())
-    start, end = micros("first_seen"), micros("last_event.event_time") + horizon
+    start, end = micros("first_seen"), micros("last_seen") + horizon
     classification = (
         F.when(F.col("outcome") == "suppressed", "benign_positive")
         .when(F.col("later_successes") > 0, "suspicious")
         .otherwise("attempted_intrusion")
     )
     counted = count_within(alerts, successes, ["source_ip"], start, end, "later_successes")
-    classified = counted.withColumn("classification", classification)
+    classified = materialize(
+        counted.withColumns({"classification": classification, "severity": rule_severity()}),
+        "classified-alerts",
+    )
     urgency = F.array_position(F.lit(list(CLASSIFICATIONS)), F.col("classification"))
-    return rank_alerts(classified, events, ahead=[urgency], name="queue_position").select(
+    return with_row_number(classified, [], [urgency, *triage_order()], "queue_position").select(
         "alert_key", "classification", "later_successes", "queue_position"
     )
 
@@ -64,16 +61,16 @@ def block_list(
 
     An address also counts as shared if accounts outside its alerts log in from it.
     """
-    hits = find_hits(events, settings)
-    sources = hits.groupBy("source_ip").agg(
-        F.count("*").alias("alerts"), F.max("last_seen").alias("last_alert")
+    targets = materialize(alert_targets(events, "username", settings), "targets")
+    sources = targets.groupBy("source_ip").agg(
+        F.count_distinct("alert_key").alias("alerts"), F.max("last_seen").alias("last_alert")
     )
     pair = ["source_ip", "username"]
     logged_in = skew_join(events.where(is_success()), sources, ["source_ip"], "left_semi")
     bystanders = (
         logged_in.select(*pair)
         .distinct()
-        .join(matched_events(events, hits, settings).select(*pair).distinct(), pair, "left_anti")
+        .join(targets.select(*pair).distinct(), pair, "left_anti")
         .groupBy("source_ip")
         .agg(F.count("*").alias("bystander_accounts"))
     )

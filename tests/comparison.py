@@ -1,6 +1,7 @@
 """Comparing a job's result with its SQL statement."""
 
 import math
+from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
@@ -42,4 +43,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _plain(value: object) -> object:
-    return value.isoformat() if hasattr(value, "isoformat") else value
+    return value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value
