@@ -102,12 +102,15 @@ def most_guessed_names(events: DataFrame, min_share: float = 0.005) -> DataFrame
         .agg(F.expr(f"approx_top_k_accumulate(username, {_TRACKED_NAMES})").alias("sketch"))
     )
     merged = f"approx_top_k_combine(sketch, {_TRACKED_NAMES})"
-    return (
+    total = failures.count()
+    frequent = (
         sketches.agg(F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_NAMES})").alias("top"))
         .select(F.inline("top").alias("username", "estimated_failures"))
-        .withColumn("total_failures", failures.agg(F.count("*")).scalar())
-        .where(F.col("estimated_failures") >= F.col("total_failures") * (min_share - _COUNT_ERROR))
+        .where(F.col("estimated_failures") >= total * (min_share - _COUNT_ERROR))
+        .withColumn("total_failures", F.lit(total).cast("long"))
     )
+    # Spark cannot combine no sketches at all.
+    return frequent if total else frequent.limit(0)
 
 
 def peak_sizes_by_zone(

@@ -44,7 +44,9 @@ def cluster_sources(events: DataFrame, clusters: int = 6, seed: int = 1) -> Data
         .sortWithinPartitions(*MEASURES)
         .withColumn("features", point)
     )
+    # Spark fails if its start finds fewer than k centres, so allow it one step for each.
+    k = min(clusters, point_count)
     k_means = KMeans(
-        k=clusters, seed=seed, maxIter=100, weightCol="weight", predictionCol="cluster_id"
+        k=k, initSteps=k, seed=seed, maxIter=100, weightCol="weight", predictionCol="cluster_id"
     )
     return k_means.fit(points).transform(profiles.withColumn("features", point)).drop("features")

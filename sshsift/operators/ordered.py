@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import floor_div
-from sshsift.operators.joins import skew_join
 from sshsift.sources.scratch import materialize
 
 # Session setting: groups with fewer rows than this are never worth splitting.

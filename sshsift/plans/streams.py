@@ -75,7 +75,7 @@ def stream_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_logins_without_mfa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlates logins with the identity provider's stream, to find those with no second factor."""
+    """Finds password logins without a second factor in the identity provider's stream."""
     job = LiveLoginsWithoutMfa(spark, new_folder(spark, "live-mfa"))
     logins = replay_table(spark, data_dir, "auth_events")
     job.drain(logins, replay_table(spark, data_dir, "identity_events"))

@@ -15,7 +15,7 @@ from tests.builders import arrow_table
 
 HOT_ADDRESS = "203.0.113.9"
 HOSTS = ["gate", "gate", "gate", "Gate", "api-1", "db-1", "db-2", "étoile"]
-USERS = ["root"] * 5 + ["Root", "null", "o'neil", 'a"b,c;d', "x\\y", "zoë", "zoë", "😀"]
+USERS = ["root"] * 5 + ["Root", "null", "o'neil", 'a"b,c;d', "x\\y", "zoë", "zoe\u0308", "😀"]
 FLEET_ADDRESSES = ["10.0.0.1", "10.0.0.2", "10.0.0.130"]
 ADDRESSES = [HOT_ADDRESS] * 7 + FLEET_ADDRESSES
 ADDRESSES += ["198.51.100.4", "::ffff:198.51.100.4", "2001:db8::5", "fe80::1%eth0", "192.0.2.1"]
@@ -25,10 +25,10 @@ BROKEN_LINES = [
     "",
     "   ",
     "# rotated",
-    "﻿Dec  9 01:00:00 gate sshd[1]: Failed password for root from 10.0.0.1 port 22",
+    "\ufeffDec  9 01:00:00 gate sshd[1]: Failed password for root from 10.0.0.1 port 22",
     "Dec  9 01:00:00 gate sshd: ",
     "Dec  9 01:00:00 gate sshd: \t",
-    "Dec 9\x1c01:00:00 gate\tsshd:  Failed password for a from 10.0.0.1 port 022x ",
+    "Dec\u00a09\x1c01:00:00\u2003gate\tsshd:  Failed password for a from 10.0.0.1 port 022x\u2028",
     "Feb 29 01:00:00 gate sshd[1]: Failed password for root from 10.0.0.1 port 22",
     "Foo  9 24:00:00 gate sshd[1]: Failed password for root from host.example port 22",
     "Jan  1 00:00:60 gate sshd[1]: Accepted password for root from 0:0:0:0:0:FFFF:A00:1 port 1",

@@ -34,8 +34,9 @@ def login(minutes: float, status: str, **changes) -> dict:
         **changes,
     }
     verb = "Failed" if status == "failure" else "Accepted"
-    text = "{hostname} sshd[71]: {} {auth_method} for {username} from {source_ip} port {source_port}"
-    return {"raw": f"{event['event_time'].isoformat()} {text.format(verb, **event)}", **event}
+    head = f"{event['event_time'].isoformat()} {event['hostname']} sshd[71]: {verb}"
+    details = "{auth_method} for {username} from {source_ip} port {source_port}".format(**event)
+    return {"raw": f"{head} {details}", **event}
 
 
 def failure(minutes: float, **changes) -> dict:
