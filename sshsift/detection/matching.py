@@ -20,9 +20,9 @@ from sshsift.operators.ordered import NO_HOT_GROUPS, HotGroups, find_hot_groups
 from sshsift.operators.rollup import time_span
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 
-# The columns that name an alert. The last two follow from the first, but with them Spark can see
+# The columns that name an alert. The first two follow from the last, but with them Spark can see
 # that an alert's events are together already.
-ALERT = ("alert_key", "rule_id", "source_ip")
+ALERT = ("source_ip", "rule_id", "alert_key")
 
 
 def find_matches(

@@ -38,9 +38,8 @@ def match(
     if peak_rules:
         # The status keeps the few remaining successes out of the failures' windows.
         address = [*scope, "source_ip", "status"]
-        rows = with_peak_ends(rows, address, peak_thresholds(peak_rules, settings)).withColumn(
-            "first_failure", F.min(F.struct(*POSITION)).over(Window.partitionBy(*address))
-        )
+        thresholds = peak_thresholds(peak_rules, settings)
+        rows = with_peak_ends(rows, address, thresholds, first_failure=F.min(F.struct(*POSITION)))
         first_failure = F.col("first_failure")
         for index, rule in enumerate(peak_rules):
             ends[rule] = F.when(is_failure(), F.col("peak_ends")[index])
@@ -69,16 +68,12 @@ def _with_suspect_success(
     """Adds `success`: the identity's first success after enough recent failures, if any."""
     rule = SUCCESS_AFTER_FAILURES
     identity = Window.partitionBy(*scope, *rule.subject)
-    # A row frame in event order, as a failure at the same time counts only on an earlier line.
-    so_far = identity.orderBy("_instant", *POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    too_old = identity.orderBy("_instant").rangeBetween(
-        Window.unboundedPreceding, -rule.window(settings) - 1
-    )
-    failures = F.count_if(is_failure())
-    qualifies = is_success() & (F.col("_recent") >= rule.threshold(settings))
+    # There are enough recent failures if the one that many failures back is still recent. Event
+    # order decides, so a failure at the same time counts only if it is on an earlier line.
+    back = F.expr(f"lag(_failed_at, {min(rule.threshold(settings), 2**31 - 1)}) IGNORE NULLS")
+    is_recent = micros() - back.over(identity.orderBy(*EVENT_ORDER)) <= rule.window(settings)
     return (
-        events.withColumn("_instant", micros())
-        .withColumn("_recent", failures.over(so_far))
-        .withColumn("_recent", F.col("_recent") - failures.over(too_old))
-        .withColumn("success", F.min(F.when(qualifies, F.struct(*EVENT_ORDER))).over(identity))
+        events.withColumn("_failed_at", F.when(is_failure(), micros()))
+        .withColumn("success", F.when(is_success() & is_recent, F.struct(*EVENT_ORDER)))
+        .withColumn("success", F.min("success").over(identity))
     )

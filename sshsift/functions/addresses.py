@@ -1,81 +1,85 @@
-"""The steps of reading and printing IPv4 and IPv6 addresses.
+"""The steps of reading and printing IPv4 and IPv6 addresses, as Spark SQL expressions.
 
-Most steps use their input several times. Give each one a column of its own, as
-`operators.networks` does, because nesting them multiplies the size of the expression.
+Arguments and results are SQL text. Most steps use their input several times, so give each one a
+column of its own, as `operators.networks` does: nesting them multiplies the expression's size.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GROUP = "[0-9a-f]{1,4}"
 _GROUP_RUN = f"(?:{_GROUP}(?::{_GROUP}){{0,7}})?"
 # The first 96 bits of an IPv6 address that wraps an IPv4 address.
-MAPPED_PREFIX = "00000000000000000000ffff"
+_MAPPED_PREFIX = "00000000000000000000ffff"
 
 
-def is_ipv4(text: Column) -> Column:
+def is_ipv4(text: str) -> str:
     """Four decimal numbers up to 255, without leading zeros."""
-    return text.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z")
+    return rf"{text} RLIKE r'^{_OCTET}(?:\.{_OCTET}){{3}}\z'"
+
+
+def is_mapped(digits: str) -> str:
+    """Whether 32 hex digits are those of ::ffff:a.b.c.d."""
+    return f"startswith({digits}, '{_MAPPED_PREFIX}')"
 
 
-def ipv4_to_hex(dotted: Column) -> Column:
+def ipv4_to_hex(dotted: str) -> str:
     """The eight hex digits of a valid IPv4 address."""
-    number = F.lit(0)
-    for place in range(1, 5):
-        number = number * 256 + F.split_part(dotted, F.lit("."), F.lit(place)).try_cast("long")
-    return F.lpad(F.lower(F.hex(number)), 8, "0")
+    terms = (f"try_cast(split_part({dotted}, '.', {4 - n}) AS BIGINT) * {256**n}" for n in range(4))
+    return f"lpad(lower(hex({' + '.join(terms)})), 8, '0')"
 
 
-def hex_to_ipv4(digits: Column) -> Column:
+def hex_to_ipv4(digits: str) -> str:
     """The dotted form of the last eight hex digits."""
-    return F.concat_ws(".", *(F.conv(F.substring(digits, at, 2), 16, 10) for at in range(-8, 0, 2)))
+    octets = (f"conv(substring({digits}, {start}, 2), 16, 10)" for start in range(-8, 0, 2))
+    return f"concat_ws('.', {', '.join(octets)})"
 
 
-def ipv6_body(text: Column) -> Column:
+def ipv6_body(text: str) -> str:
     """Lower-case text before the %zone; null if it has no colon or the zone is malformed."""
-    plausible = text.contains(":") & text.rlike(r"^[0-9A-Fa-f:.]++(?:%[^%/]++)?\z")
-    return F.when(plausible, F.lower(F.substring_index(text, "%", 1)))
+    return rf"""
+        CASE WHEN contains({text}, ':') AND {text} RLIKE r'^[0-9A-Fa-f:.]++(?:%[^%/]++)?\z'
+        THEN lower(substring_index({text}, '%', 1)) END
+    """
 
 
-def zone_suffix(text: Column) -> Column:
+def zone_suffix(text: str) -> str:
     """The %zone as written, or ''."""
-    return F.regexp_extract(text, "(?s)%.*", 0)
+    return f"regexp_extract({text}, '(?s)%.*', 0)"
 
 
-def hex_groups_only(body: Column) -> Column:
+def hex_groups_only(body: str) -> str:
     """Rewrites a dotted IPv4 tail as the two hex groups that it stands for."""
-    tail = F.substring_index(body, ":", -1)
-    two_groups = F.regexp_replace(ipv4_to_hex(tail), "^.{4}", "$0:")
-    head = F.left(body, F.length(body) - F.length(tail))
-    return F.when(is_ipv4(tail), F.concat(head, two_groups)).otherwise(body)
+    tail = f"substring_index({body}, ':', -1)"
+    head = f"left({body}, length({body}) - length({tail}))"
+    two_groups = f"overlay({ipv4_to_hex(tail)}, ':', 5, 0)"
+    return f"if({is_ipv4(tail)}, {head} || {two_groups}, {body})"
 
 
-def ipv6_to_hex(groups: Column) -> Column:
+def ipv6_to_hex(groups: str) -> str:
     """The 32 hex digits of colon-separated groups; null unless they make exactly eight."""
-    omitted = 8 - F.regexp_count(groups, F.lit("[^:]++"))
-    valid = groups.rlike(rf"^{_GROUP_RUN}(?:::{_GROUP_RUN})?\z") & (
-        F.when(groups.contains("::"), omitted > 0).otherwise(omitted == 0)
-    )
-    filled = F.replace(groups, F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), omitted)))
-    overpadded = F.regexp_replace(filled, ":?([^:]++):?", "000$1:")
-    return F.when(valid, F.regexp_replace(overpadded, "0*([^:]{4}):", "$1"))
+    omitted = f"(8 - regexp_count({groups}, '[^:]++'))"
+    filled = f"replace({groups}, '::', ':' || repeat('0:', {omitted}))"
+    overpadded = f"regexp_replace({filled}, ':?([^:]++):?', '000$1:')"
+    return rf"""
+        CASE WHEN {groups} RLIKE r'^{_GROUP_RUN}(?:::{_GROUP_RUN})?\z'
+            AND if(contains({groups}, '::'), {omitted} > 0, {omitted} = 0)
+        THEN regexp_replace({overpadded}, '0*([^:]{{4}}):', '$1') END
+    """
 
 
-def hex_to_ipv6(digits: Column) -> Column:
+def hex_to_ipv6(digits: str) -> str:
     """The canonical text (RFC 5952) of 32 hex digits."""
-    fenced = F.concat(F.regexp_replace(digits, ".{4}", ":$0"), F.lit(":"))
-    short = F.regexp_replace(fenced, ":0{1,3}", ":")
+    fenced = f"regexp_replace({digits}, '.{{4}}', ':$0') || ':'"
+    short = f"regexp_replace({fenced}, ':0{{1,3}}', ':')"
     # The leftmost of the longest zero runs is the first run that no longer run follows.
-    squeezed = F.regexp_replace(short, r"^(.*?):((?:0:){2,}+)(?!.*:\2[0]:)", "$1::")
-    return F.when(
-        digits.startswith(MAPPED_PREFIX), F.concat(F.lit("::ffff:"), hex_to_ipv4(digits))
-    ).otherwise(F.regexp_replace(squeezed, r"^:(?!:)|(?<!:):\z", ""))
+    squeezed = rf"regexp_replace({short}, r'^(.*?):((?:0:){{2,}}+)(?!.*:\2[0]:)', '$1::')"
+    unfenced = rf"regexp_replace({squeezed}, r'^:(?!:)|(?<!:):\z', '')"
+    return f"if({is_mapped(digits)}, '::ffff:' || {hex_to_ipv4(digits)}, {unfenced})"
 
 
-def hex_to_bits(digits: Column) -> Column:
+def hex_to_bits(digits: str) -> str:
     """The 32 or 128 binary digits of an address. Its ranges are the prefixes of this text."""
-    halves = (F.lpad(F.conv(F.substring(digits, at, 16), 16, 2), 64, "0") for at in (1, 17))
-    return F.when(F.length(digits) == 32, F.concat(*halves)).otherwise(
-        F.lpad(F.conv(F.substring(digits, 1, 8), 16, 2), 32, "0")
-    )
+
+    def bits(start: int, count: int) -> str:
+        return f"lpad(conv(substring({digits}, {start}, {count}), 16, 2), {4 * count}, '0')"
+
+    return f"if(length({digits}) = 8, {bits(1, 8)}, {bits(1, 16)} || {bits(17, 16)})"

@@ -1,9 +1,14 @@
-"""The grammar of auth.log lines as Java regular expressions, and the reading of their times."""
+"""The grammar of auth.log lines as Java regular expressions, and the reading of their times.
+
+The functions on times take and return Spark SQL text.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sshsift.functions.times import MINUTE, micros
+from sshsift.functions.times import MINUTE
 
 # White space is Unicode's plus the separators U+001C to U+001F. Java matches the named property
 # about four times faster than the same characters listed one by one.
@@ -15,7 +20,7 @@ WORD = f"{NON_SPACE}++"
 # The two time formats that syslog daemons write, and the month names of the second.
 ISO_TIME = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d++)?(?:Z|[+-]\d{2}:\d{2})?"
 SYSLOG_TIME = rf"[A-Z][a-z]{{2}}{GAP}\d{{1,2}}{GAP}\d{{2}}:\d{{2}}:\d{{2}}"
-MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 # What OpenSSH writes for a login: one of the actions, then the account and the client.
 LOGIN_ACTIONS = ("Failed password", "Accepted password", "Accepted publickey")
@@ -42,50 +47,45 @@ def captures(line: Column | str, pattern: str, groups: list[str]) -> Column:
     """The named groups of a match at the line's start, as an array; '' where there is none.
 
     regexp_extract would run the pattern once per group. Rewriting the line as its groups, one
-    per line, runs it once.
+    per line, runs it once. Every capturing group of the pattern must have a name.
     """
-    template = "\n".join(f"${{{group}}}" for group in groups)
+    order = re.findall(r"\(\?<(\w+)>", pattern)
+    template = "\n".join(f"${order.index(group) + 1}" for group in groups)
     return F.split(F.regexp_replace(line, rf"(?s)^(?:{pattern})?.*", template), "\n", len(groups))
 
 
-def is_iso_time(time_text: Column) -> Column:
-    return F.substring(time_text, 1, 1).between("0", "9")
+def is_iso_time(text: str) -> str:
+    return f"left({text}, 1) BETWEEN '0' AND '9'"
 
 
-def syslog_month(time_text: Column) -> Column:
+def syslog_month(text: str) -> str:
     """1 to 12, or 0 if the time does not start with a month name."""
-    return F.array_position(F.lit(list(MONTHS)), F.substring(time_text, 1, 3)).cast("int")
+    return f"find_in_set(left({text}, 3), '{MONTHS}')"
 
 
-def written_offset_minutes(time_text: Column) -> Column:
-    """The UTC offset at the end of a time; 0 for `Z` and for times that have none."""
-    sign = F.substring(time_text, -6, 1)
-    hours, minutes = (F.substring(time_text, start, 2).try_cast("int") for start in (-5, -2))
-    size = hours * 60 + minutes
-    return F.when(sign == "+", size).when(sign == "-", -size).otherwise(0)
+def written_offset_minutes(text: str) -> str:
+    """The UTC offset at the end of a time; null for `Z` and for times that have none."""
+    size = f"(int(substring({text}, -5, 2)) * 60 + int(substring({text}, -2)))"
+    return f"CASE substring({text}, -6, 1) WHEN '+' THEN {size} WHEN '-' THEN -{size} END"
 
 
-def log_time(time_text: Column, year: Column) -> Column:
+def log_time(text: str, offset_minutes: str, year: str) -> str:
     """The instant that a time in either format names, or null if the calendar has no such time.
 
     Fractions are cut to microseconds. A syslog time is UTC in `year`.
     """
-    has_offset = F.substring(time_text, -6, 1).isin("+", "-")
-    dated_syslog_time = F.concat(
-        F.lpad(F.when(year.between(1, 9999), year).cast("string"), 4, "0"),
-        F.lit("-"),
-        syslog_month(time_text).cast("string"),
-        F.lit("-"),
-        F.regexp_extract(time_text, r"\d++", 0),
-        F.lit("T"),
-        F.substring(time_text, -8, 8),
-    )
-    wall_clock = (
-        F.when(~is_iso_time(time_text), dated_syslog_time)
-        .when(has_offset, F.left(time_text, F.length(time_text) - 6))
-        .otherwise(F.substring_index(time_text, "Z", 1))
-    )
-    offset = written_offset_minutes(time_text).cast("long")
-    as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
-    possible = ~time_text.startswith("0000") & (F.abs(offset) < 24 * 60)
-    return F.when(possible, F.timestamp_micros(micros(as_if_utc) - offset * MINUTE))
+    wall_clock = rf"""
+        CASE WHEN {offset_minutes} IS NOT NULL THEN left({text}, length({text}) - 6)
+        WHEN {is_iso_time(text)} THEN substring_index({text}, 'Z', 1)
+        WHEN {year} BETWEEN 1 AND 9999 THEN concat(
+            lpad({year}, 4, '0'), '-', {syslog_month(text)}, '-',
+            regexp_extract({text}, r'\d++', 0), 'T', substring({text}, -8)
+        ) END
+    """
+    return f"""
+        CASE WHEN NOT startswith({text}, '0000') AND abs(coalesce({offset_minutes}, 0)) < 24 * 60
+        THEN timestamp_micros(
+            unix_micros(try_cast({wall_clock} || 'Z' AS TIMESTAMP))
+            - coalesce({offset_minutes}, 0) * {MINUTE}L
+        ) END
+    """

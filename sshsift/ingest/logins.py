@@ -150,29 +150,28 @@ def _is_skipped() -> Column:
 
 
 def _with_outcome(attempts: DataFrame) -> DataFrame:
-    failed = F.col("action").startswith("Failed")
-    return attempts.withColumns(
-        {
-            "status": F.when(failed, "failure").when(~failed, "success"),
-            "auth_method": F.substring_index("action", " ", -1),
-        }
+    return attempts.selectExpr(
+        "*",
+        "CASE left(action, 1) WHEN 'F' THEN 'failure' WHEN 'A' THEN 'success' END AS status",
+        "substring_index(action, ' ', -1) AS auth_method",
     )
 
 
 def _validate(captured: DataFrame, assumed_year: int | None) -> DataFrame:
-    login_time = F.when(F.col("action").isNotNull(), F.col("time_text"))
-    typed = _with_outcome(captured).withColumn("time_text", login_time)
+    # Only the times of logins are worth reading.
+    typed = _with_outcome(captured).withColumn("time_text", F.expr("nvl2(action, time_text, NULL)"))
     typed = with_event_time(with_canonical_address(typed, "address_text"), assumed_year)
-    port = F.col("port_text").try_cast("int")
-    disposition = (
-        F.when(F.col("raw") == "", BLANK)
-        .when(F.col("hostname").isNull(), "not_sshd")
-        .when(F.col("action").isNull(), "unsupported_message")
-        .when(F.col("source_ip").isNull(), "bad_address")
-        .when(F.col("event_time").isNull(), "bad_timestamp")
-        .when(port.between(1, 65535), PARSED)
-        .otherwise("bad_port")
-    )
-    return typed.withColumns({"source_port": port, "disposition": disposition}).drop(
-        "time_text", "action", "address_text", "port_text"
+    disposition = f"""
+        CASE WHEN raw = '' THEN '{BLANK}'
+        WHEN hostname IS NULL THEN 'not_sshd'
+        WHEN action IS NULL THEN 'unsupported_message'
+        WHEN source_ip IS NULL THEN 'bad_address'
+        WHEN event_time IS NULL THEN 'bad_timestamp'
+        WHEN source_port BETWEEN 1 AND 65535 THEN '{PARSED}'
+        ELSE 'bad_port' END
+    """
+    return (
+        typed.withColumn("source_port", F.col("port_text").try_cast("int"))
+        .withColumn("disposition", F.expr(disposition))
+        .drop("time_text", "action", "address_text", "port_text")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.functions import log_syntax
@@ -22,12 +22,8 @@ def resolve_year(assumed_year: int | None) -> int:
 def with_captures(lines: DataFrame, pattern: str, columns: Mapping[str, str]) -> DataFrame:
     """Matches `raw` once and adds named groups as columns, null where they did not match."""
     found = log_syntax.captures("raw", pattern, list(columns.values()))
-    values = {name: F.get("_found", index) for index, name in enumerate(columns)}
-    return (
-        compute_once(lines, {"_found": found})
-        .withColumns({name: F.when(value != "", value) for name, value in values.items()})
-        .drop("_found")
-    )
+    values = (f"nullif(_found[{index}], '') AS {name}" for index, name in enumerate(columns))
+    return compute_once(lines, {"_found": found}).selectExpr("* EXCEPT (_found)", *values)
 
 
 def syslog_records(lines: DataFrame, programs: str = "sshd") -> DataFrame:
@@ -41,13 +37,17 @@ def syslog_records(lines: DataFrame, programs: str = "sshd") -> DataFrame:
     return records.where(F.col("message").isNotNull())
 
 
-def with_event_time(records: DataFrame, year: Column | int | None = None) -> DataFrame:
-    """Reads `time_text` as event_time and utc_offset_minutes, both null for an impossible time."""
-    year = year if isinstance(year, Column) else F.lit(resolve_year(year))
-    time_text = F.col("time_text")
-    offset = F.when(F.col("event_time").isNotNull(), log_syntax.written_offset_minutes(time_text))
-    timed = compute_once(records, {"event_time": log_syntax.log_time(time_text, year)})
-    return timed.withColumn("utc_offset_minutes", offset)
+def with_event_time(records: DataFrame, year: int | str | None = None) -> DataFrame:
+    """Reads `time_text` as event_time and utc_offset_minutes, both null for an impossible time.
+
+    `year` is the year of syslog times, or the name of a column that holds it.
+    """
+    year = year if isinstance(year, str) else str(resolve_year(year))
+    offset = F.expr(log_syntax.written_offset_minutes("time_text"))
+    time = F.expr(log_syntax.log_time("time_text", "_offset", year))
+    return compute_once(records.withColumn("_offset", offset), {"event_time": time}).selectExpr(
+        "* EXCEPT (_offset)", "nvl2(event_time, coalesce(_offset, 0), NULL) AS utc_offset_minutes"
+    )
 
 
 def infer_syslog_years(lines: DataFrame, first_year: int | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def infer_syslog_years(lines: DataFrame, first_year: int | None = None) -> DataF
     """
     records = (
         syslog_records(lines)
-        .select(*POSITION, "time_text", log_syntax.syslog_month(F.col("time_text")).alias("month"))
+        .select(*POSITION, "time_text", F.expr(log_syntax.syslog_month("time_text")).alias("month"))
         .where(F.col("month") > 0)
     )
     file, order = ["source_file"], ["line_number"]
@@ -68,4 +68,5 @@ def infer_syslog_years(lines: DataFrame, first_year: int | None = None) -> DataF
     year_step = F.when(rise < -6, 1).when(rise > 6, -1)
     dated = with_running(compared, file, order, {"years_on": running_sum(year_step)}, hot)
     year = (F.col("years_on") + resolve_year(first_year)).cast("int")
-    return with_event_time(dated, year).select(*POSITION, year.alias("inferred_year"), "event_time")
+    timed = with_event_time(dated.withColumn("inferred_year", year), "inferred_year")
+    return timed.select(*POSITION, "inferred_year", "event_time")

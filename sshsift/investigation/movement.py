@@ -1,7 +1,6 @@
 """Logins from one host of the fleet to another, as a graph."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,15 @@ from pyspark.sql import functions as F
 from sshsift.detection.matching import suspect_logins
 from sshsift.functions.events import is_success
 from sshsift.functions.times import HOUR, micros, time_bucket
-from sshsift.operators.joins import skew_join
+from sshsift.operators.joins import rows_with_match, skew_join
 from sshsift.operators.ordered import first_rows
 from sshsift.schemas import POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
 
 _LOGIN = (*POSITION, "event_time", "hostname", "username", "source_ip")
+# A loop's plan is cut off by a stored table after this many steps.
+_STEPS_PER_PLAN = 5
 
 
 def reachable_logins(
@@ -30,22 +31,27 @@ def reachable_logins(
     follow within `max_wait`. The search is breadth-first and never lists these links.
     """
     addresses = _host_addresses(host_assets)
+
+    def prepared(logins: DataFrame, label: str) -> DataFrame:
+        times = (micros().alias("instant"), time_bucket(max_wait).alias("bucket"))
+        timed = logins.select(*_LOGIN, *times)
+        return materialize(skew_join(timed, addresses, ["hostname"], "left"), label)
+
     fleet_addresses = addresses.select(F.col("host_ip").alias("source_ip")).distinct()
-    successes = events.where(is_success()).select(*_LOGIN)
-    internal = skew_join(successes, fleet_addresses, ["source_ip"], "left_semi")
-    seeds = materialize(suspect_logins(events, settings).select(*_LOGIN), "seeds")
-
-    levels = [seeds.select(*_LOGIN, F.lit(0).alias("hops"))]
-    candidates = materialize(internal.join(seeds, list(POSITION), "left_anti"), "internal-logins")
-    for hops in count(1):
-        reached = _led_to(skew_join(levels[-1], addresses, ["hostname"]), candidates, max_wait)
-        if hops > 1:
-            known = reduce(DataFrame.unionByName, levels[1:])
-            reached = reached.join(known, list(POSITION), "left_anti")
-        level = materialize(reached.select(*_LOGIN, F.lit(hops).alias("hops")), "reached-logins")
-        if level.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        levels.append(level)
+    internal = skew_join(events.where(is_success()), fleet_addresses, ["source_ip"], "left_semi")
+    candidates = prepared(internal, "internal-logins")
+
+    hops = 0
+    frontier = prepared(suspect_logins(events, settings), "seeds").withColumn("hops", F.lit(hops))
+    reached = frontier
+    while not frontier.isEmpty():
+        hops += 1
+        found = _led_to(frontier, candidates, max_wait).join(reached, list(POSITION), "left_anti")
+        frontier = materialize(found.withColumn("hops", F.lit(hops)), "frontier")
+        reached = reached.unionByName(frontier)
+        if hops % _STEPS_PER_PLAN == 0:
+            reached = materialize(reached, "reached-logins")
+    return reached.select(*_LOGIN, "hops")
 
 
 def pivot_rank(
@@ -53,34 +59,39 @@ def pivot_rank(
 ) -> DataFrame:
     """PageRank of the listed hosts, with an edge wherever one has logged in to another.
 
-    Scores flow from hosts to their address and from there to its targets. An address that k hosts
-    share and that reaches m hosts thus costs k + m rows, where its edges would be k times m.
+    An address that k hosts share and that reaches m hosts stands for k times m edges, so these
+    are never listed. Hosts pay their score into hubs, and each hub pays out to its hosts:
+
+    - an address, to the hosts that it has logged in to;
+    - the pool, to all hosts, for random jumps and for hosts without edges;
+    - a host's own hub, which takes back what it would receive from itself through its address.
+
+    Chaining the two payments gives a sparse matrix between hubs, and one join per iteration.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     hosts = host_assets.select("hostname", "host_ip")
     sharers = _host_addresses(hosts).groupBy("host_ip").agg(F.count("*").alias("sharers"))
     logins = events.where(is_success()).select(F.col("source_ip").alias("host_ip"), "hostname")
     routes = skew_join(logins.distinct(), sharers, ["host_ip"])
     routes = materialize(skew_join(routes, hosts, ["hostname"], "left_semi"), "routes")
-
-    host_count = max(hosts.count(), 1)
-    nodes = _with_degrees(hosts, routes)
-    ranks = materialize(nodes.withColumn("score", F.lit(1 / host_count)), "ranks")
-    has_edges = F.col("out_degree") > 0
-    share = F.when(has_edges, F.col("score") / F.col("out_degree"))
-    for _ in range(iterations):
-        outflow = ranks.where(has_edges).groupBy("host_ip").agg(F.sum(share).alias("inflow"))
-        inflow = skew_join(routes, outflow, ["host_ip"]).groupBy("hostname").sum("inflow")
-        stranded = ranks.where(~has_edges).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        # A route from a host's own address carries its own share too, which is no edge.
-        received = (
-            F.coalesce("sum(inflow)", F.lit(0.0))
-            - F.coalesce(F.when(F.col("is_own_target"), share), F.lit(0.0))
-            + stranded / host_count
-        )
-        score = ((1 - damping) / host_count + damping * received).alias("score")
-        updated = ranks.join(inflow, "hostname", "left").select(*nodes.columns, score)
-        ranks = materialize(updated, "ranks")
-    return ranks.select("hostname", "in_degree", "out_degree", "score")
+    nodes = materialize(_with_degrees(hosts, routes), "hosts")
+
+    uniform = 1 / max(nodes.count(), 1)
+    pay_in, pay_out = _payments(nodes, routes, damping, uniform)
+    matrix = skew_join(pay_out, pay_in, ["hostname"]).groupBy("hub", "next_hub")
+    matrix = materialize(matrix.agg(F.sum("weight").alias("weight")), "hub-matrix")
+
+    next_hub, paid = F.col("next_hub").alias("hub"), F.expr("sum(weight * amount) AS amount")
+    balances = pay_in.withColumn("amount", F.lit(uniform)).groupBy(next_hub).agg(paid)
+    for step in range(1, iterations):
+        balances = skew_join(matrix, balances, ["hub"]).groupBy(next_hub).agg(paid)
+        if step % _STEPS_PER_PLAN == 0:
+            balances = materialize(balances, "hub-balances")
+    scores = skew_join(pay_out, balances, ["hub"]).groupBy("hostname")
+    return nodes.join(scores.agg(F.sum("amount").alias("score")), "hostname").select(
+        "hostname", "in_degree", "out_degree", "score"
+    )
 
 
 def _host_addresses(host_assets: DataFrame) -> DataFrame:
@@ -88,35 +99,27 @@ def _host_addresses(host_assets: DataFrame) -> DataFrame:
 
 
 def _led_to(frontier: DataFrame, logins: DataFrame, max_wait: int) -> DataFrame:
-    """The logins that the frontier, with its hosts' addresses, leads to in one step.
+    """The logins that the frontier leads to in one step.
 
     In time buckets of `max_wait`, a frontier login reaches the rest of its own bucket and the
     start of the next. Only the earliest matters for the one and the latest for the other. Of the
     hosts behind one address the best two suffice, as a login can be on only one of them.
     """
-    reaches = F.array(
-        F.struct(F.lit(0).alias("ahead"), F.col("earliest").alias("origin")),
-        F.struct(F.lit(1).alias("ahead"), F.col("latest").alias("origin")),
-    )
     origins = (
-        frontier.groupBy("host_ip", "hostname", time_bucket(max_wait).alias("bucket"))
-        .agg(F.min(micros()).alias("earliest"), F.max(micros()).alias("latest"))
-        .select("host_ip", "hostname", "bucket", F.inline(reaches))
-        .withColumn("bucket", F.col("bucket") + F.col("ahead"))
-        .withColumnsRenamed({"host_ip": "source_ip", "hostname": "origin_host"})
+        frontier.groupBy("host_ip", "hostname", "bucket")
+        .agg(F.expr("array(min(instant), max(instant)) AS extremes"))
+        .selectExpr("*", "posexplode(extremes) AS (ahead, origin)")
     )
-    widest_first = F.when(F.col("ahead") == 0, F.col("origin")).otherwise(-F.col("origin"))
-    best = first_rows(origins, ["source_ip", "bucket", "ahead"], [widest_first], count=2)
-    return (
-        skew_join(logins.withColumn("bucket", time_bucket(max_wait)), best, ["source_ip", "bucket"])
-        .where((micros() - F.col("origin")).between(1, max_wait))
-        .where(F.col("hostname") != F.col("origin_host"))
-        .select(*_LOGIN)
-        .distinct()
+    widest_first = F.expr("if(ahead = 0, origin, -origin)")
+    best = first_rows(origins, ["host_ip", "bucket", "ahead"], [widest_first], count=2).selectExpr(
+        "host_ip AS source_ip", "bucket + ahead AS bucket", "hostname AS origin_host", "origin"
     )
+    follows = F.expr(f"instant - origin BETWEEN 1 AND {max_wait} AND hostname <> origin_host")
+    return rows_with_match(logins, best, ["source_ip", "bucket"], follows)
 
 
 def _with_degrees(hosts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Adds the degrees, and `own`: 1 if the host's own address has logged in to it, else 0."""
     targets = routes.groupBy("host_ip").agg(F.count("*").alias("targets"))
     origins = routes.groupBy("hostname").agg(F.sum("sharers").alias("origins"))
     own_routes = routes.select("hostname", "host_ip", F.lit(1).alias("own"))
@@ -125,11 +128,31 @@ def _with_degrees(hosts: DataFrame, routes: DataFrame) -> DataFrame:
         .join(origins, "hostname", "left")
         .join(own_routes, ["hostname", "host_ip"], "left")
         .fillna(0)
-        .select(
-            "hostname",
-            "host_ip",
-            (F.col("own") > 0).alias("is_own_target"),
-            (F.col("origins") - F.col("own")).alias("in_degree"),
-            (F.col("targets") - F.col("own")).alias("out_degree"),
+        .selectExpr(
+            *hosts.columns, "own", "origins - own AS in_degree", "targets - own AS out_degree"
         )
     )
+
+
+def _payments(
+    nodes: DataFrame, routes: DataFrame, damping: float, uniform: float
+) -> tuple[DataFrame, DataFrame]:
+    """(hostname, next_hub, weight) for paying in, and (hub, hostname) for paying out."""
+    address, pool, own = F.expr("'at ' || host_ip"), F.lit("pool"), F.expr("'own ' || hostname")
+    has_edges = F.col("out_degree") > 0
+    share = damping / F.col("out_degree")
+    self_paying = nodes.where(has_edges & (F.col("own") > 0))
+    pay_in = [
+        nodes.where(has_edges).select("hostname", address, share),
+        nodes.select("hostname", pool, F.when(has_edges, 1 - damping).otherwise(1.0) * uniform),
+        self_paying.select("hostname", own, -share),
+    ]
+    pay_out = [
+        routes.select(address, "hostname"),
+        nodes.select(pool, "hostname"),
+        self_paying.select(own, "hostname"),
+    ]
+    return (
+        reduce(DataFrame.union, pay_in).toDF("hostname", "next_hub", "weight"),
+        reduce(DataFrame.union, pay_out).toDF("hub", "hostname"),
+    )

@@ -16,6 +16,7 @@ _MASKS = (
     ("(?s)COMMAND=.*", f"COMMAND={WILDCARD}"),
     (rf"=(?<=\w=){WORD}", f"={WILDCARD}"),
     (rf"(?<!{NON_SPACE})[{NON_SPACE}&&[^\d=]]*+\d{NON_SPACE}*+", WILDCARD),
+    (rf"(?<!{NON_SPACE})(?:/|[\w-]++\.[\w-]++\.){WORD}", WILDCARD),
     (GAP, " "),
 )
 _KIND = ("reason", "program")
@@ -24,9 +25,9 @@ _KIND = ("reason", "program")
 def mine_templates(skipped: DataFrame, min_variants: int = 5) -> DataFrame:
     """One row per skip reason, program and template, with its volume and its first example.
 
-    Words with digits and the values of `key=value` pairs are masked outright. What else varies,
-    such as names, is learned: a word is a variable if at least `min_variants` different words
-    stand in its place in otherwise equal messages. Every line counts under exactly one template.
+    The values of `key=value` pairs, words with digits, paths and domain names are masked outright.
+    What else varies, such as names, is learned: a word is a variable if otherwise equal messages
+    have a mask in its place, or `min_variants` different words. Every line counts exactly once.
     """
     header = f"{header_pattern(ANY_PROGRAM)}{SPACE}*+"
     parts = {"program": "program", "message": "message"}
@@ -79,7 +80,8 @@ def _generalize(shapes: DataFrame, min_variants: int) -> DataFrame:
         "slot", F.col("digest").bitwiseXOR(F.xxhash64("place", "word"))
     )
     slot = ["slot", "place"]
-    variable = fillers.groupBy(*slot).count().where(F.col("count") >= min_variants)
+    varies = F.count("*") >= F.when(F.bool_or(F.col("word") == WILDCARD), 2).otherwise(min_variants)
+    variable = fillers.groupBy(*slot).agg(varies.alias("varies")).where("varies")
     places = (
         skew_join(fillers, variable, slot, "left_semi")
         .groupBy("digest")

@@ -25,6 +25,17 @@ def skew_join(
     )
 
 
+def rows_with_match(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], condition: Column
+) -> DataFrame:
+    """A semi-join like `skew_join`, with a further condition on columns that only one side has."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    matches = condition & (F.xxhash64(*keys) == F.xxhash64(*renamed.values()))
+    for key, other_key in renamed.items():
+        matches &= F.col(key) == F.col(other_key)
+    return rows.join(others.withColumnsRenamed(renamed), matches, "left_semi")
+
+
 def interval_join(
     events: DataFrame,
     spans: DataFrame,

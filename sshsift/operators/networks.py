@@ -3,7 +3,7 @@
 For ranges and subnets a %zone is ignored and ::ffff:a.b.c.d counts as the IPv4 address a.b.c.d.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.functions import addresses
@@ -15,21 +15,20 @@ UNKNOWN_ZONE = "unknown"
 
 def with_canonical_address(rows: DataFrame, written: str, name: str = "source_ip") -> DataFrame:
     """Adds the one spelling that all spellings of an address share; null if it is no address."""
-    text = F.col(written)
-    ipv6 = F.concat(addresses.hex_to_ipv6(F.col("_hex")), addresses.zone_suffix(text))
-    canonical = F.when(F.col("_hex").isNotNull(), ipv6).when(addresses.is_ipv4(text), text)
-    return compute_once(_with_ipv6_hex(rows, text), {name: canonical}).drop("_hex")
+    canonical = f"""
+        CASE WHEN _hex IS NOT NULL
+            THEN {addresses.hex_to_ipv6("_hex")} || {addresses.zone_suffix(written)}
+        WHEN {addresses.is_ipv4(written)} THEN {written} END
+    """
+    return compute_once(_with_ipv6_hex(rows, written), {name: F.expr(canonical)}).drop("_hex")
 
 
 def with_subnet(rows: DataFrame) -> DataFrame:
     """Adds `subnet`: the /24 of an IPv4 `source_ip`, or the /64 of an IPv6 one."""
-    digits = F.col("_hex")
-    ipv4 = addresses.hex_to_ipv4(F.rpad(F.substring(digits, 1, 6), 8, "0"))
-    ipv6 = addresses.hex_to_ipv6(F.rpad(F.substring(digits, 1, 16), 32, "0"))
-    subnet = F.when(F.length(digits) == 8, F.concat(ipv4, F.lit("/24"))).otherwise(
-        F.concat(ipv6, F.lit("/64"))
-    )
-    return compute_once(_with_hex(rows, F.col("source_ip")), {"subnet": subnet}).drop("_hex")
+    ipv4 = addresses.hex_to_ipv4("rpad(left(_hex, 6), 8, '0')")
+    ipv6 = addresses.hex_to_ipv6("rpad(left(_hex, 16), 32, '0')")
+    subnet = F.expr(f"if(length(_hex) = 8, {ipv4} || '/24', {ipv6} || '/64')")
+    return compute_once(_with_hex(rows, "source_ip"), {"subnet": subnet}).drop("_hex")
 
 
 def containing_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -39,10 +38,10 @@ def containing_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     turns containment into an equi-join. The result also has the range's `prefix_length`.
     """
     family = F.length("_hex").alias("_family")
-    bits = addresses.hex_to_bits(F.col("_hex"))
+    bits = F.expr(addresses.hex_to_bits("_hex"))
     prefix_length = F.substring_index("cidr", "/", -1).try_cast("int").alias("prefix_length")
 
-    networks = _with_hex(ranges, F.substring_index("cidr", "/", 1), unwrap_mapped=False).select(
+    networks = _with_hex(ranges, "substring_index(cidr, '/', 1)", unwrap_mapped=False).select(
         *ranges.columns, family, prefix_length, F.left(bits, prefix_length).alias("_prefix")
     )
     # At most 129 lengths for each of the two families.
@@ -53,7 +52,7 @@ def containing_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
         .where(F.col("prefix_length").between(0, 128))
         .distinct()
     )
-    sources = _with_hex(rows.select("source_ip").distinct(), F.col("source_ip"))
+    sources = _with_hex(rows.select("source_ip").distinct(), "source_ip")
     prefixes = (
         compute_once(sources, {"_bits": bits, "_family": family})
         .join(F.broadcast(lengths), "_family")
@@ -80,21 +79,18 @@ def with_network(rows: DataFrame, network_ranges: DataFrame) -> DataFrame:
     return skew_join(rows, located, ["source_ip"], "left").fillna({"net_zone": UNKNOWN_ZONE})
 
 
-def _with_ipv6_hex(rows: DataFrame, text: Column) -> DataFrame:
+def _with_ipv6_hex(rows: DataFrame, text: str) -> DataFrame:
     """Adds `_hex`: the 32 digits of a valid IPv6 address, else null."""
-    staged = rows.withColumn("_hex", addresses.ipv6_body(text)).withColumn(
-        "_hex", addresses.hex_groups_only(F.col("_hex"))
-    )
-    return compute_once(staged, {"_hex": addresses.ipv6_to_hex(F.col("_hex"))})
+    for step in (addresses.ipv6_body(text), addresses.hex_groups_only("_hex")):
+        rows = rows.withColumn("_hex", F.expr(step))
+    return compute_once(rows, {"_hex": F.expr(addresses.ipv6_to_hex("_hex"))})
 
 
-def _with_hex(rows: DataFrame, text: Column, unwrap_mapped: bool = True) -> DataFrame:
+def _with_hex(rows: DataFrame, text: str, unwrap_mapped: bool = True) -> DataFrame:
     """Adds `_hex`: 8 digits for an IPv4 address, 32 for an IPv6 address, else null."""
-    digits = F.col("_hex")
-    is_wrapper = F.lit(unwrap_mapped) & digits.startswith(addresses.MAPPED_PREFIX)
-    either_family = (
-        F.when(addresses.is_ipv4(text), addresses.ipv4_to_hex(text))
-        .when(is_wrapper, F.substring(digits, -8, 8))
-        .otherwise(digits)
-    )
-    return compute_once(_with_ipv6_hex(rows, text), {"_hex": either_family})
+    either_family = f"""
+        CASE WHEN {addresses.is_ipv4(text)} THEN {addresses.ipv4_to_hex(text)}
+        WHEN {unwrap_mapped} AND {addresses.is_mapped("_hex")} THEN right(_hex, 8)
+        ELSE _hex END
+    """
+    return compute_once(_with_ipv6_hex(rows, text), {"_hex": F.expr(either_family)})

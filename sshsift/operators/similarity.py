@@ -19,6 +19,8 @@ from sshsift.sources.scratch import materialize
 
 # Sets are compared as arrays of about this many items at most; larger ones go in shards.
 SHARD_ITEMS = 20_000
+# Up to this many sets with a common prefix item are simply all candidates for each other.
+CROWD = 200
 
 
 class SimilarSets:
@@ -62,29 +64,28 @@ class SimilarSets:
             "similarity",
         )
 
-    def clusters(self) -> DataFrame:
+    def clusters(self, crowd: int = CROWD) -> DataFrame:
         """(owner, size, cluster): the least owner that chains of similar sets lead to.
 
-        A large cluster has quadratically many similar pairs but needs few of them. So each set
-        is first compared only with one leader per prefix item. After that, sets that share an
-        item and already belong to its largest cluster need not meet; all others still do.
+        A large cluster has quadratically many similar pairs but needs few of them. So where more
+        than `crowd` sets share a prefix item, each is first compared with one leader only. Those
+        that are then in the item's largest cluster need not meet each other; all others still do.
         """
         prefixes = self._prefixes()
-        with_leaders = links_within(prefixes, ["item"], "set_id").toDF("set_a", "set_b")
-        with_leaders = with_leaders.where(F.col("set_a") != F.col("set_b")).distinct()
-        early = connected_components(self._verify(with_leaders).select("set_a", "set_b"))
-
-        labelled = _with_cluster(prefixes, early)
-        largest = (
-            labelled.groupBy("item", "cluster")
-            .count()
-            .groupBy("item")
-            .agg(F.max(F.struct("count", "cluster"))["cluster"].alias("cluster"))
-        )
-        outsiders = skew_join(labelled, largest, ["item", "cluster"], "left_anti").drop("cluster")
-        late = self._verify(self._candidates(outsiders, prefixes)).select("set_a", "set_b")
-        components = connected_components(late.union(early))
-        return _with_cluster(self.owners, components).select("owner", "size", "cluster")
+        crowded = prefixes.groupBy("item").count().where(F.col("count") > crowd)
+        if crowded.isEmpty():
+            links = self._links(self._candidates(prefixes, prefixes))
+        else:
+            crowds = skew_join(prefixes, crowded, ["item"], "left_semi")
+            with_leaders = links_within(crowds, ["item"], "set_id").toDF("set_a", "set_b")
+            early = connected_components(self._links(with_leaders.distinct()))
+            outsiders = _outside_largest_clusters(_with_cluster(prefixes, early))
+            links = self._links(self._candidates(outsiders, prefixes)).union(early)
+        clustered = _with_cluster(self.owners, connected_components(links))
+        return clustered.select("owner", "size", "cluster")
+
+    def _links(self, candidates: DataFrame) -> DataFrame:
+        return self._verify(candidates).select("set_a", "set_b")
 
     def _reaches(self, shared: Column, either: Column) -> Column:
         return shared * self._threshold.denominator >= either * self._threshold.numerator
@@ -160,6 +161,16 @@ def _rank_items(memberships: DataFrame, owners: DataFrame) -> DataFrame:
     ).select("set_id", "size", "item", "remaining")
 
 
+def _outside_largest_clusters(prefixes: DataFrame) -> DataFrame:
+    largest = (
+        prefixes.groupBy("item", "cluster")
+        .count()
+        .groupBy("item")
+        .agg(F.max(F.struct("count", "cluster"))["cluster"].alias("cluster"))
+    )
+    return skew_join(prefixes, largest, ["item", "cluster"], "left_anti")
+
+
 def _with_cluster(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = skew_join(rows, components.toDF("set_id", "cluster"), ["set_id"], "left")
     return labelled.withColumn("cluster", F.coalesce("cluster", "set_id"))

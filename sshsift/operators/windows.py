@@ -89,13 +89,17 @@ def peak_windows(
 
 
 def with_peak_ends(
-    events: DataFrame, keys: Sequence[str], thresholds: Mapping[Trailing, int]
+    events: DataFrame, keys: Sequence[str], thresholds: Mapping[Trailing, int], **aggregates: Column
 ) -> DataFrame:
-    """Gives every event `peak_ends`, the ends of its key's `peak_windows`. No key may be hot."""
+    """Gives every event `peak_ends`, the ends of its key's `peak_windows`. No key may be hot.
+
+    Further aggregates over the whole key are taken in the same pass.
+    """
     counts, merits = _merits(thresholds)
-    ends = (_window_end(F.max(merit).over(Window.partitionBy(*keys))) for merit in merits)
-    counted = _count_per_key(events, keys, counts)
-    return counted.withColumn("peak_ends", F.array(*ends)).drop(*counts)
+    whole_key = Window.partitionBy(*keys)
+    columns = {name: aggregate.over(whole_key) for name, aggregate in aggregates.items()}
+    columns["peak_ends"] = F.array(*(_window_end(F.max(merit).over(whole_key)) for merit in merits))
+    return _count_per_key(events, keys, counts).withColumns(columns).drop(*counts)
 
 
 def window_members(

@@ -14,7 +14,7 @@ from sshsift.schemas import POSITION
 from sshsift.sources.log_files import read_log_lines
 from sshsift.sources.scratch import materialize, new_folder
 from sshsift.sources.spool import spool_uploads
-from sshsift.sources.tables import read_table, write_table
+from sshsift.sources.tables import read_lines, read_table, write_table
 from sshsift.stores.ingested import IngestedEvents
 
 logger = logging.getLogger(__name__)
@@ -29,21 +29,21 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sshd_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SSH daemon's lines in the mixed logs, split into time text, host and message."""
-    found = records.syslog_records(read_table(spark, data_dir, "log_lines"))
+    found = records.syslog_records(read_lines(spark, data_dir))
     return found.select(*POSITION, "time_text", "hostname", "message")
 
 
 def login_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that report a login, classified but with their values still unchecked."""
-    return logins.login_attempts(read_table(spark, data_dir, "log_lines")).select(
+    return logins.login_attempts(read_lines(spark, data_dir)).select(
         *POSITION, "status", "auth_method", "username", "address_text", "port_text"
     )
 
 
 def normalize_event_time(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Puts the ISO and syslog times of all sshd records on one axis, keeping their offsets."""
-    found = records.syslog_records(read_table(spark, data_dir, "log_lines"))
-    time_form = F.when(is_iso_time(F.col("time_text")), "iso").otherwise("syslog")
+    found = records.syslog_records(read_lines(spark, data_dir))
+    time_form = F.when(F.expr(is_iso_time("time_text")), "iso").otherwise("syslog")
     return records.with_event_time(found, year).select(
         *POSITION, time_form.alias("time_form"), "event_time", "utc_offset_minutes"
     )
@@ -51,14 +51,14 @@ def normalize_event_time(spark: SparkSession, data_dir: str, year: int = LOG_YEA
 
 def normalize_source_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a client address in the logs, with its canonical form if it is valid."""
-    return audits.address_spellings(read_table(spark, data_dir, "log_lines"))
+    return audits.address_spellings(read_lines(spark, data_dir))
 
 
 def ingest_auth_events(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int | None = LOG_YEAR
 ) -> DataFrame:
     """Writes the typed table of login events, and logs how many lines were parsed and skipped."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     output = output or new_folder(spark, "ingest")
     events, counts = logins.write_events(lines, f"{output}/auth_events.parquet", year)
     logger.info("Ingested %s", counts)
@@ -69,7 +69,7 @@ def line_dispositions(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOG_YEAR
 ) -> DataFrame:
     """Accounts for every line as parsed, blank or skipped, and quarantines the skipped ones."""
-    classified = logins.classify_lines(read_table(spark, data_dir, "log_lines"), year)
+    classified = logins.classify_lines(read_lines(spark, data_dir), year)
     classified = materialize(classified.select(*POSITION, "raw", "disposition"), "dispositions")
     output = output or new_folder(spark, "ingest")
     write_table(logins.skipped_lines(classified), f"{output}/quarantine")
@@ -78,7 +78,7 @@ def line_dispositions(
 
 def ingest_stats(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Line counts per file, to spot hosts whose logs the parser is missing."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     return logins.file_statistics(logins.classify_lines(lines, year))
 
 
@@ -104,20 +104,20 @@ def incremental_ingest(
 
 def syslog_year_rollover(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Infers the year of yearless times in files that start in `year` and cross New Year."""
-    return records.infer_syslog_years(read_table(spark, data_dir, "log_lines"), year)
+    return records.infer_syslog_years(read_lines(spark, data_dir), year)
 
 
 def extended_login_formats(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Logins including newer daemon tags, further methods and collapsed repeats."""
-    events = logins.parse_extended_events(read_table(spark, data_dir, "log_lines"), year)
+    events = logins.parse_extended_events(read_lines(spark, data_dir), year)
     return events.drop("utc_offset_minutes", "source_port", "raw")
 
 
 def forged_address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login lines in which a crafted user name puts the blame on another address."""
-    return audits.forged_addresses(read_table(spark, data_dir, "log_lines"))
+    return audits.forged_addresses(read_lines(spark, data_dir))
 
 
 def replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """SSH records that rotation or forwarding copied into several files, inflating counts."""
-    return audits.replayed_records(read_table(spark, data_dir, "log_lines"))
+    return audits.replayed_records(read_lines(spark, data_dir))

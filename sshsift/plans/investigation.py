@@ -8,7 +8,7 @@ from sshsift.investigation import activity, movement
 from sshsift.investigation.dossier import FleetRecords, write_dossiers
 from sshsift.plans import LOG_YEAR
 from sshsift.sources.scratch import new_folder
-from sshsift.sources.tables import read_table, read_tables
+from sshsift.sources.tables import read_lines, read_table, read_tables
 
 
 def investigation_dossier(
@@ -17,7 +17,7 @@ def investigation_dossier(
     """Writes a case file per critical alert: ownership, related alerts and what followed."""
     tables = (field.name for field in fields(FleetRecords))
     return write_dossiers(
-        read_table(spark, data_dir, "log_lines"),
+        read_lines(spark, data_dir),
         FleetRecords(*read_tables(spark, data_dir, *tables)),
         output or new_folder(spark, "dossiers"),
         assumed_year=year,
@@ -26,14 +26,14 @@ def investigation_dossier(
 
 def ssh_sessions(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Rebuilds SSH sessions, with their start and end, from the raw logs."""
-    return activity.sessions(read_table(spark, data_dir, "log_lines"), year)
+    return activity.sessions(read_lines(spark, data_dir), year)
 
 
 def sudo_after_suspicious_login(
     spark: SparkSession, data_dir: str, year: int = LOG_YEAR
 ) -> DataFrame:
     """The privileged commands that an account tried in the hour after its critical alert."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = read_lines(spark, data_dir)
     return activity.commands_after_suspicious_logins(lines, assumed_year=year)
 
 

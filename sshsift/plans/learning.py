@@ -9,7 +9,7 @@ from sshsift.ingest.logins import classify_lines, skipped_lines
 from sshsift.learning import behaviour, habits, templates, triage_model
 from sshsift.plans import LOG_YEAR
 from sshsift.sources.scratch import materialize, new_folder
-from sshsift.sources.tables import read_table, read_tables
+from sshsift.sources.tables import read_lines, read_table, read_tables
 
 
 def alert_triage_model(
@@ -43,5 +43,5 @@ def unusual_login_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_line_templates(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """The recurring templates among skipped lines: the formats that the parser could learn next."""
-    classified = classify_lines(read_table(spark, data_dir, "log_lines"), year)
+    classified = classify_lines(read_lines(spark, data_dir), year)
     return templates.mine_templates(skipped_lines(classified))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import detect
-from sshsift.ingest.logins import LineCounts, classify_lines, count_lines, parsed_events
+from sshsift.ingest.logins import PARSED, LineCounts, classify_lines, count_lines, parsed_events
 from sshsift.reporting.exports import ALERT_WRITERS
 from sshsift.settings import DEFAULT_SETTINGS, SETTING_NAMES, DetectionSettings
 from sshsift.sources.log_files import number_lines, scan_text
@@ -76,7 +76,9 @@ def run_detection(
     """Detects over a log file, a glob or a folder tree. The text is read and parsed once."""
     with _failing_as(f"cannot read {input_path}"):
         classified = classify_lines(scan_text(spark, input_path), assumed_year)
-        lines = number_lines(classified, input_path)
+        # Skipped lines are only counted, so their text need not be stored.
+        login_text = F.when(F.col("disposition") == PARSED, F.col("raw"))
+        lines = number_lines(classified.withColumn("raw", login_text), input_path)
     alerts = detect(parsed_events(lines), settings)
     return Run(input_path, datetime.now(UTC), settings, count_lines(lines), alerts.count(), alerts)
 

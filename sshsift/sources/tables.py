@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sshsift.schemas import TABLE_SCHEMAS
+from sshsift.schemas import POSITION, TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +10,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `log_lines` table, spread over all cores if it has too few splits to occupy half.
+
+    Parsing a line costs far more than moving it. A large table is read as it is.
+    """
+    lines = read_table(spark, data_dir, "log_lines")
+    cores = spark.sparkContext.defaultParallelism
+    has_enough_splits = 2 * lines.rdd.getNumPartitions() > cores
+    return lines if has_enough_splits else lines.repartition(cores, *POSITION)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 

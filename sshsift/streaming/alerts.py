@@ -13,7 +13,8 @@ from sshsift.schemas import EVENT_ORDER_TYPE
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.commits import CommitLog, UpsertTable
 from sshsift.sources.scratch import materialize
-from sshsift.streaming.job import History, LiveJob
+from sshsift.streaming.history import History
+from sshsift.streaming.job import LiveJob
 
 _HISTORY_SCHEMA = """
     source_file string, line_number bigint, event_time timestamp,
@@ -50,8 +51,7 @@ class LiveAlerts(LiveJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         reach = max(rule.window(self._settings) for rule in self._rules)
         subject = common_subject(self._rules)
-        arrived = self._history.add(batch, batch_id)
-        history = self._history.days_near(arrived, reach)
+        arrived, history = self._history.add(batch, batch_id, reach)
         nearby = materialize(events_near(history, arrived, subject, reach), "nearby-events")
         found = outline_alerts(nearby, self._settings, self._rules)
         stored = self.alerts().select("alert_key", _weakness().alias("stored"))

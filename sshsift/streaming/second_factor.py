@@ -10,7 +10,8 @@ from sshsift.operators.joins import events_near
 from sshsift.schemas import POSITION
 from sshsift.sources.commits import UpsertTable
 from sshsift.sources.scratch import materialize
-from sshsift.streaming.job import History, LiveJob
+from sshsift.streaming.history import History
+from sshsift.streaming.job import LiveJob
 from sshsift.triage.context import MFA_TOLERANCE
 
 _LOGIN_SCHEMA = """
@@ -41,14 +42,14 @@ class LiveLoginsWithoutMfa(LiveJob):
         return logins.unionByName(approvals, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._history.add(batch, batch_id)
+        arrived, history = self._history.add(batch, batch_id, self._tolerance)
         is_login, login = F.col("is_login"), self.result.schema.names
         new = arrived.where(is_login).select(*login, F.lit(True).alias("is_new"))
         listed = events_near(self.logins(), arrived.where(~is_login), ["username"], self._tolerance)
         to_judge = new.unionByName(listed.withColumn("is_new", F.lit(False)))
         judged = count_covering(
             materialize(to_judge, "logins-to-judge").withColumn("instant", micros()),
-            self._history.days_near(arrived, self._tolerance).where(~is_login),
+            history.where(~is_login),
             ["username"],
             start=micros() - self._tolerance,
             end=micros() + self._tolerance,

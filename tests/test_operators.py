@@ -128,8 +128,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert values(components) == sorted((n, min(g)) for g in (chain, hub, pair) for n in g)
 
 
-@pytest.mark.parametrize("shard_items", [1000, 4])
-def test_similar_sets_misses_no_pair_and_no_link(spark, shard_items):
+@pytest.mark.parametrize("limit", [1000, 4])
+def test_similar_sets_misses_no_pair_and_no_link(spark, limit):
     dice = random.Random(6)
     bases = [dice.sample(range(60), dice.randint(4, 16)) for _ in range(12)]
     sets = {
@@ -139,7 +139,7 @@ def test_similar_sets_misses_no_pair_and_no_link(spark, shard_items):
     }
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     frame = spark.createDataFrame(rows + rows[:50], "owner int, item int")
-    similar = SimilarSets(frame, Fraction(3, 5), min_size=4, shard_items=shard_items)
+    similar = SimilarSets(frame, Fraction(3, 5), min_size=4, shard_items=limit)
 
     eligible = [owner for owner in sets if len(sets[owner]) >= 4]
     pairs = [
@@ -153,4 +153,4 @@ def test_similar_sets_misses_no_pair_and_no_link(spark, shard_items):
     for a, b, _, _ in pairs:
         keep, drop = sorted((cluster[a], cluster[b]))
         cluster = {owner: keep if old == drop else old for owner, old in cluster.items()}
-    assert values(similar.clusters(), "owner", "cluster") == list(cluster.items())
+    assert values(similar.clusters(crowd=limit), "owner", "cluster") == list(cluster.items())
