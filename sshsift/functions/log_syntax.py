@@ -65,7 +65,8 @@ def syslog_month(text: str) -> str:
 
 def written_offset_minutes(text: str) -> str:
     """The UTC offset at the end of a time; null for `Z` and for times that have none."""
-    size = f"(int(substring({text}, -5, 2)) * 60 + int(substring({text}, -2)))"
+    hours, minutes = (f"try_cast(substring({text}, {start}, 2) AS INT)" for start in (-5, -2))
+    size = f"({hours} * 60 + {minutes})"
     return f"CASE substring({text}, -6, 1) WHEN '+' THEN {size} WHEN '-' THEN -{size} END"
 
 

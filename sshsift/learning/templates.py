@@ -14,7 +14,7 @@ WILDCARD = "<*>"
 # Parts that are variable in any message, and what stands for them, in the order of application.
 _MASKS = (
     ("(?s)COMMAND=.*", f"COMMAND={WILDCARD}"),
-    (rf"=(?<=\w=){WORD}", f"={WILDCARD}"),
+    (rf"=(?<=\w=)[{NON_SPACE}&&[^)]]++", f"={WILDCARD}"),
     (rf"(?<!{NON_SPACE})[{NON_SPACE}&&[^\d=]]*+\d{NON_SPACE}*+", WILDCARD),
     (rf"(?<!{NON_SPACE})(?:/|[\w-]++\.[\w-]++\.){WORD}", WILDCARD),
     (GAP, " "),
@@ -38,7 +38,8 @@ def mine_templates(skipped: DataFrame, min_variants: int = 5) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min(F.struct(*POSITION, "raw")).alias("example")),
         "message-shapes",
     )
-    templates = _generalize(per_file.select(*_KIND, "shape").distinct(), min_variants)
+    shapes = per_file.where(F.col("shape") != "").select(*_KIND, "shape").distinct()
+    templates = _generalize(shapes, min_variants)
     all_lines = per_file.agg(F.sum("lines")).scalar()
     return (
         skew_join(per_file, templates, [*_KIND, "shape"], "left")

@@ -6,6 +6,7 @@ into consecutive chunks by range partitioning; each chunk runs its own window an
 a one-row summary of the chunks before it. Both ways give the same result.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -178,7 +179,7 @@ def with_row_number(
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(list(starts)), partition)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
     return stored.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))
 
 

@@ -8,6 +8,7 @@ nearly every set holds bring no candidates together.
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ class SimilarSets:
             F.col("size").alias("shared"),
             F.lit(1.0).alias("similarity"),
         )
-        pairs = self._verify(self._candidates(prefixes, prefixes)).unionByName(with_itself)
+        pairs = self._verify(self._candidates((prefixes, prefixes))).unionByName(with_itself)
         for side in "ab":
             owners = self.owners.select("owner", "set_id").toDF(side, f"set_{side}")
             pairs = skew_join(pairs, owners, [f"set_{side}"])
@@ -74,13 +75,14 @@ class SimilarSets:
         prefixes = self._prefixes()
         crowded = prefixes.groupBy("item").count().where(F.col("count") > crowd)
         if crowded.isEmpty():
-            links = self._links(self._candidates(prefixes, prefixes))
+            links = self._links(self._candidates((prefixes, prefixes)))
         else:
             crowds = skew_join(prefixes, crowded, ["item"], "left_semi")
             with_leaders = links_within(crowds, ["item"], "set_id").toDF("set_a", "set_b")
             early = connected_components(self._links(with_leaders.distinct()))
             outsiders = _outside_largest_clusters(_with_cluster(prefixes, early))
-            links = self._links(self._candidates(outsiders, prefixes)).union(early)
+            candidates = self._candidates((outsiders, prefixes), (prefixes, outsiders))
+            links = self._links(candidates).union(early)
         clustered = _with_cluster(self.owners, connected_components(links))
         return clustered.select("owner", "size", "cluster")
 
@@ -94,18 +96,28 @@ class SimilarSets:
         """The items that can be the rarest one that their set shares with a similar set."""
         return self._items.where(self._reaches(F.col("remaining"), F.col("size")))
 
-    def _candidates(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pairs with a common prefix item and enough items from there on to be similar."""
-        columns = ("item", "set_id", "size", "remaining")
-        a = left.select(*columns).toDF("item", "set_a", "size_a", "remaining_a")
-        b = right.select(*columns).toDF("item", "set_b", "size_b", "remaining_b")
-        at_most = F.least("remaining_a", "remaining_b")
+    def _candidates(self, *sides: tuple[DataFrame, DataFrame]) -> DataFrame:
+        """Pairs with a common prefix item and enough items from there on to be similar.
+
+        Each pair of sides gives the prefixes of the smaller sets and of the larger ones. The
+        smaller set must be able to match one of its own size, which shortens its prefix further.
+        """
+        remaining, columns = F.col("remaining"), ("item", "set_id", "size", "remaining")
+        is_early = self._reaches(remaining, 2 * F.col("size") - remaining)
+        meetings = (
+            skew_join(
+                small.where(is_early).select(*columns).toDF("item", "set_a", "size_a", "rest_a"),
+                large.select(*columns).toDF("item", "set_b", "size_b", "rest_b"),
+                ["item"],
+            )
+            for small, large in sides
+        )
+        at_most = F.least("rest_a", "rest_b")
         return (
-            skew_join(a, b, ["item"])
-            .where(F.col("set_a") != F.col("set_b"))
+            reduce(DataFrame.union, meetings)
+            .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
             .where(self._reaches(at_most, F.col("size_a") + F.col("size_b") - at_most))
-            .select(F.least("set_a", "set_b"), F.greatest("set_a", "set_b"))
-            .toDF("set_a", "set_b")
+            .select("set_a", "set_b")
             .distinct()
         )
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sshsift.operators.joins import skew_join
 from sshsift.sources.filesystem import glob, locate
+from sshsift.sources.tables import empty_table
 
 
 class CommitLog:
@@ -52,8 +54,7 @@ class CommitLog:
             return reader.parquet(*map(self.folder, commit_ids))
         if self.schema is None:
             raise FileNotFoundError(f"{self.path} has no commits")
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls, F.lit(0).alias("commit_id")).limit(0)
+        return empty_table(self.spark, self.schema).withColumn("commit_id", F.lit(0))
 
 
 class SnapshotTable(CommitLog):
@@ -114,8 +115,12 @@ class UpsertTable(CommitLog):
             changes = self._newest(versions).drop("commit_id")
         self.commit(changes, commit_id)
 
-    def current(self) -> DataFrame:
-        return self._newest(self._versions()).drop("commit_id", "is_removed")
+    def current(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a table of some of the key columns."""
+        versions = self._versions()
+        if matching is not None:
+            versions = skew_join(versions, matching.distinct(), matching.columns, "left_semi")
+        return self._newest(versions).drop("commit_id", "is_removed")
 
     def _versions(self) -> DataFrame:
         commit_ids = self.commit_ids()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sshsift.schemas import TABLE_SCHEMAS
 from sshsift.sources.scratch import new_folder
-from sshsift.sources.tables import read_table
+from sshsift.sources.tables import read_table, table_path
 
 
 def read_feed(
@@ -22,7 +22,10 @@ def read_feed(
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """Streams every row of a stored table, unchanged, in about that many batches."""
     rows = read_table(spark, data_dir, table)
-    feed = new_folder(spark, f"{table}-feed")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(feed)
-    files = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
-    return read_feed(spark, feed, table, files_per_batch=max(1, math.ceil(files / batches)))
+    feed, files = table_path(data_dir, table), len(rows.inputFiles())
+    if files < max(batches, 2):
+        # A batch is a whole number of files, so these rows have to be laid out in more of them.
+        feed = new_folder(spark, f"{table}-feed")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(feed)
+        files = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
+    return read_feed(spark, feed, table, files_per_batch=max(1, files // batches))

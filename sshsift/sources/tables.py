@@ -1,13 +1,19 @@
 """Parquet tables with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sshsift.schemas import POSITION, TABLE_SCHEMAS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +31,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes the rows in place of the table's earlier ones and returns the table as stored."""
     rows.write.mode("overwrite").parquet(path)

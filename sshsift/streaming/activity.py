@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import MINUTE, time_bucket
-from sshsift.operators.joins import skew_join
 from sshsift.operators.rollup import status_counts, time_span
 from sshsift.operators.windows import spells
 from sshsift.sources.commits import UpsertTable
@@ -74,8 +73,7 @@ class LiveSourceSpells(LiveJob):
             .select(*self.result.schema.names),
             "arrived-activity",
         )
-        active = arrived.select("source_ip").distinct()
-        before = materialize(skew_join(self.spells(), active, address, "left_semi"), "old-spells")
+        before = materialize(self.result.current(matching=arrived.select(*address)), "old-spells")
         totals = {name: F.sum(name) for name in ("failures", "successes")}
         after = spells(before.unionByName(arrived), address, self._max_gap, totals)
         after = materialize(after, "new-spells")

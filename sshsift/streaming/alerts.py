@@ -51,7 +51,9 @@ class LiveAlerts(LiveJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         reach = max(rule.window(self._settings) for rule in self._rules)
         subject = common_subject(self._rules)
-        arrived, history = self._history.add(batch, batch_id, reach)
+        self._history.add(batch, batch_id)
+        history = self._history.near(batch, reach)
+        arrived = history.where(F.col("batch_id") == batch_id)
         nearby = materialize(events_near(history, arrived, subject, reach), "nearby-events")
         found = outline_alerts(nearby, self._settings, self._rules)
         stored = self.alerts().select("alert_key", _weakness().alias("stored"))

@@ -5,41 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sshsift.functions.times import DAY, micros, time_bucket
-from sshsift.sources.filesystem import glob, make_folder
+from sshsift.sources.filesystem import glob
+from sshsift.sources.tables import empty_table
 
 
 class History:
-    """All rows that a job has received, in folders by UTC day and batch.
+    """Rows with an `event_time`, in folders by UTC day and batch.
 
-    This takes the place of per-key stream state, which would have to hold a hot key's whole
-    history in one task. A batch that is repeated after a stop overwrites its own folders.
+    This takes the place of per-key stream state, which would grow without end and would have to
+    hold a hot key's whole past in one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
-        self._path = make_folder(spark, path)
+        self._path = path
         self._schema = StructType.fromDDL(f"{schema}, instant bigint, day bigint, batch_id bigint")
 
-    def add(self, batch: DataFrame, batch_id: int, reach: int) -> tuple[DataFrame, DataFrame]:
-        """Stores the batch. Returns it as stored, and at least all rows within `reach` of it.
-
-        Only the days that the batch touches are listed and read, however long the history is.
-        """
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores a batch. One that is repeated after a stop overwrites its own folders."""
         labels = {"instant": micros(), "day": time_bucket(DAY), "batch_id": F.lit(batch_id)}
         rows = batch.withColumns(labels).select(*self._schema.names)
         writer = rows.hint("rebalance", "day").write.partitionBy("day", "batch_id")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
 
-        spans = rows.groupBy("day").agg(F.min("instant") - reach, F.max("instant") + reach)
-        context = self._between([(start, end) for _, start, end in spans.collect()])
-        return context.where(F.col("batch_id") == batch_id), context
+    def near(self, batch: DataFrame, reach: int) -> DataFrame:
+        """At least the stored rows within `reach` of the batch's times, each with its `batch_id`.
+
+        Only the days that the batch touches are listed and read, however long the history is.
+        """
+        per_day = batch.groupBy(time_bucket(DAY)).agg(F.min(micros()), F.max(micros()))
+        spans = [(first - reach, last + reach) for _, first, last in per_day.collect()]
 
-    def _between(self, spans: list[tuple[int, int]]) -> DataFrame:
         def is_touched(folder: str) -> bool:
             day = int(folder.rpartition("=")[2])
             return any(start // DAY <= day <= end // DAY for start, end in spans)
 
-        folders = filter(is_touched, glob(self._spark, f"{self._path}/day=*"))
+        folders = list(filter(is_touched, glob(self._spark, f"{self._path}/day=*")))
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        starts, ends = zip(*spans)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        starts, ends = zip(*spans or [(0, 0)])
         return reader.parquet(*folders).where(F.col("instant").between(min(starts), max(ends)))

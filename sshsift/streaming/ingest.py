@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sshsift.ingest.logins import BLANK, classify_lines, parsed_events, skipped_lines
 from sshsift.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from sshsift.sources.commits import CommitLog
+from sshsift.sources.scratch import materialize
+from sshsift.streaming.history import History
 from sshsift.streaming.job import LiveJob
 
 # Rows that agree in these are one event, wherever and whenever they arrive.
@@ -43,20 +45,26 @@ class LiveIngest(LiveJob):
 class LiveDistinctEvents(LiveJob):
     """Appends each event of a stream once, however far apart its copies arrive.
 
-    The stream's state holds a 32-byte digest per distinct event, and not the event.
+    Copies have the same time, so a batch is checked only against the digests of its own days.
+    Unlike `dropDuplicates`, this keeps no ever-growing state, and a flood of copies collapses
+    before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, CommitLog(spark, f"{path}/events", _EVENT_CONTENT))
+        self._digests = History(spark, f"{path}/digests", "digest binary")
 
     def plan(self, events: DataFrame) -> DataFrame:
-        content = events.select(*self.result.schema.names)
-        text = F.to_json(F.struct(F.unix_micros("event_time"), *content.columns[1:]))
-        digested = content.withColumn("digest", F.unhex(F.sha2(text, 256)))
-        return digested.dropDuplicates(["digest"]).drop("digest")
+        return events.select(*self.result.schema.names)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.commit(batch, batch_id)
+        content = F.to_json(F.struct(F.unix_micros("event_time"), *batch.columns[1:]))
+        distinct = batch.distinct().withColumn("digest", F.unhex(F.sha2(content, 256)))
+        arrived = materialize(distinct, "distinct-events")
+        seen = self._digests.near(arrived, 0).where(F.col("batch_id") < batch_id)
+        new = arrived.join(seen.select("digest").distinct(), "digest", "left_anti")
+        self._digests.add(arrived, batch_id)
+        self.result.commit(new.drop("digest"), batch_id)
 
     def events(self) -> DataFrame:
         return self.result.read().drop("commit_id")

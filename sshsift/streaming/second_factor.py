@@ -42,7 +42,9 @@ class LiveLoginsWithoutMfa(LiveJob):
         return logins.unionByName(approvals, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, history = self._history.add(batch, batch_id, self._tolerance)
+        self._history.add(batch, batch_id)
+        history = self._history.near(batch, self._tolerance)
+        arrived = history.where(F.col("batch_id") == batch_id)
         is_login, login = F.col("is_login"), self.result.schema.names
         new = arrived.where(is_login).select(*login, F.lit(True).alias("is_new"))
         listed = events_near(self.logins(), arrived.where(~is_login), ["username"], self._tolerance)
