@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sshsift.operators.ordered import SPLIT_GROUP_ROWS
 from sshsift.schemas import TABLE_SCHEMAS
 
 START = datetime(2025, 12, 10, 9, tzinfo=UTC)
 TICK = 1 / 60e6
+# Session settings that split every group over its share, however small, and into many chunks.
+EAGER_SPLITTING = {SPLIT_GROUP_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def at(minutes: float) -> datetime:

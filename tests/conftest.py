@@ -4,13 +4,9 @@ from pathlib import Path
 import pytest
 
 from sshsift import scratch_scope
-from sshsift.operators.ordered import SPLIT_GROUP_ROWS
 from sshsift.session import session_builder
 from tests import awkward_fleet
-from tests.builders import session_settings
-
-# Splits every group that exceeds its share, however small, and into many chunks.
-_EAGER_SPLITTING = {SPLIT_GROUP_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.builders import EAGER_SPLITTING, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -39,14 +35,14 @@ def spark(session):
 
 @pytest.fixture
 def splitting(spark):
-    with session_settings(spark, _EAGER_SPLITTING):
+    with session_settings(spark, EAGER_SPLITTING):
         yield
 
 
 @pytest.fixture(params=["whole", "split"])
 def either_way(request, spark):
     """Runs a test once with every group in one task, and once with hot groups split."""
-    with session_settings(spark, _EAGER_SPLITTING if request.param == "split" else {}):
+    with session_settings(spark, EAGER_SPLITTING if request.param == "split" else {}):
         yield
 
 

@@ -1,29 +1,78 @@
 """Every job that SQL can state returns exactly what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 
+from sshsift import scratch_scope
 from sshsift.plans import sql
 from sshsift.plans.catalog import JOBS, purpose
+from sshsift.schemas import TABLE_SCHEMAS
+from tests.builders import EAGER_SPLITTING, arrow_table, session_settings
 from tests.comparison import assert_same_rows, expected_result
 
 # These differ from run to run; test_reports.py checks them.
 _RUN_DETAILS = ("generated_at", "input_path")
 
 
-def check(spark, job: str, data_dir: str) -> int:
-    actual = JOBS[job](spark, data_dir).drop(*_RUN_DETAILS).toArrow()
-    assert_same_rows(actual, expected_result(job, data_dir))
-    return actual.num_rows
+class SideBySide:
+    """Runs the jobs of a class's selected tests at once, since small jobs mostly wait."""
+
+    settings: dict[str, str] = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, session, data_dir):
+        def run(job: str):
+            with scratch_scope(session):
+                return JOBS[job](session, data_dir).drop(*_RUN_DETAILS).toArrow()
+
+        tests = [item for item in request.session.items if item.cls is cls]
+        jobs = [test.callspec.params["job"] for test in tests]
+        with session_settings(session, cls.settings), ThreadPoolExecutor(4) as pool:
+            yield {job: pool.submit(run, job) for job in jobs}
+            pool.shutdown(cancel_futures=True)
+
+
+class TestFleetLogs(SideBySide):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, data_root):
+        return str(data_root / "sf0.01")
+
+    @pytest.mark.parametrize("job", sql.names())
+    def test_matches_sql(self, results, data_dir, job):
+        assert_same_rows(results[job].result(), expected_result(job, data_dir))
+
+
+class TestAwkwardRowsWithHotGroupsSplit(SideBySide):
+    settings = EAGER_SPLITTING
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, awkward_tables):
+        return awkward_tables
 
+    @pytest.mark.parametrize("job", sql.names())
+    def test_matches_sql(self, results, data_dir, job):
+        actual = results[job].result()
+        assert actual.num_rows > 0
+        assert_same_rows(actual, expected_result(job, data_dir))
 
-@pytest.mark.parametrize("job", sql.names())
-def test_on_fleet_logs(spark, data_root, job):
-    check(spark, job, str(data_root / "sf0.001"))
 
+class TestEmptyTables(SideBySide):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, session, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for name in TABLE_SCHEMAS:
+            pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
+        return str(folder)
 
-@pytest.mark.parametrize("job", sql.names())
-def test_on_awkward_rows_with_hot_groups_split(spark, splitting, awkward_tables, job):
-    assert check(spark, job, awkward_tables) > 0
+    @pytest.mark.parametrize("job", JOBS)
+    def test_gives_no_rows_but_for_the_record_of_a_run(self, results, job):
+        assert results[job].result().num_rows == (job in ("run_report", "tuned_run_with_gate"))
 
 
 def test_every_job_states_its_purpose():
