@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sshsift.functions.events import is_failure
 from sshsift.functions.times import FOREVER, MINUTE
 from sshsift.operators.windows import Trailing
 from sshsift.settings import DetectionSettings
@@ -104,6 +105,11 @@ def common_subject(rules: Sequence[Rule]) -> tuple[str, ...]:
     return min((rule.subject for rule in rules), key=len)
 
 
+def relevant_events(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Only one rule looks at successes."""
+    return events if SUCCESS_AFTER_FAILURES in rules else events.where(is_failure())
+
+
 def peak_thresholds(rules: Sequence[Rule], settings: DetectionSettings) -> dict[Trailing, int]:
     """How rules that look for an address's worst window score one, and the score that alerts."""
     return {

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.detection import hot_sources, ordinary_sources
-from sshsift.detection.catalog import RULES, SUCCESS_AFTER_FAILURES, Rule, common_subject, per_rule
+from sshsift.detection.catalog import (
+    RULES,
+    SUCCESS_AFTER_FAILURES,
+    Rule,
+    common_subject,
+    per_rule,
+    relevant_events,
+)
 from sshsift.functions.events import is_success
 from sshsift.operators.ordered import NO_HOT_GROUPS, HotGroups, find_hot_groups
 from sshsift.operators.rollup import time_span
@@ -41,6 +48,7 @@ def find_matches(
     `then` is applied to the matches of ordinary and of hot addresses separately, with the hot
     groups among them, so that it can go on using the one shuffle of the ordinary ones.
     """
+    events = relevant_events(events, rules)
     hot = find_hot_groups(events, [*scope, *common_subject(rules)])
     key = per_rule(lambda rule: F.concat_ws(" ", "rule_id", *rule.subject), rules)
     columns = [key.alias("alert_key"), "rule_id", "last_seen", "success", "first_failure"]

@@ -23,15 +23,13 @@ def match(
 ) -> DataFrame:
     """The matched events, each with rule_id, last_seen, success and first_failure."""
     peak_rules = [rule for rule in rules if rule is not SUCCESS_AFTER_FAILURES]
-    needs_successes = SUCCESS_AFTER_FAILURES in rules
-    rows = events if needs_successes else events.where(is_failure())
-    rows = rows.repartition(*scope, *common_subject(rules))
+    rows = events.repartition(*scope, *common_subject(rules))
 
     # Per rule, the end of the matched window if the row can belong to it.
     ends: dict[Rule, Column] = {}
     success = F.lit(None).cast(EVENT_ORDER_TYPE)
     first_failure = F.lit(None).cast(POSITION_TYPE)
-    if needs_successes:
+    if SUCCESS_AFTER_FAILURES in rules:
         event, success = F.struct(*EVENT_ORDER), F.col("success")
         rows = _with_suspect_success(rows, settings, scope).where(is_failure() | (event == success))
         ends[SUCCESS_AFTER_FAILURES] = F.when(event <= success, success["event_time"])

@@ -64,7 +64,10 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
         .limit(partitions + 1)
     )
     sizes = dict(largest.collect())
-    limit = max(least_rows * fraction, sizes.pop(None, 0) / partitions)
+    total, least = sizes.pop(None, 0), least_rows * fraction
+    # Splitting has a fixed cost, which a group near the least size repays only if it dominates.
+    worthwhile = min(4 * least, total / 4)
+    limit = max(least, worthwhile, total / partitions)
     return HotGroups(tuple(keys), tuple(group for group, size in sizes.items() if size > limit))
 
 

@@ -15,7 +15,7 @@ from sshsift.reporting.run import read_run_record, run_detection
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import new_folder
 from sshsift.sources.spool import spool_lines
-from sshsift.sources.tables import read_table
+from sshsift.sources.tables import read_table, read_uploads
 
 logger = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def per_file_runs(
 ) -> DataFrame:
     """A separate run for each uploaded log file, with one row of counts and verdict per file."""
     alerts_path = f"{output or new_folder(spark, 'per-file')}/alerts"
-    return run_per_file(read_table(spark, data_dir, "log_files"), alerts_path, settings, year)
+    return run_per_file(read_uploads(spark, data_dir), alerts_path, settings, year)
 
 
 def export_events_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

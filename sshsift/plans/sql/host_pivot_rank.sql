@@ -12,17 +12,16 @@ nodes AS (
         count(*) OVER () AS n
     FROM host_assets
 ),
-transitions AS (
-    SELECT a.hostname AS origin, b.hostname AS target,
-        0.15 / a.n + 0.85 * if(a.out_degree = 0, 1 / a.n, (e.origin IS NOT NULL)::INT / a.out_degree) AS chance
-    FROM nodes a CROSS JOIN nodes b LEFT JOIN edges e ON e.origin = a.hostname AND e.target = b.hostname
-),
 ranks (iteration, hostname, score) AS (
     SELECT 0, hostname, 1 / n FROM nodes
     UNION ALL
-    SELECT iteration + 1, target, sum(score * chance)
-    FROM ranks JOIN transitions ON origin = hostname
-    WHERE iteration < 20
-    GROUP BY iteration, target
+    (WITH shares AS (
+        SELECT *, coalesce(sum(score) FILTER (out_degree = 0) OVER (), 0) / n AS from_dead_ends
+        FROM ranks JOIN nodes USING (hostname) WHERE iteration < 20
+    )
+    SELECT b.iteration + 1, b.hostname,
+        0.15 / b.n + 0.85 * (b.from_dead_ends + coalesce(sum(a.score / a.out_degree), 0))
+    FROM shares b LEFT JOIN edges ON target = b.hostname LEFT JOIN shares a ON a.hostname = origin
+    GROUP BY b.iteration, b.hostname, b.n, b.from_dead_ends)
 )
 SELECT hostname, in_degree, out_degree, score FROM ranks JOIN nodes USING (hostname) WHERE iteration = 20

@@ -8,6 +8,8 @@ from sshsift.schemas import TABLE_SCHEMAS
 from sshsift.sources.scratch import new_folder
 from sshsift.sources.tables import read_table, table_path
 
+_ROWS_PER_FILE = 50_000
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -23,9 +25,11 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     """Streams every row of a stored table, unchanged, in about that many batches."""
     rows = read_table(spark, data_dir, table)
     feed, files = table_path(data_dir, table), len(rows.inputFiles())
-    if files < max(batches, 2):
+    if files < 2 * batches:
         # A batch is a whole number of files, so these rows have to be laid out in more of them.
         feed = new_folder(spark, f"{table}-feed")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(feed)
+        rows_per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed)
         files = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
-    return read_feed(spark, feed, table, files_per_batch=max(1, files // batches))
+    files_per_batch = math.ceil(files / batches) if files > batches + 1 else 1
+    return read_feed(spark, feed, table, files_per_batch)

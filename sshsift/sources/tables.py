@@ -17,14 +17,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `log_lines` table, spread over all cores if it has too few splits to occupy half.
+    """The `log_lines` table, ready for parsing."""
+    return _on_all_cores(read_table(spark, data_dir, "log_lines"), *POSITION)
 
-    Parsing a line costs far more than moving it. A large table is read as it is.
-    """
-    lines = read_table(spark, data_dir, "log_lines")
-    cores = spark.sparkContext.defaultParallelism
-    has_enough_splits = 2 * lines.rdd.getNumPartitions() > cores
-    return lines if has_enough_splits else lines.repartition(cores, *POSITION)
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `log_files` table, ready for parsing."""
+    return _on_all_cores(read_table(spark, data_dir, "log_files"), "source_file")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,3 +40,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes the rows in place of the table's earlier ones and returns the table as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Spreads a table that has too few splits to occupy half the cores; leaves others as they are.
+
+    Parsing a line costs far more than moving it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    has_enough_splits = 2 * rows.rdd.getNumPartitions() > cores
+    return rows if has_enough_splits else rows.repartition(cores, *unique_key)

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import outline_alerts
-from sshsift.detection.catalog import PASSWORD_SPRAY, RULES, Rule, common_subject, is_rule
+from sshsift.detection.catalog import (
+    PASSWORD_SPRAY,
+    RULES,
+    Rule,
+    common_subject,
+    is_rule,
+    relevant_events,
+)
 from sshsift.ingest.logins import classify_lines, line_counts, parsed_events
 from sshsift.operators.joins import events_near
 from sshsift.schemas import EVENT_ORDER_TYPE
@@ -51,6 +58,7 @@ class LiveAlerts(LiveJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         reach = max(rule.window(self._settings) for rule in self._rules)
         subject = common_subject(self._rules)
+        batch = relevant_events(batch, self._rules)
         self._history.add(batch, batch_id)
         history = self._history.near(batch, reach)
         arrived = history.where(F.col("batch_id") == batch_id)
