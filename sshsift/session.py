@@ -2,12 +2,21 @@
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make jobs faster or keep stream state off the heap.
+# No result depends on these.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Log rows compress very well, so a small shuffle partition is still a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A fleet has many small log files; put more of them in each task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Aggregations that follow a window can use its sort order instead of a hash table.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # Loops and stream batches run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Unlike the default INT96, this type has the statistics that filters on time need.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

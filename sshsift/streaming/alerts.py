@@ -14,6 +14,7 @@ from sshsift.detection.catalog import (
     is_rule,
     relevant_events,
 )
+from sshsift.detection.matching import ALERT
 from sshsift.ingest.logins import classify_lines, line_counts, parsed_events
 from sshsift.operators.joins import events_near
 from sshsift.schemas import EVENT_ORDER_TYPE
@@ -50,7 +51,7 @@ class LiveAlerts(LiveJob):
         settings: DetectionSettings = DEFAULT_SETTINGS,
         rules: Sequence[Rule] = RULES,
     ):
-        super().__init__(path, UpsertTable(spark, f"{path}/alerts", ["alert_key"], _ALERT_SCHEMA))
+        super().__init__(path, UpsertTable(spark, f"{path}/alerts", ALERT, _ALERT_SCHEMA))
         self._settings = settings
         self._rules = rules
         self._history = History(spark, f"{path}/history", _HISTORY_SCHEMA)
@@ -64,8 +65,9 @@ class LiveAlerts(LiveJob):
         arrived = history.where(F.col("batch_id") == batch_id)
         nearby = materialize(events_near(history, arrived, subject, reach), "nearby-events")
         found = outline_alerts(nearby, self._settings, self._rules)
-        stored = self.alerts().select("alert_key", _weakness().alias("stored"))
-        stronger = found.join(stored, "alert_key", "left").where(
+        known = self.result.current(matching=arrived.select("source_ip"))
+        stored = known.select(*ALERT, _weakness().alias("stored"))
+        stronger = found.join(stored, list(ALERT), "left").where(
             F.col("stored").isNull() | (_weakness() < F.col("stored"))
         )
         self.result.upsert(stronger.select(*self.result.schema.names), batch_id)

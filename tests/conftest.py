@@ -16,7 +16,6 @@ def session(tmp_path_factory):
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A zone with a half-hour offset and summer time, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
