@@ -66,7 +66,7 @@ def classify_lines(lines: DataFrame, assumed_year: int | None = None) -> DataFra
     The other dispositions are 'blank' and the reasons to skip a line: 'not_sshd',
     'unsupported_message', 'bad_address', 'bad_timestamp' and 'bad_port'.
     """
-    unterminated = lines.withColumn("raw", F.rtrim("raw", F.lit("\r\n")))
+    unterminated = lines.withColumn("raw", F.expr(r"trim(TRAILING '\r\n' FROM raw)"))
     return _validate(with_captures(unterminated, _SSHD_LINE, _LOGIN_GROUPS), assumed_year)
 
 

@@ -12,7 +12,7 @@ from sshsift.ingest import audits, logins, records
 from sshsift.plans import LOG_YEAR
 from sshsift.schemas import POSITION
 from sshsift.sources.log_files import read_log_lines
-from sshsift.sources.scratch import materialize, new_folder
+from sshsift.sources.scratch import materialize, new_folder, scratch_folder
 from sshsift.sources.spool import spool_uploads
 from sshsift.sources.tables import read_lines, read_uploads, write_table
 from sshsift.stores.ingested import IngestedEvents
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restores the uploaded logs to a folder and reads them as numbered lines."""
-    folder = new_folder(spark, "uploaded-logs")
+    folder = scratch_folder(spark, "uploaded-logs")
     spool_uploads(read_uploads(spark, data_dir), folder)
     return read_log_lines(spark, folder)
 

@@ -13,7 +13,7 @@ from sshsift.reporting.console import banner
 from sshsift.reporting.per_file import run_per_file
 from sshsift.reporting.run import read_run_record, run_detection
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
-from sshsift.sources.scratch import new_folder
+from sshsift.sources.scratch import new_folder, scratch_folder, scratch_scope
 from sshsift.sources.spool import spool_lines
 from sshsift.sources.tables import read_table, read_uploads
 
@@ -33,7 +33,8 @@ def logs_to_json_report(
     year: int = LOG_YEAR,
 ) -> DataFrame:
     """The whole run, from log files to ranked alerts in JSON; returns the written alerts."""
-    return _report(spark, data_dir, "json", output, settings, year)
+    with scratch_scope(spark):
+        return _report(spark, data_dir, "json", output, settings, year)
 
 
 def logs_to_csv_report(
@@ -44,7 +45,8 @@ def logs_to_csv_report(
     year: int = LOG_YEAR,
 ) -> DataFrame:
     """The whole run, to one flat CSV record per alert for spreadsheets and ticket systems."""
-    return _report(spark, data_dir, "csv", output, settings, year)
+    with scratch_scope(spark):
+        return _report(spark, data_dir, "csv", output, settings, year)
 
 
 def logs_to_alert_summary(
@@ -67,7 +69,7 @@ def run_report(
 ) -> DataFrame:
     """The whole run, returning its record: version, time, input, counts and settings."""
     output = output or new_folder(spark, "report")
-    _report(spark, data_dir, "json", output, settings, year)
+    logs_to_json_report(spark, data_dir, output, settings, year)
     return read_run_record(spark, output)
 
 
@@ -80,15 +82,16 @@ def tuned_run_with_gate(
 ) -> DataFrame:
     """The scheduled run: its record, and the exit code that says whether anything alerted."""
     output = output or new_folder(spark, "report")
-    exit_code = run_job(
-        spark,
-        _restore_logs(spark, data_dir),
-        settings,
-        output_format="json",
-        output=output,
-        assumed_year=year,
-        fail_on_alert=True,
-    )
+    with scratch_scope(spark):
+        exit_code = run_job(
+            spark,
+            _restore_logs(spark, data_dir),
+            settings,
+            output_format="json",
+            output=output,
+            assumed_year=year,
+            fail_on_alert=True,
+        )
     return read_run_record(spark, output).withColumn("exit_code", F.lit(exit_code.value))
 
 
@@ -129,7 +132,7 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restore_logs(spark: SparkSession, data_dir: str) -> str:
     """Restores the archived lines to a new folder of text files, which is what a run reads."""
-    folder = new_folder(spark, "logs")
+    folder = scratch_folder(spark, "logs")
     spool_lines(read_table(spark, data_dir, "log_lines"), folder)
     return folder
 

@@ -7,10 +7,11 @@ from sshsift.detection.catalog import BRUTE_FORCE, PASSWORD_SPRAY, SUCCESS_AFTER
 from sshsift.functions.events import sole_element
 from sshsift.plans import LOG_YEAR
 from sshsift.sources.replay import replay_table
-from sshsift.sources.scratch import new_folder
+from sshsift.sources.scratch import new_folder, scratch_scope
 from sshsift.streaming.activity import LiveHostRates, LiveSourceSpells
 from sshsift.streaming.alerts import LiveAlerts, LiveLogAlerts
 from sshsift.streaming.ingest import LiveDistinctEvents, LiveIngest
+from sshsift.streaming.job import LiveJob
 from sshsift.streaming.second_factor import LiveLoginsWithoutMfa
 
 _EXTENT = ("first_seen", "last_seen", "event_count")
@@ -19,21 +20,21 @@ _EXTENT = ("first_seen", "last_seen", "event_count")
 def stream_ingest(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Parses arriving log lines into the event table, with a quarantine for skipped lines."""
     job = LiveIngest(spark, new_folder(spark, "live-ingest"), year)
-    job.drain(replay_table(spark, data_dir, "log_lines"))
+    _replay(job, spark, data_dir, "log_lines")
     return job.events()
 
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drops events that forwarders sent twice, before they inflate any count."""
     job = LiveDistinctEvents(spark, new_folder(spark, "live-distinct"))
-    job.drain(replay_table(spark, data_dir, "auth_events"))
+    _replay(job, spark, data_dir, "auth_events")
     return job.events()
 
 
 def stream_logs_to_alerts(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Live detection from end to end: arriving log lines keep a table of all alerts current."""
     job = LiveLogAlerts(spark, new_folder(spark, "live-alerts"), assumed_year=year)
-    job.drain(replay_table(spark, data_dir, "log_lines"))
+    _replay(job, spark, data_dir, "log_lines")
     return job.alerts().select(
         "alert_key", "rule_id", "severity", "source_ip", "username", *_EXTENT
     )
@@ -63,26 +64,30 @@ def stream_success_after_failures(spark: SparkSession, data_dir: str) -> DataFra
 def stream_host_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds a dashboard with failures and successes per host in five-minute intervals."""
     job = LiveHostRates(spark, new_folder(spark, "live-rates"))
-    job.drain(replay_table(spark, data_dir, "auth_events"))
+    _replay(job, spark, data_dir, "auth_events")
     return job.rates()
 
 
 def stream_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks each address's spells of activity, to see when an attack starts, ends and gets in."""
     job = LiveSourceSpells(spark, new_folder(spark, "live-spells"))
-    job.drain(replay_table(spark, data_dir, "auth_events"))
+    _replay(job, spark, data_dir, "auth_events")
     return job.spells()
 
 
 def stream_logins_without_mfa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds password logins without a second factor in the identity provider's stream."""
     job = LiveLoginsWithoutMfa(spark, new_folder(spark, "live-mfa"))
-    logins = replay_table(spark, data_dir, "auth_events")
-    job.drain(logins, replay_table(spark, data_dir, "identity_events"))
+    _replay(job, spark, data_dir, "auth_events", "identity_events")
     return job.logins()
 
 
 def _live_alerts(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
     job = LiveAlerts(spark, new_folder(spark, "live-alerts"), rules=[rule])
-    job.drain(replay_table(spark, data_dir, "auth_events"))
+    _replay(job, spark, data_dir, "auth_events")
     return job.alerts()
+
+
+def _replay(job: LiveJob, spark: SparkSession, data_dir: str, *tables: str) -> None:
+    with scratch_scope(spark):
+        job.drain(*(replay_table(spark, data_dir, table) for table in tables))

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from enum import IntEnum
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class ExitCode(IntEnum):
 
 
 class RunError(Exception):
-    """The input could not be read, or the report could not be written."""
+    """A run did not finish. This must never be mistaken for a run that alerted."""
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,10 @@ def run_detection(
         # Skipped lines are only counted, so their text need not be stored.
         login_text = F.when(F.col("disposition") == PARSED, F.col("raw"))
         lines = number_lines(classified.withColumn("raw", login_text), input_path)
-    alerts = detect(parsed_events(lines), settings)
-    return Run(input_path, datetime.now(UTC), settings, count_lines(lines), alerts.count(), alerts)
+    with _failing_as("detection failed"):
+        alerts = detect(parsed_events(lines), settings)
+        counts, alert_count = count_lines(lines), alerts.count()
+    return Run(input_path, datetime.now(UTC), settings, counts, alert_count, alerts)
 
 
 def read_run_record(spark: SparkSession, output: str) -> DataFrame:
@@ -105,6 +107,6 @@ def _literal(value: object) -> Column:
 def _failing_as(problem: str) -> Iterator[None]:
     try:
         yield
-    except (PySparkException, Py4JJavaError) as error:
+    except (OSError, PySparkException, Py4JError) as error:
         cause = str(getattr(error, "java_exception", error)).partition("\n")[0]
         raise RunError(f"{problem}: {cause}") from error

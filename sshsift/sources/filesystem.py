@@ -16,6 +16,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def is_hidden_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file that Spark's readers silently pass over."""
+    file_system, location = locate(spark, path)
+    return location.getName().startswith((".", "_")) and file_system.isFile(location)
+
+
 def enclosing_folder(spark: SparkSession, path: str) -> str:
     """The path itself if it is a folder, else its parent: absolute and without the scheme."""
     file_system, location = locate(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sshsift.operators.joins import skew_join
 from sshsift.schemas import POSITION
-from sshsift.sources.filesystem import enclosing_folder
+from sshsift.sources.filesystem import enclosing_folder, is_hidden_file
 from sshsift.sources.scratch import materialize
 from sshsift.sources.spool import spooled_segment, spooled_source
 
@@ -22,6 +22,8 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines, still unnumbered. A large file is read in splits, by many tasks."""
+    if is_hidden_file(spark, path):
+        raise OSError("Spark does not read files whose names start with '.' or '_'")
     text = spark.read.options(
         recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
     ).text(path)
@@ -60,8 +62,17 @@ def number_lines(scanned: DataFrame, path: str) -> DataFrame:
     )
 
 
-def split_uploads(uploads: DataFrame) -> DataFrame:
-    """The lines of files that are held whole in a `file_bytes` column."""
+def split_uploads(uploads: DataFrame, large_bytes: int = 4 << 20) -> DataFrame:
+    """The lines of files that are held whole in a `file_bytes` column.
+
+    The lines of large files are spread out, so that no one task has to parse them all.
+    """
+    is_large = F.octet_length("file_bytes") > large_bytes
+    spread = _lines_of(uploads.where(is_large)).repartition(*POSITION)
+    return _lines_of(uploads.where(~is_large)).unionByName(spread)
+
+
+def _lines_of(uploads: DataFrame) -> DataFrame:
     text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     lf_only = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     pieces = uploads.select("source_file", F.split(lf_only, "\n").alias("pieces"))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from sshsift.schemas import TABLE_SCHEMAS
-from sshsift.sources.scratch import new_folder
+from sshsift.sources.scratch import scratch_folder
 from sshsift.sources.tables import read_table, table_path
 
 _ROWS_PER_FILE = 50_000
@@ -27,7 +27,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     feed, files = table_path(data_dir, table), len(rows.inputFiles())
     if files < 2 * batches:
         # A batch is a whole number of files, so these rows have to be laid out in more of them.
-        feed = new_folder(spark, f"{table}-feed")
+        feed = scratch_folder(spark, f"{table}-feed")
         rows_per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed)
         files = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())

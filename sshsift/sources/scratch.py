@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sshsift.sources.filesystem import locate
 
-_tables_of_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+_folders_of_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,29 +35,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/sshsift-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for intermediate data, which goes when the enclosing `scratch_scope` ends."""
+    path = new_folder(spark, label)
+    folders = _folders_of_scope.get()
+    if folders is not None:
+        folders.append(path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Computes the rows once, into a new intermediate table, and returns that table."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    path = scratch_folder(rows.sparkSession, label)
     rows.write.mode("errorifexists").parquet(path)
-    tables = _tables_of_scope.get()
-    if tables is not None:
-        tables.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Removes, on leaving, exactly the tables that `materialize` created inside the block.
+    """Removes, on leaving, exactly the scratch folders that were created inside the block.
 
     Write results to their own place inside the block: DataFrames built in it do not outlive it.
     """
-    tables: list[str] = []
-    token = _tables_of_scope.set(tables)
+    folders: list[str] = []
+    token = _folders_of_scope.set(folders)
     try:
         yield
     finally:
-        _tables_of_scope.reset(token)
-        for path in tables:
+        _folders_of_scope.reset(token)
+        for path in folders:
             file_system, location = locate(spark, path)
             file_system.delete(location, True)

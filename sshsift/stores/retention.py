@@ -39,16 +39,14 @@ class RetainedEvents:
         events = self.events()
         before = events.count()
         is_old = F.col("event_time") < cutoff
+        is_evidence = F.col("kept_because") == "evidence"
+        recent = events.where(~is_old).withColumn("kept_because", F.lit("recent"))
+        expiring = events.where(is_old & ~is_evidence).withColumn("kept_because", F.lit("evidence"))
         with scratch_scope(self._spark):
-            matched = find_matches(events, settings).where(is_old)
-            evidence = matched.select(*POSITION, F.lit(True).alias("is_matched")).distinct()
-            is_evidence = F.col("is_matched") | (F.col("kept_because") == "evidence")
-            self._table.replace(
-                events.join(evidence, list(POSITION), "left")
-                .withColumn("kept_because", F.when(~is_old, "recent").when(is_evidence, "evidence"))
-                .where(F.col("kept_because").isNotNull())
-                .select(*events.columns)
-            )
+            matched = find_matches(events, settings).where(is_old).select(*POSITION)
+            spared = expiring.join(matched, list(POSITION), "left_semi")
+            earlier_evidence = events.where(is_old & is_evidence)
+            self._table.replace(recent.unionByName(earlier_evidence).unionByName(spared))
         kept = self.events().count()
         return Expiry(kept, before - kept, self._table.superseded_folders())
 

@@ -28,7 +28,8 @@ class LiveLoginsWithoutMfa(LiveJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance: int = MFA_TOLERANCE):
-        super().__init__(path, UpsertTable(spark, f"{path}/unmatched", POSITION, _LOGIN_SCHEMA))
+        keys = ["username", *POSITION]
+        super().__init__(path, UpsertTable(spark, f"{path}/unmatched", keys, _LOGIN_SCHEMA))
         self._tolerance = tolerance
         self._history = History(spark, f"{path}/history", f"{_LOGIN_SCHEMA}, is_login boolean")
 
@@ -47,7 +48,9 @@ class LiveLoginsWithoutMfa(LiveJob):
         arrived = history.where(F.col("batch_id") == batch_id)
         is_login, login = F.col("is_login"), self.result.schema.names
         new = arrived.where(is_login).select(*login, F.lit(True).alias("is_new"))
-        listed = events_near(self.logins(), arrived.where(~is_login), ["username"], self._tolerance)
+        approvals = arrived.where(~is_login)
+        listed = self.result.current(matching=approvals.select("username"))
+        listed = events_near(listed, approvals, ["username"], self._tolerance)
         to_judge = new.unionByName(listed.withColumn("is_new", F.lit(False)))
         judged = count_covering(
             materialize(to_judge, "logins-to-judge").withColumn("instant", micros()),

@@ -50,7 +50,7 @@ def test_uploads_give_the_same_lines_in_a_column_and_as_files(spark, tmp_path):
 
     spool_uploads(uploads, str(tmp_path / "spool"))
     assert values(read_log_lines(spark, str(tmp_path / "spool"))) == expected
-    assert values(split_uploads(uploads)) == expected
+    assert values(split_uploads(uploads, large_bytes=500)) == expected
     assert [path.name for path in tmp_path.iterdir()] == ["spool"]
 
 

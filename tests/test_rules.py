@@ -1,14 +1,29 @@
-"""The three rules on hand-made scenarios, each of which is a run of its own."""
+"""The three rules on hand-made scenarios and against brute force."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from sshsift import DetectionSettings, detect
 from sshsift.detection import matching
+from sshsift.detection.alerts import raise_alerts
 from sshsift.detection.catalog import BRUTE_FORCE, PASSWORD_SPRAY, SUCCESS_AFTER_FAILURES
 from sshsift.operators.ordered import HotGroups
+from sshsift.schemas import IDENTITY
 from sshsift.settings import SETTING_NAMES
-from tests.builders import TICK, at, events_of, failure, failures, records, success, values
+from tests.builders import (
+    TICK,
+    at,
+    events_of,
+    failure,
+    failures,
+    login,
+    numbered,
+    records,
+    success,
+    values,
+)
 
 BF, SPRAY, SUCCESS = BRUTE_FORCE.rule_id, PASSWORD_SPRAY.rule_id, SUCCESS_AFTER_FAILURES.rule_id
 
@@ -134,3 +149,58 @@ def test_a_setting_below_one_is_rejected_by_name(name, value):
 
 def test_no_events_give_no_alerts(spark):
     assert detect(events_of(spark, [])).isEmpty()
+
+
+def every_alert_by_brute_force(events: list[dict], settings: DetectionSettings) -> list[tuple]:
+    """Looks back from every event over all others, and keeps the best candidate per alert."""
+
+    def place(event: dict) -> tuple:
+        return event["event_time"], event["line_number"]
+
+    def failures_near(end: dict, minutes: int, *same: str) -> list[dict]:
+        return [
+            event
+            for event in events
+            if event["status"] == "failure"
+            and all(event[name] == end[name] for name in same)
+            and 0 <= (end["event_time"] - event["event_time"]).total_seconds() <= 60 * minutes
+        ]
+
+    candidates = []
+    for end in events:
+        address, time = end["source_ip"], end["event_time"]
+        if end["status"] == "success":
+            near = failures_near(end, settings.success_window_minutes, *IDENTITY)
+            count = sum(place(event) < place(end) for event in near)
+            if count >= settings.success_failure_threshold:
+                key = f"{SUCCESS} {address} {end['hostname']} {end['username']}"
+                candidates.append((key, place(end), time, count + 1))
+            continue
+        count = len(failures_near(end, settings.brute_force_window_minutes, "source_ip"))
+        if count >= settings.brute_force_threshold:
+            candidates.append((f"{BF} {address}", -count, time, count))
+        near = failures_near(end, settings.spray_window_minutes, "source_ip")
+        names = len({event["username"] for event in near})
+        if names >= settings.spray_user_threshold:
+            candidates.append((f"{SPRAY} {address}", (-names, -len(near)), time, len(near)))
+    best = {key: (key, time, count) for key, _, time, count in sorted(candidates, reverse=True)}
+    return sorted(best.values())
+
+
+@pytest.mark.parametrize("numbers", [(1, 1, 1, 1, 1, 1), (9, 4, 3, 2, 7, 9)])
+def test_random_events_against_brute_force(spark, either_way, numbers):
+    dice, settings = random.Random(sum(numbers)), DetectionSettings(*numbers)
+    events = numbered(
+        login(
+            dice.randint(0, 25) + dice.choice([0, 0, 0, TICK]),
+            dice.choice(["failure", "failure", "success"]),
+            source_ip=f"10.0.0.{dice.choice([0, dice.randint(1, 12)])}",
+            hostname=dice.choice("aab"),
+            username=dice.choice("xxxxyzw"),
+        )
+        for _ in range(700)
+    )
+    alerts = raise_alerts(events_of(spark, events), settings)
+    found = values(alerts, "alert_key", "last_seen", "event_count")
+    assert {key.split()[0] for key, _, _ in found} == {BF, SPRAY, SUCCESS}
+    assert found == every_alert_by_brute_force(events, settings)
