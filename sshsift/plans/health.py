@@ -1,10 +1,12 @@
 """Jobs that watch log collection and login volumes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sshsift.health import collection, volumes
+from sshsift.health import collection, distortion, volumes
 from sshsift.sources.scratch import new_folder
 from sshsift.sources.tables import read_table, read_tables, write_table
+from sshsift.triage.listings import suppression_outcomes
 
 
 def log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,19 @@ def forwarding_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.daily_delay_quantiles(read_table(spark, data_dir, "auth_events"))
 
 
+def alerts_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alerts vanish or change if events that were forwarded twice count only once."""
+    events = read_table(spark, data_dir, "auth_events")
+    return suppression_outcomes(events, distortion.copied_events(events)).select(
+        "alert_key", F.col("event_count").alias("count_before"), "count_after", "outcome"
+    )
+
+
+def clock_corrected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alerts appear, vanish or change in size once wrong host clocks are put right."""
+    return distortion.alerts_under_true_time(read_table(spark, data_dir, "auth_events"))
+
+
 def auth_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily login volumes per host, with totals per day and for the fleet."""
     return volumes.activity_rollup(read_table(spark, data_dir, "auth_events"))

@@ -96,9 +96,9 @@ def incremental_ingest(
     """
     uploads = read_uploads(spark, data_dir)
     store = IngestedEvents(spark, output or new_folder(spark, "ingested-events"))
-    for run_time in run_times:
+    for delivery, run_time in enumerate(run_times, start=1):
         collected = uploads.where(F.col("collected_at") < run_time) if run_time else uploads
-        logger.info("Took %d new files", store.take(collected, year))
+        logger.info("Took %d new files", store.take(collected, year, delivery))
     return store.events()
 
 

@@ -29,6 +29,12 @@ def targeted_account_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.targeted_accounts(events, history)
 
 
+def privileged_success_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical alerts per threshold, to measure a stricter rule for privileged accounts first."""
+    events, history = read_tables(spark, data_dir, "auth_events", "account_history")
+    return context.success_alerts_by_threshold(events, history)
+
+
 def alert_identity_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Puts password resets, lockouts and second factors beside each critical alert."""
     return context.identity_context(*read_tables(spark, data_dir, "auth_events", "identity_events"))

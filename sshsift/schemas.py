@@ -1,5 +1,10 @@
 """Schemas of the tables that the library reads, and the column groups that jobs share."""
 
+
+def _names(flat_schema: str) -> tuple[str, ...]:
+    return tuple(field.split()[0] for field in flat_schema.split(","))
+
+
 # Where a line stood in the input. The pair is unique, and it settles ties between equal times.
 POSITION = ("source_file", "line_number")
 POSITION_TYPE = "struct<source_file: string, line_number: bigint>"
@@ -12,7 +17,14 @@ EVENT_SCHEMA = """
     hostname string, username string, source_ip string, source_port int, status string,
     auth_method string, raw string
 """
-EVENT_FIELDS = tuple(field.split()[0] for field in EVENT_SCHEMA.split(","))
+EVENT_FIELDS = _names(EVENT_SCHEMA)
+
+# Rows that agree in these are one event, wherever and whenever they arrive.
+EVENT_CONTENT_SCHEMA = """
+    event_time timestamp, hostname string, username string, source_ip string, source_port int,
+    status string, auth_method string, raw string
+"""
+EVENT_CONTENT = _names(EVENT_CONTENT_SCHEMA)
 
 ALERT_SCHEMA = """
     rule_id string, title string, severity string, mitre_techniques array<string>,
@@ -20,7 +32,7 @@ ALERT_SCHEMA = """
     first_seen timestamp, last_seen timestamp, event_count bigint, unique_users array<string>,
     description string, recommended_actions array<string>, evidence array<string>
 """
-ALERT_FIELDS = tuple(field.split()[0] for field in ALERT_SCHEMA.split(","))
+ALERT_FIELDS = _names(ALERT_SCHEMA)
 
 _SETTINGS = """
     brute_force_threshold int, brute_force_window_minutes int,

@@ -28,10 +28,11 @@ class IngestedEvents:
         self._events = CommitLog(spark, f"{path}/events", EVENT_SCHEMA)
         self._ledger = CommitLog(spark, f"{path}/files", _LEDGER_SCHEMA)
 
-    def take(self, uploads: DataFrame, assumed_year: int | None = None) -> int:
+    def take(self, uploads: DataFrame, assumed_year: int | None = None, delivery: int = 1) -> int:
         """Ingests the uploads that are not in the ledger yet, and returns how many there were.
 
-        An unreadable file is listed as such, and is taken later if it turns up readable.
+        An unreadable file is listed as such, and is taken later if it turns up readable. The
+        delivery gets the given number, or the next free one if the ledger has gone beyond that.
         """
         with scratch_scope(self._spark):
             new_files = materialize(self._not_taken(uploads), "new-files")
@@ -39,7 +40,7 @@ class IngestedEvents:
             if file_count:
                 new_uploads = uploads.join(new_files, "source_file", "left_semi")
                 lines = classify_lines(split_uploads(new_uploads), assumed_year)
-                self._deliver(new_files, materialize(lines, "classified-lines"))
+                self._deliver(new_files, materialize(lines, "classified-lines"), delivery)
         return file_count
 
     def events(self) -> DataFrame:
@@ -66,8 +67,8 @@ class IngestedEvents:
             .drop("was_read")
         )
 
-    def _deliver(self, files: DataFrame, lines: DataFrame) -> None:
-        delivery = self._ledger.next_commit_id()
+    def _deliver(self, files: DataFrame, lines: DataFrame, delivery: int) -> None:
+        delivery = max(delivery, self._ledger.next_commit_id())
         parsed_events(lines).write.mode("overwrite").parquet(self._events.folder(delivery))
         counts = lines.groupBy("source_file").agg(*line_counts())
         self._ledger.commit(files.join(counts, "source_file", "left").fillna(0), delivery)

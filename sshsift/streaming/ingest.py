@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.ingest.logins import BLANK, classify_lines, parsed_events, skipped_lines
-from sshsift.schemas import EVENT_FIELDS, EVENT_SCHEMA
+from sshsift.schemas import EVENT_CONTENT_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from sshsift.sources.commits import CommitLog
 from sshsift.sources.scratch import materialize
 from sshsift.streaming.history import History
 from sshsift.streaming.job import LiveJob
 
-# Rows that agree in these are one event, wherever and whenever they arrive.
-_EVENT_CONTENT = """
-    event_time timestamp, hostname string, username string, source_ip string, source_port int,
-    status string, auth_method string, raw string
-"""
-
 
 class LiveIngest(LiveJob):
     """Parses a stream of numbered log lines into events and a quarantine.
@@ -51,7 +45,7 @@ class LiveDistinctEvents(LiveJob):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path, CommitLog(spark, f"{path}/events", _EVENT_CONTENT))
+        super().__init__(path, CommitLog(spark, f"{path}/events", EVENT_CONTENT_SCHEMA))
         self._digests = History(spark, f"{path}/digests", "digest binary")
 
     def plan(self, events: DataFrame) -> DataFrame:

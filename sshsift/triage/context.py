@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.catalog import BRUTE_FORCE, PASSWORD_SPRAY, RULES, Rule, rule_severity
+from sshsift.detection.catalog import (
+    BRUTE_FORCE,
+    PASSWORD_SPRAY,
+    RULES,
+    SUCCESS_AFTER_FAILURES,
+    Rule,
+    rule_severity,
+)
+from sshsift.detection.lookback import successes_with_recent_failures, with_both_outcomes
 from sshsift.detection.matching import ALERT, find_matches, suspect_logins
 from sshsift.functions.events import is_success
 from sshsift.functions.times import DAY, MINUTE, micros
@@ -87,6 +95,32 @@ def targeted_accounts(
     )
 
 
+def success_alerts_by_threshold(
+    events: DataFrame,
+    account_history: DataFrame,
+    settings: DetectionSettings = DEFAULT_SETTINGS,
+    thresholds: Sequence[int] = range(1, 11),
+) -> DataFrame:
+    """How many success-after-failures alerts each threshold would raise, and on how many accounts.
+
+    Logins to accounts that were privileged at the time are counted apart from the others.
+    """
+    candidates = with_both_outcomes(events, IDENTITY, min(thresholds))
+    width, recent = SUCCESS_AFTER_FAILURES.window(settings), F.col("recent_failures")
+    retries = successes_with_recent_failures(candidates, IDENTITY, width)
+    retries = materialize(retries.where(recent >= min(thresholds)), "retries")
+    return (
+        with_account_state(retries, account_history, "event_time")
+        .fillna({"privileged": False})
+        .groupBy("privileged", *IDENTITY)
+        .agg(F.max(recent).alias("recent_failures"))
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .where(recent >= F.col("threshold"))
+        .groupBy("privileged", "threshold")
+        .agg(F.count("*").alias("alerts"), F.count_distinct("username").alias("accounts"))
+    )
+
+
 def identity_context(
     events: DataFrame,
     identity_events: DataFrame,

@@ -91,7 +91,8 @@ def _event(dice: _Dice, **fixed) -> dict:
         time = f"{event['event_time']:%b %e %H:%M:%S}"
     mark = "invalid user " if failed and dice.random() < 0.4 else ""
     key = f": RSA SHA256:{dice.choice('kKq')}" if method == "publickey" else ""
-    delay = timedelta(minutes=dice.choice([-2, 0, 0, 1, 2, 11, 2000]))
+    drift = {"db-1": -7, "db-2": 9}.get(event["hostname"], 0)
+    delay = timedelta(minutes=drift + dice.choice([-2, 0, 0, 1, 2, 11, 2000]))
     return {
         **event,
         "auth_method": method,

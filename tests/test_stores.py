@@ -9,6 +9,7 @@ from sshsift import DetectionSettings, scratch_scope
 from sshsift.archive.verdicts import current_closures
 from sshsift.detection.alerts import raise_alerts
 from sshsift.plans.archive import validate_archived_alerts
+from sshsift.plans.ingest import incremental_ingest
 from sshsift.sources.commits import UpsertTable
 from sshsift.sources.filesystem import glob
 from sshsift.sources.scratch import materialize, shared_folder
@@ -63,6 +64,11 @@ def test_each_file_is_ingested_once_across_a_stop(spark, tmp_path):
     ]
 
 
+def test_a_delivery_keeps_its_number_after_an_empty_one(spark, awkward_tables):
+    events = incremental_ingest(spark, awkward_tables, run_times=[at(-99_999), None])
+    assert values(events.select("delivery").distinct()) == [(2,)]
+
+
 def test_a_backfill_resumes_and_a_rerun_replaces_only_its_dates(spark, tmp_path):
     days = [at(1440 * day).date() for day in range(3)]
     events = events_of(spark, failures(*[0] * 5, *[1440] * 6, *[2880] * 7))
