@@ -37,13 +37,14 @@ def containing_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     An address is cut to each prefix length that occurs among the ranges of its family, which
     turns containment into an equi-join. The result also has the range's `prefix_length`.
     """
-    family = F.length("_hex").alias("_family")
+    family = F.length("_hex")
     bits = F.expr(addresses.hex_to_bits("_hex"))
     prefix_length = F.substring_index("cidr", "/", -1).try_cast("int").alias("prefix_length")
 
-    networks = _with_hex(ranges, "substring_index(cidr, '/', 1)", unwrap_mapped=False).select(
-        *ranges.columns, family, prefix_length, F.left(bits, prefix_length).alias("_prefix")
-    )
+    networks = compute_once(
+        _with_hex(ranges, "substring_index(cidr, '/', 1)", unwrap_mapped=False),
+        {"_family": family, "prefix_length": prefix_length, "_prefix": F.left(bits, prefix_length)},
+    ).drop("_hex")
     # At most 129 lengths for each of the two families.
     lengths = (
         ranges.select(

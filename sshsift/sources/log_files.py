@@ -10,7 +10,7 @@ from sshsift.operators.joins import skew_join
 from sshsift.schemas import POSITION
 from sshsift.sources.filesystem import enclosing_folder, is_hidden_file
 from sshsift.sources.scratch import materialize
-from sshsift.sources.spool import spooled_segment, spooled_source
+from sshsift.sources.spool import percent_decoded, spooled_segment, spooled_source
 
 _SPLIT = ("file_uri", "split_start")
 
@@ -84,8 +84,6 @@ def _lines_of(uploads: DataFrame) -> DataFrame:
 
 
 def _relative_path(uri: Column, folder: str) -> Column:
-    # In a URI a plus sign is itself, while url_decode would read it as a space.
-    escaped = F.replace(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
-    path = F.url_decode(escaped)
+    path = percent_decoded(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""))
     prefix = folder.rstrip("/") + "/"
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)

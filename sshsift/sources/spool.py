@@ -1,14 +1,15 @@
-"""Restores logs that are kept in tables to a folder of plain text files.
+"""Restores logs that are kept in tables to a new folder of plain text files.
 
 A spooled file is called `~<URL-encoded source_file>.<segment>.spool`. The encoding keeps names
 from the data inside the folder, and away from names that Spark hides or tries to decompress. A
 long log is cut into segments that different tasks write; `sources.log_files` reads them as one.
 """
 
-import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,20 +35,26 @@ def spool_lines(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINE
 
 
 def spool_uploads(uploads: DataFrame, folder: str) -> None:
-    """Writes each readable upload's `file_bytes`, unchanged, as one file."""
+    """Writes each readable upload's `file_bytes` as one file."""
     readable = uploads.where(F.col("file_bytes").isNotNull())
     content = F.col("file_bytes").alias("content")
     _write_files(readable.select(_file_name(F.lit(0)), content), folder)
 
 
-def spooled_source(file_name: Column) -> Column:
-    """The log that a spooled file belongs to; null for any other file."""
-    encoded = F.replace(F.regexp_extract(file_name, _NAME, 1), F.lit(_NAME_BREAK))
-    return F.when(file_name.rlike(_NAME), F.try_url_decode(encoded))
+def spooled_source(path: Column) -> Column:
+    """The log that the file at this relative path belongs to; null unless it is spooled."""
+    name = _spooled_name(path)
+    encoded = F.replace(F.regexp_extract(name, _NAME, 1), F.lit(_NAME_BREAK))
+    return F.when(name.rlike(_NAME), F.try_url_decode(encoded))
 
 
-def spooled_segment(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, _NAME, 2).try_cast("long")
+def spooled_segment(path: Column) -> Column:
+    return F.regexp_extract(_spooled_name(path), _NAME, 2).try_cast("long")
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undoes %XX escapes. Unlike with url_decode, a plus sign stays itself."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _file_name(segment: Column) -> Column:
@@ -55,27 +62,40 @@ def _file_name(segment: Column) -> Column:
     return F.format_string("~%s.%d.spool", encoded, segment).alias("name")
 
 
+def _spooled_name(path: Column) -> Column:
+    partition = F.regexp_extract(path, r"^name=([^/]*)/part-[^/]*\z", 1)
+    return F.when(partition == "", path).otherwise(percent_decoded(partition))
+
+
 def _write_files(files: DataFrame, folder: str) -> None:
-    """Spark has no writer for files with given names and bytes, so tasks write through Arrow."""
     file_system, location = locate(files.sparkSession, folder)
     file_system.mkdirs(location)
-    uri = re.sub("^s3[an]:", "s3:", location.toUri().toASCIIString())
+    if location.toUri().getScheme() == "file":
+        _write_to_mount(files, location.toUri().getPath())
+    else:
+        _write_as_partitions(files, folder)
+
+
+def _write_as_partitions(files: DataFrame, folder: str) -> None:
+    """For any store, with Spark's text writer: a folder per file, and a line feed at its end."""
+    content, size = F.col("content"), F.octet_length("content")
+    is_terminated = F.substring(content, -1, 1) == F.lit(b"\n")
+    text = F.substr(content, F.lit(1), size - is_terminated.cast("int")).cast("string")
+    files.where(size > 0).select("name", text).write.partitionBy("name").mode("append").text(folder)
+
+
+def _write_to_mount(files: DataFrame, root: str) -> None:
+    """For a folder that all executors mount, where plain writes are many times faster."""
 
     # Nested, so that it travels by value and executors need not have this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-        from pyspark import TaskContext
-
-        store, root = FileSystem.from_uri(uri)
         # Readers skip hidden files, so a task that dies leaves no half-written log behind.
-        draft = f"{root}/.attempt-{TaskContext.get().taskAttemptId()}"
+        draft = Path(root, f".attempt-{TaskContext.get().taskAttemptId()}")
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                if "/" in name:
-                    store.create_dir(f"{root}/{name.rpartition('/')[0]}")
-                with store.open_output_stream(draft, compression=None) as sink:
-                    sink.write(content.as_buffer())
-                store.move(draft, f"{root}/{name}")
+                Path(root, name).parent.mkdir(parents=True, exist_ok=True)
+                draft.write_bytes(content.as_buffer())
+                draft.replace(Path(root, name))
             yield batch.select(["name"])
 
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()

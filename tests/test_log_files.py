@@ -4,6 +4,8 @@ import gzip
 import io
 import random
 
+import pytest
+
 from sshsift import read_log_lines
 from sshsift.sources.log_files import split_uploads
 from sshsift.sources.spool import spool_lines, spool_uploads
@@ -21,6 +23,14 @@ def noise(seed: int, size: int) -> bytes:
     return b"".join(random.Random(seed).choices(pieces, k=size))
 
 
+@pytest.fixture(params=["mounted", "remote"])
+def spool(request, spark, tmp_path):
+    """A new folder inside tmp_path, reached directly or through another Hadoop file system."""
+    cluster = f"cluster{abs(hash(tmp_path))}"
+    with session_settings(spark, {f"fs.viewfs.mounttable.{cluster}.link./data": tmp_path.as_uri()}):
+        yield f"{tmp_path if request.param == 'mounted' else f'viewfs://{cluster}/data'}/spool"
+
+
 def test_numbers_a_file_that_is_read_in_many_splits(spark, tmp_path):
     content = noise(seed=1, size=20_000)
     (tmp_path / "auth.log").write_bytes(content)
@@ -41,21 +51,23 @@ def test_reads_folder_trees_and_compressed_rotations(spark, tmp_path):
     ]
 
 
-def test_uploads_give_the_same_lines_in_a_column_and_as_files(spark, tmp_path):
-    names = ["../up", "/abs", "_hidden", ".dot", "a:b*[c]?", "x.gz", "~", "", "long/" * 90 + "é"]
+def test_uploads_give_the_same_lines_in_a_column_and_as_files(spark, tmp_path, spool):
+    names = ["../up", "/abs", "_hidden", ".dot", "a:b*[c]?", "x.gz", "~", "", "a b+c%é"]
+    if "://" not in spool:
+        names.append("long/" * 90)
     contents = {name: noise(seed, size=seed * 40) for seed, name in enumerate(names)}
     rows = [{"source_file": name, "file_bytes": content} for name, content in contents.items()]
     uploads = table(spark, "log_files", [*rows, {"source_file": "unreadable"}])
     expected = sorted(line for item in contents.items() for line in python_lines(*item))
 
-    spool_uploads(uploads, str(tmp_path / "spool"))
-    assert values(read_log_lines(spark, str(tmp_path / "spool"))) == expected
+    spool_uploads(uploads, spool)
+    assert values(read_log_lines(spark, spool)) == expected
     assert values(split_uploads(uploads, large_bytes=500)) == expected
     assert [path.name for path in tmp_path.iterdir()] == ["spool"]
 
 
-def test_a_log_spooled_in_segments_reads_back_as_one(spark, awkward_tables, tmp_path):
-    lines = spark.read.parquet(f"{awkward_tables}/log_lines.parquet")
-    spool_lines(lines, str(tmp_path), segment_lines=40)
-    assert len(list(tmp_path.iterdir())) > 20
-    assert values(read_log_lines(spark, str(tmp_path))) == values(lines)
+def test_a_log_spooled_in_segments_reads_back_as_one(spark, data_root, tmp_path, spool):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/log_lines.parquet")
+    spool_lines(lines, spool, segment_lines=40)
+    assert len(list((tmp_path / "spool").iterdir())) > 20
+    assert values(read_log_lines(spark, spool)) == values(lines)

@@ -1,6 +1,7 @@
 """Tables that are kept between runs, under repeats and stops."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,14 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
         assert shared_folder(spark).removeprefix("file:") in inner_file
     assert glob(spark, inner_file) == []
     assert outer.count() == 3
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.conf.get.return_value = "hdfs:///scratch/"
+    assert shared_folder(cluster) == "hdfs:///scratch"
+    cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
