@@ -2,14 +2,12 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
+from sshsift.job_options import add_job_options
 from sshsift.plans.catalog import JOBS, purpose
 from sshsift.session import get_session
-from sshsift.settings import DetectionSettings
 from sshsift.sources.scratch import scratch_scope
 from sshsift.sources.tables import write_table
 
@@ -36,37 +34,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    optional = {
-        "year": (int, "the year of syslog times"),
-        "cutoff": (_instant, "an ISO date or time; UTC unless it has an offset"),
-        "settings": (_settings, 'rule settings as JSON, such as {"brute_force_threshold": 8}'),
-    }
     parser = argparse.ArgumentParser("python -m sshsift.plans", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=purpose(name), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         command.add_argument("--output", help="where the result and the job's own tables go")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in optional:
-                convert, hint = optional[parameter.name]
-                command.add_argument(
-                    f"--{parameter.name}", type=convert, default=parameter.default, help=hint
-                )
+        add_job_options(command, job)
     return parser
 
 
-def _instant(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time.replace(tzinfo=time.tzinfo or UTC)
-
-
-def _settings(text: str) -> DetectionSettings:
-    try:
-        return DetectionSettings(**json.loads(text))
-    except (TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-
-
 if __name__ == "__main__":
     main()

@@ -77,7 +77,7 @@ class LiveAlerts(LiveJob):
 
 
 class LiveLogAlerts(LiveAlerts):
-    """`LiveAlerts` for a stream of numbered log lines. Bad lines are counted and passed over."""
+    """Keeps the alerts current as numbered log lines arrive. Bad lines are only counted."""
 
     def __init__(
         self,

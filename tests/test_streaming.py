@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from sshsift.plans import LOG_YEAR
 from sshsift.sources.replay import read_feed, replay_table
+from sshsift.streaming import __main__ as live_cli
 from sshsift.streaming.activity import LiveHostRates, LiveSourceSpells
 from sshsift.streaming.alerts import LiveAlerts, LiveLogAlerts
 from sshsift.streaming.ingest import LiveDistinctEvents, LiveIngest
@@ -107,3 +108,12 @@ def test_bad_lines_are_quarantined_and_counted(spark, tmp_path):
     reasons = values(ingest.quarantine(), "line_number", "reason")
     assert reasons == [(3, "not_sshd"), (4, "bad_port")]
     assert values(detection.line_counts().drop("commit_id")) == [(4, 1, 2)]
+
+
+def test_the_command_line_catches_up_on_each_call(spark, tmp_path):
+    feed, state = Feed(spark, tmp_path), str(tmp_path / "job")
+    settings = '--settings={"brute_force_threshold": 2}'
+    for minute in (0, 1):
+        feed.send(failure(minute))
+        live_cli.main(["event_alerts", f"{tmp_path}/auth_events", state, settings])
+    assert values(LiveAlerts(spark, state).alerts(), "event_count") == [(2,)]
