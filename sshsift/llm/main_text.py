@@ -50,10 +50,7 @@ def train_extractor(
     examples = sample.mapInArrow(_examples, _EXAMPLES).toArrow().sort_by("lot")
     if not len(examples):
         return PRIOR
-    _, parents, depths, features, states = (
-        column if name == "lot" else np.asarray(pc.list_flatten(column))
-        for name, column in zip(examples.column_names, examples.columns)
-    )
+    parents, depths, features, states = map(np.asarray, map(pc.list_flatten, examples.columns[1:]))
     sizes = np.asarray(pc.list_value_length(examples["parents"]))
     parents = parents + np.repeat(offsets_of(sizes)[:-1], sizes)
     forest = Forest(parents, depths, features.reshape(-1, FEATURE_COUNT))
@@ -102,17 +99,14 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "parents": [views.parents],
                 "depths": [views.depths],
                 "features": [views.features.ravel()],
-                "states": [np.tile(_node_states(page, is_content), 2)],
+                "states": [np.tile(_node_states(page, outline, is_content), 2)],
             }
         )
 
 
-def _node_states(page: Page, is_content: list[bool]) -> np.ndarray:
-    """Content reaches up to the lowest element that holds all of it; above that lies the frame."""
-    held = np.array(is_content, dtype=np.int64)
-    for number in range(len(held) - 1, 0, -1):
-        held[page.nodes[number].parent] += held[number]
-    states = np.where(held > 0, CONTENT, BOILERPLATE)
-    holding_all = [n for n in np.flatnonzero(held == max(held[0], 1)) if not page.nodes[n].text]
-    states[holding_all[:-1]] = FRAME
-    return states
+def _node_states(page: Page, outline: Outline, is_content: list[bool]) -> np.ndarray:
+    """An element that holds any content is content too, or frame if it lies around the body."""
+    for number in range(len(is_content) - 1, 0, -1):
+        is_content[page.nodes[number].parent] |= is_content[number]
+    is_around = [number in outline.around_body for number in range(len(is_content))]
+    return np.where(is_content, np.where(is_around, FRAME, CONTENT), BOILERPLATE)

@@ -30,33 +30,36 @@ _LEGAL_SIGNS = ("©", "All rights reserved")
 # A container counts this many times more for each sign that it is the article.
 _BOOST = 4
 
-# Each feature, with its prior log-odds for content. Elements have the first four.
-_PRIOR_ODDS = {
-    "is element": 0.0,
-    "is the body of the article": 4.0,
-    "is marked as furniture": -4.0,
-    "is marked as article": 0.5,
-    "is text": -3.0,
-    "log of length": 0.6,
-    "share inside links": -5.0,
-    "ends a sentence": 0.5,
-    "is paragraph": 1.0,
-    "is heading": 1.0,
-    "is the page's headline": 4.0,
-    "has a copyright sign": -1.0,
-    "lies in furniture": -12.0,
-    "lies in the body": 3.0,
-    "lies outside the body": -1.5,
-    "lies in a declared body": 2.0,
-    "lies outside a declared body": -4.0,
+# Each feature, with its prior log-odds of content and of frame against boilerplate.
+_ELEMENT_ODDS = {
+    "is element": (0, -6),
+    "lies around the body": (0, 10),
+    "is the body": (6, 0),
+    "is marked as furniture": (-4, 0),
+    "is marked as article": (0.5, 0),
 }
-_ELEMENT_FEATURES = 4
-FEATURE_COUNT = len(_PRIOR_ODDS)
+_TEXT_ODDS = {
+    "is text": (-3, -12),
+    "log of length": (0.6, 0),
+    "share inside links": (-6, 0),
+    "ends a sentence": (0.5, 0),
+    "is paragraph": (1, 0),
+    "is heading": (1, 0),
+    "is the page's headline": (4, 0),
+    "has a copyright sign": (-1, 0),
+    "lies in furniture": (-12, 0),
+    "lies in the body": (3.5, 0),
+    "lies outside the body": (-2, 0),
+    "lies in a declared body": (2, 0),
+    "lies outside a declared body": (-4, 0),
+}
+_ELEMENT_FEATURES = len(_ELEMENT_ODDS)
+FEATURE_COUNT = _ELEMENT_FEATURES + len(_TEXT_ODDS)
 
 PRIOR = TreeCrf(
-    np.outer(list(_PRIOR_ODDS.values()), np.eye(3)[CONTENT]),
+    np.array([(0.0, *odds) for odds in (_ELEMENT_ODDS | _TEXT_ODDS).values()]),
     # From a parent that is boilerplate, content or frame, to a child that is one of these.
-    np.array([[0.0, -12.0, -12.0], [-3.0, 0.0, -12.0], [0.0, -3.0, -1.0]]),
+    np.array([[0.0, -12.0, -12.0], [-3.0, 0.0, -12.0], [0.0, -3.0, 0.0]]),
 )
 
 
@@ -64,7 +67,8 @@ class Outline:
     """The layout of a page: which nodes lie in marked furniture, and which in the article's body.
 
     The body is the container with the most prose, widened to the <article> or <main> around it, in
-    which case it is *declared*. Without `trust_markup`, all containers look like plain <div>s.
+    which case it is *declared*. If it has no headline, the last one before it counts as part of it.
+    Without `trust_markup`, all containers look like plain <div>s.
     """
 
     def __init__(self, page: Page, trust_markup: bool = True) -> None:
@@ -80,10 +84,18 @@ class Outline:
             self._has_headline[parent] |= self._has_headline[number]
 
         self.in_furniture = [False] * len(nodes)
+        self._headlines: list[int] = []
         self._body, self.is_declared = self._find_body()
         self.in_body = [number == self._body for number in range(len(nodes))]
         for number in range(self._body + 1, len(nodes)):
             self.in_body[number] = self.in_body[nodes[number].parent]
+        earlier = [headline for headline in self._headlines if headline < self._body]
+        if earlier and not self._has_headline[self._body]:
+            self.in_body[earlier[-1]] = True
+        self.around_body: set[int] = set()
+        ancestor = self._body
+        while (ancestor := nodes[ancestor].parent) >= 0:
+            self.around_body.add(ancestor)
 
     def tree(self) -> Forest:
         nodes = self._page.nodes
@@ -94,7 +106,7 @@ class Outline:
             else:
                 starts_furniture = self.in_furniture[number] and not self.in_furniture[node.parent]
                 marks = number == self._body, starts_furniture, self._is_named_article(node)
-                features[number, :_ELEMENT_FEATURES] = 1, *marks
+                features[number, :_ELEMENT_FEATURES] = 1, number in self.around_body, *marks
         parents, depths = np.array([(node.parent, node.depth) for node in nodes]).T
         return Forest(parents, depths, features)
 
@@ -121,38 +133,45 @@ class Outline:
         nodes = self._page.nodes
         # Per node, the nearest such element at or above it; the root stands for none.
         landmarks, containers = [0] * len(nodes), [0] * len(nodes)
-        prose_of = {0: 0}
+        prose_of, headed = {0: 0}, set()
         for number, node in enumerate(nodes[1:], start=1):
             landmark, container = landmarks[node.parent], containers[node.parent]
-            if self.in_furniture[node.parent] or self._is_furniture(number, node, bool(landmark)):
+            in_article = bool(landmark) or self._is_named_article(nodes[container])
+            if self.in_furniture[node.parent] or self._is_furniture(number, node, in_article):
                 self.in_furniture[number] = True
             elif node.text:
                 prose_of[container] += self._prose[number]
+                if self._has_headline[number]:
+                    self._headlines.append(number)
+                    headed.add(container)
             else:
-                is_landmark = self._is_landmark(node)
+                landmarks[number] = number if self._is_landmark(node) else landmark
                 holds_blocks = node.tag in _CONTAINER_TAGS and self._blocks[number] > 1
-                if is_landmark or holds_blocks or self._is_named_article(node):
+                if landmarks[number] == number or holds_blocks or self._is_named_article(node):
                     container, prose_of[number] = number, 0
-                landmarks[number], containers[number] = number if is_landmark else landmark, container
+                containers[number] = container
 
         def weight(container: int) -> tuple[bool, int]:
-            signs = self._has_headline[container] + self._is_named_article(nodes[container])
-            return bool(landmarks[container]), prose_of[container] * _BOOST**signs
+            prose = prose_of[container]
+            signs = (container in headed) + self._is_named_article(nodes[container])
+            return bool(prose and landmarks[container]), prose * _BOOST**signs
 
-        heaviest = max(prose_of, key=lambda n: (prose_of[n] > 0, weight(n)))
+        heaviest = max(prose_of, key=weight)
         return landmarks[heaviest] or heaviest, bool(landmarks[heaviest])
 
-    def _is_furniture(self, number: int, node: Node, in_landmark: bool) -> bool:
+    def _is_furniture(self, number: int, node: Node, in_article: bool) -> bool:
         if node.text or not self._trust_markup or node.tag in ("body", "main"):
             return False
+        has_headline = self._has_headline[number]
         # An article's own header holds its headline.
-        exempt = {"header"} if in_landmark else set()
+        exempt = {"header"} if in_article and has_headline else set()
         if node.tag in _FURNITURE_TAGS:
             return node.tag not in exempt
         if node.tag != "form" and _words(node.names) & _FURNITURE_WORDS <= exempt:
             return False
         # Whole pages are wrapped in a <form>, or in a class such as "has-sidebar".
-        return not (self._has_headline[number] and 2 * self._prose[number] > self._prose[0])
+        holds_most = 2 * self._prose[number] > self._prose[0]
+        return not (has_headline and (holds_most or node.tag == "article"))
 
     def _is_landmark(self, node: Node) -> bool:
         declares = node.tag in _LANDMARK_TAGS or not _LANDMARK_NAMES.isdisjoint(node.names.split())
