@@ -110,8 +110,9 @@ class PermutationIndex:
         asking = queries.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
         search = partial(_search_shard, len(self.pivots.points), k, self.rerank_share)
         # The work lies in the search and not in the bytes, so Spark must not merge the partitions.
+        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         indexed, asking = (
-            side.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+            side.repartition(partitions, "shard", "block").groupBy("shard", "block")
             for side in (indexed, asking)
         )
         found = indexed.cogroup(asking).applyInArrow(lambda own, block: search(own, block), _FOUND)
