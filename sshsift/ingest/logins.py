@@ -105,10 +105,6 @@ def line_counts() -> list[Column]:
     ]
 
 
-def count_lines(classified: DataFrame) -> LineCounts:
-    return LineCounts(*classified.agg(*line_counts()).first())
-
-
 def file_statistics(classified: DataFrame) -> DataFrame:
     """Line counts and the time span of the logins, per file."""
     login_time = F.when(F.col("disposition") == PARSED, F.col("event_time"))

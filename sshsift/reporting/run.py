@@ -8,14 +8,14 @@ from enum import IntEnum
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import detect
-from sshsift.ingest.logins import PARSED, LineCounts, classify_lines, count_lines, parsed_events
+from sshsift.ingest.logins import PARSED, LineCounts, classify_lines, line_counts, parsed_events
 from sshsift.reporting.exports import ALERT_WRITERS
 from sshsift.settings import DEFAULT_SETTINGS, SETTING_NAMES, DetectionSettings
-from sshsift.sources.log_files import number_lines, scan_text
+from sshsift.sources.log_files import read_log_lines
 
 SCHEMA_VERSION = "1.0"
 
@@ -55,13 +55,15 @@ class Run:
     def write(self, output: str, output_format: str) -> DataFrame:
         """Writes `<output>/alerts` in the format, then the record to `<output>/run` as JSON.
 
-        Those two folders are replaced; nothing else in `output` is touched. Returns the alerts
-        in the shape of the format.
+        Those two folders are replaced; nothing else in `output` is touched. The record is empty
+        until the alerts are complete, so it never describes those of another run. Returns the
+        alerts in the shape of the format.
         """
         write_alerts = ALERT_WRITERS[output_format]
         once = self.alerts.sparkSession.range(1, numPartitions=1)
         record = once.select(_literal(self.record()).alias("run")).select("run.*")
         with _failing_as(f"cannot write {output}"):
+            record.limit(0).write.mode("overwrite").json(f"{output}/run")
             written = write_alerts(self.alerts, f"{output}/alerts")
             record.write.mode("overwrite").json(f"{output}/run")
         return written
@@ -74,15 +76,19 @@ def run_detection(
     assumed_year: int | None = None,
 ) -> Run:
     """Detects over a log file, a glob or a folder tree. The text is read and parsed once."""
-    with _failing_as(f"cannot read {input_path}"):
-        classified = classify_lines(scan_text(spark, input_path), assumed_year)
+    counts = Observation()
+
+    def classify(lines: DataFrame) -> DataFrame:
+        classified = classify_lines(lines, assumed_year).observe(counts, *line_counts())
         # Skipped lines are only counted, so their text need not be stored.
-        login_text = F.when(F.col("disposition") == PARSED, F.col("raw"))
-        lines = number_lines(classified.withColumn("raw", login_text), input_path)
+        return classified.withColumn("raw", F.when(F.col("disposition") == PARSED, F.col("raw")))
+
+    with _failing_as(f"cannot read {input_path}"):
+        lines = read_log_lines(spark, input_path, per_line=classify)
     with _failing_as("detection failed"):
         alerts = detect(parsed_events(lines), settings)
-        counts, alert_count = count_lines(lines), alerts.count()
-    return Run(input_path, datetime.now(UTC), settings, counts, alert_count, alerts)
+        alert_count = alerts.count()
+    return Run(input_path, datetime.now(UTC), settings, LineCounts(**counts.get), alert_count, alerts)
 
 
 def read_run_record(spark: SparkSession, output: str) -> DataFrame:

@@ -34,7 +34,7 @@ ALERT_SCHEMA = """
 """
 ALERT_FIELDS = _names(ALERT_SCHEMA)
 
-_SETTINGS = """
+SETTINGS_SCHEMA = """
     brute_force_threshold int, brute_force_window_minutes int,
     spray_user_threshold int, spray_window_minutes int,
     success_failure_threshold int, success_window_minutes int
@@ -43,15 +43,20 @@ _SETTINGS = """
 TABLE_SCHEMAS = {
     "auth_events": f"{EVENT_SCHEMA}, received_at timestamp",
     "log_lines": "source_file string, line_number bigint, raw string",
+    "admin_lines": "source_file string, line_number bigint, raw string",
     "log_files": "source_file string, collected_at timestamp, file_bytes binary",
     "alert_archive": f"""
         alert_id bigint, run_id bigint, generated_at timestamp, {ALERT_SCHEMA},
-        run_settings struct<{_SETTINGS}>
+        run_settings struct<{SETTINGS_SCHEMA}>
     """,
     "case_closures": """
         closure_id bigint, alert_id bigint, recorded_at timestamp, reviewer string,
         classification string, confidence string, false_positive_cause string, notes string
     """,
+    "login_reviews": """
+        review_id bigint, source_file string, line_number bigint, reviewed_at timestamp,
+        verdict string
+    """,
     "identity_events": """
         identity_event_id bigint, event_time timestamp, username string, event_kind string
     """,
@@ -74,5 +79,5 @@ TABLE_SCHEMAS = {
     "network_ranges": """
         cidr string, net_zone string, country string, latitude double, longitude double
     """,
-    "detection_profiles": f"profile_name string, {_SETTINGS}",
+    "detection_profiles": f"profile_name string, {SETTINGS_SCHEMA}",
 }

@@ -3,6 +3,13 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Reader and writer options. On a mounted disk, Hadoop otherwise keeps a checksum file beside each
+# file, and fails to name that for a file with a colon. Other file systems are not affected.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path in full."""
@@ -16,19 +23,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def is_hidden_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file that Spark's readers silently pass over."""
-    file_system, location = locate(spark, path)
-    return location.getName().startswith((".", "_")) and file_system.isFile(location)
-
-
-def enclosing_folder(spark: SparkSession, path: str) -> str:
-    """The path itself if it is a folder, else its parent: absolute and without the scheme."""
-    file_system, location = locate(spark, path)
-    folder = location if file_system.isDirectory(location) else location.getParent()
-    return folder.toUri().getPath()
-
-
 def make_folder(spark: SparkSession, path: str) -> str:
     """Creates the folder unless it exists, and returns its path."""
     file_system, location = locate(spark, path)

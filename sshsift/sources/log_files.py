@@ -3,56 +3,44 @@
 Text is UTF-8, and bad bytes become U+FFFD. LF, CRLF and a lone CR each end a line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sshsift.operators.joins import skew_join
 from sshsift.schemas import POSITION
-from sshsift.sources.filesystem import enclosing_folder, is_hidden_file
+from sshsift.sources import spool
+from sshsift.sources.files import FileScan, scan_files
 from sshsift.sources.scratch import materialize
-from sshsift.sources.spool import percent_decoded, spooled_segment, spooled_source
 
 _SPLIT = ("file_uri", "split_start")
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a file, a glob or a folder tree. `source_file` is relative to the folder."""
-    return number_lines(scan_text(spark, path), path)
+def read_log_lines(
+    spark: SparkSession, path: str, per_line: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Reads a file, a folder tree or a glob. `source_file` is relative to the folder.
 
+    `per_line` may add or change columns in the same pass, but must keep every row in its place.
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """The lines, still unnumbered. A large file is read in splits, by many tasks."""
-    if is_hidden_file(spark, path):
-        raise OSError("Spark does not read files whose names start with '.' or '_'")
-    text = spark.read.options(
-        recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
-    ).text(path)
-    return text.select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+    A large file is read in splits. Scan ids are consecutive within one, so a running total over
+    each file's splits turns them into line numbers, and no file has to pass through one task. The
+    scan is stored first, because a second scan could be split differently.
+    """
+    scan, with_log_names = _scan_logs(spark, path, "text")
+    lines = scan.rows.select(
+        *_SPLIT,
         F.monotonically_increasing_id().alias("scan_id"),
         F.make_valid_utf8("value").alias("raw"),
     )
-
-
-def number_lines(scanned: DataFrame, path: str) -> DataFrame:
-    """Numbers the rows of `scan_text(spark, path)`, which may have gained columns since.
-
-    Scan ids are consecutive within a split, so a running total over each file's splits turns them
-    into line numbers, and no file has to pass through one task. The scan is stored first, because
-    a second scan could be split differently.
-    """
-    stored = materialize(scanned, "scanned-lines")
-    file_name = _relative_path(F.col("file_uri"), enclosing_folder(scanned.sparkSession, path))
-    splits = (
+    stored = materialize(per_line(lines), "scanned-lines")
+    splits = with_log_names(
         stored.groupBy(*_SPLIT)
         .agg(F.max("scan_id").alias("last_id"), F.count("*").alias("lines"))
-        .withColumn("file_name", file_name)
-        .withColumn("source_file", F.coalesce(spooled_source(F.col("file_name")), "file_name"))
-    )
-    in_file_order = Window.partitionBy("source_file").orderBy(
-        spooled_segment(F.col("file_name")), "split_start"
+        .withColumn("source_file", scan.name_of_file())
     )
+    in_file_order = Window.partitionBy("source_file").orderBy("segment", "split_start")
     shift = F.sum("lines").over(in_file_order) - F.col("last_id")
     shifts = splits.select(*_SPLIT, "source_file", shift.alias("shift"))
     return (
@@ -62,6 +50,16 @@ def number_lines(scanned: DataFrame, path: str) -> DataFrame:
     )
 
 
+def read_whole_logs(spark: SparkSession, path: str) -> DataFrame:
+    """(source_file, file_bytes) for every file that `read_log_lines` would read, up to 2 GB each."""
+    scan, with_log_names = _scan_logs(spark, path, "binaryFile")
+    files = scan.rows.select(scan.name_of_file().alias("source_file"), "content")
+    listed = spark.createDataFrame([(name,) for name in scan.names], "source_file string")
+    empty = listed.join(files, "source_file", "left_anti").withColumn("content", F.lit(b""))
+    named = with_log_names(files.unionByName(empty))
+    return named.select("source_file", F.col("content").alias("file_bytes"))
+
+
 def split_uploads(uploads: DataFrame, large_bytes: int = 4 << 20) -> DataFrame:
     """The lines of files that are held whole in a `file_bytes` column.
 
@@ -83,7 +81,11 @@ def _lines_of(uploads: DataFrame) -> DataFrame:
     ).select("source_file", (F.col("index").cast("long") + 1).alias("line_number"), "raw")
 
 
-def _relative_path(uri: Column, folder: str) -> Column:
-    path = percent_decoded(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""))
-    prefix = folder.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+def _scan_logs(
+    spark: SparkSession, path: str, file_format: str
+) -> tuple[FileScan, Callable[[DataFrame], DataFrame]]:
+    """The files, and the step that takes their paths to the `source_file` and `segment` of logs."""
+    if spool.is_spool(spark, path):
+        scan = scan_files(spark, f"{path}/{spool.LOGS}", file_format)
+        return scan, lambda files: spool.with_spooled_names(files, path)
+    return scan_files(spark, path, file_format), lambda files: files.withColumn("segment", F.lit(0))

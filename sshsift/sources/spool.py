@@ -1,101 +1,69 @@
-"""Restores logs that are kept in tables to a new folder of plain text files.
+"""Restores logs that are kept in tables to a new folder of plain text files, on any file system.
 
-A spooled file is called `~<URL-encoded source_file>.<segment>.spool`. The encoding keeps names
-from the data inside the folder, and away from names that Spark hides or tries to decompress. A
-long log is cut into segments that different tasks write; `sources.log_files` reads them as one.
+The files lie in `<folder>/logs/log=<digest of source_file>.<segment>`, and a manifest beside them
+lists the logs' own names. So no name from the data, however long or strange, becomes part of a
+path. A long log is cut into segments that different tasks write; `sources.log_files` reads them as
+one. Lines are streamed into their file, so no segment is ever held in memory.
 """
 
-from collections.abc import Iterator
-from pathlib import Path
-
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import floor_div
-from sshsift.sources.filesystem import locate
+from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES, locate
 
-SEGMENT_LINES = 50_000
-_NAME = r"^~(.*)\.(\d+)\.spool\z"
-# File systems limit the length of one name, so long ones continue in subfolders.
-_NAME_BREAK = "/~"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+SEGMENT_LINES = 500_000
+LOGS = "logs"
+_MANIFEST = "spool-manifest.parquet"
+_FILE_NAME = r"^log=(\w+)\.(\d+)/"
 
 
-def spool_lines(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINES) -> None:
-    """Writes a table of numbered lines as UTF-8 text files."""
-    segment = floor_div(F.col("line_number"), segment_lines).alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct("line_number", "raw")))["raw"]
-    texts = lines.groupBy("source_file", segment).agg(F.array_join(in_order, "\n").alias("text"))
-    # Readers drop one leading mark, so a line that really starts with one needs a second.
-    mark = F.when(F.col("text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    content = F.concat(mark, "text", F.lit("\n")).cast("binary")
-    _write_files(texts.select(_file_name(F.col("segment")), content.alias("content")), folder)
+def spool_lines(lines: DataFrame, folder: str, segment_lines: int | None = SEGMENT_LINES) -> None:
+    """Writes a table of numbered lines as UTF-8 text files; without `segment_lines`, one per log."""
+    segment = floor_div(F.col("line_number"), segment_lines) if segment_lines else F.lit(0)
+    in_order = (
+        lines.withColumn("log", _folder_name(segment))
+        .repartition("log")
+        .sortWithinPartitions("log", "line_number")
+    )
+    _write(in_order.select("log", "raw"), lines, folder)
 
 
 def spool_uploads(uploads: DataFrame, folder: str) -> None:
-    """Writes each readable upload's `file_bytes` as one file."""
-    readable = uploads.where(F.col("file_bytes").isNotNull())
-    content = F.col("file_bytes").alias("content")
-    _write_files(readable.select(_file_name(F.lit(0)), content), folder)
-
-
-def spooled_source(path: Column) -> Column:
-    """The log that the file at this relative path belongs to; null unless it is spooled."""
-    name = _spooled_name(path)
-    encoded = F.replace(F.regexp_extract(name, _NAME, 1), F.lit(_NAME_BREAK))
-    return F.when(name.rlike(_NAME), F.try_url_decode(encoded))
-
-
-def spooled_segment(path: Column) -> Column:
-    return F.regexp_extract(_spooled_name(path), _NAME, 2).try_cast("long")
-
-
-def percent_decoded(text: Column) -> Column:
-    """Undoes %XX escapes. Unlike with url_decode, a plus sign stays itself."""
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _file_name(segment: Column) -> Column:
-    encoded = F.regexp_replace(F.url_encode("source_file"), ".{180}", f"$0{_NAME_BREAK}")
-    return F.format_string("~%s.%d.spool", encoded, segment).alias("name")
-
-
-def _spooled_name(path: Column) -> Column:
-    partition = F.regexp_extract(path, r"^name=([^/]*)/part-[^/]*\z", 1)
-    return F.when(partition == "", path).otherwise(percent_decoded(partition))
+    """Writes each upload that has any `file_bytes` as one file, which ends with a line feed."""
+    content, size = F.col("file_bytes"), F.octet_length("file_bytes")
+    is_terminated = F.substring(content, -1, 1) == F.lit(b"\n")
+    text = F.substr(content, F.lit(1), size - is_terminated.cast("int")).cast("string")
+    _write(uploads.where(size > 0).select(_folder_name(F.lit(0)), text), uploads, folder)
 
 
-def _write_files(files: DataFrame, folder: str) -> None:
-    file_system, location = locate(files.sparkSession, folder)
-    file_system.mkdirs(location)
-    if location.toUri().getScheme() == "file":
-        _write_to_mount(files, location.toUri().getPath())
-    else:
-        _write_as_partitions(files, folder)
+def is_spool(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder that holds a spool and nothing else."""
+    file_system, manifest = locate(spark, f"{path}/{_MANIFEST}")
+    folder = manifest.getParent()
+    if not (file_system.isDirectory(folder) and file_system.exists(manifest)):
+        return False
+    return {entry.getPath().getName() for entry in file_system.listStatus(folder)} == {LOGS, _MANIFEST}
 
 
-def _write_as_partitions(files: DataFrame, folder: str) -> None:
-    """For any store, with Spark's text writer: a folder per file, and a line feed at its end."""
-    content, size = F.col("content"), F.octet_length("content")
-    is_terminated = F.substring(content, -1, 1) == F.lit(b"\n")
-    text = F.substr(content, F.lit(1), size - is_terminated.cast("int")).cast("string")
-    files.where(size > 0).select("name", text).write.partitionBy("name").mode("append").text(folder)
+def with_spooled_names(files: DataFrame, folder: str) -> DataFrame:
+    """Turns `source_file` from a path under `<folder>/logs` into its log's name; adds `segment`."""
+    names = files.sparkSession.read.schema("own_name string").parquet(f"{folder}/{_MANIFEST}")
+    digest, segment = (F.regexp_extract("source_file", _FILE_NAME, group) for group in (1, 2))
+    return (
+        files.withColumn("segment", segment.try_cast("long"))
+        .join(names, digest == F.sha2("own_name", 256), "left")
+        .withColumn("source_file", F.coalesce("own_name", "source_file"))
+        .drop("own_name")
+    )
 
 
-def _write_to_mount(files: DataFrame, root: str) -> None:
-    """For a folder that all executors mount, where plain writes are many times faster."""
+def _folder_name(segment: Column) -> Column:
+    return F.concat_ws(".", F.sha2("source_file", 256), segment).alias("log")
 
-    # Nested, so that it travels by value and executors need not have this package.
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Readers skip hidden files, so a task that dies leaves no half-written log behind.
-        draft = Path(root, f".attempt-{TaskContext.get().taskAttemptId()}")
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                Path(root, name).parent.mkdir(parents=True, exist_ok=True)
-                draft.write_bytes(content.as_buffer())
-                draft.replace(Path(root, name))
-            yield batch.select(["name"])
 
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+def _write(texts: DataFrame, logs: DataFrame, folder: str) -> None:
+    unmarked = texts.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.options(**WITHOUT_CHECKSUM_FILES).partitionBy("log").text(f"{folder}/{LOGS}")
+    names = logs.select(F.col("source_file").alias("own_name")).distinct()
+    names.write.parquet(f"{folder}/{_MANIFEST}")

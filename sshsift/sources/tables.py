@@ -18,12 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `log_lines` table, ready for parsing."""
-    return _on_all_cores(read_table(spark, data_dir, "log_lines"), *POSITION)
+    return on_all_cores(read_table(spark, data_dir, "log_lines"), *POSITION)
+
+
+def read_host_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the authentication logs and of the administration logs together."""
+    return read_lines(spark, data_dir).unionByName(read_table(spark, data_dir, "admin_lines"))
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `log_files` table, ready for parsing."""
-    return _on_all_cores(read_table(spark, data_dir, "log_files"), "source_file")
+    return on_all_cores(read_table(spark, data_dir, "log_files"), "source_file")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,7 +47,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Spreads a table that has too few splits to occupy half the cores; leaves others as they are.
 
     Parsing a line costs far more than moving it.

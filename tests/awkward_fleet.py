@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from sshsift.settings import SETTING_NAMES
-from tests.builders import arrow_table
+from tests.builders import arrow_table, log
 
 HOT_ADDRESS = "203.0.113.9"
 HOSTS = ["gate", "gate", "gate", "Gate", "api-1", "db-1", "db-2", "étoile"]
@@ -65,12 +65,23 @@ def write(folder: Path, seed: int) -> None:
         "log_files": _log_files(dice, lines),
         **_archive(dice),
         **_fleet_records(dice),
+        "admin_lines": _admin_lines(_Dice(seed)),
+        "login_reviews": [],
     }
     for name, rows in tables.items():
         dice.shuffle(rows)
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
 
+def _admin_lines(dice: _Dice) -> list[dict]:
+    forms = ["su[3]: (to root) {}", "su: FAILED SU (to a) {} on tty", "keywatch: ({}) added key"]
+    forms += ["crontab[4]:\t({}) REPLACE (a)", "systemctl: ({}) enabled", "Usermod: {}", "usermod: {}"]
+    forms += ["useradd: new user: {}", "useradd: new group: {}", "sudo: {}\u00a0: COMMAND=a"]
+    messages = (dice.choice(forms).format(dice.choice(USERS)) for _ in range(120))
+    texts = [f"{dice.time().isoformat()} {dice.choice(HOSTS)} {message}" for message in messages]
+    return [*log(*texts[:80], "", name="_old/admin[1].log"), *log(*texts[70:], name=".admin:1.log")]
+
+
 def _event(dice: _Dice, **fixed) -> dict:
     event = {
         "source_file": dice.choice(["a/auth.log", "a/auth.log", "a/auth.log.1", "_b: c%+.gz"]),

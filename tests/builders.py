@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +60,27 @@ def numbered(events: Iterable[dict]) -> list[dict]:
     return [{"line_number": number, **event} for number, event in enumerate(events, start=1)]
 
 
+def record(minutes: float, text: str, host: str = "node-1") -> str:
+    return f"{at(minutes).isoformat()} {host} {text}"
+
+
+def session_mark(mark: str, user: str = "kim", pid: int = 71) -> str:
+    return f"sshd[{pid}]: pam_unix(sshd:session): session {mark} for user {user}"
+
+
+def log(*texts: str, name: str = "auth.log") -> list[dict]:
+    return numbered({"source_file": name, "raw": text} for text in texts)
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Writes all tables of a fleet into a new folder; those that are not given are empty."""
+    folder.mkdir()
+    tables["auth_events"] = numbered(tables.get("auth_events", ()))
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def arrow_table(name: str, records: Iterable[dict]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
     return pa.Table.from_pylist(list(records), schema)
@@ -72,8 +95,7 @@ def events_of(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
 
 
 def lines_of(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
-    lines = ({"source_file": "auth.log", "raw": text} for text in texts)
-    return table(spark, "log_lines", numbered(lines))
+    return table(spark, "log_lines", log(*texts))
 
 
 def records(frame: DataFrame, *order: str) -> list[dict]:

@@ -1,12 +1,14 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from sshsift import scratch_scope
+from sshsift.plans.catalog import JOBS
 from sshsift.session import session_builder
 from tests import awkward_fleet
-from tests.builders import EAGER_SPLITTING, session_settings
+from tests.builders import EAGER_SPLITTING, session_settings, values, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,9 +49,23 @@ def either_way(request, spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Runs a ready-made job over the given rows, and returns the sorted values of some columns."""
+    serial = count()
+
+    def run(job: str, *columns: str, **tables: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path / f"tables-{next(serial)}", **tables)
+        return values(JOBS[job](spark, data_dir), *columns)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(session, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward-fleet")

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from sshsift import read_log_lines
+from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES
 from sshsift.sources.log_files import split_uploads
 from sshsift.sources.spool import spool_lines, spool_uploads
 from tests.builders import session_settings, table, values
@@ -27,7 +28,9 @@ def noise(seed: int, size: int) -> bytes:
 def spool(request, spark, tmp_path):
     """A new folder inside tmp_path, reached directly or through another Hadoop file system."""
     cluster = f"cluster{abs(hash(tmp_path))}"
-    with session_settings(spark, {f"fs.viewfs.mounttable.{cluster}.link./data": tmp_path.as_uri()}):
+    store = {f"fs.viewfs.mounttable.{cluster}.link./data": tmp_path.as_uri()}
+    # Like an object store, the remote one keeps no checksum files.
+    with session_settings(spark, store | WITHOUT_CHECKSUM_FILES if request.param == "remote" else {}):
         yield f"{tmp_path if request.param == 'mounted' else f'viewfs://{cluster}/data'}/spool"
 
 
@@ -51,10 +54,30 @@ def test_reads_folder_trees_and_compressed_rotations(spark, tmp_path):
     ]
 
 
+def test_a_path_that_exists_is_read_as_itself_and_any_other_as_a_glob(spark, tmp_path):
+    names = ["auth[1].log", "auth1.log", "auth{a,b}*.log", "_gw.log", ".x.log", "a\\b"]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    for name in names:
+        assert values(read_log_lines(spark, str(tmp_path / name))) == [(name, 1, name)]
+    assert values(read_log_lines(spark, f"{tmp_path}/*[w1].log"), "raw") == [("_gw.log",), ("auth1.log",)]
+    with pytest.raises(FileNotFoundError):
+        read_log_lines(spark, f"{tmp_path}/*.txt")
+
+
+def test_no_file_of_a_folder_is_passed_over(spark, tmp_path, spool):
+    names = ["auth.log", "_gw.log", ".x.log", "_old/auth.log", "a b/%20 ж._COPYING_", "_09:00.log"]
+    names += ["auth-2025-12-10T09:00.log", "day=1/auth.log"]
+    for name in names:
+        (tmp_path / "spool" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "spool" / name).write_text(name)
+    (tmp_path / "spool" / "_old.gz").write_bytes(gzip.compress(b"_old.gz"))
+    assert values(read_log_lines(spark, spool)) == sorted((n, 1, n) for n in [*names, "_old.gz"])
+
+
 def test_uploads_give_the_same_lines_in_a_column_and_as_files(spark, tmp_path, spool):
     names = ["../up", "/abs", "_hidden", ".dot", "a:b*[c]?", "x.gz", "~", "", "a b+c%é"]
-    if "://" not in spool:
-        names.append("long/" * 90)
+    names += ["long/" * 90, "журнал-" * 60]
     contents = {name: noise(seed, size=seed * 40) for seed, name in enumerate(names)}
     rows = [{"source_file": name, "file_bytes": content} for name, content in contents.items()]
     uploads = table(spark, "log_files", [*rows, {"source_file": "unreadable"}])
@@ -69,5 +92,5 @@ def test_uploads_give_the_same_lines_in_a_column_and_as_files(spark, tmp_path, s
 def test_a_log_spooled_in_segments_reads_back_as_one(spark, data_root, tmp_path, spool):
     lines = spark.read.parquet(f"{data_root}/sf0.001/log_lines.parquet")
     spool_lines(lines, spool, segment_lines=40)
-    assert len(list((tmp_path / "spool").iterdir())) > 20
+    assert len(list((tmp_path / "spool" / "logs").iterdir())) > 20
     assert values(read_log_lines(spark, spool)) == values(lines)
