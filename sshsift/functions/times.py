@@ -1,5 +1,8 @@
 """Time arithmetic in microseconds since the epoch, so that the session time zone never matters."""
 
+from collections.abc import Iterable, Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 # Longer than any two log times can lie apart, yet safe to add to a time.
 FOREVER = 20_000 * 365 * DAY
+_EPOCH = date(1970, 1, 1).toordinal()
 
 
 def micros(time: Column | str = "event_time") -> Column:
@@ -27,6 +31,43 @@ def time_bucket(width: Column | int, time: Column | str = "event_time") -> Colum
     return floor_div(micros(time), width)
 
 
+def merged_spans(spans: Iterable[tuple[int, int]], gap: int) -> list[tuple[int, int]]:
+    """The (first, last) spans in order, united where they lie at most `gap` apart."""
+    merged: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if merged and first - merged[-1][1] <= gap:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], last))
+        else:
+            merged.append((first, last))
+    return merged
+
+
+def within(time: Column, spans: Sequence[tuple[int, int]], until: Column | None = None) -> Column:
+    """Whether a time, or the stretch from it `until` another, touches any (first, last) span.
+
+    Parquet can check this against its statistics, and so skip the data outside the spans.
+    """
+    if len(spans) > 1:
+        half = len(spans) // 2
+        return within(time, spans[:half], until) | within(time, spans[half:], until)
+    if not spans:
+        return F.lit(False)
+    first, last = (F.timestamp_micros(F.lit(end)) for end in spans[0])
+    return ((time if until is None else until) >= first) & (time <= last)
+
+
+def on_dates(dates: Iterable[date], time: str = "event_time") -> Column:
+    """Whether the time falls on one of the UTC dates, in a form that reaches the scan."""
+    starts = ((day.toordinal() - _EPOCH) * DAY for day in dates)
+    return within(F.col(time), merged_spans(((start, start + DAY - 1) for start in starts), gap=1))
+
+
+def dates_in(spans: Iterable[tuple[int, int]]) -> list[date]:
+    """The UTC dates that the (first, last) spans touch, in order."""
+    days = {_EPOCH + day for first, last in spans for day in range(first // DAY, last // DAY + 1)}
+    return [date.fromordinal(day) for day in sorted(days) if 1 <= day <= date.max.toordinal()]
+
+
 def utc_date(time: Column | str = "event_time") -> Column:
     return F.date_from_unix_date(time_bucket(DAY, time).cast("int"))
 

@@ -4,18 +4,20 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from sshsift.settings import DetectionSettings
 
 
 def add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Adds --year, --cutoff and --settings, as far as the job takes them, with its defaults."""
+    """Adds an option for each common parameter that the job takes, with the job's default."""
     year = ("--year", int, "the year of syslog times")
     known = {
         "year": year,
         "assumed_year": year,
         "cutoff": ("--cutoff", _instant, "an ISO date or time; UTC unless it has an offset"),
+        "hours_after_session": ("--hours-after-session", int, "how far a timeline passes a logout"),
+        "dates": ("--dates", _dates, "UTC dates to run again, separated by commas"),
         "settings": ("--settings", _settings, 'JSON, such as {"brute_force_threshold": 8}'),
     }
     for name, parameter in inspect.signature(job).parameters.items():
@@ -29,6 +31,10 @@ def _instant(text: str) -> datetime:
     return time.replace(tzinfo=time.tzinfo or UTC)
 
 
+def _dates(text: str) -> list[date]:
+    return list(map(date.fromisoformat, text.split(",")))
+
+
 def _settings(text: str) -> DetectionSettings:
     try:
         return DetectionSettings(**json.loads(text))

@@ -14,7 +14,7 @@ from sshsift.schemas import POSITION
 from sshsift.sources.log_files import read_log_lines
 from sshsift.sources.scratch import materialize, new_folder, scratch_folder
 from sshsift.sources.spool import spool_uploads
-from sshsift.sources.tables import read_lines, read_uploads, write_table
+from sshsift.sources.tables import read_lines, read_table, read_uploads, write_table
 from sshsift.stores.ingested import IngestedEvents
 
 logger = logging.getLogger(__name__)
@@ -94,7 +94,7 @@ def incremental_ingest(
     A run sees the files collected before its time, or all files if that is None. The default ends
     with a repeated run, which finds nothing left to take.
     """
-    uploads = read_uploads(spark, data_dir)
+    uploads = read_table(spark, data_dir, "log_files")
     store = IngestedEvents(spark, output or new_folder(spark, "ingested-events"))
     for delivery, run_time in enumerate(run_times, start=1):
         collected = uploads.where(F.col("collected_at") < run_time) if run_time else uploads

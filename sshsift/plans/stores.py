@@ -1,16 +1,18 @@
 """Jobs that maintain tables between runs."""
 
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterator, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import raise_alerts
+from sshsift.plans.reports import GATE_SETTINGS
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import new_folder, scratch_scope
 from sshsift.sources.tables import read_table
+from sshsift.stores.alert_versions import AlertVersions
 from sshsift.stores.alerts import AlertStore
 from sshsift.stores.cases import CaseStore
 from sshsift.stores.daily_alerts import DailyAlerts
@@ -19,6 +21,7 @@ from sshsift.stores.retention import RetainedEvents
 logger = logging.getLogger(__name__)
 
 _ALERT_EXTENT = ("rule_id", "source_ip", "first_seen", "last_seen", "event_count")
+_FIRST_RUN_TIME = datetime(2025, 12, 22, tzinfo=UTC)
 
 
 def daily_detection_backfill(
@@ -26,11 +29,15 @@ def daily_detection_backfill(
     data_dir: str,
     output: str | None = None,
     settings: DetectionSettings = DEFAULT_SETTINGS,
+    dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Detects on each unfinished UTC date by itself, into an alert table kept by day."""
+    """Detects on each UTC date by itself, into an alert table kept by day.
+
+    A date is run again if its events or the settings have changed, or if it is one of `dates`.
+    """
     table = DailyAlerts(spark, output or new_folder(spark, "daily-alerts"))
-    dates = table.backfill(read_table(spark, data_dir, "auth_events"), settings)
-    logger.info("Backfilled %d dates", len(dates))
+    done = table.backfill(read_table(spark, data_dir, "auth_events"), settings, rerun=dates)
+    logger.info("Backfilled %d dates", len(done))
     return table.alerts().select("run_date", "alert_key", "alert_rank", *_ALERT_EXTENT)
 
 
@@ -39,21 +46,48 @@ def alert_store_upsert(
     data_dir: str,
     output: str | None = None,
     settings: DetectionSettings = DEFAULT_SETTINGS,
-    run_times: Sequence[datetime | None] = (datetime(2025, 12, 22, tzinfo=UTC), None),
+    run_times: Sequence[datetime | None] = (_FIRST_RUN_TIME, None),
 ) -> DataFrame:
     """Merges successive runs into one store, so that late events revise alerts, not repeat them.
 
-    A run sees the events received before its time, or all events if that is None.
+    A run sees the events received before its time, or all events if that is None. On a store that
+    has had all these runs, the last one is made afresh, over the events as they are now.
     """
     events = read_table(spark, data_dir, "auth_events")
     store = AlertStore(spark, f"{output or new_folder(spark, 'alert-store')}/alerts")
-    for run_number, run_time in enumerate(run_times, start=1):
-        received = events.where(F.col("received_at") < run_time) if run_time else events
+    for number, run_time in _due_runs(run_times, store.latest_run()):
         with scratch_scope(spark):
-            store.merge(raise_alerts(received, settings), run_number)
+            store.merge(raise_alerts(_received(events, run_time), settings), number, settings)
     return store.alerts().select("alert_key", *_ALERT_EXTENT, "merge_action", "previous_count")
 
 
+def alert_version_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: DetectionSettings = GATE_SETTINGS,
+    earlier_runs: Sequence[tuple[datetime | None, DetectionSettings]] = (
+        (_FIRST_RUN_TIME, DEFAULT_SETTINGS),
+        (None, DEFAULT_SETTINGS),
+    ),
+) -> DataFrame:
+    """Keeps every version of every alert with its settings, to tell new evidence from retuning.
+
+    Each call makes one run over all events. A new history first gets the `earlier_runs`, each over
+    the events received before its time, or over all if that is None.
+    """
+    events = read_table(spark, data_dir, "auth_events")
+    history = AlertVersions(spark, f"{output or new_folder(spark, 'alert-history')}/versions")
+    schedule = [*earlier_runs, (None, settings)]
+    for number, (run_time, run_settings) in _due_runs(schedule, history.latest_run()):
+        with scratch_scope(spark):
+            alerts = raise_alerts(_received(events, run_time), run_settings)
+            history.record(alerts, run_settings, number)
+    return history.versions().select(
+        "alert_key", "from_run", "ended_run", "end_reason", *_ALERT_EXTENT, "run_settings.*"
+    )
+
+
 def case_store_merge(
     spark: SparkSession,
     data_dir: str,
@@ -78,10 +112,22 @@ def event_retention(
     output: str | None = None,
     cutoff: datetime = datetime(2025, 12, 22, tzinfo=UTC),
 ) -> DataFrame:
-    """Stores the events and expires those before the cutoff, except for the evidence of alerts."""
+    """Stores new events and expires those before the cutoff, except for the evidence of alerts."""
     store = RetainedEvents(spark, f"{output or new_folder(spark, 'retention')}/events")
-    store.load(read_table(spark, data_dir, "auth_events"))
+    store.add(read_table(spark, data_dir, "auth_events"))
     logger.info("%s", store.expire(cutoff))
     return store.events().select(
         "source_file", "line_number", "event_time", "hostname", "source_ip", "raw", "kept_because"
     )
+
+
+def _received(events: DataFrame, before: datetime | None) -> DataFrame:
+    return events.where(F.col("received_at") < before) if before else events
+
+
+def _due_runs(schedule: Sequence, done: int) -> Iterator[tuple[int | None, object]]:
+    """The numbered runs of a schedule that are still to come, or else its last, without number."""
+    if done < len(schedule):
+        yield from enumerate(schedule[done:], start=done + 1)
+    else:
+        yield None, schedule[-1]

@@ -2,6 +2,11 @@
 
 from dataclasses import asdict, dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_LARGEST_INT = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class DetectionSettings:
@@ -19,6 +24,11 @@ class DetectionSettings:
         if too_small:
             raise ValueError(f"{', '.join(too_small)} must be at least 1")
 
+    def as_column(self) -> Column:
+        """The struct `run_settings`, by which a stored alert shows what it was raised under."""
+        values = (F.lit(min(value, _LARGEST_INT)).alias(name) for name, value in asdict(self).items())
+        return F.struct(*values).alias("run_settings")
+
 
 DEFAULT_SETTINGS = DetectionSettings()
 SETTING_NAMES = tuple(asdict(DEFAULT_SETTINGS))

@@ -8,12 +8,12 @@ writer at a time is assumed.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sshsift.operators.joins import skew_join
-from sshsift.sources.filesystem import glob, locate
+from sshsift.sources.filesystem import glob
 from sshsift.sources.tables import empty_table
 
 
@@ -57,37 +57,11 @@ class CommitLog:
         return empty_table(self.spark, self.schema).withColumn("commit_id", F.lit(0))
 
 
-class SnapshotTable(CommitLog):
-    """A table whose latest commit is its whole content."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._own_snapshot: str | None = None
-
-    def replace(self, rows: DataFrame) -> None:
-        """Publishes a new content, which may be computed from the current one.
-
-        The snapshot before it is removed only if this very object wrote it. Those of earlier runs
-        are left to the operator; `superseded_folders` lists them.
-        """
-        commit_id = self.next_commit_id()
-        self.commit(rows, commit_id)
-        outdated, self._own_snapshot = self._own_snapshot, self.folder(commit_id)
-        if outdated is not None:
-            file_system, location = locate(self.spark, outdated)
-            file_system.delete(location, True)
-
-    def current(self) -> DataFrame:
-        return self.read(self.commit_ids()[-1:]).drop("commit_id")
-
-    def superseded_folders(self) -> list[str]:
-        return [self.folder(commit_id) for commit_id in self.commit_ids()[:-1]]
-
-
 class UpsertTable(CommitLog):
     """A table with one current row per key. A commit holds only the rows that changed.
 
     Every `rewrite_every`-th commit holds the whole table, so readers never look further back.
+    Files are sorted by `order`, so that a reader who filters on it can skip most of them.
     """
 
     def __init__(
@@ -97,27 +71,34 @@ class UpsertTable(CommitLog):
         keys: Sequence[str],
         schema: StructType | str | None = None,
         rewrite_every: int = 50,
+        order: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.rewrite_every = rewrite_every
+        self._order = order
 
     def upsert(self, rows: DataFrame, commit_id: int, removed: DataFrame | None = None) -> None:
         """Inserts or replaces the rows, and takes out the other keys that `removed` lists."""
         changes = rows.withColumn("is_removed", F.lit(False))
         if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(True).alias("is_removed"))
+            known = [name for name in rows.columns if name in removed.columns]
+            tombstones = removed.select(*known, F.lit(True).alias("is_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         if commit_id % self.rewrite_every == 0 and self.commit_ids():
             versions = self._versions().unionByName(
                 changes.withColumn("commit_id", F.lit(commit_id))
             )
             changes = self._newest(versions).drop("commit_id")
-        self.commit(changes, commit_id)
+        self.commit(changes.sortWithinPartitions(*self._order) if self._order else changes, commit_id)
 
-    def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a table of some of the key columns."""
-        versions = self._versions()
+    def current(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a table of some of the key columns.
+
+        `where` is pushed down to the files. If it holds for a version of a row, it must hold for
+        all later ones and for the row as it was given to be removed.
+        """
+        versions = self._versions() if where is None else self._versions().where(where)
         if matching is not None:
             versions = skew_join(versions, matching.distinct(), matching.columns, "left_semi")
         return self._newest(versions).drop("commit_id", "is_removed")

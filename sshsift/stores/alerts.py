@@ -3,25 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sshsift.schemas import ALERT_FIELDS, ALERT_SCHEMA
+from sshsift.schemas import ALERT_FIELDS, ALERT_SCHEMA, SETTINGS_SCHEMA
+from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.commits import UpsertTable
+from sshsift.sources.scratch import materialize, scratch_scope
 
-_SCHEMA = f"alert_key string, {ALERT_SCHEMA}, changed_in_run int, previous_count bigint"
+_SCHEMA = f"""
+    alert_key string, {ALERT_SCHEMA}, run_settings struct<{SETTINGS_SCHEMA}>,
+    changed_in_run int, previous_count bigint
+"""
 
 
 class AlertStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(spark, path, ["alert_key"], _SCHEMA)
 
-    def merge(self, alerts: DataFrame, run_number: int) -> None:
+    def merge(
+        self,
+        alerts: DataFrame,
+        run_number: int | None = None,
+        settings: DetectionSettings = DEFAULT_SETTINGS,
+    ) -> None:
         """Inserts new alerts, and updates those whose time span or event count has changed.
 
-        Only these are written. Run numbers rise from 1; a run that is in the store is skipped.
+        Only these are written, with the settings that raised them. A run without a number takes
+        the next one, unless it changes nothing and is thus a repeat of the latest. Given numbers
+        rise from 1, and a run whose number is in the store is skipped.
         """
-        if self._table.has_commit(run_number):
+        number = run_number or self.latest_run() + 1
+        if self._table.has_commit(number):
             return
-        if run_number < self._table.next_commit_id():
-            raise ValueError(f"run {run_number} is older than the latest run in the store")
+        if number < self.latest_run():
+            raise ValueError(f"run {number} is older than the latest run in the store")
         extent = F.struct("first_seen", "last_seen", "event_count")
         stored = self._table.current().select("alert_key", extent.alias("stored"))
         changed = (
@@ -30,15 +43,23 @@ class AlertStore:
             .select(
                 "alert_key",
                 *ALERT_FIELDS,
-                F.lit(run_number).alias("changed_in_run"),
+                settings.as_column(),
+                F.lit(number).alias("changed_in_run"),
                 F.col("stored.event_count").alias("previous_count"),
             )
         )
-        self._table.upsert(changed, run_number)
+        with scratch_scope(alerts.sparkSession):
+            changed = materialize(changed, "changed-alerts")
+            if run_number or not changed.isEmpty():
+                self._table.upsert(changed, number)
+
+    def latest_run(self) -> int:
+        """The number of the latest run in the store, or 0."""
+        return self._table.next_commit_id() - 1
 
     def alerts(self) -> DataFrame:
         """All alerts, with what the latest run did to each and the event count before that run."""
-        untouched = F.col("changed_in_run") < self._table.next_commit_id() - 1
+        untouched = F.col("changed_in_run") < self.latest_run()
         action = (
             F.when(untouched, "unchanged")
             .when(F.col("previous_count").isNull(), "inserted")

@@ -1,42 +1,49 @@
 """An alert table with one detection run per UTC date."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import detect
-from sshsift.functions.times import utc_date
-from sshsift.schemas import ALERT_SCHEMA
+from sshsift.functions.times import on_dates, utc_date
+from sshsift.schemas import ALERT_SCHEMA, EVENT_ORDER, SETTINGS_SCHEMA
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
-from sshsift.sources.commits import CommitLog
-from sshsift.sources.filesystem import make_folder
-from sshsift.sources.scratch import scratch_scope
+from sshsift.sources.commits import UpsertTable
+from sshsift.sources.dated import DatedTable
+from sshsift.sources.scratch import materialize, scratch_scope
 
-_SCHEMA = f"alert_key string, alert_rank bigint, {ALERT_SCHEMA}, run_date date"
+_SETTINGS = f"run_settings struct<{SETTINGS_SCHEMA}>"
+_SCHEMA = f"alert_key string, alert_rank bigint, {ALERT_SCHEMA}, {_SETTINGS}, run_date date"
+_LEDGER_SCHEMA = f"run_date date, events bigint, digest bigint, {_SETTINGS}"
 
 
 class DailyAlerts:
-    """Alerts partitioned by `run_date`, and a ledger of the dates that are finished."""
+    """Alerts partitioned by `run_date`, and a ledger of the events and settings behind each date."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._alerts_path = make_folder(spark, f"{path}/alerts")
-        self._finished = CommitLog(spark, f"{path}/finished", "run_date date")
+        self._alerts = DatedTable(spark, f"{path}/alerts", _SCHEMA, order=["alert_rank"])
+        self._ledger = UpsertTable(spark, f"{path}/finished", ["run_date"], _LEDGER_SCHEMA)
 
     def backfill(
         self,
         events: DataFrame,
         settings: DetectionSettings = DEFAULT_SETTINGS,
         dates_per_job: int = 31,
+        rerun: Sequence[date] = (),
     ) -> list[date]:
-        """Runs the dates that have events and are not finished, and returns them."""
-        dates = events.select(utc_date().alias("run_date")).distinct()
-        missing = dates.join(self._finished.read(), "run_date", "left_anti")
-        pending = sorted(run_date for (run_date,) in missing.collect())
-        for start in range(0, len(pending), dates_per_job):
-            self.run(events, pending[start : start + dates_per_job], settings)
+        """Runs and returns the dates that are new, have other events or settings, or are in `rerun`.
+
+        A date that has no events any more, such as an expired one, otherwise keeps its alerts.
+        """
+        with scratch_scope(self._spark):
+            inputs = materialize(_inputs_per_date(events, settings), "inputs-per-date")
+            outdated = inputs.subtract(self._ledger.current()).select("run_date")
+            pending = sorted({run_date for (run_date,) in outdated.collect()}.union(rerun))
+            for start in range(0, len(pending), dates_per_job):
+                self._run(events, pending[start : start + dates_per_job], settings, inputs)
         return pending
 
     def run(
@@ -46,27 +53,25 @@ class DailyAlerts:
         settings: DetectionSettings = DEFAULT_SETTINGS,
     ) -> None:
         """Detects on each of the dates by itself and replaces the alerts of those dates only."""
-        # Unlike the derived date, a range of times is pushed down to the scan.
-        in_range = F.col("event_time").between(
-            datetime.combine(min(dates), time.min, UTC), datetime.combine(max(dates), time.max, UTC)
-        )
-        dated = events.where(in_range).withColumn("run_date", utc_date())
-        with scratch_scope(self._spark):
-            alerts = detect(dated.where(F.col("run_date").isin(*dates)), settings, ["run_date"])
-            self._replace(alerts, dates)
-        once = self._spark.range(1, numPartitions=1)
-        finished = once.select(F.explode(F.lit(list(dates))).alias("run_date"))
-        self._finished.commit(finished, self._finished.next_commit_id())
+        self.backfill(events.where(on_dates(dates)), settings, rerun=dates)
 
     def alerts(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(self._alerts_path)
+        return self._alerts.read()
+
+    def _run(
+        self, events: DataFrame, dates: list[date], settings: DetectionSettings, inputs: DataFrame
+    ) -> None:
+        dated = events.where(on_dates(dates)).withColumn("run_date", utc_date())
+        with scratch_scope(self._spark):
+            alerts = detect(dated, settings, ["run_date"]).select("*", settings.as_column())
+            self._alerts.rewrite(dates, lambda _: alerts)
+        finished = inputs.where(F.col("run_date").isin(dates))
+        self._ledger.upsert(finished, self._ledger.next_commit_id())
+
 
-    def _replace(self, alerts: DataFrame, dates: Sequence[date]) -> None:
-        stored = self.alerts().where(F.col("run_date").isin(*dates))
-        alerts = alerts.select(*stored.columns)
-        # A dynamic overwrite passes over dates that used to have alerts and now have none.
-        for (run_date,) in stored.select("run_date").subtract(alerts.select("run_date")).collect():
-            nothing = alerts.drop("run_date").limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self._alerts_path}/run_date={run_date}")
-        writer = alerts.write.option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
-        writer.mode("overwrite").parquet(self._alerts_path)
+def _inputs_per_date(events: DataFrame, settings: DetectionSettings) -> DataFrame:
+    return events.groupBy(utc_date().alias("run_date")).agg(
+        F.count("*").alias("events"),
+        F.bit_xor(F.xxhash64(*EVENT_ORDER)).alias("digest"),
+        settings.as_column(),
+    )

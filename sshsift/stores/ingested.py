@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sshsift.functions.times import micros, within
 from sshsift.ingest.logins import classify_lines, line_counts, parsed_events
 from sshsift.schemas import EVENT_SCHEMA
 from sshsift.sources.commits import CommitLog
 from sshsift.sources.log_files import split_uploads
 from sshsift.sources.scratch import materialize, scratch_scope
+from sshsift.sources.tables import on_all_cores
 
 _LEDGER_SCHEMA = """
     source_file string, readable boolean,
-    total_lines bigint, parsed_events bigint, skipped_lines bigint
+    total_lines bigint, parsed_events bigint, skipped_lines bigint, collected_at timestamp
 """
 
 
@@ -31,16 +33,17 @@ class IngestedEvents:
     def take(self, uploads: DataFrame, assumed_year: int | None = None, delivery: int = 1) -> int:
         """Ingests the uploads that are not in the ledger yet, and returns how many there were.
 
-        An unreadable file is listed as such, and is taken later if it turns up readable. The
+        An unreadable file is listed as such, and is taken later if it is uploaded anew. The
         delivery gets the given number, or the next free one if the ledger has gone beyond that.
+        Content is read only for the stretch of `collected_at` in which there are new files.
         """
         with scratch_scope(self._spark):
-            new_files = materialize(self._not_taken(uploads), "new-files")
-            file_count = new_files.count()
+            new = materialize(self._not_taken(uploads), "new-uploads")
+            file_count = new.count()
             if file_count:
-                new_uploads = uploads.join(new_files, "source_file", "left_semi")
-                lines = classify_lines(split_uploads(new_uploads), assumed_year)
-                self._deliver(new_files, materialize(lines, "classified-lines"), delivery)
+                lines = classify_lines(split_uploads(on_all_cores(new, "source_file")), assumed_year)
+                files = new.select("source_file", "readable", "collected_at")
+                self._deliver(files, materialize(lines, "classified-lines"), delivery)
         return file_count
 
     def events(self) -> DataFrame:
@@ -50,21 +53,29 @@ class IngestedEvents:
 
     def files(self) -> DataFrame:
         """The ledger: every file seen, its line counts and its delivery."""
-        return self._ledger.read().withColumnRenamed("commit_id", "delivery")
+        return self._ledger.read().drop("collected_at").withColumnRenamed("commit_id", "delivery")
 
     def unreadable_files(self) -> DataFrame:
         return self._known_files().where(~F.col("was_read")).select("source_file")
 
     def _known_files(self) -> DataFrame:
-        return self.files().groupBy("source_file").agg(F.bool_or("readable").alias("was_read"))
+        by_file = self._ledger.read().groupBy("source_file")
+        return by_file.agg(
+            F.bool_or("readable").alias("was_read"),
+            F.max_by("collected_at", "commit_id").alias("last_collected"),
+        )
 
     def _not_taken(self, uploads: DataFrame) -> DataFrame:
-        was_read = F.col("was_read")
+        was_read, time = F.col("was_read"), F.col("collected_at")
+        is_known = F.coalesce(was_read | (time == F.col("last_collected")), F.lit(False))
+        listed = uploads.select("source_file", time).join(self._known_files(), "source_file", "left")
+        unknown = materialize(listed.where(~is_known), "unknown-files")
+        first, last = unknown.agg(F.min(micros(time)), F.max(micros(time))).first()
         return (
-            uploads.select("source_file", F.col("file_bytes").isNotNull().alias("readable"))
-            .join(self._known_files(), "source_file", "left")
-            .where(was_read.isNull() | (F.col("readable") & ~was_read))
-            .drop("was_read")
+            uploads.where(time.isNull() | within(time, [] if first is None else [(first, last)]))
+            .join(unknown.select("source_file", was_read), "source_file")
+            .withColumn("readable", F.col("file_bytes").isNotNull())
+            .where(was_read.isNull() | F.col("readable"))
         )
 
     def _deliver(self, files: DataFrame, lines: DataFrame, delivery: int) -> None:

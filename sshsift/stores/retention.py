@@ -1,15 +1,16 @@
 """An event table whose old rows expire, unless an alert rests on them."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.matching import find_matches
-from sshsift.schemas import POSITION
+from sshsift.functions.times import utc_date
+from sshsift.schemas import POSITION, TABLE_SCHEMAS
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
-from sshsift.sources.commits import SnapshotTable
+from sshsift.sources.dated import DatedTable
 from sshsift.sources.scratch import scratch_scope
 
 
@@ -17,39 +18,49 @@ from sshsift.sources.scratch import scratch_scope
 class Expiry:
     kept: int
     removed: int
-    # Snapshots of earlier runs. Nothing reads them any more, but they still hold expired rows.
-    superseded_folders: list[str]
 
 
 class RetainedEvents:
-    def __init__(self, spark: SparkSession, path: str):
+    """Events of the given schema, stored by UTC date."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = TABLE_SCHEMAS["auth_events"]):
         self._spark = spark
-        self._table = SnapshotTable(spark, path)
+        schema = f"{schema}, kept_because string, event_date date"
+        self._table = DatedTable(spark, path, schema, order=["event_time"])
 
-    def load(self, events: DataFrame) -> None:
-        """Makes the events the content of the table."""
-        self._table.replace(events.withColumn("kept_because", F.lit("recent")))
+    def add(self, events: DataFrame) -> None:
+        """Stores those of the events that the table does not hold; only their dates are read."""
+        self._table.settle()
+        dated = events.withColumns({"kept_because": F.lit("recent"), "event_date": utc_date()})
+        stored = self._table.read(_dates_of(dated))
+        self._table.append(dated.join(stored, list(POSITION), "left_anti"))
 
     def expire(self, cutoff: datetime, settings: DetectionSettings = DEFAULT_SETTINGS) -> Expiry:
         """Removes the events before the cutoff, except for the matched events of any alert.
 
-        Evidence stays evidence in later expiries, even under settings that would not raise its
-        alert again. The old content remains in force until the new one is complete.
+        Only the dates on which something expires are rewritten. Evidence stays evidence in later
+        expiries, even under settings that would not raise its alert again.
         """
-        events = self.events()
+        self._table.settle()
+        events = self._table.read()
         before = events.count()
-        is_old = F.col("event_time") < cutoff
-        is_evidence = F.col("kept_because") == "evidence"
-        recent = events.where(~is_old).withColumn("kept_because", F.lit("recent"))
-        expiring = events.where(is_old & ~is_evidence).withColumn("kept_because", F.lit("evidence"))
+        is_expiring = (F.col("event_time") < cutoff) & (F.col("kept_because") == "recent")
+
+        def survivors(rows: DataFrame) -> DataFrame:
+            matched = find_matches(events.drop("raw"), settings).where(is_expiring)
+            spared = rows.where(is_expiring).join(matched, list(POSITION), "left_semi")
+            spared = spared.withColumn("kept_because", F.lit("evidence"))
+            return rows.where(~is_expiring).unionByName(spared)
+
         with scratch_scope(self._spark):
-            matched = find_matches(events, settings).where(is_old).select(*POSITION)
-            spared = expiring.join(matched, list(POSITION), "left_semi")
-            earlier_evidence = events.where(is_old & is_evidence)
-            self._table.replace(recent.unionByName(earlier_evidence).unionByName(spared))
+            self._table.rewrite(_dates_of(events.where(is_expiring)), survivors)
         kept = self.events().count()
-        return Expiry(kept, before - kept, self._table.superseded_folders())
+        return Expiry(kept, before - kept)
 
     def events(self) -> DataFrame:
         """The stored events with all their columns, and `kept_because`."""
-        return self._table.current()
+        return self._table.read().drop("event_date")
+
+
+def _dates_of(events: DataFrame) -> list[date]:
+    return [day for (day,) in events.select("event_date").distinct().collect()]

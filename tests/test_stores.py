@@ -1,8 +1,8 @@
 """Tables that are kept between runs, under repeats and stops."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +10,9 @@ from sshsift import DetectionSettings, scratch_scope
 from sshsift.archive.verdicts import current_closures
 from sshsift.detection.alerts import raise_alerts
 from sshsift.plans.archive import validate_archived_alerts
+from sshsift.plans.detection import detect_all
 from sshsift.plans.ingest import incremental_ingest
+from sshsift.plans.stores import alert_store_upsert, alert_version_history, daily_detection_backfill
 from sshsift.sources.commits import UpsertTable
 from sshsift.sources.filesystem import glob
 from sshsift.sources.scratch import materialize, shared_folder
@@ -20,7 +22,7 @@ from sshsift.stores.cases import CaseStore
 from sshsift.stores.daily_alerts import DailyAlerts
 from sshsift.stores.ingested import IngestedEvents
 from sshsift.stores.retention import RetainedEvents
-from tests.builders import at, events_of, failure, failures, table, values
+from tests.builders import at, events_of, failure, failures, table, values, write_tables
 from tests.stops import Stopped, stopping_at
 
 
@@ -125,23 +127,94 @@ def test_the_case_store_ignores_the_order_of_deliveries(spark, awkward_tables, t
     assert values(store.cases()) == values(current_closures(closures), *store.cases().columns)
 
 
-def test_retention_removes_old_events_but_not_evidence(spark, tmp_path):
-    events = events_of(spark, [*failures(*[0] * 12), *failures(60, 120)])
-    store = RetainedEvents(spark, str(tmp_path))
-    store.load(events)
+def test_retention_removes_old_events_from_the_disk_but_not_evidence(spark, tmp_path):
+    def store() -> RetainedEvents:
+        return RetainedEvents(spark, str(tmp_path))
+
+    def lines_on_disk() -> list[int]:
+        rows = (row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist())
+        return sorted(row["line_number"] for row in rows if "line_number" in row)
+
+    events = events_of(spark, [*failures(*[0] * 12), *failures(-1440, 60, 120, 2880)])
+    store().add(events.where("line_number > 3"))
+    store().add(events)
+    recent_files = set(tmp_path.glob(f"rows/event_date={at(2880).date()}/*"))
+    with stopping_at("changes/commit_id=1"), pytest.raises(Stopped):
+        store().expire(at(120))
+    assert store().events().count() == 16
+
+    expiry = store().expire(at(120))
+    assert (expiry.kept, expiry.removed) == (14, 2)
+    assert lines_on_disk() == [*range(1, 13), 15, 16]
+    assert values(store().events(), *events.columns) == values(events.where("line_number NOT IN (13, 14)"))
+
+    strict = DetectionSettings(brute_force_threshold=99)
+    with stopping_at("changes/commit_id=3", finished=True), pytest.raises(Stopped):
+        store().expire(at(999), strict)
+    # The worst moment to stop: the old files of the date are gone, and the new ones not yet there.
+    for file in tmp_path.glob(f"rows/event_date={at(0).date()}/*"):
+        file.unlink()
+    assert store().events().count() == store().expire(at(999), strict).kept == 13
+    assert lines_on_disk() == [*range(1, 13), 16]
+    assert recent_files and all(file.exists() for file in recent_files)
+
+
+@pytest.fixture
+def growing_fleet(tmp_path) -> tuple[str, str]:
+    """The tables on two days: late events revise one alert, and add an old and a new one."""
+    fortnight = 14 * 1440
+    events = [*failures(*[0] * 5), *failures(*[fortnight] * 8, source_ip="10.1.0.1")]
+    events = [{**event, "received_at": event["event_time"]} for event in events]
+    late = [failure(1), *failures(*[5] * 5, source_ip="10.1.0.2")]
+    late += failures(*[1440] * 9, source_ip="::1")
+    before = write_tables(tmp_path / "before", auth_events=events)
+    return before, write_tables(tmp_path / "after", auth_events=[*events, *late])
+
+
+def test_separate_runs_keep_the_alert_store_equal_to_a_fresh_detection(spark, growing_fleet, tmp_path):
+    before, after = growing_fleet
+    alert_store_upsert(spark, before, f"{tmp_path}/store")
+    stored = alert_store_upsert(spark, after, f"{tmp_path}/store")
+    columns = stored.columns[:6]
+    assert values(stored, *columns) == values(detect_all(spark, after), *columns)
+    assert [row[-2] for row in values(stored)] == ["updated", "unchanged", "inserted", "inserted"]
+    assert values(stored) == values(alert_store_upsert(spark, after, f"{tmp_path}/store"))
+    alerts = AlertStore(spark, f"{tmp_path}/store/alerts").alerts()
+    assert set(values(alerts, "run_settings.*")) == {(5, 5, 4, 10, 3, 10)}
+
+
+def test_a_backfill_reruns_the_dates_whose_events_or_settings_changed(spark, growing_fleet, tmp_path):
+    before, after = growing_fleet
+    output = f"{tmp_path}/daily"
+    daily_detection_backfill(spark, before, output)
+    store, events = DailyAlerts(spark, output), read_table(spark, after, "auth_events")
+    assert store.backfill(events) == [at(0).date(), at(1440).date()]
+    assert values(daily_detection_backfill(spark, after, output)) == values(
+        daily_detection_backfill(spark, after)
+    )
+    daily_detection_backfill(spark, after, output, DetectionSettings(brute_force_threshold=9))
+    assert values(store.alerts(), "source_ip", "run_settings.brute_force_threshold") == [("::1", 9)]
+
+
+def test_the_version_history_goes_on_across_stops_and_separate_runs(spark, growing_fleet, tmp_path):
+    def run(tables: str, **options) -> list[tuple]:
+        versions = alert_version_history(spark, tables, f"{tmp_path}/history", **options)
+        return values(versions, "source_ip", "from_run", "ended_run", "end_reason", "event_count")
+
+    before, after = growing_fleet
     with stopping_at("commit_id=2"), pytest.raises(Stopped):
-        store.expire(at(120))
-    assert store.events().count() == 14
-
-    expiry = store.expire(at(120))
-    assert (expiry.kept, expiry.removed, expiry.superseded_folders) == (13, 1, [])
-    on_disk = spark.read.parquet(str(tmp_path))
-    assert values(on_disk, *events.columns) == values(events.where("line_number <> 13"))
-
-    next_run = RetainedEvents(spark, str(tmp_path))
-    expiry = next_run.expire(at(999), DetectionSettings(brute_force_threshold=99))
-    assert (expiry.kept, expiry.removed) == (12, 1)
-    assert [Path(folder).is_dir() for folder in expiry.superseded_folders] == [True]
+        run(before)
+    first = [("10.0.0.7", 1, 3, "withdrawn", 5), ("10.1.0.1", 2, 3, "retuned", 8)]
+    assert run(before) == run(before) == [*first, ("10.1.0.1", 3, None, None, 8)]
+    assert run(after, settings=DetectionSettings(brute_force_threshold=6)) == sorted(
+        [
+            *first,
+            ("10.0.0.7", 4, None, None, 6),
+            ("10.1.0.1", 3, 4, "retuned", 8),
+            ("10.1.0.1", 4, None, None, 8),
+            ("::1", 4, None, None, 9),
+        ]
+    )
 
 
 def test_archived_alerts_go_to_the_clean_table_or_the_quarantine(spark, data_root, tmp_path):
