@@ -7,31 +7,26 @@ from pyspark.sql import functions as F
 
 from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES, is_rule
 from sshsift.detection.matching import find_matches, hits_of
-from sshsift.functions.events import is_failure
-from sshsift.functions.log_syntax import COMMAND_MARK, SESSION_MESSAGE, WORD
-from sshsift.functions.times import HOUR, micros
 from sshsift.ingest.logins import parse_events
-from sshsift.ingest.records import syslog_records, with_event_time
-from sshsift.operators.joins import interval_join, skew_join
+from sshsift.investigation.timeline import AFTER_SESSION, case_timelines
+from sshsift.operators.joins import skew_join
 from sshsift.operators.networks import with_network
-from sshsift.operators.ordered import first_rows
-from sshsift.operators.projection import compute_once
-from sshsift.schemas import EVENT_ORDER, IDENTITY, POSITION
+from sshsift.operators.ordered import with_row_number
+from sshsift.schemas import EVENT_ORDER, IDENTITY
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
 from sshsift.sources.tables import write_table
 from sshsift.triage.context import ACCOUNT_FIELDS, with_account_state
 from sshsift.triage.listings import covered_events, with_active_listings
 
-# A case file shows the start of its timeline; the timeline table has every entry.
-SHOWN_ENTRIES = 100
-# Programs that change accounts. Their lines name no actor, so they concern every case on the host.
-ACCOUNT_TOOLS = ("useradd", "usermod", "userdel", "groupadd", "gpasswd", "passwd")
+# The counts in a case's summary, with the kinds of timeline entries that each covers.
 _COUNTED_KINDS = {
-    "sessions": "session_opened",
-    "privileged_commands": "privileged_command",
-    "new_accounts": "account_created",
-    "account_changes": "account_changed",
+    "sessions": ["session_opened"],
+    "privileged_commands": ["sudo", "su"],
+    "new_accounts": ["new_user"],
+    "account_changes": ["account_change", "new_group"],
+    "new_keys": ["new_key"],
+    "new_jobs_and_services": ["cron_change", "new_service"],
 }
 
 
@@ -50,71 +45,35 @@ def write_dossiers(
     output: str,
     settings: DetectionSettings = DEFAULT_SETTINGS,
     assumed_year: int | None = None,
-    horizon: int = 4 * HOUR,
+    after_session: int = AFTER_SESSION,
 ) -> DataFrame:
-    """Writes `<output>/timeline` and `<output>/cases`, and returns the cases.
+    """Writes `<output>/cases` and `<output>/timeline`, and returns a row per case and entry.
 
-    A timeline holds the alert's own logins and, for `horizon` after the success, the account's
-    sessions and privileged commands on that host and all changes to the host's accounts.
+    `timeline.case_timelines` says what a timeline holds and how far `after_session` extends it.
     """
     events = materialize(parse_events(lines, assumed_year), "events")
     matches = materialize(find_matches(events, settings), "matches")
     hits = materialize(hits_of(matches), "hits")
-    critical = hits.where(is_rule(SUCCESS_AFTER_FAILURES))
-    logins = critical.select(
+    is_critical = is_rule(SUCCESS_AFTER_FAILURES)
+    logins = hits.where(is_critical).select(
         "alert_key", *IDENTITY, "success.*", (F.col("event_count") - 1).alias("failures")
     )
 
-    attempts = matches.where(is_rule(SUCCESS_AFTER_FAILURES)).select(
-        "alert_key",
-        *EVENT_ORDER,
-        F.when(is_failure(), "login_failed").otherwise("login_succeeded").alias("kind"),
-        F.col("raw").alias("detail"),
+    entries = case_timelines(lines, matches.where(is_critical), assumed_year, after_session)
+    entries = materialize(entries, "timeline-entries")
+    numbered = with_row_number(entries, ["alert_key"], EVENT_ORDER, "entry_number")
+    timeline = write_table(numbered, f"{output}/timeline")
+    counts = entries.groupBy("alert_key").agg(
+        *(F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
+        F.count("*").alias("timeline_entries"),
     )
-    aftermath = _aftermath(_host_activity(lines, assumed_year), critical, horizon)
-    entries = attempts.unionByName(aftermath.select(*attempts.columns))
-    timeline = write_table(entries, f"{output}/timeline")
-
     cases = (
         _with_ownership(logins, fleet)
         .join(_related_alerts(logins, hits), "alert_key")
-        .join(_timeline_digest(timeline), "alert_key")
+        .join(counts, "alert_key")
         .withColumnRenamed("event_time", "login_time")
     )
-    return write_table(cases, f"{output}/cases")
-
-
-def _host_activity(lines: DataFrame, assumed_year: int | None) -> DataFrame:
-    """Timeline material, with its `kind` and its actor in `username`, which is '' if unknown."""
-    program, message = F.col("program"), F.col("message")
-    is_session = program.startswith("sshd") & message.rlike(SESSION_MESSAGE)
-    is_command = (program == "sudo") & message.contains(COMMAND_MARK) & message.rlike(f"^{WORD} : ")
-    session_kind = F.concat(F.lit("session_"), F.regexp_extract(message, SESSION_MESSAGE, 1))
-    kind = (
-        F.when(is_session, session_kind)
-        .when(is_command, "privileged_command")
-        .when((program == "useradd") & message.startswith("new user"), "account_created")
-        .when(program.isin(*ACCOUNT_TOOLS), "account_changed")
-    )
-    actor = (
-        F.when(is_session, F.regexp_extract(message, SESSION_MESSAGE, 2))
-        .when(is_command, F.substring_index(message, " : ", 1))
-        .otherwise("")
-    )
-    records = syslog_records(lines, "|".join(("sshd-session", "sshd", "sudo", *ACCOUNT_TOOLS)))
-    activity = compute_once(records, {"kind": kind, "username": actor}).dropna(subset="kind")
-    return with_event_time(activity, assumed_year).select(
-        *EVENT_ORDER, "hostname", "username", "kind", message.alias("detail")
-    )
-
-
-def _aftermath(activity: DataFrame, critical: DataFrame, horizon: int) -> DataFrame:
-    actors = F.explode(F.array("username", F.lit(""))).alias("username")
-    watched = critical.select("alert_key", "hostname", actors, "last_seen")
-    start = micros("last_seen")
-    return interval_join(
-        activity, watched, ["hostname", "username"], start, start + horizon, horizon
-    )
+    return skew_join(write_table(cases, f"{output}/cases"), timeline, ["alert_key"])
 
 
 def _with_ownership(logins: DataFrame, fleet: FleetRecords) -> DataFrame:
@@ -138,7 +97,6 @@ def _with_ownership(logins: DataFrame, fleet: FleetRecords) -> DataFrame:
             "alert_key",
             *IDENTITY,
             "event_time",
-            *POSITION,
             "failures",
             "host_role",
             "criticality",
@@ -170,17 +128,3 @@ def _related_alerts(logins: DataFrame, hits: DataFrame) -> DataFrame:
     for key, aggregates in per_key.items():
         related = skew_join(related, hits.groupBy(key).agg(*aggregates), [key])
     return related.drop(*IDENTITY)
-
-
-def _timeline_digest(timeline: DataFrame) -> DataFrame:
-    counts = timeline.groupBy("alert_key").agg(
-        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTED_KINDS.items()),
-        F.count("*").alias("timeline_entries"),
-    )
-    entries = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "kind", "detail")))
-    shown = (
-        first_rows(timeline, ["alert_key"], EVENT_ORDER, SHOWN_ENTRIES)
-        .groupBy("alert_key")
-        .agg(entries.alias("timeline"))
-    )
-    return counts.join(shown, "alert_key")

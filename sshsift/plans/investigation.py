@@ -4,26 +4,67 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES
+from sshsift.detection.matching import find_matches
+from sshsift.functions.times import HOUR
+from sshsift.ingest.logins import parse_events
 from sshsift.investigation import activity, movement
 from sshsift.investigation.dossier import FleetRecords, write_dossiers
+from sshsift.investigation.host_activity import activity_records
+from sshsift.investigation.timeline import AFTER_SESSION, case_timelines
 from sshsift.plans import LOG_YEAR
-from sshsift.sources.scratch import new_folder
-from sshsift.sources.tables import read_lines, read_table, read_tables
+from sshsift.sources.scratch import materialize, new_folder, scratch_folder, scratch_scope
+from sshsift.sources.spool import spool_lines
+from sshsift.sources.tables import read_host_lines, read_lines, read_table, read_tables
+from sshsift.stores.evidence import EvidenceFolder
 
 
 def investigation_dossier(
-    spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOG_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    year: int = LOG_YEAR,
+    hours_after_session: int = AFTER_SESSION // HOUR,
 ) -> DataFrame:
-    """Writes a case file per critical alert: ownership, related alerts and what followed."""
+    """Writes a case file per critical alert: ownership, related alerts and what followed.
+
+    The result has one row per case and timeline entry. A timeline follows the login's session to
+    its close and `hours_after_session` further, or to the end of the logs if they show no close.
+    """
     tables = (field.name for field in fields(FleetRecords))
     return write_dossiers(
-        read_lines(spark, data_dir),
+        read_host_lines(spark, data_dir),
         FleetRecords(*read_tables(spark, data_dir, *tables)),
         output or new_folder(spark, "dossiers"),
         assumed_year=year,
+        after_session=hours_after_session * HOUR,
     )
 
 
+def host_activity(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """What happens after login: sessions, sudo, su, account changes, keys, cron jobs, services."""
+    return activity_records(read_host_lines(spark, data_dir), year)
+
+
+def preserve_case_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    year: int = LOG_YEAR,
+    hours_after_session: int = AFTER_SESSION // HOUR,
+) -> DataFrame:
+    """Copies the log files that case files cite, with a checksum manifest of all log files."""
+    lines = read_host_lines(spark, data_dir)
+    evidence = EvidenceFolder(spark, f"{output or new_folder(spark, 'cases')}/evidence")
+    with scratch_scope(spark):
+        events = materialize(parse_events(lines, year), "events")
+        matches = materialize(find_matches(events, rules=[SUCCESS_AFTER_FAILURES]), "matches")
+        citations = case_timelines(lines, matches, year, hours_after_session * HOUR)
+        logs = scratch_folder(spark, "logs")
+        spool_lines(lines, logs, segment_lines=None)
+        return evidence.preserve(logs, citations).drop("copy_path")
+
+
 def ssh_sessions(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """Rebuilds SSH sessions, with their start and end, from the raw logs."""
     return activity.sessions(read_lines(spark, data_dir), year)

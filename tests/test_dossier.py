@@ -1,29 +1,48 @@
 """Case files, for a made-up intrusion and against the alerts of awkward logs."""
 
-from sshsift.investigation.dossier import SHOWN_ENTRIES, FleetRecords, write_dossiers
-from sshsift.plans.investigation import investigation_dossier
-from tests.builders import at, failures, lines_of, records, success, table, values
-from tests.comparison import expected_result
+from hashlib import sha256
+from pathlib import Path
+from urllib.parse import urlsplit
 
+from pyspark.sql import functions as F
 
-def record(minutes: float, text: str, host: str = "node-1") -> str:
-    return f"{at(minutes).isoformat()} {host} {text}"
+from sshsift.investigation.dossier import FleetRecords, write_dossiers
+from sshsift.plans.investigation import investigation_dossier, preserve_case_logs
+from sshsift.sources.tables import read_host_lines
+from sshsift.stores.evidence import EvidenceFolder
+from tests.builders import (
+    at,
+    failures,
+    lines_of,
+    log,
+    record,
+    records,
+    session_mark,
+    success,
+    table,
+    values,
+)
+from tests.comparison import expected_result
 
 
-def test_a_case_file_tells_the_story_of_its_login(spark, tmp_path):
-    session = "sshd[9]: pam_unix(sshd:session): session {} for user {}"
+def test_a_case_file_tells_the_whole_story_of_its_login(spark, tmp_path):
     elsewhere = [*failures(50, 50, 50, hostname="db"), success(50, hostname="db")]
     texts = [
-        *(event["raw"] for event in [*failures(0, 0, 1, 1, 2), success(3), *elsewhere]),
+        *(event["raw"] for event in [*failures(*[0, 1, 2] * 40), success(3), *elsewhere]),
         record(2, "sudo: kim : COMMAND=/bin/before"),
-        record(3, session.format("opened", "kim(uid=7)")),
-        record(4, session.format("opened", "lee")),
+        record(3, session_mark("opened", "kim(uid=7)", pid=9)),
+        record(4, session_mark("opened", "lee")),
         record(5, "useradd[3]: new user: name=helper"),
         record(5, "useradd[3]: new user: name=other", host="node-2"),
         record(6, "usermod[4]: add 'helper' to group 'sudo'"),
-        record(7, session.format("closed", "kim")),
-        *[record(8, "sudo:  kim : USER=root ; COMMAND=/bin/id")] * SHOWN_ENTRIES,
-        record(244, "sudo: kim : COMMAND=/bin/much-later"),
+        *[record(8, "sudo:  kim : USER=root ; COMMAND=/bin/id")] * 100,
+        record(300, "su[5]: (to root) kim on pts/0"),
+        record(301, "keywatch: (root) added key RSA"),
+        record(302, "crontab: (kim) REPLACE (kim)"),
+        record(302, "crontab: (lee) REPLACE (lee)"),
+        record(363, session_mark("closed", pid=9)),
+        record(603, "systemctl: (kim) enabled helper.service"),
+        record(604, "sudo: kim : COMMAND=/bin/much-later"),
     ]
     node = {"hostname": "node-1", "criticality": 4}
     changes = [
@@ -39,11 +58,11 @@ def test_a_case_file_tells_the_story_of_its_login(spark, tmp_path):
         table(spark, "threat_indicators", [listing, listing]),
         table(spark, "approved_tests", [ticket]),
     )
-    cases = write_dossiers(lines_of(spark, texts), fleet, str(tmp_path))
-    case, later_case = records(cases, "login_time")
+    entries = write_dossiers(lines_of(spark, texts), fleet, str(tmp_path))
+    case, later_case = records(entries.where("entry_number = 1"), "login_time")
 
     expected = {
-        "failures": 5,
+        "failures": 120,
         "criticality": 4,
         "privileged": True,
         "net_zone": "internal",
@@ -55,30 +74,82 @@ def test_a_case_file_tells_the_story_of_its_login(spark, tmp_path):
         "other_cases_of_account": 1,
         "other_cases_on_host": 0,
         "sessions": 1,
-        "privileged_commands": SHOWN_ENTRIES,
+        "privileged_commands": 101,
         "new_accounts": 1,
-        "timeline_entries": SHOWN_ENTRIES + 10,
+        "new_keys": 1,
+        "new_jobs_and_services": 2,
+        "timeline_entries": 229,
     }
     assert {name: case[name] for name in expected} == expected
-    assert [entry["kind"] for entry in case["timeline"][4:11]] == [
-        "login_failed",
-        "login_succeeded",
-        "session_opened",
-        "account_created",
-        "account_changed",
-        "session_closed",
-        "privileged_command",
+    timeline = values(entries.where("hostname = 'node-1'"), "entry_number", "kind")
+    assert [kind for _, kind in timeline] == [
+        *["login_failed"] * 120,
+        *["login_succeeded", "session_opened", "new_user", "account_change"],
+        *["sudo"] * 100,
+        *["su", "new_key", "cron_change", "session_closed", "new_service"],
     ]
     facts = ("criticality", "privileged", "reputation_listings", "test_ticket_id")
     assert [later_case[name] for name in facts] == [None, False, 0, 8]
-    assert spark.read.parquet(f"{tmp_path}/timeline").count() == SHOWN_ENTRIES + 14
+    assert spark.read.parquet(f"{tmp_path}/timeline").count() == entries.count() == 233
+
+
+def test_a_timeline_ends_with_the_logins_own_session_or_not_at_all(run_job):
+    month = 30 * 1440
+    texts = [record(2, session_mark(mark, pid=5), "closed") for mark in ("opened", "closed")]
+    for host in ("closed", "open"):
+        logins = [*failures(0, 0, 0, hostname=host), success(1, hostname=host)]
+        texts += [event["raw"] for event in logins]
+        texts += [record(time, "sudo: kim : COMMAND=id", host) for time in (month, 2 * month)]
+    texts.append(record(month, session_mark("closed"), "closed"))
+    found = run_job("investigation_dossier", "hostname", "privileged_commands", log_lines=log(*texts))
+    assert set(found) == {("closed", 1), ("open", 2)}
 
 
 def test_every_critical_alert_has_exactly_one_case_file(spark, splitting, awkward_tables):
     alerts = expected_result("stream_logs_to_alerts", awkward_tables).to_pylist()
-    cases = investigation_dossier(spark, awkward_tables)
+    cases = investigation_dossier(spark, awkward_tables).where("entry_number = 1")
     assert values(cases, "alert_key", "login_time", "failures") == sorted(
         (alert["alert_key"], alert["last_seen"], alert["event_count"] - 1)
         for alert in alerts
         if alert["severity"] == "critical"
     )
+
+
+def test_exactly_the_logs_that_case_files_cite_are_preserved(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    by_file = investigation_dossier(spark, tables).groupBy("source_file")
+    cases = dict(values(by_file.agg(F.count_distinct("alert_key"))))
+    contents: dict[str, bytes] = {}
+    for name, _, raw in values(read_host_lines(spark, tables)):
+        contents[name] = contents.get(name, b"") + f"{raw}\n".encode()
+    assert 0 < len(cases) < len(contents)
+    assert values(preserve_case_logs(spark, tables)) == [
+        (name, data.count(b"\n"), len(data), sha256(data).hexdigest(), cases.get(name, 0), name in cases)
+        for name, data in sorted(contents.items())
+    ]
+
+
+def test_copies_are_exact_and_a_rerun_only_adds(spark, tmp_path):
+    def preserve(*cited: str) -> dict[str, dict]:
+        citations = spark.createDataFrame([("case", name) for name in cited], ["alert_key", "source_file"])
+        manifest = EvidenceFolder(spark, f"{tmp_path}/evidence").preserve(str(logs), citations)
+        return {entry["source_file"]: entry for entry in records(manifest)}
+
+    def copy_of(entry: dict) -> bytes:
+        return Path(urlsplit(entry["copy_path"]).path).read_bytes()
+
+    logs = tmp_path / "logs[1]"
+    (logs / "_old").mkdir(parents=True)
+    # The corrupt bytes are made up for the test.
+    contents = {"_old/.a:1.log": b"a\r\n\xff", "b.gz": b"\xef\xbb\xbfb\n", "c": b"c\n", "empty": b""}
+    for name, data in contents.items():
+        (logs / name).write_bytes(data)
+    first = preserve("_old/.a:1.log", "b.gz")
+    assert [first[name]["total_lines"] for name in contents] == [2, 1, 1, 0]
+    assert [first[name]["preserved"] for name in contents] == [True, True, False, False]
+
+    (logs / "b.gz").write_bytes(b"rotated")
+    second = preserve("_old/.a:1.log", "b.gz")
+    assert second["_old/.a:1.log"] == first["_old/.a:1.log"]
+    assert [copy_of(first["_old/.a:1.log"]), copy_of(first["b.gz"])] == list(contents.values())[:2]
+    assert copy_of(second["b.gz"]) == b"rotated"
