@@ -18,9 +18,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default INT96, this type has the statistics that filters on time need.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,68 +1,59 @@
 """Live counts for dashboards. Both jobs combine events per key and time before any shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sshsift.functions.times import MINUTE, time_bucket
+from sshsift.functions.times import MINUTE, time_bucket, within
 from sshsift.operators.rollup import status_counts, time_span
+from sshsift.operators.spans import touched_spans
 from sshsift.operators.windows import spells
-from sshsift.sources.commits import UpsertTable
+from sshsift.sources.commits import CommitLog, UpsertTable
 from sshsift.sources.scratch import materialize
+from sshsift.streaming.history import History
 from sshsift.streaming.job import LiveJob
 
 _COUNTS = "failures bigint, successes bigint"
 
 
 class LiveHostRates(LiveJob):
-    """Failures and successes per host and fixed interval; each batch writes the changed counts.
+    """Failures and successes per host and fixed interval, for events of any age.
 
-    By default every late event counts, and state is kept for all intervals. `forget_after`, such
-    as "7 days", bounds the state with a watermark, at the price of events later than that.
+    The job has no state. Each batch adds its own counts to a table by day, in which the counts of
+    one interval are summed when they are read, and for good when their day is compacted.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        interval: str = "5 minutes",
-        forget_after: str | None = None,
-    ):
-        keys = ["hostname", "window_start"]
-        schema = f"hostname string, window_start timestamp, {_COUNTS}"
-        super().__init__(path, UpsertTable(spark, f"{path}/rates", keys, schema))
+    def __init__(self, spark: SparkSession, path: str, interval: str = "5 minutes"):
+        super().__init__(path, CommitLog(spark, f"{path}/batch_totals", _COUNTS))
+        schema = f"hostname string, event_time timestamp, {_COUNTS}"
+        self._counts = History(spark, f"{path}/rates", schema, condense=_summed_per_interval)
         self._interval = interval
-        self._forget_after = forget_after
-
-    def plan(self, events: DataFrame) -> DataFrame:
-        if self._forget_after is not None:
-            events = events.withWatermark("event_time", self._forget_after)
-        return (
-            events.groupBy("hostname", F.window("event_time", self._interval))
-            .agg(*status_counts())
-            .withColumn("window_start", F.col("window.start"))
-            .select(*self.result.schema.names)
-        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.upsert(batch, batch_id)
+        counts = batch.groupBy("hostname", F.window("event_time", self._interval))
+        counts = counts.agg(*status_counts()).withColumn("event_time", F.col("window.start"))
+        counts = materialize(counts.drop("window"), "batch-counts")
+        self._counts.add(counts, batch_id, touched_spans(counts))
+        self.result.commit(counts.agg(*_sums()), batch_id)
 
     def rates(self) -> DataFrame:
-        return self.result.current()
+        finished = F.col("batch_id") <= max(self.result.commit_ids(), default=-1)
+        return _summed_per_interval(self._counts.read().where(finished)).select(
+            "hostname", F.col("event_time").alias("window_start"), "failures", "successes"
+        )
 
 
 class LiveSourceSpells(LiveJob):
     """Each address's spells of activity without a gap over `max_gap`, open ones included.
 
     The table of spells is the job's only state: a batch's events are united with the stored spells
-    of their addresses. A late event can thus extend a spell or join two, at any age.
+    of their addresses that lie near them in time. A late event can thus extend a spell or join two.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap: int = 10 * MINUTE):
         keys = ["source_ip", "first_seen"]
         schema = f"source_ip string, first_seen timestamp, last_seen timestamp, {_COUNTS}"
-        super().__init__(path, UpsertTable(spark, f"{path}/spells", keys, schema))
+        table = UpsertTable(spark, f"{path}/spells", keys, schema, order=["last_seen"])
+        super().__init__(path, table)
         self._max_gap = max_gap
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +64,10 @@ class LiveSourceSpells(LiveJob):
             .select(*self.result.schema.names),
             "arrived-activity",
         )
-        before = materialize(self.result.current(matching=arrived.select(*address)), "old-spells")
+        # An arrived stretch is shorter than the gap, so twice the gap reaches beyond its end.
+        spans = touched_spans(arrived, 2 * self._max_gap, "first_seen")
+        is_near = within(F.col("first_seen"), spans, until=F.col("last_seen"))
+        before = materialize(self.result.current(arrived.select(*address), is_near), "old-spells")
         totals = {name: F.sum(name) for name in ("failures", "successes")}
         after = spells(before.unionByName(arrived), address, self._max_gap, totals)
         after = materialize(after, "new-spells")
@@ -82,3 +76,12 @@ class LiveSourceSpells(LiveJob):
 
     def spells(self) -> DataFrame:
         return self.result.current()
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("failures", "successes")]
+
+
+def _summed_per_interval(counts: DataFrame) -> DataFrame:
+    intervals = counts.groupBy("hostname", "event_time", "day")
+    return intervals.agg(*_sums(), F.max("batch_id").alias("batch_id"))

@@ -17,7 +17,8 @@ from sshsift.detection.catalog import (
 from sshsift.detection.matching import ALERT
 from sshsift.ingest.logins import classify_lines, line_counts, parsed_events
 from sshsift.operators.joins import events_near
-from sshsift.schemas import EVENT_ORDER_TYPE
+from sshsift.operators.spans import touched_spans
+from sshsift.schemas import EVENT_ORDER_TYPE, SETTINGS_SCHEMA
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.commits import CommitLog, UpsertTable
 from sshsift.sources.scratch import materialize
@@ -31,7 +32,7 @@ _HISTORY_SCHEMA = """
 _ALERT_SCHEMA = f"""
     alert_key string, rule_id string, severity string, source_ip string, hostnames array<string>,
     username string, first_seen timestamp, last_seen timestamp, event_count bigint,
-    unique_users array<string>, success {EVENT_ORDER_TYPE}
+    unique_users array<string>, success {EVENT_ORDER_TYPE}, run_settings struct<{SETTINGS_SCHEMA}>
 """
 _COUNTS_SCHEMA = "total_lines bigint, parsed_events bigint, skipped_lines bigint"
 
@@ -60,11 +61,13 @@ class LiveAlerts(LiveJob):
         reach = max(rule.window(self._settings) for rule in self._rules)
         subject = common_subject(self._rules)
         batch = relevant_events(batch, self._rules)
-        self._history.add(batch, batch_id)
-        history = self._history.near(batch, reach)
+        spans = touched_spans(batch, reach)
+        self._history.add(batch, batch_id, spans)
+        history = self._history.read(spans)
         arrived = history.where(F.col("batch_id") == batch_id)
         nearby = materialize(events_near(history, arrived, subject, reach), "nearby-events")
         found = outline_alerts(nearby, self._settings, self._rules)
+        found = found.select("*", self._settings.as_column())
         known = self.result.current(matching=arrived.select("source_ip"))
         stored = known.select(*ALERT, _weakness().alias("stored"))
         stronger = found.join(stored, list(ALERT), "left").where(

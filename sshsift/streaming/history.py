@@ -1,48 +1,55 @@
 """The past rows of a stream, kept as a table so that late rows can be put in their context."""
 
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sshsift.functions.times import DAY, micros, time_bucket
-from sshsift.sources.filesystem import glob
-from sshsift.sources.tables import empty_table
+from sshsift.functions.times import dates_in, utc_date, within
+from sshsift.operators.spans import Spans
+from sshsift.sources.dated import DatedTable
 
 
 class History:
-    """Rows with an `event_time`, in folders by UTC day and batch.
+    """Rows with an `event_time` and their `batch_id`, by UTC date and in order of time.
 
     This takes the place of per-key stream state, which would grow without end and would have to
-    hold a hot key's whole past in one task.
+    hold a hot key's whole past in one task. Once the stream has moved on from a date, that date's
+    many small files are rewritten as few; `condense` may shrink its rows on that occasion.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._path = path
-        self._schema = StructType.fromDDL(f"{schema}, instant bigint, day bigint, batch_id bigint")
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Stores a batch. One that is repeated after a stop overwrites its own folders."""
-        labels = {"instant": micros(), "day": time_bucket(DAY), "batch_id": F.lit(batch_id)}
-        rows = batch.withColumns(labels).select(*self._schema.names)
-        writer = rows.hint("rebalance", "day").write.partitionBy("day", "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
-
-    def near(self, batch: DataFrame, reach: int) -> DataFrame:
-        """At least the stored rows within `reach` of the batch's times, each with its `batch_id`.
-
-        Only the days that the batch touches are listed and read, however long the history is.
-        """
-        per_day = batch.groupBy(time_bucket(DAY)).agg(F.min(micros()), F.max(micros()))
-        spans = [(first - reach, last + reach) for _, first, last in per_day.collect()]
-
-        def is_touched(folder: str) -> bool:
-            day = int(folder.rpartition("=")[2])
-            return any(start // DAY <= day <= end // DAY for start, end in spans)
-
-        folders = list(filter(is_touched, glob(self._spark, f"{self._path}/day=*")))
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        starts, ends = zip(*spans)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*folders).where(F.col("instant").between(min(starts), max(ends)))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._table = DatedTable(spark, path, f"{schema}, batch_id bigint, day date", ["event_time"])
+        self._condense = condense
+        self._next_batch_id: int | None = None
+
+    def add(self, batch: DataFrame, batch_id: int, spans: Spans) -> None:
+        """Stores a batch that lies within the spans, in place of what a stopped attempt left."""
+        dates = dates_in(spans)
+        is_sure_to_be_new, self._next_batch_id = batch_id == self._next_batch_id, None
+        if not is_sure_to_be_new:
+            self._withdraw(batch_id, dates)
+        if dates:
+            closed = {*dates[:-1], *(day - timedelta(days=1) for day in dates if day > date.min)}
+            self._table.rewrite(self._table.fragmented(closed), self._condense)
+        labels = {"batch_id": F.lit(batch_id).cast("long"), "day": utc_date()}
+        self._table.append(batch.withColumns(labels))
+        self._next_batch_id = batch_id + 1
+
+    def read(self, spans: Spans | None = None) -> DataFrame:
+        """The rows within the spans, by default all. Only the files of their dates are listed."""
+        if spans is None:
+            return self._table.read()
+        return self._table.read(dates_in(spans)).where(within(F.col("event_time"), spans))
+
+    def _withdraw(self, batch_id: int, dates: Sequence[date]) -> None:
+        is_left_over = F.col("batch_id") == batch_id
+        days = self._table.read(dates).where(is_left_over).select("day").distinct().collect()
+        self._table.rewrite([day for (day,) in days], lambda rows: rows.where(~is_left_over))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.ingest.logins import BLANK, classify_lines, parsed_events, skipped_lines
+from sshsift.operators.spans import touched_spans
 from sshsift.schemas import EVENT_CONTENT_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from sshsift.sources.commits import CommitLog
 from sshsift.sources.scratch import materialize
@@ -39,14 +40,14 @@ class LiveIngest(LiveJob):
 class LiveDistinctEvents(LiveJob):
     """Appends each event of a stream once, however far apart its copies arrive.
 
-    Copies have the same time, so a batch is checked only against the digests of its own days.
+    Copies have the same time, so a batch is checked only against the digests of its own hours.
     Unlike `dropDuplicates`, this keeps no ever-growing state, and a flood of copies collapses
     before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, CommitLog(spark, f"{path}/events", EVENT_CONTENT_SCHEMA))
-        self._digests = History(spark, f"{path}/digests", "digest binary")
+        self._digests = History(spark, f"{path}/digests", "event_time timestamp, digest binary")
 
     def plan(self, events: DataFrame) -> DataFrame:
         return events.select(*self.result.schema.names)
@@ -55,9 +56,10 @@ class LiveDistinctEvents(LiveJob):
         content = F.to_json(F.struct(F.unix_micros("event_time"), *batch.columns[1:]))
         distinct = batch.distinct().withColumn("digest", F.unhex(F.sha2(content, 256)))
         arrived = materialize(distinct, "distinct-events")
-        seen = self._digests.near(arrived, 0).where(F.col("batch_id") < batch_id)
+        spans = touched_spans(arrived)
+        self._digests.add(arrived, batch_id, spans)
+        seen = self._digests.read(spans).where(F.col("batch_id") < batch_id)
         new = arrived.join(seen.select("digest").distinct(), "digest", "left_anti")
-        self._digests.add(arrived, batch_id)
         self.result.commit(new.drop("digest"), batch_id)
 
     def events(self) -> DataFrame:

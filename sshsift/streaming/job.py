@@ -12,8 +12,6 @@ from sshsift.sources.scratch import scratch_scope
 class LiveJob(ABC):
     """A streaming plan whose batches are merged into a `result` table."""
 
-    output_mode = "append"
-
     def __init__(self, path: str, result: CommitLog):
         self.path = path
         self.result = result
@@ -34,8 +32,7 @@ class LiveJob(ABC):
         """Starts the job. Keywords go to `DataStreamWriter.trigger`."""
         writer = (
             self.plan(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._merge_once)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -45,9 +42,6 @@ class LiveJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def _merge_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.result.has_commit(batch_id):
-            # The stream's own state only moves on when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(self.result.spark):
-            self.merge(batch, batch_id)
+        if not self.result.has_commit(batch_id):
+            with scratch_scope(self.result.spark):
+                self.merge(batch, batch_id)

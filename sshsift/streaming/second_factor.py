@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.functions.events import is_success
-from sshsift.functions.times import micros
+from sshsift.functions.times import micros, within
 from sshsift.operators.as_of import count_covering
 from sshsift.operators.joins import events_near
+from sshsift.operators.spans import touched_spans
 from sshsift.schemas import POSITION
 from sshsift.sources.commits import UpsertTable
 from sshsift.sources.scratch import materialize
@@ -29,7 +30,8 @@ class LiveLoginsWithoutMfa(LiveJob):
 
     def __init__(self, spark: SparkSession, path: str, tolerance: int = MFA_TOLERANCE):
         keys = ["username", *POSITION]
-        super().__init__(path, UpsertTable(spark, f"{path}/unmatched", keys, _LOGIN_SCHEMA))
+        table = UpsertTable(spark, f"{path}/unmatched", keys, _LOGIN_SCHEMA, order=["event_time"])
+        super().__init__(path, table)
         self._tolerance = tolerance
         self._history = History(spark, f"{path}/history", f"{_LOGIN_SCHEMA}, is_login boolean")
 
@@ -43,13 +45,14 @@ class LiveLoginsWithoutMfa(LiveJob):
         return logins.unionByName(approvals, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.add(batch, batch_id)
-        history = self._history.near(batch, self._tolerance)
+        spans = touched_spans(batch, self._tolerance)
+        self._history.add(batch, batch_id, spans)
+        history = self._history.read(spans)
         arrived = history.where(F.col("batch_id") == batch_id)
         is_login, login = F.col("is_login"), self.result.schema.names
         new = arrived.where(is_login).select(*login, F.lit(True).alias("is_new"))
         approvals = arrived.where(~is_login)
-        listed = self.result.current(matching=approvals.select("username"))
+        listed = self.result.current(approvals.select("username"), within(F.col("event_time"), spans))
         listed = events_near(listed, approvals, ["username"], self._tolerance)
         to_judge = new.unionByName(listed.withColumn("is_new", F.lit(False)))
         judged = count_covering(

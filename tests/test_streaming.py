@@ -1,20 +1,25 @@
 """Live jobs across stops and late rows. test_jobs_match_sql.py covers undisturbed streams."""
 
+from contextlib import contextmanager
 from functools import partial
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sshsift.detection.catalog import BRUTE_FORCE, PASSWORD_SPRAY, SUCCESS_AFTER_FAILURES
 from sshsift.plans import LOG_YEAR
+from sshsift.sources.commits import UpsertTable
 from sshsift.sources.replay import read_feed, replay_table
 from sshsift.streaming import __main__ as live_cli
 from sshsift.streaming.activity import LiveHostRates, LiveSourceSpells
 from sshsift.streaming.alerts import LiveAlerts, LiveLogAlerts
+from sshsift.streaming.history import History
 from sshsift.streaming.ingest import LiveDistinctEvents, LiveIngest
 from sshsift.streaming.second_factor import LiveLoginsWithoutMfa
-from tests.builders import TICK, arrow_table, at, failure, failures, success, values
+from tests.builders import TICK, arrow_table, at, events_of, failure, failures, success, values
 from tests.comparison import assert_same_rows, expected_result
 from tests.stops import stopping_at
 
@@ -22,6 +27,14 @@ from tests.stops import stopping_at
 LIVE_JOBS = {
     "stream_ingest": (partial(LiveIngest, assumed_year=LOG_YEAR), "events", "log_lines"),
     "stream_logs_to_alerts": (partial(LiveLogAlerts, assumed_year=LOG_YEAR), "alerts", "log_lines"),
+    **{
+        f"stream_{name}": (partial(LiveAlerts, rules=[rule]), "alerts", "auth_events")
+        for name, rule in [
+            ("brute_force", BRUTE_FORCE),
+            ("password_spray", PASSWORD_SPRAY),
+            ("success_after_failures", SUCCESS_AFTER_FAILURES),
+        ]
+    },
     "stream_distinct_events": (LiveDistinctEvents, "events", "auth_events"),
     "stream_host_failure_rates": (LiveHostRates, "rates", "auth_events"),
     "stream_source_activity": (LiveSourceSpells, "spells", "auth_events"),
@@ -56,8 +69,10 @@ def test_nothing_is_lost_or_doubled_by_stops(spark, awkward_tables, tmp_path, na
     job.drain(*streams)
 
     assert job.result.commit_ids() == [0, 1, 2]
-    expected = expected_result(name, awkward_tables)
-    assert_same_rows(getattr(job, reader)().select(*expected.column_names).toArrow(), expected)
+    expected, result = expected_result(name, awkward_tables), getattr(job, reader)()
+    if reader == "alerts":
+        result = result.selectExpr("*", "hostnames[0] AS hostname", "size(unique_users) AS user_count")
+    assert_same_rows(result.select(*expected.column_names).toArrow(), expected)
 
 
 def test_late_failures_raise_and_then_revise_the_critical_alert(spark, tmp_path):
@@ -91,12 +106,54 @@ def test_a_late_approval_withdraws_the_logins_that_it_covers(spark, tmp_path):
     assert values(job.logins(), "event_time") == [(at(2 + TICK),)]
 
 
-def test_a_watermark_is_optional_and_drops_only_what_is_older(spark, tmp_path):
-    feed = Feed(spark, tmp_path)
-    job = LiveHostRates(spark, str(tmp_path / "job"), forget_after="1 hour")
-    job.drain(feed.send(*failures(0, 600)))
-    job.drain(feed.send(*failures(1, 601)))
-    assert values(job.rates(), "window_start", "failures") == [(at(0), 1), (at(600), 2)]
+def hourly_batches(spark, hours: int):
+    """Five failures in every hour, and from the third hour on one more that is hours late."""
+    for hour in range(hours):
+        late = [failure(0, source_port=hour)] if hour > 1 else []
+        yield events_of(spark, [*failures(*range(60 * hour, 60 * hour + 5)), *late])
+
+
+@contextmanager
+def sizes_read(table: type, method: str):
+    """Notes the rows and the files behind each result of a table's reading method."""
+    read, sizes = getattr(table, method), []
+
+    def measured(*arguments):
+        rows = read(*arguments)
+        sizes.append((rows.count(), len(rows.inputFiles())))
+        return rows
+
+    with patch.object(table, method, measured):
+        yield sizes
+
+
+def test_a_batch_reads_no_more_history_as_the_stream_grows_older(spark, tmp_path):
+    job = LiveDistinctEvents(spark, str(tmp_path))
+    with sizes_read(History, "read") as sizes:
+        for batch_id, batch in enumerate(hourly_batches(spark, 18)):
+            job.merge(job.plan(batch), batch_id)
+    # The batch's own hour, and the one instant of the late rows.
+    assert [rows for rows, _ in sizes[2:]] == [5 + hour for hour in range(2, 18)]
+    # The first date is over after 15 hours, and its files are then compacted.
+    assert [files for _, files in sizes[14:]] == [15, 3, 5, 7]
+    assert job.events().count() == 18 * 5 + 16
+
+
+def test_a_batch_loads_only_the_spells_that_it_can_change(spark, tmp_path):
+    job = LiveSourceSpells(spark, str(tmp_path))
+    with sizes_read(UpsertTable, "current") as sizes:
+        for batch_id, batch in enumerate(hourly_batches(spark, 6)):
+            job.merge(batch, batch_id)
+    assert [rows for rows, _ in sizes] == [0, 0, 1, 1, 1, 1]
+    assert values(job.spells(), "first_seen", "failures")[:2] == [(at(0), 9), (at(60), 5)]
+
+
+def test_rates_count_events_of_any_age_without_state(spark, tmp_path):
+    job = LiveHostRates(spark, str(tmp_path))
+    for batch_id in range(11):
+        job.merge(events_of(spark, failures(0, 1, 1440 * (batch_id + 1))), batch_id)
+    assert values(job.rates(), "window_start", "failures")[:2] == [(at(0), 22), (at(1440), 1)]
+    assert spark.read.parquet(f"{tmp_path}/rates/rows/day={at(0).date()}").count() == 3
 
 
 def test_bad_lines_are_quarantined_and_counted(spark, tmp_path):
