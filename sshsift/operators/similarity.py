@@ -4,6 +4,9 @@ Equal sets are first folded into one. The rest meet by prefix filtering (Xiao et
 Similarity Joins for Near Duplicate Detection", 2008): with every set ordered from its rarest item
 to its commonest, two similar sets must share one of their first few items. So the items that
 nearly every set holds bring no candidates together.
+
+Where the vocabulary is small, even a set's rarest items are common. Such sets meet on `covering`
+signatures instead, which stand for many items at once. Neither way misses a pair.
 """
 
 import math
@@ -13,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sshsift.operators.covering import covering_signatures
 from sshsift.operators.graphs import connected_components, links_within
 from sshsift.operators.joins import skew_join
 from sshsift.operators.ordered import find_hot_groups, with_row_number
@@ -20,7 +24,9 @@ from sshsift.sources.scratch import materialize
 
 # Sets are compared as arrays of about this many items at most; larger ones go in shards.
 SHARD_ITEMS = 20_000
-# Up to this many sets with a common prefix item are simply all candidates for each other.
+# An item that is among the first of more sets than this is too common to meet on.
+RARE = 40
+# Up to this many sets with a common key are simply all candidates for each other.
 CROWD = 200
 
 
@@ -37,6 +43,7 @@ class SimilarSets:
         threshold: Fraction,
         min_size: int = 1,
         shard_items: int = SHARD_ITEMS,
+        rare: int = RARE,
     ):
         self._threshold = threshold
         distinct = materialize(memberships.toDF("owner", "item").distinct(), "memberships")
@@ -44,17 +51,21 @@ class SimilarSets:
         self._items = materialize(_rank_items(distinct, self.owners), "ranked-items")
         (largest,) = self.owners.agg(F.max("size")).first()
         self._shards = math.ceil((largest or 1) / shard_items)
+        self._keys = self._meeting_keys(distinct, rare)
+
+    def candidates(self) -> DataFrame:
+        """The pairs (set_a, set_b) that `pairs` compares item by item."""
+        return self._candidates((self._keys, self._keys))
 
     def pairs(self) -> DataFrame:
         """Every pair at or over the threshold: (owner_a, owner_b, shared, similarity), a < b."""
-        prefixes = self._prefixes()
         with_itself = self.owners.where(F.col("owner") == F.col("set_id")).select(
             F.col("set_id").alias("set_a"),
             F.col("set_id").alias("set_b"),
             F.col("size").alias("shared"),
             F.lit(1.0).alias("similarity"),
         )
-        pairs = self._verify(self._candidates((prefixes, prefixes))).unionByName(with_itself)
+        pairs = self._verify(self.candidates()).unionByName(with_itself)
         for side in "ab":
             owners = self.owners.select("owner", "set_id").toDF(side, f"set_{side}")
             pairs = skew_join(pairs, owners, [f"set_{side}"])
@@ -69,19 +80,19 @@ class SimilarSets:
         """(owner, size, cluster): the least owner that chains of similar sets lead to.
 
         A large cluster has quadratically many similar pairs but needs few of them. So where more
-        than `crowd` sets share a prefix item, each is first compared with one leader only. Those
-        that are then in the item's largest cluster need not meet each other; all others still do.
+        than `crowd` sets share a key, each is first compared with one leader only. Those that are
+        then in the key's largest cluster need not meet each other; all others still do.
         """
-        prefixes = self._prefixes()
-        crowded = prefixes.groupBy("item").count().where(F.col("count") > crowd)
+        keys = self._keys
+        crowded = keys.groupBy("key").count().where(F.col("count") > crowd)
         if crowded.isEmpty():
-            links = self._links(self._candidates((prefixes, prefixes)))
+            links = self._links(self.candidates())
         else:
-            crowds = skew_join(prefixes, crowded, ["item"], "left_semi")
-            with_leaders = links_within(crowds, ["item"], "set_id").toDF("set_a", "set_b")
+            crowds = skew_join(keys, crowded, ["key"], "left_semi")
+            with_leaders = links_within(crowds, ["key"], "set_id").toDF("set_a", "set_b")
             early = connected_components(self._links(with_leaders.distinct()))
-            outsiders = _outside_largest_clusters(_with_cluster(prefixes, early))
-            candidates = self._candidates((outsiders, prefixes), (prefixes, outsiders))
+            outsiders = _outside_largest_clusters(_with_cluster(keys, early))
+            candidates = self._candidates((outsiders, keys), (keys, outsiders))
             links = self._links(candidates).union(early)
         clustered = _with_cluster(self.owners, connected_components(links))
         return clustered.select("owner", "size", "cluster")
@@ -92,23 +103,44 @@ class SimilarSets:
     def _reaches(self, shared: Column, either: Column) -> Column:
         return shared * self._threshold.denominator >= either * self._threshold.numerator
 
-    def _prefixes(self) -> DataFrame:
-        """The items that can be the rarest one that their set shares with a similar set."""
-        return self._items.where(self._reaches(F.col("remaining"), F.col("size")))
+    def _meeting_keys(self, memberships: DataFrame, rare: int) -> DataFrame:
+        """Keys such that similar sets share one, `as_smaller` in one and `as_larger` in the other.
+
+        A set's prefix is the items that can be the rarest that it shares with a similar set. The
+        smaller set must be able to match one of its own size, which shortens its prefix further.
+        If the rarest shared item is not rare, then both sets get signatures.
+        """
+        remaining, size = F.col("remaining"), F.col("size")
+        prefixes = self._items.where(self._reaches(remaining, size)).select(
+            "set_id",
+            size,
+            remaining,
+            F.xxhash64("item").alias("key"),
+            self._reaches(remaining, 2 * size - remaining).alias("as_smaller"),
+            F.lit(True).alias("as_larger"),
+        )
+        common = prefixes.where("as_smaller").groupBy("key").count().where(F.col("count") > rare)
+        if common.isEmpty():
+            return prefixes
+        plain = skew_join(prefixes, common, ["key"]).select("set_id", "size").distinct()
+        items = memberships.select(F.col("owner").alias("set_id"), F.xxhash64("item").alias("item"))
+        items = materialize(skew_join(items, plain, ["set_id"]), "common-sets")
+        signatures = covering_signatures(items, self._threshold)
+        signatures = signatures.withColumns({"remaining": size, "as_smaller": F.lit(True)})
+        on_rare_items = skew_join(prefixes, common, ["key"], "left_anti")
+        return materialize(on_rare_items.unionByName(signatures), "meeting-keys")
 
     def _candidates(self, *sides: tuple[DataFrame, DataFrame]) -> DataFrame:
-        """Pairs with a common prefix item and enough items from there on to be similar.
+        """Pairs with a common key and enough items from there on to be similar.
 
-        Each pair of sides gives the prefixes of the smaller sets and of the larger ones. The
-        smaller set must be able to match one of its own size, which shortens its prefix further.
+        Each pair of sides gives the keys of the smaller sets and of the larger ones.
         """
-        remaining, columns = F.col("remaining"), ("item", "set_id", "size", "remaining")
-        is_early = self._reaches(remaining, 2 * F.col("size") - remaining)
+        columns = ("key", "set_id", "size", "remaining")
         meetings = (
             skew_join(
-                small.where(is_early).select(*columns).toDF("item", "set_a", "size_a", "rest_a"),
-                large.select(*columns).toDF("item", "set_b", "size_b", "rest_b"),
-                ["item"],
+                small.where("as_smaller").select(*columns).toDF("key", "set_a", "size_a", "rest_a"),
+                large.where("as_larger").select(*columns).toDF("key", "set_b", "size_b", "rest_b"),
+                ["key"],
             )
             for small, large in sides
         )
@@ -173,14 +205,14 @@ def _rank_items(memberships: DataFrame, owners: DataFrame) -> DataFrame:
     ).select("set_id", "size", "item", "remaining")
 
 
-def _outside_largest_clusters(prefixes: DataFrame) -> DataFrame:
+def _outside_largest_clusters(keys: DataFrame) -> DataFrame:
     largest = (
-        prefixes.groupBy("item", "cluster")
+        keys.groupBy("key", "cluster")
         .count()
-        .groupBy("item")
+        .groupBy("key")
         .agg(F.max(F.struct("count", "cluster"))["cluster"].alias("cluster"))
     )
-    return skew_join(prefixes, largest, ["item", "cluster"], "left_anti")
+    return skew_join(keys, largest, ["key", "cluster"], "left_anti")
 
 
 def _with_cluster(rows: DataFrame, components: DataFrame) -> DataFrame:

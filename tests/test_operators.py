@@ -139,7 +139,7 @@ def test_similar_sets_misses_no_pair_and_no_link(spark, limit):
     }
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     frame = spark.createDataFrame(rows + rows[:50], "owner int, item int")
-    similar = SimilarSets(frame, Fraction(3, 5), min_size=4, shard_items=limit)
+    similar = SimilarSets(frame, Fraction(3, 5), min_size=4, shard_items=limit, rare=limit)
 
     eligible = [owner for owner in sets if len(sets[owner]) >= 4]
     pairs = [
@@ -154,3 +154,23 @@ def test_similar_sets_misses_no_pair_and_no_link(spark, limit):
         keep, drop = sorted((cluster[a], cluster[b]))
         cluster = {owner: keep if old == drop else old for owner, old in cluster.items()}
     assert values(similar.clusters(crowd=limit), "owner", "cluster") == list(cluster.items())
+
+
+def test_a_small_vocabulary_brings_few_candidates_together(spark):
+    dice = random.Random(1)
+    rows = [(owner, item) for owner in range(2000) for item in dice.sample(range(60), 12)]
+    similar = SimilarSets(spark.createDataFrame(rows, "owner int, item int"), Fraction(3, 5))
+    # Of the two million pairs, over a third share one of their rarest items.
+    assert similar.candidates().count() < 20_000
+
+
+def test_signatures_find_the_pairs_at_the_threshold_between_all_sizes(spark):
+    dice, sets = random.Random(2), []
+    for shared in range(3, 120, 3):
+        for own in (0, shared // 3, shared // 2):
+            items = dice.sample(range(1000), shared * 5 // 3)
+            sets += [set(items[: shared + own]), set(items[own:])]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    similar = SimilarSets(spark.createDataFrame(rows, "owner int, item int"), Fraction(3, 5), rare=0)
+    expected = [(owner, owner + 1, 0.6) for owner in range(0, len(sets), 2)]
+    assert values(similar.pairs(), "owner_a", "owner_b", "similarity") == expected
