@@ -12,8 +12,10 @@ from sshsift.sources.scratch import materialize
 from sshsift.triage.context import with_account_state
 
 HABITS = ("hour", "host", "network", "method")
-# Bits of surprise for a login to an account that the directory has as out of use.
+# Bits of surprise for a login to an account that the directory has as out of use, or lacks.
 STATE_SURPRISE = {"dormant": 4.0, "disabled": 8.0}
+UNLISTED_SURPRISE = 2.0
+_DAILY_VALUE = ["habit", "value", "day"]
 
 
 def score_logins(
@@ -27,8 +29,8 @@ def score_logins(
 
     With n earlier logins over d different values, a value seen c times surprises by
     log2((n + d) / (c + d)) bits; for a new value that is the Witten-Bell estimate. Something new
-    thus weighs heavily on an account of fixed habits, little on one that roams, and not at all on
-    one without history.
+    thus weighs heavily on an account of fixed habits, and little on one that roams. An account
+    without history is measured against the habits of the whole fleet instead.
     """
     login = (*POSITION, "event_time", "username", "hostname", "source_ip", "auth_method")
     successes = events.where(is_success()).select(*login)
@@ -47,7 +49,7 @@ def score_logins(
     traits = logins.unpivot([*POSITION, "username", "day"], list(HABITS), "habit", "value")
     names = [f"{habit}_surprise" for habit in HABITS]
     surprises = (
-        skew_join(traits, _daily_surprise(traits), ["username", "habit", "value", "day"])
+        skew_join(traits, _own_or_fleet_surprise(traits), ["username", *_DAILY_VALUE])
         .groupBy(*POSITION)
         .agg(
             F.max("earlier_logins").alias("earlier_logins"),
@@ -59,7 +61,8 @@ def score_logins(
     )
     state = F.col("account_state")
     state_surprise = F.coalesce(
-        *(F.when(state == name, bits) for name, bits in STATE_SURPRISE.items()), F.lit(0.0)
+        *(F.when(state == name, bits) for name, bits in STATE_SURPRISE.items()),
+        F.when(F.col("in_directory"), 0.0).otherwise(UNLISTED_SURPRISE),
     )
     parts = {**dict(zip(HABITS, map(F.col, names))), "account_state": state_surprise}
     largest = F.greatest(*parts.values())
@@ -70,6 +73,7 @@ def score_logins(
         .select(
             *login,
             "net_zone",
+            "in_directory",
             "account_state",
             "privileged",
             "earlier_logins",
@@ -80,9 +84,15 @@ def score_logins(
     )
 
 
-def _daily_surprise(traits: DataFrame) -> DataFrame:
+def _own_or_fleet_surprise(traits: DataFrame) -> DataFrame:
+    own = _daily_surprise(traits, ["username", "habit"])
+    fleet = _daily_surprise(traits, ["habit"]).select(*_DAILY_VALUE, F.col("surprise").alias("fleet"))
+    surprise = F.when(F.col("earlier_logins") > 0, F.col("surprise")).otherwise(F.col("fleet"))
+    return skew_join(own, fleet, _DAILY_VALUE).withColumn("surprise", surprise)
+
+
+def _daily_surprise(traits: DataFrame, habit: list[str]) -> DataFrame:
     """The surprise of each value on each day that it occurs. Windows see one row per day."""
-    habit = ["username", "habit"]
 
     def before(name: str, keys: list[str]) -> Column:
         return F.sum(name).over(Window.partitionBy(*keys).orderBy("day")) - F.col(name)

@@ -91,10 +91,11 @@ def test_login_scores_single_out_planted_takeovers(spark):
 def test_login_scores_follow_from_earlier_days_and_the_directory(spark, either_way):
     events = [success(0)] * 7 + [success(1440, hostname="db")] * 2 + [failure(9), success(2880)]
     change = {"change_id": 1, "username": "kim", "valid_from": at(2880), "account_state": "dormant"}
+    joined = {"change_id": 0, "username": "kim", "valid_from": at(0)}
     scores = habits.score_logins(
         events_of(spark, events),
         table(spark, "network_ranges"),
-        table(spark, "account_history", [change]),
+        table(spark, "account_history", [joined, change]),
     )
     assert values(scores, "earlier_logins", "score", "main_reason") == [
         *[(0, 0, None)] * 7,
@@ -103,6 +104,27 @@ def test_login_scores_follow_from_earlier_days_and_the_directory(spark, either_w
     ]
 
 
+def test_a_first_login_is_measured_against_the_fleet(spark):
+    today = [
+        success(1440),
+        success(1440, username="listed"),
+        success(1440, username="stranger", source_ip="192.0.2.5"),
+        success(1440, username="unlisted"),
+    ]
+    listed = [{"username": name, "valid_from": at(0)} for name in ("kim", "listed", "stranger")]
+    scores = habits.score_logins(
+        events_of(spark, [*[success(0)] * 15, *today]),
+        table(spark, "network_ranges"),
+        table(spark, "account_history", listed),
+    )
+    assert values(scores.where("line_number > 15"), "username", "score", "main_reason") == [
+        ("kim", 0, None),
+        ("listed", 0, None),
+        ("stranger", 4, "network"),
+        ("unlisted", 2, "account_state"),
+    ]
+
+
 def test_templates_recover_the_formats_behind_made_up_lines(spark):
     names = ["ana", "ben", "cyd", "dee", "eli", "svc42"]
     texts = ["# rotated", "# rotated", "  ", "", failure(0)["raw"]]
