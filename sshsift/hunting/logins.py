@@ -64,12 +64,12 @@ def successes_after_foreign_failures(
 
 def first_logins_from_new_sources(events: DataFrame, history: int = WEEK) -> DataFrame:
     """An account's first success from an address, once the account is `history` old."""
-    pair = ["username", "source_ip"]
+    pair, at = ["username", "source_ip"], [f"first.{name}" for name in POSITION]
     firsts = materialize(
         events.where(is_success())
         .groupBy(*pair)
         .agg(F.min(F.struct(*EVENT_ORDER, "hostname")).alias("first"))
-        .select(*pair, F.col("first.event_time").alias("first_login"), "first.hostname"),
+        .select(*pair, F.col("first.event_time").alias("first_login"), "first.hostname", *at),
         "first-logins",
     )
     login = micros("first_login")
@@ -81,7 +81,7 @@ def first_logins_from_new_sources(events: DataFrame, history: int = WEEK) -> Dat
     )
     new = known.where(login - F.col("known_since") >= history).drop("instant", "known_since")
     prior = (
-        skew_join(events.where(is_failure()), firsts.drop("hostname"), pair)
+        skew_join(events.where(is_failure()), firsts.select(*pair, "first_login"), pair)
         .where(micros() < login)
         .groupBy(*pair)
         .agg(F.count("*").alias("prior_failures"))

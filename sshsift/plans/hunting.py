@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sshsift.hunting import baselines, guessing, logins, wordlists
+from sshsift.hunting import backtest, baselines, guessing, logins, wordlists
+from sshsift.schemas import POSITION
 from sshsift.sources.tables import read_table, read_tables
 
 
@@ -48,7 +49,8 @@ def success_from_other_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_source_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """First logins from an address that is new in an established account's history."""
-    return logins.first_logins_from_new_sources(read_table(spark, data_dir, "auth_events"))
+    events = read_table(spark, data_dir, "auth_events")
+    return logins.first_logins_from_new_sources(events).drop(*POSITION)
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,14 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.impossible_journeys(events, ranges)
 
 
+def detection_gap_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reviewed takeovers each login analytic catches, and at what cost in false alarms."""
+    tables = "auth_events", "host_assets", "network_ranges", "login_reviews"
+    events, hosts, ranges, reviews = read_tables(spark, data_dir, *tables)
+    flagged = backtest.flagged_logins(events, hosts, ranges)
+    return backtest.compare_with_reviews(flagged, events, reviews)
+
+
 def host_failure_spikes(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 12, 15, tzinfo=UTC)
 ) -> DataFrame:

@@ -71,8 +71,9 @@ class TestEmptyTables(SideBySide):
         return str(folder)
 
     @pytest.mark.parametrize("job", JOBS)
-    def test_gives_no_rows_but_for_the_record_of_a_run(self, results, job):
-        assert results[job].result().num_rows == (job in ("run_report", "tuned_run_with_gate"))
+    def test_gives_no_rows_but_for_reports_of_a_fixed_size(self, results, job):
+        fixed_sizes = {"run_report": 1, "tuned_run_with_gate": 1, "detection_gap_backtest": 6}
+        assert results[job].result().num_rows == fixed_sizes.get(job, 0)
 
 
 def test_every_job_states_its_purpose():
