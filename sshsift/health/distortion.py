@@ -20,11 +20,12 @@ def copied_events(events: DataFrame) -> DataFrame:
         .agg(F.min(position).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return (
+    copies = (
         skew_join(events, materialize(repeated, "repeated-events"), EVENT_CONTENT)
         .where(position != F.col("original"))
         .select("source_ip", *POSITION)
     )
+    return materialize(copies, "copied-events")
 
 
 def alerts_under_true_time(

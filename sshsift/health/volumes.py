@@ -25,27 +25,33 @@ _MERGE_GROUPS = 256
 
 def activity_rollup(events: DataFrame) -> DataFrame:
     """Exact login counts and distinct sources and users: per host and day, per day, and in all."""
-    by_method = {
+    counted = {"failures": is_failure()} | {
         f"{method}_successes": is_success() & (F.col("auth_method") == method)
         for method in ("password", "publickey")
     }
+    place, name = ["event_date", "hostname"], ["is_user", "name"]
+    is_source = F.col("is_user") == 0
     grain = (
-        F.when(F.grouping("event_date") == 1, "total")
-        .when(F.grouping("hostname") == 1, "day")
+        F.when(F.col("event_date").isNull(), "total")
+        .when(F.col("hostname").isNull(), "day")
         .otherwise("host_day")
     )
-    measures = {
-        "failures": F.count_if(is_failure()),
-        **{name: F.count_if(condition) for name, condition in by_method.items()},
-        "source_count": F.count_distinct("source_ip"),
-        "user_count": F.count_distinct("username"),
-        "failure_share": F.count_if(is_failure()) / F.count("*"),
-    }
+    # Events are counted per source and per user first, and only those counts are rolled up.
+    per_name = (
+        events.select("*", F.posexplode(F.array("source_ip", "username")).alias(*name))
+        .groupBy(utc_date().cast("string").alias("event_date"), "hostname", *name)
+        .agg(*(F.count_if(condition).alias(total) for total, condition in counted.items()))
+        .groupingSets([[*place, *name], ["event_date", *name], name], *place, *name)
+        .agg(*(F.sum(total).alias(total) for total in counted))
+    )
     return (
-        events.withColumn("event_date", utc_date())
-        .rollup("event_date", "hostname")
-        .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))
-        .select("grain", F.col("event_date").cast("string"), "hostname", *measures)
+        per_name.groupBy(grain.alias("grain"), *place)
+        .agg(
+            *(F.sum(F.when(is_source, F.col(total))).alias(total) for total in counted),
+            F.count_if(is_source).alias("source_count"),
+            F.count_if(~is_source).alias("user_count"),
+        )
+        .withColumn("failure_share", F.col("failures") / sum(map(F.col, counted)))
         .fillna("")
     )
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sshsift.detection.matching import suspect_logins
 from sshsift.functions.events import is_success
-from sshsift.functions.times import HOUR, micros, time_bucket
+from sshsift.functions.times import HOUR, micros, time_bucket, within
 from sshsift.operators.joins import rows_with_match, skew_join
 from sshsift.operators.ordered import first_rows
+from sshsift.operators.spans import touched_spans
 from sshsift.schemas import POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
@@ -28,25 +29,28 @@ def reachable_logins(
     """The successes that chains of any length reach from a critical alert, with their `hops`.
 
     A login leads on to the logins that come from its host's address, go to another host and
-    follow within `max_wait`. The search is breadth-first and never lists these links.
+    follow within `max_wait`. The search is breadth-first and never lists these links. The
+    logins are stored in order of time, and each step reads only those just after its frontier.
     """
     addresses = _host_addresses(host_assets)
 
-    def prepared(logins: DataFrame, label: str) -> DataFrame:
+    def prepared(logins: DataFrame) -> DataFrame:
         times = (micros().alias("instant"), time_bucket(max_wait).alias("bucket"))
-        timed = logins.select(*_LOGIN, *times)
-        return materialize(skew_join(timed, addresses, ["hostname"], "left"), label)
+        return skew_join(logins.select(*_LOGIN, *times), addresses, ["hostname"], "left")
 
     fleet_addresses = addresses.select(F.col("host_ip").alias("source_ip")).distinct()
     internal = skew_join(events.where(is_success()), fleet_addresses, ["source_ip"], "left_semi")
-    candidates = prepared(internal, "internal-logins")
+    by_time = prepared(internal).hint("rebalance", "bucket").sortWithinPartitions("event_time")
+    candidates = materialize(by_time, "internal-logins")
 
     hops = 0
-    frontier = prepared(suspect_logins(events, settings), "seeds").withColumn("hops", F.lit(hops))
-    reached = frontier
-    while not frontier.isEmpty():
+    seeds = prepared(suspect_logins(events, settings)).withColumn("hops", F.lit(hops))
+    reached = frontier = materialize(seeds, "seeds")
+    while spans := touched_spans(frontier):
         hops += 1
-        found = _led_to(frontier, candidates, max_wait).join(reached, list(POSITION), "left_anti")
+        in_reach = within(F.col("event_time"), [(first, last + max_wait) for first, last in spans])
+        found = _led_to(frontier, candidates.where(in_reach), max_wait)
+        found = found.join(reached.where(in_reach), list(POSITION), "left_anti")
         frontier = materialize(found.withColumn("hops", F.lit(hops)), "frontier")
         reached = reached.unionByName(frontier)
         if hops % _STEPS_PER_PLAN == 0:

@@ -22,6 +22,7 @@ from sshsift.operators.ordered import (
     HotGroups,
     find_hot_groups,
     running_sum,
+    with_row_number,
     with_running_in_chunks,
 )
 from sshsift.sources.scratch import materialize
@@ -102,6 +103,28 @@ def with_peak_ends(
     return _count_per_key(events, keys, counts).withColumns(columns).drop(*counts)
 
 
+def peak_members(
+    events: DataFrame, keys: Sequence[str], width: int, order: Sequence[str]
+) -> DataFrame:
+    """The events of each key's fullest window, with window_end, window_count and member_number."""
+    hot, busiest = find_hot_groups(events, keys), {Trailing(width): 1}
+    end, whole_key = micros("window_end"), Window.partitionBy(*keys)
+    members = (
+        with_peak_ends(hot.exclude(events).repartition(*keys), keys, busiest)
+        .select(*events.columns, F.col("peak_ends")[0].alias("window_end"))
+        .where(micros().between(end - width, end))
+        .withColumn("window_count", F.count("*").over(whole_key))
+        .withColumn("member_number", F.row_number().over(whole_key.orderBy(*order)).cast("long"))
+    )
+    if not hot.hashes:
+        return members
+    peaks = materialize(peak_windows(hot.select(events), keys, busiest, hot), "peaks")
+    spread = window_members(hot.select(events), peaks, keys, width).select(
+        *events.columns, "window_end", F.col("event_count").alias("window_count")
+    )
+    return members.unionByName(with_row_number(spread, keys, order, "member_number", hot))
+
+
 def window_members(
     events: DataFrame, windows: DataFrame, keys: Sequence[str], width: int
 ) -> DataFrame:

@@ -8,12 +8,11 @@ from sshsift.detection.catalog import BRUTE_FORCE, PASSWORD_SPRAY, SUCCESS_AFTER
 from sshsift.detection.lookback import pair_with_preceding_failures
 from sshsift.detection.tuning import compare_profiles
 from sshsift.functions.events import is_failure, sole_element
-from sshsift.operators.ordered import with_row_number
 from sshsift.operators.rollup import roll_up
-from sshsift.operators.windows import Trailing, peak_windows, window_members, with_trailing_counts
+from sshsift.operators.windows import Trailing, peak_members, with_trailing_counts
 from sshsift.schemas import ALERT_FIELDS, EVENT_ORDER, POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
-from sshsift.sources.scratch import materialize, new_folder
+from sshsift.sources.scratch import new_folder
 from sshsift.sources.tables import read_table, write_table
 
 _ADDRESS = ["source_ip"]
@@ -121,12 +120,7 @@ def peak_window(
 ) -> DataFrame:
     """The failures in each address's busiest brute-force window, whether or not it alerts."""
     failures = _failures(spark, data_dir).select(*_FAILURE)
-    width = BRUTE_FORCE.window(settings)
-    peaks = materialize(peak_windows(failures, _ADDRESS, {Trailing(width): 1}), "peaks")
-    members = window_members(failures, peaks, _ADDRESS, width).select(
-        *_FAILURE, "window_end", F.col("event_count").alias("window_count")
-    )
-    return with_row_number(members, _ADDRESS, EVENT_ORDER, "member_number")
+    return peak_members(failures, _ADDRESS, BRUTE_FORCE.window(settings), EVENT_ORDER)
 
 
 def _failures(spark: SparkSession, data_dir: str) -> DataFrame:

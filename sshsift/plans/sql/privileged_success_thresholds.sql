@@ -7,11 +7,12 @@ WITH retries AS (
 )
 SELECT
     privileged, threshold::INT AS threshold,
-    count(DISTINCT (hostname, source_ip, username)) AS alerts, count(DISTINCT username) AS accounts
+    count(DISTINCT (hostname, source_ip, username)) FILTER (failures >= threshold) AS alerts,
+    count(DISTINCT username) FILTER (failures >= threshold) AS accounts
 FROM (
     SELECT
         *,
-        unnest(generate_series(1, least(failures, 10))) AS threshold,
+        unnest(generate_series(1, 10)) AS threshold,
         coalesce((
             SELECT privileged FROM account_history h
             WHERE h.username = r.username AND valid_from <= event_time

@@ -115,9 +115,9 @@ def success_alerts_by_threshold(
         .groupBy("privileged", *IDENTITY)
         .agg(F.max(recent).alias("recent_failures"))
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
-        .where(recent >= F.col("threshold"))
+        .withColumn("alerted", F.when(recent >= F.col("threshold"), F.col("username")))
         .groupBy("privileged", "threshold")
-        .agg(F.count("*").alias("alerts"), F.count_distinct("username").alias("accounts"))
+        .agg(F.count("alerted").alias("alerts"), F.count_distinct("alerted").alias("accounts"))
     )
 
 

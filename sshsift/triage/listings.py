@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.detection.matching import find_hits
-from sshsift.functions.times import FOREVER, micros
+from sshsift.functions.times import DAY, FOREVER, floor_div, micros, time_bucket
 from sshsift.operators.as_of import as_of, count_covering
 from sshsift.operators.joins import skew_join
 from sshsift.operators.networks import containing_ranges
@@ -84,9 +84,8 @@ def listed_sources(events: DataFrame, threat_indicators: DataFrame) -> DataFrame
         .withColumnsRenamed({"first_seen": "first_match", "last_seen": "last_match"})
     )
     # A listing matched if the address's last event before its end is not before its start.
-    applicable = skew_join(listed.select("source_ip", "cidr").distinct(), listings, ["cidr"])
     with_last_event = as_of(
-        applicable.withColumn("instant", F.col("end") - 1),
+        _listings_on_active_days(listed, listings).withColumn("instant", F.col("end") - 1),
         listed.select("source_ip", "cidr", "instant", "event_time"),
         ["source_ip", "cidr"],
         {"last_event": running_max(F.col("event_time"))},
@@ -117,6 +116,14 @@ def with_active_listings(events: DataFrame, threat_indicators: DataFrame) -> Dat
     return per_range.groupBy(*events.columns).agg(F.sum("active_listings").alias("active_listings"))
 
 
+def _listings_on_active_days(listed: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each address with the listings of its ranges that hold on a day on which it was active."""
+    activity = listed.select("source_ip", "cidr", time_bucket(DAY).alias("day")).distinct()
+    holds = F.col("day").between(time_bucket(DAY, "listed_at"), floor_div(F.col("end") - 1, DAY))
+    listing_days = skew_join(listings, activity.select("cidr", "day").distinct(), ["cidr"])
+    return skew_join(activity, listing_days.where(holds), ["cidr", "day"]).drop("day").distinct()
+
+
 def _end(time: str) -> Column:
     return F.coalesce(micros(time), F.lit(FOREVER))
 

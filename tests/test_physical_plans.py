@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they scale."""
 
 import re
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from sshsift import parse_events
 from sshsift.detection.alerts import raise_alerts
 from sshsift.detection.matching import find_hits
+from sshsift.investigation import movement
 from sshsift.operators.joins import skew_join
-from sshsift.plans import detection
+from sshsift.plans import detection, health
 from sshsift.sources.tables import read_table
-from tests.builders import session_settings
+from sshsift.stores import ingested
+from sshsift.triage import listings
+from tests.builders import at, failures, session_settings, success
 
 
 def plan(frame: DataFrame, capsys, mode: str = "simple") -> str:
@@ -53,3 +57,44 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, capsys):
         totals = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
         totals.collect()
     assert "SortMergeJoin(skew=true)" in plan(totals, capsys)
+
+
+def test_peak_windows_take_one_scan_one_shuffle_and_no_join(spark, awkward_tables, capsys):
+    text = plan(detection.peak_window(spark, awkward_tables), capsys)
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Join")) == (1, 1, 0)
+
+
+def test_volumes_are_aggregated_before_they_are_rolled_up(spark, awkward_tables, capsys):
+    _, before_expanding = plan(health.auth_activity_rollup(spark, awkward_tables), capsys).split("Expand")
+    assert before_expanding.count("Exchange") == before_expanding.count("FileScan") == 1
+
+
+def test_the_content_of_files_taken_earlier_is_not_read_again(spark, awkward_tables, tmp_path, capsys):
+    uploads = read_table(spark, awkward_tables, "log_files")
+    with patch.object(ingested, "materialize", wraps=ingested.materialize) as stored:
+        for _ in range(2):
+            ingested.IngestedEvents(spark, str(tmp_path)).take(uploads)
+    plans = [plan(call.args[0], capsys, "formatted") for call in stored.call_args_list]
+    assert "file_bytes" not in plans[0] and "GreaterThanOrEqual(collected_at" in plans[1]
+    assert "PushedFilters: [IsNull(collected_at)" in plans[-1]
+
+
+def test_a_hop_looks_only_at_the_logins_just_after_its_frontier(run_job):
+    hosts = [{"hostname": "node-1", "host_ip": "10.9.0.1"}]
+    daily = [success(1440 * day + 5, source_ip="10.9.0.1", hostname="db") for day in range(20)]
+    events = [*failures(0, 0, 0), success(0), *daily]
+    with patch.object(movement, "rows_with_match", wraps=movement.rows_with_match) as join:
+        run_job("lateral_movement", auth_events=events, host_assets=hosts)
+    assert [call.args[0].count() for call in join.call_args_list] == [1, 1]
+
+
+def test_an_address_meets_only_the_listings_of_its_own_days(run_job):
+    events = [success(1440 * day, source_ip=f"10.0.0.{day}") for day in range(20)]
+    daily = [
+        {"indicator_id": day, "cidr": "10.0.0.0/8", "feed": "a"}
+        | {"listed_at": at(1440 * day), "expires_at": at(1440 * day + 60)}
+        for day in range(20)
+    ]
+    with patch.object(listings, "as_of", wraps=listings.as_of) as lookup:
+        run_job("reputation_matches", auth_events=events, threat_indicators=daily)
+    assert [call.args[0].count() for call in lookup.call_args_list] == [20, 20]
