@@ -31,7 +31,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def counted_pairs(
     owners: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (owner, value) pairs in order, and how often each occurs. Values have 32 bits."""
+    """The distinct (owner, value) pairs in order, with their counts. Values have 32 bits."""
     packed = np.sort(owners.astype(np.int64) << 32 | values.astype(np.int64))
     starts = run_starts(packed)
     distinct = packed[starts]
@@ -39,7 +39,7 @@ def counted_pairs(
 
 
 def slices_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Consecutive slices whose sizes add up to the budget at most; a larger element stands alone."""
+    """Consecutive slices whose sizes stay within the budget; a larger element stands alone."""
     offsets = offsets_of(sizes)
     start = 0
     while start < len(sizes):

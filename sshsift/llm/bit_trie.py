@@ -65,7 +65,8 @@ def linked_groups(keys: np.ndarray, starts: np.ndarray, budget: int) -> np.ndarr
             stretches[1:] = np.cumsum(groups[1:] != groups[:-1])
 
         widths = last - first
-        wide, narrow = np.where(widths[0] >= widths[1], pairs, pairs[::-1])[:, is_open & ~are_leaves]
+        wider_first = np.where(widths[0] >= widths[1], pairs, pairs[::-1])
+        wide, narrow = wider_first[:, is_open & ~are_leaves]
         if len(wide):
             pending.append(np.block([[tries.left[wide], tries.right[wide]], [narrow, narrow]]))
     return groups
@@ -73,7 +74,7 @@ def linked_groups(keys: np.ndarray, starts: np.ndarray, budget: int) -> np.ndarr
 
 def _united(groups: np.ndarray, links: np.ndarray) -> np.ndarray:
     """Merges the groups at the two ends of each link; a group is named by its least member."""
-    while len((ends := groups[links[:, groups[links[0]] != groups[links[1]]]])[0]):
+    while not np.array_equal(*(ends := groups[links])):
         np.minimum.at(groups, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(shortened := groups[groups], groups):
             groups = shortened

@@ -91,7 +91,8 @@ class Bm25Index:
             postings = np.maximum(postings, np.searchsorted(self._posting_keys, wanted))
             is_on_pivot = self._posting_keys.take(postings, mode="clip") == wanted
             is_on_pivot &= pivot < no_pivot
-            scores = np.add.reduceat(self._impacts.take(postings, mode="clip") * is_on_pivot, starts)
+            impacts = self._impacts.take(postings, mode="clip")
+            scores = np.add.reduceat(impacts * is_on_pivot, starts)
             is_hit = scores >= threshold - _SLACK
             yield cells[starts][is_hit], pivots[is_hit], scores[is_hit]
 

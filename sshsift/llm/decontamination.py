@@ -73,7 +73,7 @@ class LeakFinder:
         return {"leaks": found}
 
     def _retrieve(self, words: Sequences) -> dict[tuple[int, int], list[tuple[int, float]]]:
-        """Per text and retrieved item, the first word and the score of each passage that found it."""
+        """Per text and retrieved item, the start and score of each passage that found it."""
         counts = np.maximum(1, -(-words.lengths // _STRIDE) - 1)
         first_passages, text_of = offsets_of(counts), owners_of(counts)
         terms = self._index.terms_of(words.values)

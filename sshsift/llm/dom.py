@@ -5,11 +5,11 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# HTML elements that start a new block of text, that show no text of their own, and that never close.
+# HTML elements that start a new block of text, that show no text, and that never close.
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre
-    search section summary table td th tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
+    pre search section summary table td th tr ul""".split()
 )
 _UNSEEN = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg

@@ -75,7 +75,8 @@ def _in_pairs_of_runs(leaves: DataFrame, run_length: int, budget: int) -> DataFr
     numbered = with_row_number(materialize(leaves, "crowded"), ["unit"], ["fingerprint"], "run")
     runs = materialize(numbered.withColumn("run", F.expr(f"(run - 1) div {run_length}")), "runs")
     fixed_bits = runs.groupBy("unit", "run").agg(
-        F.bit_and("fingerprint").alias("ones"), F.bitwise_not(F.bit_or("fingerprint")).alias("zeros")
+        F.bit_and("fingerprint").alias("ones"),
+        F.bitwise_not(F.bit_or("fingerprint")).alias("zeros"),
     )
     differing = F.expr("bit_count(a.ones & b.zeros | a.zeros & b.ones)")
     memberships = (

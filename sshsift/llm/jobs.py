@@ -77,11 +77,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without the menus, adverts and comments around it."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, train_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus, at the SOURCE_WEIGHTS, takes from each document."""
+    """The words that each document gives to a mix at SOURCE_WEIGHTS, as large as the corpus."""
     return plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
 
 

@@ -120,7 +120,7 @@ def train_language_filters(
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Adds `lang_pred`, and as `score` the share of the whole text's n-grams that are typical of it.
+    """Adds `lang_pred`, and as `score` the share of all the text's n-grams that are typical of it.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
     learned. A tie goes to the language with more training documents, then to the first by name.

@@ -35,7 +35,7 @@ def train_extractor(
 ) -> TreeCrf:
     """Learns from a sample of at most `sample_pages` distinct pages, starting from a prior.
 
-    `label` names a column with each page's true main text, its blocks parted by empty lines. Without
+    `label` names a column with the true main text, its blocks parted by empty lines. Without
     it, the labels are the authors' own: pages that declare their article with <article> or <main>
     are labelled by that markup. Each page is also shown with all such markup ignored, which teaches
     the model to do without it. Pages without a label are passed over; if all are, the prior stands.

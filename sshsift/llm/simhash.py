@@ -82,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 
 
 def _with_keepers(docs: DataFrame, simhash: SimHash) -> DataFrame:
-    """(document, fingerprint, keeper). Copies are merged by aggregation before anything is linked."""
+    """(document, fingerprint, keeper). Copies are merged before anything is linked."""
     fingerprint = text_function(docs.sparkSession, simhash.fingerprints, "fingerprint long")
     keyed = with_fields(docs.select(document_key().alias("document"), "text"), fingerprint("text"))
     prints = materialize(keyed.drop("text"), "fingerprints")

@@ -1,4 +1,4 @@
-"""What the corpus jobs compute, in plain DuckDB SQL where SQL can say it. The tests compare them."""
+"""What the corpus jobs compute, in plain DuckDB SQL where SQL can say it."""
 
 REPEATED_LINE_REMOVAL_SQL = r"""
 WITH lines AS (

@@ -25,7 +25,9 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark):
     filters = train_language_filters(frame(spark, "documents", training))
     mostly_eastern = f"{prose(50, 60_000)} {prose(51, 90_000, 'east')}"
     texts = [None, "", "12 + 34!", prose(52, 5, "south").upper(), mostly_eastern, "ξένη γλώσσα"]
-    found = values(identify_languages(documents(spark, texts), filters), "doc_id", "lang_pred", "score")
+    found = values(
+        identify_languages(documents(spark, texts), filters), "doc_id", "lang_pred", "score"
+    )
     assert found[:3] == [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0)]
     assert [language for _, language, _ in found[3:5]] == ["south", "east"]
     assert found[4][2] == pytest.approx(0.6, abs=0.05)

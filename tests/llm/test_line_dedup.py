@@ -24,7 +24,9 @@ def test_the_job_matches_its_sql(spark, sample, tmp_path, table):
         chance = random.Random(3)
         stems = ["É" * 18, "é" * 18, "😀" * 18, "K" * 17, "\N{KELVIN SIGN}" * 17, "k" * 17, ""]
         pads = ["", " ", "\r", "\x0b\t", "\N{NO-BREAK SPACE}"]
-        lines = [f"{a}{stem}{n}{b}" for stem in stems for n in (1, 22, 333) for a in pads for b in pads]
+        lines = [
+            f"{a}{stem}{n}{b}" for stem in stems for n in (1, 22, 333) for a in pads for b in pads
+        ]
         texts = ["\n".join(chance.choices(lines, k=n % 7)) for n in range(60)]
         documents(spark, [*texts, None, "\n"]).write.parquet(f"{folder}/documents.parquet")
     with duckdb.connect() as connection:

@@ -72,7 +72,8 @@ def test_layouts_that_the_model_has_never_seen(extract, layout):
 
 def test_text_is_decoded_once_and_its_spacing_tidied(extract):
     page = """<article><header><h1> R&amp;D </h1></header><script>a = "</p>";</script><!-- note -->
-        <p>un<b>broken</b>\n\t&amp;lt; &#x1F600;<br>next <a href=x>link</a> and on<style>p{}</style>"""
+        <p>un<b>broken</b>\n\t&amp;lt; &#x1F600;<br>next <a href=x>link</a> and on
+        <style>p{}</style>"""
     assert extract(page) == "R&D\n\nunbroken &lt; 😀 next link and on"
 
 
@@ -105,7 +106,9 @@ def test_null_empty_huge_deep_and_repeated_pages(spark):
     lines = [f"line {n}." for n in range(30_000)]
     huge, deep = "<article><p>" + "<p>".join(lines), "<div>" * 5000 + f"<main>{BLURB}"
     htmls = [None, "", f"<nav>{LINKS}</nav>", huge, deep]
-    pages = frame(spark, "pages", [*((n, None, page) for n, page in enumerate(htmls)), (4, "", deep)])
+    pages = frame(
+        spark, "pages", [*((n, None, page) for n, page in enumerate(htmls)), (4, "", deep)]
+    )
     texts = [text for _, text in values(extract_main_text(pages, PRIOR), "page_id", "text")]
     assert texts == ["", "", "", "\n\n".join(lines), *[f"{prose(4, 40)}."] * 2]
 

@@ -27,7 +27,9 @@ def test_seats_go_to_the_highest_quotients():
     chance = random.Random(0)
     for seats in range(300):
         votes, caps = chance.choices(range(6), k=5), chance.choices(range(120), k=5)
-        quotients = [(-Fraction(v, 2 * k + 1), n) for n, v in enumerate(votes) for k in range(caps[n])]
+        quotients = [
+            (-Fraction(v, 2 * k + 1), n) for n, v in enumerate(votes) for k in range(caps[n])
+        ]
         won = Counter(n for quotient, n in sorted(quotients)[:seats] if quotient)
         assert sainte_lague(votes, seats, caps) == [won[n] for n in range(5)]
 
@@ -47,9 +49,13 @@ def test_each_shard_and_block_has_its_size_and_words_repeat_evenly(spark):
     assert len(quotas) == 30 and all(abs(q["blocks"] - shares[q["source"]]) < 1 for q in quotas)
 
     spans = records(mix.texts(docs))
-    blocks = Counter((s["shard"], s["source"], s["block"]) for s in spans for _ in s["text"].split())
+    blocks = Counter(
+        (s["shard"], s["source"], s["block"]) for s in spans for _ in s["text"].split()
+    )
     assert set(blocks.values()) == {10}
-    assert Counter(key[:2] for key in blocks) == {(q["shard"], q["source"]): q["blocks"] for q in quotas}
+    assert Counter(key[:2] for key in blocks) == {
+        (q["shard"], q["source"]): q["blocks"] for q in quotas
+    }
     uses = Counter(word for span in spans for word in span["text"].split())
     assert Counter((word[0], times) for word, times in uses.items()) == {
         ("a", 3): 500,
@@ -85,7 +91,11 @@ def test_null_sources_come_last_and_wordless_texts_are_never_taken(spark):
 
 def test_the_sample_comes_within_a_percent_of_every_target(spark, sample):
     sources = source_mix(spark, sample).groupBy("source", "source_size", "target")
-    found = records(sources.agg(F.sum("taken").alias("taken"), F.expr("max(taken / size) AS epochs")))
-    assert sum(row["target"] for row in found) == pytest.approx(sum(r["source_size"] for r in found))
+    found = records(
+        sources.agg(F.sum("taken").alias("taken"), F.expr("max(taken / size) AS epochs"))
+    )
+    assert sum(row["target"] for row in found) == pytest.approx(
+        sum(r["source_size"] for r in found)
+    )
     assert all(row["taken"] == pytest.approx(row["target"], rel=0.01) for row in found)
     assert all(row["epochs"] <= 3 for row in found)

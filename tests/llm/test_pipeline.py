@@ -16,7 +16,9 @@ ITEM = prose(101, 30)
 
 @pytest.fixture
 def tables(spark, tmp_path) -> str:
-    frame(spark, "benchmark", [(1, ITEM), (None, None)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, "benchmark", [(1, ITEM), (None, None)]).write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 

@@ -46,7 +46,9 @@ def test_without_ratings_all_texts_are_graded_alike(spark):
 
 
 def test_held_out_documents_of_the_sample_are_kept_if_they_are_sound(spark, sample):
-    labelled = quality_grades(spark, sample).join(read_corpus_table(spark, sample, "labels"), "doc_id")
+    labelled = quality_grades(spark, sample).join(
+        read_corpus_table(spark, sample, "labels"), "doc_id"
+    )
     held_out = records(labelled.where("held_out"))
     assert np.mean([row["keep"] for row in held_out if row["quality"] == 1]) > 0.97
     assert np.mean([row["keep"] for row in held_out if row["quality"] == 0]) < 0.15

@@ -45,7 +45,9 @@ def clustered_keys(seed: int, count: int) -> list[int]:
     chance, keys = random.Random(seed), [0, 2**64 - 1, 2**63]
     while len(keys) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6)))
-        keys.append(chance.choice(keys) ^ flips if chance.random() < 0.9 else chance.getrandbits(64))
+        keys.append(
+            chance.choice(keys) ^ flips if chance.random() < 0.9 else chance.getrandbits(64)
+        )
     return sorted(set(keys))
 
 

@@ -67,7 +67,9 @@ def test_empty_tables_bad_bytes_and_clashing_columns(spark, name):
 
     crowded = operator(docs.select("*", *(F.lit("own").alias(name) for name in CLASHING)))
     as_bytes = {"text": F.col("text").cast("binary")}
-    assert values(crowded.withColumns(as_bytes), *plain.columns) == values(plain.withColumns(as_bytes))
+    assert values(crowded.withColumns(as_bytes), *plain.columns) == values(
+        plain.withColumns(as_bytes)
+    )
     if name != "mixing":
         others = [f"`{name}`" for name in CLASHING if name.lower() not in plain.columns]
         assert set(values(crowded, *others)) == {("own",) * len(others)}

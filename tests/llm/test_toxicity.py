@@ -68,7 +68,9 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample, tmp_path):
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in scored)
     truth = dict(values(labels, "doc_id", "toxic"))
     flagged = [
-        np.mean([r["predicted"] for r in scored if r["held_out"] and truth.get(r["doc_id"]) == label])
+        np.mean(
+            [r["predicted"] for r in scored if r["held_out"] and truth.get(r["doc_id"]) == label]
+        )
         for label in (0, 1)
     ]
     assert flagged[0] < 0.03 and flagged[1] > 0.6
