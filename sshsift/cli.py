@@ -65,7 +65,7 @@ def run_job(
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("sshsift", description=__doc__)
-    parser.add_argument("input", help="a log file or folder, else a glob; on any store that Spark reads")
+    parser.add_argument("input", help="a log file, folder or glob, on any store that Spark reads")
     parser.add_argument("--version", action="version", version=f"sshsift {sshsift.__version__}")
     parser.add_argument("--year", type=int, help="the year of syslog times (default: this year)")
     parser.add_argument("--fail-on-alert", action="store_true", help="exit with 1 on any alert")

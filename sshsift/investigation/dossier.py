@@ -63,8 +63,9 @@ def write_dossiers(
     entries = materialize(entries, "timeline-entries")
     numbered = with_row_number(entries, ["alert_key"], EVENT_ORDER, "entry_number")
     timeline = write_table(numbered, f"{output}/timeline")
+    kind = F.col("kind")
     counts = entries.groupBy("alert_key").agg(
-        *(F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
+        *(F.count_if(kind.isin(kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
         F.count("*").alias("timeline_entries"),
     )
     cases = (

@@ -29,7 +29,9 @@ _SSH_DAEMONS = ("sshd", "sshd-session")
 RECORD_FORMS = (
     RecordForm("session_opened", _SSH_DAEMONS, rf"\Q{SESSION_PREFIX}\Eopened for user {_USER}"),
     RecordForm("session_closed", _SSH_DAEMONS, rf"\Q{SESSION_PREFIX}\Eclosed for user {_USER}"),
-    RecordForm("cron_run", ("CRON",), rf"pam_unix\(cron:session\): session opened for user {_USER}"),
+    RecordForm(
+        "cron_run", ("CRON",), rf"pam_unix\(cron:session\): session opened for user {_USER}"
+    ),
     RecordForm("sudo", ("sudo",), f"{_USER} : "),
     RecordForm("su", ("su",), rf"(?:FAILED SU )?\(to {_NAME}\) {_USER}"),
     RecordForm("new_key", ("keywatch",), rf"\({_USER}\) added key"),

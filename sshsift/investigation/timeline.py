@@ -63,8 +63,8 @@ def _aftermath(activity: DataFrame, logins: DataFrame, after_session: int) -> Da
     # Time buckets keep a short watch away from distant records; a long one would fill too many.
     is_short = end - start <= WEEK
     near = interval_join(activity, watches.where(is_short), _ACCOUNT, start, end, 6 * HOUR)
-    far = skew_join(activity, watches.where(~is_short), _ACCOUNT).where(micros().between(start, end))
-    return near.unionByName(far)
+    far = skew_join(activity, watches.where(~is_short), _ACCOUNT)
+    return near.unionByName(far.where(micros().between(start, end)))
 
 
 def _with_session_end(logins: DataFrame, activity: DataFrame) -> DataFrame:

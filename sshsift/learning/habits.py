@@ -86,7 +86,8 @@ def score_logins(
 
 def _own_or_fleet_surprise(traits: DataFrame) -> DataFrame:
     own = _daily_surprise(traits, ["username", "habit"])
-    fleet = _daily_surprise(traits, ["habit"]).select(*_DAILY_VALUE, F.col("surprise").alias("fleet"))
+    fleet = _daily_surprise(traits, ["habit"])
+    fleet = fleet.select(*_DAILY_VALUE, F.col("surprise").alias("fleet"))
     surprise = F.when(F.col("earlier_logins") > 0, F.col("surprise")).otherwise(F.col("fleet"))
     return skew_join(own, fleet, _DAILY_VALUE).withColumn("surprise", surprise)
 

@@ -1,7 +1,7 @@
 """Signatures of many items at once, of which two similar sets are certain to share one.
 
 Similar sets differ in few items. Deal all items into parts by hash, so many that in some part the
-two sets differ in fewer than b items, and give each item a code of b bits. Fewer than b codes cannot
+two sets differ in fewer than b items, and give each item a code of b bits. So few codes cannot
 span all b dimensions, so some non-zero mask has an even overlap with every one of them. The items
 whose overlap with that mask is odd, half of the part, are then the same in both sets (Pagh,
 "Locality-sensitive Hashing without False Negatives", 2016). Unrelated sets almost never agree on
@@ -31,9 +31,12 @@ def covering_signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
     ]
     size = F.col("size")
     could_match = size * threshold.denominator >= F.col("least") * threshold.numerator
-    in_schemes = items.select("*", F.inline(F.array(*schemes))).where(could_match & (size <= F.col("most")))
+    in_schemes = items.select("*", F.inline(F.array(*schemes)))
+    in_schemes = in_schemes.where(could_match & (size <= F.col("most")))
     owner = ["set_id", "size", "parts", "bits", "least"]
-    dealt = in_schemes.select(*owner, F.pmod(F.shiftright("item", 8), "parts").alias("part"), "item")
+    # The lowest bits of an item's hash are its code, and the others choose its part.
+    part = F.pmod(F.shiftright("item", 8), "parts")
+    dealt = in_schemes.select(*owner, part.alias("part"), "item")
     # Two sets may agree on a part by both having nothing in it.
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     blanks = in_schemes.select(*owner).distinct().select(*owner, every_part)
@@ -53,7 +56,7 @@ def covering_signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _schemes_for(sizes: list[int], threshold: Fraction) -> Iterator[dict[str, int]]:
-    """The schemes that the ascending sizes need, each with the `least` and `most` that it serves."""
+    """The schemes for the ascending sizes, each with the `least` and `most` that it serves."""
     most_differing = 2 * (1 - threshold) / (1 + threshold)
     for parts, bits in _ladder():
         served = [size for size in sizes if size * most_differing < parts * bits]

@@ -76,10 +76,10 @@ def run_detection(
     assumed_year: int | None = None,
 ) -> Run:
     """Detects over a log file, a glob or a folder tree. The text is read and parsed once."""
-    counts = Observation()
+    observed = Observation()
 
     def classify(lines: DataFrame) -> DataFrame:
-        classified = classify_lines(lines, assumed_year).observe(counts, *line_counts())
+        classified = classify_lines(lines, assumed_year).observe(observed, *line_counts())
         # Skipped lines are only counted, so their text need not be stored.
         return classified.withColumn("raw", F.when(F.col("disposition") == PARSED, F.col("raw")))
 
@@ -87,8 +87,8 @@ def run_detection(
         lines = read_log_lines(spark, input_path, per_line=classify)
     with _failing_as("detection failed"):
         alerts = detect(parsed_events(lines), settings)
-        alert_count = alerts.count()
-    return Run(input_path, datetime.now(UTC), settings, LineCounts(**counts.get), alert_count, alerts)
+        counts, alert_count = LineCounts(**observed.get), alerts.count()
+    return Run(input_path, datetime.now(UTC), settings, counts, alert_count, alerts)
 
 
 def read_run_record(spark: SparkSession, output: str) -> DataFrame:

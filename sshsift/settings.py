@@ -26,8 +26,9 @@ class DetectionSettings:
 
     def as_column(self) -> Column:
         """The struct `run_settings`, by which a stored alert shows what it was raised under."""
-        values = (F.lit(min(value, _LARGEST_INT)).alias(name) for name, value in asdict(self).items())
-        return F.struct(*values).alias("run_settings")
+        values = {name: min(value, _LARGEST_INT) for name, value in asdict(self).items()}
+        fields = (F.lit(value).alias(name) for name, value in values.items())
+        return F.struct(*fields).alias("run_settings")
 
 
 DEFAULT_SETTINGS = DetectionSettings()

@@ -90,7 +90,9 @@ class UpsertTable(CommitLog):
                 changes.withColumn("commit_id", F.lit(commit_id))
             )
             changes = self._newest(versions).drop("commit_id")
-        self.commit(changes.sortWithinPartitions(*self._order) if self._order else changes, commit_id)
+        if self._order:
+            changes = changes.sortWithinPartitions(*self._order)
+        self.commit(changes, commit_id)
 
     def current(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a table of some of the key columns.

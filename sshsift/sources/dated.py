@@ -79,7 +79,8 @@ class DatedTable:
         def is_fragmented(day: date) -> bool:
             file_system, folder = locate(self._spark, self._folder(day))
             content = file_system.getContentSummary(folder)
-            return content.getFileCount() > max(_MANY_FILES, content.getLength() / _SMALL_FILE_BYTES)
+            warranted = content.getLength() / _SMALL_FILE_BYTES
+            return content.getFileCount() > max(_MANY_FILES, warranted)
 
         return [day for day in dates if self._exists(self._folder(day)) and is_fragmented(day)]
 

@@ -56,7 +56,9 @@ def scan_files(spark: SparkSession, path: str, file_format: str) -> FileScan:
         return spark.read.format(file_format).options(**_READ_OPTIONS, **options).load(paths)
 
     def located(rows: DataFrame, uri: Column) -> DataFrame:
-        return rows.withColumns({"file_uri": uri, "split_start": F.col("_metadata.file_block_start")})
+        return rows.withColumns(
+            {"file_uri": uri, "split_start": F.col("_metadata.file_block_start")}
+        )
 
     visible = read([root.toString() for root in roots], {})
     scans = [located(visible, F.col("_metadata.file_path"))]

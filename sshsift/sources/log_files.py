@@ -51,7 +51,7 @@ def read_log_lines(
 
 
 def read_whole_logs(spark: SparkSession, path: str) -> DataFrame:
-    """(source_file, file_bytes) for every file that `read_log_lines` would read, up to 2 GB each."""
+    """(source_file, file_bytes) for each file that `read_log_lines` would read, up to 2 GB."""
     scan, with_log_names = _scan_logs(spark, path, "binaryFile")
     files = scan.rows.select(scan.name_of_file().alias("source_file"), "content")
     listed = spark.createDataFrame([(name,) for name in scan.names], "source_file string")

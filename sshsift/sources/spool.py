@@ -19,7 +19,7 @@ _FILE_NAME = r"^log=(\w+)\.(\d+)/"
 
 
 def spool_lines(lines: DataFrame, folder: str, segment_lines: int | None = SEGMENT_LINES) -> None:
-    """Writes a table of numbered lines as UTF-8 text files; without `segment_lines`, one per log."""
+    """Writes numbered lines as UTF-8 text files; without `segment_lines`, one per log."""
     segment = floor_div(F.col("line_number"), segment_lines) if segment_lines else F.lit(0)
     in_order = (
         lines.withColumn("log", _folder_name(segment))
@@ -43,7 +43,8 @@ def is_spool(spark: SparkSession, path: str) -> bool:
     folder = manifest.getParent()
     if not (file_system.isDirectory(folder) and file_system.exists(manifest)):
         return False
-    return {entry.getPath().getName() for entry in file_system.listStatus(folder)} == {LOGS, _MANIFEST}
+    names = {entry.getPath().getName() for entry in file_system.listStatus(folder)}
+    return names == {LOGS, _MANIFEST}
 
 
 def with_spooled_names(files: DataFrame, folder: str) -> DataFrame:

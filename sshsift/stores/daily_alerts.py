@@ -20,7 +20,7 @@ _LEDGER_SCHEMA = f"run_date date, events bigint, digest bigint, {_SETTINGS}"
 
 
 class DailyAlerts:
-    """Alerts partitioned by `run_date`, and a ledger of the events and settings behind each date."""
+    """Alerts by `run_date`, and a ledger of the events and settings behind each date."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -34,7 +34,7 @@ class DailyAlerts:
         dates_per_job: int = 31,
         rerun: Sequence[date] = (),
     ) -> list[date]:
-        """Runs and returns the dates that are new, have other events or settings, or are in `rerun`.
+        """Runs and returns the dates whose events or settings are new, and those in `rerun`.
 
         A date that has no events any more, such as an expired one, otherwise keeps its alerts.
         """

@@ -32,7 +32,8 @@ class EvidenceFolder:
 
         A file that cannot be read fails the run with its name, before any manifest is written.
         """
-        logs = read_whole_logs(self._spark, logs_path).withColumn("sha256", F.sha2("file_bytes", 256))
+        logs = read_whole_logs(self._spark, logs_path)
+        logs = logs.withColumn("sha256", F.sha2("file_bytes", 256))
         lines = F.regexp_count(F.decode("file_bytes", "ISO-8859-1"), F.lit(r"\r\n?|\n|[^\r\n]\z"))
         cases = citations.groupBy("source_file").agg(F.count_distinct("alert_key").alias("cases"))
         earlier = self._manifests.read().select(*_VERSION, "copy_path").dropna().distinct()

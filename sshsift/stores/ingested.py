@@ -41,7 +41,8 @@ class IngestedEvents:
             new = materialize(self._not_taken(uploads), "new-uploads")
             file_count = new.count()
             if file_count:
-                lines = classify_lines(split_uploads(on_all_cores(new, "source_file")), assumed_year)
+                lines = split_uploads(on_all_cores(new, "source_file"))
+                lines = classify_lines(lines, assumed_year)
                 files = new.select("source_file", "readable", "collected_at")
                 self._deliver(files, materialize(lines, "classified-lines"), delivery)
         return file_count
@@ -68,7 +69,8 @@ class IngestedEvents:
     def _not_taken(self, uploads: DataFrame) -> DataFrame:
         was_read, time = F.col("was_read"), F.col("collected_at")
         is_known = F.coalesce(was_read | (time == F.col("last_collected")), F.lit(False))
-        listed = uploads.select("source_file", time).join(self._known_files(), "source_file", "left")
+        names = uploads.select("source_file", time)
+        listed = names.join(self._known_files(), "source_file", "left")
         unknown = materialize(listed.where(~is_known), "unknown-files")
         first, last = unknown.agg(F.min(micros(time)), F.max(micros(time))).first()
         return (

@@ -26,7 +26,8 @@ class History:
         schema: str,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._table = DatedTable(spark, path, f"{schema}, batch_id bigint, day date", ["event_time"])
+        schema = f"{schema}, batch_id bigint, day date"
+        self._table = DatedTable(spark, path, schema, order=["event_time"])
         self._condense = condense
         self._next_batch_id: int | None = None
 

@@ -52,7 +52,8 @@ class LiveLoginsWithoutMfa(LiveJob):
         is_login, login = F.col("is_login"), self.result.schema.names
         new = arrived.where(is_login).select(*login, F.lit(True).alias("is_new"))
         approvals = arrived.where(~is_login)
-        listed = self.result.current(approvals.select("username"), within(F.col("event_time"), spans))
+        is_near = within(F.col("event_time"), spans)
+        listed = self.result.current(approvals.select("username"), is_near)
         listed = events_near(listed, approvals, ["username"], self._tolerance)
         to_judge = new.unionByName(listed.withColumn("is_new", F.lit(False)))
         judged = count_covering(

@@ -75,7 +75,12 @@ def write(folder: Path, seed: int) -> None:
 
 def _admin_lines(dice: _Dice) -> list[dict]:
     forms = ["su[3]: (to root) {}", "su: FAILED SU (to a) {} on tty", "keywatch: ({}) added key"]
-    forms += ["crontab[4]:\t({}) REPLACE (a)", "systemctl: ({}) enabled", "Usermod: {}", "usermod: {}"]
+    forms += [
+        "crontab[4]:\t({}) REPLACE (a)",
+        "systemctl: ({}) enabled",
+        "Usermod: {}",
+        "usermod: {}",
+    ]
     forms += ["useradd: new user: {}", "useradd: new group: {}", "sudo: {}\u00a0: COMMAND=a"]
     messages = (dice.choice(forms).format(dice.choice(USERS)) for _ in range(120))
     texts = [f"{dice.time().isoformat()} {dice.choice(HOSTS)} {message}" for message in messages]

@@ -101,7 +101,9 @@ def test_a_timeline_ends_with_the_logins_own_session_or_not_at_all(run_job):
         texts += [event["raw"] for event in logins]
         texts += [record(time, "sudo: kim : COMMAND=id", host) for time in (month, 2 * month)]
     texts.append(record(month, session_mark("closed"), "closed"))
-    found = run_job("investigation_dossier", "hostname", "privileged_commands", log_lines=log(*texts))
+    found = run_job(
+        "investigation_dossier", "hostname", "privileged_commands", log_lines=log(*texts)
+    )
     assert set(found) == {("closed", 1), ("open", 2)}
 
 
@@ -131,7 +133,9 @@ def test_exactly_the_logs_that_case_files_cite_are_preserved(spark, data_root):
 
 def test_copies_are_exact_and_a_rerun_only_adds(spark, tmp_path):
     def preserve(*cited: str) -> dict[str, dict]:
-        citations = spark.createDataFrame([("case", name) for name in cited], ["alert_key", "source_file"])
+        citations = spark.createDataFrame(
+            [("case", name) for name in cited], ["alert_key", "source_file"]
+        )
         manifest = EvidenceFolder(spark, f"{tmp_path}/evidence").preserve(str(logs), citations)
         return {entry["source_file"]: entry for entry in records(manifest)}
 
@@ -141,7 +145,12 @@ def test_copies_are_exact_and_a_rerun_only_adds(spark, tmp_path):
     logs = tmp_path / "logs[1]"
     (logs / "_old").mkdir(parents=True)
     # The corrupt bytes are made up for the test.
-    contents = {"_old/.a:1.log": b"a\r\n\xff", "b.gz": b"\xef\xbb\xbfb\n", "c": b"c\n", "empty": b""}
+    contents = {
+        "_old/.a:1.log": b"a\r\n\xff",
+        "b.gz": b"\xef\xbb\xbfb\n",
+        "c": b"c\n",
+        "empty": b"",
+    }
     for name, data in contents.items():
         (logs / name).write_bytes(data)
     first = preserve("_old/.a:1.log", "b.gz")

@@ -10,7 +10,9 @@ DAY = 1440
 def test_a_second_address_phrase_marks_a_line_as_forged(run_job):
     endings = ["", " from 10.0.0.2 port 2 from 10.0.0.3 port 3", " from 10.0.0.2 port x"]
     attempt = "sshd: Failed password for a from 10.0.0.1 port 1"
-    found = run_job("forged_address_lines", log_lines=log(*(record(0, attempt + e) for e in endings)))
+    found = run_job(
+        "forged_address_lines", log_lines=log(*(record(0, attempt + e) for e in endings))
+    )
     assert found == [("auth.log", 2, "node-1", "10.0.0.1", "10.0.0.3", 3)]
 
 
@@ -31,7 +33,9 @@ def test_a_silence_is_longer_than_a_day(run_job):
 def test_a_clock_is_off_by_more_than_a_minute(run_job):
     delays = {"a": [-1 - TICK, 9], "b": [1 + TICK, 9], "c": [-5, -1, 0], "d": [1, 9, 9]}
     events = [failure(0, hostname=h, received_at=at(d)) for h, own in delays.items() for d in own]
-    found = run_job("host_clock_drift", "hostname", "clock_state", auth_events=[*events, failure(0)])
+    found = run_job(
+        "host_clock_drift", "hostname", "clock_state", auth_events=[*events, failure(0)]
+    )
     assert found == [("a", "ahead"), ("b", "behind"), ("c", "ok"), ("d", "ok")]
 
 
@@ -46,13 +50,22 @@ def test_copies_can_make_or_inflate_an_alert(run_job):
     bursts = {"10.1.0.1": [0, 1, 2, 3, 3], "10.1.0.2": [0, 1, 2, 3, 4, 4], "10.1.0.3": range(5)}
     events = [event for ip, times in bursts.items() for event in failures(*times, source_ip=ip)]
     found = run_job("alerts_without_copies", auth_events=events)
-    assert [row[1:] for row in found] == [(5, None, "suppressed"), (6, 5, "changed"), (5, 5, "kept")]
+    assert [row[1:] for row in found] == [
+        (5, None, "suppressed"),
+        (6, 5, "changed"),
+        (5, 5, "kept"),
+    ]
 
 
 def test_a_wrong_clock_can_hide_an_alert(run_job):
-    events = [*failures(0, 0, 0, received_at=at(0)), *failures(60, 60, hostname="fast", received_at=at(0))]
+    events = [
+        *failures(0, 0, 0, received_at=at(0)),
+        *failures(60, 60, hostname="fast", received_at=at(0)),
+    ]
     events += failures(*[60] * 5, hostname="fast", source_ip="10.1.0.1")
-    assert run_job("clock_corrected_alerts", auth_events=events) == [("SSH-BF-001 10.0.0.7", None, 5)]
+    assert run_job("clock_corrected_alerts", auth_events=events) == [
+        ("SSH-BF-001 10.0.0.7", None, 5)
+    ]
 
 
 def test_volumes_add_up_across_levels_but_distinct_counts_do_not(run_job):
@@ -106,7 +119,13 @@ def test_precision_rests_on_the_latest_verdicts(run_job):
 
 
 def test_stored_alerts_rank_by_severity_and_then_by_time(run_job):
-    traits = [("High", at(0)), ("low", at(1)), ("critical", None), ("critical", at(9)), (None, at(-1))]
+    traits = [
+        ("High", at(0)),
+        ("low", at(1)),
+        ("critical", None),
+        ("critical", at(9)),
+        (None, at(-1)),
+    ]
     alerts = [
         {"alert_id": n, "run_id": 1, "severity": severity, "first_seen": time}
         for n, (severity, time) in enumerate(traits)

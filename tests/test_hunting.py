@@ -21,7 +21,9 @@ def test_five_quiet_addresses_within_ten_minutes_attack_an_account(run_job):
         *from_each(five[:4], [120] * 4, username="one-is-loud"),
         *failures(*[120] * 5, username="one-is-loud"),
     ]
-    assert run_job("distributed_brute_force", auth_events=events) == [("hit", 5, 1, 5, at(0), at(10))]
+    assert run_job("distributed_brute_force", auth_events=events) == [
+        ("hit", 5, 1, 5, at(0), at(10))
+    ]
 
 
 def test_a_subnet_unites_spellings_of_its_addresses_but_not_its_neighbours(run_job):
@@ -92,7 +94,9 @@ def test_only_recent_failures_from_elsewhere_count_against_a_success(run_job):
         success(10 + TICK),
     ]
     columns = "event_time", "other_failures", "other_sources", "first_failure"
-    assert run_job("success_from_other_address", *columns, auth_events=events) == [(at(10), 3, 2, at(0))]
+    assert run_job("success_from_other_address", *columns, auth_events=events) == [
+        (at(10), 3, 2, at(0))
+    ]
 
 
 def test_a_source_is_new_once_the_account_is_a_week_old(run_job):
@@ -132,7 +136,10 @@ def test_a_spike_needs_five_failures_and_three_deviations(run_job):
 
 
 def test_an_admin_subnet_is_compared_with_its_last_seven_dates(run_job):
-    ranges = [{"cidr": "10.0.0.0/24", "net_zone": "jump"}, {"cidr": "10.0.0.8/29", "net_zone": "vpn"}]
+    ranges = [
+        {"cidr": "10.0.0.0/24", "net_zone": "jump"},
+        {"cidr": "10.0.0.8/29", "net_zone": "vpn"},
+    ]
     reached = {0: "ab", 1: "ab", 8: "abc", 16: "abcd"}
     events = [success(day * DAY, username=name) for day, names in reached.items() for name in names]
     events += [failure(DAY, username="a"), success(DAY, username="z", source_ip="10.0.0.8")]
@@ -204,7 +211,10 @@ def test_the_backtest_counts_the_latest_verdict_of_each_success(run_job):
         {"review_id": n, "line_number": line, "verdict": verdict, **same}
         for n, (line, verdict) in enumerate(verdicts)
     ]
-    tables = {"login_reviews": reviews, "host_assets": [{"hostname": "node-1", "host_ip": "10.9.0.1"}]}
+    tables = {
+        "login_reviews": reviews,
+        "host_assets": [{"hostname": "node-1", "host_ip": "10.9.0.1"}],
+    }
     assert run_job("detection_gap_backtest", auth_events=events, **tables) == [
         ("any", 4, 2, 1, 1, 1, 2 / 3),
         ("impossible_travel", 0, 0, 0, 3, 0, 0),

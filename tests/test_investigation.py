@@ -6,7 +6,13 @@ from tests.builders import TICK, at, failures, log, record, session_mark, succes
 
 
 def test_a_session_ends_at_the_next_line_of_its_pid_if_that_closes_it(run_job):
-    marks = [(0, "closed", 1), (1, "opened", 1), (2, "opened", 2), (3, "opened", 1), (4, "closed", 1)]
+    marks = [
+        (0, "closed", 1),
+        (1, "opened", 1),
+        (2, "opened", 2),
+        (3, "opened", 1),
+        (4, "closed", 1),
+    ]
     lines = log(*(record(minute, session_mark(mark, pid=pid)) for minute, mark, pid in marks))
     assert run_job("ssh_sessions", "opened_at", "pid", "closed_at", log_lines=lines) == [
         (at(1), "1", None),
@@ -21,7 +27,8 @@ def test_commands_count_for_an_hour_on_the_host_and_account_of_the_alert(run_job
 
     lines = log(
         *(event["raw"] for event in [*failures(0, 0, 0), success(1)]),
-        *[sudo(1 - TICK, "early"), sudo(1, "first"), sudo(61, "a COMMAND=b"), sudo(61 + TICK, "late")],
+        *[sudo(1 - TICK, "early"), sudo(1, "first")],
+        *[sudo(61, "a COMMAND=b"), sudo(61 + TICK, "late")],
         *[sudo(2, "other user", user="lee"), sudo(2, "other host", host="db")],
     )
     found = run_job("sudo_after_suspicious_login", "command_time", "command", log_lines=lines)
@@ -33,7 +40,9 @@ def test_a_key_is_exposed_through_any_of_its_accounts(run_job):
         return success(minute, username=user, auth_method="publickey", raw=f"ssh2: RSA {ending}")
 
     events = [*failures(0, 0, 0), success(1), with_key(60, "kim", "SHA256:a")]
-    events += [with_key(70, "lee", key) for key in ("SHA256:a", "SHA256:A", "SHA256:", "SHA256:b c")]
+    events += [
+        with_key(70, "lee", key) for key in ("SHA256:a", "SHA256:A", "SHA256:", "SHA256:b c")
+    ]
     assert run_job("exposed_ssh_keys", auth_events=events) == [
         ("SHA256:A", 1, ["lee"], 1, 1, at(70), at(70), False),
         ("SHA256:a", 2, ["kim", "lee"], 1, 1, at(60), at(70), True),
@@ -65,7 +74,7 @@ def test_the_host_that_others_lead_to_ranks_highest(run_job):
 
 def test_each_form_of_host_activity_and_what_only_resembles_one(run_job):
     forms = {
-        "sshd-session[5]: pam_unix(sshd:session): session opened for user a(uid=1)": "session_opened a",
+        "sshd-session: pam_unix(sshd:session): session opened for user a(1)": "session_opened a",
         "sshd: pam_unix(sshd:session): session closed for user b": "session_closed b",
         "CRON[5]: pam_unix(cron:session): session opened for user c by (uid=0)": "cron_run c",
         "sudo:   d : user NOT in sudoers": "sudo d",

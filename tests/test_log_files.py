@@ -30,7 +30,9 @@ def spool(request, spark, tmp_path):
     cluster = f"cluster{abs(hash(tmp_path))}"
     store = {f"fs.viewfs.mounttable.{cluster}.link./data": tmp_path.as_uri()}
     # Like an object store, the remote one keeps no checksum files.
-    with session_settings(spark, store | WITHOUT_CHECKSUM_FILES if request.param == "remote" else {}):
+    with session_settings(
+        spark, store | WITHOUT_CHECKSUM_FILES if request.param == "remote" else {}
+    ):
         yield f"{tmp_path if request.param == 'mounted' else f'viewfs://{cluster}/data'}/spool"
 
 
@@ -60,7 +62,10 @@ def test_a_path_that_exists_is_read_as_itself_and_any_other_as_a_glob(spark, tmp
         (tmp_path / name).write_text(name)
     for name in names:
         assert values(read_log_lines(spark, str(tmp_path / name))) == [(name, 1, name)]
-    assert values(read_log_lines(spark, f"{tmp_path}/*[w1].log"), "raw") == [("_gw.log",), ("auth1.log",)]
+    assert values(read_log_lines(spark, f"{tmp_path}/*[w1].log"), "raw") == [
+        ("_gw.log",),
+        ("auth1.log",),
+    ]
     with pytest.raises(FileNotFoundError):
         read_log_lines(spark, f"{tmp_path}/*.txt")
 

@@ -171,6 +171,8 @@ def test_signatures_find_the_pairs_at_the_threshold_between_all_sizes(spark):
             items = dice.sample(range(1000), shared * 5 // 3)
             sets += [set(items[: shared + own]), set(items[own:])]
     rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
-    similar = SimilarSets(spark.createDataFrame(rows, "owner int, item int"), Fraction(3, 5), rare=0)
+    similar = SimilarSets(
+        spark.createDataFrame(rows, "owner int, item int"), Fraction(3, 5), rare=0
+    )
     expected = [(owner, owner + 1, 0.6) for owner in range(0, len(sets), 2)]
     assert values(similar.pairs(), "owner_a", "owner_b", "similarity") == expected

@@ -65,11 +65,15 @@ def test_peak_windows_take_one_scan_one_shuffle_and_no_join(spark, awkward_table
 
 
 def test_volumes_are_aggregated_before_they_are_rolled_up(spark, awkward_tables, capsys):
-    _, before_expanding = plan(health.auth_activity_rollup(spark, awkward_tables), capsys).split("Expand")
+    _, before_expanding = plan(
+        health.auth_activity_rollup(spark, awkward_tables), capsys
+    ).split("Expand")
     assert before_expanding.count("Exchange") == before_expanding.count("FileScan") == 1
 
 
-def test_the_content_of_files_taken_earlier_is_not_read_again(spark, awkward_tables, tmp_path, capsys):
+def test_the_content_of_files_taken_earlier_is_not_read_again(
+    spark, awkward_tables, tmp_path, capsys
+):
     uploads = read_table(spark, awkward_tables, "log_files")
     with patch.object(ingested, "materialize", wraps=ingested.materialize) as stored:
         for _ in range(2):

@@ -132,7 +132,9 @@ def test_retention_removes_old_events_from_the_disk_but_not_evidence(spark, tmp_
         return RetainedEvents(spark, str(tmp_path))
 
     def lines_on_disk() -> list[int]:
-        rows = (row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist())
+        rows = (
+            row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()
+        )
         return sorted(row["line_number"] for row in rows if "line_number" in row)
 
     events = events_of(spark, [*failures(*[0] * 12), *failures(-1440, 60, 120, 2880)])
@@ -146,7 +148,9 @@ def test_retention_removes_old_events_from_the_disk_but_not_evidence(spark, tmp_
     expiry = store().expire(at(120))
     assert (expiry.kept, expiry.removed) == (14, 2)
     assert lines_on_disk() == [*range(1, 13), 15, 16]
-    assert values(store().events(), *events.columns) == values(events.where("line_number NOT IN (13, 14)"))
+    assert values(store().events(), *events.columns) == values(
+        events.where("line_number NOT IN (13, 14)")
+    )
 
     strict = DetectionSettings(brute_force_threshold=99)
     with stopping_at("changes/commit_id=3", finished=True), pytest.raises(Stopped):
@@ -171,7 +175,9 @@ def growing_fleet(tmp_path) -> tuple[str, str]:
     return before, write_tables(tmp_path / "after", auth_events=[*events, *late])
 
 
-def test_separate_runs_keep_the_alert_store_equal_to_a_fresh_detection(spark, growing_fleet, tmp_path):
+def test_separate_runs_keep_the_alert_store_equal_to_a_fresh_detection(
+    spark, growing_fleet, tmp_path
+):
     before, after = growing_fleet
     alert_store_upsert(spark, before, f"{tmp_path}/store")
     stored = alert_store_upsert(spark, after, f"{tmp_path}/store")
@@ -183,7 +189,9 @@ def test_separate_runs_keep_the_alert_store_equal_to_a_fresh_detection(spark, gr
     assert set(values(alerts, "run_settings.*")) == {(5, 5, 4, 10, 3, 10)}
 
 
-def test_a_backfill_reruns_the_dates_whose_events_or_settings_changed(spark, growing_fleet, tmp_path):
+def test_a_backfill_reruns_the_dates_whose_events_or_settings_changed(
+    spark, growing_fleet, tmp_path
+):
     before, after = growing_fleet
     output = f"{tmp_path}/daily"
     daily_detection_backfill(spark, before, output)

@@ -71,7 +71,9 @@ def test_nothing_is_lost_or_doubled_by_stops(spark, awkward_tables, tmp_path, na
     assert job.result.commit_ids() == [0, 1, 2]
     expected, result = expected_result(name, awkward_tables), getattr(job, reader)()
     if reader == "alerts":
-        result = result.selectExpr("*", "hostnames[0] AS hostname", "size(unique_users) AS user_count")
+        result = result.selectExpr(
+            "*", "hostnames[0] AS hostname", "size(unique_users) AS user_count"
+        )
     assert_same_rows(result.select(*expected.column_names).toArrow(), expected)
 
 

@@ -19,7 +19,10 @@ def ticket(number: int, start: float, end: float, **changes) -> dict:
 
 
 def test_the_narrowest_range_gives_the_zone_even_without_a_country(run_job):
-    ranges = [{"cidr": "10.0.0.0/8", "net_zone": "internal", "country": "XA"}, *zones(vpn="10.0.0.0/29")]
+    ranges = [
+        {"cidr": "10.0.0.0/8", "net_zone": "internal", "country": "XA"},
+        *zones(vpn="10.0.0.0/29"),
+    ]
     events = [*burst("::ffff:10.0.0.7"), *burst("10.0.0.8"), *burst("11.0.0.0")]
     found = run_job("alert_source_zones", auth_events=events, network_ranges=ranges)
     assert [row[1:] for row in found] == [
@@ -31,7 +34,9 @@ def test_the_narrowest_range_gives_the_zone_even_without_a_country(run_job):
 
 def test_a_host_of_criticality_four_makes_an_alert_critical(run_job):
     grades = {"a": 3, "b": 4, "c": 4, "d": None}
-    hosts = [{"hostname": h, "criticality": n, "internet_facing": h == "a"} for h, n in grades.items()]
+    hosts = [
+        {"hostname": h, "criticality": n, "internet_facing": h == "a"} for h, n in grades.items()
+    ]
     touched = {"10.1.0.1": "abcdx", "10.1.0.2": "aaaaa", "10.1.0.3": "ddddx"}
     events = [failure(0, source_ip=ip, hostname=h) for ip, names in touched.items() for h in names]
     found = run_job("alert_asset_priority", auth_events=events, host_assets=hosts)
@@ -48,7 +53,9 @@ def test_accounts_are_judged_as_they_were_at_the_end_of_the_alert(run_job):
         {"change_id": n, "username": name, "valid_from": at(minute), "privileged": privileged}
         for n, (name, minute, privileged) in enumerate(changes)
     ]
-    history.append({"change_id": 9, "username": "d", "valid_from": at(0), "account_state": "dormant"})
+    history.append(
+        {"change_id": 9, "username": "d", "valid_from": at(0), "account_state": "dormant"}
+    )
     events = [failure(0, username=name) for name in "abcd"]
     found = run_job("targeted_account_review", auth_events=events, account_history=history)
     assert [row[1:] for row in found] == [
@@ -66,7 +73,8 @@ def test_a_threshold_that_raises_no_alert_is_listed_with_zero(run_job):
 
 def test_identity_events_count_for_a_day_before_and_approvals_for_two_minutes(run_job):
     happenings = [
-        *[("kim", "password_reset", -DAY), ("kim", "password_reset", -DAY - 1), ("kim", "lockout", 0)],
+        *[("kim", "password_reset", -DAY), ("kim", "password_reset", -DAY - 1)],
+        ("kim", "lockout", 0),
         *[("kim", "mfa_denied", TICK), ("Kim", "mfa_denied", -1), ("kim", "mfa_approved", 2)],
         ("lee", "mfa_approved", -2 - TICK),
     ]
@@ -107,12 +115,18 @@ def test_only_an_approved_ticket_for_the_host_and_time_suppresses(run_job):
     events = [event for n in range(1, 6) for event in burst(f"10.1.0.{n}")]
     events.append(failure(1, source_ip="10.1.0.2"))
     found = run_job("approved_test_suppression", auth_events=events, approved_tests=tickets)
-    assert [row[1:] for row in found] == [(5, None, "suppressed"), (6, 5, "changed"), *[(5, 5, "kept")] * 3]
+    assert [row[1:] for row in found] == [
+        (5, None, "suppressed"),
+        (6, 5, "changed"),
+        *[(5, 5, "kept")] * 3,
+    ]
 
 
 def test_the_queue_puts_later_successes_first_and_approved_tests_last(run_job):
     events = [event for n in (1, 2, 3) for event in burst(f"10.1.0.{n}", minute=n)]
-    events += [success(time, source_ip=f"10.1.0.{n}") for n, time in [(1, 60), (2, DAY + 3), (3, DAY + 3)]]
+    events += [
+        success(time, source_ip=f"10.1.0.{n}") for n, time in [(1, 60), (2, DAY + 3), (3, DAY + 3)]
+    ]
     assert run_job("alert_triage_queue", auth_events=events, approved_tests=[ticket(1, 0, 2)]) == [
         ("SSH-BF-001 10.1.0.1", "benign_positive", 1, 3),
         ("SSH-BF-001 10.1.0.2", "attempted_intrusion", 0, 2),
