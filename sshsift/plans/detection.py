@@ -1,7 +1,6 @@
 """Jobs that apply the three rules, or show the steps that the rules are made of."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import detect, full_evidence, outline_alerts, raise_alerts
 from sshsift.detection.catalog import BRUTE_FORCE, PASSWORD_SPRAY, SUCCESS_AFTER_FAILURES

@@ -14,7 +14,7 @@ from sshsift.investigation.host_activity import activity_records
 from sshsift.investigation.timeline import AFTER_SESSION, case_timelines
 from sshsift.plans import LOG_YEAR
 from sshsift.sources.scratch import materialize, new_folder, scratch_folder, scratch_scope
-from sshsift.sources.spool import spool_lines
+from sshsift.sources.spool import spool_whole_logs
 from sshsift.sources.tables import read_host_lines, read_lines, read_table, read_tables
 from sshsift.stores.evidence import EvidenceFolder
 
@@ -61,7 +61,7 @@ def preserve_case_logs(
         matches = materialize(find_matches(events, rules=[SUCCESS_AFTER_FAILURES]), "matches")
         citations = case_timelines(lines, matches, year, hours_after_session * HOUR)
         logs = scratch_folder(spark, "logs")
-        spool_lines(lines, logs, segment_lines=None)
+        spool_whole_logs(lines, logs)
         return evidence.preserve(logs, citations).drop("copy_path")
 
 

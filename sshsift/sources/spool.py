@@ -6,7 +6,7 @@ path. A long log is cut into segments that different tasks write; `sources.log_f
 one. Lines are streamed into their file, so no segment is ever held in memory.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import floor_div
@@ -16,17 +16,21 @@ SEGMENT_LINES = 500_000
 LOGS = "logs"
 _MANIFEST = "spool-manifest.parquet"
 _FILE_NAME = r"^log=(\w+)\.(\d+)/"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def spool_lines(lines: DataFrame, folder: str, segment_lines: int | None = SEGMENT_LINES) -> None:
-    """Writes numbered lines as UTF-8 text files; without `segment_lines`, one per log."""
-    segment = floor_div(F.col("line_number"), segment_lines) if segment_lines else F.lit(0)
-    in_order = (
-        lines.withColumn("log", _folder_name(segment))
-        .repartition("log")
-        .sortWithinPartitions("log", "line_number")
-    )
-    _write(in_order.select("log", "raw"), lines, folder)
+def spool_lines(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINES) -> None:
+    """Writes numbered lines as UTF-8 text files that read back as the same lines."""
+    segments = _in_file_order(lines, floor_div(F.col("line_number"), segment_lines))
+    # Readers drop one leading mark, so a first line that really starts with one needs a second.
+    is_first = F.row_number().over(Window.partitionBy("log").orderBy("line_number")) == 1
+    mark = F.when(is_first & F.col("raw").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    _write(segments.select("log", F.concat_ws("", mark, "raw")), lines, folder)
+
+
+def spool_whole_logs(lines: DataFrame, folder: str) -> None:
+    """Writes each log as one file that holds exactly its lines, each followed by a line feed."""
+    _write(_in_file_order(lines, F.lit(0)).select("log", "raw"), lines, folder)
 
 
 def spool_uploads(uploads: DataFrame, folder: str) -> None:
@@ -59,6 +63,11 @@ def with_spooled_names(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _in_file_order(lines: DataFrame, segment: Column) -> DataFrame:
+    by_file = lines.withColumn("log", _folder_name(segment)).repartition("log")
+    return by_file.sortWithinPartitions("log", "line_number")
+
+
 def _folder_name(segment: Column) -> Column:
     return F.concat_ws(".", F.sha2("source_file", 256), segment).alias("log")
 

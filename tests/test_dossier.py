@@ -126,7 +126,8 @@ def test_exactly_the_logs_that_case_files_cite_are_preserved(spark, data_root):
         contents[name] = contents.get(name, b"") + f"{raw}\n".encode()
     assert 0 < len(cases) < len(contents)
     assert values(preserve_case_logs(spark, tables)) == [
-        (name, data.count(b"\n"), len(data), sha256(data).hexdigest(), cases.get(name, 0), name in cases)
+        (name, data.count(b"\n"), len(data), sha256(data).hexdigest())
+        + (cases.get(name, 0), name in cases)
         for name, data in sorted(contents.items())
     ]
 

@@ -96,7 +96,8 @@ def test_a_technique_is_compared_with_the_calendar_week_before(run_job):
 
 
 def test_alerts_chain_through_sources_and_through_accounts_on_one_host(run_job):
-    traits = [("x", None, "a"), ("x", "kim", "ab"), ("y", "kim", "b"), (None, "kim", "c"), (None, None, "a")]
+    traits = [("x", None, "a"), ("x", "kim", "ab"), ("y", "kim", "b")]
+    traits += [(None, "kim", "c"), (None, None, "a")]
     alerts = [
         {"alert_id": n, "source_ip": source, "username": user, "hostnames": list(hosts)}
         for n, (source, user, hosts) in enumerate(traits)
