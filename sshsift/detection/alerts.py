@@ -24,6 +24,7 @@ from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
 
 _PLACE = "evidence_position"
+_TIE_BREAKS = ("first_seen", "rule_id", "success", "first_failure")
 
 
 def detect(
@@ -31,12 +32,17 @@ def detect(
 ) -> DataFrame:
     """Runs all rules and returns the alerts of `raise_alerts` with each run's `alert_rank`."""
     alerts = materialize(raise_alerts(events, settings, scope=scope), "alerts")
-    return with_row_number(alerts, scope, triage_order(), "alert_rank")
+    narrow = alerts.select(*scope, "alert_key", "severity", *_TIE_BREAKS)
+    ranked = with_row_number(narrow, scope, triage_order(), "alert_rank")
+    # Unlike a null scope, a struct that holds one equals itself in a join.
+    alert = F.struct(*scope, "alert_key").alias("_alert")
+    ranks = ranked.select(alert, "alert_rank")
+    return alerts.select("*", alert).join(ranks, "_alert").drop("_alert")
 
 
 def triage_order() -> list[Column | str]:
     """By severity, then first_seen, then rule; remaining ties follow the order of the input."""
-    return [severity_order(), "first_seen", "rule_id", "success", "first_failure"]
+    return [severity_order(), *_TIE_BREAKS]
 
 
 def raise_alerts(

@@ -5,7 +5,7 @@ windows are then joined back to the events, which are never gathered by address.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +32,19 @@ def match(
     """The matched events, each with rule_id, last_seen, success and first_failure."""
     needed = dict.fromkeys([*scope, *IDENTITY, *EVENT_ORDER, "status"])
     narrow = materialize(events.select(*needed), "hot-events")
+    peak_rules = [rule for rule in rules if rule is not SUCCESS_AFTER_FAILURES]
+    found = []
+    if peak_rules:
+        found.append(_worst_windows(narrow.where(is_failure()), settings, peak_rules, scope, hot))
+    if SUCCESS_AFTER_FAILURES in rules:
+        found.append(_first_suspect_successes(narrow, settings, scope))
+    windows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+    windows = materialize(windows, "hot-windows")
+
     parts = []
-    if peak_rules := [rule for rule in rules if rule is not SUCCESS_AFTER_FAILURES]:
-        windows = _worst_windows(narrow.where(is_failure()), settings, peak_rules, scope, hot)
+    if peak_rules:
         parts.append(_members(events.where(is_failure()), windows, settings, peak_rules, scope))
     if SUCCESS_AFTER_FAILURES in rules:
-        windows = _first_suspect_successes(narrow, settings, scope)
         event, success = F.struct(*EVENT_ORDER), F.col("success")
         members = _members(events, windows, settings, [SUCCESS_AFTER_FAILURES], scope)
         parts.append(members.where((is_failure() & (event < success)) | (event == success)))
@@ -97,4 +104,6 @@ def _members(
     start = end - per_rule(lambda rule: F.lit(rule.window(settings)), rules)
     widest = max(rule.window(settings) for rule in rules)
     keys = [*scope, *rules[0].subject]
-    return interval_join(events, materialize(windows, "hot-windows"), keys, start, end, widest)
+    own = windows.where(F.col("rule_id").isin([rule.rule_id for rule in rules]))
+    own = own.select(*keys, "rule_id", "last_seen", "success", "first_failure")
+    return interval_join(events, own, keys, start, end, widest)

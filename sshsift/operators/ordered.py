@@ -226,7 +226,7 @@ def _fold(
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Adds `_chunk`, which cuts the sorted rows into stretches of about equal size."""
-    # A stored serial number lets even identical rows part, and is the same after a task retry.
-    serial = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "hot-rows")
-    in_ranges = serial.repartitionByRange(*keys, *order, "_serial").drop("_serial")
+    # Their partition of origin lets even identical rows part, and is the same after a task retry.
+    labelled = rows.withColumn("_origin", F.spark_partition_id())
+    in_ranges = labelled.repartitionByRange(*keys, *order, "_origin").drop("_origin")
     return materialize(in_ranges.withColumn("_chunk", F.spark_partition_id()), "hot-chunks")
