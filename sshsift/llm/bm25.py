@@ -4,6 +4,9 @@ WAND (Broder et al., 2003) skips the entries whose terms cannot add up to the th
 WAND (Ding and Suel, 2011) bounds each term per block of entries, which is much tighter. The blocks
 of all terms cover the same ranges of entries here, so whole blocks are ruled out first, and the
 cursors of all remaining blocks and queries then move in step.
+
+Common words have a posting in nearly every block, but weigh little. While blocks are ruled out,
+each entry's lightest words are taken to match, so those long lists are only ever sought into.
 """
 
 from collections.abc import Iterator
@@ -11,11 +14,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from sshsift.llm.arrays import counted_pairs, run_starts, slices_within, spans
+from sshsift.llm.arrays import counted_pairs, offsets_of, run_starts, slices_within, spans
 from sshsift.llm.hashing import Sequences
 
 _BLOCK_SIZE = 8
 _CURSORS_AT_ONCE = 1 << 18
+# The light words of an entry together stay below this part of the threshold.
+_LIGHT_SHARE = 0.3
 # Rounding must never push a bound below a score that reaches the threshold.
 _SLACK = 1e-9
 
@@ -28,7 +33,8 @@ class Bm25Index:
     That lets one threshold serve short and long entries alike.
     """
 
-    def __init__(self, entries: Sequences, k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, entries: Sequences, threshold: float, k1: float = 1.2, b: float = 0.75):
+        self._threshold = threshold - _SLACK
         count = len(entries.lengths)
         words, terms = np.unique(entries.values, return_inverse=True)
         self._vocabulary = pd.Index(words)
@@ -45,31 +51,55 @@ class Bm25Index:
         # A run is the postings of one term within one block.
         starts = run_starts(self._posting_keys // _BLOCK_SIZE)
         self._run_offsets = np.append(starts, len(terms))
-        self._run_blocks = self._entries[starts] // _BLOCK_SIZE
+        self._run_keys = self._posting_keys[starts] // _BLOCK_SIZE
         self._run_maxima = np.maximum.reduceat(self._impacts, starts)
-        self._first_runs = np.searchsorted(terms[starts], np.arange(len(words) + 1))
-        self._run_counts = np.diff(self._first_runs)
+
+        self._light_bound = _LIGHT_SHARE * threshold
+        lightest_first = np.lexsort((self._impacts, self._entries))
+        weight_so_far = np.empty(len(terms))
+        weight_so_far[lightest_first] = _running_sums(
+            self._impacts[lightest_first], run_starts(self._entries[lightest_first])
+        )
+        heavy = np.maximum.reduceat(self._impacts * (weight_so_far > self._light_bound), starts)
+        self._heavy_maxima = heavy[heavy > 0]
+        heavy_terms, self._heavy_blocks = np.divmod(self._run_keys[heavy > 0], self._blocks)
+        self._first_heavy = np.searchsorted(heavy_terms, np.arange(len(words) + 1))
+        self._heavy_counts = np.diff(self._first_heavy)
 
     def terms_of(self, words: np.ndarray) -> np.ndarray:
         """The term number of each word hash, or -1 if no entry has the word."""
         return self._vocabulary.get_indexer(words)
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[Hits]:
         """All (query, entry, score) that reach the threshold. Queries are (query, term) pairs."""
         queries, terms, _ = counted_pairs(queries, terms)
-        run_counts = self._run_counts[terms]
-        work = np.bincount(queries, run_counts).astype(np.int64) + self._blocks
+        term_counts = np.bincount(queries)
+        first_terms = offsets_of(term_counts)
+        # A cell is one query within one block.
+        live = np.concatenate([queries[:0], *self._live_cells(queries, terms)])
+        for part in slices_within(term_counts[live // self._blocks], _CURSORS_AT_ONCE):
+            query = live[part] // self._blocks
+            cells = np.repeat(live[part], term_counts[query])
+            wanted = terms[spans(first_terms[query], term_counts[query])] * self._blocks
+            wanted += cells % self._blocks
+            runs = np.searchsorted(self._run_keys, wanted)
+            exists = self._run_keys.take(runs, mode="clip") == wanted
+            for cell, entry, score in self._wand(cells[exists], runs[exists]):
+                yield cell // self._blocks, entry, score
+
+    def _live_cells(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[np.ndarray]:
+        """The cells whose block maxima could add up to the threshold."""
+        counts = self._heavy_counts[terms]
+        work = np.bincount(queries, counts).astype(np.int64) + self._blocks
         for part in slices_within(work, _CURSORS_AT_ONCE):
             pairs = slice(*np.searchsorted(queries, [part.start, part.stop]))
-            runs = spans(self._first_runs[terms[pairs]], run_counts[pairs])
-            # A cell is one query within one block.
-            cells = np.repeat((queries[pairs] - part.start) * self._blocks, run_counts[pairs])
-            cells += self._run_blocks[runs]
-            is_live = (np.bincount(cells, self._run_maxima[runs]) >= threshold - _SLACK)[cells]
-            for cell, entry, score in self._wand(cells[is_live], runs[is_live], threshold):
-                yield part.start + cell // self._blocks, entry, score
-
-    def _wand(self, cells: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[Hits]:
+            runs = spans(self._first_heavy[terms[pairs]], counts[pairs])
+            cells = np.repeat((queries[pairs] - part.start) * self._blocks, counts[pairs])
+            bounds = np.bincount(cells + self._heavy_blocks[runs], self._heavy_maxima[runs])
+            is_live = bounds >= self._threshold - self._light_bound
+            yield part.start * self._blocks + np.flatnonzero(is_live)
+
+    def _wand(self, cells: np.ndarray, runs: np.ndarray) -> Iterator[Hits]:
         """Moves one cursor per cell and run. Each round scores one pivot entry per cell."""
         no_pivot = self._blocks * _BLOCK_SIZE
         cursors = np.stack([cells, runs, self._run_offsets[runs]])
@@ -78,14 +108,11 @@ class Bm25Index:
             cells, runs, postings = cursors
             entries, bounds = self._entries[postings], self._run_maxima[runs]
             starts = run_starts(cells)
-            sizes = np.diff(starts, append=len(cells))
 
             # The pivot is the first entry at which the cursors so far could reach the threshold.
-            reach = np.cumsum(bounds)
-            reach -= np.repeat(reach[starts] - bounds[starts], sizes)
-            could_reach = np.where(reach >= threshold - _SLACK, entries, no_pivot)
-            pivots = np.minimum.reduceat(could_reach, starts)
-            pivot = np.repeat(pivots, sizes)
+            could_reach = _running_sums(bounds, starts) >= self._threshold
+            pivots = np.minimum.reduceat(np.where(could_reach, entries, no_pivot), starts)
+            pivot = np.repeat(pivots, np.diff(starts, append=len(cells)))
 
             wanted = self._posting_keys[postings] - entries + pivot
             postings = np.maximum(postings, np.searchsorted(self._posting_keys, wanted))
@@ -93,8 +120,14 @@ class Bm25Index:
             is_on_pivot &= pivot < no_pivot
             impacts = self._impacts.take(postings, mode="clip")
             scores = np.add.reduceat(impacts * is_on_pivot, starts)
-            is_hit = scores >= threshold - _SLACK
+            is_hit = scores >= self._threshold
             yield cells[starts][is_hit], pivots[is_hit], scores[is_hit]
 
             cursors[2] = postings + is_on_pivot
             cursors = cursors[:, (pivot < no_pivot) & (cursors[2] < self._run_offsets[runs + 1])]
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Cumulative sums that begin anew at each start."""
+    sums = np.cumsum(values)
+    return sums - np.repeat(sums[starts] - values[starts], np.diff(starts, append=len(values)))

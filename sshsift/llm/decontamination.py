@@ -2,12 +2,14 @@
 
 The items are indexed, and every passage of every document is a BM25 query. Retrieval looks at
 words alone, so each item that it returns is then verified: enough of its question, or of question
-and answer together, must stand near that passage in the same order.
+and answer together, or one long quotation from them must stand near that passage.
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -20,27 +22,32 @@ from sshsift.llm.hashing import Sequences, code_points, gram_hashes, word_hashes
 from sshsift.llm.workers import text_function
 from sshsift.sources.scratch import materialize
 
-# Items are indexed in entries of at most this many words. Passages are twice as long and start at
-# every multiple of it, so that any copy of an entry lies wholly inside some passage.
-_STRIDE = 64
+# Items are indexed in entries of this many words that overlap by half, so that a quotation fills
+# most of one. Passages are twice as long and start at every multiple of it, so that any copy of an
+# entry lies wholly inside some passage.
+_STRIDE = 16
 _LEAKS = """leaks array<struct<
-    item_id: long, bm25_share: double, question_overlap: double, answer_overlap: double>>"""
+    item_id: long, bm25_share: double, question_overlap: double, answer_overlap: double,
+    longest_quote: int>>"""
 
 
 @dataclass(frozen=True)
 class LeakSettings:
     """When an item counts as given away.
 
-    `min_bm25_share` is the share of an item's full BM25 score at which it is retrieved. Overlap is
-    the share of words that lie in runs of `run_words` which the document has too. Items of fewer
-    words than one run cannot be told from chance, and never match. A benchmark of more than
-    `index_bytes` is searched in parts of about that size, which bounds each broadcast index.
+    An item is retrieved if a passage gets `min_bm25_share` of the full BM25 score of some part of
+    it. It has leaked if its question or the whole of it reaches `min_overlap`, the share of its
+    words that lie in runs of `run_words` which the document has too, or if `min_quote` of its words
+    are quoted in a row. Items of fewer words than one run cannot be told from chance, and never
+    match. A benchmark of more than `index_bytes` is searched in parts of about that size, which
+    bounds each broadcast index.
     """
 
     min_bm25_share: float = 0.5
     min_overlap: float = 0.6
     run_words: int = 4
-    index_bytes: int = 8 << 20
+    min_quote: int = 13
+    index_bytes: int = 4 << 20
 
 
 class LeakFinder:
@@ -52,26 +59,38 @@ class LeakFinder:
         # Questions and answers alternate.
         self._parts = word_hashes(code_points([part or "" for item in items for part in item[1:]]))
         starts, sizes = self._parts.offsets[:-1:2], np.diff(self._parts.offsets[::2])
-        pieces = np.where(sizes >= settings.run_words, -(-sizes // _STRIDE), 0)
+        step = _STRIDE // 2
+        pieces = np.where(sizes >= settings.run_words, np.maximum(1, (sizes - 1) // step), 0)
         self._entry_items = item = owners_of(pieces)
-        piece = spans(np.zeros_like(pieces), pieces)
-        begin, end = (starts[item] + sizes[item] * n // pieces[item] for n in (piece, piece + 1))
-        words = self._parts.values[spans(begin, end - begin)]
-        self._index = Bm25Index(Sequences(words, offsets_of(end - begin)))
+        lengths = np.minimum(sizes[item], _STRIDE)
+        skipped = np.minimum(step * spans(np.zeros_like(pieces), pieces), sizes[item] - lengths)
+        words = self._parts.values[spans(starts[item] + skipped, lengths)]
+        self._index = Bm25Index(Sequences(words, offsets_of(lengths)), settings.min_bm25_share)
 
     def leaks(self, texts: list[str]) -> dict[str, list[list[tuple]]]:
         words = word_hashes(code_points(texts))
         found: list[list[tuple]] = [[] for _ in texts]
         for (text, item), passages in self._retrieve(words).items():
-            parts = self._parts[2 * item], self._parts[2 * item + 1]
-            sizes = list(map(len, parts))
-            nearby = _words_around(words[text], [start for start, _ in passages], sum(sizes))
-            overlaps = [_overlap(part, nearby, self._settings.run_words) for part in parts]
-            if max(overlaps[0], np.average(overlaps, weights=sizes)) >= self._settings.min_overlap:
-                share = min(1.0, max(score for _, score in passages))
-                found[text].append((self._item_ids[item], share, *overlaps))
+            starts, scores = zip(*passages)
+            if evidence := self._verify(item, words[text], starts):
+                found[text].append((self._item_ids[item], min(1.0, max(scores)), *evidence))
         return {"leaks": found}
 
+    def _verify(self, item: int, words: np.ndarray, passage_starts: Iterable[int]) -> tuple | None:
+        """(question overlap, answer overlap, longest quote), if these amount to a leak."""
+        settings, parts = self._settings, (self._parts[2 * item], self._parts[2 * item + 1])
+        whole = np.concatenate(parts)
+        nearby = _words_around(words, passage_starts, margin=len(whole))
+        shared = _shared_runs(whole, nearby, settings.run_words)
+        if not any(shared):
+            return None
+        streak = max(len(list(runs)) for is_shared, runs in groupby(shared) if is_shared)
+        quote = streak + settings.run_words - 1
+        question, answer = (_overlap(part, nearby, settings.run_words) for part in parts)
+        overall = np.average([question, answer], weights=list(map(len, parts)))
+        is_leak = max(question, overall) >= settings.min_overlap or quote >= settings.min_quote
+        return (question, answer, quote) if is_leak else None
+
     def _retrieve(self, words: Sequences) -> dict[tuple[int, int], list[tuple[int, float]]]:
         """Per text and retrieved item, the start and score of each passage that found it."""
         counts = np.maximum(1, -(-words.lengths // _STRIDE) - 1)
@@ -84,8 +103,7 @@ class LeakFinder:
         passages = (first_passages[texts] + [earlier, own]).ravel()
 
         retrieved = defaultdict(list)
-        threshold = self._settings.min_bm25_share
-        for hits in self._index.search(passages, np.tile(terms[known], 2), threshold):
+        for hits in self._index.search(passages, np.tile(terms[known], 2)):
             for passage, entry, score in zip(*hits):
                 text = text_of[passage]
                 start = (passage - first_passages[text]) * _STRIDE
@@ -109,7 +127,7 @@ def as_questions_and_answers(benchmark: DataFrame) -> DataFrame:
 def find_leaks(
     docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """(doc_id, item_id, bm25_share, question_overlap, answer_overlap) for each verified leak.
+    """(doc_id, item_id, bm25_share, question_overlap, answer_overlap, longest_quote) per leak.
 
     `items` has (item_id, question, answer). Case, punctuation and spacing do not matter. A null
     text, question or answer is empty; an empty text leaks nothing, and an empty part has overlap
@@ -121,7 +139,7 @@ def find_leaks(
     found = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).collect()
-        finder = LeakFinder(sorted(rows, key=_length_and_content), settings)
+        finder = LeakFinder(sorted(rows, key=repr), settings)
         leaks = text_function(docs.sparkSession, finder.leaks, _LEAKS)
         found.append(materialize(docs.select("doc_id", F.inline(leaks("text").leaks)), "leaks"))
     return reduce(DataFrame.union, found)
@@ -136,12 +154,7 @@ def drop_contaminated(
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(leaky)), "left_anti")
 
 
-def _length_and_content(item: Row) -> tuple[int, str]:
-    """Items of like length have like weights, so this order keeps the blocks' bounds tight."""
-    return len(item.question or "") + len(item.answer or ""), repr(item)
-
-
-def _words_around(words: np.ndarray, passage_starts: list[int], margin: int) -> np.ndarray:
+def _words_around(words: np.ndarray, passage_starts: Iterable[int], margin: int) -> np.ndarray:
     """The words of the passages and of a margin around each, once each and in order."""
     stretches, done = [], 0
     for start in sorted(passage_starts):
@@ -154,7 +167,10 @@ def _overlap(part: np.ndarray, nearby: np.ndarray, run_words: int) -> float:
     """The share of the part's words that lie in a shared run; a shorter part is one run."""
     if not len(part):
         return 0.0
-    run = range(min(run_words, len(part)))
-    present = set(gram_hashes(nearby, run).tolist())
-    is_shared = [gram in present for gram in gram_hashes(part, run).tolist()]
-    return float(np.mean(np.convolve(is_shared, np.ones(len(run))) > 0))
+    width = min(run_words, len(part))
+    return float(np.mean(np.convolve(_shared_runs(part, nearby, width), np.ones(width)) > 0))
+
+
+def _shared_runs(part: np.ndarray, nearby: np.ndarray, width: int) -> list[bool]:
+    present = set(gram_hashes(nearby, range(width)).tolist())
+    return [run in present for run in gram_hashes(part, range(width)).tolist()]

@@ -106,7 +106,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away benchmark items, how many, and the one it overlaps most."""
     docs = read_corpus_table(spark, data_dir, "documents")
     items = as_questions_and_answers(read_corpus_table(spark, data_dir, "benchmark"))
-    measures = ["question_overlap", "answer_overlap", "bm25_share"]
+    measures = ["question_overlap", "answer_overlap", "longest_quote", "bm25_share"]
     leaky = (
         find_leaks(docs, items)
         .groupBy("doc_id")

@@ -45,9 +45,9 @@ def test_block_max_wand_returns_what_scoring_everything_would(threshold):
                 expected[query, number] = share
 
     lengths = np.array(list(map(len, entries)))
-    index = Bm25Index(Sequences(np.concatenate(entries), offsets_of(lengths)))
+    index = Bm25Index(Sequences(np.concatenate(entries), offsets_of(lengths)), threshold)
     terms, owners = index.terms_of(np.concatenate(queries)), owners_of(list(map(len, queries)))
-    hits = index.search(owners[terms >= 0], terms[terms >= 0], threshold)
+    hits = index.search(owners[terms >= 0], terms[terms >= 0])
     found = [((query, entry), score) for part in hits for query, entry, score in zip(*part)]
     assert len(found) == len(expected) > 0
     assert dict(found) == pytest.approx(expected)
@@ -74,7 +74,7 @@ def test_copies_and_light_edits_are_leaks_but_shared_words_are_not(spark):
 
 @pytest.mark.parametrize("index_bytes", [1 << 20, 1500])
 def test_short_and_long_items_are_found_at_every_offset(spark, index_bytes):
-    items = [prose(size, size, "south") for size in (4, 64, 65, 400)]
+    items = [prose(size, size, "south") for size in (4, 16, 17, 400)]
     planted = [(offset, offset % 4) for offset in [*range(260), 100_001]]
     docs = frame(spark, "documents", [(n, f"{prose(n, n)} {items[item]}") for n, item in planted])
     benchmark = as_questions_and_answers(frame(spark, "benchmark", enumerate(items)))
@@ -82,6 +82,14 @@ def test_short_and_long_items_are_found_at_every_offset(spark, index_bytes):
     assert values(leaks, "doc_id", "item_id") == planted
 
 
+def test_thirteen_words_from_anywhere_in_a_long_item_are_a_leak(spark):
+    words = prose(3, 100, "south").split()
+    quotes = [" ".join(words[start : start + size]) for size in (13, 12) for start in range(88)]
+    docs = documents(spark, [f"{prose(n, n)} {quote} {prose(n)}" for n, quote in enumerate(quotes)])
+    items = frame(spark, ITEMS, [(7, " ".join(words[:60]), " ".join(words[60:]))])
+    assert values(find_leaks(docs, items), "doc_id", "longest_quote") == [(n, 13) for n in range(88)]
+
+
 def test_items_are_split_at_their_question_mark_or_else_by_length(spark):
     benchmark = frame(spark, "benchmark", enumerate(["Who? Why? So.", "a b\nc d", "a", "", None]))
     assert values(as_questions_and_answers(benchmark)) == [
