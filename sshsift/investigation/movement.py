@@ -2,15 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sshsift.detection.matching import suspect_logins
 from sshsift.functions.events import is_success
-from sshsift.functions.times import HOUR, micros, time_bucket, within
+from sshsift.functions.times import HOUR, merged_spans, micros, time_bucket, within
 from sshsift.operators.joins import rows_with_match, skew_join
 from sshsift.operators.ordered import first_rows
-from sshsift.operators.spans import touched_spans
+from sshsift.operators.spans import Spans
 from sshsift.schemas import POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import materialize
@@ -45,13 +45,14 @@ def reachable_logins(
 
     hops = 0
     seeds = prepared(suspect_logins(events, settings)).withColumn("hops", F.lit(hops))
-    reached = frontier = materialize(seeds, "seeds")
-    while spans := touched_spans(frontier):
+    frontier, spans = _stored_with_reach(seeds, max_wait)
+    reached = frontier
+    while spans:
         hops += 1
-        in_reach = within(F.col("event_time"), [(first, last + max_wait) for first, last in spans])
+        in_reach = within(F.col("event_time"), spans)
         found = _led_to(frontier, candidates.where(in_reach), max_wait)
         found = found.join(reached.where(in_reach), list(POSITION), "left_anti")
-        frontier = materialize(found.withColumn("hops", F.lit(hops)), "frontier")
+        frontier, spans = _stored_with_reach(found.withColumn("hops", F.lit(hops)), max_wait)
         reached = reached.unionByName(frontier)
         if hops % _STEPS_PER_PLAN == 0:
             reached = materialize(reached, "reached-logins")
@@ -102,6 +103,14 @@ def _host_addresses(host_assets: DataFrame) -> DataFrame:
     return host_assets.select("hostname", "host_ip").where(F.col("host_ip").isNotNull())
 
 
+def _stored_with_reach(frontier: DataFrame, max_wait: int) -> tuple[DataFrame, Spans]:
+    """Stores a frontier, noting on the way the times of its own buckets and of the next ones."""
+    seen = Observation()
+    stored = materialize(frontier.observe(seen, F.collect_set("bucket").alias("all")), "frontier")
+    spans = ((bucket * max_wait, (bucket + 2) * max_wait - 1) for bucket in seen.get["all"])
+    return stored, merged_spans(spans, gap=1)
+
+
 def _led_to(frontier: DataFrame, logins: DataFrame, max_wait: int) -> DataFrame:
     """The logins that the frontier leads to in one step.
 

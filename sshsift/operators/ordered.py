@@ -23,6 +23,8 @@ SPLIT_GROUP_ROWS = "spark.sshsift.splitGroupRows"
 _DEFAULT_SPLIT_GROUP_ROWS = 250_000
 # A group of that size shows this often in the sample, which measures it to about five percent.
 _SIGHTINGS = 400
+# Tables of fewer bytes than this for each of those rows are too small to be worth a search.
+_BYTES_PER_ROW = 32
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
@@ -52,6 +54,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """
     conf = rows.sparkSession.conf
     least_rows = max(1, int(conf.get(SPLIT_GROUP_ROWS, str(_DEFAULT_SPLIT_GROUP_ROWS))))
+    if _input_bytes(rows) < least_rows * _BYTES_PER_ROW:
+        return HotGroups(tuple(keys), ())
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SIGHTINGS / least_rows)
     largest = (
@@ -207,6 +211,12 @@ def first_rows(
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows come from, as Spark knows it; huge where it does not."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(n).computeStats().sizeInBytes())) for n in range(tables.size()))
+
+
 def _fold(
     rows: DataFrame,
     keys: Sequence[str],

@@ -27,6 +27,14 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("sshsift").config(map=SESSION_SETTINGS)
 
 
+def sized_to_cluster(spark: SparkSession) -> SparkSession:
+    """Adds the settings that depend on the number of cores."""
+    # Spark would start a task for each of up to 10,000 folders that it lists, and a fleet has many.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    return spark
+
+
 def get_session() -> SparkSession:
     """The running session as it is, or else a new one with the recommended settings."""
-    return SparkSession.getActiveSession() or session_builder().getOrCreate()
+    return SparkSession.getActiveSession() or sized_to_cluster(session_builder().getOrCreate())
