@@ -17,7 +17,7 @@ from sshsift.llm.quality import grade_documents, train_quality_model
 from sshsift.llm.simhash import near_duplicate_groups
 from sshsift.llm.token_counts import UnigramTokenizer, count_tokens
 from sshsift.llm.toxicity import score_toxicity, train_toxicity_model
-from sshsift.sources.tables import table_path
+from sshsift.sources.tables import on_all_cores, table_path
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -43,7 +43,7 @@ def token_counts(
     if tokenizer is None:
         path = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         tokenizer = UnigramTokenizer.from_file(path, scores_are_ranks=True)
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = on_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
     return count_tokens(docs, tokenizer).select("doc_id", "n_tokens")
 
 

@@ -81,7 +81,7 @@ def train_language_filters(
     grams_per_language: int = 30_000,
     min_relative_rate: float = 0.25,
 ) -> LanguageFilters:
-    """Learns from the rows with a `lang` and a `text`: a sample of so many documents of each.
+    """Learns from the rows with a `lang` and a `text`, thinned to about so many per language.
 
     A language's filter takes its most frequent n-grams, except those that it uses at less than
     `min_relative_rate` of the rate of some other language. That keeps out quotations and

@@ -87,12 +87,12 @@ class Mix:
         texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
         words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{ASCII_SPACE}]*"), 0)
         split = with_fields(texts.join(wanted, "document"), F.struct(words.alias("words")))
-
-        def with_text(span: Column) -> Column:
-            cut = F.slice("words", (span.first_word + 1).cast("int"), span.n_words.cast("int"))
-            return span.withField("text", F.array_join(cut, ""))
-
-        return split.select("document.doc_id", F.inline(F.transform("spans", with_text)))
+        first, count = F.col("first_word").cast("int"), F.col("n_words").cast("int")
+        return (
+            split.select("document.doc_id", F.inline("spans"), "words")
+            .withColumn("text", F.array_join(F.slice("words", first + 1, count), ""))
+            .drop("words")
+        )
 
 
 def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
