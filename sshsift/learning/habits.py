@@ -11,10 +11,10 @@ from sshsift.schemas import POSITION
 from sshsift.sources.scratch import materialize
 from sshsift.triage.context import with_account_state
 
-HABITS = ("hour", "host", "network", "method")
+HABITS = ("hour", "host", "network", "address", "method")
 # Bits of surprise for a login to an account that the directory has as out of use, or lacks.
 STATE_SURPRISE = {"dormant": 4.0, "disabled": 8.0}
-UNLISTED_SURPRISE = 2.0
+UNLISTED_SURPRISE = 1.0
 _DAILY_VALUE = ["habit", "value", "day"]
 
 
@@ -25,12 +25,13 @@ def score_logins(
 
     An account's habits are its logins on earlier UTC dates, so later logins change no score and
     an intruder's own logins of the day do not excuse each other. The habits are the four-hour
-    block of the day, the host, the network range and the method.
+    block of the day, the host, the network range, the address and the method.
 
     With n earlier logins over d different values, a value seen c times surprises by
     log2((n + d) / (c + d)) bits; for a new value that is the Witten-Bell estimate. Something new
-    thus weighs heavily on an account of fixed habits, and little on one that roams. An account
-    without history is measured against the habits of the whole fleet instead.
+    thus weighs heavily on an account of fixed habits, and little on one that roams. The estimate
+    then backs off to the fleet: a value that is new to the account, as all are to one without
+    history, also adds its surprise among the earlier logins of all accounts.
     """
     login = (*POSITION, "event_time", "username", "hostname", "source_ip", "auth_method")
     successes = events.where(is_success()).select(*login)
@@ -42,6 +43,7 @@ def score_logins(
             F.pmod(time_bucket(4 * HOUR), F.lit(6)).cast("string").alias("hour"),
             F.col("hostname").alias("host"),
             F.coalesce("cidr", "source_ip").alias("network"),
+            F.col("source_ip").alias("address"),
             F.col("auth_method").alias("method"),
         ),
         "logins",
@@ -49,7 +51,7 @@ def score_logins(
     traits = logins.unpivot([*POSITION, "username", "day"], list(HABITS), "habit", "value")
     names = [f"{habit}_surprise" for habit in HABITS]
     surprises = (
-        skew_join(traits, _own_or_fleet_surprise(traits), ["username", *_DAILY_VALUE])
+        skew_join(traits, _surprise_with_backoff(traits), ["username", *_DAILY_VALUE])
         .groupBy(*POSITION)
         .agg(
             F.max("earlier_logins").alias("earlier_logins"),
@@ -84,11 +86,11 @@ def score_logins(
     )
 
 
-def _own_or_fleet_surprise(traits: DataFrame) -> DataFrame:
+def _surprise_with_backoff(traits: DataFrame) -> DataFrame:
     own = _daily_surprise(traits, ["username", "habit"])
     fleet = _daily_surprise(traits, ["habit"])
     fleet = fleet.select(*_DAILY_VALUE, F.col("surprise").alias("fleet"))
-    surprise = F.when(F.col("earlier_logins") > 0, F.col("surprise")).otherwise(F.col("fleet"))
+    surprise = F.col("surprise") + F.when(F.col("seen") == 0, F.col("fleet")).otherwise(0.0)
     return skew_join(own, fleet, _DAILY_VALUE).withColumn("surprise", surprise)
 
 
@@ -117,5 +119,5 @@ def _daily_surprise(traits: DataFrame, habit: list[str]) -> DataFrame:
     seen, known, earlier = F.col("seen"), F.col("known_values"), F.col("earlier_logins")
     surprise = F.when(earlier > 0, F.log2((earlier + known) / (seen + known))).otherwise(0.0)
     return skew_join(per_value, per_habit, [*habit, "day"]).select(
-        *habit, "value", "day", "earlier_logins", surprise.alias("surprise")
+        *habit, "value", "day", "seen", "earlier_logins", surprise.alias("surprise")
     )

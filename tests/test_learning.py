@@ -6,10 +6,12 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from sshsift.ingest.logins import classify_lines, skipped_lines
 from sshsift.learning import behaviour, habits, templates, triage_model
 from sshsift.plans import learning
+from sshsift.schemas import POSITION
 from sshsift.sources.tables import read_table, read_tables
 from tests.builders import at, events_of, failure, lines_of, records, success, table, values
 
@@ -99,7 +101,7 @@ def test_login_scores_follow_from_earlier_days_and_the_directory(spark, either_w
     )
     assert values(scores, "earlier_logins", "score", "main_reason") == [
         *[(0, 0, None)] * 7,
-        *[(7, 3, "host")] * 2,
+        *[(7, 3 + 3, "host")] * 2,
         (9, pytest.approx(4 + math.log2(11 / 9)), "account_state"),
     ]
 
@@ -120,11 +122,23 @@ def test_a_first_login_is_measured_against_the_fleet(spark):
     assert values(scores.where("line_number > 15"), "username", "score", "main_reason") == [
         ("kim", 0, None),
         ("listed", 0, None),
-        ("stranger", 4, "network"),
-        ("unlisted", 2, "account_state"),
+        ("stranger", 4 + 4, "network"),
+        ("unlisted", 1, "account_state"),
     ]
 
 
+def test_login_scores_rank_the_reviewed_takeovers_of_the_sample_high(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    reviews = read_table(spark, tables, "login_reviews").groupBy(*POSITION)
+    verdicts = reviews.agg(F.expr("max_by(verdict, (reviewed_at, review_id)) AS verdict"))
+    reviewed = learning.unusual_login_scores(spark, tables).join(verdicts, list(POSITION))
+    scored = values(reviewed, "verdict", "score")
+    takeovers, owners = (
+        [s for verdict, s in scored if verdict == v] for v in ("takeover", "owner")
+    )
+    assert area_under_roc(takeovers, owners) >= 0.8
+
+
 def test_templates_recover_the_formats_behind_made_up_lines(spark):
     names = ["ana", "ben", "cyd", "dee", "eli", "svc42"]
     texts = ["# rotated", "# rotated", "  ", "", failure(0)["raw"]]
