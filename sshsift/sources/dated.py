@@ -1,5 +1,6 @@
 """A Parquet table with one partition per UTC date, whose dates can be rewritten one by one."""
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -48,7 +49,9 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Adds files with the rows. After a stop, some of them may be there."""
         self.settle()
-        self._writer(rows).mode("append").parquet(self._rows)
+        # Under the usual attempt number, the files that a killed job left would be committed too.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self._rows)
 
     def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replaces the rows of those dates by what `change` makes of them, wholly or not at all."""

@@ -4,6 +4,7 @@ A written table outlives any executor, cuts the lineage of loops, and tells Spar
 so Spark broadcasts it when it is small and shuffles it when it is not.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sshsift-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="sshsift-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 

@@ -18,6 +18,8 @@ START = datetime(2025, 12, 10, 9, tzinfo=UTC)
 TICK = 1 / 60e6
 # Session settings that split every group over its share, however small, and into many chunks.
 EAGER_SPLITTING = {SPLIT_GROUP_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# For a handful of rows, compiling a plan takes longer than running it.
+FEW_ROWS = {"spark.sql.shuffle.partitions": "2", "spark.sql.codegen.wholeStage": "false"}
 
 
 def at(minutes: float) -> datetime:

@@ -8,7 +8,7 @@ from sshsift import scratch_scope
 from sshsift.plans.catalog import JOBS
 from sshsift.session import session_builder
 from tests import awkward_fleet
-from tests.builders import EAGER_SPLITTING, session_settings, values, write_tables
+from tests.builders import EAGER_SPLITTING, FEW_ROWS, session_settings, values, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,7 +61,8 @@ def run_job(spark, tmp_path):
 
     def run(job: str, *columns: str, **tables: list[dict]) -> list[tuple]:
         data_dir = write_tables(tmp_path / f"tables-{next(serial)}", **tables)
-        return values(JOBS[job](spark, data_dir), *columns)
+        with session_settings(spark, FEW_ROWS):
+            return values(JOBS[job](spark, data_dir), *columns)
 
     return run
 

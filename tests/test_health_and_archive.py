@@ -1,7 +1,9 @@
 """Checks on log collection and on archived alerts, worked out by hand on made-up rows."""
 
+from dataclasses import asdict
 from datetime import date
 
+from sshsift.settings import DEFAULT_SETTINGS
 from tests.builders import TICK, at, failure, failures, log, record, success
 
 DAY = 1440
@@ -133,3 +135,31 @@ def test_stored_alerts_rank_by_severity_and_then_by_time(run_job):
     ]
     found = run_job("ranked_alerts", "alert_rank", "alert_id", alert_archive=alerts * 2)
     assert found == [(1, 3), (2, 2), (3, 1), (4, 4), (5, 0)]
+
+
+def test_each_fault_of_a_stored_alert_is_named(run_job):
+    sound = {"rule_id": "SSH-BF-001", "severity": "low", "hostnames": ["a"], "source_ip": "::1"}
+    sound |= {"username": "kim", "first_seen": at(0), "last_seen": at(5), "event_count": 11}
+    sound |= {"evidence": ["line"] * 10, "run_settings": asdict(DEFAULT_SETTINGS)}
+    faults = {
+        "severity": {"severity": "Low"},
+        "hosts": {"hostnames": []},
+        "source": {"source_ip": None},
+        "users": {"username": None, "unique_users": []},
+        "times": {"last_seen": at(-TICK)},
+        "count": {"event_count": None},
+        "evidence": {"event_count": 9},
+        "settings": {"run_settings": sound["run_settings"] | {"spray_user_threshold": 0}},
+        "window": {"last_seen": at(5 + TICK)},
+    }
+    alerts = [{"alert_id": n, **sound, **change} for n, change in enumerate([{}, *faults.values()])]
+    found = run_job("validate_archived_alerts", alert_archive=alerts * 2)
+    assert [row[1:] for row in found] == [(True, []), *((False, [name]) for name in faults)]
+
+
+def test_the_year_turns_only_where_the_month_jumps_by_more_than_six(run_job):
+    lines = log(
+        *(f"{month} 1 00:00:00 db sshd: a" for month in "Jul Jan Jul Dec Jan Dec Jan".split())
+    )
+    found = run_job("syslog_year_rollover", "line_number", "inferred_year", log_lines=lines)
+    assert [year for _, year in found] == [2025, 2025, 2025, 2025, 2026, 2025, 2026]

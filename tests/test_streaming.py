@@ -1,5 +1,6 @@
 """Live jobs across stops and late rows. test_jobs_match_sql.py covers undisturbed streams."""
 
+import shutil
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
@@ -21,7 +22,7 @@ from sshsift.streaming.ingest import LiveDistinctEvents, LiveIngest
 from sshsift.streaming.second_factor import LiveLoginsWithoutMfa
 from tests.builders import TICK, arrow_table, at, events_of, failure, failures, success, values
 from tests.comparison import assert_same_rows, expected_result
-from tests.stops import stopping_at
+from tests.stops import Stopped, stopping_at
 
 # Per backtest: the job, the method that reads its result, and the tables that it streams.
 LIVE_JOBS = {
@@ -141,6 +142,18 @@ def test_a_batch_reads_no_more_history_as_the_stream_grows_older(spark, tmp_path
     assert job.events().count() == 18 * 5 + 16
 
 
+def test_the_files_of_a_killed_write_are_never_counted(spark, tmp_path):
+    batch, rows = events_of(spark, failures(0, 1)), tmp_path / "rates" / "rows"
+    with stopping_at("commit_id=0"), pytest.raises(Stopped):
+        LiveHostRates(spark, str(tmp_path)).merge(batch, 0)
+    (day,) = rows.glob("day=*")
+    shutil.copytree(day, rows / "_temporary" / "0" / "task_1_0001_m_000000" / day.name)
+
+    job = LiveHostRates(spark, str(tmp_path))
+    job.merge(batch, 0)
+    assert values(job.rates(), "failures") == [(2,)]
+
+
 def test_a_batch_loads_only_the_spells_that_it_can_change(spark, tmp_path):
     job = LiveSourceSpells(spark, str(tmp_path))
     with sizes_read(UpsertTable, "current") as sizes:
