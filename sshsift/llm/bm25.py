@@ -100,7 +100,7 @@ class Bm25Index:
             yield part.start * self._blocks + np.flatnonzero(is_live)
 
     def _wand(self, cells: np.ndarray, runs: np.ndarray) -> Iterator[Hits]:
-        """Moves one cursor per cell and run. Each round scores one pivot entry per cell."""
+        """Moves one cursor per cell and run. Each step scores one pivot entry per cell."""
         no_pivot = self._blocks * _BLOCK_SIZE
         cursors = np.stack([cells, runs, self._run_offsets[runs]])
         while cursors.size:

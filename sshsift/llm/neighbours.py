@@ -4,10 +4,12 @@ Points that are close see the world alike: their nearest pivots come in nearly t
 vector is posted under its nearest pivots with their ranks. A query walks the lists of its own
 pivots, ranks the vectors by Spearman's footrule, and measures only the best of them exactly.
 
-The index is sharded by id, and queries visit the shards in blocks, so that neither side is ever
-broadcast and a crowd of equal vectors is spread like any other rows.
+The vectors are lined up by their nearest pivot and cut into shards of equal size, so a crowd around
+one pivot fills many shards. Queries go, in blocks, to the shards of their own nearest pivots.
+Neither side is ever broadcast.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -19,18 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sshsift.functions.times import floor_div
 from sshsift.llm.arrays import offsets_of, spans
 from sshsift.llm.fitting import bounded_sample
 from sshsift.llm.workers import ship_library
+from sshsift.operators.joins import skew_join
 from sshsift.sources.scratch import materialize
 
 _ENCODED_AT_ONCE = 1024
-_FOUND = "query_id long, vec_id long, score double, depth double"
+_FOUND = "query_id long, vec_id long, score double, depth double, reach long"
 
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference points, of which each vector remembers the `prefix` nearest."""
+    """Sampled points, of which each vector remembers the `prefix` nearest."""
 
     points: np.ndarray
     prefix: int
@@ -75,12 +79,16 @@ class InvertedFiles:
 class PermutationIndex:
     """`rows` is the stored table (vec_id, vector, pivots).
 
-    A search measures the `rerank_share` of each shard that is best by footrule; at 1 it is exact.
+    In the line of all rows, those nearest to pivot p run from `offsets[p]` to the next offset. A
+    search visits the shards of a query's first `probes` pivots, or all shards if that is None. In
+    each it measures the `rerank_share` that is best by footrule. The defaults make it exact.
     """
 
     pivots: Pivots
     rows: DataFrame
+    offsets: list[int]
     shard_rows: int
+    probes: int | None = None
     rerank_share: float = 1.0
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -93,21 +101,52 @@ class PermutationIndex:
         encoded = materialize(self.pivots.encode(_usable(queries)), "queries")
         return self._nearest(encoded, k).select("query_id", "rank", "vec_id", "score")
 
-    def tuned(self, k: int = 10, recall: float = 0.98, trials: int = 200) -> "PermutationIndex":
-        """The index with the least `rerank_share` that reaches the recall against brute force.
+    def tuned(self, k: int = 10, recall: float = 0.97, trials: int = 200) -> "PermutationIndex":
+        """The index with as few `probes` and as small a `rerank_share` as that recall allows.
 
-        That is measured with a sample of at most `trials` indexed vectors as queries.
+        It is measured against brute force, with at most `trials` indexed vectors as queries.
         """
         ids = bounded_sample(self.rows.select(F.lit("trial").alias("use"), "vec_id"), trials)
         sample = materialize(self.rows.join(F.broadcast(ids), "vec_id", "left_semi"), "trials")
-        truth = replace(self, rerank_share=1.0)._nearest(sample, k)
-        ((depth,),) = truth.agg(F.percentile("depth", recall)).collect()
-        return self if depth is None else replace(self, rerank_share=depth)
+        truth = replace(self, probes=None, rerank_share=1.0)._nearest(sample, k)
+        # Each of the two limits may lose half of the neighbours that can be spared.
+        limits = (F.percentile(name, (1 + recall) / 2) for name in ("depth", "reach"))
+        ((depth, reach),) = truth.agg(*limits).collect()
+        if depth is None:
+            return self
+        probes = math.ceil(reach) if reach <= self.pivots.prefix else None
+        return replace(self, probes=probes, rerank_share=depth)
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each encoded query once for every `shard` that it has to search."""
+        if self.probes is None:
+            shards = F.sequence(F.lit(0), self._shard_at(F.lit(max(0, self.offsets[-1] - 1))))
+        else:
+            stretches = F.transform(
+                F.slice("pivots", 1, self.probes),
+                lambda pivot: F.sequence(*map(self._shard_at, self._places_of(pivot))),
+            )
+            shards = F.array_distinct(F.flatten(stretches))
+        return queries.withColumn("shard", F.explode(shards))
+
+    def _places_of(self, pivot: Column) -> tuple[Column, Column]:
+        """The first and the last place, in the line of all rows, of those nearest to a pivot."""
+        offsets = F.from_json(F.lit(json.dumps(self.offsets)), "array<long>")
+        return offsets[pivot], offsets[pivot + 1] - 1
+
+    def _shard_at(self, place: Column) -> Column:
+        rows = max(1, self.offsets[-1])
+        return floor_div(place, math.ceil(rows / math.ceil(rows / self.shard_rows)))
 
     def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        shards, blocks = (1 + rows.count() // self.shard_rows for rows in (self.rows, queries))
-        indexed = self.rows.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
-        asking = queries.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
+        first, last = self._places_of(F.col("pivots")[0])
+        homes = self.rows.withColumn("shard", self._shard_at(first + _one_of(last - first + 1)))
+        visits = self.visits(queries)
+        block_count = floor_div(F.count("*"), self.shard_rows) + 1
+        blocks = materialize(visits.groupBy("shard").agg(block_count.alias("block")), "blocks")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
+        indexed = skew_join(homes, blocks, ["shard"]).withColumn("block", every_block)
+        asking = skew_join(visits, blocks, ["shard"]).withColumn("block", _one_of(F.col("block")))
         search = partial(_search_shard, len(self.pivots.points), k, self.rerank_share)
         # The work lies in the search and not in the bytes, so Spark must not merge the partitions.
         partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -138,7 +177,9 @@ def build_index(
     points = np.unique(np.array([row.vector for row in sample]).reshape(-1, dimension), axis=0)
     pivots = Pivots(points, min(prefix, len(points)))
     rows = materialize(pivots.encode(vectors), "permutation-index")
-    return PermutationIndex(pivots, rows, max(1, shard_values // (dimension + prefix)))
+    crowds = dict(rows.groupBy(F.col("pivots")[0]).count().collect())
+    offsets = offsets_of([crowds.get(pivot, 1) for pivot in range(len(points))]).tolist()
+    return PermutationIndex(pivots, rows, offsets, max(1, shard_values // (dimension + prefix)))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -151,22 +192,22 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("shard"), "vec_id"), F.lit(count)).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _one_of(count: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit("place"), "vec_id"), count)
 
 
 def _search_shard(
     pivot_count: int, k: int, rerank_share: float, shard: pa.Table, queries: pa.Table
 ) -> pa.Table:
-    """Each query's k nearest in one shard. `depth` is the share that is better by footrule."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
+    """Each query's k nearest in one shard, and what it takes to find each of them.
+
+    `depth` is the share of the shard that is better by footrule, and `reach` the probes needed.
+    """
+    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.int64, float, float, np.int64))]
     if len(shard) and len(queries):
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"]).astype(np.float64)
-        files = InvertedFiles(_matrix(shard["pivots"]), pivot_count)
+        permutations = _matrix(shard["pivots"])
+        files = InvertedFiles(permutations, pivot_count)
         last = min(len(ids) - 1, max(k, math.ceil(rerank_share * len(ids))))
         asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"]), _matrix(queries["pivots"])
         for query_id, vector, permutation in zip(*asked):
@@ -175,10 +216,12 @@ def _search_shard(
             rows = np.flatnonzero((footrule <= ranking[last]) & (ids != query_id))
             distances = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
             best = _least(distances, ids[rows], k)
-            depths = np.searchsorted(ranking, footrule[rows[best]]) / len(ids)
-            found.append((np.full(len(best), query_id), ids[rows[best]], distances[best], depths))
+            rows = rows[best]
+            depths = np.searchsorted(ranking, footrule[rows]) / len(ids)
+            reach = 1 + np.cumprod(permutation != permutations[rows, :1], axis=1).sum(axis=1)
+            found.append((np.full(len(rows), query_id), ids[rows], distances[best], depths, reach))
     columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["query_id", "vec_id", "score", "depth"])
+    return pa.table(columns, names=["query_id", "vec_id", "score", "depth", "reach"])
 
 
 def _least(distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

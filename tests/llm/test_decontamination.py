@@ -87,7 +87,9 @@ def test_thirteen_words_from_anywhere_in_a_long_item_are_a_leak(spark):
     quotes = [" ".join(words[start : start + size]) for size in (13, 12) for start in range(88)]
     docs = documents(spark, [f"{prose(n, n)} {quote} {prose(n)}" for n, quote in enumerate(quotes)])
     items = frame(spark, ITEMS, [(7, " ".join(words[:60]), " ".join(words[60:]))])
-    assert values(find_leaks(docs, items), "doc_id", "longest_quote") == [(n, 13) for n in range(88)]
+    assert values(find_leaks(docs, items), "doc_id", "longest_quote") == [
+        (n, 13) for n in range(88)
+    ]
 
 
 def test_items_are_split_at_their_question_mark_or_else_by_length(spark):

@@ -53,6 +53,19 @@ def test_many_shards_and_a_crowd_of_equal_vectors(spark):
     assert recall(values(tuned.search(queries)), vectors, every=4) >= 0.9
 
 
+def test_queries_among_clustered_vectors_visit_few_shards(spark):
+    chance = np.random.default_rng(2)
+    points = 10 * chance.normal(size=(41, 16))[
+        np.arange(4000) % 41
+    ] + chance.normal(size=(4000, 16))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    embeddings = frame(spark, "embeddings", vectors.items())
+    index = build_index(embeddings, pivot_count=256, prefix=16, shard_values=32 * 100).tuned()
+    # There are forty shards.
+    assert index.visits(index.rows).count() / len(vectors) < 8
+    assert recall(values(index.search(embeddings.where("vec_id % 50 = 0"))), vectors, 50) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 1]), (0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [7, 7]), (4, [1, 1])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 1, 1]]
