@@ -3,6 +3,7 @@ import random
 import duckdb
 import pytest
 
+from sshsift.llm.__main__ import main
 from sshsift.llm.jobs import read_corpus_table, repeated_line_removal
 from sshsift.llm.line_dedup import drop_repeated_lines
 from sshsift.llm.statements import REPEATED_LINE_REMOVAL_SQL
@@ -36,6 +37,13 @@ def test_the_job_matches_its_sql(spark, sample, tmp_path, table):
     assert_same_rows(repeated_line_removal(spark, folder).toArrow(), expected)
 
 
+def test_the_command_line_writes_the_result(spark, tmp_path):
+    documents(spark, [NOTICE] * 3).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["repeated_line_removal", str(tmp_path), f"{tmp_path}/result"])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert values(result, "doc_id", "n_dropped") == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_a_line_needs_three_documents_and_twenty_characters(spark):
     short, twice = NOTICE[:19], "only two documents have this"
     texts = [
