@@ -26,6 +26,7 @@ from sshsift.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
 
+_PLENTY_OF_BLOCKS = 1 << 18
 _WORD = f"[^{ASCII_SPACE}]+"
 _SOURCES = """source string, number int, source_size long, target double, epochs int,
     whole struct<size: long, step: long, shift: long>,
@@ -38,13 +39,14 @@ Weights = Mapping[str | None, float] | Sequence[float]
 class MixSettings:
     """The mix holds `volume` times the words of the corpus, and none more than `max_epochs` times.
 
-    Blocks are made shorter than `block_words` if there would otherwise be under `min_blocks`.
+    In a small corpus, blocks are shorter than `block_words`, so that the average source still gets
+    `min_blocks_per_source` and whole blocks come close to every target.
     """
 
     volume: float = 1.0
     max_epochs: int = 3
     block_words: int = 2048
-    min_blocks: int = 8192
+    min_blocks_per_source: int = 512
     blocks_per_shard: int = 4096
     seed: int = 0
 
@@ -140,10 +142,15 @@ class _Apportionment:
             [Fraction(weights.get(name, 0)) for name in self._names],
             limits,
         )
-        words = sum(self._targets)
-        self.block_words = max(1, min(settings.block_words, words // settings.min_blocks))
-        self._blocks = round(words / self.block_words)
+        wanted_blocks = min(settings.min_blocks_per_source * max(1, len(totals)), _PLENTY_OF_BLOCKS)
+        self.block_words = max(1, min(settings.block_words, sum(self._targets) // wanted_blocks))
         self._caps = [-(-limit // self.block_words) for limit in limits]
+        # A source at its limit claims its last, short block in full, so a tiny one is not left out.
+        self._claims = [
+            Fraction(cap) if target == limit else target / self.block_words
+            for target, limit, cap in zip(self._targets, limits, self._caps)
+        ]
+        self._blocks = round(sum(self._claims))
 
     def source_table(self, spark: SparkSession) -> DataFrame:
         """Per source, the permutations of the blocks of its whole epochs and of its last one."""
@@ -178,7 +185,7 @@ class _Apportionment:
             )
 
     def _held_after(self, blocks: int) -> list[int]:
-        return sainte_lague(self._targets, min(blocks, self._blocks), self._caps)
+        return sainte_lague(self._claims, min(blocks, self._blocks), self._caps)
 
 
 def _permutation(size: int, chance: random.Random) -> tuple[int, int, int]:

@@ -12,7 +12,7 @@ from sshsift.llm.mixing import MixSettings, plan_mix
 from tests.builders import records, session_settings, values
 from tests.llm.corpus import frame
 
-SMALL_BLOCKS = MixSettings(block_words=10, min_blocks=1, blocks_per_shard=40)
+SMALL_BLOCKS = MixSettings(block_words=10, min_blocks_per_source=1, blocks_per_shard=40)
 
 
 def numbered_words(spark):
@@ -89,6 +89,12 @@ def test_null_sources_come_last_and_wordless_texts_are_never_taken(spark):
     ]
 
 
+def test_a_source_far_smaller_than_a_block_still_reaches_its_target(spark):
+    docs = numbered_words(spark).union(frame(spark, "documents", [(999, "word", None, "tiny")]))
+    usage = plan_mix(docs, [1], SMALL_BLOCKS).usage()
+    assert values(usage.where("doc_id = 999"), "target", "taken") == [(3.0, 3)]
+
+
 def test_the_sample_comes_within_a_percent_of_every_target(spark, sample):
     sources = source_mix(spark, sample).groupBy("source", "source_size", "target")
     found = records(

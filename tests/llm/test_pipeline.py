@@ -46,7 +46,8 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tables):
     assert ids("simhash_dedup") == Counter([*clean, 12])
     assert ids("decontamination") == Counter(clean)
     mixed = Counter(row["source"] for row in kept["source_mixing"] for _ in row["text"].split())
-    assert mixed == pytest.approx({"web": 3 * 312, None: 3 * 90, "books": 59_196}, abs=7)
+    # The other 59,196 words come nearest to 1,518 blocks of 39.
+    assert mixed == {"web": 3 * 312, None: 3 * 90, "books": 1518 * 39}
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tables):
