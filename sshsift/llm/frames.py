@@ -32,7 +32,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def document_key() -> Column:
     """A join key for a document's row that holds where ids are null or used for several texts."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # A nullable hash has the same type as a stored one. A cast would cost joins a further shuffle.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def attach(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
