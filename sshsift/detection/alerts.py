@@ -17,7 +17,7 @@ from sshsift.detection.catalog import (
     severity_order,
 )
 from sshsift.detection.matching import ALERT, find_matches
-from sshsift.operators.ordered import HotGroups, with_row_number
+from sshsift.operators.ordered import HotGroups, first_rows, with_row_number
 from sshsift.operators.rollup import roll_up
 from sshsift.schemas import ALERT_FIELDS, EVENT_ORDER, POSITION
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
@@ -34,10 +34,7 @@ def detect(
     alerts = materialize(raise_alerts(events, settings, scope=scope), "alerts")
     narrow = alerts.select(*scope, "alert_key", "severity", *_TIE_BREAKS)
     ranked = with_row_number(narrow, scope, triage_order(), "alert_rank")
-    # Unlike a null scope, a struct that holds one equals itself in a join.
-    alert = F.struct(*scope, "alert_key").alias("_alert")
-    ranks = ranked.select(alert, "alert_rank")
-    return alerts.select("*", alert).join(ranks, "_alert").drop("_alert")
+    return _attach(alerts, ranked, "alert_rank", scope)
 
 
 def triage_order() -> list[Column | str]:
@@ -57,23 +54,19 @@ def raise_alerts(
     that reports can print the two times in the UTC offset that they were logged with.
     """
     alert, position = [*scope, *ALERT], F.col(_PLACE)
-    shown = F.when(position <= EVIDENCE_LINES, F.struct(position, "raw"))
-    extras = {
-        "success": F.max("success"),
-        "first_failure": F.max("first_failure"),
-        "first_offset": F.min_by("utc_offset_minutes", position),
-        "last_offset": F.max_by("utc_offset_minutes", position),
-    }
-    aggregates = {"evidence": F.sort_array(F.collect_list(shown))["raw"], **extras}
 
     def summarize(matches: DataFrame, hot: HotGroups) -> DataFrame:
+        if hot.hashes:
+            return _summarize_hot(materialize(matches, "hot-matches"), scope, hot)
+        shown = F.when(position <= EVIDENCE_LINES, F.struct(position, "raw"))
+        aggregates = {"evidence": _lines_in_order(shown), **_extras(position)}
         return _summarize(_with_positions(matches, alert, hot), alert, aggregates, hot)
 
     wording = per_rule(lambda rule: _wording(rule, settings), rules)
     return (
         find_matches(events, settings, rules, scope, then=summarize)
         .select("*", F.inline(F.array(wording)))
-        .select(*scope, "alert_key", *ALERT_FIELDS, *extras)
+        .select(*scope, "alert_key", *ALERT_FIELDS, *_extras(position))
     )
 
 
@@ -122,6 +115,38 @@ def _summarize(
     )
 
 
+def _summarize_hot(matches: DataFrame, scope: Sequence[str], hot: HotGroups) -> DataFrame:
+    """No event is numbered: each task passes on only the raw lines that could become evidence."""
+    alert = [*scope, *ALERT]
+    shown = (
+        first_rows(matches, alert, EVENT_ORDER, EVIDENCE_LINES)
+        .groupBy(*alert)
+        .agg(_lines_in_order(F.struct(*EVENT_ORDER, "raw")).alias("evidence"))
+    )
+    summaries = _summarize(matches, alert, _extras(F.struct(*EVENT_ORDER)), hot)
+    return _attach(summaries, shown, "evidence", scope)
+
+
+def _extras(event_order: Column) -> dict[str, Column]:
+    return {
+        "success": F.max("success"),
+        "first_failure": F.max("first_failure"),
+        "first_offset": F.min_by("utc_offset_minutes", event_order),
+        "last_offset": F.max_by("utc_offset_minutes", event_order),
+    }
+
+
+def _lines_in_order(shown: Column) -> Column:
+    return F.sort_array(F.collect_list(shown))["raw"]
+
+
+def _attach(alerts: DataFrame, others: DataFrame, column: str, scope: Sequence[str]) -> DataFrame:
+    """Adds a column from another table that has one row for each of the alerts."""
+    # Unlike a null scope, a struct that holds one equals itself in a join.
+    alert = F.struct(*scope, "alert_key").alias("_alert")
+    return alerts.select("*", alert).join(others.select(alert, column), "_alert").drop("_alert")
+
+
 def _wording(rule: Rule, settings: DetectionSettings) -> Column:
     values = {
         "accounts": F.size("unique_users"),

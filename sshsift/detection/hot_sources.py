@@ -39,16 +39,7 @@ def match(
     if SUCCESS_AFTER_FAILURES in rules:
         found.append(_first_suspect_successes(narrow, settings, scope))
     windows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
-    windows = materialize(windows, "hot-windows")
-
-    parts = []
-    if peak_rules:
-        parts.append(_members(events.where(is_failure()), windows, settings, peak_rules, scope))
-    if SUCCESS_AFTER_FAILURES in rules:
-        event, success = F.struct(*EVENT_ORDER), F.col("success")
-        members = _members(events, windows, settings, [SUCCESS_AFTER_FAILURES], scope)
-        parts.append(members.where((is_failure() & (event < success)) | (event == success)))
-    return reduce(DataFrame.unionByName, parts)
+    return _members(events, materialize(windows, "hot-windows"), settings, rules, scope)
 
 
 def _worst_windows(
@@ -99,11 +90,19 @@ def _members(
     rules: Sequence[Rule],
     scope: Sequence[str],
 ) -> DataFrame:
-    """The events inside the windows of rules that have the same subject."""
+    """The events behind the windows of all rules, from one scan and one join."""
+    subjects = dict.fromkeys(rule.subject for rule in rules)
+    each_subject = F.explode(F.array(*(F.array(*subject) for subject in subjects)))
+    own_subject = per_rule(lambda rule: F.array(*rule.subject), rules).alias("_subject")
     end = micros("last_seen")
-    start = end - per_rule(lambda rule: F.lit(rule.window(settings)), rules)
-    widest = max(rule.window(settings) for rule in rules)
-    keys = [*scope, *rules[0].subject]
-    own = windows.where(F.col("rule_id").isin([rule.rule_id for rule in rules]))
-    own = own.select(*keys, "rule_id", "last_seen", "success", "first_failure")
-    return interval_join(events, own, keys, start, end, widest)
+    inside = interval_join(
+        events.withColumn("_subject", each_subject),
+        windows.select(*scope, own_subject, "rule_id", "last_seen", "success", "first_failure"),
+        [*scope, "_subject"],
+        end - per_rule(lambda rule: F.lit(rule.window(settings)), rules),
+        end,
+        max(rule.window(settings) for rule in rules),
+    )
+    event, success = F.struct(*EVENT_ORDER), F.col("success")
+    counts = is_failure() & (success.isNull() | (event < success))
+    return inside.where(counts | (event == success)).drop("_subject")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift import parse_events
+from sshsift.detection import alerts
 from sshsift.detection.alerts import raise_alerts
 from sshsift.detection.matching import find_hits
 from sshsift.investigation import movement
@@ -36,6 +37,17 @@ def test_all_rules_share_one_scan_and_one_shuffle(spark, awkward_tables, capsys)
     assert not re.search("Join|Cartesian|Python|Arrow", text)
 
 
+def test_raw_lines_of_hot_addresses_are_scanned_once_and_cut_down_before_their_shuffle(
+    spark, splitting, awkward_tables, capsys
+):
+    with patch.object(alerts, "materialize", wraps=alerts.materialize) as stored:
+        text = plan(raise_alerts(read_table(spark, awkward_tables, "auth_events")), capsys)
+    (matches,) = (plan(call.args[0], capsys, "formatted") for call in stored.call_args_list)
+    assert matches.count("raw:string") == 1
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", text)
+    assert "_chunk" not in text
+
+
 def test_scans_are_pruned_and_filtered(spark, awkward_tables, capsys):
     hits = plan(find_hits(read_table(spark, awkward_tables, "auth_events")), capsys, "formatted")
     assert "raw:string" not in hits
