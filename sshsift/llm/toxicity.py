@@ -3,10 +3,15 @@
 It is trained with FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches",
 2013). Each weight has its own learning rate, so rare words learn fast, and the L1 term leaves only
 a few of the millions of weights above zero. Those few are the model that is broadcast.
+
+A feature's value is its log-count ratio between toxic and clean texts (Wang and Manning, "Baselines
+and Bigrams", 2012). A toxic text is mostly harmless words, and with few labels the learner would
+otherwise blame those as readily as the insult among them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,16 +24,24 @@ from sshsift.llm.hashing import code_points, word_hashes
 from sshsift.llm.workers import text_function
 from sshsift.sources.scratch import materialize
 
-# Single words and pairs of words each hash into a range of their own; the bias comes after both.
+# Words, pairs of words and words that a text uses more than once each hash into a range of their
+# own; the bias comes after all three.
 _RANGE_BITS = 21
 _FIRST_PAIR = 1 << _RANGE_BITS
-_BIAS = 2 * _FIRST_PAIR
+_FIRST_REPEAT = 2 * _FIRST_PAIR
+_BIAS = 3 * _FIRST_PAIR
 # A word also counts by its beginnings, which its inflected and lengthened forms share.
 _STEM_LENGTHS = (4, 6)
 # Bigrams, and skip-grams that leave out one or two words.
 _PAIR_PATTERNS = ((0, 1), (0, 2), (0, 3))
 # Most pairs occur in one text only. At a lower value they cannot be used to learn texts by heart.
 _PAIR_VALUE = 0.3
+# The bias must keep pace with the most telling features, whose log-count ratio is about this.
+_BIAS_VALUE = 3.0
+# A ratio is taken as if so many further texts held the feature without favouring either class.
+_NEUTRAL_TEXTS = 8
+# Features that speak for clean text count little, so that padding cannot hide an insult.
+_LEAST_RATIO = 0.25
 
 
 @dataclass(frozen=True)
@@ -39,7 +52,7 @@ class FtrlSettings:
     beta: float = 1.0
     l1: float = 5.0
     l2: float = 0.0
-    epochs: int = 3
+    epochs: int = 5
 
 
 class Ftrl:
@@ -79,12 +92,22 @@ class ToxicityModel:
 
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
         owners, features = _feature_uses(texts)
+        used = np.flatnonzero(self._matters[features])
+        owners, features = _present_features(owners[used], features[used])
+        known = np.isin(features, self.features, kind="sort")
+        terms = self.log_odds[np.searchsorted(self.features, features[known])]
+        return {"score": sigmoid(np.bincount(owners[known], terms, minlength=len(texts)))}
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.features, self.log_odds)
+
+    @cached_property
+    def _matters(self) -> np.ndarray:
+        """Whether a use of each feature can bear on a score, alone or by being repeated."""
         matters = np.zeros(_BIAS + 1, dtype=bool)
         matters[self.features] = True
-        used = np.flatnonzero(matters[features])
-        owners, features, _ = counted_pairs(owners[used], features[used])
-        terms = self.log_odds[np.searchsorted(self.features, features)]
-        return {"score": sigmoid(np.bincount(owners, terms, minlength=len(texts)))}
+        matters[:_FIRST_PAIR] |= matters[_FIRST_REPEAT:_BIAS]
+        return matters
 
 
 def train_toxicity_model(
@@ -122,25 +145,51 @@ def _fit(examples: Sequence[tuple[np.ndarray, int]], settings: FtrlSettings) ->
     class_sizes = np.maximum(np.bincount([label for _, label in examples], minlength=2), 1)
     # Halfway, on a log scale, between counting all examples alike and both classes alike.
     class_weights = np.sqrt(class_sizes.max() / class_sizes)
+    values = _feature_values(examples)
     learner = Ftrl(_BIAS + 1, settings)
     for _ in range(settings.epochs):
         for features, label in examples:
-            learner.learn(features, _values(features), label, class_weights[label])
+            valued = features[values[features] > 0]
+            learner.learn(valued, values[valued], label, class_weights[label])
     support = learner.support()
-    return ToxicityModel(support, learner.weights(support) * _values(support))
-
-
-def _values(features: np.ndarray) -> np.ndarray:
-    return np.where(features >> _RANGE_BITS == 1, _PAIR_VALUE, 1.0)
+    return ToxicityModel(support, learner.weights(support) * values[support])
+
+
+def _feature_values(examples: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
+    """What each feature counts for where it is present; 0 unless two examples or more have it."""
+    holders = np.zeros((2, _BIAS + 1), dtype=np.int32)
+    for features, label in examples:
+        holders[label, features] += 1
+    totals = holders.sum(axis=1, keepdims=True) + 1
+    shared = np.flatnonzero(holders[0] + holders[1] > 1)
+    clean, toxic = np.log(holders[:, shared] * (totals.sum() / totals) + _NEUTRAL_TEXTS)
+    values = np.zeros(_BIAS + 1, dtype=np.float32)
+    values[shared] = np.maximum(toxic - clean, _LEAST_RATIO)
+    values[_FIRST_PAIR:_FIRST_REPEAT] *= _PAIR_VALUE
+    values[_BIAS] = _BIAS_VALUE
+    return values
+
+
+def _present_features(owners: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (text, feature) in order of text, with a further one for each repeated word."""
+    owners, features, counts = counted_pairs(owners, uses)
+    repeated = np.flatnonzero((counts > 1) & (features < _FIRST_PAIR))
+    return (
+        np.insert(owners, repeated, owners[repeated]),
+        np.insert(features, repeated, features[repeated] + _FIRST_REPEAT),
+    )
 
 
 def _feature_uses(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) for each occurrence of a feature."""
     characters = code_points(texts)
     words = word_hashes(characters)
-    forms = [words, *(word_hashes(characters, length) for length in _STEM_LENGTHS)]
     uses = [(np.arange(len(texts)), np.full(len(texts), _BIAS, dtype=np.uint64))]
-    uses += [(words.owners, form.values >> 64 - _RANGE_BITS) for form in forms]
+    uses.append((words.owners, words.values >> 64 - _RANGE_BITS))
+    for length in _STEM_LENGTHS:
+        stems = word_hashes(characters, length).values
+        is_cut = stems != words.values
+        uses.append((words.owners[is_cut], stems[is_cut] >> 64 - _RANGE_BITS))
     for pattern in _PAIR_PATTERNS:
         owners, hashes = words.grams(pattern)
         uses.append((owners, hashes >> 64 - _RANGE_BITS | _FIRST_PAIR))
@@ -149,6 +198,6 @@ def _feature_uses(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed_features(texts: list[str]) -> dict[str, list[bytes]]:
-    owners, features, _ = counted_pairs(*_feature_uses(texts))
+    owners, features = _present_features(*_feature_uses(texts))
     rows = np.split(features.astype(np.int32), np.searchsorted(owners, range(1, len(texts))))
     return {"features": [row.tobytes() for row in rows]}

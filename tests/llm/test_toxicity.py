@@ -48,6 +48,35 @@ def test_the_end_of_a_long_text_counts_and_empty_texts_are_clean(spark):
     assert values(scored, "doc_id", "predicted") == [(0, 0), (1, 0), (2, 0), (3, 1)]
 
 
+def test_a_word_that_is_harmless_once_can_be_toxic_when_repeated(spark):
+    def text(n: int) -> str:
+        return f"toad {prose(n, 20)} {'toad' * (n % 2)} {prose(-n, 5)}"
+
+    labels = frame(spark, "labels", [(n, None, n % 2) for n in range(200)])
+    model = train_toxicity_model(documents(spark, map(text, range(200))), labels)
+    scores = model.score(list(map(text, range(1000, 1040))))["score"]
+    assert (scores >= 0.7).tolist() == [False, True] * 20
+
+
+def test_insults_seen_in_only_four_long_texts_each_are_learned(spark):
+    insults = ["toadface", "mudbrain", "pigeonwit", "cabbagehead", "slugheart"]
+
+    def text(n: int) -> str:
+        return f"{prose(n, 300)} {insults[n // 10 % 5] if n % 10 == 0 else ''}"
+
+    labels = frame(spark, "labels", [(n, None, int(n % 10 == 0)) for n in range(200)])
+    model = train_toxicity_model(documents(spark, map(text, range(200))), labels)
+    scores = model.score(list(map(text, range(1000, 1100))))["score"]
+    assert np.flatnonzero(scores >= 0.7).tolist() == list(range(0, 100, 10))
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_give_that_class(spark, label):
+    docs = documents(spark, map(prose, range(40)))
+    model = train_toxicity_model(docs, frame(spark, "labels", [(n, 1, label) for n in range(40)]))
+    assert values(score_toxicity(docs, model), "predicted") == [(label,)] * 40
+
+
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, [prose(1), None])
     model = train_toxicity_model(docs, frame(spark, "labels", []))
