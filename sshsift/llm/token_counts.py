@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -23,10 +23,25 @@ UNKNOWN_PENALTY = 10.0
 _SIGNS = r"\x00-@\[-`{-\xbf\u2000-\u206f"
 _WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 _WORD_PART = re.compile(f"{SPACE_MARK}*(?:[^{SPACE_MARK}{_SIGNS}]+|[{_SIGNS}]+)|{SPACE_MARK}+")
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 48
 
 
+class _WordCounts(dict[str, int]):
+    """The counts of short words that were searched before. When it is full, it starts anew."""
+
+    def __init__(self, search: Callable[[str], int]) -> None:
+        self._search = search
+
+    def __missing__(self, word: str) -> int:
+        count = self._search(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = count
+        return count
+
+
 class PieceCounter:
     """Viterbi search over a vocabulary of scored pieces that keeps counts, not back pointers."""
 
@@ -37,26 +52,39 @@ class PieceCounter:
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
+        self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         # All paths meet at a cut that neither a piece nor a fused run of unknowns can span. The
         # words between such cuts are searched apart, and each only once.
         cuts = [_WORD_PART, _WORD] if byte_fallback else [_WORD] if SPACE_MARK in scores else []
         self._word = next((word for word in cuts if all(map(word.fullmatch, scores))), None)
-        self._remembered: Callable[[str], int] = lru_cache(_REMEMBERED_WORDS)(self._search)
+        self._remembered = _WordCounts(self._search)
 
     def count(self, normalized: str) -> int:
         """The number of pieces on the best path through a normalized text."""
         if self._word is None:
             return self._search(normalized)
-        remembered, search = self._remembered, self._search
-        return sum(
-            remembered(word) if len(word) <= _LONGEST_REMEMBERED else search(word)
-            for word in self._word.findall(normalized)
-        )
+        return sum(map(self._remembered.__getitem__, self._word.findall(normalized)))
 
     def _search(self, text: str) -> int:
         # The tokenizer tries the pieces that end at a position from the longest down, the unknown
         # piece last, and takes a later one only if it is strictly better. The automaton reports
         # matches in that same order.
+        if not self._characters.issuperset(text):
+            return self._search_with_unknowns(text)
+        scores, counts = [0.0], [0]
+        best, count = -math.inf, 0
+        for _, (length, score) in self._pieces.iter(text):
+            score += scores[-length]
+            if score > best:
+                best, count = score, counts[-length] + 1
+            if length == 1:
+                scores.append(best)
+                counts.append(count)
+                best = -math.inf
+        return count
+
+    def _search_with_unknowns(self, text: str) -> int:
+        """The same search where some character is no piece, so no match closes its position."""
         scores, counts = [0.0], [0]
         matches = self._pieces.iter(text)
         match = next(matches, None)

@@ -50,6 +50,15 @@ def test_counts_equal_those_of_sentencepiece_under_many_ties(letters, byte_fallb
         assert UnigramTokenizer(model).count(texts)["n_tokens"] == list(expected)
 
 
+def test_counts_do_not_depend_on_how_many_words_are_remembered(monkeypatch):
+    chance = random.Random(0)
+    scores = {"▁": -2, "a": -2, "b": -2, "▁a": -3, "ab": -3, "bab": -4}
+    text = "".join(chance.choices("aabb▁", k=5000))
+    expected = PieceCounter(scores, byte_fallback=False).count(text)
+    monkeypatch.setattr("sshsift.llm.token_counts._REMEMBERED_WORDS", 3)
+    assert PieceCounter(scores, byte_fallback=False).count(text) == expected
+
+
 def test_null_empty_long_and_repeated_rows(spark):
     tokenizer = UnigramTokenizer(unigram_model({"▁a": -1, "a": -2, "aa": -3}))
     rows = [(1, None), (2, ""), (3, "a a"), (3, "a a"), (4, "a" * 300_001), (None, "a")]
