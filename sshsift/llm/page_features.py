@@ -21,6 +21,14 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo promotion recommended related replies reply search share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Headings that announce readers' comments or other articles, perhaps with a count.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((reader |user )?comments|responses|replies|(leave|add|post) a (comment|reply)"
+    r"|kommentare|commentaires|comentarios|(related|more) (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
+# Classes by which blogs name an article's topics, such as "tag-social". They mark no part.
+_TOPIC_CLASS = re.compile(r"(?<!\S)(tag|category)-\S*")
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _LANDMARK_TAGS = ("article", "main")
 _LANDMARK_NAMES = frozenset({"main", "articleBody"})
@@ -68,6 +76,7 @@ class Outline:
 
     The body is the container with the most prose, widened to the <article> or <main> around it, in
     which case it is *declared*. If it has no headline, the last one before it counts as part of it.
+    An undeclared body goes on in the siblings of its class, as where adverts cut an article up.
     Without `trust_markup`, all containers look like plain <div>s.
     """
 
@@ -77,8 +86,11 @@ class Outline:
         self._prose = [len(node.text) - node.linked_characters for node in nodes]
         self._blocks = [int(bool(node.text)) for node in nodes]
         self._has_headline = [self._is_headline(node) for node in nodes]
+        # Per node, its first run of text; the root stands for none.
+        self._opening = [number if node.text else 0 for number, node in enumerate(nodes)]
         for number in range(len(nodes) - 1, 0, -1):
             parent = nodes[number].parent
+            self._opening[parent] = self._opening[number] or self._opening[parent]
             self._prose[parent] += self._prose[number]
             self._blocks[parent] += self._blocks[number]
             self._has_headline[parent] |= self._has_headline[number]
@@ -86,9 +98,10 @@ class Outline:
         self.in_furniture = [False] * len(nodes)
         self._headlines: list[int] = []
         self._body, self.is_declared = self._find_body()
-        self.in_body = [number == self._body for number in range(len(nodes))]
-        for number in range(self._body + 1, len(nodes)):
-            self.in_body[number] = self.in_body[nodes[number].parent]
+        self._parts = self._parts_of_body()
+        self.in_body = [number in self._parts for number in range(len(nodes))]
+        for number in range(min(self._parts) + 1, len(nodes)):
+            self.in_body[number] |= self.in_body[nodes[number].parent]
         earlier = [headline for headline in self._headlines if headline < self._body]
         if earlier and not self._has_headline[self._body]:
             self.in_body[earlier[-1]] = True
@@ -105,7 +118,7 @@ class Outline:
                 features[number, _ELEMENT_FEATURES:] = self._text_features(number, node)
             else:
                 starts_furniture = self.in_furniture[number] and not self.in_furniture[node.parent]
-                marks = number == self._body, starts_furniture, self._is_named_article(node)
+                marks = number in self._parts, starts_furniture, self._is_named_article(node)
                 features[number, :_ELEMENT_FEATURES] = 1, number in self.around_body, *marks
         parents, depths = np.array([(node.parent, node.depth) for node in nodes]).T
         return Forest(parents, depths, features)
@@ -136,8 +149,7 @@ class Outline:
         prose_of, headed = {0: 0}, set()
         for number, node in enumerate(nodes[1:], start=1):
             landmark, container = landmarks[node.parent], containers[node.parent]
-            in_article = bool(landmark) or self._is_named_article(nodes[container])
-            if self.in_furniture[node.parent] or self._is_furniture(number, node, in_article):
+            if self.in_furniture[node.parent] or self._is_furniture(number, landmark, container):
                 self.in_furniture[number] = True
             elif node.text:
                 prose_of[container] += self._prose[number]
@@ -151,20 +163,44 @@ class Outline:
                     container, prose_of[number] = number, 0
                 containers[number] = container
 
+        # Beside an article that has the headline, any other <article> is a teaser or a comment.
+        is_titled = any(
+            nodes[landmarks[n]].tag == "article"
+            or (not landmarks[n] and self._is_named_article(nodes[n]))
+            for n in headed
+        )
+
         def weight(container: int) -> tuple[bool, int]:
-            prose = prose_of[container]
+            prose, landmark = prose_of[container], landmarks[container]
             signs = (container in headed) + self._is_named_article(nodes[container])
-            return bool(prose and landmarks[container]), prose * _BOOST**signs
+            is_other = nodes[landmark].tag == "article" and not self._has_headline[landmark]
+            return bool(prose and landmark) and not (is_titled and is_other), prose * _BOOST**signs
 
         heaviest = max(prose_of, key=weight)
         return landmarks[heaviest] or heaviest, bool(landmarks[heaviest])
 
-    def _is_furniture(self, number: int, node: Node, in_article: bool) -> bool:
+    def _parts_of_body(self) -> set[int]:
+        nodes, body = self._page.nodes, self._page.nodes[self._body]
+        if self.is_declared or not (self._trust_markup and body.names):
+            return {self._body}
+        # Rows of a grid share their class too, but the others among those hold little prose.
+        least = self._prose[self._body] / _BOOST
+        return {n for n, node in enumerate(nodes) if node == body and self._prose[n] >= least}
+
+    def _is_furniture(self, number: int, landmark: int, container: int) -> bool:
+        nodes = self._page.nodes
+        node, opening = nodes[number], nodes[self._opening[number]]
         if node.text or not self._trust_markup or node.tag in ("body", "main"):
             return False
-        has_headline = self._has_headline[number]
-        # An article's own header holds its headline.
-        exempt = {"header"} if in_article and has_headline else set()
+        has_headline, has_heading = self._has_headline[number], opening.tag in HEADINGS
+        is_announced = has_heading and _FURNITURE_HEADING.fullmatch(opening.text)
+        is_reply = node.tag == nodes[landmark].tag == "article" and self._has_headline[landmark]
+        if (is_announced or is_reply) and not has_headline:
+            return True
+        # An article's own header holds its headline, and that of a section holds its heading.
+        in_article = landmark or self._is_named_article(nodes[container])
+        is_own = (in_article and has_headline) or (landmark and has_heading)
+        exempt = {"header"} if is_own else set()
         if node.tag in _FURNITURE_TAGS:
             return node.tag not in exempt
         if node.tag != "form" and _words(node.names) & _FURNITURE_WORDS <= exempt:
@@ -188,4 +224,5 @@ class Outline:
 
 @lru_cache(maxsize=4096)
 def _words(names: str) -> frozenset[str]:
-    return frozenset(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)))
+    marks = _TOPIC_CLASS.sub("", names)
+    return frozenset(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", marks)))

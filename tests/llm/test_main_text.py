@@ -39,6 +39,15 @@ LAYOUTS = {
     "divs": "<div><div>{}</div></div>".format("</div><div>".join(BLOCKS)) + f"<ul>{LINKS}</ul>",
     "nested": f"""<article>{STORY}<aside>{BLURB}</aside><div class="share">{LINKS}</div>
         <p hidden>{prose(8)}</p><div class="comment-list"><article>{CHATTER}</article></div>""",
+    "replies inside": f"<article>{STORY}<section><article>{BLURB}</article></section></article>",
+    "replies beside": f"<main><article>{STORY}</article><article>{CHATTER}</article></main>",
+    "announced": f"<div>{STORY}<div><h3>20 Comments</h3>{CHATTER}</div></div>",
+    "teaser": f'<div class="post">{STORY}</div><article><h3>Read on</h3>{BLURB}</article>',
+    "cut up": f"""<div class="x1">{HEADLINE}<p>{BLOCKS[1]}</div><div class="x2">{prose(5, 9)}</div>
+        <div class="x1"><p>{"<p>".join(BLOCKS[2:])}</div><div class="x1">{prose(6, 4)}</div>""",
+    "section header": f"""<article>{HEADLINE}<p>{BLOCKS[1]}<section><header><h2>{BLOCKS[2]}</h2>
+        </header><p>{"<p>".join(BLOCKS[3:])}</section></article>""",
+    "topics": f'<article class="post tag-social"><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</article>',
 }
 
 
