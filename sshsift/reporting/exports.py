@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sshsift.reporting import records
+from sshsift.sources.filesystem import replacing
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 # RFC 4180 quoting in place of Spark's backslashes, and no trimming of values.
@@ -32,14 +33,14 @@ def write_alerts_json(alerts: DataFrame, path: str) -> DataFrame:
 def write_alerts_csv(alerts: DataFrame, path: str) -> DataFrame:
     """Writes ranked alerts as CSV, with a header even if there are none; returns them as stored."""
     flat = records.flat_alert_records(alerts).orderBy("alert_rank").drop("alert_rank")
-    flat.write.mode("overwrite").options(header=True, **CSV_OPTIONS).csv(path)
+    replacing(flat, path).options(header=True, **CSV_OPTIONS).csv(path)
     return _read(flat.sparkSession, "csv", path, flat.schema, header=True, **CSV_OPTIONS).fillna("")
 
 
 def write_alerts_text(alerts: DataFrame, path: str) -> DataFrame:
     """Writes the summary list as aligned text and returns the list."""
     lines = records.summary_lines(alerts).orderBy("alert_rank").select("line")
-    lines.write.mode("overwrite").text(path)
+    replacing(lines, path).text(path)
     return records.alert_summary(alerts)
 
 
@@ -47,7 +48,7 @@ ALERT_WRITERS = {"table": write_alerts_text, "json": write_alerts_json, "csv": w
 
 
 def _write_json(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    replacing(rows, path).options(**JSON_OPTIONS).json(path)
     return _read(rows.sparkSession, "json", path, rows.schema)
 
 

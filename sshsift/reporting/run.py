@@ -15,6 +15,7 @@ from sshsift.detection.alerts import detect
 from sshsift.ingest.logins import PARSED, LineCounts, classify_lines, line_counts, parsed_events
 from sshsift.reporting.exports import ALERT_WRITERS
 from sshsift.settings import DEFAULT_SETTINGS, SETTING_NAMES, DetectionSettings
+from sshsift.sources.filesystem import replacing
 from sshsift.sources.log_files import read_log_lines
 
 SCHEMA_VERSION = "1.0"
@@ -63,9 +64,9 @@ class Run:
         once = self.alerts.sparkSession.range(1, numPartitions=1)
         record = once.select(_literal(self.record()).alias("run")).select("run.*")
         with _failing_as(f"cannot write {output}"):
-            record.limit(0).write.mode("overwrite").json(f"{output}/run")
+            replacing(record.limit(0), f"{output}/run").json(f"{output}/run")
             written = write_alerts(self.alerts, f"{output}/alerts")
-            record.write.mode("overwrite").json(f"{output}/run")
+            replacing(record, f"{output}/run").json(f"{output}/run")
         return written
 
 

@@ -1,7 +1,7 @@
 """File metadata through Hadoop, so that every path that Spark can read works here too."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Reader and writer options. On a mounted disk, Hadoop otherwise keeps a checksum file beside each
 # file, and fails to name that for a file with a colon. Other file systems are not affected.
@@ -9,6 +9,8 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# How the names begin of what Spark leaves in an output folder, checksum files included.
+_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging-")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,6 +25,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at the path. Raises if anything else lies there."""
+    file_system, location = locate(rows.sparkSession, path)
+    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = entry.getPath().getName()
+        if not name.startswith(_OUTPUT_NAMES):
+            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+    return rows.write.mode("overwrite")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Creates the folder unless it exists, and returns its path."""
     file_system, location = locate(spark, path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sshsift.schemas import POSITION, TABLE_SCHEMAS
+from sshsift.sources.filesystem import replacing
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,7 +44,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes the rows in place of the table's earlier ones and returns the table as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
