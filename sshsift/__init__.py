@@ -2,7 +2,7 @@
 
 from sshsift.detection.alerts import detect
 from sshsift.ingest.logins import classify_lines, parse_events
-from sshsift.reporting.run import run_detection
+from sshsift.reporting.run import read_report, run_detection
 from sshsift.settings import DetectionSettings
 from sshsift.sources.log_files import read_log_lines
 from sshsift.sources.scratch import scratch_scope
@@ -15,6 +15,7 @@ __all__ = [
     "detect",
     "parse_events",
     "read_log_lines",
+    "read_report",
     "run_detection",
     "scratch_scope",
 ]

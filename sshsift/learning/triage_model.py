@@ -15,8 +15,11 @@ from sshsift.archive.verdicts import BENIGN, with_verdicts
 from sshsift.functions.log_syntax import INVALID_USER_MARK
 from sshsift.functions.times import HOUR, SECOND, micros, time_bucket
 from sshsift.operators.networks import with_network
+from sshsift.sources.filesystem import as_pattern, require_replaceable, rooted
 
 _FEATURE_SLOTS = 1 << 12
+# The entries of a saved model's folder.
+_MODEL_NAMES = ("metadata", "stages")
 
 
 def labelled_examples(
@@ -49,7 +52,12 @@ def with_traits(alerts: DataFrame, network_ranges: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, path: str) -> PipelineModel | None:
-    """Fits a model to the labelled examples and returns it as saved; None if there are none."""
+    """Fits a model to the labelled examples and returns it as saved; None if there are none.
+
+    It replaces an earlier model at the path, and raises if anything else lies there.
+    """
+    spark = examples.sparkSession
+    require_replaceable(spark, path, _MODEL_NAMES)
     labelled = examples.where(F.col("label").isNotNull())
     if labelled.isEmpty():
         return None
@@ -57,8 +65,9 @@ def train(examples: DataFrame, path: str) -> PipelineModel | None:
     regression = LogisticRegression(
         family="binomial", regParam=0.01, standardization=False, maxIter=50, tol=1e-7
     )
-    Pipeline(stages=[hashing, regression]).fit(labelled).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    model = Pipeline(stages=[hashing, regression]).fit(labelled)
+    model.write().overwrite().save(rooted(spark, path))
+    return PipelineModel.load(as_pattern(spark, path))
 
 
 def score(alerts: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -2,13 +2,15 @@
 
 Every export is a folder of UTF-8 part files that tasks write in parallel, in place of an earlier
 export. Alerts are in rank order when the parts are taken by name.
+
+A path is a literal name, for writing and for reading. A reader raises if the export is missing,
+unfinished or in another format, so a result without rows always means that there were none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from sshsift.reporting import records
-from sshsift.sources.filesystem import replacing
+from sshsift.sources.filesystem import FINISHED_MARKER, names_in, read_exactly, replace_output
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 # RFC 4180 quoting in place of Spark's backslashes, and no trimming of values.
@@ -18,39 +20,69 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The formats, by the extension of their part files.
+_FORMATS = {"json": "json", "csv": "csv", "txt": "table"}
 
 
 def write_events_json(events: DataFrame, path: str) -> DataFrame:
     """Writes one JSON record per event and returns them as stored."""
-    return _write_json(records.event_records(events), path)
+    replace_output(records.event_records(events), path, "json", **JSON_OPTIONS)
+    return read_events_json(events.sparkSession, path)
+
+
+def read_events_json(spark: SparkSession, path: str) -> DataFrame:
+    return read_export(spark, path, "json", records.EVENT_RECORD_SCHEMA)
 
 
 def write_alerts_json(alerts: DataFrame, path: str) -> DataFrame:
     """Writes one JSON record per ranked alert, null fields included, and returns them as stored."""
-    return _write_json(records.alert_records(alerts).orderBy("alert_rank"), path)
+    ranked = records.alert_records(alerts).orderBy("alert_rank")
+    replace_output(ranked, path, "json", **JSON_OPTIONS)
+    return read_alerts_json(alerts.sparkSession, path)
+
+
+def read_alerts_json(spark: SparkSession, path: str) -> DataFrame:
+    return read_export(spark, path, "json", records.ALERT_RECORD_SCHEMA)
 
 
 def write_alerts_csv(alerts: DataFrame, path: str) -> DataFrame:
     """Writes ranked alerts as CSV, with a header even if there are none; returns them as stored."""
     flat = records.flat_alert_records(alerts).orderBy("alert_rank").drop("alert_rank")
-    replacing(flat, path).options(header=True, **CSV_OPTIONS).csv(path)
-    return _read(flat.sparkSession, "csv", path, flat.schema, header=True, **CSV_OPTIONS).fillna("")
+    replace_output(flat, path, "csv", header=True, **CSV_OPTIONS)
+    return read_alerts_csv(alerts.sparkSession, path)
+
+
+def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An empty field is the empty text. A part whose header names other fields is an error."""
+    options = {"header": True, "enforceSchema": False, **CSV_OPTIONS}
+    return read_export(spark, path, "csv", records.FLAT_RECORD_SCHEMA, **options).fillna("")
 
 
 def write_alerts_text(alerts: DataFrame, path: str) -> DataFrame:
     """Writes the summary list as aligned text and returns the list."""
     lines = records.summary_lines(alerts).orderBy("alert_rank").select("line")
-    replacing(lines, path).text(path)
+    replace_output(lines, path, "text")
     return records.alert_summary(alerts)
 
 
 ALERT_WRITERS = {"table": write_alerts_text, "json": write_alerts_json, "csv": write_alerts_csv}
-
-
-def _write_json(rows: DataFrame, path: str) -> DataFrame:
-    replacing(rows, path).options(**JSON_OPTIONS).json(path)
-    return _read(rows.sparkSession, "json", path, rows.schema)
-
-
-def _read(spark: SparkSession, form: str, path: str, schema: StructType, **options) -> DataFrame:
-    return spark.read.format(form).schema(schema).options(mode="FAILFAST", **options).load(path)
+ALERT_READERS = {"json": read_alerts_json, "csv": read_alerts_csv}
+
+
+def export_format(spark: SparkSession, path: str) -> str:
+    """Whether the finished export at that path is 'json', 'csv' or a text 'table'."""
+    names = names_in(spark, path)
+    if FINISHED_MARKER not in names:
+        raise FileNotFoundError(f"{path} holds no finished export")
+    parts = (name.split(".") for name in names if name.startswith("part-"))
+    formats = {_FORMATS[piece] for pieces in parts for piece in pieces if piece in _FORMATS}
+    if len(formats) != 1:
+        raise FileNotFoundError(f"{path} holds no export of one known format")
+    return formats.pop()
+
+
+def read_export(spark: SparkSession, path: str, form: str, schema: str, **options) -> DataFrame:
+    """The records of a finished export. A damaged record fails the job that reads it."""
+    if (found := export_format(spark, path)) != form:
+        raise FileNotFoundError(f"{path} holds a {found} export, not {form}")
+    return read_exactly(spark, path, schema=schema, form=form, mode="FAILFAST", **options)

@@ -10,6 +10,21 @@ from sshsift.functions.events import sole_element
 from sshsift.functions.times import iso_text
 from sshsift.schemas import ALERT_FIELDS, POSITION
 
+EVENT_RECORD_SCHEMA = """
+    source_file string, line_number bigint, timestamp string, hostname string, username string,
+    source_ip string, source_port int, status string, auth_method string
+"""
+ALERT_RECORD_SCHEMA = """
+    alert_rank bigint, rule_id string, title string, severity string,
+    mitre_techniques array<string>, source_ip string, hostnames array<string>, username string,
+    first_seen string, last_seen string, event_count bigint, unique_users array<string>,
+    description string, recommended_actions array<string>, evidence array<string>
+"""
+FLAT_RECORD_SCHEMA = """
+    rule_id string, title string, severity string, mitre_techniques string, source_ip string,
+    hostnames string, username string, first_seen string, last_seen string, event_count bigint,
+    unique_users string, description string
+"""
 CSV_FIELDS = tuple(name for name in ALERT_FIELDS if name not in ("recommended_actions", "evidence"))
 
 # The columns of the summary list with their headings in the text report, and its empty form.

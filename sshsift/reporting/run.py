@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import detect
 from sshsift.ingest.logins import PARSED, LineCounts, classify_lines, line_counts, parsed_events
-from sshsift.reporting.exports import ALERT_WRITERS
+from sshsift.reporting.exports import ALERT_READERS, ALERT_WRITERS, export_format, read_export
 from sshsift.settings import DEFAULT_SETTINGS, SETTING_NAMES, DetectionSettings
-from sshsift.sources.filesystem import replacing
+from sshsift.sources.filesystem import replace_output, require_replaceable
 from sshsift.sources.log_files import read_log_lines
 
 SCHEMA_VERSION = "1.0"
+# Settings are read as text, since they may be larger than any number type.
+_RECORD_SCHEMA = """
+    schema_version string, generated_at string, input string,
+    summary struct<total_lines: long, parsed_events: long, skipped_lines: long, alerts: long>,
+    configuration map<string, string>
+"""
 
 
 class ExitCode(IntEnum):
@@ -56,17 +62,20 @@ class Run:
     def write(self, output: str, output_format: str) -> DataFrame:
         """Writes `<output>/alerts` in the format, then the record to `<output>/run` as JSON.
 
-        Those two folders are replaced; nothing else in `output` is touched. The record is empty
-        until the alerts are complete, so it never describes those of another run. Returns the
-        alerts in the shape of the format.
+        `output` is a literal name, and missing parents are created. The two folders are replaced,
+        unless either holds other files; nothing else is touched. The record is empty until the
+        alerts are complete, so it never describes those of another run. Returns the alerts in the
+        shape of the format.
         """
         write_alerts = ALERT_WRITERS[output_format]
-        once = self.alerts.sparkSession.range(1, numPartitions=1)
+        spark = self.alerts.sparkSession
+        once = spark.range(1, numPartitions=1)
         record = once.select(_literal(self.record()).alias("run")).select("run.*")
         with _failing_as(f"cannot write {output}"):
-            replacing(record.limit(0), f"{output}/run").json(f"{output}/run")
+            require_replaceable(spark, f"{output}/alerts")
+            replace_output(record.limit(0), f"{output}/run", "json")
             written = write_alerts(self.alerts, f"{output}/alerts")
-            replacing(record, f"{output}/run").json(f"{output}/run")
+            replace_output(record, f"{output}/run", "json")
         return written
 
 
@@ -93,17 +102,40 @@ def run_detection(
 
 
 def read_run_record(spark: SparkSession, output: str) -> DataFrame:
-    """The record of the run that wrote to `output`, as one flat row."""
-    counts = ("total_lines", "parsed_events", "skipped_lines", "alerts")
-    return spark.read.json(f"{output}/run").select(
+    """The record of the run that wrote to `output`, as one flat row.
+
+    Raises `RunError` if there is no report, or if its run stopped before it was complete.
+    """
+    with _failing_as(f"cannot read {output}"):
+        record = read_export(spark, f"{output}/run", "json", _RECORD_SCHEMA)
+        if record.isEmpty():
+            raise FileNotFoundError("the run that wrote it did not finish")
+    return record.select(
         "schema_version",
         F.col("generated_at").cast("timestamp"),
         F.col("input").alias("input_path"),
-        *(f"summary.{name}" for name in counts),
-        *(F.col(f"configuration.{name}").try_cast("int").alias(name) for name in SETTING_NAMES),
+        "summary.*",
+        *(F.col("configuration")[name].try_cast("int").alias(name) for name in SETTING_NAMES),
     )
 
 
+def read_report(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts of a JSON or CSV report, for a later run or another tool.
+
+    Raises `RunError` unless they are as many as the run's record says, so that a report that has
+    lost a part file cannot pass for a quieter one.
+    """
+    expected = read_run_record(spark, output).first()["alerts"]
+    with _failing_as(f"cannot read {output}"):
+        form = export_format(spark, f"{output}/alerts")
+        if form not in ALERT_READERS:
+            raise OSError(f"a {form} report holds no records")
+        alerts = ALERT_READERS[form](spark, f"{output}/alerts")
+        if (found := alerts.count()) != expected:
+            raise OSError(f"it holds {found} alerts, but its run raised {expected}")
+    return alerts
+
+
 def _literal(value: object) -> Column:
     if isinstance(value, dict):
         return F.struct(*(_literal(item).alias(name) for name, item in value.items()))

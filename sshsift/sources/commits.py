@@ -6,34 +6,36 @@ writer at a time is assumed.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sshsift.operators.joins import skew_join
-from sshsift.sources.filesystem import glob
+from sshsift.sources import filesystem
 from sshsift.sources.tables import empty_table
 
+_COMMIT_FOLDER = re.compile(r"commit_id=(\d+)")
+
 
 class CommitLog:
     """An append-only table. With a schema it can be read before its first commit."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = filesystem.rooted(spark, path).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def commit_ids(self) -> list[int]:
-        markers = glob(self.spark, f"{self.path}/commit_id=*/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return sorted(self._newest_commits())
 
     def next_commit_id(self) -> int:
-        return max(self.commit_ids(), default=0) + 1
+        return next(self._newest_commits(), 0) + 1
 
     def has_commit(self, commit_id: int) -> bool:
-        return bool(glob(self.spark, f"{self.folder(commit_id)}/_SUCCESS"))
+        marker = f"{self.folder(commit_id)}/{filesystem.FINISHED_MARKER}"
+        return filesystem.exists(self.spark, marker)
 
     def folder(self, commit_id: int) -> str:
         return f"{self.path}/commit_id={commit_id}"
@@ -41,21 +43,26 @@ class CommitLog:
     def commit(self, rows: DataFrame, commit_id: int, partition_by: Sequence[str] = ()) -> None:
         """Adds the rows under that number, unless the number is taken already."""
         if not self.has_commit(commit_id):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer = rows.write.options(**filesystem.WITH_FINISHED_MARKER)
             writer.partitionBy(*partition_by).mode("overwrite").parquet(self.folder(commit_id))
 
     def read(self, commit_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all, each with its `commit_id`."""
         commit_ids = self.commit_ids() if commit_ids is None else commit_ids
         if commit_ids:
-            reader = self.spark.read.option("basePath", self.path)
-            if self.schema is not None:
-                reader = reader.schema(self.schema)
-            return reader.parquet(*map(self.folder, commit_ids))
+            return filesystem.read_exactly(
+                self.spark, *map(self.folder, commit_ids), schema=self.schema, basePath=self.path
+            )
         if self.schema is None:
             raise FileNotFoundError(f"{self.path} has no commits")
         return empty_table(self.spark, self.schema).withColumn("commit_id", F.lit(0))
 
+    def _newest_commits(self) -> Iterator[int]:
+        """The finished commits, newest first. Only those that the caller gets to are looked into."""
+        folders = map(_COMMIT_FOLDER.fullmatch, filesystem.names_in(self.spark, self.path))
+        begun = sorted((int(folder[1]) for folder in folders if folder), reverse=True)
+        return filter(self.has_commit, begun)
+
 
 class UpsertTable(CommitLog):
     """A table with one current row per key. A commit holds only the rows that changed.
@@ -85,7 +92,7 @@ class UpsertTable(CommitLog):
             known = [name for name in rows.columns if name in removed.columns]
             tombstones = removed.select(*known, F.lit(True).alias("is_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if commit_id % self.rewrite_every == 0 and self.commit_ids():
+        if commit_id % self.rewrite_every == 0 and self._current_commits():
             versions = self._versions().unionByName(
                 changes.withColumn("commit_id", F.lit(commit_id))
             )
@@ -106,10 +113,17 @@ class UpsertTable(CommitLog):
         return self._newest(versions).drop("commit_id", "is_removed")
 
     def _versions(self) -> DataFrame:
-        commit_ids = self.commit_ids()
-        start = max((n for n in commit_ids if n % self.rewrite_every == 0), default=0)
         schema = self.schema and StructType(list(self.schema)).add("is_removed", "boolean")
-        return CommitLog(self.spark, self.path, schema).read([n for n in commit_ids if n >= start])
+        return CommitLog(self.spark, self.path, schema).read(self._current_commits())
+
+    def _current_commits(self) -> list[int]:
+        """The commits back to the last one that holds the whole table."""
+        commit_ids = []
+        for commit_id in self._newest_commits():
+            commit_ids.append(commit_id)
+            if commit_id % self.rewrite_every == 0:
+                break
+        return commit_ids
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit_id"), "is_removed")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sshsift.sources.commits import CommitLog
-from sshsift.sources.filesystem import locate, make_folder
+from sshsift.sources.filesystem import exists, locate, make_folder, read_exactly
 from sshsift.sources.tables import empty_table, write_table
 
 # A date is worth compacting if it has more files than this, and they are small on average.
@@ -37,10 +37,11 @@ class DatedTable:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of some dates, for which no other date's files are listed; by default, all."""
-        reader = self._spark.read.schema(self.schema).option("basePath", self._rows)
         folders = [self._rows] if dates is None else map(self._folder, dates)
-        folders = list(filter(self._exists, folders))
-        rows = reader.parquet(*folders) if folders else empty_table(self._spark, self.schema)
+        if folders := list(filter(self._exists, folders)):
+            rows = read_exactly(self._spark, *folders, schema=self.schema, basePath=self._rows)
+        else:
+            rows = empty_table(self._spark, self.schema)
         if unsettled := [day for day in self._unsettled_dates() if dates is None or day in dates]:
             is_unsettled = F.col(self._date).isin(unsettled)
             return rows.where(~is_unsettled).union(self._journal_rows().where(is_unsettled))
@@ -101,11 +102,10 @@ class DatedTable:
         return [row.day for row in self._changes.read([latest]).collect()] if latest % 2 else []
 
     def _journal_rows(self) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(self._journal)
+        return read_exactly(self._spark, self._journal, schema=self.schema)
 
     def _folder(self, day: date) -> str:
         return f"{self._rows}/{self._date}={day}"
 
     def _exists(self, path: str) -> bool:
-        file_system, location = locate(self._spark, path)
-        return file_system.exists(location)
+        return exists(self._spark, path)

@@ -5,24 +5,27 @@ names that start with `_` or `.`. A security log that goes unread is an attack t
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from posixpath import dirname
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES, locate
+from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES, locate, read_exactly
 
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
-    "__globPaths__": "false",
     "ignoreCorruptFiles": "false",
     "ignoreMissingFiles": "false",
     **WITHOUT_CHECKSUM_FILES,
 }
+# The names that Spark may leave out of a listing.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,12 @@ class FileScan:
         relative = F.substr(path, F.lit(len(self.folder) + 1))
         return F.when(path.startswith(self.folder), relative).otherwise(path)
 
+    def rows_of(self, names: Collection[str]) -> DataFrame:
+        """The rows of some of the files. Spark picks them from its listing and opens no other."""
+        wanted = ", ".join(f"X'{name.encode().hex()}'" for name in names) or "NULL"
+        named = self.rows.withColumn("name_bytes", self.name_of_file().cast("binary"))
+        return named.where(f"name_bytes IN ({wanted})").drop("name_bytes")
+
 
 def scan_files(spark: SparkSession, path: str, file_format: str) -> FileScan:
     """Reads the file or folder tree of that very name or, only if there is none, of that glob."""
@@ -53,7 +62,7 @@ def scan_files(spark: SparkSession, path: str, file_format: str) -> FileScan:
         raise FileNotFoundError(f"{path} does not exist")
 
     def read(paths: list[str], options: Mapping[str, str]) -> DataFrame:
-        return spark.read.format(file_format).options(**_READ_OPTIONS, **options).load(paths)
+        return read_exactly(spark, *paths, form=file_format, **_READ_OPTIONS, **options)
 
     def located(rows: DataFrame, uri: Column) -> DataFrame:
         return rows.withColumns(
@@ -63,9 +72,8 @@ def scan_files(spark: SparkSession, path: str, file_format: str) -> FileScan:
     visible = read([root.toString() for root in roots], {})
     scans = [located(visible, F.col("_metadata.file_path"))]
     paths = {_path_of(uri) for uri in visible.inputFiles()}
-    if len(paths) != sum(file_system.getContentSummary(root).getFileCount() for root in roots):
-        uris = (uri for root in roots for uri in _walk(file_system, root))
-        hidden = {_path_of(uri): uri for uri in uris if _path_of(uri) not in paths}
+    search = _HiddenFileSearch(spark, file_system, paths)
+    if hidden := {_path_of(uri): uri for root in roots for uri in search.under(root)}:
         alias = F.substring_index("_metadata.file_path", "/", -1)
         own_uri = F.unhex(F.substring_index(alias, ".", 1)).cast("string")
         linked = read(*_under_plain_names(list(hidden.values())))
@@ -80,6 +88,52 @@ def scan_files(spark: SparkSession, path: str, file_format: str) -> FileScan:
     return FileScan(reduce(DataFrame.union, scans), names, prefix)
 
 
+class _HiddenFileSearch:
+    """Finds the files that a listing lacks, without asking after each of those that it has.
+
+    The file system counts a folder's files in one call, so the search enters only the folders
+    whose count is off, and leaves each as soon as its missing files are found.
+    """
+
+    def __init__(self, spark: SparkSession, file_system: JavaObject, listed: Collection[str]):
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._file_system = file_system
+        self._files_under: Counter[str] = Counter(listed)
+        self._subfolders: defaultdict[str, set[str]] = defaultdict(set)
+        for folder, count in Counter(map(dirname, listed)).items():
+            self._files_under[folder] += count
+            while folder != (parent := dirname(folder)):
+                self._files_under[parent] += count
+                self._subfolders[parent].add(folder)
+                folder = parent
+
+    def under(self, location: JavaObject) -> list[str]:
+        """The URIs of the unlisted files at or below the location."""
+        path = location.toUri().getPath()
+        file_count = self._file_system.getContentSummary(location).getFileCount()
+        missing = file_count - self._files_under[path]
+        if missing <= 0:
+            return []
+        if not self._file_system.isDirectory(location):
+            return [location.toUri().toString()]
+        found, visited = [], set()
+        for entry in self._likeliest_first(location, path):
+            if (name := entry.getName()) not in visited:
+                visited.add(name)
+                found += self.under(entry)
+            if len(found) >= missing:
+                break
+        return found
+
+    def _likeliest_first(self, folder: JavaObject, path: str) -> Iterator[JavaObject]:
+        for status in self._file_system.listStatus(folder, self._hadoop.GlobFilter(_HIDDEN_NAMES)):
+            yield status.getPath()
+        for subfolder in self._subfolders[path]:
+            yield self._hadoop.Path(folder, subfolder)
+        for status in self._file_system.listStatus(folder):
+            yield status.getPath()
+
+
 def _under_plain_names(uris: list[str]) -> tuple[list[str], dict[str, str]]:
     """A Hadoop view in which each file is linked under its URI in hexadecimal. Nothing is copied.
 
@@ -95,14 +149,6 @@ def _under_plain_names(uris: list[str]) -> tuple[list[str], dict[str, str]]:
     return paths, links
 
 
-def _walk(file_system: JavaObject, location: JavaObject) -> Iterator[str]:
-    for status in file_system.listStatus(location):
-        if status.isDirectory():
-            yield from _walk(file_system, status.getPath())
-        else:
-            yield status.getPath().toUri().toString()
-
-
 def _path_of(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 

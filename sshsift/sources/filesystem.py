@@ -1,7 +1,14 @@
-"""File metadata through Hadoop, so that every path that Spark can read works here too."""
+"""Files and folders by their literal names, on every store that Spark can read.
+
+Spark writes to a path as it is spelled, but reads it as a pattern: what went to `case[1]` would be
+looked for in `case1`. So everything that the library reads by name goes through `read_exactly`.
+"""
+
+import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Reader and writer options. On a mounted disk, Hadoop otherwise keeps a checksum file beside each
 # file, and fails to name that for a file with a colon. Other file systems are not affected.
@@ -9,34 +16,84 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# The file that ends a write, and the writer option that asks for it whatever the cluster's default.
+FINISHED_MARKER = "_SUCCESS"
+WITH_FINISHED_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # How the names begin of what Spark leaves in an output folder, checksum files included.
 _OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging-")
 
+_ROOTED = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?/")
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path in full."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not path:
+        raise FileNotFoundError("the empty path names no file")
+    # Hadoop would take the start of a relative name such as `run:1` for a scheme.
+    location = spark._jvm.org.apache.hadoop.fs.Path(path if _ROOTED.match(path) else f"./{path}")
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def rooted(spark: SparkSession, path: str) -> str:
+    """The path as Spark's readers and writers need it: a relative one is written out in full."""
+    return path if _ROOTED.match(path) else locate(spark, path)[1].toString()
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at the path. Raises if anything else lies there."""
-    file_system, location = locate(rows.sparkSession, path)
-    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
-        name = entry.getPath().getName()
-        if not name.startswith(_OUTPUT_NAMES):
-            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
-    return rows.write.mode("overwrite")
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.isDirectory(location) else ()
+    return [entry.getPath().getName() for entry in entries]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Creates the folder unless it exists, and returns its path."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
-    return path
+    return rooted(spark, path)
+
+
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """A pattern that matches only that path, for the readers that take nothing but patterns."""
+    return _PATTERN_CHARACTER.sub(r"\\\g<0>", rooted(spark, path))
+
+
+def read_exactly(
+    spark: SparkSession,
+    *paths: str,
+    schema: StructType | str | None = None,
+    form: str = "parquet",
+    **options,
+) -> DataFrame:
+    """Reads the files or folders of exactly these names. One that is missing is an error."""
+    literal = {"__globPaths__": "false", **options}
+    return spark.read.load([rooted(spark, path) for path in paths], form, schema, **literal)
+
+
+def require_replaceable(
+    spark: SparkSession, path: str, own_names: tuple[str, ...] = _OUTPUT_NAMES
+) -> None:
+    """Raises unless the path is free, or a folder whose entries all begin with one of the names."""
+    file_system, location = locate(spark, path)
+    if file_system.isFile(location):
+        raise FileExistsError(f"{path} is a file, not the output folder of an earlier run")
+    for name in names_in(spark, path):
+        if not name.startswith(own_names):
+            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+
+
+def replace_output(rows: DataFrame, path: str, form: str = "parquet", **options) -> None:
+    """Writes a folder of part files in place of earlier ones, creating any missing parents.
+
+    Raises, and changes nothing, if anything else lies at the path.
+    """
+    require_replaceable(rows.sparkSession, path)
+    target = rooted(rows.sparkSession, path)
+    rows.write.save(target, form, "overwrite", **WITH_FINISHED_MARKER, **options)

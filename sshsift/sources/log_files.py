@@ -3,9 +3,10 @@
 Text is UTF-8, and bad bytes become U+FFFD. LF, CRLF and a lone CR each end a line.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sshsift.operators.joins import skew_join
@@ -50,14 +51,32 @@ def read_log_lines(
     )
 
 
-def read_whole_logs(spark: SparkSession, path: str) -> DataFrame:
-    """(source_file, file_bytes) for each file that `read_log_lines` would read, up to 2 GB."""
-    scan, with_log_names = _scan_logs(spark, path, "binaryFile")
-    files = scan.rows.select(scan.name_of_file().alias("source_file"), "content")
-    listed = spark.createDataFrame([(name,) for name in scan.names], "source_file string")
-    empty = listed.join(files, "source_file", "left_anti").withColumn("content", F.lit(b""))
-    named = with_log_names(files.unionByName(empty))
-    return named.select("source_file", F.col("content").alias("file_bytes"))
+class WholeLogs:
+    """The files that `read_log_lines` would read, each as one row of up to 2 GB.
+
+    Contents come under their `file_name`, the path below the folder that was read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._scan, self._with_log_names = _scan_logs(spark, path, "binaryFile")
+
+    def measured(self, measures: Mapping[str, Column]) -> DataFrame:
+        """file_name, source_file and measures of `file_bytes` per file; no content is shuffled."""
+        columns = ["file_name", *(measure.alias(name) for name, measure in measures.items())]
+        filled = materialize(self._named(self._scan.rows).select(*columns), "measured-logs")
+        names = pa.table({"file_name": pa.array(self._scan.names, pa.string())})
+        empty = self._spark.createDataFrame(names).join(filled, "file_name", "left_anti")
+        files = filled.union(empty.withColumn("file_bytes", F.lit(b"")).select(*columns))
+        named = self._with_log_names(files.withColumn("source_file", F.col("file_name")))
+        return named.drop("segment")
+
+    def contents(self, file_names: Collection[str]) -> DataFrame:
+        """(file_name, file_bytes) of those files, unless they are empty. No other is opened."""
+        return self._named(self._scan.rows_of(file_names))
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._scan.name_of_file(), "content").toDF("file_name", "file_bytes")
 
 
 def split_uploads(uploads: DataFrame, large_bytes: int = 4 << 20) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from sshsift.schemas import TABLE_SCHEMAS
+from sshsift.sources.filesystem import as_pattern, read_exactly
 from sshsift.sources.scratch import scratch_folder
 from sshsift.sources.tables import read_table, table_path
 
@@ -18,7 +19,7 @@ def read_feed(
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(as_pattern(spark, folder))
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
@@ -30,6 +31,6 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
         feed = scratch_folder(spark, f"{table}-feed")
         rows_per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed)
-        files = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
+        files = len(read_exactly(spark, feed, schema=rows.schema).inputFiles())
     files_per_batch = math.ceil(files / batches) if files > batches + 1 else 1
     return read_feed(spark, feed, table, files_per_batch)

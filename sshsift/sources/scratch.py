@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sshsift.sources.filesystem import locate
+from sshsift.sources.filesystem import locate, read_exactly
 
 _folders_of_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Computes the rows once, into a new intermediate table, and returns that table."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_exactly(rows.sparkSession, path, schema=rows.schema)
 
 
 @contextmanager

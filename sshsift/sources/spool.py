@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import floor_div
-from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES, locate
+from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES, exists, names_in, read_exactly
 
 SEGMENT_LINES = 500_000
 LOGS = "logs"
@@ -43,17 +43,12 @@ def spool_uploads(uploads: DataFrame, folder: str) -> None:
 
 def is_spool(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder that holds a spool and nothing else."""
-    file_system, manifest = locate(spark, f"{path}/{_MANIFEST}")
-    folder = manifest.getParent()
-    if not (file_system.isDirectory(folder) and file_system.exists(manifest)):
-        return False
-    names = {entry.getPath().getName() for entry in file_system.listStatus(folder)}
-    return names == {LOGS, _MANIFEST}
+    return exists(spark, f"{path}/{_MANIFEST}") and {*names_in(spark, path)} == {LOGS, _MANIFEST}
 
 
 def with_spooled_names(files: DataFrame, folder: str) -> DataFrame:
     """Turns `source_file` from a path under `<folder>/logs` into its log's name; adds `segment`."""
-    names = files.sparkSession.read.schema("own_name string").parquet(f"{folder}/{_MANIFEST}")
+    names = read_exactly(files.sparkSession, f"{folder}/{_MANIFEST}", schema="own_name string")
     digest, segment = (F.regexp_extract("source_file", _FILE_NAME, group) for group in (1, 2))
     return (
         files.withColumn("segment", segment.try_cast("long"))

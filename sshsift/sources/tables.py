@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sshsift.schemas import POSITION, TABLE_SCHEMAS
-from sshsift.sources.filesystem import replacing
+from sshsift.sources.filesystem import read_exactly, replace_output
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_exactly(spark, table_path(data_dir, name), schema=TABLE_SCHEMAS[name])
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes the rows in place of the table's earlier ones and returns the table as stored."""
-    replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    replace_output(rows, path)
+    return read_exactly(rows.sparkSession, path, schema=rows.schema)
 
 
 def on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.sources.commits import CommitLog
-from sshsift.sources.log_files import read_whole_logs
+from sshsift.sources.filesystem import read_exactly, rooted
+from sshsift.sources.log_files import WholeLogs
 from sshsift.sources.scratch import materialize, scratch_scope
 
 _MANIFEST_SCHEMA = """
@@ -24,43 +25,51 @@ class EvidenceFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self._path = rooted(spark, path)
         self._manifests = CommitLog(spark, f"{path}/manifests", _MANIFEST_SCHEMA)
 
     def preserve(self, logs_path: str, citations: DataFrame) -> DataFrame:
         """Copies the logs that any (alert_key, source_file) cites, and returns the new manifest.
 
-        A file that cannot be read fails the run with its name, before any manifest is written.
+        Every file is read once, and those that need a copy once more. A file that cannot be read,
+        or that changes in between, fails the run with its name before any manifest is written.
         """
-        logs = read_whole_logs(self._spark, logs_path)
-        logs = logs.withColumn("sha256", F.sha2("file_bytes", 256))
+        logs = WholeLogs(self._spark, logs_path)
         lines = F.regexp_count(F.decode("file_bytes", "ISO-8859-1"), F.lit(r"\r\n?|\n|[^\r\n]\z"))
+        measures = {
+            "total_lines": lines.cast("long"),
+            "size_bytes": F.octet_length("file_bytes").cast("long"),
+            "sha256": F.sha2("file_bytes", 256),
+        }
         cases = citations.groupBy("source_file").agg(F.count_distinct("alert_key").alias("cases"))
         earlier = self._manifests.read().select(*_VERSION, "copy_path").dropna().distinct()
-        entries = (
-            logs.withColumn("total_lines", lines.cast("long"))
-            .withColumn("size_bytes", F.octet_length("file_bytes").cast("long"))
-            .drop("file_bytes")
-            .join(cases, "source_file", "left")
-            .join(earlier, _VERSION, "left")
-            .withColumn("preserved", F.col("cases").isNotNull())
-            .fillna({"cases": 0})
-        )
         run = self._manifests.next_commit_id()
         with scratch_scope(self._spark):
+            entries = (
+                logs.measured(measures)
+                .join(cases, "source_file", "left")
+                .join(earlier, _VERSION, "left")
+                .withColumn("preserved", F.col("cases").isNotNull())
+                .fillna({"cases": 0})
+            )
             entries = materialize(entries, "manifest-entries")
-            wanted = entries.where("preserved AND copy_path IS NULL").select(*_VERSION)
-            copies = self._copy(materialize(logs.join(wanted, _VERSION), "cited-logs"))
+            # These are among the names that Spark holds anyway, to plan a scan of the folder.
+            wanted = entries.where("preserved AND copy_path IS NULL").select("file_name").collect()
+            cited = materialize(logs.contents([name for (name,) in wanted]), "cited-logs")
             lost = F.raise_error(F.concat(F.lit("no true copy could be made of "), "source_file"))
             place = F.coalesce("copy_path", "new_path", F.when(F.col("preserved"), lost))
-            manifest = entries.join(copies, _VERSION, "left").withColumn("copy_path", place)
+            manifest = (
+                entries.withColumn("log", F.sha2("file_name", 256))
+                .join(self._copy(cited), ["log", "sha256"], "left")
+                .withColumn("copy_path", place)
+            )
             self._manifests.commit(manifest.select(*self._manifests.schema.names), run)
         return self._manifests.read([run]).drop("commit_id")
 
     def _copy(self, logs: DataFrame) -> DataFrame:
-        """Writes each log as a file, and returns the `new_path` of those that read back true."""
+        """Writes each log as a file, and returns (log, sha256, new_path) of the files as read back."""
         folder = f"{self._path}/files/{uuid.uuid4().hex}"
-        logs = logs.withColumn("log", F.sha2("source_file", 256))
+        logs = logs.withColumn("log", F.sha2("file_name", 256))
         last_byte = F.substring("file_bytes", -1, 1)
         body = F.substr("file_bytes", F.lit(1), F.octet_length("file_bytes") - 1).cast("string")
         endings = [ending for (ending,) in logs.select(last_byte).distinct().collect()]
@@ -69,10 +78,9 @@ class EvidenceFolder:
             writer = logs.where(last_byte == F.lit(ending)).select("log", body).write.mode("append")
             writer.options(lineSep=ending.decode("latin-1"), encoding="ISO-8859-1")
             writer.partitionBy("log").text(folder)
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        written = reader.load(folder).select(
+        written = read_exactly(self._spark, folder, form="binaryFile", recursiveFileLookup=True)
+        return written.select(
             F.regexp_extract("path", r"log=(\w+)/[^/]*\z", 1).alias("log"),
             F.sha2("content", 256).alias("sha256"),
             F.col("path").alias("new_path"),
         )
-        return logs.join(written, ["log", "sha256"]).select(*_VERSION, "new_path")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sshsift.sources.commits import CommitLog
+from sshsift.sources.filesystem import rooted
 from sshsift.sources.scratch import scratch_scope
 
 
@@ -13,7 +14,7 @@ class LiveJob(ABC):
     """A streaming plan whose batches are merged into a `result` table."""
 
     def __init__(self, path: str, result: CommitLog):
-        self.path = path
+        self.path = rooted(result.spark, path)
         self.result = result
 
     def plan(self, *streams: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sshsift.plans.detection import detect_all
 from sshsift.plans.ingest import incremental_ingest
 from sshsift.plans.stores import alert_store_upsert, alert_version_history, daily_detection_backfill
 from sshsift.sources.commits import UpsertTable
-from sshsift.sources.filesystem import glob
+from sshsift.sources.filesystem import exists
 from sshsift.sources.scratch import materialize, shared_folder
 from sshsift.sources.tables import read_table
 from sshsift.stores.alerts import AlertStore
@@ -239,7 +239,7 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     with scratch_scope(spark):
         inner_file = materialize(spark.range(3), "inner").inputFiles()[0]
         assert shared_folder(spark).removeprefix("file:") in inner_file
-    assert glob(spark, inner_file) == []
+    assert not exists(spark, inner_file)
     assert outer.count() == 3
 
 
