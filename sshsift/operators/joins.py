@@ -25,6 +25,21 @@ def skew_join(
     )
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
+    """An inner join to a table with one row per key, in which no key can crowd a task.
+
+    The lookup's column `uses` counts the rows that have its key, and is left out of the result. A
+    key is heavy if those exceed an even share of a shuffle partition. So there are fewer heavy keys
+    than partitions: they are broadcast, and their rows never move. Both tables are read twice.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ((total,),) = lookup.agg(F.sum(uses)).collect()
+    is_heavy = F.col(uses) > (total or 0) // partitions
+    heavy, light = (lookup.where(side).drop(uses) for side in (is_heavy, ~is_heavy))
+    others = rows.join(F.broadcast(heavy.select(*keys)), [*keys], "left_anti")
+    return rows.join(F.broadcast(heavy), [*keys]).unionByName(others.join(light, [*keys]))
+
+
 def rows_with_match(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], condition: Column
 ) -> DataFrame:

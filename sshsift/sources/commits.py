@@ -58,7 +58,7 @@ class CommitLog:
         return empty_table(self.spark, self.schema).withColumn("commit_id", F.lit(0))
 
     def _newest_commits(self) -> Iterator[int]:
-        """The finished commits, newest first. Only those that the caller gets to are looked into."""
+        """The finished commits, newest first. Each is checked only when the caller gets to it."""
         folders = map(_COMMIT_FOLDER.fullmatch, filesystem.names_in(self.spark, self.path))
         begun = sorted((int(folder[1]) for folder in folders if folder), reverse=True)
         return filter(self.has_commit, begun)

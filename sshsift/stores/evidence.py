@@ -67,7 +67,7 @@ class EvidenceFolder:
         return self._manifests.read([run]).drop("commit_id")
 
     def _copy(self, logs: DataFrame) -> DataFrame:
-        """Writes each log as a file, and returns (log, sha256, new_path) of the files as read back."""
+        """Writes each log as a file; returns (log, sha256, new_path) of the files as read back."""
         folder = f"{self._path}/files/{uuid.uuid4().hex}"
         logs = logs.withColumn("log", F.sha2("file_name", 256))
         last_byte = F.substring("file_bytes", -1, 1)
