@@ -19,6 +19,9 @@ _JOBS = (
     jobs.quality_grades,
     jobs.benchmark_leaks,
     jobs.toxicity_scores,
+    jobs.document_fingerprints,
+    jobs.source_divergence,
+    jobs.shared_openings,
 )
 
 

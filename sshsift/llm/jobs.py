@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.llm.decontamination import as_questions_and_answers, find_leaks
+from sshsift.llm.divergence import audit_sources
+from sshsift.llm.fingerprints import with_fingerprint
 from sshsift.llm.fitting import in_fold
 from sshsift.llm.language_id import identify_languages, train_language_filters
 from sshsift.llm.line_dedup import drop_repeated_lines
 from sshsift.llm.main_text import extract_main_text, train_extractor
 from sshsift.llm.mixing import plan_mix
 from sshsift.llm.neighbours import build_index
+from sshsift.llm.prefix_trie import build_prefix_trie
 from sshsift.llm.quality import grade_documents, train_quality_model
 from sshsift.llm.simhash import near_duplicate_groups
 from sshsift.llm.token_counts import UnigramTokenizer, count_tokens
 from sshsift.llm.toxicity import score_toxicity, train_toxicity_model
+from sshsift.sources.filesystem import read_exactly
 from sshsift.sources.tables import on_all_cores, table_path
 
 CORPUS_SCHEMAS = {
@@ -25,6 +29,7 @@ CORPUS_SCHEMAS = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 # The weights of the sources, repeated over them in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -33,7 +38,7 @@ DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table that has at least the columns in CORPUS_SCHEMAS."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_exactly(spark, table_path(data_dir, name))
 
 
 def token_counts(
@@ -130,3 +135,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = score_toxicity(docs, train_toxicity_model(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A similarity digest of each document, by which a later version of it can be recognised."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_fingerprint(docs).select("doc_id", "fingerprint")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from the others' of its language, and which it overuses."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, and the text that sharing it would save."""
+    return build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")).report()

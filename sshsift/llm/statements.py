@@ -27,3 +27,48 @@ SELECT
 FROM keyed LEFT JOIN repeated USING (line_key)
 GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS (
+    SELECT document, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+),
+vocabulary AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT document) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, count(document)::HUGEINT AS n
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT lang, source, term, n,
+        1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 1)
+            // (sum(n) OVER (PARTITION BY lang) + count(*) OVER own) AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+peers AS (
+    SELECT lang, a.source, b.source AS item
+    FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM peers LEFT JOIN sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
