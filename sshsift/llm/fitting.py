@@ -1,14 +1,23 @@
-"""What the trained operators share: folds, bounded samples and a minimizer."""
+"""What the trained operators share: folds, bounded samples, distributed sums and a minimizer."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sshsift.llm.arrays import slices_within
+from sshsift.llm.workers import ship_library
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+# A packed sample of up to this size is fitted in one process, which saves a job per iteration.
+LOCAL_SAMPLE_BYTES = 64 << 20
+
+_EXAMPLE_BYTES_AT_ONCE = 2 << 20
+_VALUES_PER_SLICE = 1 << 16
 _CURVATURE_PAIRS = 10
 _SUFFICIENT_DECREASE = 1e-4
 _LEAST_STEP = 1e-10
@@ -45,6 +54,69 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFr
     )
 
 
+def summed_vector(
+    examples: DataFrame, add: Callable[[np.ndarray, list[bytes]], None], size: int, kind: type
+) -> np.ndarray:
+    """What `add` puts into a vector of zeros, if it is given all of one binary column bit by bit.
+
+    Each task fills a vector of its own. These are cut into slices, which other tasks add up.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, kind)
+        for batch in batches:
+            for chunk in _in_chunks(batch.column(0).to_pylist()):
+                add(total, chunk)
+        for start in range(0, size, _VALUES_PER_SLICE):
+            if (piece := total[start : start + _VALUES_PER_SLICE]).any():
+                yield pa.record_batch({"start": [start], "piece": [piece.tobytes()]})
+
+    def added(pieces: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(piece, kind) for piece in sorted(pieces["piece"].to_pylist()))
+        return pa.table({"start": pieces["start"][:1], "piece": [total.tobytes()]})
+
+    ship_library(examples.sparkSession)
+    pieces = examples.mapInArrow(partial_sums, "start long, piece binary")
+    result = np.zeros(size, kind)
+    for start, piece in pieces.groupBy("start").applyInArrow(added, pieces.schema).collect():
+        result[start : start + _VALUES_PER_SLICE] = np.frombuffer(piece, kind)
+    return result
+
+
+def total_loss(
+    examples: DataFrame, loss_of: Callable[[list[bytes]], Objective], local_bytes: int
+) -> Objective:
+    """The loss over a stored table of packed examples, given how to get that of a few of them.
+
+    A table of more than `local_bytes` stays on the executors, which sum each value and gradient.
+    """
+
+    def on_executors(point: np.ndarray) -> tuple[float, np.ndarray]:
+        def add(total: np.ndarray, chunk: list[bytes]) -> None:
+            total += np.append(*loss_of(chunk)(point))
+
+        total = summed_vector(examples, add, 1 + len(point), np.float64)
+        return total[0], total[1:]
+
+    def locally(point: np.ndarray) -> tuple[float, np.ndarray]:
+        total = sum((np.append(*loss(point)) for loss in losses), np.zeros(1 + len(point)))
+        return total[0], total[1:]
+
+    if (examples.agg(F.sum(F.length(examples[0]))).first()[0] or 0) > local_bytes:
+        return on_executors
+    packed = sorted(bytes(example) for (example,) in examples.toLocalIterator())
+    losses = list(map(loss_of, _in_chunks(packed)))
+    return locally
+
+
+def penalized(loss: Objective, l2: float) -> Objective:
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = loss(point)
+        return value + l2 / 2 * point @ point, gradient + l2 * point
+
+    return objective
+
+
 def sigmoid(values: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
@@ -76,6 +148,11 @@ def minimize(
     return point
 
 
+def _in_chunks(examples: list[bytes]) -> Iterator[list[bytes]]:
+    sizes = np.array(list(map(len, examples)), np.int64)
+    return (examples[part] for part in slices_within(sizes, _EXAMPLE_BYTES_AT_ONCE))
+
+
 def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / max(1.0, float(np.linalg.norm(gradient)))

@@ -1,14 +1,15 @@
 """Hashes of the words and n-grams of many texts at once."""
 
+import re
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
 import numpy as np
 
-from sshsift.llm.arrays import offsets_of, owners_of, slices_within
+from sshsift.llm.arrays import offsets_of, owners_of, slices_within, spans
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -17,6 +18,19 @@ _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _CHARACTERS_AT_ONCE = 1 << 18
 # Beyond Unicode's first two planes there are no cased letters and no marks that spell words.
 _END_OF_ALPHABETS = 0x20000
+# The code points of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana,
+# Han, compatibility ideographs, half-width kana and the planes of rare ideographs.
+_UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+_WORD_BREAK = re.compile(r"[\s!-/:-@]")
 
 
 @dataclass(frozen=True)
@@ -44,6 +58,20 @@ class Sequences:
         is_inside = owners == self.owners[pattern[-1] :]
         return owners[is_inside], hashes[is_inside]
 
+    def passages(self, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, start in `values`, length) of passages of two strides that overlap by half.
+
+        They cover every text, and an empty text has an empty one.
+        """
+        counts = np.maximum(1, -(-self.lengths // stride) - 1)
+        texts = owners_of(counts)
+        starts = self.offsets[texts] + stride * spans(np.zeros_like(counts), counts)
+        return texts, starts, np.minimum(2 * stride, self.offsets[texts + 1] - starts)
+
+    def cut(self, starts: np.ndarray, lengths: np.ndarray) -> "Sequences":
+        """Those stretches of `values`, each as a sequence of its own."""
+        return Sequences(self.values[spans(starts, lengths)], offsets_of(lengths))
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit numbers, in which each output bit depends on all input bits."""
@@ -89,24 +117,66 @@ def folding_table(digits: bool) -> np.ndarray:
     return table
 
 
-def word_hashes(characters: Sequences, stem_length: int | None = None) -> Sequences:
+def word_hashes(
+    characters: Sequences, stem_length: int | None = None, split_unspaced: bool = False
+) -> Sequences:
     """A 64-bit hash per word: a run of letters, marks and digits, whatever its case.
 
-    With `stem_length`, words that begin with the same so many characters have the same hash.
+    With `stem_length`, words that begin with the same so many characters have the same hash. With
+    `split_unspaced`, each character of a script without spaces is a word, and only those are odd.
     """
     folded = folding_table(digits=True)[characters.values]
     in_word = folded != 0
+    if split_unspaced:
+        is_single = _unspaced_table()[folded]
+        in_word &= ~is_single
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
+    if split_unspaced and len(singles := np.flatnonzero(is_single)):
+        starts, ends = np.sort(np.append(starts, singles)), np.sort(np.append(ends, singles + 1))
     if stem_length is not None:
         ends = np.minimum(ends, starts + stem_length)
     hashes = np.empty(len(starts), dtype=np.uint64)
     for part in slices_within(np.diff(starts, append=len(folded)), _CHARACTERS_AT_ONCE):
         first, last = starts[part][0], ends[part][-1]
         hashes[part] = _span_hashes(folded[first:last], starts[part] - first, ends[part] - first)
+    if split_unspaced:
+        hashes = hashes << 1 | is_single[starts]
     return Sequences(hashes, np.searchsorted(starts, characters.offsets))
 
 
+def words_of(texts: Sequence[str], **options) -> Sequences:
+    """The `word_hashes` of texts of any length. Besides the result, only a portion is in memory."""
+    if max(map(len, texts), default=0) <= _CHARACTERS_AT_ONCE:
+        return word_hashes(code_points(texts), **options)
+    hashes, lengths = [], np.zeros(len(texts), np.int64)
+    for number, text in enumerate(texts):
+        for portion in portions(text):
+            hashes.append(word_hashes(code_points([portion]), **options).values)
+            lengths[number] += len(hashes[-1])
+    return Sequences(np.concatenate(hashes), offsets_of(lengths))
+
+
+def portions(text: str) -> Iterator[str]:
+    """The whole text in stretches of bounded length. No word is cut unless it is as long as one."""
+    start = 0
+    while len(text) - start > _CHARACTERS_AT_ONCE:
+        earliest, latest = start + _CHARACTERS_AT_ONCE // 2, start + _CHARACTERS_AT_ONCE
+        word_break = _WORD_BREAK.search(text, earliest, latest)
+        end = word_break.end() if word_break else latest
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+@cache
+def _unspaced_table() -> np.ndarray:
+    table = np.zeros(sys.maxunicode + 1, dtype=bool)
+    for first, last in _UNSPACED_SCRIPTS:
+        table[first : last + 1] = True
+    return table
+
+
 def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes as differences of prefix sums, each divided by the power at its start."""
     powers, inverse_powers = _powers(max(_CHARACTERS_AT_ONCE, 1 << len(values).bit_length()))
