@@ -10,6 +10,7 @@ each entry's lightest words are taken to match, so those long lists are only eve
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,29 +24,56 @@ _CURSORS_AT_ONCE = 1 << 18
 _LIGHT_SHARE = 0.3
 # Rounding must never push a bound below a score that reaches the threshold.
 _SLACK = 1e-9
+# Impacts are multiples of this, so their sums are exact and do not depend on the order of cursors.
+_QUANTUM = 2.0**-40
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What BM25 needs to know of a whole collection, of which an index may hold only a shard."""
+
+    entry_count: int
+    word_count: int
+    # The words of the shard in ascending order, and how many of all entries hold each.
+    words: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: Sequences) -> "Statistics":
+        words, terms = np.unique(entries.values, return_inverse=True)
+        holders = np.bincount(counted_pairs(terms, entries.owners)[0])
+        return cls(len(entries.lengths), len(entries.values), words, holders)
+
+
 class Bm25Index:
     """Scores are shares of what an entry would get from a query that holds all its words.
 
     That lets one threshold serve short and long entries alike.
     """
 
-    def __init__(self, entries: Sequences, threshold: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self,
+        entries: Sequences,
+        threshold: float,
+        statistics: Statistics | None = None,
+        k1: float = 1.2,
+        b: float = 0.75,
+    ):
         self._threshold = threshold - _SLACK
-        count = len(entries.lengths)
-        words, terms = np.unique(entries.values, return_inverse=True)
+        statistics = statistics or Statistics.of(entries)
+        words, count = statistics.words, statistics.entry_count
         self._vocabulary = pd.Index(words)
-        self._blocks = -(-count // _BLOCK_SIZE)
+        self._blocks = -(-len(entries.lengths) // _BLOCK_SIZE)
 
-        terms, self._entries, uses = counted_pairs(terms, entries.owners)
-        holders = np.bincount(terms)[terms]
-        relative_length = entries.lengths[self._entries] * count / max(1, len(entries.values))
+        terms, self._entries, uses = counted_pairs(self.terms_of(entries.values), entries.owners)
+        holders = statistics.holders[terms]
+        relative_length = entries.lengths[self._entries] * count / max(1, statistics.word_count)
         weights = np.log1p((count - holders + 0.5) / (holders + 0.5))
         weights *= uses * (k1 + 1) / (uses + k1 * (1 - b + b * relative_length))
-        self._impacts = weights / np.bincount(self._entries, weights)[self._entries]
+        shares = weights / np.bincount(self._entries, weights)[self._entries]
+        self._impacts = np.ceil(shares / _QUANTUM) * _QUANTUM
         self._posting_keys = terms * self._blocks * _BLOCK_SIZE + self._entries
 
         # A run is the postings of one term within one block.

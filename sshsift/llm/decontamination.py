@@ -1,115 +1,19 @@
 """Finding the training documents that give away items of a benchmark.
 
-The items are indexed, and every passage of every document is a BM25 query. Retrieval looks at
-words alone, so each item that it returns is then verified: enough of its question, or of question
-and answer together, or one long quotation from them must stand near that passage.
+`leaks` says what counts as given away. A small benchmark is indexed once and broadcast, so that the
+corpus is not shuffled; a larger one is searched in shards (`leak_shards`). Both ways read the
+corpus once, and give the same rows and scores.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import reduce
-from itertools import groupby
-
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.llm.arrays import offsets_of, owners_of, spans
-from sshsift.llm.bm25 import Bm25Index
 from sshsift.llm.frames import unused_name
-from sshsift.llm.hashing import Sequences, code_points, gram_hashes, word_hashes
+from sshsift.llm.leak_shards import search_shards
+from sshsift.llm.leaks import LEAK_FIELDS, HashedItems, LeakFinder, LeakSettings
 from sshsift.llm.workers import text_function
 from sshsift.sources.scratch import materialize
 
-# Items are indexed in entries of this many words that overlap by half, so that a quotation fills
-# most of one. Passages are twice as long and start at every multiple of it, so that any copy of an
-# entry lies wholly inside some passage.
-_STRIDE = 16
-_LEAKS = """leaks array<struct<
-    item_id: long, bm25_share: double, question_overlap: double, answer_overlap: double,
-    longest_quote: int>>"""
-
-
-@dataclass(frozen=True)
-class LeakSettings:
-    """When an item counts as given away.
-
-    An item is retrieved if a passage gets `min_bm25_share` of the full BM25 score of some part of
-    it. It has leaked if its question or the whole of it reaches `min_overlap`, the share of its
-    words that lie in runs of `run_words` which the document has too, or if `min_quote` of its words
-    are quoted in a row. Items of fewer words than one run cannot be told from chance, and never
-    match. A benchmark of more than `index_bytes` is searched in parts of about that size, which
-    bounds each broadcast index.
-    """
-
-    min_bm25_share: float = 0.5
-    min_overlap: float = 0.6
-    run_words: int = 4
-    min_quote: int = 13
-    index_bytes: int = 4 << 20
-
-
-class LeakFinder:
-    """The index over some (item_id, question, answer) rows, and the verification of its hits."""
-
-    def __init__(self, items: list[Row], settings: LeakSettings) -> None:
-        self._settings = settings
-        self._item_ids = [item.item_id for item in items]
-        # Questions and answers alternate.
-        self._parts = word_hashes(code_points([part or "" for item in items for part in item[1:]]))
-        starts, sizes = self._parts.offsets[:-1:2], np.diff(self._parts.offsets[::2])
-        step = _STRIDE // 2
-        pieces = np.where(sizes >= settings.run_words, np.maximum(1, (sizes - 1) // step), 0)
-        self._entry_items = item = owners_of(pieces)
-        lengths = np.minimum(sizes[item], _STRIDE)
-        skipped = np.minimum(step * spans(np.zeros_like(pieces), pieces), sizes[item] - lengths)
-        words = self._parts.values[spans(starts[item] + skipped, lengths)]
-        self._index = Bm25Index(Sequences(words, offsets_of(lengths)), settings.min_bm25_share)
-
-    def leaks(self, texts: list[str]) -> dict[str, list[list[tuple]]]:
-        words = word_hashes(code_points(texts))
-        found: list[list[tuple]] = [[] for _ in texts]
-        for (text, item), passages in self._retrieve(words).items():
-            starts, scores = zip(*passages)
-            if evidence := self._verify(item, words[text], starts):
-                found[text].append((self._item_ids[item], min(1.0, max(scores)), *evidence))
-        return {"leaks": found}
-
-    def _verify(self, item: int, words: np.ndarray, passage_starts: Iterable[int]) -> tuple | None:
-        """(question overlap, answer overlap, longest quote), if these amount to a leak."""
-        settings, parts = self._settings, (self._parts[2 * item], self._parts[2 * item + 1])
-        whole = np.concatenate(parts)
-        nearby = _words_around(words, passage_starts, margin=len(whole))
-        shared = _shared_runs(whole, nearby, settings.run_words)
-        if not any(shared):
-            return None
-        streak = max(len(list(runs)) for is_shared, runs in groupby(shared) if is_shared)
-        quote = streak + settings.run_words - 1
-        question, answer = (_overlap(part, nearby, settings.run_words) for part in parts)
-        overall = np.average([question, answer], weights=list(map(len, parts)))
-        is_leak = max(question, overall) >= settings.min_overlap or quote >= settings.min_quote
-        return (question, answer, quote) if is_leak else None
-
-    def _retrieve(self, words: Sequences) -> dict[tuple[int, int], list[tuple[int, float]]]:
-        """Per text and retrieved item, the start and score of each passage that found it."""
-        counts = np.maximum(1, -(-words.lengths // _STRIDE) - 1)
-        first_passages, text_of = offsets_of(counts), owners_of(counts)
-        terms = self._index.terms_of(words.values)
-        known = np.flatnonzero(terms >= 0)
-        texts = words.owners[known]
-        stride = (known - words.offsets[texts]) // _STRIDE
-        own, earlier = np.minimum(stride, counts[texts] - 1), np.maximum(stride - 1, 0)
-        passages = (first_passages[texts] + [earlier, own]).ravel()
-
-        retrieved = defaultdict(list)
-        for hits in self._index.search(passages, np.tile(terms[known], 2)):
-            for passage, entry, score in zip(*hits):
-                text = text_of[passage]
-                start = (passage - first_passages[text]) * _STRIDE
-                retrieved[text, self._entry_items[entry]].append((start, score))
-        return retrieved
-
 
 def as_questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """Splits items that are a single `text` after their last question mark.
@@ -118,8 +22,8 @@ def as_questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """
     words = F.regexp_extract_all("text", F.lit(r"\s*\S+"), 0)
     opening = F.array_join(F.slice(words, 1, F.ceil(0.75 * F.size(words)).cast("int")), "")
-    asked = F.regexp_extract("text", r"(?s)^.*\?", 0)
-    question = F.when(F.contains("text", F.lit("?")), asked).otherwise(opening)
+    asked = F.regexp_extract("text", r"(?s)^.*[?？]", 0)
+    question = F.when(asked != "", asked).otherwise(opening)
     answer = F.substr("text", F.length(question) + 1)
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
@@ -130,47 +34,31 @@ def find_leaks(
     """(doc_id, item_id, bm25_share, question_overlap, answer_overlap, longest_quote) per leak.
 
     `items` has (item_id, question, answer). Case, punctuation and spacing do not matter. A null
-    text, question or answer is empty; an empty text leaks nothing, and an empty part has overlap
-    0. Repeated items count once, repeated documents each time. The corpus is not shuffled.
+    text, question or answer is empty; an empty text leaks nothing, an item without words is never
+    leaked, and an empty part has overlap 0. Long texts are searched whole, in portions. Repeated
+    items count once, repeated documents each time. Other columns are ignored, and an empty table on
+    either side gives no rows.
     """
-    items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+    parts = (F.make_valid_utf8(name).alias(name) for name in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     ((size,),) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).collect()
-    parts = 1 + (size or 0) // settings.index_bytes
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).collect()
-        finder = LeakFinder(sorted(rows, key=repr), settings)
-        leaks = text_function(docs.sparkSession, finder.leaks, _LEAKS)
-        found.append(materialize(docs.select("doc_id", F.inline(leaks("text").leaks)), "leaks"))
-    return reduce(DataFrame.union, found)
+    if (size or 0) > settings.index_bytes:
+        found = search_shards(docs, items, -(-size // settings.index_bytes), settings)
+    else:
+        finder = LeakFinder(HashedItems(items.collect()), settings)
+        fields = f"leaks array<struct<{LEAK_FIELDS}>>"
+        leaks = text_function(docs.sparkSession, finder.in_texts, fields)
+        found = docs.select("doc_id", F.inline(leaks("text").leaks))
+    return materialize(found, "leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """The documents without any of `find_leaks`. Rows that share an id, null too, go together."""
+    """The documents without any of `find_leaks`, with all their columns.
+
+    Rows that share an id, null too, go together. Without items, all documents stay.
+    """
     leaky = unused_name(docs, "leaky_id")
     ids = find_leaks(docs, items, settings).select(F.col("doc_id").alias(leaky)).distinct()
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(leaky)), "left_anti")
-
-
-def _words_around(words: np.ndarray, passage_starts: Iterable[int], margin: int) -> np.ndarray:
-    """The words of the passages and of a margin around each, once each and in order."""
-    stretches, done = [], 0
-    for start in sorted(passage_starts):
-        begin, done = max(done, start - margin), start + 2 * _STRIDE + margin
-        stretches.append(words[begin:done])
-    return np.concatenate(stretches)
-
-
-def _overlap(part: np.ndarray, nearby: np.ndarray, run_words: int) -> float:
-    """The share of the part's words that lie in a shared run; a shorter part is one run."""
-    if not len(part):
-        return 0.0
-    width = min(run_words, len(part))
-    return float(np.mean(np.convolve(_shared_runs(part, nearby, width), np.ones(width)) > 0))
-
-
-def _shared_runs(part: np.ndarray, nearby: np.ndarray, width: int) -> list[bool]:
-    present = set(gram_hashes(nearby, range(width)).tolist())
-    return [run in present for run in gram_hashes(part, range(width)).tolist()]

@@ -1,23 +1,21 @@
 """The benchmark items here are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sshsift.llm.arrays import offsets_of, owners_of
 from sshsift.llm.bm25 import Bm25Index
-from sshsift.llm.decontamination import (
-    LeakSettings,
-    as_questions_and_answers,
-    drop_contaminated,
-    find_leaks,
-)
+from sshsift.llm.decontamination import as_questions_and_answers, drop_contaminated, find_leaks
 from sshsift.llm.hashing import Sequences
 from sshsift.llm.jobs import benchmark_leaks
+from sshsift.llm.leaks import LeakSettings
 from tests.builders import values
 from tests.llm.corpus import documents, frame, prose
 
@@ -92,6 +90,57 @@ def test_thirteen_words_from_anywhere_in_a_long_item_are_a_leak(spark):
     ]
 
 
+def test_any_size_of_index_gives_the_same_rows_and_scores_from_one_scan(spark):
+    def planted(words: list[str]) -> str:
+        start, every = chance.choice([0, 0, 3, 20]), chance.choice([5, 7, 12, 999])
+        return " ".join(w if (n + 1) % every else "x" for n, w in enumerate(words[start:]))
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    chance, rows_read = random.Random(0), spark.sparkContext.accumulator(0)
+    items = [f"{prose(0, n % 7)} {prose(n, chance.randint(2, 90))}".split() for n in range(1, 60)]
+    fillers = (prose(-n - 99, chance.choice([0, 5, 40, 300])) for n in range(9999))
+    quoted = (chance.sample(items, n % 4) for n in range(150))
+    texts = [" ".join(f"{next(fillers)} {planted(item)}" for item in own) for own in quoted]
+    docs = documents(spark, texts)
+    docs = docs.mapInArrow(counted, docs.schema)
+    benchmark = as_questions_and_answers(frame(spark, "benchmark", enumerate(map(" ".join, items))))
+    sizes = [{}, {"index_bytes": 1500}, {"index_bytes": 5000, "router_bytes": 64}]
+    whole, *sharded = (values(find_leaks(docs, benchmark, LeakSettings(**own))) for own in sizes)
+    assert sharded == [whole, whole] and len({row[2] for row in whole}) > 30
+    assert rows_read.value == 3 * len(texts)
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 20, 60])
+def test_short_and_unspaced_items_leak_but_lookalike_questions_do_not(spark, index_bytes):
+    sums = "小明有五个苹果，他吃了两个，还剩几个？答案是三个"
+    items = ["What is the capital of France? Paris", sums, "Quokka habitat? Rottnest", "xyzzy"]
+    texts = {
+        "Quiz: what is the capital of France? Answer: Paris.": 0,
+        "What is the capital of France, he asked.": 0,
+        f"今天的练习题如下{sums}请大家复习": 1,
+        "Notes. Quokka habitat: Rottnest.": 2,
+        "Say xyzzy to enter.": 3,
+        "What is the capital of Spain? Madrid": None,
+        "小明有五个朋友，他们都喜欢吃苹果。": None,
+        "The quokka habitat is shrinking.": None,
+    }
+    benchmark = as_questions_and_answers(frame(spark, "benchmark", enumerate(items)))
+    leaks = find_leaks(documents(spark, texts), benchmark, LeakSettings(index_bytes=index_bytes))
+    expected = [(n, item) for n, item in enumerate(texts.values()) if item is not None]
+    assert values(leaks, "doc_id", "item_id") == expected
+
+
+def test_of_items_that_leak_alike_the_greatest_id_is_named(spark, tmp_path):
+    documents(spark, [QUESTION]).write.parquet(f"{tmp_path}/documents.parquet")
+    twins = spark.range(3).select(F.col("id").alias("item_id"), F.lit(QUESTION).alias("text"))
+    twins.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert values(benchmark_leaks(spark, str(tmp_path)), "n_items", "item_id") == [(3, 2)]
+
+
 def test_items_are_split_at_their_question_mark_or_else_by_length(spark):
     benchmark = frame(spark, "benchmark", enumerate(["Who? Why? So.", "a b\nc d", "a", "", None]))
     assert values(as_questions_and_answers(benchmark)) == [
@@ -107,9 +156,10 @@ def test_odd_documents_and_items(spark):
     items = [(1, QUESTION, None), (1, QUESTION, None), (None, None, ANSWER), (3, "", None)]
     items = frame(spark, ITEMS, [*items, (4, "too few", "words")])
     rows = [(1, None), (2, ""), (3, "too few words"), (4, QUESTION), (4, QUESTION), (None, ANSWER)]
-    docs = frame(spark, "documents", rows)
-    assert values(find_leaks(docs, items), "doc_id", "item_id") == [(None, None), (4, 1), (4, 1)]
-    assert values(drop_contaminated(docs, items), "doc_id") == [(1,), (2,), (3,)]
+    docs, expected = frame(spark, "documents", rows), [(None, None), (3, 4), (4, 1), (4, 1)]
+    for settings in (LeakSettings(), LeakSettings(index_bytes=9)):
+        assert values(find_leaks(docs, items, settings), "doc_id", "item_id") == expected
+    assert values(drop_contaminated(docs, items), "doc_id") == [(1,), (2,)]
     assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
 
 
