@@ -6,7 +6,7 @@ costs the same for eight languages as for one.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,12 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _ORDERS = (1, 3, 4)
-_PROBES = 2
+# Each probe of a filter takes its slot from another part of an n-gram's hash.
+_PROBE_SHIFTS = (0, 32)
 _SLOTS_PER_GRAM = 16
+_LEAST_SLOTS = 1 << 18
+# A filter without any free slot would leave nothing to correct by.
+_FULLEST = 0.999
 _CHARACTERS_AT_ONCE = 1 << 18
 _COUNTED_AT_ONCE = 1 << 20
 # Row b holds the eight bits of the byte b, lowest first.
@@ -41,16 +45,10 @@ class LanguageFilters:
     false_positive_rates: np.ndarray
 
     @classmethod
-    def of(cls, grams: dict[str, np.ndarray], slots: int) -> "LanguageFilters":
-        """Filters that hold the given n-gram hashes. `slots` is a power of two."""
-        planes = np.zeros((-(-len(grams) // 8), slots), dtype=np.uint8)
-        filled = []
-        for number, hashes in enumerate(grams.values()):
-            plane, bit = planes[number // 8], np.uint8(1 << number % 8)
-            for probe in _probes(hashes, slots):
-                plane[probe] |= bit
-            filled.append(np.count_nonzero(plane & bit) / slots)
-        return cls(tuple(grams), planes, np.array(filled) ** _PROBES)
+    def of(cls, languages: Sequence[str], planes: np.ndarray) -> "LanguageFilters":
+        """Measures how full each language's filter is, which gives its rate of false positives."""
+        filled = [np.mean(planes[n // 8] >> n % 8 & 1) for n in range(len(languages))]
+        return cls(tuple(languages), planes, np.minimum(filled, _FULLEST) ** len(_PROBE_SHIFTS))
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Per text and language, an unbiased estimate of the share of n-grams that it contains."""
@@ -78,14 +76,15 @@ class LanguageFilters:
 def train_language_filters(
     labelled: DataFrame,
     documents_per_language: int = 10_000,
-    grams_per_language: int = 30_000,
     min_relative_rate: float = 0.25,
+    max_filter_bytes: int = 32 << 20,
 ) -> LanguageFilters:
     """Learns from the rows with a `lang` and a `text`, thinned to about so many per language.
 
-    A language's filter takes its most frequent n-grams, except those that it uses at less than
+    A language's filter takes all its n-grams, except those that it uses at less than
     `min_relative_rate` of the rate of some other language. That keeps out quotations and
-    mislabelled texts. The filters take at most 4 bytes per language and `grams_per_language`.
+    mislabelled texts. The filters grow with the n-grams, up to `max_filter_bytes` in all; from
+    there they still hold every one, and give more false positives. Without rows there are none.
     """
     spark = labelled.sparkSession
     rows = labelled.select("doc_id", "lang", "text").where(F.isnotnull("lang"))
@@ -93,7 +92,7 @@ def train_language_filters(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
-        return LanguageFilters.of({}, slots=1)
+        return LanguageFilters.of((), np.zeros((0, 1), np.uint8))
 
     size = F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))[F.col("lang")]
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), size) < documents_per_language)
@@ -106,17 +105,30 @@ def train_language_filters(
         .agg(F.sum("uses").alias("uses"))
     )
     typical = _typical_grams(materialize(counts, "gram-counts"), min_relative_rate)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "gram"))
-    profiles = dict(
-        typical.withColumn("place", place)
-        .where(F.col("place") <= grams_per_language)
-        .groupBy("lang")
-        .agg(F.collect_list("gram"))
-        .collect()
+    typical = materialize(typical.select("lang", "gram"), "typical-grams")
+    gram_counts = dict(typical.groupBy("lang").count().collect())
+    commonest_first = sorted(gram_counts, key=lambda language: (-sizes[language], language))
+    wanted = 2 * max(_LEAST_SLOTS, _SLOTS_PER_GRAM * max(gram_counts.values(), default=0))
+    allowed = max_filter_bytes // -(-len(sizes) // 8)
+    return fill_filters(typical, commonest_first, 1 << min(wanted, allowed).bit_length() - 1)
+
+
+def fill_filters(grams: DataFrame, languages: Sequence[str], slots: int) -> LanguageFilters:
+    """Filters that hold all (lang, gram) rows. Only their bits leave the executors.
+
+    `slots` is a power of two from 8 up.
+    """
+    number = F.array_position(F.lit([*languages]).cast("array<string>"), F.col("lang")) - 1
+    probes = [F.shiftrightunsigned("gram", shift).bitwiseAND(slots - 1) for shift in _PROBE_SHIFTS]
+    words = (
+        grams.select(number.cast("int").alias("number"), F.explode(F.array(probes)).alias("slot"))
+        .groupBy(F.expr(f"(number DIV 8 * {slots} + slot) DIV 8"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 8 * 8) + number % 8))"))
     )
-    commonest_first = sorted(profiles, key=lambda language: (-sizes[language], language))
-    grams = {name: np.array(profiles[name], np.int64).view(np.uint64) for name in commonest_first}
-    return LanguageFilters.of(grams, 1 << (_SLOTS_PER_GRAM * grams_per_language).bit_length())
+    places, bits = (column.to_numpy() for column in words.toArrow().columns)
+    planes = np.zeros((-(-len(languages) // 8), slots), np.uint8)
+    planes.reshape(-1).view("<i8")[places] = bits
+    return LanguageFilters.of(languages, planes)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -124,7 +136,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
     learned. A tie goes to the language with more training documents, then to the first by name.
-    Repeated rows each get their result. Nothing is shuffled.
+    Repeated rows each get their result. Other columns stay, but for those of the two names, which
+    are replaced. An empty table stays empty. Nothing is shuffled.
     """
     guess = text_function(docs.sparkSession, filters.identify, "lang_pred string, score double")
     return with_fields(docs, guess("text"))
@@ -176,5 +189,4 @@ def _letter_grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _probes(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
-    shifts = range(0, 64, 64 // _PROBES)
-    return [(hashes >> shift & slots - 1).view(np.int64) for shift in shifts]
+    return [(hashes >> shift & slots - 1).view(np.int64) for shift in _PROBE_SHIFTS]

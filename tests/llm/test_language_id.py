@@ -1,11 +1,13 @@
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sshsift.llm.jobs import document_languages, read_corpus_table
-from sshsift.llm.language_id import LanguageFilters, identify_languages, train_language_filters
+from sshsift.llm.language_id import fill_filters, identify_languages, train_language_filters
 from tests.builders import records, values
 from tests.llm.corpus import SYLLABLES, documents, frame, prose
 
@@ -43,9 +45,43 @@ def test_more_languages_than_fit_in_a_byte_and_ties_between_them(spark):
     assert filters.identify(alphabets)["lang_pred"] == expected
 
 
-def test_false_positives_of_an_overfull_filter_are_discounted():
-    noise = np.random.default_rng(0).integers(0, 2**64, 3000, dtype=np.uint64)
-    filters = LanguageFilters.of({"full": noise, "sparse": noise[:10]}, slots=4096)
+def plain_grams(text: str) -> list[str]:
+    letters = " {} ".format(" ".join(re.findall(r"[^\W\d_]+", text.lower())))
+    grams = (letters[n : n + size] for size in (1, 3, 4) for n in range(len(letters) - size + 1))
+    return [gram for gram in grams if gram != " "]
+
+
+def test_the_filters_count_as_exact_sets_of_typical_n_grams_would(spark):
+    training = {name: prose(1, 300, name) for name in SYLLABLES}
+    counts = {name: Counter(plain_grams(text)) for name, text in training.items()}
+
+    def is_typical(gram: str, name: str) -> bool:
+        rates = {language: own[gram] / own.total() for language, own in counts.items()}
+        return rates[name] > 0 and rates[name] >= max(rates.values()) / 4
+
+    rows = [(0, text, name) for name, text in training.items()]
+    filters = train_language_filters(frame(spark, "documents", rows))
+    texts = [prose(2), f"{prose(3, 40, 'south').upper()}, 12 {prose(4, 20, 'east')}!", "ξένη"]
+    expected = [
+        [np.mean([is_typical(gram, name) for gram in grams]) for name in filters.languages]
+        for grams in map(plain_grams, texts)
+    ]
+    assert filters.shares(texts) == pytest.approx(np.array(expected), abs=0.002)
+
+
+@pytest.mark.parametrize("max_filter_bytes", [32 << 20, 1 << 18])
+def test_a_language_keeps_all_its_n_grams_however_many(spark, max_filter_bytes):
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 60_000)))
+    rows = frame(spark, "documents", [(0, text, "rich"), (1, prose(1), "north")])
+    filters = train_language_filters(rows, max_filter_bytes=max_filter_bytes)
+    assert filters.planes.nbytes <= max_filter_bytes
+    assert filters.identify([text]) == {"lang_pred": ["rich"], "score": [1.0]}
+
+
+def test_false_positives_of_an_overfull_filter_are_discounted(spark):
+    noise = np.random.default_rng(0).integers(-(2**63), 2**63, 3000).tolist()
+    grams = [*(("full", gram) for gram in noise), *(("sparse", gram) for gram in noise[:10])]
+    filters = fill_filters(frame(spark, "lang string, gram long", grams), ["full", "sparse"], 4096)
     text = "".join(map(chr, range(0x4E00, 0x9000)))
     assert filters.false_positive_rates[0] > 0.5
     assert filters.shares([text])[0] == pytest.approx([0, 0], abs=0.03)
