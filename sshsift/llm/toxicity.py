@@ -7,9 +7,12 @@ a few of the millions of weights above zero. Those few are the model that is bro
 A feature's value is its log-count ratio between toxic and clean texts (Wang and Manning, "Baselines
 and Bigrams", 2012). A toxic text is mostly harmless words, and with few labels the learner would
 otherwise blame those as readily as the insult among them.
+
+The model reads overlapping passages that cover the whole text, and the worst one decides. No word
+speaks for a text, so harmless words cannot outweigh an insult, nor do they add up over a long text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,10 +20,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.llm.arrays import counted_pairs
-from sshsift.llm.fitting import labelled_texts, sigmoid
+from sshsift.llm.arrays import counted_pairs, slices_within
+from sshsift.llm.fitting import labelled_texts, sigmoid, summed_vector
 from sshsift.llm.frames import with_fields
-from sshsift.llm.hashing import code_points, word_hashes
+from sshsift.llm.hashing import Sequences, words_of
 from sshsift.llm.workers import text_function
 from sshsift.sources.scratch import materialize
 
@@ -40,8 +43,14 @@ _PAIR_VALUE = 0.3
 _BIAS_VALUE = 3.0
 # A ratio is taken as if so many further texts held the feature without favouring either class.
 _NEUTRAL_TEXTS = 8
-# Features that speak for clean text count little, so that padding cannot hide an insult.
+# Features that do not speak for toxic text by themselves count little.
 _LEAST_RATIO = 0.25
+# A passage has twice this many words. For the ratios, only a huge text counts as several.
+PASSAGE_STRIDE = 64
+_WORDS_AT_ONCE = 1 << 16
+# Among many different words, some look bad by chance. So up to this much is taken off the log-odds,
+# in step with a text's vocabulary and in full from this size of it.
+_CHANCE_ALLOWANCE, _LARGE_VOCABULARY = 5.0, 10_000
 
 
 @dataclass(frozen=True)
@@ -56,17 +65,21 @@ class FtrlSettings:
 
 
 class Ftrl:
-    """The online learner. It keeps two sums per coordinate, from which the weight follows."""
+    """The online learner. It keeps two sums per coordinate, from which the weight follows.
+
+    The weights of the first `non_negative` coordinates stay at or above zero.
+    """
 
-    def __init__(self, dimensions: int, settings: FtrlSettings) -> None:
-        self._settings = settings
+    def __init__(self, dimensions: int, settings: FtrlSettings, non_negative: int = 0) -> None:
+        self._settings, self._non_negative = settings, non_negative
         self._pulls = np.zeros(dimensions)
         self._squared_gradients = np.zeros(dimensions)
 
     def weights(self, coordinates: np.ndarray) -> np.ndarray:
         settings, pulls = self._settings, self._pulls[coordinates]
         stiffness = (settings.beta + np.sqrt(self._squared_gradients[coordinates])) / settings.alpha
-        return (np.clip(pulls, -settings.l1, settings.l1) - pulls) / (stiffness + settings.l2)
+        free = (np.clip(pulls, -settings.l1, settings.l1) - pulls) / (stiffness + settings.l2)
+        return np.where(coordinates < self._non_negative, np.maximum(free, 0), free)
 
     def learn(self, coordinates: np.ndarray, values: np.ndarray, label: int, weight: float) -> None:
         """One step on one example, whose coordinates are distinct."""
@@ -80,7 +93,8 @@ class Ftrl:
 
     def support(self) -> np.ndarray:
         """The coordinates whose weight is not zero."""
-        return np.flatnonzero(np.abs(self._pulls) > self._settings.l1)
+        pulled = np.flatnonzero(np.abs(self._pulls) > self._settings.l1)
+        return pulled[self.weights(pulled) != 0]
 
 
 @dataclass(frozen=True)
@@ -91,12 +105,30 @@ class ToxicityModel:
     log_odds: np.ndarray
 
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
-        owners, features = _feature_uses(texts)
-        used = np.flatnonzero(self._matters[features])
-        owners, features = _present_features(owners[used], features[used])
-        known = np.isin(features, self.features, kind="sort")
-        terms = self.log_odds[np.searchsorted(self.features, features[known])]
-        return {"score": sigmoid(np.bincount(owners[known], terms, minlength=len(texts)))}
+        passages = Passages(texts)
+        log_odds = self._of_passages(passages)
+        worst = log_odds[passages.worst(log_odds)]
+        allowance = _CHANCE_ALLOWANCE * np.minimum(1, passages.vocabularies() / _LARGE_VOCABULARY)
+        bias = self.log_odds[self.features == _BIAS].sum()
+        return {"score": sigmoid(np.maximum(worst - allowance, bias))}
+
+    def worst_passages(self, texts: list[str]) -> dict[str, list[bytes]]:
+        """The features of each text's worst passage, packed."""
+        passages = Passages(texts)
+        owners, features = _present(*passages.uses(passages.worst(self._of_passages(passages))))
+        rows = np.split(features.astype(np.int32), np.searchsorted(owners, range(1, len(texts))))
+        return {"features": [row.tobytes() for row in rows]}
+
+    def _of_passages(self, passages: "Passages") -> np.ndarray:
+        sums = []
+        for part in passages.portions():
+            owners, features = passages.uses(part)
+            used = np.flatnonzero(self._matters[features])
+            owners, features = _present(owners[used], features[used])
+            places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
+            terms = self.log_odds[places] * (self.features[places] == features)
+            sums.append(np.bincount(owners, terms, minlength=part.stop - part.start))
+        return np.concatenate(sums)
 
     def __reduce__(self) -> tuple:
         return type(self), (self.features, self.log_odds)
@@ -118,35 +150,73 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learns from `labels` (doc_id, toxic): at most `documents_per_class` documents of each class.
 
-    Null labels and labels of unknown documents are passed over. Executors hash the sample; the
-    learner, which is sequential by nature, then reads it in an order fixed by the ids.
+    Null labels and labels of unknown documents are passed over. Executors count the features of the
+    whole texts, and then pick the passage of each that those counts make the most suspect. The
+    learner, which is sequential by nature, gets these: under 4 KB a document, however long that is.
     """
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int")
     sample = labelled_texts(docs, labels.select("doc_id", is_toxic), documents_per_class)
-    packed = text_function(docs.sparkSession, _packed_features, "features binary")
+    sample = materialize(sample, "toxicity-sample")
+    marked = sample.select(F.concat_ws("", "label", "text").cast("binary"))
+    values = _feature_values(summed_vector(marked, _count_holders, 2 * (_BIAS + 1), np.int32))
+
+    telling = np.flatnonzero(values > 2 * _LEAST_RATIO).astype(np.int32)
+    # The square of a feature's odds lets one insult count for more than many slight leanings.
+    suspicion = ToxicityModel(telling, np.exp(2 * values[telling]))
+    packed = text_function(docs.sparkSession, suspicion.worst_passages, "features binary")
     hashed = sample.select(F.xxhash64("doc_id").alias("turn"), "label", packed("text").features)
-    stored = materialize(hashed.toDF("turn", "label", "features"), "toxicity-sample")
+    stored = materialize(hashed.toDF("turn", "label", "features"), "suspect-passages")
     rows = sorted(stored.toLocalIterator(), key=lambda row: (row.turn, row.label))
-    return _fit([(np.frombuffer(row.features, np.int32), row.label) for row in rows], settings)
+    examples = [(np.frombuffer(row.features, np.int32), row.label) for row in rows]
+    return _fit(examples, values, settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Adds `score`, from 0 to 1 over the whole text, and `predicted`: 1 from the threshold up.
 
     A null or empty text has the score of the bias alone. A model that had no labels to learn from
-    gives 0.5 throughout. Repeated rows are each scored. Nothing is shuffled.
+    gives 0.5 throughout. Long texts are read in portions. Repeated rows are each scored. Other
+    columns stay, but for those of the two names, which are replaced. An empty table stays empty.
     """
     score = text_function(docs.sparkSession, model.score, "score double")
     scored = with_fields(docs, score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _fit(examples: Sequence[tuple[np.ndarray, int]], settings: FtrlSettings) -> ToxicityModel:
+class Passages:
+    """The passages of some texts, and their features."""
+
+    def __init__(self, texts: list[str], stride: int = PASSAGE_STRIDE) -> None:
+        self._forms = [words_of(texts, stem_length=length) for length in (None, *_STEM_LENGTHS)]
+        self.texts, self._starts, self._lengths = self._forms[0].passages(stride)
+
+    def portions(self) -> Iterator[slice]:
+        return slices_within(self._lengths, _WORDS_AT_ONCE)
+
+    def uses(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place among the chosen passages, feature) for each occurrence of a feature."""
+        starts, lengths = self._starts[chosen], self._lengths[chosen]
+        return _feature_uses(*(form.cut(starts, lengths) for form in self._forms))
+
+    def worst(self, log_odds: np.ndarray) -> np.ndarray:
+        """Each text's first passage with the highest log-odds."""
+        first_of_text = np.searchsorted(self.texts, np.arange(len(self._forms[0].lengths)))
+        return np.lexsort((-log_odds, self.texts))[first_of_text]
+
+    def vocabularies(self) -> np.ndarray:
+        """How many different words each text has."""
+        words = self._forms[0]
+        ordered = (np.sort(words[text]) for text in range(len(words.lengths)))
+        return np.array([len(own) - np.count_nonzero(own[1:] == own[:-1]) for own in ordered])
+
+
+def _fit(
+    examples: Sequence[tuple[np.ndarray, int]], values: np.ndarray, settings: FtrlSettings
+) -> ToxicityModel:
     class_sizes = np.maximum(np.bincount([label for _, label in examples], minlength=2), 1)
     # Halfway, on a log scale, between counting all examples alike and both classes alike.
     class_weights = np.sqrt(class_sizes.max() / class_sizes)
-    values = _feature_values(examples)
-    learner = Ftrl(_BIAS + 1, settings)
+    learner = Ftrl(_BIAS + 1, settings, non_negative=_BIAS)
     for _ in range(settings.epochs):
         for features, label in examples:
             valued = features[values[features] > 0]
@@ -155,14 +225,24 @@ def _fit(examples: Sequence[tuple[np.ndarray, int]], settings: FtrlSettings) ->
     return ToxicityModel(support, learner.weights(support) * values[support])
 
 
-def _feature_values(examples: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
+def _count_holders(holders: np.ndarray, marked_texts: list[bytes]) -> None:
+    """Counts, per class and feature, the texts that have it. Each text begins with its label."""
+    labels = np.array([int(marked[:1]) for marked in marked_texts])
+    texts = [marked[1:].decode(errors="replace") for marked in marked_texts]
+    stretches = Passages(texts, _WORDS_AT_ONCE // 2)
+    for part in stretches.portions():
+        owners, features = _present(*stretches.uses(part))
+        classes = labels[stretches.texts[part]][owners]
+        np.add.at(holders, classes * (_BIAS + 1) + features, np.int32(1))
+
+
+def _feature_values(holders: np.ndarray) -> np.ndarray:
     """What each feature counts for where it is present; 0 unless two examples or more have it."""
-    holders = np.zeros((2, _BIAS + 1), dtype=np.int32)
-    for features, label in examples:
-        holders[label, features] += 1
+    holders = holders.reshape(2, -1)
     totals = holders.sum(axis=1, keepdims=True) + 1
     shared = np.flatnonzero(holders[0] + holders[1] > 1)
-    clean, toxic = np.log(holders[:, shared] * (totals.sum() / totals) + _NEUTRAL_TEXTS)
+    scaled = np.multiply(holders[:, shared], totals.sum() / totals, dtype=np.float32)
+    clean, toxic = np.log(scaled + _NEUTRAL_TEXTS)
     values = np.zeros(_BIAS + 1, dtype=np.float32)
     values[shared] = np.maximum(toxic - clean, _LEAST_RATIO)
     values[_FIRST_PAIR:_FIRST_REPEAT] *= _PAIR_VALUE
@@ -170,8 +250,8 @@ def _feature_values(examples: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
     return values
 
 
-def _present_features(owners: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, feature) in order of text, with a further one for each repeated word."""
+def _present(owners: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (passage, feature) in order of passage, and one more for each repeated word."""
     owners, features, counts = counted_pairs(owners, uses)
     repeated = np.flatnonzero((counts > 1) & (features < _FIRST_PAIR))
     return (
@@ -180,24 +260,15 @@ def _present_features(owners: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray,
     )
 
 
-def _feature_uses(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) for each occurrence of a feature."""
-    characters = code_points(texts)
-    words = word_hashes(characters)
-    uses = [(np.arange(len(texts)), np.full(len(texts), _BIAS, dtype=np.uint64))]
+def _feature_uses(words: Sequences, *stem_forms: Sequences) -> tuple[np.ndarray, np.ndarray]:
+    count = len(words.lengths)
+    uses = [(np.arange(count), np.full(count, _BIAS, dtype=np.uint64))]
     uses.append((words.owners, words.values >> 64 - _RANGE_BITS))
-    for length in _STEM_LENGTHS:
-        stems = word_hashes(characters, length).values
-        is_cut = stems != words.values
-        uses.append((words.owners[is_cut], stems[is_cut] >> 64 - _RANGE_BITS))
+    for stems in stem_forms:
+        is_cut = stems.values != words.values
+        uses.append((words.owners[is_cut], stems.values[is_cut] >> 64 - _RANGE_BITS))
     for pattern in _PAIR_PATTERNS:
         owners, hashes = words.grams(pattern)
         uses.append((owners, hashes >> 64 - _RANGE_BITS | _FIRST_PAIR))
     owners, features = map(np.concatenate, zip(*uses))
     return owners, features.view(np.int64)
-
-
-def _packed_features(texts: list[str]) -> dict[str, list[bytes]]:
-    owners, features = _present_features(*_feature_uses(texts))
-    rows = np.split(features.astype(np.int32), np.searchsorted(owners, range(1, len(texts))))
-    return {"features": [row.tobytes() for row in rows]}

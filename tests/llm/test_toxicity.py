@@ -1,7 +1,10 @@
 """The insults here are made up for the tests."""
 
 import math
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sshsift.llm.fitting import in_fold, labelled_texts
 from sshsift.llm.jobs import read_corpus_table, toxicity_scores
-from sshsift.llm.toxicity import Ftrl, FtrlSettings, score_toxicity, train_toxicity_model
+from sshsift.llm.toxicity import Ftrl, FtrlSettings, Passages, score_toxicity, train_toxicity_model
 from tests.builders import records, values
 from tests.llm.corpus import documents, frame, prose
 
@@ -26,6 +29,63 @@ def test_two_steps_of_the_learner_worked_by_hand():
     assert learner.support().tolist() == [0]
 
 
+def test_the_learner_matches_a_plain_version_over_many_steps():
+    def weight(i: int) -> float:
+        shrunk = max(0, abs(pulls[i]) - 0.4)
+        free = -math.copysign(shrunk, pulls[i]) / ((2 + math.sqrt(squares[i])) / 0.5 + 0.1)
+        return max(free, 0) if i < 4 else free
+
+    chance, pulls, squares = random.Random(0), [0.0] * 8, [0.0] * 8
+    learner = Ftrl(8, FtrlSettings(alpha=0.5, beta=2, l1=0.4, l2=0.1), non_negative=4)
+    for _ in range(300):
+        example = {i: chance.uniform(0, 2) for i in chance.sample(range(8), 3)}
+        label = int(sum(value * (-1) ** i for i, value in example.items()) > 0)
+        learner.learn(np.array([*example]), np.array([*example.values()]), label, weight=1.5)
+        error = 1 / (1 + math.exp(-sum(weight(i) * value for i, value in example.items()))) - label
+        for i, value in example.items():
+            gradient = 1.5 * error * value
+            slowdown = (math.sqrt(squares[i] + gradient**2) - math.sqrt(squares[i])) / 0.5
+            pulls[i] += gradient - slowdown * weight(i)
+            squares[i] += gradient**2
+    assert learner.weights(np.arange(8)) == pytest.approx(list(map(weight, range(8))))
+    assert learner.support().tolist() == [0, 2, 4, 5, 6, 7]
+
+
+def test_hashed_features_fall_into_the_same_passages_as_plain_ones():
+    def plain_uses(words: list[str]) -> list:
+        stems = [word[:size] for size in (4, 6) for word in words if len(word) > size]
+        pairs = [(gap, *pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:])]
+        return words + stems + pairs
+
+    def places(uses) -> Counter:
+        passages_of = {}
+        for passage, feature in uses:
+            passages_of.setdefault(feature, []).append(passage)
+        return Counter(tuple(sorted(passages)) for passages in passages_of.values())
+
+    texts = [prose(1, 30), "", f"{prose(1, 3).upper()}, é_x 12"]
+    words = [re.findall(r"[^\W_]+", text.lower()) for text in texts]
+    plain = [own[at : at + 16] for own in words for at in range(0, max(1, len(own) - 8), 8)]
+    expected = [(n, use) for n, own in enumerate(plain) for use in ("the bias", *plain_uses(own))]
+    assert places(zip(*Passages(texts, stride=8).uses(slice(None)))) == places(expected)
+
+
+def test_clean_text_neither_hides_an_insult_nor_adds_up_to_one(spark, data_root):
+    def flagged(texts: list[str]) -> np.ndarray:
+        return model.score(texts)["score"] >= 0.7
+
+    folder = str(data_root / "sf0.1")
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.where(~in_fold(1, 3)))
+    held_out = values(docs.join(labels.where(in_fold(1, 3)), "doc_id"), "text", "toxic")
+    clean, toxic = ([text for text, own in held_out if own == label] for label in (0, 1))
+    caught, chance = np.array(toxic, object)[flagged(toxic)], random.Random(0)
+    padded = flagged(["\n".join([text, *chance.sample(clean, 5)]) for text in caught])
+    long = flagged(["\n".join(chance.sample(clean, 50)) for _ in range(100)])
+    assert len(caught) >= 0.93 * len(toxic) and flagged(clean).mean() < 0.005
+    assert padded.mean() >= 0.95 and long.mean() <= 0.02
+
+
 def test_skip_grams_tell_apart_texts_with_the_same_words(spark):
     def text(n: int) -> str:
         first, last = ("you", "toad") if n % 2 else ("toad", "you")
