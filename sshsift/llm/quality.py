@@ -8,16 +8,31 @@ vector places a text on a line, and ordered thresholds cut that line into grades
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.llm.arrays import counted_pairs, owners_of, slices_within
-from sshsift.llm.fitting import labelled_texts, minimize, sigmoid
+from sshsift.llm.fitting import (
+    LOCAL_SAMPLE_BYTES,
+    Objective,
+    labelled_texts,
+    minimize,
+    penalized,
+    sigmoid,
+    total_loss,
+)
 from sshsift.llm.frames import with_fields
-from sshsift.llm.hashing import Sequences, all_characters, code_points, scramble, word_hashes
+from sshsift.llm.hashing import (
+    Sequences,
+    all_characters,
+    code_points,
+    portions,
+    scramble,
+    word_hashes,
+)
 from sshsift.llm.workers import text_function
 from sshsift.sources.scratch import materialize
 
@@ -25,7 +40,7 @@ from sshsift.sources.scratch import materialize
 _FAMILY_BITS = 15
 DIMENSIONS = 3 << _FAMILY_BITS
 _ENTRY = np.dtype([("feature", np.int32), ("value", np.float32)])
-_ENTRIES_AT_ONCE = 1 << 18
+_CHARACTERS_AT_ONCE = 1 << 18
 _LEAST_PROBABILITY = 1e-12
 
 
@@ -64,26 +79,29 @@ def train_quality_model(
     documents_per_grade: int = 4_000,
     l2: float = 0.02,
     iterations: int = 60,
+    local_bytes: int = LOCAL_SAMPLE_BYTES,
 ) -> OrdinalModel:
     """Learns from `ratings` (doc_id, grade): at most `documents_per_grade` documents of each grade.
 
     Ratings that are null, lie outside 0 to `top_grade` or point to no document are passed over. A
     document with several different ratings counts under each. A grade's sample is weighted up to
-    its share of all ratings, so that the probabilities hold for the corpus.
+    its share of all ratings, so that the probabilities hold for the corpus. If the sample's
+    features take more than `local_bytes`, they stay on the executors; the model is the same.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("int").alias("grade"))
     rated = rated.where(F.col("grade").between(0, top_grade))
     packed = text_function(docs.sparkSession, _packed_features, "entries binary")
+    grade = F.unhex(F.lpad(F.hex("label"), 2 * _ENTRY.itemsize, "0"))
     hashed = labelled_texts(docs, rated, documents_per_grade).select(
-        "doc_id", "label", packed("text").entries.alias("entries")
+        "label", F.concat(grade, packed("text").entries).alias("example")
     )
-    sample = sorted(materialize(hashed, "quality-sample").toLocalIterator())
-    grades = np.array([row.label for row in sample], dtype=np.int64)
+    sample = materialize(hashed, "quality-sample")
+    sampled = dict(sample.groupBy("label").count().collect())
     frequency = dict(rated.groupBy("grade").count().collect())
-    importance = np.array([frequency[grade] for grade in grades]) / np.bincount(grades)[grades]
-    importance *= len(sample) / max(importance.sum(), 1)
-    blocks = _unpacked([row.entries for row in sample])
-    return fit_ordinal(blocks, grades, importance, top_grade, DIMENSIONS, l2, iterations)
+    scale = sum(sampled.values()) / max(1, sum(map(frequency.get, sampled)))
+    importance = {grade: scale * frequency[grade] / count for grade, count in sampled.items()}
+    loss = total_loss(sample.select("example"), partial(_loss_of, importance), local_bytes)
+    return fit_ordinal(loss, top_grade, DIMENSIONS, l2, iterations)
 
 
 def grade_documents(
@@ -93,7 +111,9 @@ def grade_documents(
 
     `keep` holds from the given `confidence` up. A null or empty text has nothing to train on: its
     grade and probability are 0, and it is not kept. A model that had no ratings to learn from
-    grades all other texts alike. Repeated rows are each graded. Nothing is shuffled.
+    grades all other texts alike. Long texts are counted in portions. Repeated rows are each graded.
+    Other columns stay, but for those of the three names, which are replaced. An empty table stays
+    empty. Nothing is shuffled.
     """
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"min_grade must be from 1 to {len(model.thresholds)}")
@@ -111,44 +131,39 @@ def grade_documents(
 
 
 def fit_ordinal(
-    blocks: Sequence[SparseRows],
-    grades: np.ndarray,
-    importance: np.ndarray,
-    top_grade: int,
-    dimensions: int,
-    l2: float,
-    iterations: int,
+    loss: Objective, top_grade: int, dimensions: int, l2: float, iterations: int
 ) -> OrdinalModel:
-    """Penalized maximum likelihood over the blocks' rows, taken in order.
+    """Penalized maximum likelihood, for a sum of `ordinal_loss`es."""
+    best = minimize(penalized(loss, l2), np.zeros(dimensions + top_grade), iterations)
+    return _model_at(best, dimensions)
 
-    The thresholds are fitted as the first one and the logarithms of the gaps, which keeps them
-    in order.
-    """
-    block_ends = np.cumsum([block.count for block in blocks], dtype=np.int64)
 
-    def model_at(point: np.ndarray) -> OrdinalModel:
-        first, gaps = point[dimensions], np.exp(point[dimensions + 1 :])
-        return OrdinalModel(point[:dimensions], np.cumsum([first, *gaps]))
+def ordinal_loss(
+    rows: SparseRows, grades: np.ndarray, importance: np.ndarray, dimensions: int
+) -> Objective:
+    """The weighted negative log-likelihood of the grades.
+
+    A point is the weights, the first threshold, and the logarithms of the gaps to the further ones,
+    which keeps those in order.
+    """
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        model = model_at(point)
-        places = np.concatenate([[], *(block.times(model.weights) for block in blocks)])
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = _model_at(point, dimensions)
+        places = rows.times(model.weights)
         edges = np.concatenate(([-np.inf], model.thresholds, [np.inf]))
         at_least, above = sigmoid(places - edges[grades]), sigmoid(places - edges[grades + 1])
         likelihoods = np.maximum(at_least - above, _LEAST_PROBABILITY)
         by_lower_edge = importance * at_least * (1 - at_least) / likelihoods
         by_upper_edge = -importance * above * (1 - above) / likelihoods
 
-        gradient = l2 * point
-        for block, by_place in zip(blocks, np.split(-by_lower_edge - by_upper_edge, block_ends)):
-            gradient[:dimensions] += block.transposed_times(by_place, dimensions)
+        by_weight = rows.transposed_times(-by_lower_edge - by_upper_edge, dimensions)
         by_edge = np.bincount(grades, by_lower_edge, len(edges))
         by_edge = by_edge + np.bincount(grades + 1, by_upper_edge, len(edges))
         by_all_from_here = np.cumsum(by_edge[-2:0:-1])[::-1]
-        gradient[dimensions:] += by_all_from_here * [1.0, *np.diff(model.thresholds)]
-        return l2 / 2 * point @ point - importance @ np.log(likelihoods), gradient
+        by_threshold = by_all_from_here * [1.0, *np.diff(model.thresholds)]
+        return -importance @ np.log(likelihoods), np.append(by_weight, by_threshold)
 
-    return model_at(minimize(objective, np.zeros(dimensions + top_grade), iterations))
+    return loss
 
 
 def text_features(texts: list[str]) -> SparseRows:
@@ -156,16 +171,34 @@ def text_features(texts: list[str]) -> SparseRows:
 
     Each family is a unit vector, so a text's length does not move it along the scale.
     """
-    characters = code_points(texts)
+    cut = [list(portions(text)) for text in texts]
+    text_of, pieces = owners_of(list(map(len, cut))), [piece for own in cut for piece in own]
+    rows, features, uses = np.empty((3, 0), np.int64)
+    for part in slices_within(np.array(list(map(len, pieces))), _CHARACTERS_AT_ONCE):
+        counts = _feature_counts(pieces[part], text_of[part])
+        rows, features, uses = map(np.concatenate, zip((rows, features, uses), *counts))
+        if len(pieces) > len(texts):
+            cells, cell_of = np.unique(rows * DIMENSIONS + features, return_inverse=True)
+            rows, features, uses = *np.divmod(cells, DIMENSIONS), np.bincount(cell_of, uses)
+    family = rows * 3 + (features >> _FAMILY_BITS)
+    return SparseRows(len(texts), rows, features, np.sqrt(uses / np.bincount(family, uses)[family]))
+
+
+def _model_at(point: np.ndarray, dimensions: int) -> OrdinalModel:
+    first, gaps = point[dimensions], np.exp(point[dimensions + 1 :])
+    return OrdinalModel(point[:dimensions], np.cumsum([first, *gaps]))
+
+
+def _feature_counts(pieces: list[str], text_of: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For each family, (text, feature, uses) over some pieces of texts."""
+    characters = code_points(pieces)
     words = word_hashes(characters)
     shapes = Sequences(_shape_table()[characters.values], characters.offsets)
     families = [(words.owners, words.values), shapes.grams((0, 1, 2)), _repetitions(words)]
-    entries = []
-    for number, (owners, hashes) in enumerate(families):
-        rows, features, uses = counted_pairs(owners, hashes >> 64 - _FAMILY_BITS)
-        values = np.sqrt(uses / np.bincount(rows, uses)[rows])
-        entries.append((rows, features | number << _FAMILY_BITS, values))
-    return SparseRows(len(texts), *map(np.concatenate, zip(*entries)))
+    return [
+        counted_pairs(text_of[owners], hashes >> 64 - _FAMILY_BITS | number << _FAMILY_BITS)
+        for number, (owners, hashes) in enumerate(families)
+    ]
 
 
 def _repetitions(words: Sequences) -> tuple[np.ndarray, np.ndarray]:
@@ -197,11 +230,11 @@ def _packed_features(texts: list[str]) -> dict[str, list[bytes]]:
     return {"entries": [row.tobytes() for row in rows]}
 
 
-def _unpacked(packed_rows: list[bytes]) -> list[SparseRows]:
-    sizes = np.array([len(row) // _ENTRY.itemsize for row in packed_rows], dtype=np.int64)
-    blocks = []
-    for part in slices_within(sizes, _ENTRIES_AT_ONCE):
-        entries = np.frombuffer(b"".join(packed_rows[part]), _ENTRY)
-        rows = owners_of(sizes[part]).astype(np.int32)
-        blocks.append(SparseRows(len(sizes[part]), rows, entries["feature"], entries["value"]))
-    return blocks
+def _loss_of(importance: dict[int, float], examples: list[bytes]) -> Objective:
+    """An example is its grade, as wide as an entry, followed by its entries."""
+    width = _ENTRY.itemsize
+    grades = np.array([int.from_bytes(example[:width]) for example in examples])
+    entries = np.frombuffer(b"".join(example[width:] for example in examples), _ENTRY)
+    owners = owners_of([len(example) // width - 1 for example in examples]).astype(np.int32)
+    rows = SparseRows(len(examples), owners, entries["feature"], entries["value"])
+    return ordinal_loss(rows, grades, np.array([*map(importance.get, grades)]), DIMENSIONS)

@@ -1,8 +1,20 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from sshsift.llm.jobs import quality_grades, read_corpus_table
-from sshsift.llm.quality import SparseRows, fit_ordinal, grade_documents, train_quality_model
+from sshsift.llm.quality import (
+    DIMENSIONS,
+    SparseRows,
+    fit_ordinal,
+    grade_documents,
+    ordinal_loss,
+    text_features,
+    train_quality_model,
+)
 from tests.builders import records, values
 from tests.llm.corpus import documents, frame, prose
 
@@ -13,13 +25,78 @@ def spoiled(seed: int, grade: int, words: int = 80) -> str:
     return " ".join(f"{word.upper()}!!" if n % 3 >= grade else word for n, word in enumerate(plain))
 
 
+def as_sparse(dense: np.ndarray) -> SparseRows:
+    return SparseRows(len(dense), *np.indices(dense.shape).reshape(2, -1), dense.ravel())
+
+
+def plain_features(text: str) -> dict[tuple, float]:
+    def shape_of(character: str) -> str:
+        kinds = (("0", str.isdigit), ("A", str.isupper), ("a", str.isalpha))
+        return next((shape for shape, fits in kinds if fits(character)), character)
+
+    words, shapes = re.findall(r"[^\W_]+", text.lower()), "".join(map(shape_of, f" {text} "))
+    repeats = [
+        tuple(n >= back and word == words[n - back] for back in (1, 2, 3))
+        for n, word in enumerate(words)
+    ]
+    families = words, [shapes[n : n + 3] for n in range(len(text))], repeats
+    return {
+        (number, item): math.sqrt(count / len(family))
+        for number, family in enumerate(families)
+        for item, count in Counter(family).items()
+    }
+
+
+def test_hashed_features_have_the_inner_products_of_plain_ones():
+    texts = [spoiled(1, 1, 20), spoiled(1, 3, 20), "no no NO, 12 a_b Éa", "", prose(2, 9, "east")]
+    matrix, dense = text_features(texts), np.zeros((len(texts), DIMENSIONS))
+    dense[matrix.rows, matrix.features] = matrix.values
+    plain = list(map(plain_features, texts))
+    products = [[sum(a[key] * b.get(key, 0) for key in a) for a in plain] for b in plain]
+    assert dense @ dense.T == pytest.approx(np.array(products))
+
+
+def test_a_text_in_many_portions_has_the_features_of_its_repeated_part():
+    texts = ["Aa bb 12. " * times for times in (20_000, 90_000)]
+    matrix, dense = text_features(texts), np.zeros((2, DIMENSIONS))
+    dense[matrix.rows, matrix.features] = matrix.values
+    assert dense[0] @ dense[1] == pytest.approx(3, abs=1e-3)
+
+
+def test_the_loss_and_its_gradient_match_a_plain_likelihood():
+    chance = np.random.default_rng(1)
+    inputs, grades, importance = chance.normal(size=(12, 2)), np.arange(12) % 4, chance.random(12)
+
+    def plain_loss(point: np.ndarray) -> float:
+        thresholds = [point[2], point[2] + math.exp(point[3]), point[2] + np.exp(point[3:]).sum()]
+        total = 0.0
+        for row, grade, weight in zip(inputs, grades, importance):
+            tails = [1, *(1 / (1 + math.exp(edge - row @ point[:2])) for edge in thresholds), 0]
+            total -= weight * math.log(tails[grade] - tails[grade + 1])
+        return total
+
+    point = chance.normal(size=5)
+    value, gradient = ordinal_loss(as_sparse(inputs), grades, importance, dimensions=2)(point)
+    assert value == pytest.approx(plain_loss(point))
+    slopes = [(plain_loss(point + 1e-7 * step) - plain_loss(point)) / 1e-7 for step in np.eye(5)]
+    assert gradient == pytest.approx(slopes, abs=1e-4)
+
+
+def test_gradients_summed_on_the_executors_give_the_same_model(spark):
+    docs = documents(spark, (spoiled(n, n % 3) for n in range(30)))
+    small = {"ratings": docs.selectExpr("doc_id", "doc_id % 3 AS grade"), "top_grade": 2}
+    local = train_quality_model(docs, **small, iterations=3)
+    spread = train_quality_model(docs, **small, iterations=3, local_bytes=0)
+    assert local.weights.any()
+    np.testing.assert_allclose(spread.weights, local.weights, atol=1e-9)
+
+
 def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     chance, count = np.random.default_rng(0), 20_000
     inputs, weights, thresholds = chance.normal(size=(count, 2)), [1.5, -0.5], [-1.0, 0.3, 2.0]
     grades = np.searchsorted(thresholds, inputs @ weights + chance.logistic(size=count))
-    rows, features = np.indices((count // 2, 2)).reshape(2, -1)
-    blocks = [SparseRows(count // 2, rows, features, half.ravel()) for half in np.split(inputs, 2)]
-    model = fit_ordinal(blocks, grades, np.ones(count), 3, dimensions=2, l2=0.01, iterations=100)
+    loss = ordinal_loss(as_sparse(inputs), grades, np.ones(count), dimensions=2)
+    model = fit_ordinal(loss, 3, dimensions=2, l2=0.01, iterations=100)
     assert model.weights == pytest.approx(weights, abs=0.06)
     assert model.thresholds == pytest.approx(thresholds, abs=0.06)
 
