@@ -1,7 +1,7 @@
-"""A web page as a tree of its block elements, with the visible runs of text as leaves."""
+"""A web page as a tree of its block elements, runs of visible text and named inline elements."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,11 +31,13 @@ _IMPLIED_ENDS = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+# So many inline elements that are still open at the end of a run mark the next run too.
+_LASTING_MARKS = 4
 
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a run of text if `text` is set; that has the tag of its element."""
+    """A block element; or a run of `text`, with its element's tag; or a `stretch` of such a run."""
 
     parent: int
     depth: int
@@ -44,6 +46,20 @@ class Node:
     names: str = ""
     text: str = ""
     linked_characters: int = 0
+    # A run's text with its white space as written, and an inline element's place in that.
+    written: str = ""
+    stretch: slice | None = None
+
+
+@dataclass(slots=True)
+class _Mark:
+    """An inline element that has names, while it is being read."""
+
+    tag: str
+    names: str
+    level: int
+    start: int
+    end: int | None = None
 
 
 @dataclass(frozen=True)
@@ -60,7 +76,7 @@ def parse_page(html: str) -> Page:
     builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BOM}")))
     builder.close()
     builder.end_text()
-    return Page(" ".join("".join(builder.title).split()), builder.nodes)
+    return Page(" ".join("".join(builder.title).split()), _without_idle_wrappers(builder.nodes))
 
 
 class _TreeBuilder(HTMLParser):
@@ -73,7 +89,9 @@ class _TreeBuilder(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._link_level = 0
         self._pieces: list[str] = []
-        self._linked_characters = 0
+        self._characters = self._linked_characters = 0
+        self._marks: list[_Mark] = []
+        self._open_inline: defaultdict[str, list[_Mark | None]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
@@ -88,11 +106,16 @@ class _TreeBuilder(HTMLParser):
         elif parent is None or tag in _UNSEEN or _is_hidden(tag, values):
             self._push(tag, None)
         elif tag in _BLOCKS:
-            names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
             self._push(tag, len(self.nodes))
-            self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, names))
-        elif tag == "a":
-            self._link_level = len(self._open) if "href" in values else 0
+            self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, _names(values)))
+        else:
+            names = _names(values)
+            mark = _Mark(tag, names, len(self._open), self._characters) if names else None
+            self._open_inline[tag].append(mark)
+            if mark:
+                self._marks.append(mark)
+            if tag == "a":
+                self._link_level = len(self._open) if "href" in values else 0
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -102,10 +125,13 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "p":
             self.end_text()
+        elif self._open_inline[tag] and (mark := self._open_inline[tag].pop()):
+            mark.end = self._characters
 
     def handle_data(self, data: str) -> None:
         if self._open[-1][1] is not None:
             self._pieces.append(data)
+            self._characters += len(data)
             if self._link_level:
                 self._linked_characters += len(data)
         elif self._open[-1][0] == "title" and not self._open_tags["svg"]:
@@ -116,14 +142,23 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_text(self) -> None:
-        if not self._pieces:
+        if not (self._pieces or self._marks):
             return
-        if text := " ".join("".join(self._pieces).split()):
+        written = "".join(self._pieces)
+        if text := " ".join(written.split()):
             number = next(node for _, node in reversed(self._open) if node is not None)
             element, linked = self.nodes[number], min(self._linked_characters, len(text))
-            self.nodes.append(Node(number, element.depth + 1, element.tag, "", text, linked))
+            run, depth = len(self.nodes), element.depth + 1
+            self.nodes.append(Node(number, depth, element.tag, "", text, linked))
+            for mark in self._marks:
+                if mark.start != (end := len(written) if mark.end is None else mark.end):
+                    self.nodes[run].written, stretch = written, slice(mark.start, end)
+                    self.nodes.append(Node(run, depth + 1, mark.tag, mark.names, stretch=stretch))
         self._pieces.clear()
-        self._linked_characters = 0
+        self._characters = self._linked_characters = 0
+        self._marks = [mark for mark in self._marks if mark.end is None][:_LASTING_MARKS]
+        for mark in self._marks:
+            mark.start = 0
 
     def _push(self, tag: str, node: int | None) -> None:
         self._open.append((tag, node))
@@ -132,6 +167,7 @@ class _TreeBuilder(HTMLParser):
     def _close_last(self) -> str:
         if self._open[-1][1] is not None:
             self.end_text()
+            self._marks = [mark for mark in self._marks if mark.level < len(self._open)]
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1
         if len(self._open) < self._link_level:
@@ -139,6 +175,26 @@ class _TreeBuilder(HTMLParser):
         return tag
 
 
+def _without_idle_wrappers(nodes: list[Node]) -> list[Node]:
+    """Leaves out each nameless element that is the only child of one with the same tag."""
+    children = Counter(node.parent for node in nodes)
+    kept, numbers = nodes[:1], [0]
+    for node in nodes[1:]:
+        parent = numbers[node.parent]
+        is_alone = children[node.parent] == 1
+        if is_alone and node.tag == kept[parent].tag and not (node.text or node.names):
+            numbers.append(parent)
+        else:
+            numbers.append(len(kept))
+            node.parent, node.depth = parent, kept[parent].depth + 1
+            kept.append(node)
+    return kept
+
+
+def _names(values: dict[str, str | None]) -> str:
+    return " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
+
+
 def _is_hidden(tag: str, values: dict[str, str | None]) -> bool:
     # Pages hide their whole body until a script has run.
     if not values or tag in ("html", "body"):

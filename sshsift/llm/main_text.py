@@ -1,60 +1,70 @@
 """Extraction of a web page's article with a graphical model over its tree.
 
 Each node has evidence of its own, and potentials between parents and children spread it. A short
-line among paragraphs is kept with them, and a long one among menus goes with those.
+line among paragraphs is kept with them, and a long one among menus goes with those. All weights
+start at zero and are learned from labelled pages.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.llm.arrays import offsets_of
-from sshsift.llm.dom import Page, parse_page
-from sshsift.llm.fitting import bounded_sample
+from sshsift.llm.dom import HEADINGS, Node, Page, parse_page
+from sshsift.llm.fitting import (
+    LOCAL_SAMPLE_BYTES,
+    Objective,
+    bounded_sample,
+    minimize,
+    penalized,
+    total_loss,
+)
 from sshsift.llm.frames import with_fields
-from sshsift.llm.page_features import BOILERPLATE, CONTENT, FEATURE_COUNT, FRAME, PRIOR, Outline
-from sshsift.llm.tree_crf import Forest, TreeCrf
+from sshsift.llm.page_composer import compose_page
+from sshsift.llm.page_features import FEATURE_COUNT, Outline, is_landmark
+from sshsift.llm.tree_crf import Forest, TreeCrf, crf_loss
 from sshsift.llm.workers import ship_library, text_function
+from sshsift.sources.scratch import materialize
 
 BLOCK_SEPARATOR = "\n\n"
-_EXAMPLES = """lot long, parents array<long>, depths array<long>, features array<double>,
-    states array<long>"""
+# A node is page furniture, part of the article, or one of the elements around the article.
+STATES = BOILERPLATE, CONTENT, FRAME = range(3)
 
 
 def train_extractor(
     pages: DataFrame,
     label: str | None = None,
     sample_pages: int = 500,
-    l2: float = 20.0,
-    iterations: int = 40,
+    composed_pages: int = 1500,
+    l2: float = 0.3,
+    iterations: int = 80,
+    local_bytes: int = LOCAL_SAMPLE_BYTES,
 ) -> TreeCrf:
-    """Learns from a sample of at most `sample_pages` distinct pages, starting from a prior.
+    """Learns from at most `sample_pages` distinct pages, and from so many of `page_composer`.
 
-    `label` names a column with the true main text, its blocks parted by empty lines. Without
-    it, the labels are the authors' own: pages that declare their article with <article> or <main>
-    are labelled by that markup. Each page is also shown with all such markup ignored, which teaches
-    the model to do without it. Pages without a label are passed over; if all are, the prior stands.
+    `label` names a column with the true main text, its blocks parted by empty lines. Without it,
+    a page that declares its article is labelled by that: what lies outside is furniture, and the
+    opening paragraphs inside are content. The model sees such a page without the declaration.
+    Pages that have no label are passed over. If the examples take more than `local_bytes`, they
+    stay on the executors; the model is the same.
     """
+    spark = pages.sparkSession
     truth = F.col(label) if label else F.lit(None).cast("string")
     rows = pages.select(F.make_valid_utf8("html").alias("html"), truth.alias("truth"))
     rows = rows.dropna() if label else rows
     rows = rows.withColumn("lot", F.xxhash64("html", "truth"))
     lots = F.broadcast(bounded_sample(rows.select("lot"), sample_pages))
     sample = rows.join(lots, "lot", "left_semi").distinct()
-    ship_library(pages.sparkSession)
-    examples = sample.mapInArrow(_examples, _EXAMPLES).toArrow().sort_by("lot")
-    if not len(examples):
-        return PRIOR
-    parents, depths, features, states = map(np.asarray, map(pc.list_flatten, examples.columns[1:]))
-    sizes = np.asarray(pc.list_value_length(examples["parents"]))
-    parents = parents + np.repeat(offsets_of(sizes)[:-1], sizes)
-    forest = Forest(parents, depths, features.reshape(-1, FEATURE_COUNT))
-    return PRIOR.fitted(forest, states, l2, iterations)
+    ship_library(spark)
+    composed = spark.range(composed_pages).mapInArrow(_composed_examples, "example binary")
+    examples = sample.mapInArrow(_sampled_examples, composed.schema).union(composed)
+    loss = total_loss(materialize(examples, "labelled-pages"), _loss_of, local_bytes)
+    start = np.zeros((FEATURE_COUNT + len(STATES)) * len(STATES))
+    return TreeCrf.at(minimize(penalized(loss, l2), start, iterations), len(STATES))
 
 
 def extract_main_text(pages: DataFrame, model: TreeCrf, threshold: float = 0.5) -> DataFrame:
@@ -62,7 +72,8 @@ def extract_main_text(pages: DataFrame, model: TreeCrf, threshold: float = 0.5)
 
     Blocks keep their order and are parted by an empty line; inside one, references are decoded and
     white space is one space. Null or empty html, or a page without article, gives an empty text.
-    Broken markup is read as far as it goes. Repeated rows each get their text. Nothing is shuffled.
+    Broken markup is read as far as it goes. Repeated rows each get their text. Other columns stay,
+    but for a `text`, which is replaced. An empty table stays empty. Nothing is shuffled.
     """
     extract = partial(main_texts, model, threshold)
     return with_fields(pages, text_function(pages.sparkSession, extract, "text string")("html"))
@@ -71,42 +82,126 @@ def extract_main_text(pages: DataFrame, model: TreeCrf, threshold: float = 0.5)
 def main_texts(model: TreeCrf, threshold: float, htmls: list[str]) -> dict[str, list[str]]:
     pages = list(map(parse_page, htmls))
     marginals = model.marginals(Forest.of([Outline(page).tree() for page in pages]))
-    is_content = iter((marginals.nodes[:, CONTENT] >= threshold).tolist())
-    kept = ([node.text for node in page.nodes if next(is_content) and node.text] for page in pages)
-    return {"text": list(map(BLOCK_SEPARATOR.join, kept))}
+    verdicts = iter((marginals.nodes[:, CONTENT] >= threshold).tolist())
+    texts = []
+    for page in pages:
+        is_content = [next(verdicts) for _ in page.nodes]
+        blocks = (
+            _without(page.nodes[run], [page.nodes[n] for n in stretches if not is_content[n]])
+            for run, stretches in _runs(page).items()
+            if is_content[run]
+        )
+        texts.append(BLOCK_SEPARATOR.join(filter(None, blocks)))
+    return {"text": texts}
+
+
+def _runs(page: Page) -> dict[int, list[int]]:
+    """The runs of text in order, each with its named inline elements."""
+    runs: dict[int, list[int]] = {}
+    for number, node in enumerate(page.nodes):
+        if node.text:
+            runs[number] = []
+        elif node.stretch:
+            runs[node.parent].append(number)
+    return runs
+
+
+def _without(run: Node, inline: Sequence[Node]) -> str:
+    if not inline:
+        return run.text
+    pieces, done = [], 0
+    for node in inline:
+        pieces.append(run.written[done : node.stretch.start])
+        done = max(done, node.stretch.stop)
+    return " ".join(" ".join([*pieces, run.written[done:]]).split())
+
+
+def _composed_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
+        html, blocks = compose_page(seed)
+        page = parse_page(html)
+        yield pa.record_batch({"example": [_packed(page, _labels_from_text(page, set(blocks)))]})
 
 
-def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sampled_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         page = parse_page(row["html"] or "")
-        outline = Outline(page)
-        if row["truth"] is not None:
-            blocks = {" ".join(block.split()) for block in row["truth"].split(BLOCK_SEPARATOR)}
-            is_content = [bool(node.text) and node.text in blocks for node in page.nodes]
-        elif outline.is_declared:
-            is_content = [
-                in_body and not in_furniture and node.linked_characters < len(node.text)
-                for node, in_body, in_furniture in zip(
-                    page.nodes, outline.in_body, outline.in_furniture
-                )
-            ]
+        if row["truth"] is None:
+            labels, page = _labels_from_markup(page), _undeclared(page)
         else:
-            continue
-        views = Forest.of([outline.tree(), Outline(page, trust_markup=False).tree()])
-        yield pa.record_batch(
-            {
-                "lot": [row["lot"]],
-                "parents": [views.parents],
-                "depths": [views.depths],
-                "features": [views.features.ravel()],
-                "states": [np.tile(_node_states(page, outline, is_content), 2)],
-            }
-        )
-
-
-def _node_states(page: Page, outline: Outline, is_content: list[bool]) -> np.ndarray:
-    """An element that holds any content is content too, or frame if it lies around the body."""
-    for number in range(len(is_content) - 1, 0, -1):
-        is_content[page.nodes[number].parent] |= is_content[number]
-    is_around = [number in outline.around_body for number in range(len(is_content))]
-    return np.where(is_content, np.where(is_around, FRAME, CONTENT), BOILERPLATE)
+            blocks = {" ".join(block.split()) for block in row["truth"].split(BLOCK_SEPARATOR)}
+            labels = _labels_from_text(page, blocks)
+        if labels:
+            yield pa.record_batch({"example": [_packed(page, labels)]})
+
+
+def _labels_from_text(page: Page, blocks: Collection[str]) -> dict[int, bool]:
+    """A run is content if it is one of the blocks: as it is, or without some inline element."""
+    labels = {}
+    for run, stretches in _runs(page).items():
+        labels |= dict.fromkeys([run, *stretches], False)
+        for cut in ([], stretches, *([stretch] for stretch in stretches)):
+            if (text := _without(page.nodes[run], [page.nodes[n] for n in cut])) and text in blocks:
+                labels |= {number: number not in cut for number in (run, *stretches)}
+                break
+    return labels
+
+
+def _labels_from_markup(page: Page) -> dict[int, bool]:
+    """Labels for the runs outside the landmark of the headline, and for those that open it."""
+    nodes = page.nodes
+    article = headline = Outline(page).headline
+    while article > 0 and not is_landmark(nodes[article]):
+        article = nodes[article].parent
+    if article <= 0:
+        return {}
+    inside, labels, is_opening = {article}, {headline: True}, True
+    for number, node in enumerate(nodes):
+        if node.parent in inside:
+            inside.add(number)
+        if node.text and number not in inside:
+            labels[number] = False
+        elif node.text and number > headline:
+            element = nodes[node.parent]
+            is_opening &= node.tag not in HEADINGS
+            if is_opening and (element.parent, element.tag, element.names) == (article, "p", ""):
+                labels[number] = True
+    return labels
+
+
+def _undeclared(page: Page) -> Page:
+    def plain(node: Node) -> Node:
+        return replace(node, tag="div", names="") if is_landmark(node) else node
+
+    return Page(page.title, list(map(plain, page.nodes)))
+
+
+def _packed(page: Page, labels: dict[int, bool]) -> bytes:
+    """The labelled nodes and those above them, with their states and features.
+
+    An element that holds content is content too, or frame if one of its children holds all of it.
+    """
+    parents = [node.parent for node in page.nodes]
+    is_known = [number in labels for number in range(len(parents))]
+    held = [int(labels.get(n, False) and bool(node.text)) for n, node in enumerate(page.nodes)]
+    states = np.array([CONTENT if labels.get(n) else BOILERPLATE for n in range(len(parents))])
+    everything = sum(held)
+    for number in range(len(parents) - 1, 0, -1):
+        parent = parents[number]
+        is_known[parent] |= is_known[number]
+        held[parent] += held[number]
+        if held[number]:
+            is_whole = held[number] == everything and not page.nodes[number].text
+            states[parent] = FRAME if is_whole else CONTENT
+    tree = Outline(page).tree().pruned(np.array(is_known))
+    columns = tree.parents, tree.depths, tree.feature_counts, states[is_known], tree.features
+    return np.concatenate([[len(tree.parents)], *columns], dtype=np.int32).tobytes()
+
+
+def _loss_of(examples: list[bytes]) -> Objective:
+    trees, states = [], []
+    for numbers in (np.frombuffer(example, np.int32) for example in examples):
+        *columns, own_states, features = np.split(numbers[1:], numbers[0] * np.arange(1, 5))
+        trees.append(Forest(*columns, features))
+        states.append(own_states)
+    return crf_loss(Forest.of(trees), np.concatenate(states), len(STATES))

@@ -1,228 +1,257 @@
-"""What the extraction model sees of each node of a page, and what it believes before training."""
+"""What the extraction model sees of each node of a page.
+
+A trait is a few plain facts about a node: its tag, a word of its class, its share of links, the
+heading that it stands under. Traits are hashed, and what each is worth is learned. No tag or word
+is taken for furniture here.
+"""
 
 import math
 import re
-from functools import lru_cache
+import zlib
+from collections import Counter
+from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 
 from sshsift.llm.dom import HEADINGS, Node, Page
-from sshsift.llm.tree_crf import Forest, TreeCrf
-
-# A node is page furniture, part of the article, or one of the elements around the article.
-BOILERPLATE, CONTENT, FRAME = range(3)
-
-# Tags, and words in classes, ids and ARIA roles, by which authors mark the parts of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
-    gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo promotion recommended related replies reply search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-# Headings that announce readers' comments or other articles, perhaps with a count.
-_FURNITURE_HEADING = re.compile(
-    r"[\W\d]*((reader |user )?comments|responses|replies|(leave|add|post) a (comment|reply)"
-    r"|kommentare|commentaires|comentarios|(related|more) (articles|posts|stories))[\W\d]*",
-    re.IGNORECASE,
-)
-# Classes by which blogs name an article's topics, such as "tag-social". They mark no part.
-_TOPIC_CLASS = re.compile(r"(?<!\S)(tag|category)-\S*")
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_LANDMARK_TAGS = ("article", "main")
+from sshsift.llm.tree_crf import Forest
+
+FEATURE_COUNT = 1 << 15
+
 _LANDMARK_NAMES = frozenset({"main", "articleBody"})
-_CONTAINER_TAGS = frozenset("article body div form html main td".split())
+_LISTS = frozenset("blockquote dl ol table tr ul".split())
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _LEGAL_SIGNS = ("©", "All rights reserved")
-# A container counts this many times more for each sign that it is the article.
-_BOOST = 4
-
-# Each feature, with its prior log-odds of content and of frame against boilerplate.
-_ELEMENT_ODDS = {
-    "is element": (0, -6),
-    "lies around the body": (0, 10),
-    "is the body": (6, 0),
-    "is marked as furniture": (-4, 0),
-    "is marked as article": (0.5, 0),
-}
-_TEXT_ODDS = {
-    "is text": (-3, -12),
-    "log of length": (0.6, 0),
-    "share inside links": (-6, 0),
-    "ends a sentence": (0.5, 0),
-    "is paragraph": (1, 0),
-    "is heading": (1, 0),
-    "is the page's headline": (4, 0),
-    "has a copyright sign": (-1, 0),
-    "lies in furniture": (-12, 0),
-    "lies in the body": (3.5, 0),
-    "lies outside the body": (-2, 0),
-    "lies in a declared body": (2, 0),
-    "lies outside a declared body": (-4, 0),
-}
-_ELEMENT_FEATURES = len(_ELEMENT_ODDS)
-FEATURE_COUNT = _ELEMENT_FEATURES + len(_TEXT_ODDS)
-
-PRIOR = TreeCrf(
-    np.array([(0.0, *odds) for odds in (_ELEMENT_ODDS | _TEXT_ODDS).values()]),
-    # From a parent that is boilerplate, content or frame, to a child that is one of these.
-    np.array([[0.0, -12.0, -12.0], [-3.0, 0.0, -12.0], [0.0, -3.0, 0.0]]),
-)
+# A paragraph of so many characters can open an article.
+_LEAD_CHARACTERS = 80
+# A heading of up to so many words may be a label, such as "3 comments".
+_LABEL_WORDS = 4
+# A run of text knows so many of the tags and names above it.
+_INHERITED = 12
+
+Features = tuple[int, ...]
+
+
+def is_landmark(node: Node) -> bool:
+    """Whether HTML, ARIA or microdata define the element as an article or as the main part."""
+    declares = node.tag in ("article", "main") or not _LANDMARK_NAMES.isdisjoint(node.names.split())
+    return declares and not node.text and not node.stretch
 
 
 class Outline:
-    """The layout of a page: which nodes lie in marked furniture, and which in the article's body.
+    """The sizes of a page's subtrees, and the places by which its nodes are located.
 
-    The body is the container with the most prose, widened to the <article> or <main> around it, in
-    which case it is *declared*. If it has no headline, the last one before it counts as part of it.
-    An undeclared body goes on in the siblings of its class, as where adverts cut an article up.
-    Without `trust_markup`, all containers look like plain <div>s.
+    These are its headline, its *core*, which is the container with the most prose of its own, and
+    its *lead*, the container of the first full paragraph after the headline.
     """
 
-    def __init__(self, page: Page, trust_markup: bool = True) -> None:
-        self._page, self._trust_markup = page, trust_markup
-        nodes = page.nodes
+    def __init__(self, page: Page) -> None:
+        self._nodes = nodes = page.nodes
+        self._length = [len(node.text) for node in nodes]
         self._prose = [len(node.text) - node.linked_characters for node in nodes]
         self._blocks = [int(bool(node.text)) for node in nodes]
-        self._has_headline = [self._is_headline(node) for node in nodes]
-        # Per node, its first run of text; the root stands for none.
+        self._runs = [number for number, node in enumerate(nodes) if node.text]
+        self.headline = self._find_headline(page.title)
+        self._around_headline = self._path_to(self.headline)
+        # Per node, its first run of text, or else the root; and its children with several blocks.
         self._opening = [number if node.text else 0 for number, node in enumerate(nodes)]
+        self._parts = [0] * len(nodes)
         for number in range(len(nodes) - 1, 0, -1):
             parent = nodes[number].parent
             self._opening[parent] = self._opening[number] or self._opening[parent]
+            self._length[parent] += self._length[number]
             self._prose[parent] += self._prose[number]
             self._blocks[parent] += self._blocks[number]
-            self._has_headline[parent] |= self._has_headline[number]
-
-        self.in_furniture = [False] * len(nodes)
-        self._headlines: list[int] = []
-        self._body, self.is_declared = self._find_body()
-        self._parts = self._parts_of_body()
-        self.in_body = [number in self._parts for number in range(len(nodes))]
-        for number in range(min(self._parts) + 1, len(nodes)):
-            self.in_body[number] |= self.in_body[nodes[number].parent]
-        earlier = [headline for headline in self._headlines if headline < self._body]
-        if earlier and not self._has_headline[self._body]:
-            self.in_body[earlier[-1]] = True
-        self.around_body: set[int] = set()
-        ancestor = self._body
-        while (ancestor := nodes[ancestor].parent) >= 0:
-            self.around_body.add(ancestor)
+            self._parts[parent] += self._blocks[number] > 1
 
     def tree(self) -> Forest:
-        nodes = self._page.nodes
-        features = np.zeros((len(nodes), FEATURE_COUNT))
-        for number, node in enumerate(nodes):
-            if node.text:
-                features[number, _ELEMENT_FEATURES:] = self._text_features(number, node)
+        nodes, prose_by_tag = self._nodes, Counter()
+        for run in self._runs:
+            prose_by_tag[nodes[run].tag] += self._prose[run]
+        usual_tag = max(prose_by_tag, key=prose_by_tag.get, default="")
+        # Per element: what it hands down, and the tag and the last heading of its children so far.
+        inherited: list[Features] = [()] * len(nodes)
+        last_child, last_heading = [""] * len(nodes), [""] * len(nodes)
+        features = []
+        for number, (node, place) in enumerate(zip(nodes, self._places())):
+            parent = node.parent
+            if node.stretch:
+                features.append(_stretch_features(node, nodes[parent]))
+            elif node.text:
+                own = self._run_features(number, place, node.tag == usual_tag)
+                features.append(own + inherited[parent] + _label("text", last_heading[parent]))
             else:
-                starts_furniture = self.in_furniture[number] and not self.in_furniture[node.parent]
-                marks = number in self._parts, starts_furniture, self._is_named_article(node)
-                features[number, :_ELEMENT_FEATURES] = 1, number in self.around_body, *marks
+                opening = nodes[self._opening[number]]
+                is_headed = opening.tag in HEADINGS
+                if number in self._around_headline or (not self.headline and is_landmark(node)):
+                    role, heading = "wrapper", ""
+                else:
+                    role = "section" if is_headed and node.tag == "section" else "part"
+                    heading = opening.text if is_headed else last_heading[parent]
+                own, handed_down = _name_features(node.tag, node.names, role, is_headed, place[0])
+                own += self._element_features(number, place, last_child[parent])
+                features.append(own + _label("element", heading))
+                handed_down = inherited[parent] + handed_down + _label("text", heading)
+                inherited[number] = tuple(dict.fromkeys(handed_down))[-_INHERITED:]
+                last_child[parent] = node.tag
+                if is_headed and self._blocks[number] == 1:
+                    last_heading[parent] = heading
         parents, depths = np.array([(node.parent, node.depth) for node in nodes]).T
-        return Forest(parents, depths, features)
-
-    def _text_features(self, number: int, node: Node) -> tuple[float, ...]:
-        text, in_body = node.text, self.in_body[number]
-        return (
-            1,
-            math.log(len(text)),
-            node.linked_characters / len(text),
-            text.endswith(_SENTENCE_ENDS),
-            node.tag == "p",
-            node.tag in HEADINGS,
-            self._has_headline[number],
-            any(sign in text for sign in _LEGAL_SIGNS),
-            self.in_furniture[number],
-            in_body,
-            not in_body,
-            self.is_declared and in_body,
-            self.is_declared and not in_body,
+        counts = np.array(list(map(len, features)))
+        return Forest(parents, depths, counts, np.fromiter(chain.from_iterable(features), np.int32))
+
+    def _run_features(self, number: int, place: tuple, has_usual_tag: bool) -> Features:
+        node = self._nodes[number]
+        kind = "heading" if node.tag in HEADINGS else node.tag
+        kind = "headline" if number == self.headline else kind
+        shape = (
+            _magnitude(len(node.text)),
+            self._link_share(number),
+            node.text.endswith(_SENTENCE_ENDS),
+            has_usual_tag,
+            any(sign in node.text for sign in _LEGAL_SIGNS),
         )
+        return _shape_features("text", kind, shape) + _place_features("text", kind, place)
 
-    def _find_body(self) -> tuple[int, bool]:
-        """Walks down the page, noting what lies in furniture and weighing the containers."""
-        nodes = self._page.nodes
-        # Per node, the nearest such element at or above it; the root stands for none.
-        landmarks, containers = [0] * len(nodes), [0] * len(nodes)
-        prose_of, headed = {0: 0}, set()
-        for number, node in enumerate(nodes[1:], start=1):
-            landmark, container = landmarks[node.parent], containers[node.parent]
-            if self.in_furniture[node.parent] or self._is_furniture(number, landmark, container):
-                self.in_furniture[number] = True
-            elif node.text:
-                prose_of[container] += self._prose[number]
-                if self._has_headline[number]:
-                    self._headlines.append(number)
-                    headed.add(container)
-            else:
-                landmarks[number] = number if self._is_landmark(node) else landmark
-                holds_blocks = node.tag in _CONTAINER_TAGS and self._blocks[number] > 1
-                if landmarks[number] == number or holds_blocks or self._is_named_article(node):
-                    container, prose_of[number] = number, 0
-                containers[number] = container
-
-        # Beside an article that has the headline, any other <article> is a teaser or a comment.
-        is_titled = any(
-            nodes[landmarks[n]].tag == "article"
-            or (not landmarks[n] and self._is_named_article(nodes[n]))
-            for n in headed
+    def _element_features(self, number: int, place: tuple, sibling_tag: str) -> Features:
+        kind = "container" if self._blocks[number] > 1 else "block" * self._blocks[number]
+        shape = (
+            _magnitude(self._prose[number]),
+            self._link_share(number),
+            4 * self._prose[number] // (self._prose[0] + 1),
+            min(3, self._parts[number]),
+            sibling_tag,
         )
+        return _shape_features("element", kind, shape) + _place_features("element", kind, place)
+
+    def _link_share(self, number: int) -> int:
+        """In thirds, rounded up; 4 if there is hardly anything but links."""
+        share = 1 - self._prose[number] / self._length[number] if self._length[number] else 0
+        return 4 if share > 0.9 else math.ceil(3 * share)
+
+    def _find_headline(self, title: str) -> int:
+        """Of the <h1>s and the headings in the title, the one that leads the most prose; or 0."""
+        led, current = {}, 0
+        for run in self._runs:
+            node = self._nodes[run]
+            if node.tag == "h1" or (node.tag in HEADINGS and node.text in title):
+                current, led[run] = run, 0
+            elif current:
+                led[current] += self._prose[run]
+        return max(led, key=led.get, default=0)
+
+    def _places(self) -> list[tuple[str, ...]]:
+        """Per node, where it is from the landmarks, the core, the lead and the headline."""
+        nodes, own_prose = self._nodes, Counter()
+        containers = [0] * len(nodes)
+        for number, node in enumerate(nodes[1:], start=1):
+            is_container = self._blocks[number] > 1 and node.tag not in _LISTS
+            containers[number] = number if is_container else containers[node.parent]
+            if node.text:
+                own_prose[containers[number]] += self._prose[number]
+        core = max(own_prose, key=own_prose.get, default=0)
+        paragraphs = (run for run in self._runs if self._prose[run] >= _LEAD_CHARACTERS)
+        lead = next((containers[run] for run in paragraphs if run > self.headline), core)
+        bearings = map(cache(self._bearings), (core, lead, containers[self.headline]))
+        return list(zip(self._zones(), *bearings, map(self._side, range(len(nodes)))))
+
+    def _side(self, number: int) -> str:
+        if not self.headline:
+            return "anywhere"
+        if number in self._around_headline:
+            return "at"
+        return "before" if number < self.headline else "after"
+
+    def _zones(self) -> list[str]:
+        """Per node, the landmark that it is in, or else whether it is around or beside them."""
+        nodes = self._nodes
+        landmarks = [n for n, node in enumerate(nodes) if self._blocks[n] and is_landmark(node)]
+        is_titled = not self.headline or not self._around_headline.isdisjoint(landmarks)
+        zones = [f"beside {is_titled}" if landmarks else "none"] * len(nodes)
+        for number in landmarks:
+            while number >= 0 and zones[number] != "around":
+                zones[number], number = "around", nodes[number].parent
+        starts = set(landmarks)
+        for number, node in enumerate(nodes[1:], start=1):
+            outer = zones[node.parent] if zones[node.parent].startswith("in") else ""
+            if number in starts:
+                holds_headline = not self.headline or number in self._around_headline
+                kind = "titled" if holds_headline else f"other {is_titled}"
+                zones[number] = f"in {kind} {node.tag == 'article'}"
+            elif outer:
+                zones[number] = outer
+        return zones
+
+    def _bearings(self, anchor: int) -> list[str]:
+        """Per node, whether it is the anchor, in it, around it, or in one of its siblings."""
+        nodes, own = self._nodes, self._nodes[anchor]
+        bearings = ["apart"] * len(nodes)
+        for number in self._path_to(anchor):
+            bearings[number] = "around"
+        bearings[anchor] = "self"
+        for number in range(max(1, own.parent + 1), len(nodes)):
+            node = nodes[number]
+            if node.parent == own.parent and number != anchor:
+                bearings[number] = "twin" if node == own else "sibling"
+            elif number != anchor and bearings[node.parent] != "around":
+                bearings[number] = bearings[node.parent].replace("self", "inside")
+        return bearings
+
+    def _path_to(self, number: int) -> set[int]:
+        path = {number}
+        while (number := self._nodes[number].parent) >= 0:
+            path.add(number)
+        return path
+
+
+def _stretch_features(node: Node, run: Node) -> Features:
+    share = 2 * (node.stretch.stop - node.stretch.start) // len(run.text)
+    own, _ = _name_features(node.tag, node.names, "part", False, "inline")
+    return own + _hashed(("inline",), ("inline", min(2, share)))
+
+
+@lru_cache(maxsize=1 << 14)
+def _name_features(
+    tag: str, names: str, role: str, is_headed: bool, zone: str
+) -> tuple[Features, Features]:
+    """The features of an element's tag and names, for itself and for the text inside it.
+
+    A word can mean another thing on a wrapper of the headline, as in "has-sidebar", and on a headed
+    section, whose id often just names its topic.
+    """
+    words = set(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)))
+    named = [(role, word[:length]) for word in sorted(words) for length in (5, None)]
+    marks = [("tag", tag, role, is_headed), *dict.fromkeys(named)]
+    own = _hashed(("tag", tag), ("tag", tag, role, is_headed, zone), *marks)
+    return own, _hashed(*(("within", *mark) for mark in marks))
+
+
+@lru_cache(maxsize=1 << 10)
+def _label(subject: str, heading: str) -> Features:
+    words = re.findall(r"[^\W\d]+", heading.lower())
+    if not 0 < len(words) <= _LABEL_WORDS:
+        return ()
+    return _hashed((subject, "headed", *words), *((subject, "under", word) for word in words))
+
+
+@lru_cache(maxsize=1 << 14)
+def _shape_features(subject: str, kind: str, shape: tuple) -> Features:
+    alone = [(subject, *measure) for measure in enumerate(shape)]
+    joint = (subject, kind), (subject, kind, *shape[:2]), (subject, *shape[1:4])
+    return _hashed(*joint, *alone, *((kind, *trait) for trait in alone))
+
+
+@lru_cache(maxsize=1 << 14)
+def _place_features(subject: str, kind: str, place: tuple[str, ...]) -> Features:
+    zone, *bearings = place
+    in_zone = ((subject, zone, *bearing) for bearing in enumerate(bearings))
+    return _hashed((subject, zone), (subject, zone, kind), (subject, kind, *place), *in_zone)
+
+
+def _magnitude(characters: int) -> int:
+    return min(9, characters.bit_length())
+
 
-        def weight(container: int) -> tuple[bool, int]:
-            prose, landmark = prose_of[container], landmarks[container]
-            signs = (container in headed) + self._is_named_article(nodes[container])
-            is_other = nodes[landmark].tag == "article" and not self._has_headline[landmark]
-            return bool(prose and landmark) and not (is_titled and is_other), prose * _BOOST**signs
-
-        heaviest = max(prose_of, key=weight)
-        return landmarks[heaviest] or heaviest, bool(landmarks[heaviest])
-
-    def _parts_of_body(self) -> set[int]:
-        nodes, body = self._page.nodes, self._page.nodes[self._body]
-        if self.is_declared or not (self._trust_markup and body.names):
-            return {self._body}
-        # Rows of a grid share their class too, but the others among those hold little prose.
-        least = self._prose[self._body] / _BOOST
-        return {n for n, node in enumerate(nodes) if node == body and self._prose[n] >= least}
-
-    def _is_furniture(self, number: int, landmark: int, container: int) -> bool:
-        nodes = self._page.nodes
-        node, opening = nodes[number], nodes[self._opening[number]]
-        if node.text or not self._trust_markup or node.tag in ("body", "main"):
-            return False
-        has_headline, has_heading = self._has_headline[number], opening.tag in HEADINGS
-        is_announced = has_heading and _FURNITURE_HEADING.fullmatch(opening.text)
-        is_reply = node.tag == nodes[landmark].tag == "article" and self._has_headline[landmark]
-        if (is_announced or is_reply) and not has_headline:
-            return True
-        # An article's own header holds its headline, and that of a section holds its heading.
-        in_article = landmark or self._is_named_article(nodes[container])
-        is_own = (in_article and has_headline) or (landmark and has_heading)
-        exempt = {"header"} if is_own else set()
-        if node.tag in _FURNITURE_TAGS:
-            return node.tag not in exempt
-        if node.tag != "form" and _words(node.names) & _FURNITURE_WORDS <= exempt:
-            return False
-        # Whole pages are wrapped in a <form>, or in a class such as "has-sidebar".
-        holds_most = 2 * self._prose[number] > self._prose[0]
-        return not (has_headline and (holds_most or node.tag == "article"))
-
-    def _is_landmark(self, node: Node) -> bool:
-        declares = node.tag in _LANDMARK_TAGS or not _LANDMARK_NAMES.isdisjoint(node.names.split())
-        return self._trust_markup and declares
-
-    def _is_named_article(self, node: Node) -> bool:
-        return self._trust_markup and not _ARTICLE_WORDS.isdisjoint(_words(node.names))
-
-    def _is_headline(self, node: Node) -> bool:
-        if not node.text or node.tag not in HEADINGS:
-            return False
-        return node.tag == "h1" or node.text in self._page.title
-
-
-@lru_cache(maxsize=4096)
-def _words(names: str) -> frozenset[str]:
-    marks = _TOPIC_CLASS.sub("", names)
-    return frozenset(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", marks)))
+def _hashed(*traits: tuple) -> Features:
+    return tuple(zlib.crc32(ascii(trait).encode()) % FEATURE_COUNT for trait in traits)

@@ -6,8 +6,8 @@ from functools import cached_property
 
 import numpy as np
 
-from sshsift.llm.arrays import offsets_of, run_starts
-from sshsift.llm.fitting import minimize
+from sshsift.llm.arrays import offsets_of, owners_of, run_starts
+from sshsift.llm.fitting import Objective
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,8 @@ class Forest:
 
     parents: np.ndarray
     depths: np.ndarray
+    # The numbers of each node's features lie end to end. Every node has at least one.
+    feature_counts: np.ndarray
     features: np.ndarray
 
     @classmethod
@@ -24,15 +26,34 @@ class Forest:
         return cls(
             np.concatenate([tree.parents + first for tree, first in zip(trees, firsts)]),
             np.concatenate([tree.depths for tree in trees]),
+            np.concatenate([tree.feature_counts for tree in trees]),
             np.concatenate([tree.features for tree in trees]),
         )
 
+    def pruned(self, is_kept: np.ndarray) -> "Forest":
+        """Only some of the nodes, among which are all their parents."""
+        numbers = np.cumsum(is_kept) - 1
+        own = self.features[is_kept[owners_of(self.feature_counts)]]
+        counts = self.feature_counts[is_kept]
+        return Forest(numbers[self.parents[is_kept]], self.depths[is_kept], counts, own)
+
     @cached_property
     def levels(self) -> list[np.ndarray]:
         """The nodes at each depth, from the roots down. A level's messages are sent together."""
         order = np.argsort(self.depths, kind="stable")
         return np.split(order, run_starts(self.depths[order])[1:])
 
+    def per_node(self, weights: np.ndarray) -> np.ndarray:
+        """For each node, the sum of its features' rows."""
+        starts = offsets_of(self.feature_counts)[:-1]
+        picked = (own.take(self.features) for own in weights.T)
+        return np.column_stack([np.add.reduceat(own, starts) for own in picked])
+
+    def per_feature(self, amounts: np.ndarray, feature_count: int) -> np.ndarray:
+        """For each feature, the sum of its nodes' rows."""
+        spread = (np.repeat(own, self.feature_counts) for own in amounts.T)
+        return np.column_stack([np.bincount(self.features, own, feature_count) for own in spread])
+
 
 @dataclass(frozen=True)
 class Marginals:
@@ -50,43 +71,48 @@ class TreeCrf:
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
+    @classmethod
+    def at(cls, point: np.ndarray, states: int) -> "TreeCrf":
+        """The model whose node weights and edge weights, in that order, are the point."""
+        return cls(*np.split(point.reshape(-1, states), [-states]))
+
     def marginals(self, forest: Forest) -> Marginals:
         roots, *lower_levels = forest.levels
-        # Upward: `below` gathers the evidence of a node's subtree, for each state of the node.
-        below = forest.features @ self.node_weights
-        to_parent = np.zeros_like(below)
-        for level in reversed(lower_levels):
-            to_parent[level] = np.logaddexp.reduce(self.edge_weights + below[level, None], axis=2)
-            np.add.at(below, forest.parents[level], to_parent[level])
+        potentials = np.exp(self.edge_weights)
+        # Upward: `below` gathers the log-evidence of a node's subtree, for each state of the node.
+        below = forest.per_node(self.node_weights)
+        evidence, to_parent, log_partition = np.zeros_like(below), np.zeros_like(below), 0.0
+        for level in reversed(forest.levels):
+            peaks = below[level].max(axis=1, keepdims=True)
+            evidence[level] = np.exp(below[level] - peaks)
+            log_partition += peaks.sum()
+            if level is not roots:
+                to_parent[level] = evidence[level] @ potentials.T
+                np.add.at(below, forest.parents[level], np.log(to_parent[level]))
 
         # Downward: a parent passes on its belief, less what the child itself told it.
-        log_partitions = np.logaddexp.reduce(below[roots], axis=1, keepdims=True)
-        beliefs, edges = np.zeros_like(below), np.zeros_like(self.edge_weights)
-        beliefs[roots] = below[roots] - log_partitions
+        totals = evidence[roots].sum(axis=1, keepdims=True)
+        beliefs, edges = np.zeros_like(below), np.zeros_like(potentials)
+        beliefs[roots] = evidence[roots] / totals
         for level in lower_levels:
-            from_parent = beliefs[forest.parents[level]] - to_parent[level]
-            joint = from_parent[:, :, None] + self.edge_weights + below[level, None]
-            beliefs[level] = np.logaddexp.reduce(joint, axis=1)
-            edges += np.exp(joint).sum(axis=0)
-        return Marginals(np.exp(beliefs), edges, float(log_partitions.sum()))
-
-    def fitted(self, forest: Forest, states: np.ndarray, l2: float, iterations: int) -> "TreeCrf":
-        """The likeliest model given the nodes' true states, under a Gaussian prior around this."""
-        truth = np.eye(len(self.edge_weights))[states]
-        children = np.flatnonzero(forest.depths)
-        true_edges = truth[forest.parents[children]].T @ truth[children]
-        observed = np.vstack([forest.features.T @ truth, true_edges]).ravel()
-        prior = np.vstack([self.node_weights, self.edge_weights]).ravel()
-
-        def model_at(point: np.ndarray) -> TreeCrf:
-            rows = point.reshape(-1, len(self.edge_weights))
-            return TreeCrf(*np.split(rows, [len(self.node_weights)]))
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            marginals = model_at(point).marginals(forest)
-            expected = np.vstack([forest.features.T @ marginals.nodes, marginals.edges]).ravel()
-            drift = point - prior
-            value = marginals.log_partition - observed @ point + l2 / 2 * drift @ drift
-            return value, expected - observed + l2 * drift
-
-        return model_at(minimize(objective, prior, iterations))
+            from_parent = beliefs[forest.parents[level]] / to_parent[level]
+            beliefs[level] = from_parent @ potentials * evidence[level]
+            edges += from_parent.T @ evidence[level] * potentials
+        return Marginals(beliefs, edges, float(log_partition + np.log(totals).sum()))
+
+
+def crf_loss(forest: Forest, truth: np.ndarray, states: int) -> Objective:
+    """The negative log-likelihood of the nodes' true states."""
+    true_nodes, children = np.eye(states)[truth], np.flatnonzero(forest.depths)
+    true_edges = true_nodes[forest.parents[children]].T @ true_nodes[children]
+    seen = np.repeat(truth, forest.feature_counts) + states * forest.features
+    seen, times_seen = np.unique(seen, return_counts=True)
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = TreeCrf.at(point, states)
+        marginals = model.marginals(forest)
+        score = point[seen] @ times_seen + (model.edge_weights * true_edges).sum()
+        by_feature = forest.per_feature(marginals.nodes - true_nodes, len(model.node_weights))
+        return marginals.log_partition - score, np.append(by_feature, marginals.edges - true_edges)
+
+    return loss

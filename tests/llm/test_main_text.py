@@ -11,10 +11,11 @@ from hypothesis import given, settings, strategies
 
 from sshsift.llm.jobs import page_texts, read_corpus_table
 from sshsift.llm.main_text import extract_main_text, main_texts, train_extractor
-from sshsift.llm.page_features import PRIOR
-from sshsift.llm.tree_crf import Forest, TreeCrf
+from sshsift.llm.page_composer import compose_page
+from sshsift.llm.tree_crf import Forest, TreeCrf, crf_loss
 from tests.builders import values
 from tests.llm.corpus import frame, prose
+from tests.llm.unseen_layouts import ARTICLE, TITLE, UNSEEN_LAYOUTS
 
 BLOCKS = ["A headline", f"{prose(1)}.", "Yes.", f"{prose(2, 30)}.", "first item", "second item"]
 HEADLINE = f"<h1>{BLOCKS[0]}</h1>"
@@ -23,6 +24,7 @@ STORY = HEADLINE + PARAGRAPHS
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 3)}</a></li>' for n in range(6))
 CHATTER = "".join(f"<div><b>{prose(n, 2)}</b><p>{prose(n, 90)}.</p></div>" for n in range(10, 30))
 BLURB = f"<p>{prose(4, 40)}.</p>"
+OPENING, ENDING = f"{HEADLINE}<p>{BLOCKS[1]}</p>", "".join(f"<p>{text}</p>" for text in BLOCKS[3:])
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{BLURB}</header><nav><ul>{LINKS}</ul></nav><main>
         <article>{STORY}<footer>{BLURB}</footer></article><section id="comments">{CHATTER}
@@ -48,23 +50,38 @@ LAYOUTS = {
     "section header": f"""<article>{HEADLINE}<p>{BLOCKS[1]}<section><header><h2>{BLOCKS[2]}</h2>
         </header><p>{"<p>".join(BLOCKS[3:])}</section></article>""",
     "topics": f'<article class="post tag-social"><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</article>',
+    "discussion section": f"""<nav>{LINKS}</nav><article>{OPENING}<section id="discussion">
+        <h2>{BLOCKS[2]}</h2>{ENDING}</section></article>""",
+    "side effects section": f"""<article>{OPENING}<section id="side-effects"><h2>{BLOCKS[2]}</h2>
+        {ENDING}</section></article><footer>{BLURB}</footer>""",
+    "plain siblings": f"""<div><ul>{LINKS}</ul></div><div>{OPENING}</div>
+        <div><p>{BLOCKS[2]}</p>{ENDING}</div>""",
+    "bare comments": f"<article>{STORY}<h2>Comments</h2>{BLURB}<p>{prose(9, 12)}!</p></article>",
+    "inline advert": f"""<article>{HEADLINE}<p>{BLOCKS[1]} <span class="ad">{prose(5, 6)}!</span>
+        <p><span class="first">{BLOCKS[2]}</span></p>
+        <span class="ad">{prose(6, 5)}</span>{ENDING}""",
 }
 
 
-@pytest.fixture(scope="module", params=["prior", "trained"])
-def extract(request, session, sample):
+@pytest.fixture(scope="module")
+def general_model(session):
+    return train_extractor(frame(session, "pages", []))
+
+
+@pytest.fixture(scope="module", params=["general", "with the sample"])
+def extract(request, session, sample, general_model):
     pages = read_corpus_table(session, sample, "pages")
-    model = PRIOR if request.param == "prior" else train_extractor(pages)
+    model = general_model if request.param == "general" else train_extractor(pages)
     return lambda page: main_texts(model, 0.5, [page])["text"][0]
 
 
 def test_message_passing_equals_summing_over_all_labellings():
     chance = np.random.default_rng(0)
     parents, depths = np.array([-1, 0, 0, 1, 1, 3]), np.array([0, 1, 1, 2, 2, 3])
-    tree = Forest(parents, depths, chance.normal(size=(6, 4)))
-    model = TreeCrf(chance.normal(size=(4, 3)), chance.normal(size=(3, 3)))
+    features, point = chance.integers(0, 9, size=(6, 4)), chance.normal(size=(9 + 3) * 3)
+    tree, model = Forest(parents, depths, np.full(6, 4), features.ravel()), TreeCrf.at(point, 3)
     labellings = np.array(list(product(range(3), repeat=6)))
-    scores = (tree.features @ model.node_weights)[range(6), labellings].sum(axis=1)
+    scores = model.node_weights[features].sum(axis=1)[range(6), labellings].sum(axis=1)
     scores += model.edge_weights[labellings[:, parents[1:]], labellings[:, 1:]].sum(axis=1)
     expected = np.tensordot(np.exp(scores) / np.exp(scores).sum(), np.eye(3)[labellings], axes=1)
 
@@ -73,9 +90,42 @@ def test_message_passing_equals_summing_over_all_labellings():
     assert marginals.log_partition == pytest.approx(2 * np.log(np.exp(scores).sum()))
     assert marginals.edges.sum(axis=0) == pytest.approx(2 * expected[1:].sum(axis=0))
 
+    loss = crf_loss(tree, labellings[500], 3)
+    value, gradient = loss(point)
+    assert value == pytest.approx(np.log(np.exp(scores).sum()) - scores[500])
+    slopes = [(loss(point + 1e-6 * step)[0] - value) / 1e-6 for step in np.eye(len(point))]
+    assert gradient == pytest.approx(slopes, abs=1e-4)
+
+
+def test_accuracy_on_layouts_that_shaped_no_feature(extract):
+    title = f"<title>{TITLE}</title>"
+    texts = {name: extract(title + page) for name, page in UNSEEN_LAYOUTS.items()}
+    found = [block for text in texts.values() for block in text.split("\n\n")]
+    right = sum(len(block) for block in found if block in ARTICLE)
+    precision, recall = right / len("".join(found)), right / len("".join(ARTICLE) * len(texts))
+    missed = [name for name, text in texts.items() if text != "\n\n".join(ARTICLE)]
+    assert min(precision, recall) >= 0.95 and len(missed) <= 2
+
+
+def test_the_potentials_between_parents_and_children_decide_many_pages(general_model):
+    def exact_share(model: TreeCrf) -> float:
+        texts = main_texts(model, 0.5, list(pages))["text"]
+        return np.mean([set(text.split("\n\n")) == set(own) for text, own in zip(texts, blocks)])
+
+    pages, blocks = zip(*map(compose_page, range(100_000, 100_200)))
+    unlinked = TreeCrf(general_model.node_weights, np.zeros((3, 3)))
+    assert exact_share(general_model) > 0.8 > 0.5 > exact_share(unlinked)
+
+
+def test_gradients_summed_on_the_executors_give_the_same_model(spark):
+    small = {"pages": frame(spark, "pages", []), "composed_pages": 20, "iterations": 2}
+    local, spread = train_extractor(**small), train_extractor(**small, local_bytes=0)
+    assert local.edge_weights.any()
+    np.testing.assert_allclose(spread.node_weights, local.node_weights, atol=1e-9)
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts_that_the_model_has_never_seen(extract, layout):
+def test_layouts_that_are_not_among_the_training_pages(extract, layout):
     assert extract(f"<html><body>{LAYOUTS[layout]}</body></html>") == "\n\n".join(BLOCKS)
 
 
@@ -91,15 +141,15 @@ def test_text_is_decoded_once_and_its_spacing_tidied(extract):
     strategies.lists(
         strategies.sampled_from(
             [*"<p> </p> <li> <div <a href> </div> <![x <!-- <svg> <td> <title> &# é \0".split(" ")]
-            + ["9" * 5000]
+            + ["9" * 5000, "<span class=a>", "</span>", "<b hidden>"]
         )
     )
 )
-def test_no_markup_is_too_broken(pieces):
-    assert len(main_texts(PRIOR, 0.5, ["".join(pieces)])["text"]) == 1
+def test_no_markup_is_too_broken(general_model, pieces):
+    assert len(main_texts(general_model, 0.5, ["".join(pieces)])["text"]) == 1
 
 
-def test_labels_teach_what_the_prior_gets_wrong(spark):
+def test_labels_teach_what_the_general_model_gets_wrong(spark, general_model):
     def page(n: int) -> tuple[str, str]:
         items = [prose(10 * n + k, 4) for k in range(4)]
         listing = "".join(f'<li><a href="/">{item}</a>' for item in items)
@@ -107,18 +157,18 @@ def test_labels_teach_what_the_prior_gets_wrong(spark):
 
     labelled = frame(spark, "html string, truth string", [*map(page, range(60)), (None, None)])
     held_out, expected = page(99)
-    assert main_texts(PRIOR, 0.5, [held_out])["text"] != [expected]
+    assert main_texts(general_model, 0.5, [held_out])["text"] != [expected]
     assert main_texts(train_extractor(labelled, "truth"), 0.5, [held_out])["text"] == [expected]
 
 
-def test_null_empty_huge_deep_and_repeated_pages(spark):
+def test_null_empty_huge_deep_and_repeated_pages(spark, general_model):
     lines = [f"line {n}." for n in range(30_000)]
     huge, deep = "<article><p>" + "<p>".join(lines), "<div>" * 5000 + f"<main>{BLURB}"
     htmls = [None, "", f"<nav>{LINKS}</nav>", huge, deep]
     pages = frame(
         spark, "pages", [*((n, None, page) for n, page in enumerate(htmls)), (4, "", deep)]
     )
-    texts = [text for _, text in values(extract_main_text(pages, PRIOR), "page_id", "text")]
+    texts = [text for _, text in values(extract_main_text(pages, general_model), "page_id", "text")]
     assert texts == ["", "", "", "\n\n".join(lines), *[f"{prose(4, 40)}."] * 2]
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sshsift.llm.decontamination import drop_contaminated
+from sshsift.llm.fingerprints import with_fingerprint
 from sshsift.llm.jobs import DEFAULT_TOKENIZER
 from sshsift.llm.language_id import identify_languages, train_language_filters
 from sshsift.llm.line_dedup import drop_repeated_lines
@@ -45,7 +46,10 @@ OPERATORS = {
     "languages": lambda docs: identify_languages(docs, train_language_filters(docs)),
     "repeated lines": drop_repeated_lines,
     "near duplicates": drop_near_duplicates,
-    "main text": lambda docs: extract_main_text(as_pages(docs), train_extractor(as_pages(docs))),
+    "main text": lambda docs: extract_main_text(
+        as_pages(docs), train_extractor(as_pages(docs), composed_pages=40)
+    ),
+    "fingerprints": with_fingerprint,
     "mixing": lambda docs: plan_mix(docs, [1]).texts(docs),
     "quality": lambda docs: grade_documents(docs, train_quality_model(docs, labels(docs), 1)),
     "leaks": lambda docs: drop_contaminated(docs, first_as_item(docs)),
