@@ -14,7 +14,7 @@ from sshsift.llm.language_id import identify_languages, train_language_filters
 from sshsift.llm.line_dedup import drop_repeated_lines
 from sshsift.llm.main_text import extract_main_text, train_extractor
 from sshsift.llm.mixing import plan_mix
-from sshsift.llm.neighbours import build_index
+from sshsift.llm.neighbours import search_all_lengths
 from sshsift.llm.prefix_trie import build_prefix_trie
 from sshsift.llm.quality import grade_documents, train_quality_model
 from sshsift.llm.simhash import near_duplicate_groups
@@ -46,6 +46,8 @@ def token_counts(
 ) -> DataFrame:
     """The tokens in each document, by default under the vocabulary in the folder $TOKENIZER_DIR."""
     if tokenizer is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"name a tokenizer, or a $TOKENIZER_DIR with {DEFAULT_TOKENIZER}")
         path = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         tokenizer = UnigramTokenizer.from_file(path, scores_are_ranks=True)
     docs = on_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
@@ -75,7 +77,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is a multiple of 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return build_index(embeddings).tuned().search(embeddings.where(F.col("vec_id") % 100 == 0))
+    return search_all_lengths(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,10 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document gives away benchmark items, how many, and the one it overlaps most."""
+    """Whether each document gives away benchmark items, how many, and the one it overlaps most.
+
+    That goes by question overlap, then by the other measures, and on a tie to the greatest item id.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     items = as_questions_and_answers(read_corpus_table(spark, data_dir, "benchmark"))
     measures = ["question_overlap", "answer_overlap", "longest_quote", "bm25_share"]

@@ -4,16 +4,17 @@ Points that are close see the world alike: their nearest pivots come in nearly t
 vector is posted under its nearest pivots with their ranks. A query walks the lists of its own
 pivots, ranks the vectors by Spearman's footrule, and measures only the best of them exactly.
 
-The vectors are lined up by their nearest pivot and cut into shards of equal size, so a crowd around
-one pivot fills many shards. Queries go, in blocks, to the shards of their own nearest pivots.
-Neither side is ever broadcast.
+The pivots grow with the root of the table, and are lined up by their own permutation prefixes, so
+that near ones follow each other. The vectors are lined up by their nearest pivot and cut into
+shards of equal size; a crowd around one pivot fills many. Queries go, in blocks, to the shards of
+the first pivots in their permutation. Neither side is ever broadcast.
 """
 
 import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import floor_div
-from sshsift.llm.arrays import offsets_of, spans
+from sshsift.llm.arrays import offsets_of, slices_within, spans
 from sshsift.llm.fitting import bounded_sample
 from sshsift.llm.workers import ship_library
 from sshsift.operators.joins import skew_join
 from sshsift.sources.scratch import materialize
 
-_ENCODED_AT_ONCE = 1024
-_FOUND = "query_id long, vec_id long, score double, depth double, reach long"
+_PIVOTS_PER_ROOT = 4
+# The pivots go to every task, so together they hold at most this many numbers.
+_PIVOT_VALUES = 1 << 23
+_VALUES_AT_ONCE = 1 << 20
+_FOUND = "query_id long, vec_id long, score double, depth double, home int"
 
 
 @dataclass(frozen=True)
@@ -40,20 +44,24 @@ class Pivots:
     prefix: int
 
     def encode(self, vectors: DataFrame) -> DataFrame:
-        """Adds `pivots`, nearest first, to the (vec_id, vector) rows of the right length."""
+        """Adds `pivots`, nearest first, to (vec_id, vector) rows."""
         ship_library(vectors.sparkSession)
-        fitting = vectors.where(F.size("vector") == self.points.shape[1])
-        return fitting.mapInArrow(self._encoded, f"{vectors.schema.toDDL()}, pivots array<short>")
+        return vectors.mapInArrow(self._encoded, f"{vectors.schema.toDDL()}, pivots array<int>")
 
-    def _encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nearest(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The vectors' permutation prefixes, a few rows at a time."""
         squared_lengths = np.square(self.points).sum(axis=1)
+        step = max(1, _VALUES_AT_ONCE // len(self.points))
+        for start in range(0, len(vectors), step):
+            farness = squared_lengths - 2 * (vectors[start : start + step] @ self.points.T)
+            yield _least_in_order(farness, self.prefix).astype(np.int32)
+
+    def _encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ENCODED_AT_ONCE):
-                rows = batch.slice(start, _ENCODED_AT_ONCE)
-                farness = squared_lengths - 2 * _matrix(rows["vector"]) @ self.points.T
-                nearest = np.argsort(farness, axis=1)[:, : self.prefix].astype(np.int16)
+            for nearest in self.nearest(_matrix(batch["vector"])):
+                rows, batch = batch[: len(nearest)], batch[len(nearest) :]
                 lists = pa.FixedSizeListArray.from_arrays(nearest.ravel(), self.prefix)
-                yield rows.append_column("pivots", lists.cast(pa.list_(pa.int16())))
+                yield rows.append_column("pivots", lists.cast(pa.list_(pa.int32())))
 
 
 class InvertedFiles:
@@ -63,16 +71,18 @@ class InvertedFiles:
         self._count, self._prefix = permutations.shape
         postings = np.argsort(permutations, axis=None, kind="stable")
         self._rows, self._ranks = np.divmod(postings, self._prefix)
-        self._lengths = np.bincount(permutations.ravel(), minlength=pivot_count)
-        self._starts = offsets_of(self._lengths)
+        self.lengths = np.bincount(permutations.ravel(), minlength=pivot_count)
+        self._starts = offsets_of(self.lengths)
 
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each row's sum of rank differences, where a pivot beyond a prefix ranks just after it."""
-        lengths = self._lengths[permutation]
-        postings = spans(self._starts[permutation], lengths)
-        worse_rank = np.maximum(self._ranks[postings], np.repeat(np.arange(self._prefix), lengths))
-        agreement = np.bincount(self._rows[postings], self._prefix - worse_rank, self._count)
-        return self._prefix * (self._prefix + 1) - 2 * agreement
+    def footrules(self, permutations: np.ndarray) -> np.ndarray:
+        """Per query and row, the sum of rank differences; a pivot past a prefix ranks after it."""
+        lengths = self.lengths[permutations.ravel()]
+        postings = spans(self._starts[permutations.ravel()], lengths)
+        queries, ranks = (np.repeat(own, lengths) for own in np.indices(permutations.shape))
+        cells, shared = queries * self._count + self._rows[postings], self._ranks[postings]
+        gains = self._prefix - np.maximum(ranks, shared)
+        agreement = np.bincount(cells, gains, len(permutations) * self._count)
+        return self._prefix * (self._prefix + 1) - 2 * agreement.reshape(-1, self._count)
 
 
 @dataclass(frozen=True)
@@ -96,10 +106,13 @@ class PermutationIndex:
 
         The score is the Euclidean distance in double precision, and ties go to the smaller id. A
         query never finds its own id; if there are fewer than k other rows, it finds them all.
-        Queries that could not be indexed themselves have no result.
+        Queries that `build_index` would leave out have no result, and one of another length raises.
         """
-        encoded = materialize(self.pivots.encode(_usable(queries)), "queries")
-        return self._nearest(encoded, k).select("query_id", "rank", "vec_id", "score")
+        vectors = materialize(_usable(queries.where(F.lit(self.offsets[-1] > 0))), "query-vectors")
+        if _lengths(vectors).keys() - {self.pivots.points.shape[1]}:
+            raise ValueError("the queries have another length than the indexed vectors")
+        visits = materialize(self.visits(vectors), "visits")
+        return self._nearest(visits, k).select("query_id", "rank", "vec_id", "score")
 
     def tuned(self, k: int = 10, recall: float = 0.97, trials: int = 200) -> "PermutationIndex":
         """The index with as few `probes` and as small a `rerank_share` as that recall allows.
@@ -107,18 +120,24 @@ class PermutationIndex:
         It is measured against brute force, with at most `trials` indexed vectors as queries.
         """
         ids = bounded_sample(self.rows.select(F.lit("trial").alias("use"), "vec_id"), trials)
-        sample = materialize(self.rows.join(F.broadcast(ids), "vec_id", "left_semi"), "trials")
-        truth = replace(self, probes=None, rerank_share=1.0)._nearest(sample, k)
-        # Each of the two limits may lose half of the neighbours that can be spared.
-        limits = (F.percentile(name, (1 + recall) / 2) for name in ("depth", "reach"))
-        ((depth, reach),) = truth.agg(*limits).collect()
-        if depth is None:
+        sample = self.rows.join(F.broadcast(ids), "vec_id", "left_semi").drop("pivots")
+        sample, exact = materialize(sample, "trials"), replace(self, probes=None, rerank_share=1.0)
+        truth = exact._nearest(exact.visits(sample), k).collect()
+        if not truth:
             return self
-        probes = math.ceil(reach) if reach <= self.pivots.prefix else None
-        return replace(self, probes=probes, rerank_share=depth)
+        reaches, whole = [], replace(self.pivots, prefix=len(self.pivots.points))
+        for vec_id, vector in sample.collect():
+            (permutation,) = next(whole.nearest(np.array([vector])))
+            homes = [row.home for row in truth if row.query_id == vec_id]
+            reaches += (1 + np.argsort(permutation)[homes]).tolist()
+        # Each of the two limits may lose half of the neighbours that can be spared.
+        needs = [reaches, [row.depth for row in truth]]
+        reach, depth = np.quantile(needs, (1 + recall) / 2, axis=1).tolist()
+        return replace(self, probes=math.ceil(reach), rerank_share=depth)
 
-    def visits(self, queries: DataFrame) -> DataFrame:
-        """Each encoded query once for every `shard` that it has to search."""
+    def visits(self, vectors: DataFrame) -> DataFrame:
+        """Each (vec_id, vector) with its `pivots`, once for every `shard` that it has to search."""
+        reaching = replace(self.pivots, prefix=max(self.pivots.prefix, self.probes or 0))
         if self.probes is None:
             shards = F.sequence(F.lit(0), self._shard_at(F.lit(max(0, self.offsets[-1] - 1))))
         else:
@@ -127,7 +146,9 @@ class PermutationIndex:
                 lambda pivot: F.sequence(*map(self._shard_at, self._places_of(pivot))),
             )
             shards = F.array_distinct(F.flatten(stretches))
-        return queries.withColumn("shard", F.explode(shards))
+        prefix = F.slice("pivots", 1, self.pivots.prefix).alias("pivots")
+        encoded = reaching.encode(vectors.select("vec_id", "vector"))
+        return encoded.select("vec_id", "vector", prefix, F.explode(shards).alias("shard"))
 
     def _places_of(self, pivot: Column) -> tuple[Column, Column]:
         """The first and the last place, in the line of all rows, of those nearest to a pivot."""
@@ -138,10 +159,9 @@ class PermutationIndex:
         rows = max(1, self.offsets[-1])
         return floor_div(place, math.ceil(rows / math.ceil(rows / self.shard_rows)))
 
-    def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
+    def _nearest(self, visits: DataFrame, k: int) -> DataFrame:
         first, last = self._places_of(F.col("pivots")[0])
         homes = self.rows.withColumn("shard", self._shard_at(first + _one_of(last - first + 1)))
-        visits = self.visits(queries)
         block_count = floor_div(F.count("*"), self.shard_rows) + 1
         blocks = materialize(visits.groupBy("shard").agg(block_count.alias("block")), "blocks")
         every_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
@@ -149,7 +169,7 @@ class PermutationIndex:
         asking = skew_join(visits, blocks, ["shard"]).withColumn("block", _one_of(F.col("block")))
         search = partial(_search_shard, len(self.pivots.points), k, self.rerank_share)
         # The work lies in the search and not in the bytes, so Spark must not merge the partitions.
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         indexed, asking = (
             side.repartition(partitions, "shard", "block").groupBy("shard", "block")
             for side in (indexed, asking)
@@ -160,21 +180,29 @@ class PermutationIndex:
 
 
 def build_index(
-    embeddings: DataFrame, pivot_count: int = 1024, prefix: int = 64, shard_values: int = 1 << 20
+    embeddings: DataFrame,
+    pivot_count: int | None = None,
+    prefix: int = 64,
+    shard_values: int = 1 << 19,
 ) -> PermutationIndex:
-    """Indexes all (vec_id, embedding) rows, with a sample of at most `pivot_count` as pivots.
+    """Indexes all (vec_id, embedding) rows, which must be of one length; see `search_all_lengths`.
 
-    Left out are rows without id, vectors that are null, empty or zero or hold a null or non-finite
-    value, and vectors of another length than the commonest. Of several vectors with one id, the
-    least is taken. A shard, and a block of queries, holds about `shard_values` numbers.
+    The pivots are a sample of at most `pivot_count` rows: by default four times the root of their
+    number, within 64 MB. Left out are rows without id, and vectors that are null, empty or zero or
+    hold a null or non-finite value. Of several vectors with one id, the least is taken. Other
+    columns are ignored, and an empty table gives an index that finds nothing. A shard, and a block
+    of queries, holds about `shard_values` numbers.
     """
     vectors = materialize(_usable(embeddings), "vectors")
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimension = commonest.length if commonest else 1
-    ids = bounded_sample(vectors.where(F.size("vector") == dimension).select("vec_id"), pivot_count)
-    sample = vectors.join(F.broadcast(ids), "vec_id").collect()
-    points = np.unique(np.array([row.vector for row in sample]).reshape(-1, dimension), axis=0)
+    lengths = _lengths(vectors) or {1: 0}
+    if len(lengths) > 1:
+        raise ValueError(f"the vectors have {len(lengths)} different lengths")
+    ((dimension, count),) = lengths.items()
+    suitable = max(1, min(_PIVOTS_PER_ROOT * math.isqrt(count), _PIVOT_VALUES // dimension))
+    ids = bounded_sample(vectors.select("vec_id"), pivot_count or suitable)
+    sample = vectors.join(F.broadcast(ids), "vec_id").toArrow()["vector"]
+    points = np.asarray(pc.list_flatten(sample), np.float64).reshape(-1, dimension)
+    points = _lined_up(np.unique(points, axis=0))
     pivots = Pivots(points, min(prefix, len(points)))
     rows = materialize(pivots.encode(vectors), "permutation-index")
     crowds = dict(rows.groupBy(F.col("pivots")[0]).count().collect())
@@ -182,6 +210,18 @@ def build_index(
     return PermutationIndex(pivots, rows, offsets, max(1, shard_values // (dimension + prefix)))
 
 
+def search_all_lengths(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Builds, tunes and searches an index for each length of vector that a query has.
+
+    Vectors of different lengths have no distance, so a query finds only those of its own.
+    """
+    results = []
+    for length in _lengths(_usable(queries)) or [0]:
+        fits = F.size("embedding") == length
+        results.append(build_index(embeddings.where(fits)).tuned(k).search(queries.where(fits), k))
+    return reduce(DataFrame.union, results)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("embedding", lambda value: value != 0)
@@ -192,6 +232,19 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _lengths(vectors: DataFrame) -> dict[int, int]:
+    return dict(vectors.groupBy(F.size("vector")).count().collect())
+
+
+def _lined_up(points: np.ndarray) -> np.ndarray:
+    """The points in the order of their permutation prefixes over a few of themselves."""
+    if not len(points):
+        return points
+    few = points[:: math.isqrt(len(points))]
+    prefixes = np.vstack([*Pivots(few, min(4, len(few))).nearest(points)])
+    return points[np.lexsort(prefixes.T[::-1])]
+
+
 def _one_of(count: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("place"), "vec_id"), count)
 
@@ -201,33 +254,40 @@ def _search_shard(
 ) -> pa.Table:
     """Each query's k nearest in one shard, and what it takes to find each of them.
 
-    `depth` is the share of the shard that is better by footrule, and `reach` the probes needed.
+    `depth` is the share of the shard that comes before it by footrule, and `home` its first pivot.
     """
-    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.int64, float, float, np.int64))]
+    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.int64, float, float, np.int32))]
     if len(shard) and len(queries):
-        ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"]).astype(np.float64)
-        permutations = _matrix(shard["pivots"])
-        files = InvertedFiles(permutations, pivot_count)
-        last = min(len(ids) - 1, max(k, math.ceil(rerank_share * len(ids))))
-        asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"]), _matrix(queries["pivots"])
-        for query_id, vector, permutation in zip(*asked):
-            footrule = files.footrule(permutation)
-            ranking = np.sort(footrule)
-            rows = np.flatnonzero((footrule <= ranking[last]) & (ids != query_id))
-            distances = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
-            best = _least(distances, ids[rows], k)
-            rows = rows[best]
-            depths = np.searchsorted(ranking, footrule[rows]) / len(ids)
-            reach = 1 + np.cumprod(permutation != permutations[rows, :1], axis=1).sum(axis=1)
-            found.append((np.full(len(rows), query_id), ids[rows], distances[best], depths, reach))
+        ids, vectors, permutations = _arrays(shard.sort_by("vec_id"))
+        query_ids, query_vectors, query_permutations = _arrays(queries)
+        files, tie_break = InvertedFiles(permutations, pivot_count), np.arange(len(ids)) / len(ids)
+        measured = min(len(ids), 1 + max(k, math.ceil(rerank_share * len(ids))))
+        postings = files.lengths[query_permutations].sum(axis=1)
+        work = postings + len(ids) + measured * vectors.shape[1]
+        for part in slices_within(work, _VALUES_AT_ONCE):
+            rows = _least_in_order(files.footrules(query_permutations[part]) + tie_break, measured)
+            distances = np.sqrt(np.square(vectors[rows] - query_vectors[part, None]).sum(axis=2))
+            # One more than k, since a query may meet itself.
+            limits = np.partition(distances, min(k, measured - 1))[:, min(k, measured - 1), None]
+            asker, place = np.nonzero((distances <= limits) & (ids[rows] != query_ids[part, None]))
+            order = np.lexsort((rows[asker, place], distances[asker, place], asker))
+            best = order[np.arange(len(asker)) - np.searchsorted(asker, asker) < k]
+            asker, place = asker[best], place[best]
+            row, score, depth = rows[asker, place], distances[asker, place], place / len(ids)
+            found.append((query_ids[part][asker], ids[row], score, depth, permutations[row, 0]))
     columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["query_id", "vec_id", "score", "depth", "reach"])
+    return pa.table(columns, names=["query_id", "vec_id", "score", "depth", "home"])
+
+
+def _least_in_order(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's least values, ascending, without sorting the rest."""
+    least = np.argpartition(values, count - 1)[:, :count]
+    return np.take_along_axis(least, np.argsort(np.take_along_axis(values, least, 1)), 1)
 
 
-def _least(distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    limit = np.partition(distances, k)[k] if len(distances) > k else np.inf
-    close = np.flatnonzero(distances <= limit)
-    return close[np.lexsort((ids[close], distances[close]))[:k]]
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors = _matrix(rows["vector"]).astype(np.float64)
+    return rows["vec_id"].to_numpy(), vectors, _matrix(rows["pivots"])
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sshsift.llm.jobs import nearest_neighbours
-from sshsift.llm.neighbours import InvertedFiles, build_index
+from sshsift.llm.neighbours import InvertedFiles, build_index, search_all_lengths
 from tests.builders import values
 from tests.llm.corpus import frame
 
@@ -29,8 +29,8 @@ def test_the_inverted_files_give_the_footrule_distance():
     permutations = np.argsort(np.random.default_rng(0).random((50, 20)), axis=1)[:, :6]
     ranks = np.full((50, 20), 6)
     np.put_along_axis(ranks, permutations, np.arange(6)[None], axis=1)
-    footrule = InvertedFiles(permutations, 20).footrule(permutations[3])
-    assert footrule.tolist() == np.abs(ranks - ranks[3]).sum(axis=1).tolist()
+    footrules = InvertedFiles(permutations, 20).footrules(permutations[:4])
+    assert footrules.tolist() == np.abs(ranks - ranks[:4, None]).sum(axis=2).tolist()
 
 
 def test_recall_on_the_sample(spark, data_root):
@@ -66,16 +66,40 @@ def test_queries_among_clustered_vectors_visit_few_shards(spark):
     assert recall(values(index.search(embeddings.where("vec_id % 50 = 0"))), vectors, 50) >= 0.9
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_the_rows_that_a_query_meets_grow_far_slower_than_a_clustered_table(spark):
+    def shards_per_query(count: int) -> float:
+        chance = np.random.default_rng(3)
+        centres = 10 * chance.normal(size=(count // 101, 16))
+        points = centres[np.arange(count) % len(centres)] + chance.normal(size=(count, 16))
+        points = points.astype(np.float32)
+        embeddings = frame(spark, "embeddings", enumerate(points.tolist()))
+        index = build_index(embeddings, prefix=16, shard_values=32 * 100).tuned()
+        found = values(index.search(embeddings.where("vec_id % 100 = 0")), "query_id", "vec_id")
+        truth = {
+            (query, other)
+            for query in range(0, count, 100)
+            for other in np.argsort(np.square(points - points[query]).sum(axis=1))[1:11]
+        }
+        assert len(truth.intersection(found)) >= 0.9 * len(truth)
+        return index.visits(index.rows).count() / count
+
+    small, large = shards_per_query(2_500), shards_per_query(40_000)
+    assert large < 4 * small
+
+
+def test_odd_vectors_take_no_part_lengths_stay_apart_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 1]), (0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [7, 7]), (4, [1, 1])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 1, 1]]
     embeddings = frame(spark, "embeddings", [*usable, *enumerate(odd, start=10), (None, [1, 1])])
-    found = build_index(embeddings).tuned().search(embeddings.where("vec_id = 0 OR vec_id >= 10"))
-    assert values(found) == [(0, 1, 4, 0.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0)]
+    embeddings = embeddings.union(frame(spark, "embeddings", [(5, [1, 1, 3])]))
+    found = search_all_lengths(embeddings, embeddings.where("vec_id = 0 OR vec_id >= 10"))
+    assert values(found) == [(0, 1, 4, 0.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0), (16, 1, 5, 2.0)]
+    with pytest.raises(ValueError, match="2 different lengths"):
+        build_index(embeddings)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_too_few_rows_and_clashing_columns_give_an_empty_result(spark, rows):
     embeddings = frame(spark, "vec_id long, embedding array<double>, vector int, rank int", rows)
-    found = build_index(embeddings).tuned().search(embeddings)
+    found = search_all_lengths(embeddings, embeddings)
     assert (found.columns, found.count()) == (["query_id", "rank", "vec_id", "score"], 0)
