@@ -25,6 +25,7 @@ from sshsift.operators.ordered import running_sum, with_running_in_chunks
 from sshsift.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
+AUTOMATIC_BLOCK_WORDS = 2048
 
 _PLENTY_OF_BLOCKS = 1 << 18
 _WORD = f"[^{ASCII_SPACE}]+"
@@ -39,17 +40,22 @@ Weights = Mapping[str | None, float] | Sequence[float]
 class MixSettings:
     """The mix holds `volume` times the words of the corpus, and none more than `max_epochs` times.
 
-    In a small corpus, blocks are shorter than `block_words`, so that the average source still gets
-    `min_blocks_per_source` and whole blocks come close to every target.
+    Blocks have exactly `block_words`. None asks for a size that suits the corpus: up to
+    AUTOMATIC_BLOCK_WORDS, but so that the average source gets `min_blocks_per_source` and whole
+    blocks come close to every target.
     """
 
     volume: float = 1.0
     max_epochs: int = 3
-    block_words: int = 2048
+    block_words: int | None = None
     min_blocks_per_source: int = 512
     blocks_per_shard: int = 4096
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.block_words is not None and self.block_words < 1:
+            raise ValueError("block_words must be at least 1")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -106,7 +112,8 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     source comes within about one block of its target.
 
     Words lie between ASCII white space; a null or empty text has none and is never taken. Repeated
-    rows count each time. Only the totals of at most MAX_SOURCES sources leave the executors.
+    rows count each time. Other columns are ignored, and an empty table gives an empty mix. Only the
+    totals of at most MAX_SOURCES sources leave the executors.
     """
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
@@ -143,7 +150,8 @@ class _Apportionment:
             limits,
         )
         wanted_blocks = min(settings.min_blocks_per_source * max(1, len(totals)), _PLENTY_OF_BLOCKS)
-        self.block_words = max(1, min(settings.block_words, sum(self._targets) // wanted_blocks))
+        suitable = max(1, min(AUTOMATIC_BLOCK_WORDS, sum(self._targets) // wanted_blocks))
+        self.block_words = settings.block_words or suitable
         self._caps = [-(-limit // self.block_words) for limit in limits]
         # A source at its limit claims its last, short block in full, so a tiny one is not left out.
         self._claims = [

@@ -12,7 +12,7 @@ from sshsift.llm.mixing import MixSettings, plan_mix
 from tests.builders import records, session_settings, values
 from tests.llm.corpus import frame
 
-SMALL_BLOCKS = MixSettings(block_words=10, min_blocks_per_source=1, blocks_per_shard=40)
+SMALL_BLOCKS = MixSettings(block_words=10, blocks_per_shard=40)
 
 
 def numbered_words(spark):
@@ -67,6 +67,14 @@ def test_each_shard_and_block_has_its_size_and_words_repeat_evenly(spark):
     assert values(mix.usage(), "doc_id", "taken") == [(n, taken[n]) for n in range(160)]
 
 
+def test_a_given_block_size_is_obeyed_however_small_the_corpus(spark):
+    docs = numbered_words(spark)
+    mix = plan_mix(docs, [1], MixSettings(block_words=500))
+    blocks = mix.spans.groupBy("source", "block").agg(F.sum("n_words").alias("words"))
+    assert values(blocks, "words") == [(500,)] * 8
+    assert (mix.block_words, plan_mix(docs, [1]).block_words) == (500, 2)
+
+
 def test_the_seed_alone_decides_which_blocks_are_taken(spark):
     docs, weights = numbered_words(spark), {"b": 1, "c": 1}
     first = values(plan_mix(docs, weights, SMALL_BLOCKS).usage())
