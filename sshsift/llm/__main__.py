@@ -5,7 +5,9 @@ import inspect
 from collections.abc import Sequence
 
 from sshsift.llm import jobs
+from sshsift.llm.token_counts import UnigramTokenizer
 from sshsift.session import get_session
+from sshsift.sources.filesystem import rooted
 from sshsift.sources.scratch import scratch_scope
 
 _JOBS = (
@@ -34,11 +36,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__, help=summary, description=purpose)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         command.add_argument("output", help="a new folder for the result")
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, tokenizer=None)
+        if job is jobs.token_counts:
+            command.add_argument("--tokenizer", metavar="FILE", help="a SentencePiece model")
+            command.add_argument("--bpe", action="store_true", help="its scores are merge ranks")
     options = parser.parse_args(argv)
+    extras = {}
+    if options.tokenizer:
+        extras["tokenizer"] = UnigramTokenizer.from_file(options.tokenizer, options.bpe)
     spark = get_session()
     with scratch_scope(spark):
-        options.job(spark, options.data_dir).write.parquet(options.output)
+        options.job(spark, options.data_dir, **extras).write.parquet(rooted(spark, options.output))
 
 
 if __name__ == "__main__":

@@ -19,7 +19,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
 
     Every row is returned, if need be with an empty text. A null or empty text is one empty line and
     stays as it is. Rows with one id count as one document, and so do those whose id is null, which
-    is the least. Only line hashes and positions are shuffled until the texts are put together.
+    is the least. Other columns stay, but for those named like the two counts, which are replaced.
+    An empty table stays empty. Only hashes and positions are shuffled until the texts are rebuilt.
     """
     dropped, lines = unused_name(docs, "dropped"), unused_name(docs, "lines")
     marked = attach(docs, _repeated_positions(docs, min_documents, min_length), dropped)

@@ -157,7 +157,8 @@ def count_tokens(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
 
     A null or empty text has 0. Of two paths with one score, the one with the longer last piece
     wins. An unknown character counts as its UTF-8 bytes if the model has byte pieces; otherwise a
-    run of them is one token. Repeated rows are each counted.
+    run of them is one token. Repeated rows are each counted. Other columns stay, but for one of
+    that name, which is replaced. An empty table stays empty.
     """
     counts = text_function(docs.sparkSession, tokenizer.count, "n_tokens long")
     return with_fields(docs, counts("text"))

@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -18,8 +20,29 @@ def cleaned(docs) -> list[tuple]:
     return values(drop_repeated_lines(docs), "doc_id", "text", "n_lines", "n_dropped")
 
 
+def brute_force(texts: dict[int, str | None]) -> list[tuple]:
+    lines = {doc_id: (text or "").split("\n") for doc_id, text in texts.items()}
+    holders = defaultdict(set)
+
+    def key_of(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    def stays(line: str, doc_id: int) -> bool:
+        key = key_of(line)
+        return len(key) < 20 or len(holders[key]) < 3 or doc_id == max(holders[key])
+
+    for doc_id, own in lines.items():
+        for line in own:
+            holders[key_of(line)].add(doc_id)
+    kept = {doc_id: [line for line in own if stays(line, doc_id)] for doc_id, own in lines.items()}
+    return [
+        (n, len(lines[n]), len(lines[n]) - len(own), sha256("\n".join(own).encode()).hexdigest())
+        for n, own in sorted(kept.items())
+    ]
+
+
 @pytest.mark.parametrize("table", ["sample", "awkward"])
-def test_the_job_matches_its_sql(spark, sample, tmp_path, table):
+def test_the_job_matches_its_sql_and_a_plain_version(spark, sample, tmp_path, table):
     folder = sample if table == "sample" else str(tmp_path)
     if table == "awkward":
         chance = random.Random(3)
@@ -34,7 +57,10 @@ def test_the_job_matches_its_sql(spark, sample, tmp_path, table):
         connection.register("documents", read_corpus_table(spark, folder, "documents").toArrow())
         expected = connection.sql(REPEATED_LINE_REMOVAL_SQL).to_arrow_table()
     assert any(expected["n_dropped"].to_pylist())
-    assert_same_rows(repeated_line_removal(spark, folder).toArrow(), expected)
+    found = repeated_line_removal(spark, folder)
+    assert_same_rows(found.toArrow(), expected)
+    texts = values(read_corpus_table(spark, folder, "documents"), "doc_id", "text")
+    assert values(found) == brute_force(dict(texts))
 
 
 def test_the_command_line_writes_the_result(spark, tmp_path):
