@@ -4,6 +4,9 @@
 
 TABLES holds `documents.parquet` and `benchmark.parquet`. Every stage takes all that the one before
 it kept, as a written table, so a lost executor never costs more than part of one stage.
+
+No stage judges quality or toxicity: junk and insults in a known language reach the mix. Apply
+`sshsift.llm.quality` and `sshsift.llm.toxicity` first where that matters.
 """
 
 import argparse
@@ -18,6 +21,7 @@ from sshsift.llm.line_dedup import drop_repeated_lines
 from sshsift.llm.mixing import plan_mix
 from sshsift.llm.simhash import drop_near_duplicates
 from sshsift.session import get_session
+from sshsift.sources.filesystem import rooted
 from sshsift.sources.scratch import materialize, scratch_scope
 
 # All stages but the last return these columns, and pass no others on.
@@ -31,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and letterless texts go. A document's own `lang` may be null or wrong, and repeated
     rows fare alike. If no document names its language there is nothing to judge by, and all stay.
+    Columns beyond DOCUMENT_COLUMNS are dropped, and an empty table stays empty.
     """
     filters = train_language_filters(docs)
     if filters.languages:
@@ -39,18 +44,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes boilerplate lines out of the texts and measures `n_chars` anew. Every row stays."""
+    """Takes boilerplate lines out of the texts and measures `n_chars` anew. Every row stays.
+
+    Null and empty texts stay as they are, and rows with one id count as one document. Columns
+    beyond DOCUMENT_COLUMNS are dropped, and an empty table stays empty.
+    """
     cleaned = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row, with the least id, of each group. Null and empty texts form one group."""
+    """Keeps one row, with the least id, of each group. Null and empty texts form one group.
+
+    Of repeated rows one stays. Columns beyond DOCUMENT_COLUMNS are dropped, and an empty table
+    stays empty.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that give away a benchmark item. Null and empty texts stay."""
+    """Drops the documents that give away a benchmark item. Null and empty texts stay.
+
+    Rows with one id go together. Columns beyond DOCUMENT_COLUMNS are dropped, and an empty table
+    stays empty.
+    """
     items = as_questions_and_answers(read_corpus_table(spark, sf_dir, "benchmark"))
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), items)
 
@@ -58,7 +75,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: a row for each stretch of text that is taken, with its shard and block.
 
-    A document occurs as often as it is taken. Null and empty texts never are.
+    A document occurs as often as it is taken. Null and empty texts never are, and repeated rows
+    count each time. Of the input's columns only doc_id and source stay. No rows give an empty mix.
     """
     return plan_mix(docs, SOURCE_WEIGHTS).texts(docs)
 
@@ -87,7 +105,7 @@ def main() -> None:
     options = parser.parse_args()
     spark = get_session()
     with scratch_scope(spark):
-        run(spark, options.tables).write.parquet(options.output)
+        run(spark, options.tables).write.parquet(rooted(spark, options.output))
 
 
 if __name__ == "__main__":
