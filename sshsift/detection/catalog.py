@@ -110,10 +110,12 @@ def relevant_events(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return events if SUCCESS_AFTER_FAILURES in rules else events.where(is_failure())
 
 
-def peak_thresholds(rules: Sequence[Rule], settings: DetectionSettings) -> dict[Trailing, int]:
+def peak_thresholds(
+    rules: Sequence[Rule], settings: DetectionSettings, weight: str | None = None
+) -> dict[Trailing, int]:
     """How rules that look for an address's worst window score one, and the score that alerts."""
     return {
-        Trailing(rule.window(settings), rule.counts_distinct): rule.threshold(settings)
+        Trailing(rule.window(settings), rule.counts_distinct, weight): rule.threshold(settings)
         for rule in rules
     }
 
@@ -127,6 +129,11 @@ def per_rule(value: Callable[[Rule], Column], rules: Sequence[Rule] = RULES) ->
     return F.coalesce(*(F.when(is_rule(rule), value(rule)) for rule in rules))
 
 
+def alert_key(rules: Sequence[Rule] = RULES) -> Column:
+    """The name of the alert that the row's rule would raise on the row's event."""
+    return per_rule(lambda rule: F.concat_ws(" ", "rule_id", *rule.subject), rules)
+
+
 def alert_counts() -> list[Column]:
     """The aggregates brute_force_alerts, spray_alerts and success_alerts."""
     names = ("brute_force_alerts", "spray_alerts", "success_alerts")

@@ -28,16 +28,21 @@ def match(
     rules: Sequence[Rule],
     scope: Sequence[str],
     hot: HotGroups,
+    weight: str | None = None,
 ) -> DataFrame:
-    """The matched events, each with rule_id, last_seen, success and first_failure."""
-    needed = dict.fromkeys([*scope, *IDENTITY, *EVENT_ORDER, "status"])
+    """The matched events, each with rule_id, last_seen, success and first_failure.
+
+    `weight` names a column that says how many events a row stands for.
+    """
+    needed = dict.fromkeys(filter(None, [*scope, *IDENTITY, *EVENT_ORDER, "status", weight]))
     narrow = materialize(events.select(*needed), "hot-events")
     peak_rules = [rule for rule in rules if rule is not SUCCESS_AFTER_FAILURES]
     found = []
     if peak_rules:
-        found.append(_worst_windows(narrow.where(is_failure()), settings, peak_rules, scope, hot))
+        failures = narrow.where(is_failure())
+        found.append(_worst_windows(failures, settings, peak_rules, scope, hot, weight))
     if SUCCESS_AFTER_FAILURES in rules:
-        found.append(_first_suspect_successes(narrow, settings, scope))
+        found.append(_first_suspect_successes(narrow, settings, scope, weight))
     windows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
     return _members(events, materialize(windows, "hot-windows"), settings, rules, scope)
 
@@ -48,11 +53,12 @@ def _worst_windows(
     rules: Sequence[Rule],
     scope: Sequence[str],
     hot: HotGroups,
+    weight: str | None,
 ) -> DataFrame:
     address = [*scope, "source_ip"]
     firsts = failures.groupBy(*address).agg(F.min(F.struct(*POSITION)).alias("first_failure"))
     return (
-        peak_windows(failures, address, peak_thresholds(rules, settings), hot)
+        peak_windows(failures, address, peak_thresholds(rules, settings, weight), hot)
         .join(firsts, address)
         .select(
             *address,
@@ -65,13 +71,13 @@ def _worst_windows(
 
 
 def _first_suspect_successes(
-    events: DataFrame, settings: DetectionSettings, scope: Sequence[str]
+    events: DataFrame, settings: DetectionSettings, scope: Sequence[str], weight: str | None
 ) -> DataFrame:
     rule = SUCCESS_AFTER_FAILURES
     identity, threshold = [*scope, *rule.subject], rule.threshold(settings)
-    candidates = with_both_outcomes(events, identity, threshold)
+    candidates = with_both_outcomes(events, identity, 1 if weight else threshold)
     return (
-        successes_with_recent_failures(candidates, identity, rule.window(settings))
+        successes_with_recent_failures(candidates, identity, rule.window(settings), weight=weight)
         .where(F.col("recent_failures") >= threshold)
         .groupBy(*identity)
         .agg(

@@ -53,14 +53,22 @@ def failure_timeline(events: DataFrame, columns: Sequence[str], width: Column |
 
 
 def successes_with_recent_failures(
-    events: DataFrame, keys: Sequence[str], width: Column | int, hot: HotGroups | None = None
+    events: DataFrame,
+    keys: Sequence[str],
+    width: Column | int,
+    hot: HotGroups | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Each success's keys, position and time, with the number of its key's `recent_failures`."""
+    """Each success's keys, position and time, with the number of its key's `recent_failures`.
+
+    `weight` names a column that says how many failures a row stands for.
+    """
+    step = F.col("step") * F.col(weight) if weight else F.col("step")
     levels = with_running(
-        failure_timeline(events, keys, width),
+        failure_timeline(events, [*keys, weight] if weight else keys, width),
         keys,
         TIMELINE_ORDER,
-        {"recent_failures": running_sum(F.col("step"))},
+        {"recent_failures": running_sum(step)},
         hot,
     )
     return (

@@ -18,8 +18,8 @@ from sshsift.detection.catalog import (
     RULES,
     SUCCESS_AFTER_FAILURES,
     Rule,
+    alert_key,
     common_subject,
-    per_rule,
     relevant_events,
 )
 from sshsift.functions.events import is_success
@@ -50,7 +50,7 @@ def find_matches(
     """
     events = relevant_events(events, rules)
     hot = find_hot_groups(events, [*scope, *common_subject(rules)])
-    key = per_rule(lambda rule: F.concat_ws(" ", "rule_id", *rule.subject), rules)
+    key = alert_key(rules)
     columns = [key.alias("alert_key"), "rule_id", "last_seen", "success", "first_failure"]
     columns += events.columns
 

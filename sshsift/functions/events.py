@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sshsift.functions.log_syntax import WORD
+
 
 def is_failure() -> Column:
     return F.col("status") == "failure"
@@ -15,3 +17,9 @@ def is_success() -> Column:
 def sole_element(array: Column | str) -> Column:
     """The array's element if it has exactly one, else null."""
     return F.when(F.size(array) == 1, F.get(array, 0))
+
+
+def key_fingerprint() -> Column:
+    """The fingerprint that ends the line of a login by public key; null for any other event."""
+    fingerprint = F.regexp_substr("raw", F.lit(rf"(?<= )SHA256:{WORD}\z"))
+    return F.when(F.col("auth_method") == "publickey", fingerprint)

@@ -9,6 +9,7 @@ from sshsift.functions.events import is_success
 from sshsift.hunting import logins
 from sshsift.investigation.movement import reachable_logins
 from sshsift.schemas import POSITION
+from sshsift.triage.containment import latest_verdicts
 
 # What the other analytics add is measured against this one, the critical rule.
 BASELINE = "success_after_failures"
@@ -39,11 +40,8 @@ def compare_with_reviews(
     flags = (rows.select(*POSITION, F.lit(name).alias("flag")) for name, rows in flagged.items())
     per_login = reduce(DataFrame.union, flags).groupBy(*POSITION)
     per_login = per_login.agg(*(F.bool_or(F.col("flag") == name).alias(name) for name in flagged))
-    verdicts = (
-        login_reviews.groupBy(*POSITION)
-        .agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict"))
-        .join(events.where(is_success()), list(POSITION), "left_semi")
-    )
+    successes = events.where(is_success())
+    verdicts = latest_verdicts(login_reviews).join(successes, list(POSITION), "left_semi")
     judged = per_login.withColumn(UNION, F.lit(True)).join(verdicts, list(POSITION), "full")
     is_takeover = F.col("verdict") == "takeover"
     results = [

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.detection.matching import suspect_logins
-from sshsift.functions.events import is_success
-from sshsift.functions.log_syntax import COMMAND_MARK, SESSION_MESSAGE, SESSION_PREFIX, WORD
+from sshsift.functions.events import is_success, key_fingerprint
+from sshsift.functions.log_syntax import COMMAND_MARK, SESSION_MESSAGE, SESSION_PREFIX
 from sshsift.functions.times import HOUR, micros
 from sshsift.ingest.logins import parse_events
 from sshsift.ingest.records import syslog_records, with_event_time
@@ -94,15 +94,14 @@ def commands_after_suspicious_logins(
 def key_inventory(events: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per public key in use; `exposed` if one of its accounts has a critical alert."""
     key_logins = events.where(is_success() & (F.col("auth_method") == "publickey"))
-    fingerprint = F.regexp_extract("raw", rf" (SHA256:{WORD})\z", 1)
     alerted = (
         suspect_logins(events, settings)
         .select("username", F.lit(True).alias("alerted"))
         .distinct()
     )
     per_identity = (
-        compute_once(key_logins, {"fingerprint": fingerprint})
-        .where(F.col("fingerprint") != "")
+        compute_once(key_logins, {"fingerprint": key_fingerprint()})
+        .where(F.isnotnull("fingerprint"))
         .groupBy("fingerprint", *IDENTITY)
         .agg(
             F.count("*").alias("logins"),

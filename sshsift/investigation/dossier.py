@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES, is_rule
-from sshsift.detection.matching import find_matches, hits_of
+from sshsift.detection.catalog import PASSWORD_SPRAY, SUCCESS_AFTER_FAILURES, is_rule
+from sshsift.detection.matching import ALERT, find_matches
+from sshsift.functions.events import is_success
 from sshsift.ingest.logins import parse_events
-from sshsift.investigation.timeline import AFTER_SESSION, case_timelines
+from sshsift.investigation.timeline import case_timelines
 from sshsift.operators.joins import skew_join
 from sshsift.operators.networks import with_network
 from sshsift.operators.ordered import with_row_number
@@ -21,6 +22,7 @@ from sshsift.triage.listings import covered_events, with_active_listings
 
 # The counts in a case's summary, with the kinds of timeline entries that each covers.
 _COUNTED_KINDS = {
+    "failures": ["failure"],
     "sessions": ["session_opened"],
     "privileged_commands": ["sudo", "su"],
     "new_accounts": ["new_user"],
@@ -28,6 +30,21 @@ _COUNTED_KINDS = {
     "new_keys": ["new_key"],
     "new_jobs_and_services": ["cron_change", "new_service"],
 }
+# What the result repeats about a case beside each of its entries.
+_CASE_FIELDS = (
+    *IDENTITY,
+    "login_time",
+    "timeline_end",
+    "close_logged",
+    "net_zone",
+    *ACCOUNT_FIELDS,
+    "criticality",
+    "source_listed",
+    "approved_test",
+    "related_alerts",
+)
+# The cases that share a source or a target get their related alerts in lots of about this many.
+_CASES_PER_LOT = 64
 
 
 @dataclass(frozen=True)
@@ -40,41 +57,46 @@ class FleetRecords:
 
 
 def write_dossiers(
-    lines: DataFrame,
+    auth_lines: DataFrame,
+    admin_lines: DataFrame,
     fleet: FleetRecords,
     output: str,
     settings: DetectionSettings = DEFAULT_SETTINGS,
     assumed_year: int | None = None,
-    after_session: int = AFTER_SESSION,
+    after_session: int = 0,
 ) -> DataFrame:
-    """Writes `<output>/cases` and `<output>/timeline`, and returns a row per case and entry.
+    """Writes the case files, and returns a row per case and entry of its timeline.
 
+    A case file is the rows of one `alert_key` in three tables under `output`: the alert and its
+    owners in `cases`, the numbered entries in `timeline`, and the alerts it names in `related`.
     `timeline.case_timelines` says what a timeline holds and how far `after_session` extends it.
     """
-    events = materialize(parse_events(lines, assumed_year), "events")
+    events = materialize(parse_events(auth_lines, assumed_year), "events")
     matches = materialize(find_matches(events, settings), "matches")
-    hits = materialize(hits_of(matches), "hits")
-    is_critical = is_rule(SUCCESS_AFTER_FAILURES)
-    logins = hits.where(is_critical).select(
-        "alert_key", *IDENTITY, "success.*", (F.col("event_count") - 1).alias("failures")
-    )
-
-    entries = case_timelines(lines, matches.where(is_critical), assumed_year, after_session)
-    entries = materialize(entries, "timeline-entries")
+    critical = matches.where(is_rule(SUCCESS_AFTER_FAILURES))
+    lines = auth_lines.unionByName(admin_lines)
+    timelines = case_timelines(lines, critical, assumed_year, after_session)
+    entries = materialize(timelines.entries, "timeline-entries")
     numbered = with_row_number(entries, ["alert_key"], EVENT_ORDER, "entry_number")
     timeline = write_table(numbered, f"{output}/timeline")
+    related = write_table(_related_alerts(matches), f"{output}/related")
+
     kind = F.col("kind")
     counts = entries.groupBy("alert_key").agg(
         *(F.count_if(kind.isin(kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
         F.count("*").alias("timeline_entries"),
     )
+    relatives = related.groupBy("alert_key").agg(F.count("*").alias("related_alerts"))
+    logins = critical.where(is_success()).select("alert_key", *IDENTITY, *EVENT_ORDER)
     cases = (
-        _with_ownership(logins, fleet)
-        .join(_related_alerts(logins, hits), "alert_key")
+        _with_ownership(materialize(logins, "suspect-logins"), fleet)
+        .join(timelines.spans.select("alert_key", "timeline_end", "close_logged"), "alert_key")
         .join(counts, "alert_key")
-        .withColumnRenamed("event_time", "login_time")
+        .join(relatives, "alert_key", "left")
+        .fillna({"related_alerts": 0})
     )
-    return skew_join(write_table(cases, f"{output}/cases"), timeline, ["alert_key"])
+    cases = write_table(cases, f"{output}/cases").select("alert_key", *_CASE_FIELDS)
+    return skew_join(timeline.drop("entry_number"), cases, ["alert_key"])
 
 
 def _with_ownership(logins: DataFrame, fleet: FleetRecords) -> DataFrame:
@@ -97,8 +119,7 @@ def _with_ownership(logins: DataFrame, fleet: FleetRecords) -> DataFrame:
         .select(
             "alert_key",
             *IDENTITY,
-            "event_time",
-            "failures",
+            F.col("event_time").alias("login_time"),
             "host_role",
             "criticality",
             "internet_facing",
@@ -108,24 +129,35 @@ def _with_ownership(logins: DataFrame, fleet: FleetRecords) -> DataFrame:
             "country",
             "source_host",
             F.coalesce("active_listings", F.lit(0)).alias("reputation_listings"),
+            F.coalesce(F.col("active_listings") > 0, F.lit(False)).alias("source_listed"),
             F.col("ticket_id").alias("test_ticket_id"),
+            F.isnotnull("ticket_id").alias("approved_test"),
         )
     )
 
 
-def _related_alerts(logins: DataFrame, hits: DataFrame) -> DataFrame:
-    """The address's own guessing alerts, and how many other alerts share something with a case."""
-    others = F.count("*") - 1
-    guessing = F.collect_list(F.when(~is_rule(SUCCESS_AFTER_FAILURES), F.col("alert_key")))
-    per_key = {
-        "source_ip": [
-            F.sort_array(guessing).alias("guessing_alerts"),
-            others.alias("other_alerts_of_source"),
-        ],
-        "username": [others.alias("other_cases_of_account")],
-        "hostname": [others.alias("other_cases_on_host")],
-    }
-    related = logins.select("alert_key", *IDENTITY)
-    for key, aggregates in per_key.items():
-        related = skew_join(related, hits.groupBy(key).agg(*aggregates), [key])
-    return related.drop(*IDENTITY)
+def _related_alerts(matches: DataFrame) -> DataFrame:
+    """(alert_key, related_alert): each case's other alerts from its source or on its target.
+
+    An alert is on a case's target if it has only that account, and that host among its hosts.
+    """
+    is_sole = (F.min("username") == F.max("username")) & ~is_rule(PASSWORD_SPRAY)
+    alerts = matches.groupBy(*ALERT).agg(F.when(is_sole, F.min("username")).alias("username"))
+    hosts = matches.select("alert_key", "hostname").distinct()
+    on_target = F.when(F.isnotnull("username"), F.array("hostname", "username"))
+    link = F.explode(F.array_compact(F.array(F.array("source_ip"), on_target))).alias("link")
+    members = alerts.join(hosts, "alert_key").select("alert_key", "rule_id", link).distinct()
+    members = materialize(members, "alert-links")
+
+    cases = members.where(is_rule(SUCCESS_AFTER_FAILURES))
+    lots = cases.groupBy("link").agg(F.ceil(F.count("*") / _CASES_PER_LOT).alias("lots"))
+    own_lot = F.pmod(F.xxhash64("alert_key"), "lots").alias("lot")
+    every_lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot")
+    asking = skew_join(cases, lots, ["link"]).select("alert_key", "link", own_lot)
+    others = skew_join(members, lots, ["link"]).select("alert_key", "link", every_lot)
+    return (
+        skew_join(asking, others.withColumnRenamed("alert_key", "related_alert"), ["link", "lot"])
+        .where("alert_key <> related_alert")
+        .select("alert_key", "related_alert")
+        .distinct()
+    )

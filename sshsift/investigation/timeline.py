@@ -1,88 +1,76 @@
 """The timeline of each critical alert: the attempts behind it, and all that followed the login."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.functions.events import is_failure, is_success
-from sshsift.functions.times import FOREVER, HOUR, WEEK, micros
+from sshsift.functions.events import is_success
+from sshsift.functions.times import DAY, HOUR, WEEK, micros
 from sshsift.ingest.records import syslog_records
-from sshsift.investigation.host_activity import RECORD_FORMS, RecordForm, activity_records
+from sshsift.investigation.host_activity import activity_records
 from sshsift.operators.as_of import as_of
 from sshsift.operators.joins import interval_join, skew_join
-from sshsift.operators.ordered import find_hot_groups, running_min
-from sshsift.schemas import EVENT_ORDER
+from sshsift.operators.ordered import running_min
+from sshsift.schemas import POSITION
 from sshsift.sources.scratch import materialize
 
-# What an intruder left running can act after the logout, so a timeline goes on this much longer.
-AFTER_SESSION = 4 * HOUR
+# How far a timeline runs if the logs show no close of its session.
+WITHOUT_CLOSE = DAY
 
-_FORMS = (*RECORD_FORMS, RecordForm("account_change", ("userdel", "gpasswd", "passwd"), ""))
-_WAYS_TO_STAY = ("new_key", "cron_change", "new_service")
 _ACCOUNT = ["hostname", "username"]
 _WHOLE_HOST = ""
 
 
+@dataclass(frozen=True)
+class Timelines:
+    # (alert_key, hostname, username, login_time, timeline_end, close_logged) for each case.
+    spans: DataFrame
+    # (alert_key, source_file, line_number, event_time, kind, raw) for each case and entry.
+    entries: DataFrame
+
+
 def case_timelines(
-    lines: DataFrame,
-    matches: DataFrame,
-    assumed_year: int | None = None,
-    after_session: int = AFTER_SESSION,
-) -> DataFrame:
-    """(alert_key, event order, kind, detail) for the `matches` of success-after-failures alerts.
+    lines: DataFrame, matches: DataFrame, assumed_year: int | None = None, after_session: int = 0
+) -> Timelines:
+    """The timelines for the `matches` of success-after-failures alerts.
 
-    Besides those logins, a timeline holds the account's activity on the host, all changes to the
-    host's accounts, and the keys, cron jobs and services that root added there. It runs from the
-    login until `after_session` microseconds after its session closed. If the logs show no close,
-    the session may still be open, and the timeline runs to their end.
+    Besides those logins, a timeline holds the account's activity on the host and the host's records
+    that name no account. It runs from the login to the next close of a session with the login's
+    pid, and `after_session` microseconds further; if no such close is logged, for WITHOUT_CLOSE.
     """
     successes = matches.where(is_success()).select("alert_key", "username", "event_time", "raw")
     logins = syslog_records(successes).select("alert_key", *_ACCOUNT, "pid", "event_time")
-    activity = activity_records(lines, assumed_year, _FORMS)
+    activity = activity_records(lines, assumed_year)
     on_their_hosts = skew_join(activity, logins.select("hostname").distinct(), ["hostname"])
     activity = materialize(on_their_hosts, "host-activity")
+    spans = materialize(_spans(logins, activity, after_session), "timeline-spans")
 
-    outcome = F.when(is_failure(), "login_failed").otherwise("login_succeeded")
-    columns = "alert_key", *EVENT_ORDER, "kind", F.col("raw").alias("detail")
-    attempts = matches.withColumn("kind", outcome).select(*columns)
-    return attempts.union(_aftermath(activity, logins, after_session).select(*columns))
+    columns = "alert_key", *POSITION, "event_time", "kind", "raw"
+    attempts = matches.withColumn("kind", F.col("status")).select(*columns)
+    return Timelines(spans, attempts.union(_aftermath(activity, spans).select(*columns)))
 
 
-def _aftermath(activity: DataFrame, logins: DataFrame, after_session: int) -> DataFrame:
-    start, end = F.col("start"), F.col("end")
-    watches = _with_session_end(logins, activity).select(
+def _spans(logins: DataFrame, activity: DataFrame, after_session: int) -> DataFrame:
+    session = [*_ACCOUNT, "pid"]
+    closes = activity.where("kind = 'session_closed'").select(*session, "event_time").dropna()
+    backwards = (rows.withColumn("instant", -micros()) for rows in (logins, closes))
+    end = F.coalesce(F.col("close") + after_session, micros() + WITHOUT_CLOSE)
+    return as_of(*backwards, session, {"close": running_min(micros())}).select(
         "alert_key",
-        "hostname",
-        F.explode(F.array("username", F.lit(_WHOLE_HOST))).alias("username"),
-        micros().alias("start"),
-        F.coalesce(micros("closed_at") + after_session, F.lit(FOREVER)).alias("end"),
+        *_ACCOUNT,
+        F.col("event_time").alias("login_time"),
+        F.timestamp_micros(end).alias("timeline_end"),
+        F.isnotnull("close").alias("close_logged"),
     )
-    watches = materialize(watches, "watches")
-    user = F.col("username")
-    concerns_host = user.isNull() | (user == "root") & F.col("kind").isin(*_WAYS_TO_STAY)
-    activity = activity.withColumn("username", F.when(concerns_host, _WHOLE_HOST).otherwise(user))
+
+
+def _aftermath(activity: DataFrame, spans: DataFrame) -> DataFrame:
+    start, end = micros("login_time"), micros("timeline_end")
+    watches = spans.withColumn("username", F.explode(F.array("username", F.lit(_WHOLE_HOST))))
+    activity = activity.fillna({"username": _WHOLE_HOST})
     # Time buckets keep a short watch away from distant records; a long one would fill too many.
     is_short = end - start <= WEEK
     near = interval_join(activity, watches.where(is_short), _ACCOUNT, start, end, 6 * HOUR)
     far = skew_join(activity, watches.where(~is_short), _ACCOUNT)
     return near.unionByName(far.where(micros().between(start, end)))
-
-
-def _with_session_end(logins: DataFrame, activity: DataFrame) -> DataFrame:
-    """Adds `closed_at`: the next close under the login's pid, or else that of the next session."""
-    hot = find_hot_groups(activity, _ACCOUNT)
-
-    def with_next(probes: DataFrame, kind: str, keys: list[str]) -> DataFrame:
-        marks = activity.where(F.col("kind") == kind).select(*_ACCOUNT, "pid", *EVENT_ORDER)
-        marks = marks.select(*keys, F.struct(*EVENT_ORDER, "pid").alias("mark"), "event_time")
-        probes, marks = (rows.withColumn("instant", -micros()) for rows in (probes, marks))
-        return as_of(probes, marks, keys, {kind: running_min(F.col("mark"))}, hot)
-
-    pids = F.posexplode(F.array("pid", "session_opened.pid")).alias("choice", "pid")
-    sessions = with_next(logins, "session_opened", _ACCOUNT)
-    sessions = sessions.select("alert_key", *_ACCOUNT, "event_time", pids)
-    close = F.col("session_closed.event_time")
-    return (
-        with_next(sessions, "session_closed", [*_ACCOUNT, "pid"])
-        .groupBy("alert_key", *_ACCOUNT, "event_time")
-        .agg(F.min_by(close, F.when(close.isNotNull(), F.col("choice"))).alias("closed_at"))
-    )

@@ -32,10 +32,17 @@ _SLICE = 5 * SECOND
 
 @dataclass(frozen=True)
 class Trailing:
-    """What to count in a trailing window: its events, or the distinct values of a column."""
+    """What to count in a trailing window: its events, or the distinct values of a column.
+
+    `weight` names a column that says how many events a row stands for; by default it is one.
+    """
 
     width: int
     distinct: str | None = None
+    weight: str | None = None
+
+    def of_events(self) -> "Trailing":
+        return Trailing(self.width, weight=self.weight)
 
 
 def with_trailing_counts(
@@ -165,12 +172,12 @@ def spells(
 
 def _merits(thresholds: Mapping[Trailing, int]) -> tuple[dict[str, Trailing], list[Column]]:
     """The counts to take and, per scoring, a value over them that is greatest at the peak."""
-    needed = dict.fromkeys([*thresholds, *(Trailing(scoring.width) for scoring in thresholds)])
+    needed = dict.fromkeys([*thresholds, *(scoring.of_events() for scoring in thresholds)])
     names = {count: f"_count_{index}" for index, count in enumerate(needed)}
     earliness = (-micros()).alias("earliness")
     merits = []
     for scoring, threshold in thresholds.items():
-        score, size = F.col(names[scoring]), F.col(names[Trailing(scoring.width)])
+        score, size = F.col(names[scoring]), F.col(names[scoring.of_events()])
         merit = F.struct(score.alias("score"), size.alias("event_count"), earliness)
         merits.append(F.when(score >= threshold, merit))
     return {name: count for count, name in names.items()}, merits
@@ -193,12 +200,16 @@ def _count_per_key(
             marks[f"_{name}_out"] = F.lead(instant).over(of_value) - instant > count.width
     in_time = Window.partitionBy(*keys).orderBy(instant)
 
-    def marked_until(mark: str, offset: int) -> Column:
-        total = F.count_if(F.coalesce(mark, F.lit(True))) if mark in marks else F.count("*")
-        return total.over(in_time.rangeBetween(Window.unboundedPreceding, offset))
+    def so_far(count: Trailing, mark: str, offset: int) -> Column:
+        frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
+        if mark in marks:
+            return F.count_if(F.coalesce(mark, F.lit(True))).over(frame)
+        if count.weight:
+            return F.coalesce(F.sum(count.weight).over(frame), F.lit(0))
+        return F.count("*").over(frame)
 
     levels = {
-        name: marked_until(f"_{name}_in", 0) - marked_until(f"_{name}_out", -count.width - 1)
+        name: so_far(count, f"_{name}_in", 0) - so_far(count, f"_{name}_out", -count.width - 1)
         for name, count in counts.items()
     }
     rows = events.withColumn("_instant", micros())
@@ -213,14 +224,16 @@ def _count_in_slices(
     # Each event is one row when it enters, and one more per width when it leaves.
     delay = F.col("_delay")
     delays = F.lit([0, *sorted({count.width + 1 for count in plain.values()})])
+
+    def step_of(count: Trailing) -> Column:
+        size = F.col(count.weight) if count.weight else F.lit(1)
+        return F.when(delay == 0, size).when(delay == count.width + 1, -size)
+
     steps = events.withColumn("_delay", F.explode(delays)).select(
         *keys,
         (micros() + delay).alias("instant"),
         (delay == 0).alias("_is_event"),
-        *(
-            F.when(delay == 0, 1).when(delay == count.width + 1, -1).alias(name)
-            for name, count in plain.items()
-        ),
+        *(step_of(count).alias(name) for name, count in plain.items()),
     )
     for name in sorted(counts.keys() - plain.keys()):
         value_steps = _distinct_steps(events, keys, counts[name]).withColumnRenamed("step", name)

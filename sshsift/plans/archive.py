@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sshsift.archive import alerts, verdicts
+from sshsift.archive import alerts, evidence, verdicts
+from sshsift.plans import LOG_YEAR
 from sshsift.sources.scratch import materialize, new_folder
 from sshsift.sources.tables import read_table, read_tables, write_table
 
@@ -26,6 +27,11 @@ def validate_archived_alerts(
     return checked.select("alert_id", is_valid.alias("is_valid"), "problems")
 
 
+def archived_evidence_check(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """Whether each stored alert's own log lines support it, under the settings of its run."""
+    return evidence.check_evidence(read_table(spark, data_dir, "alert_archive"), year)
+
+
 def technique_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume per ATT&CK technique from week to week."""
     return alerts.weekly_techniques(read_table(spark, data_dir, "alert_archive"))

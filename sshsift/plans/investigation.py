@@ -11,7 +11,7 @@ from sshsift.ingest.logins import parse_events
 from sshsift.investigation import activity, movement
 from sshsift.investigation.dossier import FleetRecords, write_dossiers
 from sshsift.investigation.host_activity import activity_records
-from sshsift.investigation.timeline import AFTER_SESSION, case_timelines
+from sshsift.investigation.timeline import case_timelines
 from sshsift.plans import LOG_YEAR
 from sshsift.sources.scratch import materialize, new_folder, scratch_folder, scratch_scope
 from sshsift.sources.spool import spool_whole_logs
@@ -24,16 +24,17 @@ def investigation_dossier(
     data_dir: str,
     output: str | None = None,
     year: int = LOG_YEAR,
-    hours_after_session: int = AFTER_SESSION // HOUR,
+    hours_after_session: int = 0,
 ) -> DataFrame:
     """Writes a case file per critical alert: ownership, related alerts and what followed.
 
     The result has one row per case and timeline entry. A timeline follows the login's session to
-    its close and `hours_after_session` further, or to the end of the logs if they show no close.
+    its close and `hours_after_session` further, or for a day if the logs show no close.
     """
     tables = (field.name for field in fields(FleetRecords))
     return write_dossiers(
-        read_host_lines(spark, data_dir),
+        read_lines(spark, data_dir),
+        read_table(spark, data_dir, "admin_lines"),
         FleetRecords(*read_tables(spark, data_dir, *tables)),
         output or new_folder(spark, "dossiers"),
         assumed_year=year,
@@ -51,15 +52,15 @@ def preserve_case_logs(
     data_dir: str,
     output: str | None = None,
     year: int = LOG_YEAR,
-    hours_after_session: int = AFTER_SESSION // HOUR,
+    hours_after_session: int = 0,
 ) -> DataFrame:
     """Copies the log files that case files cite, with a checksum manifest of all log files."""
     lines = read_host_lines(spark, data_dir)
     evidence = EvidenceFolder(spark, f"{output or new_folder(spark, 'cases')}/evidence")
     with scratch_scope(spark):
-        events = materialize(parse_events(lines, year), "events")
+        events = materialize(parse_events(read_lines(spark, data_dir), year), "events")
         matches = materialize(find_matches(events, rules=[SUCCESS_AFTER_FAILURES]), "matches")
-        citations = case_timelines(lines, matches, year, hours_after_session * HOUR)
+        citations = case_timelines(lines, matches, year, hours_after_session * HOUR).entries
         logs = scratch_folder(spark, "logs")
         spool_whole_logs(lines, logs)
         return evidence.preserve(logs, citations).drop("copy_path")

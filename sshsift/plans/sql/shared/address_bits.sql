@@ -1,7 +1,7 @@
+-- uses: addresses = stored_addresses
 -- Every stored address and range as binary digits; a range keeps only its prefix.
 WITH texts AS (
-    SELECT source_ip AS written FROM auth_events
-    UNION SELECT source_ip FROM alert_archive WHERE source_ip IS NOT NULL
+    SELECT source_ip AS written FROM addresses
     UNION SELECT cidr FROM network_ranges
     UNION SELECT cidr FROM approved_tests
     UNION SELECT cidr FROM threat_indicators

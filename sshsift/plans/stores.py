@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import raise_alerts
+from sshsift.plans import LOG_YEAR
 from sshsift.plans.reports import GATE_SETTINGS
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 from sshsift.sources.scratch import new_folder, scratch_scope
-from sshsift.sources.tables import read_table
+from sshsift.sources.tables import read_lines, read_table
 from sshsift.stores.alert_versions import AlertVersions
 from sshsift.stores.alerts import AlertStore
 from sshsift.stores.cases import CaseStore
 from sshsift.stores.daily_alerts import DailyAlerts
+from sshsift.stores.quarantine import QuarantineStore
 from sshsift.stores.retention import RetainedEvents
 
 logger = logging.getLogger(__name__)
@@ -121,6 +123,26 @@ def event_retention(
     )
 
 
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: DetectionSettings = DEFAULT_SETTINGS,
+    year: int = LOG_YEAR,
+) -> DataFrame:
+    """Recovers logins from the quarantine, and shows which attacks were missed or understated.
+
+    Lines that the store lacks are first taken in with the basic parser. The quarantine is then
+    replayed with the extended one, until a replay finds nothing more.
+    """
+    store = QuarantineStore(spark, output or f"{new_folder(spark, 'replay')}/store{{a}}[1]")
+    store.ingest(read_lines(spark, data_dir), year)
+    while (replay := store.replay(year)).recovered_lines:
+        logger.info("Recovered %d lines", replay.recovered_lines)
+    logger.info("Nothing more to recover; %d lines are still skipped", replay.still_skipped)
+    return store.revised_alerts(settings)
+
+
 def _received(events: DataFrame, before: datetime | None) -> DataFrame:
     return events.where(F.col("received_at") < before) if before else events
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sshsift.detection.matching import find_hits
 from sshsift.operators.networks import with_network
-from sshsift.sources.scratch import materialize, new_folder
+from sshsift.sources.scratch import materialize, new_folder, scratch_scope
 from sshsift.sources.tables import read_table, read_tables, write_table
-from sshsift.triage import context, listings, response
+from sshsift.triage import containment, context, listings, response
 
 
 def alert_source_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +73,14 @@ def block_candidates(spark: SparkSession, data_dir: str, output: str | None = No
     """Writes a block list that spares the fleet's own addresses and only throttles shared ones."""
     candidates = response.block_list(*read_tables(spark, data_dir, "auth_events", "network_ranges"))
     return write_table(candidates, f"{output or new_folder(spark, 'triage')}/block_list")
+
+
+def containment_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the accounts, keys, hosts and sources to act on after confirmed takeovers.
+
+    The plan replaces an earlier one in `<output>/plan`; by default it opens a new, first case.
+    """
+    tables = read_tables(spark, data_dir, "auth_events", "login_reviews", "network_ranges")
+    output = output or f"{new_folder(spark, 'containment')}/case[1]"
+    with scratch_scope(spark):
+        return write_table(containment.plan_containment(*tables), f"{output}/plan")

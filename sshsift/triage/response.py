@@ -1,6 +1,6 @@
 """From alerts to work: the queue for analysts and the list for the firewall."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.detection.alerts import triage_order
@@ -74,15 +74,20 @@ def block_list(
         .groupBy("source_ip")
         .agg(F.count("*").alias("bystander_accounts"))
     )
-    zone = F.col("net_zone")
-    response = (
-        F.when(zone.isin(*OWN_ZONES), "review")
-        .when(zone.isin(*SHARED_ZONES) | (F.col("bystander_accounts") > 0), "rate_limit")
-        .otherwise("block")
-    )
+    response = source_response(F.col("bystander_accounts"))
     return (
         with_network(sources, network_ranges)
         .join(bystanders, "source_ip", "left")
         .fillna({"bystander_accounts": 0})
         .select(*sources.columns, "net_zone", "bystander_accounts", response.alias("response"))
     )
+
+
+def source_response(bystanders: Column) -> Column:
+    """What may be done about an address, by its `net_zone` and the other accounts that use it."""
+    zone = F.col("net_zone")
+    return (
+        F.when(zone.isin(*OWN_ZONES), "review")
+        .when(zone.isin(*SHARED_ZONES) | (bystanders > 0), "rate_limit")
+        .otherwise("block")
+    )

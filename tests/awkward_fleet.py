@@ -66,8 +66,10 @@ def write(folder: Path, seed: int) -> None:
         **_archive(dice),
         **_fleet_records(dice),
         "admin_lines": _admin_lines(_Dice(seed)),
-        "login_reviews": [],
     }
+    tables["login_reviews"] = _login_reviews(_Dice(seed), tables["auth_events"])
+    tables["alert_archive"] += _alerts_with_evidence(_Dice(seed))
+    tables["log_lines"] += _recoverable_lines(_Dice(seed))
     for name, rows in tables.items():
         dice.shuffle(rows)
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
@@ -87,6 +89,66 @@ def _admin_lines(dice: _Dice) -> list[dict]:
     return [*log(*texts[:80], "", name="_old/admin[1].log"), *log(*texts[70:], name=".admin:1.log")]
 
 
+def _login_reviews(dice: _Dice, events: list[dict]) -> list[dict]:
+    reviewed = dice.sample([event for event in events if event["username"] in USERS[:7]], 60)
+    reviews = [
+        {
+            **{name: event[name] for name in ("source_file", "line_number")},
+            "review_id": number,
+            "reviewed_at": dice.time([40]).replace(minute=0, microsecond=0),
+            "verdict": dice.maybe("owner", "takeover", "takeover", "Takeover"),
+        }
+        for number, event in enumerate(dice.choices(reviewed, k=150))
+    ]
+    return dice.with_copies(reviews)
+
+
+def _alerts_with_evidence(dice: _Dice) -> list[dict]:
+    alerts = []
+    for alert_id in range(2000, 2200):
+        names = dice.choice([["root"], USERS[4:8]])
+        logins = [
+            _event(
+                dice,
+                event_time=dice.time([8]),
+                username=dice.choice(names),
+                hostname=dice.choice(["gate"] * 12 + ["Gate"]),
+                source_ip=dice.choice([HOT_ADDRESS] * 30 + ["10.0.0.1"]),
+            )
+            for _ in range(dice.randint(1, 12))
+        ]
+        times = sorted(login["event_time"] for login in logins)
+        choices = [1, 2, 2, 3, 3, 4, 5, 0, None, 2**31 - 1]
+        alerts.append(
+            {
+                "alert_id": alert_id,
+                "run_id": 3,
+                "generated_at": dice.time([-10]),
+                "rule_id": dice.choice(["SSH-BF-001", "SSH-PS-002", "SSH-SAF-003"]),
+                "source_ip": dice.maybe(HOT_ADDRESS),
+                "hostnames": dice.maybe([], ["gate", None], ["gate", "Gate"]),
+                "unique_users": dice.maybe([], names, names, ["root"]),
+                "first_seen": dice.maybe(*times[:1] * 9, times[-1]),
+                "last_seen": dice.maybe(times[-1]),
+                "event_count": dice.maybe(len(logins), len(logins), 11),
+                "evidence": [login["raw"] + dice.choice(["", "\r\n"]) for login in logins],
+                "run_settings": {name: dice.choice(choices) for name in SETTING_NAMES},
+            }
+        )
+    return dice.with_copies(alerts)
+
+
+def _recoverable_lines(dice: _Dice) -> list[dict]:
+    """Logins that only the extended parser takes, and closes of the logins' own sessions."""
+    tags = ["sshd-session:", *(f"sshd: message repeated {n} times: [" for n in (1, 2, 3, 40))]
+    texts = []
+    for event in (_event(dice) for _ in range(60)):
+        texts.append(event["raw"].replace("sshd[7]:", dice.choice(tags)))
+        close = f"pam_unix(sshd:session): session closed for user {event['username']}"
+        texts.append(f"{dice.time().isoformat()} {event['hostname']} sshd[7]: {close}")
+    return log(*texts, name="new/auth.log")
+
+
 def _event(dice: _Dice, **fixed) -> dict:
     event = {
         "source_file": dice.choice(["a/auth.log", "a/auth.log", "a/auth.log.1", "_b: c%+.gz"]),

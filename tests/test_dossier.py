@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
+from sshsift.functions.times import HOUR
 from sshsift.investigation.dossier import FleetRecords, write_dossiers
 from sshsift.plans.investigation import investigation_dossier, preserve_case_logs
 from sshsift.sources.tables import read_host_lines
@@ -30,17 +31,18 @@ def test_a_case_file_tells_the_whole_story_of_its_login(spark, tmp_path):
     texts = [
         *(event["raw"] for event in [*failures(*[0, 1, 2] * 40), success(3), *elsewhere]),
         record(2, "sudo: kim : COMMAND=/bin/before"),
-        record(3, session_mark("opened", "kim(uid=7)", pid=9)),
+        record(3, session_mark("opened", "kim(uid=7)")),
         record(4, session_mark("opened", "lee")),
         record(5, "useradd[3]: new user: name=helper"),
         record(5, "useradd[3]: new user: name=other", host="node-2"),
         record(6, "usermod[4]: add 'helper' to group 'sudo'"),
         *[record(8, "sudo:  kim : USER=root ; COMMAND=/bin/id")] * 100,
         record(300, "su[5]: (to root) kim on pts/0"),
+        record(301, "keywatch: (kim) added key RSA"),
         record(301, "keywatch: (root) added key RSA"),
         record(302, "crontab: (kim) REPLACE (kim)"),
         record(302, "crontab: (lee) REPLACE (lee)"),
-        record(363, session_mark("closed", pid=9)),
+        record(363, session_mark("closed")),
         record(603, "systemctl: (kim) enabled helper.service"),
         record(604, "sudo: kim : COMMAND=/bin/much-later"),
     ]
@@ -58,8 +60,12 @@ def test_a_case_file_tells_the_whole_story_of_its_login(spark, tmp_path):
         table(spark, "threat_indicators", [listing, listing]),
         table(spark, "approved_tests", [ticket]),
     )
-    entries = write_dossiers(lines_of(spark, texts), fleet, str(tmp_path))
-    case, later_case = records(entries.where("entry_number = 1"), "login_time")
+    lines = lines_of(spark, texts), lines_of(spark, [])
+    entries = write_dossiers(*lines, fleet, str(tmp_path), after_session=4 * HOUR)
+    cases, timeline, related = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("cases", "timeline", "related")
+    )
+    case, later_case = records(cases, "login_time")
 
     expected = {
         "failures": 120,
@@ -69,10 +75,8 @@ def test_a_case_file_tells_the_whole_story_of_its_login(spark, tmp_path):
         "source_host": "jump-1",
         "reputation_listings": 1,
         "test_ticket_id": None,
-        "guessing_alerts": ["SSH-BF-001 10.0.0.7"],
-        "other_alerts_of_source": 2,
-        "other_cases_of_account": 1,
-        "other_cases_on_host": 0,
+        "related_alerts": 2,
+        "timeline_end": at(603),
         "sessions": 1,
         "privileged_commands": 101,
         "new_accounts": 1,
@@ -81,35 +85,41 @@ def test_a_case_file_tells_the_whole_story_of_its_login(spark, tmp_path):
         "timeline_entries": 229,
     }
     assert {name: case[name] for name in expected} == expected
-    timeline = values(entries.where("hostname = 'node-1'"), "entry_number", "kind")
-    assert [kind for _, kind in timeline] == [
-        *["login_failed"] * 120,
-        *["login_succeeded", "session_opened", "new_user", "account_change"],
+    is_own = F.col("alert_key") == case["alert_key"]
+    named = [("SSH-BF-001 10.0.0.7",), (later_case["alert_key"],)]
+    assert values(related.where(is_own), "related_alert") == named
+    assert [kind for _, kind in values(timeline.where(is_own), "entry_number", "kind")] == [
+        *["failure"] * 120,
+        *["success", "session_opened", "new_user", "account_change"],
         *["sudo"] * 100,
         *["su", "new_key", "cron_change", "session_closed", "new_service"],
     ]
     facts = ("criticality", "privileged", "reputation_listings", "test_ticket_id")
     assert [later_case[name] for name in facts] == [None, False, 0, 8]
-    assert spark.read.parquet(f"{tmp_path}/timeline").count() == entries.count() == 233
+    assert timeline.count() == entries.count() == 233
 
 
-def test_a_timeline_ends_with_the_logins_own_session_or_not_at_all(run_job):
+def test_a_timeline_ends_with_the_logins_own_session_or_after_a_day(run_job):
     month = 30 * 1440
+    times = (1441, 1442, month, 2 * month)
     texts = [record(2, session_mark(mark, pid=5), "closed") for mark in ("opened", "closed")]
     for host in ("closed", "open"):
         logins = [*failures(0, 0, 0, hostname=host), success(1, hostname=host)]
         texts += [event["raw"] for event in logins]
-        texts += [record(time, "sudo: kim : COMMAND=id", host) for time in (month, 2 * month)]
+        texts += [record(time, "sudo: kim : COMMAND=id", host) for time in times]
     texts.append(record(month, session_mark("closed"), "closed"))
-    found = run_job(
-        "investigation_dossier", "hostname", "privileged_commands", log_lines=log(*texts)
-    )
-    assert set(found) == {("closed", 1), ("open", 2)}
+    columns = "kind", "hostname", "timeline_end", "close_logged"
+    found = run_job("investigation_dossier", *columns, log_lines=log(*texts))
+    assert [row[1:] for row in found if row[0] == "sudo"] == [
+        *[("closed", at(month), True)] * 3,
+        ("open", at(1441), False),
+    ]
 
 
-def test_every_critical_alert_has_exactly_one_case_file(spark, splitting, awkward_tables):
+def test_every_critical_alert_has_exactly_one_case_file(spark, awkward_tables, tmp_path):
     alerts = expected_result("stream_logs_to_alerts", awkward_tables).to_pylist()
-    cases = investigation_dossier(spark, awkward_tables).where("entry_number = 1")
+    investigation_dossier(spark, awkward_tables, str(tmp_path))
+    cases = spark.read.parquet(f"{tmp_path}/cases")
     assert values(cases, "alert_key", "login_time", "failures") == sorted(
         (alert["alert_key"], alert["last_seen"], alert["event_count"] - 1)
         for alert in alerts

@@ -4,6 +4,7 @@ Beside each awkward name lies a decoy: the folder that the name would match as a
 """
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.java_gateway import JavaMember
 
-from sshsift import cli, detect, read_log_lines, read_report
+from sshsift import cli, detect, read_log_lines, read_report, scratch_scope
 from sshsift.plans.catalog import JOBS
 from sshsift.reporting import exports
 from sshsift.reporting.run import RunError, read_run_record
@@ -55,6 +56,8 @@ WRITING_JOBS = [
     "event_retention",
     "preserve_case_logs",
     "alert_triage_model",
+    "containment_plan",
+    "quarantine_replay",
 ]
 
 
@@ -85,6 +88,7 @@ def fleet(folder: Path, number: int) -> str:
         {"closure_id": n, "alert_id": 10 * number + n, "recorded_at": at(0), "classification": kind}
         for n, kind in enumerate(["benign_positive", "suspicious"])
     ]
+    review = {"review_id": 1, "source_file": "auth.log", "line_number": len(events)}
     return write_tables(
         folder,
         auth_events=events,
@@ -92,6 +96,7 @@ def fleet(folder: Path, number: int) -> str:
         log_files=[{**upload, "collected_at": at(0)}],
         alert_archive=alerts,
         case_closures=closures,
+        login_reviews=[{**review, "reviewed_at": at(9), "verdict": "takeover"}],
     )
 
 
@@ -120,15 +125,29 @@ def test_a_relative_name_with_a_colon_is_no_scheme(spark, tmp_path):
     assert read_report(spark, f"{tmp_path}/report").count() == 2
 
 
+@pytest.fixture(scope="module")
+def reruns(session, tmp_path_factory):
+    """Runs the jobs side by side, since small jobs mostly wait."""
+
+    def check(job: str) -> None:
+        decoy, output = folder / job / "case1b", folder / job / "case[1]{b}"
+        with scratch_scope(session):
+            expected = values(JOBS[job](session, tables))
+            assert expected != values(JOBS[job](session, other_tables, str(decoy)))
+            before = contents(decoy)
+            for _ in range(2):
+                assert values(JOBS[job](session, tables, str(output))) == expected != []
+            assert contents(decoy) == before
+
+    folder = tmp_path_factory.mktemp("reruns")
+    tables, other_tables = fleet(folder / "in[1]", 1), fleet(folder / "in1", 2)
+    with session_settings(session, FEW_ROWS), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(check, job) for job in WRITING_JOBS}
+
+
 @pytest.mark.parametrize("job", WRITING_JOBS)
-def test_a_job_and_its_rerun_keep_to_their_own_folders(spark, tmp_path, job):
-    tables, other_tables = fleet(tmp_path / "in[1]", 1), fleet(tmp_path / "in1", 2)
-    expected = values(JOBS[job](spark, tables))
-    assert expected != values(JOBS[job](spark, other_tables, f"{tmp_path}/case1b"))
-    before = contents(tmp_path / "case1b")
-    for _ in range(2):
-        assert values(JOBS[job](spark, tables, f"{tmp_path}/case[1]{{b}}")) == expected != []
-    assert contents(tmp_path / "case1b") == before
+def test_a_job_and_its_rerun_keep_to_their_own_folders(reruns, job):
+    reruns[job].result()
 
 
 def test_a_live_job_watches_and_keeps_its_own_folders(spark, tmp_path):
