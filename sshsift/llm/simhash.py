@@ -12,7 +12,7 @@ from sshsift.llm.frames import document_key, unused_name, with_fields
 from sshsift.llm.hamming import spanning_links
 from sshsift.llm.workers import text_function
 from sshsift.operators.graphs import connected_components
-from sshsift.operators.joins import skew_join
+from sshsift.operators.joins import lookup_join
 from sshsift.sources.scratch import materialize
 
 # The seed of Spark's xxhash64, so that a fingerprint can be checked in SQL.
@@ -56,7 +56,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     """(doc_id, fingerprint, component_id) per row: the least id that a chain of links reaches.
 
     Null, empty and blank texts have the fingerprint 0, which links like any other. Repeated rows
-    are each returned. A group whose ids are all null has a null component.
+    are each returned. A group whose ids are all null has a null component. Other columns are
+    ignored, and an empty table gives no rows. The rows of a large group never meet in one task.
     """
     return _with_keepers(docs, simhash).select(
         "document.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
@@ -64,7 +65,10 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """Keeps exactly one row of each of the `near_duplicate_groups`: one with its least id."""
+    """Keeps exactly one row of each of the `near_duplicate_groups`: one with its least id.
+
+    Rows that tie on the id go by their hash. All columns stay, and an empty table stays empty.
+    """
     key, place = unused_name(docs, "document"), unused_name(docs, "place")
     losers = (
         _with_keepers(docs, simhash)
@@ -87,7 +91,8 @@ def _with_keepers(docs: DataFrame, simhash: SimHash) -> DataFrame:
     keyed = with_fields(docs.select(document_key().alias("document"), "text"), fingerprint("text"))
     prints = materialize(keyed.drop("text"), "fingerprints")
     null_ids_last = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
-    distinct = prints.groupBy("fingerprint").agg(F.min(null_ids_last).alias("least"))
+    by_fingerprint = prints.groupBy("fingerprint")
+    distinct = by_fingerprint.agg(F.min(null_ids_last).alias("least"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct-fingerprints")
 
     links = spanning_links(distinct, simhash.max_distance, simhash.max_leaves)
@@ -95,6 +100,9 @@ def _with_keepers(docs: DataFrame, simhash: SimHash) -> DataFrame:
     grouped = distinct.join(components, "fingerprint", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
     grouped = materialize(grouped, "fingerprint-groups")
-    keepers = grouped.groupBy("component").agg(F.min("least").document.alias("keeper"))
-    keeper_of = skew_join(grouped, keepers, ["component"]).select("fingerprint", "keeper")
-    return skew_join(prints, keeper_of, ["fingerprint"])
+    keepers = grouped.groupBy("component").agg(
+        F.min("least").document.alias("keeper"), F.count("*").alias("members")
+    )
+    keeper_of = lookup_join(grouped, materialize(keepers, "keepers"), ["component"], "members")
+    keeper_of = materialize(keeper_of.select("fingerprint", "keeper", "copies"), "keeper-of")
+    return lookup_join(prints, keeper_of, ["fingerprint"], "copies")

@@ -2,19 +2,21 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64
 
 from sshsift.llm.bit_trie import linked_groups
 from sshsift.llm.hamming import spanning_links, top_bit_masks
 from sshsift.llm.jobs import near_duplicates
 from sshsift.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
-from tests.builders import values
-from tests.llm.corpus import frame, prose
+from tests.builders import session_settings, values
+from tests.llm.corpus import documents, frame, prose
 
 
 def plain_fingerprint(text: str) -> int:
@@ -108,3 +110,19 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     ]
     kept = values(drop_near_duplicates(docs), "doc_id", "text")
     assert kept == [(None, prose(3)), *sorted([(5, text), (5, other)]), (8, None)]
+
+
+def test_a_third_of_copies_do_not_meet_in_one_task(spark):
+    texts = [prose(0) if n % 3 == 0 else prose(n, 8) for n in range(1500)]
+    unaided = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "20",
+    }
+    with session_settings(spark, unaided):
+        groups = near_duplicate_groups(documents(spark, texts).repartition(20, "doc_id"))
+        found = values(groups.select("component_id", F.spark_partition_id().alias("task")))
+    components, tasks = map(Counter, zip(*found))
+    assert components[0] == 500 and len(found) == 1500
+    assert max(tasks.values()) < 150
