@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sshsift.functions.times import floor_div
 from sshsift.llm.workers import ship_library
-from sshsift.operators.ordered import with_row_number
 from sshsift.sources.scratch import materialize
 
 EMPTY_LIST_DIGEST = hashlib.sha256().hexdigest()
@@ -22,21 +22,19 @@ def id_list_digests(members: DataFrame, ids_per_piece: int = 10_000) -> DataFram
     The ids are sorted and written out in pieces across the cluster. SHA-256 cannot be split, so the
     finished pieces of a long list then stream through one hash, a few at a time.
     """
-    members = members.toDF("key", "id")
-    piece = F.floor((F.col("place") - 1) / ids_per_piece).alias("piece")
+    in_ranges = members.toDF("key", "id").repartitionByRange("key", "id")
+    piece = floor_div(F.monotonically_increasing_id(), ids_per_piece)
     text = F.array_join(F.sort_array(F.collect_list("id")).cast("array<string>"), ",").alias("text")
-    pieces = with_row_number(members, ["key"], ["id"], "place").groupBy("key", piece).agg(text)
-    pieces = materialize(pieces, "id-lists")
-    long_lists = pieces.where("piece = 1").select("key")
-    digest = F.sha2("text", 256).alias("sha256")
-    if long_lists.isEmpty():
-        return pieces.select("key", digest)
+    numbered = in_ranges.sortWithinPartitions("key", "id").withColumn("piece", piece)
+    pieces = materialize(numbered.groupBy("key", "piece").agg(text), "id-lists")
+    cut_lists = pieces.groupBy("key").count().where("count > 1").select("key")
+    cut_lists = materialize(cut_lists, "cut-id-lists")
 
     ship_library(members.sparkSession)
-    short = pieces.join(long_lists, "key", "left_anti").select("key", digest)
-    by_list = pieces.join(long_lists, "key").repartition("key")
-    in_order = by_list.sortWithinPartitions("key", "piece")
-    return short.union(in_order.mapInArrow(_hash_pieces, short.schema))
+    digest = F.sha2("text", 256).alias("sha256")
+    whole = pieces.join(cut_lists, "key", "left_anti").select("key", digest)
+    in_order = pieces.join(cut_lists, "key").repartition("key").sortWithinPartitions("key", "piece")
+    return whole.union(in_order.mapInArrow(_hash_pieces, whole.schema))
 
 
 def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
