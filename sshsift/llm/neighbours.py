@@ -108,7 +108,8 @@ class PermutationIndex:
         query never finds its own id; if there are fewer than k other rows, it finds them all.
         Queries that `build_index` would leave out have no result, and one of another length raises.
         """
-        vectors = materialize(_usable(queries.where(F.lit(self.offsets[-1] > 0))), "query-vectors")
+        has_rows = F.lit(len(self.pivots.points) > 0)
+        vectors = materialize(_usable(queries.where(has_rows)), "query-vectors")
         if _lengths(vectors).keys() - {self.pivots.points.shape[1]}:
             raise ValueError("the queries have another length than the indexed vectors")
         visits = materialize(self.visits(vectors), "visits")
