@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they scale."""
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,12 @@ from sshsift.detection import alerts
 from sshsift.detection.alerts import raise_alerts
 from sshsift.detection.matching import find_hits
 from sshsift.investigation import movement
-from sshsift.operators.joins import skew_join
-from sshsift.plans import detection, health
+from sshsift.operators.joins import lookup_join, skew_join
+from sshsift.plans import archive, detection, health
 from sshsift.sources.tables import read_table
 from sshsift.stores import ingested
 from sshsift.triage import listings
-from tests.builders import at, failures, session_settings, success
+from tests.builders import at, failures, session_settings, success, values
 
 
 def plan(frame: DataFrame, capsys, mode: str = "simple") -> str:
@@ -48,6 +49,23 @@ def test_raw_lines_of_hot_addresses_are_scanned_once_and_cut_down_before_their_s
     assert "_chunk" not in text
 
 
+def test_archived_evidence_is_checked_after_one_scan_and_one_shuffle(spark, awkward_tables, capsys):
+    text = plan(archive.archived_evidence_check(spark, awkward_tables), capsys)
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
+    assert not re.search("Join|Cartesian|Python|Arrow", text)
+
+
+def test_a_lookup_join_is_even_without_any_help_from_the_optimizer(spark):
+    rows = spark.range(9000, numPartitions=10).selectExpr("if(id % 3 = 0, -1, id % 900) key", "id")
+    lookup = rows.groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("least"))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unaided):
+        joined = lookup_join(rows, lookup, ["key"], "uses")
+        found = values(joined.select("id", "least", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(n, n % 900 if n % 3 else 0) for n in range(9000)]
+    assert max(Counter(task for *_, task in found).values()) < 1200
+
+
 def test_scans_are_pruned_and_filtered(spark, awkward_tables, capsys):
     hits = plan(find_hits(read_table(spark, awkward_tables, "auth_events")), capsys, "formatted")
     assert "raw:string" not in hits
