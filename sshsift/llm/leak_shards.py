@@ -38,7 +38,7 @@ _PROBES = 3
 _SLOTS_PER_BYTE = 8
 _WORDS_AT_ONCE = 1 << 16
 # The excerpts that one task searches.
-_BLOCK_BYTES = 32 << 20
+_BLOCK_BYTES = 8 << 20
 _EXCERPTS = "excerpts array<struct<shard long, words binary>>"
 
 
@@ -103,8 +103,13 @@ def search_shards(
     totals = tuple(shards.agg(F.sum("entry_count"), F.sum("word_count")).first())
     result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {LEAK_FIELDS}"
     search = partial(_search_block, _record_type(result), totals, settings)
-    blocks = indexed.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-    return blocks.applyInArrow(lambda shard, block: search(shard, block), result)
+    # The work lies in the search and not in the bytes, so Spark must not merge the partitions.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    indexed, asking = (
+        side.repartition(partitions, "shard", "block").groupBy("shard", "block")
+        for side in (indexed, asking)
+    )
+    return indexed.cogroup(asking).applyInArrow(lambda own, block: search(own, block), result)
 
 
 def _describe(
