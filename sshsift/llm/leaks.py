@@ -7,6 +7,7 @@ returns is verified: its question and answer, in their own word order, must stan
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -90,6 +91,8 @@ class LeakFinder:
     ) -> None:
         self._items, self._settings = items, settings
         self._run_widths = items.run_widths(settings.run_words).tolist()
+        widths = set(self._run_widths) - {0}
+        self._runs = {width: gram_hashes(items.wholes.values, range(width)) for width in widths}
         self._entry_items, entries = items.entries()
         self._index = Bm25Index(entries, settings.min_bm25_share, statistics)
 
@@ -101,13 +104,15 @@ class LeakFinder:
 
     def in_words(self, words: Sequences) -> Iterator[tuple[int, tuple]]:
         """The number of a text and the LEAK_FIELDS, for each item that it gives away."""
+
+        @lru_cache(maxsize=1 << 12)
+        def runs_at(text: int, start: int, width: int) -> set[int]:
+            return set(gram_hashes(words[text][start : start + 2 * STRIDE], range(width)).tolist())
+
         for (text, item), scores in self._retrieve(words).items():
-            runs = self._runs_of(self._items.wholes[item], item)
-            starts = [
-                start
-                for start in scores
-                if runs & self._runs_of(words[text][start : start + 2 * STRIDE], item)
-            ]
+            width, offsets = self._run_widths[item], self._items.wholes.offsets
+            runs = self._runs[width][offsets[item] : offsets[item + 1] - width + 1].tolist()
+            starts = [start for start in scores if not runs_at(text, start, width).isdisjoint(runs)]
             if starts:
                 nearby = excerpt(words[text], np.array(starts) // STRIDE, MARGIN, MARGIN + 1)
                 if evidence := self._verify(item, nearby):
@@ -124,15 +129,13 @@ class LeakFinder:
             terms = self._index.terms_of(words.values[first:last])
             terms = terms[spans(starts[part] - first, lengths[part])]
             for hits in self._index.search(owners_of(lengths[part])[terms >= 0], terms[terms >= 0]):
-                for passage, entry, score in zip(hits[0] + part.start, *hits[1:]):
-                    scores = retrieved[texts[passage], self._entry_items[entry]]
-                    start = starts_in_text[passage]
+                passages, items = hits[0] + part.start, self._entry_items[hits[1]]
+                columns = texts[passages], items, starts_in_text[passages], hits[2]
+                for text, item, start, score in zip(*(column.tolist() for column in columns)):
+                    scores = retrieved[text, item]
                     scores[start] = max(score, scores.get(start, 0))
         return retrieved
 
-    def _runs_of(self, words: np.ndarray, item: int) -> set[int]:
-        return set(gram_hashes(words, range(self._run_widths[item])).tolist())
-
     def _verify(self, item: int, nearby: np.ndarray) -> tuple[float, float, int] | None:
         """(question overlap, answer overlap, longest quote), if these amount to a leak."""
         settings, whole, parts = self._settings, self._items.wholes[item], self._items.parts(item)
