@@ -25,11 +25,9 @@ from sshsift.sources.tables import write_table
 PARSED = "parsed"
 BLANK = "blank"
 
+_LOGIN = f"(?<action>{'|'.join(LOGIN_ACTIONS)}){LOGIN_DETAILS}"
 # Any sshd record matches; the groups of the login fill only if its message is one.
-_SSHD_LINE = (
-    f"{header_pattern('sshd')}{SPACE}(?=.){SPACE}*+"
-    f"(?:(?<action>{'|'.join(LOGIN_ACTIONS)}){LOGIN_DETAILS})?"
-)
+_SSHD_LINE = f"{header_pattern('sshd')}{SPACE}(?=.){SPACE}*+(?:{_LOGIN})?"
 _EXTENDED_LOGIN_LINE = (
     f"{header_pattern('sshd(?:-session)?')}{GAP}"
     r"(?:message repeated (?<repeats>\d{1,9}) times: \[ )?"
@@ -60,14 +58,27 @@ def login_attempts(lines: DataFrame) -> DataFrame:
     return _with_outcome(attempts.where(F.col("action").isNotNull()))
 
 
+def records_with_attempts(lines: DataFrame, programs: str) -> DataFrame:
+    """The `syslog_records` of sshd and those programs, and from the same match any login attempt.
+
+    `action` is null unless sshd reports a login. `validate_attempts` checks the values.
+    """
+    pattern = f"{header_pattern(f'sshd|{programs}')}{SPACE}+(?=(?<message>.+))(?:{_LOGIN})?"
+    groups = _LOGIN_GROUPS | {name: name for name in ("program", "pid", "message")}
+    records = with_captures(_unterminated(lines), pattern, groups).where(F.isnotnull("message"))
+    return records.withColumn("action", F.when(F.col("program") == "sshd", F.col("action")))
+
+
 def classify_lines(lines: DataFrame, assumed_year: int | None = None) -> DataFrame:
     """Adds every line's `disposition`, and the event fields of the lines that are 'parsed'.
 
     The other dispositions are 'blank' and the reasons to skip a line: 'not_sshd',
     'unsupported_message', 'bad_address', 'bad_timestamp' and 'bad_port'.
     """
-    unterminated = lines.withColumn("raw", F.expr(r"trim(TRAILING '\r\n' FROM raw)"))
-    return _validate(with_captures(unterminated, _SSHD_LINE, _LOGIN_GROUPS), assumed_year)
+    captured = with_captures(_unterminated(lines), _SSHD_LINE, _LOGIN_GROUPS)
+    # Only the times of logins are worth reading.
+    captured = captured.withColumn("time_text", F.expr("nvl2(action, time_text, NULL)"))
+    return validate_attempts(captured, assumed_year)
 
 
 def parse_events(lines: DataFrame, assumed_year: int | None = None) -> DataFrame:
@@ -135,28 +146,16 @@ def parse_extended_events(lines: DataFrame, assumed_year: int | None = None) ->
         .where(F.col("action").isNotNull() & (F.col("attempts") > 0))
     )
     return (
-        _validate(attempts, assumed_year)
+        validate_attempts(attempts, assumed_year)
         .where(F.col("disposition") == PARSED)
         .select(*EVENT_FIELDS, "attempts", "newly_parsed")
     )
 
 
-def _is_skipped() -> Column:
-    return ~F.col("disposition").isin(PARSED, BLANK)
-
-
-def _with_outcome(attempts: DataFrame) -> DataFrame:
-    return attempts.selectExpr(
-        "*",
-        "CASE left(action, 1) WHEN 'F' THEN 'failure' WHEN 'A' THEN 'success' END AS status",
-        "substring_index(action, ' ', -1) AS auth_method",
-    )
-
-
-def _validate(captured: DataFrame, assumed_year: int | None) -> DataFrame:
-    # Only the times of logins are worth reading.
-    typed = _with_outcome(captured).withColumn("time_text", F.expr("nvl2(action, time_text, NULL)"))
-    typed = with_event_time(with_canonical_address(typed, "address_text"), assumed_year)
+def validate_attempts(captured: DataFrame, assumed_year: int | None = None) -> DataFrame:
+    """Turns the written time, address and port into event fields, and adds the `disposition`."""
+    typed = with_canonical_address(_with_outcome(captured), "address_text")
+    typed = with_event_time(typed, assumed_year)
     disposition = f"""
         CASE WHEN raw = '' THEN '{BLANK}'
         WHEN hostname IS NULL THEN 'not_sshd'
@@ -171,3 +170,19 @@ def _validate(captured: DataFrame, assumed_year: int | None) -> DataFrame:
         .withColumn("disposition", F.expr(disposition))
         .drop("time_text", "action", "address_text", "port_text")
     )
+
+
+def _is_skipped() -> Column:
+    return ~F.col("disposition").isin(PARSED, BLANK)
+
+
+def _with_outcome(attempts: DataFrame) -> DataFrame:
+    return attempts.selectExpr(
+        "*",
+        "CASE left(action, 1) WHEN 'F' THEN 'failure' WHEN 'A' THEN 'success' END AS status",
+        "substring_index(action, ' ', -1) AS auth_method",
+    )
+
+
+def _unterminated(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("raw", F.expr(r"trim(TRAILING '\r\n' FROM raw)"))

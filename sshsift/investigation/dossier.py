@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sshsift.detection.catalog import PASSWORD_SPRAY, SUCCESS_AFTER_FAILURES, is_rule
 from sshsift.detection.matching import ALERT, find_matches
 from sshsift.functions.events import is_success
-from sshsift.ingest.logins import parse_events
+from sshsift.investigation.host_logs import parse_host_logs
 from sshsift.investigation.timeline import case_timelines
 from sshsift.operators.joins import skew_join
 from sshsift.operators.networks import with_network
@@ -71,11 +71,10 @@ def write_dossiers(
     owners in `cases`, the numbered entries in `timeline`, and the alerts it names in `related`.
     `timeline.case_timelines` says what a timeline holds and how far `after_session` extends it.
     """
-    events = materialize(parse_events(auth_lines, assumed_year), "events")
-    matches = materialize(find_matches(events, settings), "matches")
+    logs = parse_host_logs(auth_lines, admin_lines, assumed_year)
+    matches = materialize(find_matches(logs.logins, settings), "matches")
     critical = matches.where(is_rule(SUCCESS_AFTER_FAILURES))
-    lines = auth_lines.unionByName(admin_lines)
-    timelines = case_timelines(lines, critical, assumed_year, after_session)
+    timelines = case_timelines(logs.activity, critical, after_session)
     entries = materialize(timelines.entries, "timeline-entries")
     numbered = with_row_number(entries, ["alert_key"], EVENT_ORDER, "entry_number")
     timeline = write_table(numbered, f"{output}/timeline")

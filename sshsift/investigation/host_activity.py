@@ -50,6 +50,17 @@ def activity_records(
 
     `username` is the acting user, or null where the record names none.
     """
+    records = with_record_form(syslog_records(lines, activity_programs(forms)), forms)
+    return timed_activity(with_event_time(records.dropna(subset="form"), assumed_year))
+
+
+def activity_programs(forms: Sequence[RecordForm] = RECORD_FORMS) -> str:
+    """A pattern for the programs that write any of the forms."""
+    return "|".join(dict.fromkeys(program for form in forms for program in form.programs))
+
+
+def with_record_form(records: DataFrame, forms: Sequence[RecordForm] = RECORD_FORMS) -> DataFrame:
+    """Adds `form`: the kind and the acting user by the first form that fits, or else null."""
     message = F.col("message")
 
     def reading(form: RecordForm) -> Column:
@@ -58,11 +69,10 @@ def activity_records(
         fields = F.struct(F.lit(form.kind).alias("kind"), user.cast("string").alias("username"))
         return F.when(F.col("program").isin(*form.programs) & message.rlike(pattern), fields)
 
-    programs = dict.fromkeys(program for form in forms for program in form.programs)
-    records = syslog_records(lines, "|".join(programs))
-    known = compute_once(records, {"form": F.coalesce(*map(reading, forms))}).dropna(subset="form")
-    return (
-        with_event_time(known, assumed_year)
-        .dropna(subset="event_time")
-        .select(*POSITION, "event_time", "hostname", "pid", "form.*", "raw")
-    )
+    return compute_once(records, {"form": F.coalesce(*map(reading, forms))})
+
+
+def timed_activity(records: DataFrame) -> DataFrame:
+    """The records that have both a `form` and an `event_time`, as rows of the activity table."""
+    known = records.where(F.isnotnull("form") & F.isnotnull("event_time"))
+    return known.select(*POSITION, "event_time", "hostname", "pid", "form.*", "raw")

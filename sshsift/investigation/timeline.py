@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from sshsift.functions.events import is_success
 from sshsift.functions.times import DAY, HOUR, WEEK, micros
-from sshsift.ingest.records import syslog_records
-from sshsift.investigation.host_activity import activity_records
 from sshsift.operators.as_of import as_of
 from sshsift.operators.joins import interval_join, skew_join
 from sshsift.operators.ordered import running_min
@@ -30,18 +28,14 @@ class Timelines:
     entries: DataFrame
 
 
-def case_timelines(
-    lines: DataFrame, matches: DataFrame, assumed_year: int | None = None, after_session: int = 0
-) -> Timelines:
-    """The timelines for the `matches` of success-after-failures alerts.
+def case_timelines(activity: DataFrame, matches: DataFrame, after_session: int = 0) -> Timelines:
+    """The timelines for the success-after-failures `matches` among the logins of `HostLogs`.
 
     Besides those logins, a timeline holds the account's activity on the host and the host's records
     that name no account. It runs from the login to the next close of a session with the login's
     pid, and `after_session` microseconds further; if no such close is logged, for WITHOUT_CLOSE.
     """
-    successes = matches.where(is_success()).select("alert_key", "username", "event_time", "raw")
-    logins = syslog_records(successes).select("alert_key", *_ACCOUNT, "pid", "event_time")
-    activity = activity_records(lines, assumed_year)
+    logins = matches.where(is_success()).select("alert_key", *_ACCOUNT, "pid", "event_time")
     on_their_hosts = skew_join(activity, logins.select("hostname").distinct(), ["hostname"])
     activity = materialize(on_their_hosts, "host-activity")
     spans = materialize(_spans(logins, activity, after_session), "timeline-spans")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES
 from sshsift.detection.matching import find_matches
 from sshsift.functions.times import HOUR
-from sshsift.ingest.logins import parse_events
 from sshsift.investigation import activity, movement
 from sshsift.investigation.dossier import FleetRecords, write_dossiers
 from sshsift.investigation.host_activity import activity_records
+from sshsift.investigation.host_logs import parse_host_logs
 from sshsift.investigation.timeline import case_timelines
 from sshsift.plans import LOG_YEAR
 from sshsift.sources.scratch import materialize, new_folder, scratch_folder, scratch_scope
@@ -55,14 +55,14 @@ def preserve_case_logs(
     hours_after_session: int = 0,
 ) -> DataFrame:
     """Copies the log files that case files cite, with a checksum manifest of all log files."""
-    lines = read_host_lines(spark, data_dir)
+    admin_lines = read_table(spark, data_dir, "admin_lines")
     evidence = EvidenceFolder(spark, f"{output or new_folder(spark, 'cases')}/evidence")
     with scratch_scope(spark):
-        events = materialize(parse_events(read_lines(spark, data_dir), year), "events")
-        matches = materialize(find_matches(events, rules=[SUCCESS_AFTER_FAILURES]), "matches")
-        citations = case_timelines(lines, matches, year, hours_after_session * HOUR).entries
+        fleet = parse_host_logs(read_lines(spark, data_dir), admin_lines, year)
+        matches = materialize(find_matches(fleet.logins, rules=[SUCCESS_AFTER_FAILURES]), "matches")
+        citations = case_timelines(fleet.activity, matches, hours_after_session * HOUR).entries
         logs = scratch_folder(spark, "logs")
-        spool_whole_logs(lines, logs)
+        spool_whole_logs(read_host_lines(spark, data_dir), logs)
         return evidence.preserve(logs, citations).drop("copy_path")
 
 
