@@ -7,6 +7,7 @@ writer at a time is assumed.
 
 import re
 from collections.abc import Iterator, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from sshsift.sources import filesystem
 from sshsift.sources.tables import empty_table
 
 _COMMIT_FOLDER = re.compile(r"commit_id=(\d+)")
+# Up to this many values are looked up in the files' Bloom filters; more are joined instead.
+_MOST_PROBES = 1000
 
 
 class CommitLog:
@@ -40,10 +43,12 @@ class CommitLog:
     def folder(self, commit_id: int) -> str:
         return f"{self.path}/commit_id={commit_id}"
 
-    def commit(self, rows: DataFrame, commit_id: int, partition_by: Sequence[str] = ()) -> None:
+    def commit(
+        self, rows: DataFrame, commit_id: int, partition_by: Sequence[str] = (), **options
+    ) -> None:
         """Adds the rows under that number, unless the number is taken already."""
         if not self.has_commit(commit_id):
-            writer = rows.write.options(**filesystem.WITH_FINISHED_MARKER)
+            writer = rows.write.options(**filesystem.WITH_FINISHED_MARKER, **options)
             writer.partitionBy(*partition_by).mode("overwrite").parquet(self.folder(commit_id))
 
     def read(self, commit_ids: Sequence[int] | None = None) -> DataFrame:
@@ -68,7 +73,8 @@ class UpsertTable(CommitLog):
     """A table with one current row per key. A commit holds only the rows that changed.
 
     Every `rewrite_every`-th commit holds the whole table, so readers never look further back.
-    Files are sorted by `order`, so that a reader who filters on it can skip most of them.
+    Files are sorted by `order`, so that a reader who filters on it can skip most of them. The key
+    column `indexed` gets Bloom filters, so that a few of its values are found without a full scan.
     """
 
     def __init__(
@@ -79,11 +85,20 @@ class UpsertTable(CommitLog):
         schema: StructType | str | None = None,
         rewrite_every: int = 50,
         order: Sequence[str] = (),
+        indexed: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.rewrite_every = rewrite_every
         self._order = order
+        self._indexed = indexed
+        self._end: int | None = None
+
+    def before(self, commit_id: int) -> "UpsertTable":
+        """The table as that commit finds it. If commits have no gaps, old ones are never listed."""
+        earlier = copy(self)
+        earlier._end = commit_id
+        return earlier
 
     def upsert(self, rows: DataFrame, commit_id: int, removed: DataFrame | None = None) -> None:
         """Inserts or replaces the rows, and takes out the other keys that `removed` lists."""
@@ -92,14 +107,15 @@ class UpsertTable(CommitLog):
             known = [name for name in rows.columns if name in removed.columns]
             tombstones = removed.select(*known, F.lit(True).alias("is_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if commit_id % self.rewrite_every == 0 and self._current_commits():
-            versions = self._versions().unionByName(
+        earlier = self.before(commit_id)
+        if commit_id % self.rewrite_every == 0 and earlier._current_commits():
+            versions = earlier._versions().unionByName(
                 changes.withColumn("commit_id", F.lit(commit_id))
             )
             changes = self._newest(versions).drop("commit_id")
         if self._order:
             changes = changes.sortWithinPartitions(*self._order)
-        self.commit(changes, commit_id)
+        self.commit(changes, commit_id, **_index_options(self._indexed) if self._indexed else {})
 
     def current(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a table of some of the key columns.
@@ -109,17 +125,30 @@ class UpsertTable(CommitLog):
         """
         versions = self._versions() if where is None else self._versions().where(where)
         if matching is not None:
-            versions = skew_join(versions, matching.distinct(), matching.columns, "left_semi")
+            versions = self._agreeing(versions, matching.dropna().distinct())
         return self._newest(versions).drop("commit_id", "is_removed")
 
+    def _agreeing(self, versions: DataFrame, wanted: DataFrame) -> DataFrame:
+        if wanted.columns == [self._indexed]:
+            probes = [value for (value,) in wanted.take(_MOST_PROBES + 1)]
+            if len(probes) <= _MOST_PROBES:
+                return versions.where(F.col(self._indexed).isin(probes))
+        return skew_join(versions, wanted, wanted.columns, "left_semi")
+
     def _versions(self) -> DataFrame:
         schema = self.schema and StructType(list(self.schema)).add("is_removed", "boolean")
         return CommitLog(self.spark, self.path, schema).read(self._current_commits())
 
     def _current_commits(self) -> list[int]:
         """The commits back to the last one that holds the whole table."""
+        if self._end is not None:
+            whole = (self._end - 1) // self.rewrite_every * self.rewrite_every
+            if self.has_commit(whole):
+                return list(filter(self.has_commit, range(whole, self._end)))
         commit_ids = []
         for commit_id in self._newest_commits():
+            if self._end is not None and commit_id >= self._end:
+                continue
             commit_ids.append(commit_id)
             if commit_id % self.rewrite_every == 0:
                 break
@@ -132,3 +161,13 @@ class UpsertTable(CommitLog):
             .where((F.col("age") == 1) & ~F.col("is_removed"))
             .drop("age")
         )
+
+
+def _index_options(column: str) -> dict[str, object]:
+    """Small row groups, of which a full set of probes reads about one in a hundred in vain."""
+    return {
+        "parquet.block.size": 4 << 20,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.01 / _MOST_PROBES,
+    }

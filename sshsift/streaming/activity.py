@@ -67,7 +67,8 @@ class LiveSourceSpells(LiveJob):
         # An arrived stretch is shorter than the gap, so twice the gap reaches beyond its end.
         spans = touched_spans(arrived, 2 * self._max_gap, "first_seen")
         is_near = within(F.col("first_seen"), spans, until=F.col("last_seen"))
-        before = materialize(self.result.current(arrived.select(*address), is_near), "old-spells")
+        stored = self.result.before(batch_id).current(arrived.select(*address), is_near)
+        before = materialize(stored, "old-spells")
         totals = {name: F.sum(name) for name in ("failures", "successes")}
         after = spells(before.unionByName(arrived), address, self._max_gap, totals)
         after = materialize(after, "new-spells")

@@ -43,6 +43,7 @@ class LiveAlerts(LiveJob):
     A new event can only add to the windows that it falls in. So each batch runs the rules on the
     stored events near its own, and an alert found there replaces the stored one if it is
     stronger. Windows that this neighbourhood cuts short score too low, and never win wrongly.
+    Only the stored alerts of the addresses that fire in the batch are looked up.
     """
 
     def __init__(
@@ -52,7 +53,10 @@ class LiveAlerts(LiveJob):
         settings: DetectionSettings = DEFAULT_SETTINGS,
         rules: Sequence[Rule] = RULES,
     ):
-        super().__init__(path, UpsertTable(spark, f"{path}/alerts", ALERT, _ALERT_SCHEMA))
+        table = UpsertTable(
+            spark, f"{path}/alerts", ALERT, _ALERT_SCHEMA, order=["source_ip"], indexed="source_ip"
+        )
+        super().__init__(path, table)
         self._settings = settings
         self._rules = rules
         self._history = History(spark, f"{path}/history", _HISTORY_SCHEMA)
@@ -67,8 +71,8 @@ class LiveAlerts(LiveJob):
         arrived = history.where(F.col("batch_id") == batch_id)
         nearby = materialize(events_near(history, arrived, subject, reach), "nearby-events")
         found = outline_alerts(nearby, self._settings, self._rules)
-        found = found.select("*", self._settings.as_column())
-        known = self.result.current(matching=arrived.select("source_ip"))
+        found = materialize(found.select("*", self._settings.as_column()), "nearby-alerts")
+        known = self.result.before(batch_id).current(found.select("source_ip"))
         stored = known.select(*ALERT, _weakness().alias("stored"))
         stronger = found.join(stored, list(ALERT), "left").where(
             F.col("stored").isNull() | (_weakness() < F.col("stored"))

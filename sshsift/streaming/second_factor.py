@@ -53,7 +53,7 @@ class LiveLoginsWithoutMfa(LiveJob):
         new = arrived.where(is_login).select(*login, F.lit(True).alias("is_new"))
         approvals = arrived.where(~is_login)
         is_near = within(F.col("event_time"), spans)
-        listed = self.result.current(approvals.select("username"), is_near)
+        listed = self.result.before(batch_id).current(approvals.select("username"), is_near)
         listed = events_near(listed, approvals, ["username"], self._tolerance)
         to_judge = new.unionByName(listed.withColumn("is_new", F.lit(False)))
         judged = count_covering(
