@@ -1,5 +1,6 @@
 """How often each term occurs, and in how many documents, per language and source."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,9 +16,11 @@ GROUP = ["lang", "source"]
 
 # Keeps ASCII letters, in lower case, and all bytes beyond ASCII. The rest, which parts terms, is 0.
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0 for byte in range(256)).lower()
+_REST_OF_TERM = re.compile(rb"[A-Za-z\x80-\xff]*+")
 _BYTES_AT_ONCE = 4 << 20
-# A task adds up this many partial counts before it passes them on.
-_ROWS_HELD = 1 << 20
+# A task adds up this many partial counts, or this many bytes of them, before it passes them on.
+_ROWS_HELD, _BYTES_HELD = 1 << 20, 64 << 20
+_ROWS_PER_BATCH = 1 << 16
 
 
 def with_nulls_as_empty(docs: DataFrame, *columns: str) -> DataFrame:
@@ -43,12 +46,31 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         order = pc.sort_indices(batch, [(name, "ascending") for name in GROUP]).to_numpy()
         sizes = pc.binary_length(batch["text"]).to_numpy()[order]
         for part in slices_within(sizes, _BYTES_AT_ONCE):
-            held.append(_count(batch.take(order[part])))
-            if sum(map(len, held)) > _ROWS_HELD:
-                yield from _added_up(held)
+            count = _count_in_portions if sizes[part.start] > _BYTES_AT_ONCE else _count
+            held.append(count(batch.take(order[part])))
+            held_bytes = sum(counts.get_total_buffer_size() for counts in held)
+            if sum(map(len, held)) > _ROWS_HELD or held_bytes > _BYTES_HELD:
+                yield from _added_up(held).to_batches(_ROWS_PER_BATCH)
                 held = []
     if held:
-        yield from _added_up(held)
+        yield from _added_up(held).to_batches(_ROWS_PER_BATCH)
+
+
+def _count_in_portions(doc: pa.RecordBatch) -> pa.Table:
+    """The counts of one long document, which is one holder of a term however many portions are."""
+    group = doc.select(GROUP)
+    portions = (pa.array([portion]) for portion in _portions(doc["text"][0].as_buffer()))
+    counts = _added_up([_count(group.append_column("text", portion)) for portion in portions])
+    return counts.drop_columns("documents").append_column("documents", pa.repeat(1, len(counts)))
+
+
+def _portions(text: pa.Buffer) -> Iterator[bytes]:
+    """All of a text, cut only between terms."""
+    start = 0
+    while start < len(text):
+        end = _REST_OF_TERM.match(text, start + _BYTES_AT_ONCE).end()
+        yield text[start:end].to_pybytes()
+        start = end
 
 
 def _count(docs: pa.RecordBatch) -> pa.Table:
@@ -84,7 +106,7 @@ def _terms(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return terms.dictionary_encode(), owners_of(np.diff(np.searchsorted(starts, text_starts)))
 
 
-def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+def _added_up(counts: list[pa.Table]) -> pa.Table:
     grouped = pa.concat_tables(counts).group_by([*GROUP, "term"], use_threads=False)
     sums = grouped.aggregate([("uses", "sum"), ("documents", "sum")])
-    return sums.rename_columns(counts[0].column_names).to_batches(max_chunksize=1 << 16)
+    return sums.rename_columns(counts[0].column_names)

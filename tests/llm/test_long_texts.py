@@ -1,10 +1,16 @@
 """One huge text is read to its end, in little more memory than the hashes of its words take."""
 
+import re
 import tracemalloc
+from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from sshsift.llm import term_counts
+from sshsift.llm.fingerprints import QuartileDigest
 from sshsift.llm.hashing import code_points, portions, word_hashes, words_of
 from sshsift.llm.leaks import HashedItems, LeakFinder, LeakSettings
 from sshsift.llm.quality import text_features
@@ -30,8 +36,26 @@ def leaks_its_ending(text: str) -> bool:
     return len(finder.in_texts([text])["leaks"][0]) == 1
 
 
+def counted_terms(*texts: str) -> list[pa.RecordBatch]:
+    docs = pa.RecordBatch.from_pylist([{"lang": "a", "source": "b", "text": t} for t in texts])
+    return list(term_counts._count_partition(iter([docs])))
+
+
+def has_the_ending_among_its_terms(text: str) -> bool:
+    def terms(text: str) -> set[str]:
+        return {term for batch in counted_terms(text) for term in batch["term"].to_pylist()}
+
+    return terms(ENDING) <= terms(text)
+
+
 @pytest.mark.parametrize(
-    "reader", [has_the_ending_among_its_features, is_toxic_by_its_ending, leaks_its_ending]
+    "reader",
+    [
+        has_the_ending_among_its_features,
+        is_toxic_by_its_ending,
+        leaks_its_ending,
+        has_the_ending_among_its_terms,
+    ],
 )
 def test_twenty_million_characters_take_under_seven_bytes_each(reader):
     stretch = prose(1, 200_000)[: 10**6 - 1]
@@ -45,6 +69,35 @@ def test_twenty_million_characters_take_under_seven_bytes_each(reader):
         tracemalloc.stop()
 
 
+def test_the_digest_of_twenty_million_characters_takes_under_three_bytes_each():
+    text = prose(1, 200_000)[: 10**6] * 20
+    tracemalloc.start()
+    try:
+        QuartileDigest().of_texts([text])
+        assert tracemalloc.get_traced_memory()[1] < 3 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("bytes_at_once", [1, 7, 100])
+def test_terms_and_their_documents_are_counted_alike_in_portions(bytes_at_once):
+    texts = ["Ab ab,AB é😀É-x " * 20, "ab", "", "字" * 90 + " ab", "1, 2; " * 30, "x" * 100 + "  "]
+    found = [re.findall("[a-z\x80-\U0010ffff]+", t.encode().lower().decode()) for t in texts]
+    uses = Counter(term for terms in found for term in terms)
+    with patch.object(term_counts, "_BYTES_AT_ONCE", bytes_at_once):
+        rows = pa.Table.from_batches(counted_terms(*texts)).to_pylist()
+    assert sorted((row["term"], row["uses"], row["documents"]) for row in rows) == sorted(
+        (term, count, sum(term in terms for terms in found)) for term, count in uses.items()
+    )
+
+
+def test_a_task_passes_on_a_few_long_terms_before_they_pile_up():
+    texts = [letter * 1000 for letter in "字文言語"]
+    with patch.multiple(term_counts, _BYTES_AT_ONCE=3000, _BYTES_HELD=5000):
+        batches = counted_terms(*texts)
+    assert [batch["term"].to_pylist() for batch in batches] == [texts[:2], texts[2:]]
+
+
 def test_portions_lose_no_character_and_cut_no_word():
     text = prose(1, 150_000) + "字" * 600_000
     assert "".join(portions(text)) == text and max(map(len, portions(text))) < 300_000
