@@ -41,6 +41,22 @@ class PrefixTrie:
         joined = self.nodes.join(digests.toDF("node", "ends_sha256"), "node", "left")
         return joined.drop("node", "parent").fillna({"ends_sha256": EMPTY_LIST_DIGEST})
 
+    def conversations(self) -> DataFrame:
+        """One row per conversation, with its `n_turns` and whether it adds anything to the others.
+
+        `first_copy` is the least conversation with the very same turns, and `n_longer` counts those
+        that go on beyond them. Without all that are `is_redundant`, the trie has the same nodes.
+        """
+        copies = self.endings.groupBy("node").agg(
+            F.min("conv_id").alias("first_copy"), F.count("*").alias("n_copies")
+        )
+        ends = copies.join(self.nodes, "node").selectExpr(
+            "node", "depth AS n_turns", "first_copy", "n_convs - n_copies AS n_longer", "n_copies"
+        )
+        placed = lookup_join(self.endings, materialize(ends, "trie-ends"), ["node"], "n_copies")
+        is_redundant = (F.col("conv_id") != F.col("first_copy")) | (F.col("n_longer") > 0)
+        return placed.drop("node").withColumn("is_redundant", is_redundant)
+
 
 def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
     """The trie of (conv_id, turn, role, text) rows. `conversations` may add ids without turns.

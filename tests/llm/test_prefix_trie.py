@@ -97,9 +97,23 @@ def test_matches_brute_force_with_nulls_ties_and_repeats(spark, either_way):
     assert values(trie.report()) == brute_force(rows, turnless=(-99,))
 
 
+def test_copies_and_mere_openings_of_other_conversations_are_redundant(spark):
+    talks = dict(enumerate(["ab", "abc", "abd", "b", "ab", "", *["c"] * 23], start=1))
+    rows = [(c, turn, "user", text) for c, talk in talks.items() for turn, text in enumerate(talk)]
+    expected = []
+    for conv_id, talk in talks.items():
+        first = min(c for c, other in talks.items() if other == talk)
+        longer = sum(other != talk and other.startswith(talk) for other in talks.values())
+        expected.append((conv_id, len(talk), first, longer, conv_id not in (2, 3, 4, 7)))
+    turnless = frame(spark, "conv_id long", [(6,)])
+    trie = build_prefix_trie(frame(spark, "conversations", rows), turnless)
+    assert values(trie.conversations()) == expected
+
+
 def test_without_conversations_there_is_no_node(spark):
-    report = build_prefix_trie(frame(spark, "conversations", [])).report()
-    assert report.count() == 0
+    trie = build_prefix_trie(frame(spark, "conversations", []))
+    report = trie.report()
+    assert report.count() == trie.conversations().count() == 0
     assert [kind for _, kind in report.dtypes] == [*["bigint"] * 7, "string"]
 
 
