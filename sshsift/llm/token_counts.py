@@ -2,10 +2,13 @@
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping
+from ctypes import c_float
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -18,6 +21,10 @@ from sshsift.llm.workers import text_function
 # SentencePiece's sign for a space, and how far an unknown character scores below the worst piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+# Its score for each byte of a user-defined piece after the first, and the size beyond which it
+# sets a path's score back to zero.
+USER_DEFINED_BONUS = 0.1
+SCORE_LIMIT = 100_000.0
 
 # Two ways to cut a text: before the spaces, and also where letters meet punctuation or digits.
 _SIGNS = r"\x00-@\[-`{-\xbf\u2000-\u206f"
@@ -52,6 +59,7 @@ class PieceCounter:
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
+        self._longest = max(map(len, scores))
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         # All paths meet at a cut that neither a piece nor a fused run of unknowns can span. The
         # words between such cuts are searched apart, and each only once.
@@ -108,6 +116,56 @@ class PieceCounter:
         return counts[-1]
 
 
+class _BestPath(NamedTuple):
+    """The best way to a position. `offset` was taken off its score, and off all paths across it."""
+
+    score: float = 0.0
+    offset: float = 0.0
+    pieces: int = 0
+    ends_unknown: bool = False
+
+
+class SinglePrecisionCounter(PieceCounter):
+    """The search with every sum rounded as the tokenizer rounds it, which settles near ties.
+
+    A word's count then depends on the score of all the text before it. So no word is remembered,
+    and this is much slower. It holds only as many positions as the longest piece has characters.
+    """
+
+    def count(self, normalized: str) -> int:
+        paths = deque([_BestPath()], maxlen=self._longest)
+        for character, endings in zip(normalized, self._endings(normalized)):
+            best, count, is_unknown = -math.inf, 0, False
+            for length in range(max(endings, default=1), 0, -1):
+                start = paths[-length]
+                if start.offset:
+                    best = c_float(best - start.offset).value
+                score = c_float(start.score + endings.get(length, -math.inf)).value
+                if score > best:
+                    best, count = score, start.pieces + 1
+            if 1 not in endings:
+                start = paths[-1]
+                score = c_float(start.score + c_float(self._unknown_score).value).value
+                if score > best:
+                    is_new = not start.ends_unknown
+                    added = len(character.encode()) if self._byte_fallback else is_new
+                    best, count, is_unknown = score, start.pieces + added, True
+            offset = best if abs(best) > SCORE_LIMIT else 0.0
+            paths.append(_BestPath(best - offset, offset, count, is_unknown))
+        return paths[-1].pieces
+
+    def _endings(self, text: str) -> Iterator[dict[int, float]]:
+        """For each character, the scores of the pieces that end with it, by their lengths."""
+        matches = self._pieces.iter(text)
+        match = next(matches, None)
+        for last in range(len(text)):
+            found = []
+            while match is not None and match[0] == last:
+                found.append(match[1])
+                match = next(matches, None)
+            yield dict(found)
+
+
 @dataclass(frozen=True)
 class UnigramTokenizer:
     """The normalizer and the scored pieces of a SentencePiece model.
@@ -115,10 +173,14 @@ class UnigramTokenizer:
     A unigram model's scores are used as they are. A BPE model holds merge ranks in their place;
     with `scores_are_ranks`, Zipf's law turns those into log-probabilities. The counts are then
     those of a unigram tokenizer with that vocabulary, which lie close to the BPE model's own.
+
+    `single_precision` repeats the tokenizer's rounding, at a high price in speed. By default that
+    is done only for models with user-defined pieces, between which rounding decides all the time.
     """
 
     model: bytes
     scores_are_ranks: bool = False
+    single_precision: bool | None = None
 
     @classmethod
     def from_file(cls, path: str | Path, scores_are_ranks: bool = False) -> "UnigramTokenizer":
@@ -129,18 +191,23 @@ class UnigramTokenizer:
         model = self._processor
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ids = [n for n in range(len(model)) if not any(is_special(n) for is_special in special)]
+        pieces = [model.id_to_piece(n) for n in ids]
         scores = np.array([model.get_score(n) for n in ids])
         if self.scores_are_ranks:
             ranks = np.searchsorted(np.sort(-scores), -scores) + 1
             scores = -np.log(ranks * np.sum(1 / ranks))
+        else:
+            # Only a user-defined piece is stored with a log-probability of zero.
+            bonuses = [USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in pieces]
+            scores = np.where(scores == 0, bonuses, scores)
         # Sums of single-precision scores are exact as doubles, so ties are real ties.
-        return dict(zip(map(model.id_to_piece, ids), scores.astype(np.float32).tolist()))
+        return dict(zip(pieces, scores.astype(np.float32).tolist()))
 
     def count(self, texts: list[str]) -> dict[str, list[int]]:
         return {"n_tokens": [self._counter.count(self._processor.normalize(t)) for t in texts]}
 
     def __reduce__(self) -> tuple:
-        return type(self), (self.model, self.scores_are_ranks)
+        return type(self), (self.model, self.scores_are_ranks, self.single_precision)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -149,7 +216,10 @@ class UnigramTokenizer:
     @cached_property
     def _counter(self) -> PieceCounter:
         byte_fallback = any(map(self._processor.is_byte, range(len(self._processor))))
-        return PieceCounter(self.piece_scores(), byte_fallback)
+        scores, rounds = self.piece_scores(), self.single_precision
+        if rounds is None:
+            rounds = max(scores.values()) >= 0
+        return (SinglePrecisionCounter if rounds else PieceCounter)(scores, byte_fallback)
 
 
 def count_tokens(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:

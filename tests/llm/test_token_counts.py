@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,13 +20,17 @@ MODEL_FILE = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 BYTES = [f"<0x{byte:02X}>" for byte in range(256)]
 
 
-def unigram_model(scores: dict[str, float], byte_fallback: bool = False) -> bytes:
+def unigram_model(
+    scores: dict[str, float], byte_fallback: bool = False, user_defined: Sequence[str] = ()
+) -> bytes:
     model, kind = ModelProto(), ModelProto.SentencePiece
     model.trainer_spec.byte_fallback = byte_fallback
     model.normalizer_spec.remove_extra_whitespaces = False
     model.pieces.add(piece="<unk>", type=kind.UNKNOWN)
     for piece in BYTES if byte_fallback else ():
         model.pieces.add(piece=piece, type=kind.BYTE)
+    for piece in user_defined:
+        model.pieces.add(piece=piece, type=kind.USER_DEFINED)
     for piece, score in scores.items():
         model.pieces.add(piece=piece, score=score)
     return model.SerializeToString()
@@ -50,6 +55,29 @@ def test_counts_equal_those_of_sentencepiece_under_many_ties(letters, byte_fallb
         assert UnigramTokenizer(model).count(texts)["n_tokens"] == list(expected)
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("worst_score", [-4, -12_000])
+def test_user_defined_pieces_and_huge_sums_count_as_in_sentencepiece(worst_score, byte_fallback):
+    chance = random.Random(worst_score)
+    for _ in range(60):
+        words = ["".join(chance.choices("ab.é", k=chance.randint(1, 4))) for _ in range(18)]
+        pieces = list(dict.fromkeys([*words, "▁"]))
+        scores = {piece: chance.uniform(worst_score, -0.01) for piece in pieces[5:]}
+        model = unigram_model(scores, byte_fallback, user_defined=pieces[:5])
+        texts = ["".join(chance.choices("aabb.é 😀", k=size)) for size in (0, 1, 30, 40, 1500)]
+        expected = map(len, map(SentencePieceProcessor(model_proto=model).encode, texts))
+        assert UnigramTokenizer(model).count(texts)["n_tokens"] == list(expected)
+
+
+def test_single_precision_settles_a_near_tie_as_sentencepiece_does(spark):
+    model, text = unigram_model({"▁": -1, "a": -2, "b": -2, "ab": -4.001}), "ab " * 50_000
+    expected = len(SentencePieceProcessor(model_proto=model).encode(text))
+    docs = frame(spark, "documents", [(1, text)])
+    counted = count_tokens(docs, UnigramTokenizer(model, single_precision=True))
+    assert 100_000 < expected < 150_000
+    assert values(counted, "n_tokens") == [(expected,)]
+
+
 def test_counts_do_not_depend_on_how_many_words_are_remembered(monkeypatch):
     chance = random.Random(0)
     scores = {"▁": -2, "a": -2, "b": -2, "▁a": -3, "ab": -3, "bab": -4}
