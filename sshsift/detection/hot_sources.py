@@ -4,47 +4,53 @@ Their windows are found first, from narrow rows and with the work cut up by time
 windows are then joined back to the events, which are never gathered by address.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.detection.catalog import SUCCESS_AFTER_FAILURES, Rule, peak_thresholds, per_rule
-from sshsift.detection.lookback import successes_with_recent_failures, with_both_outcomes
+from sshsift.detection.lookback import near_suspect_successes, successes_with_recent_failures
 from sshsift.functions.events import is_failure
 from sshsift.functions.times import micros
 from sshsift.operators.joins import interval_join
-from sshsift.operators.ordered import HotGroups
-from sshsift.operators.windows import peak_windows
+from sshsift.operators.windows import Trailing, peak_windows_in_slices
 from sshsift.schemas import EVENT_ORDER, EVENT_ORDER_TYPE, IDENTITY, POSITION, POSITION_TYPE
 from sshsift.settings import DetectionSettings
 from sshsift.sources.scratch import materialize
 
+PeakSearch = Callable[[DataFrame, Sequence[str], Mapping[Trailing, int]], DataFrame]
+
 
 def match(
     events: DataFrame,
     settings: DetectionSettings,
     rules: Sequence[Rule],
-    scope: Sequence[str],
-    hot: HotGroups,
+    scope: Sequence[str] = (),
     weight: str | None = None,
+    find_peaks: PeakSearch = peak_windows_in_slices,
 ) -> DataFrame:
     """The matched events, each with rule_id, last_seen, success and first_failure.
 
-    `weight` names a column that says how many events a row stands for.
+    `weight` names a column that says how many events a row stands for. The default `find_peaks`
+    takes every address for a hot one.
     """
-    needed = dict.fromkeys(filter(None, [*scope, *IDENTITY, *EVENT_ORDER, "status", weight]))
+    if scope:
+        # Unlike a null, a struct that holds one equals itself in a join.
+        events, scope = events.withColumn("_run", F.struct(*scope)), ["_run"]
+    needed = filter(None, [*scope, *IDENTITY, *EVENT_ORDER, "status", weight])
     narrow = materialize(events.select(*needed), "hot-events")
     peak_rules = [rule for rule in rules if rule is not SUCCESS_AFTER_FAILURES]
     found = []
     if peak_rules:
         failures = narrow.where(is_failure())
-        found.append(_worst_windows(failures, settings, peak_rules, scope, hot, weight))
+        found.append(_worst_windows(failures, settings, peak_rules, scope, weight, find_peaks))
     if SUCCESS_AFTER_FAILURES in rules:
         found.append(_first_suspect_successes(narrow, settings, scope, weight))
     windows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
-    return _members(events, materialize(windows, "hot-windows"), settings, rules, scope)
+    windows = materialize(windows, "hot-windows")
+    return _members(events, windows, settings, rules, scope).drop("_run")
 
 
 def _worst_windows(
@@ -52,13 +58,13 @@ def _worst_windows(
     settings: DetectionSettings,
     rules: Sequence[Rule],
     scope: Sequence[str],
-    hot: HotGroups,
     weight: str | None,
+    find_peaks: PeakSearch,
 ) -> DataFrame:
     address = [*scope, "source_ip"]
     firsts = failures.groupBy(*address).agg(F.min(F.struct(*POSITION)).alias("first_failure"))
     return (
-        peak_windows(failures, address, peak_thresholds(rules, settings, weight), hot)
+        find_peaks(failures, address, peak_thresholds(rules, settings, weight))
         .join(firsts, address)
         .select(
             *address,
@@ -74,10 +80,12 @@ def _first_suspect_successes(
     events: DataFrame, settings: DetectionSettings, scope: Sequence[str], weight: str | None
 ) -> DataFrame:
     rule = SUCCESS_AFTER_FAILURES
-    identity, threshold = [*scope, *rule.subject], rule.threshold(settings)
-    candidates = with_both_outcomes(events, identity, 1 if weight else threshold)
+    identity = [*scope, *rule.subject]
+    threshold, width = rule.threshold(settings), rule.window(settings)
+    candidates = near_suspect_successes(events, identity, width, threshold, weight)
+    candidates = materialize(candidates, "suspect-events")
     return (
-        successes_with_recent_failures(candidates, identity, rule.window(settings), weight=weight)
+        successes_with_recent_failures(candidates, identity, width, weight=weight)
         .where(F.col("recent_failures") >= threshold)
         .groupBy(*identity)
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sshsift.functions.events import is_failure, is_success
-from sshsift.functions.times import floor_div, micros
+from sshsift.functions.times import floor_div, micros, time_bucket
 from sshsift.operators.joins import skew_join
 from sshsift.operators.ordered import HotGroups, find_hot_groups, running_sum, with_running
 from sshsift.schemas import IDENTITY, POSITION
@@ -40,6 +40,30 @@ def with_both_outcomes(events: DataFrame, keys: Sequence[str], failures: int) ->
     return skew_join(hashed, materialize(mixed, "mixed-keys"), ["_key"], "left_semi").drop("_key")
 
 
+def near_suspect_successes(
+    events: DataFrame, keys: Sequence[str], width: int, failures: int, weight: str | None = None
+) -> DataFrame:
+    """Keeps each success that has that many recent failures, with those, and little else.
+
+    In buckets of `width`, such a success has its failures in its own bucket and the one before, and
+    plain counts show where that can be. Of an attacker who gets in after weeks, only the last
+    minutes are left to sort. A success that is kept for a neighbour's sake may lose failures, but
+    had too few anyway. `weight` names a column that says how many failures a row stands for.
+    """
+    cell, bucket = ["_key", "_bucket"], F.col("_bucket")
+    placed = events.withColumns({"_key": F.xxhash64(*keys), "_bucket": time_bucket(width)})
+    reached = F.sequence(bucket, bucket + is_failure().cast("int"))
+    failed = F.sum(F.when(is_failure(), F.col(weight) if weight else 1))
+    suspect = (
+        placed.withColumn("_bucket", F.explode(reached))
+        .groupBy(*cell)
+        .agg((F.bool_or(is_success()) & (failed >= failures)).alias("is_suspect"))
+        .where("is_suspect")
+        .select("_key", F.explode(F.array(bucket - 1, bucket)).alias("_bucket"))
+    )
+    return skew_join(placed, materialize(suspect, "suspect-times"), cell, "left_semi").drop(*cell)
+
+
 def failure_timeline(events: DataFrame, columns: Sequence[str], width: Column | int) -> DataFrame:
     """The timeline. `step` is +1 for a failure, -1 for its expiry and 0 for a success."""
     steps = F.when(is_failure(), F.lit([1, -1])).otherwise(F.lit([0]))

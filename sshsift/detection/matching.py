@@ -57,7 +57,7 @@ def find_matches(
     ordinary = ordinary_sources.match(hot.exclude(events), settings, rules, scope)
     result = then(ordinary.select(*columns), NO_HOT_GROUPS)
     if hot.hashes:
-        spread = hot_sources.match(hot.select(events), settings, rules, scope, hot)
+        spread = hot_sources.match(hot.select(events), settings, rules, scope)
         result = result.unionByName(then(spread.select(*columns), hot))
     return result
 

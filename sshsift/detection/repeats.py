@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sshsift.detection import hot_sources
 from sshsift.detection.catalog import RULES, alert_key
 from sshsift.functions.events import is_failure
-from sshsift.operators.ordered import find_hot_groups
+from sshsift.operators.windows import peak_windows
 from sshsift.settings import DEFAULT_SETTINGS, DetectionSettings
 
 
@@ -22,8 +22,8 @@ def find_weighted_matches(
     The alerts are those that `matching.find_matches` would give for every attempt as an event of
     its own. Of a repeated success only the first is matched, since that one already alerts.
     """
-    hot = find_hot_groups(events, ["source_ip"])
+    matches = hot_sources.match(events, settings, RULES, weight="attempts", find_peaks=peak_windows)
     matched = F.when(is_failure(), F.col("attempts")).otherwise(1)
-    return hot_sources.match(events, settings, RULES, (), hot, weight="attempts").select(
+    return matches.select(
         alert_key().alias("alert_key"), "rule_id", matched.alias("matched"), *events.columns
     )

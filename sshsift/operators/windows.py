@@ -12,7 +12,7 @@ one row per microsecond of a slice, or one row per slice.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import SECOND, floor_div, micros, time_bucket
@@ -83,17 +83,52 @@ def peak_windows(
     Returns (keys, scoring, window_end, score, event_count), where `scoring` is the index into
     `thresholds`. Equal scores go to the window with more events, then to the earlier one.
     """
+    hot = hot or find_hot_groups(events, keys)
     counts, merits = _merits(thresholds)
-    return (
-        trailing_counts(events, keys, counts, hot)
-        .where(F.coalesce(*merits).isNotNull())
-        .groupBy(*keys)
-        .agg(F.array(*map(F.max, merits)).alias("peaks"))
-        .select(*keys, F.posexplode("peaks").alias("scoring", "peak"))
-        .where(F.col("peak").isNotNull())
-        .withColumn("window_end", _window_end(F.col("peak")))
-        .select(*keys, "scoring", "window_end", "peak.score", "peak.event_count")
+    counted = _count_per_key(hot.exclude(events).repartition(*keys), keys, counts)
+    peaks = _best_windows(counted, keys, merits)
+    if not hot.hashes:
+        return peaks
+    return peaks.unionByName(peak_windows_in_slices(hot.select(events), keys, thresholds))
+
+
+def peak_windows_in_slices(
+    events: DataFrame, keys: Sequence[str], thresholds: Mapping[Trailing, int]
+) -> DataFrame:
+    """`peak_windows` for keys of any size, with no join and nothing stored.
+
+    What a slice takes over from the earlier ones raises all its windows alike, so its best window
+    is known without that. Only that window and the slice's net change go on to the key's task.
+    """
+    names = _count_names(thresholds)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("instant")
+    in_key = Window.partitionBy(*keys).orderBy("_slice")
+
+    def net_change(count: Trailing, window: WindowSpec, last_row: int) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return F.coalesce(F.sum(names[count]).over(frame), F.lit(0))
+
+    relative, absolute = {}, {}
+    for index, (scoring, threshold) in enumerate(thresholds.items()):
+        name, counts = f"_merit_{index}", (scoring, scoring.of_events())
+        score, size = (net_change(count, in_slice, Window.currentRow) for count in counts)
+        relative[name] = F.when(F.col("_is_event"), _merit(score, size, -F.col("instant")))
+        best = F.col(name)
+        score_before, size_before = (net_change(count, in_key, -1) for count in counts)
+        score, size = score_before + best["score"], size_before + best["event_count"]
+        absolute[name] = F.when(score >= threshold, _merit(score, size, best["earliness"]))
+
+    best_of_slices = (
+        _changes(events, keys, {name: count for count, name in names.items()})
+        .withColumns(relative)
+        .groupBy(*keys, "_slice")
+        .agg(
+            *(F.sum(name).alias(name) for name in names.values()),
+            *(F.max(name).alias(name) for name in relative),
+        )
+        .withColumns(absolute)
     )
+    return _best_windows(best_of_slices, keys, list(map(F.col, absolute)))
 
 
 def with_peak_ends(
@@ -170,19 +205,37 @@ def spells(
     )
 
 
+def _count_names(thresholds: Mapping[Trailing, int]) -> dict[Trailing, str]:
+    """A column name for each count that the scorings need."""
+    needed = dict.fromkeys([*thresholds, *(scoring.of_events() for scoring in thresholds)])
+    return {count: f"_count_{index}" for index, count in enumerate(needed)}
+
+
 def _merits(thresholds: Mapping[Trailing, int]) -> tuple[dict[str, Trailing], list[Column]]:
     """The counts to take and, per scoring, a value over them that is greatest at the peak."""
-    needed = dict.fromkeys([*thresholds, *(scoring.of_events() for scoring in thresholds)])
-    names = {count: f"_count_{index}" for index, count in enumerate(needed)}
-    earliness = (-micros()).alias("earliness")
-    merits = []
+    names, merits = _count_names(thresholds), []
     for scoring, threshold in thresholds.items():
         score, size = F.col(names[scoring]), F.col(names[scoring.of_events()])
-        merit = F.struct(score.alias("score"), size.alias("event_count"), earliness)
-        merits.append(F.when(score >= threshold, merit))
+        merits.append(F.when(score >= threshold, _merit(score, size, -micros())))
     return {name: count for count, name in names.items()}, merits
 
 
+def _merit(score: Column, size: Column, earliness: Column) -> Column:
+    return F.struct(score.alias("score"), size.alias("event_count"), earliness.alias("earliness"))
+
+
+def _best_windows(windows: DataFrame, keys: Sequence[str], merits: Sequence[Column]) -> DataFrame:
+    return (
+        windows.where(F.coalesce(*merits).isNotNull())
+        .groupBy(*keys)
+        .agg(F.array(*map(F.max, merits)).alias("peaks"))
+        .select(*keys, F.posexplode("peaks").alias("scoring", "peak"))
+        .where(F.col("peak").isNotNull())
+        .withColumn("window_end", _window_end(F.col("peak")))
+        .select(*keys, "scoring", "window_end", "peak.score", "peak.event_count")
+    )
+
+
 def _window_end(merit: Column) -> Column:
     return F.timestamp_micros(-merit["earliness"])
 
@@ -220,6 +273,17 @@ def _count_in_slices(
     events: DataFrame, keys: Sequence[str], counts: Mapping[str, Trailing]
 ) -> DataFrame:
     """One row per key and distinct event time."""
+    changes = materialize(_changes(events, keys, counts), "hot-steps")
+    totals = {name: running_sum(F.col(name)) for name in counts}
+    return (
+        with_running_in_chunks(changes, keys, "_slice", ["instant"], totals)
+        .where("_is_event")
+        .select(*keys, F.timestamp_micros("instant").alias("event_time"), *counts)
+    )
+
+
+def _changes(events: DataFrame, keys: Sequence[str], counts: Mapping[str, Trailing]) -> DataFrame:
+    """How much each count changes per key and `instant`, with `_is_event` and the `_slice`."""
     plain = {name: count for name, count in counts.items() if count.distinct is None}
     # Each event is one row when it enters, and one more per width when it leaves.
     delay = F.col("_delay")
@@ -238,17 +302,11 @@ def _count_in_slices(
     for name in sorted(counts.keys() - plain.keys()):
         value_steps = _distinct_steps(events, keys, counts[name]).withColumnRenamed("step", name)
         steps = steps.unionByName(value_steps, allowMissingColumns=True)
-    changes = steps.groupBy(*keys, "instant").agg(
-        F.bool_or("_is_event").alias("_is_event"), *(F.sum(name).alias(name) for name in counts)
-    )
-    sliced = materialize(changes, "hot-steps").withColumn(
-        "_slice", floor_div(F.col("instant"), _SLICE)
-    )
-    totals = {name: running_sum(F.col(name)) for name in counts}
+    net_steps = (F.sum(name).alias(name) for name in counts)
     return (
-        with_running_in_chunks(sliced, keys, "_slice", ["instant"], totals)
-        .where("_is_event")
-        .select(*keys, F.timestamp_micros("instant").alias("event_time"), *counts)
+        steps.groupBy(*keys, "instant")
+        .agg(F.bool_or("_is_event").alias("_is_event"), *net_steps)
+        .withColumn("_slice", floor_div(F.col("instant"), _SLICE))
     )
 
 

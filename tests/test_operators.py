@@ -2,8 +2,10 @@
 
 import ipaddress
 import random
+from collections import Counter
+from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from sshsift.operators.as_of import count_covering, count_within
 from sshsift.operators.graphs import connected_components
 from sshsift.operators.networks import containing_ranges, with_subnet
 from sshsift.operators.similarity import SimilarSets
-from sshsift.operators.windows import Trailing, with_trailing_counts
+from sshsift.operators.windows import Trailing, peak_windows, with_trailing_counts
 from tests.builders import TICK, at, values
 
 KEYS = ["hot"] * 6 + ["a", "b", "c", "d"]
@@ -80,6 +82,36 @@ def test_trailing_counts(spark, either_way):
     ]
 
 
+def test_peak_windows_with_weights_and_many_ties_within_and_across_slices(spark, either_way):
+    dice = random.Random(3)
+    keys = [*KEYS, *[None] * 5]
+    rows = [
+        (dice.choice(keys), dice.randint(1, 9), dice.choice([1, 1, 4]), at(second / 60 + jitter))
+        for second in dice.choices(range(-200, 200), k=900)
+        for jitter in [dice.choice([0, 0, TICK, -TICK])]
+    ]
+    thresholds = {
+        Trailing(MINUTE): 17,
+        Trailing(MINUTE // 30, distinct="name"): 3,
+        Trailing(MINUTE // 2, distinct="name", weight="size"): 1,
+    }
+
+    def merit(key, end, scoring):
+        width = timedelta(microseconds=scoring.width)
+        inside = [row for row in rows if row[0] == key and end - width <= row[3] <= end]
+        size = sum(row[2] for row in inside) if scoring.weight else len(inside)
+        return len({row[1] for row in inside}) if scoring.distinct else size, size
+
+    expected = Counter()
+    for key, (index, scoring) in product(set(keys), enumerate(thresholds)):
+        ends = sorted(row[3] for row in rows if row[0] == key)
+        best = max(ends, key=lambda end: merit(key, end, scoring))
+        if merit(key, best, scoring)[0] >= thresholds[scoring]:
+            expected[key, index, best, *merit(key, best, scoring)] += 1
+    frame = spark.createDataFrame(rows, "key string, name int, size long, event_time timestamp")
+    assert Counter(values(peak_windows(frame, ["key"], thresholds))) == expected
+
+
 def test_counting_points_in_spans_from_either_side(spark, either_way):
     dice = random.Random(3)
     points = [(n, dice.choice(KEYS), dice.randint(0, 20)) for n in range(150)]

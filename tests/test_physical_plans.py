@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from sshsift import parse_events
 from sshsift.detection import alerts
 from sshsift.detection.alerts import raise_alerts
+from sshsift.detection.lookback import near_suspect_successes
 from sshsift.detection.matching import find_hits
+from sshsift.functions.times import MINUTE
 from sshsift.investigation import movement
 from sshsift.operators.joins import lookup_join, skew_join
+from sshsift.operators.windows import Trailing, peak_windows_in_slices
 from sshsift.plans import archive, detection, health
+from sshsift.schemas import IDENTITY
 from sshsift.sources.tables import read_table
 from sshsift.stores import ingested
 from sshsift.triage import listings
-from tests.builders import at, failures, session_settings, success, values
+from tests.builders import at, events_of, failures, session_settings, success, values
 
 
 def plan(frame: DataFrame, capsys, mode: str = "simple") -> str:
@@ -49,6 +53,21 @@ def test_raw_lines_of_hot_addresses_are_scanned_once_and_cut_down_before_their_s
     assert "_chunk" not in text
 
 
+def test_the_peaks_of_hot_keys_take_one_scan_and_no_join(spark, awkward_tables, capsys):
+    events = read_table(spark, awkward_tables, "auth_events")
+    text = plan(peak_windows_in_slices(events, ["source_ip"], {Trailing(MINUTE): 1}), capsys)
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Join")) == (1, 3, 0)
+
+
+def test_of_a_long_siege_only_the_minutes_before_the_break_in_are_sorted(spark):
+    staff = [success(minute, username="lee") for minute in range(0, 3000, 7)]
+    typos = failures(*range(0, 3000, 30), username="lee")
+    events = events_of(spark, [*failures(*range(3000)), success(2005), *staff, *typos])
+    kept = near_suspect_successes(events, IDENTITY, 10 * MINUTE, failures=3)
+    minutes = sorted([*range(1990, 2010), 2005])
+    assert values(kept, "username", "event_time") == [("kim", at(minute)) for minute in minutes]
+
+
 def test_archived_evidence_is_checked_after_one_scan_and_one_shuffle(spark, awkward_tables, capsys):
     text = plan(archive.archived_evidence_check(spark, awkward_tables), capsys)
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)

@@ -133,6 +133,16 @@ def test_ties_in_rank_follow_the_input(spark, either_way):
     ]
 
 
+def test_events_without_a_scope_value_are_a_run_of_their_own(spark, either_way):
+    events = events_of(spark, [*failures(0, 1, 2, 3, 4), success(5), failure(4, hostname="leased")])
+    tenant = F.when(F.col("hostname") == "leased", "guest")
+    alerts = detect(events.withColumn("tenant", tenant), scope=["tenant"])
+    assert values(alerts, "tenant", "alert_rank", "rule_id", "event_count") == [
+        (None, 1, SUCCESS, 6),
+        (None, 2, BF, 5),
+    ]
+
+
 def test_settings_change_thresholds_and_windows(spark, either_way):
     settings = DetectionSettings(2, 10**30, 1, 1, 10**30, 1)
     alerts = detect(events_of(spark, [*failures(0, 100_000), success(100_000)]), settings)
