@@ -7,9 +7,10 @@ names that start with `_` or `.`. A security log that goes unread is an attack t
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from posixpath import dirname
+from posixpath import dirname, join
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -26,6 +27,25 @@ _READ_OPTIONS = {
 }
 # The names that Spark may leave out of a listing.
 _HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task lists and reads many files. The session's own settings prevail.
+
+    By default Spark starts a task for each path that it lists, and takes any file for 4 MB of work.
+    """
+    wanted = {_OPEN_COST: "64k", _LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -33,10 +53,15 @@ class FileScan:
     """The rows of some files, each with the `file_uri` and the `split_start` that it came from."""
 
     rows: DataFrame
+    file_format: str
     # The paths of all the files, empty ones included, relative to `folder`.
     names: list[str]
     # An absolute path without scheme that ends in a slash.
     folder: str
+    # The scheme and authority that precede an absolute path.
+    store: str
+    # The URIs of the files that Spark does not list, by their absolute paths.
+    hidden: Mapping[str, str]
 
     def name_of_file(self) -> Column:
         """The entry of `names` that a `file_uri` stands for."""
@@ -45,10 +70,15 @@ class FileScan:
         return F.when(path.startswith(self.folder), relative).otherwise(path)
 
     def rows_of(self, names: Collection[str]) -> DataFrame:
-        """The rows of some of the files. Spark picks them from its listing and opens no other."""
-        wanted = ", ".join(f"X'{name.encode().hex()}'" for name in names) or "NULL"
-        named = self.rows.withColumn("name_bytes", self.name_of_file().cast("binary"))
-        return named.where(f"name_bytes IN ({wanted})").drop("name_bytes")
+        """The rows of some of the files, which are read by their paths. No other is opened."""
+        spark = self.rows.sparkSession
+        paths = sorted({join(self.folder, name) for name in names})
+        scans = []
+        if visible := [self.store + path for path in paths if path not in self.hidden]:
+            scans.append(_read_visible(spark, visible, self.file_format))
+        if hidden := {path: self.hidden[path] for path in paths if path in self.hidden}:
+            scans.append(_read_hidden(spark, hidden, self.file_format))
+        return reduce(DataFrame.union, scans) if scans else self.rows.limit(0)
 
 
 def scan_files(spark: SparkSession, path: str, file_format: str) -> FileScan:
@@ -61,31 +91,47 @@ def scan_files(spark: SparkSession, path: str, file_format: str) -> FileScan:
     if not roots:
         raise FileNotFoundError(f"{path} does not exist")
 
-    def read(paths: list[str], options: Mapping[str, str]) -> DataFrame:
-        return read_exactly(spark, *paths, form=file_format, **_READ_OPTIONS, **options)
-
-    def located(rows: DataFrame, uri: Column) -> DataFrame:
-        return rows.withColumns(
-            {"file_uri": uri, "split_start": F.col("_metadata.file_block_start")}
-        )
-
-    visible = read([root.toString() for root in roots], {})
-    scans = [located(visible, F.col("_metadata.file_path"))]
-    paths = {_path_of(uri) for uri in visible.inputFiles()}
+    scans = [_read_visible(spark, [root.toString() for root in roots], file_format)]
+    paths = _listed_paths(scans[0])
     search = _HiddenFileSearch(spark, file_system, paths)
     if hidden := {_path_of(uri): uri for root in roots for uri in search.under(root)}:
-        alias = F.substring_index("_metadata.file_path", "/", -1)
-        own_uri = F.unhex(F.substring_index(alias, ".", 1)).cast("string")
-        linked = read(*_under_plain_names(list(hidden.values())))
-        if len(linked.inputFiles()) != len(hidden):
-            raise OSError(f"not all of these files can be reached: {', '.join(sorted(hidden))}")
-        scans.append(located(linked, own_uri))
+        scans.append(_read_hidden(spark, hidden, file_format))
         paths |= hidden.keys()
 
-    folder = location if file_system.isDirectory(location) else location.getParent()
-    prefix = folder.toUri().getPath().rstrip("/") + "/"
+    folder = (location if file_system.isDirectory(location) else location.getParent()).toUri()
+    prefix = folder.getPath().rstrip("/") + "/"
+    store = f"{folder.getScheme()}://{folder.getAuthority() or ''}"
     names = sorted(path.removeprefix(prefix) for path in paths)
-    return FileScan(reduce(DataFrame.union, scans), names, prefix)
+    return FileScan(reduce(DataFrame.union, scans), file_format, names, prefix, store, hidden)
+
+
+def _read_visible(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
+    return _read(spark, paths, file_format, F.col("_metadata.file_path"))
+
+
+def _read_hidden(spark: SparkSession, uris: Mapping[str, str], file_format: str) -> DataFrame:
+    alias = F.substring_index("_metadata.file_path", "/", -1)
+    own_uri = F.unhex(F.substring_index(alias, ".", 1)).cast("string")
+    paths, links = _under_plain_names(list(uris.values()))
+    linked = _read(spark, paths, file_format, own_uri, **links)
+    if len(_listed_paths(linked)) != len(uris):
+        raise OSError(f"not all of these files can be reached: {', '.join(sorted(uris))}")
+    return linked
+
+
+def _read(
+    spark: SparkSession, paths: list[str], file_format: str, uri: Column, **options
+) -> DataFrame:
+    with many_small_files(spark):
+        rows = read_exactly(spark, *paths, form=file_format, **_READ_OPTIONS, **options)
+    return rows.withColumns({"file_uri": uri, "split_start": F.col("_metadata.file_block_start")})
+
+
+def _listed_paths(rows: DataFrame) -> set[str]:
+    """The paths of `inputFiles`, fetched from the JVM in one call and not one by one."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    uris = strings.join(" ", rows._jdf.inputFiles())
+    return {_path_of(uri) for uri in uris.split(" ") if uri}
 
 
 class _HiddenFileSearch:

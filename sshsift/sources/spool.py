@@ -1,6 +1,6 @@
 """Restores logs that are kept in tables to a new folder of plain text files, on any file system.
 
-The files lie in `<folder>/logs/log=<digest of source_file>.<segment>`, and a manifest beside them
+The files lie at `<folder>/logs/log=<digest of source_file>.<segment>`, and a manifest beside them
 lists the logs' own names. So no name from the data, however long or strange, becomes part of a
 path. A long log is cut into segments that different tasks write; `sources.log_files` reads them as
 one. Lines are streamed into their file, so no segment is ever held in memory.
@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sshsift.functions.times import floor_div
-from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES, exists, names_in, read_exactly
+from sshsift.sources.filesystem import exists, names_in, read_exactly
+from sshsift.sources.writing import write_logs
 
 SEGMENT_LINES = 500_000
 LOGS = "logs"
 _MANIFEST = "spool-manifest.parquet"
-_FILE_NAME = r"^log=(\w+)\.(\d+)/"
+_FILE_NAME = r"^log=(\w+)\.(\d+)(?:/|\z)"
+_LINE_ORDER = ("line_number", "raw")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -23,7 +25,7 @@ def spool_lines(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINE
     """Writes numbered lines as UTF-8 text files that read back as the same lines."""
     segments = _in_file_order(lines, floor_div(F.col("line_number"), segment_lines))
     # Readers drop one leading mark, so a first line that really starts with one needs a second.
-    is_first = F.row_number().over(Window.partitionBy("log").orderBy("line_number")) == 1
+    is_first = F.row_number().over(Window.partitionBy("log").orderBy(*_LINE_ORDER)) == 1
     mark = F.when(is_first & F.col("raw").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     _write(segments.select("log", F.concat_ws("", mark, "raw")), lines, folder)
 
@@ -38,7 +40,8 @@ def spool_uploads(uploads: DataFrame, folder: str) -> None:
     content, size = F.col("file_bytes"), F.octet_length("file_bytes")
     is_terminated = F.substring(content, -1, 1) == F.lit(b"\n")
     text = F.substr(content, F.lit(1), size - is_terminated.cast("int")).cast("string")
-    _write(uploads.where(size > 0).select(_folder_name(F.lit(0)), text), uploads, folder)
+    whole = uploads.where(size > 0).withColumns({"line_number": F.lit(1), "raw": text})
+    _write(_in_file_order(whole, F.lit(0)).select("log", "raw"), uploads, folder)
 
 
 def is_spool(spark: SparkSession, path: str) -> bool:
@@ -60,7 +63,7 @@ def with_spooled_names(files: DataFrame, folder: str) -> DataFrame:
 
 def _in_file_order(lines: DataFrame, segment: Column) -> DataFrame:
     by_file = lines.withColumn("log", _folder_name(segment)).repartition("log")
-    return by_file.sortWithinPartitions("log", "line_number")
+    return by_file.sortWithinPartitions("log", *_LINE_ORDER)
 
 
 def _folder_name(segment: Column) -> Column:
@@ -68,7 +71,8 @@ def _folder_name(segment: Column) -> Column:
 
 
 def _write(texts: DataFrame, logs: DataFrame, folder: str) -> None:
-    unmarked = texts.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.options(**WITHOUT_CHECKSUM_FILES).partitionBy("log").text(f"{folder}/{LOGS}")
+    if exists(texts.sparkSession, f"{folder}/{LOGS}"):
+        raise FileExistsError(f"{folder} holds logs already")
+    write_logs(texts, f"{folder}/{LOGS}")
     names = logs.select(F.col("source_file").alias("own_name")).distinct()
     names.write.parquet(f"{folder}/{_MANIFEST}")

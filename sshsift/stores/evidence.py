@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sshsift.sources.commits import CommitLog
+from sshsift.sources.files import many_small_files
 from sshsift.sources.filesystem import read_exactly, rooted
 from sshsift.sources.log_files import WholeLogs
 from sshsift.sources.scratch import materialize, scratch_scope
+from sshsift.sources.writing import write_logs
 
 _MANIFEST_SCHEMA = """
     source_file string, total_lines bigint, size_bytes bigint, sha256 string, cases bigint,
@@ -44,7 +46,7 @@ class EvidenceFolder:
         cases = citations.groupBy("source_file").agg(F.count_distinct("alert_key").alias("cases"))
         earlier = self._manifests.read().select(*_VERSION, "copy_path").dropna().distinct()
         run = self._manifests.next_commit_id()
-        with scratch_scope(self._spark):
+        with scratch_scope(self._spark), many_small_files(self._spark):
             entries = (
                 logs.measured(measures)
                 .join(cases, "source_file", "left")
@@ -71,16 +73,14 @@ class EvidenceFolder:
         folder = f"{self._path}/files/{uuid.uuid4().hex}"
         logs = logs.withColumn("log", F.sha2("file_name", 256))
         last_byte = F.substring("file_bytes", -1, 1)
-        body = F.substr("file_bytes", F.lit(1), F.octet_length("file_bytes") - 1).cast("string")
+        body = F.substr("file_bytes", F.lit(1), F.octet_length("file_bytes") - 1)
         endings = [ending for (ending,) in logs.select(last_byte).distinct().collect()]
-        # The text writer ends a row with a separator, so each file's own last byte serves as that.
+        # The writer ends a row with a separator, so each file's own last byte serves as that.
         for ending in filter(None, endings or [b"\n"]):
-            writer = logs.where(last_byte == F.lit(ending)).select("log", body).write.mode("append")
-            writer.options(lineSep=ending.decode("latin-1"), encoding="ISO-8859-1")
-            writer.partitionBy("log").text(folder)
+            write_logs(logs.where(last_byte == F.lit(ending)).select("log", body), folder, ending)
         written = read_exactly(self._spark, folder, form="binaryFile", recursiveFileLookup=True)
         return written.select(
-            F.regexp_extract("path", r"log=(\w+)/[^/]*\z", 1).alias("log"),
+            F.regexp_extract("path", r"log=(\w+)(?:/part-[^/]*)?\z", 1).alias("log"),
             F.sha2("content", 256).alias("sha256"),
             F.col("path").alias("new_path"),
         )
