@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sshsift.operators.joins import skew_join
 from sshsift.schemas import POSITION
 from sshsift.sources import spool
-from sshsift.sources.files import FileScan, scan_files
+from sshsift.sources.files import FileScan, many_small_files, scan_files
 from sshsift.sources.scratch import materialize
 
 _SPLIT = ("file_uri", "split_start")
@@ -35,7 +35,8 @@ def read_log_lines(
         F.monotonically_increasing_id().alias("scan_id"),
         F.make_valid_utf8("value").alias("raw"),
     )
-    stored = materialize(per_line(lines), "scanned-lines")
+    with many_small_files(spark):
+        stored = materialize(per_line(lines), "scanned-lines")
     splits = with_log_names(
         stored.groupBy(*_SPLIT)
         .agg(F.max("scan_id").alias("last_id"), F.count("*").alias("lines"))
@@ -64,10 +65,13 @@ class WholeLogs:
     def measured(self, measures: Mapping[str, Column]) -> DataFrame:
         """file_name, source_file and measures of `file_bytes` per file; no content is shuffled."""
         columns = ["file_name", *(measure.alias(name) for name, measure in measures.items())]
-        filled = materialize(self._named(self._scan.rows).select(*columns), "measured-logs")
-        names = pa.table({"file_name": pa.array(self._scan.names, pa.string())})
-        empty = self._spark.createDataFrame(names).join(filled, "file_name", "left_anti")
-        files = filled.union(empty.withColumn("file_bytes", F.lit(b"")).select(*columns))
+        with many_small_files(self._spark):
+            files = materialize(self._named(self._scan.rows).select(*columns), "measured-logs")
+        # Spark gives no row for an empty file.
+        if files.count() < len(self._scan.names):
+            names = pa.table({"file_name": pa.array(self._scan.names, pa.string())})
+            empty = self._spark.createDataFrame(names).join(files, "file_name", "left_anti")
+            files = files.union(empty.withColumn("file_bytes", F.lit(b"")).select(*columns))
         named = self._with_log_names(files.withColumn("source_file", F.col("file_name")))
         return named.drop("segment")
 

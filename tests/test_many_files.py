@@ -5,14 +5,17 @@ from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlsplit
 
+import pytest
 from py4j.java_gateway import GatewayClient
 
+from sshsift.sources import log_files
 from sshsift.sources.files import many_small_files
 from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES
 from sshsift.sources.log_files import WholeLogs
+from sshsift.sources.scratch import materialize
 from sshsift.sources.spool import spool_whole_logs
 from sshsift.stores.evidence import EvidenceFolder
-from tests.builders import log, session_settings, table, values
+from tests.builders import failure, log, session_settings, table, values
 
 
 def host_logs(folder: Path, count: int) -> list[str]:
@@ -60,3 +63,27 @@ def test_copies_on_another_store_are_exact_too(spark, tmp_path):
         places = values(manifest.where("preserved"), "source_file", "copy_path")
     copies = {name: tmp_path / urlsplit(uri).path.removeprefix("/data/") for name, uri in places}
     assert {name: copy.read_bytes() for name, copy in copies.items()} == contents
+
+
+@pytest.mark.parametrize(
+    ("job", "events_column"),
+    [
+        ("logs_to_csv_report", "event_count"),
+    ],
+)
+def test_small_logs_share_a_task_in_a_default_session(spark, run_job, job, events_column):
+    parts = {}
+
+    def stored(rows, label):
+        written = materialize(rows, label)
+        parts[label] = len(written.inputFiles())
+        return written
+
+    lines = [line for n in range(200) for line in log(failure(0)["raw"], name=f"{n}/auth.log")]
+    open_cost = "spark.sql.files.openCostInBytes"
+    with session_settings(spark, {open_cost: "4m", "spark.sql.files.minPartitionNum": "1"}):
+        spark.conf.unset(open_cost)
+        with patch.object(log_files, "materialize", stored):
+            assert run_job(job, events_column, log_lines=lines) == [(200,)]
+        assert spark.conf.get(open_cost, None) is None
+    assert parts["scanned-lines"] == 1
