@@ -72,6 +72,7 @@ def test_copies_on_another_store_are_exact_too(spark, tmp_path):
         ("run_report", "parsed_events"),
         ("logs_to_json_report", "event_count"),
         ("tuned_run_with_gate", "parsed_events"),
+        ("logs_to_alert_summary", "event_count"),
     ],
 )
 def test_small_logs_share_a_task_in_a_default_session(spark, run_job, job, events_column):
