@@ -9,11 +9,13 @@ from sshsift.detection.alerts import outline_alerts
 from sshsift.detection.catalog import (
     PASSWORD_SPRAY,
     RULES,
+    SUCCESS_AFTER_FAILURES,
     Rule,
     common_subject,
     is_rule,
     relevant_events,
 )
+from sshsift.detection.lookback import near_suspect_successes
 from sshsift.detection.matching import ALERT
 from sshsift.ingest.logins import classify_lines, line_counts, parsed_events
 from sshsift.operators.joins import events_near
@@ -68,6 +70,11 @@ class LiveAlerts(LiveJob):
         spans = touched_spans(batch, reach)
         self._history.add(batch, batch_id, spans)
         history = self._history.read(spans)
+        if all(rule is SUCCESS_AFTER_FAILURES for rule in self._rules):
+            # Few successes follow failures. Counts tell which, so that only those events move.
+            failures = SUCCESS_AFTER_FAILURES.threshold(self._settings)
+            suspect = near_suspect_successes(history, subject, reach, failures)
+            history = materialize(suspect, "suspect-history")
         arrived = history.where(F.col("batch_id") == batch_id)
         nearby = materialize(events_near(history, arrived, subject, reach), "nearby-events")
         found = outline_alerts(nearby, self._settings, self._rules)

@@ -20,6 +20,7 @@ from sshsift.plans import archive, detection, health
 from sshsift.schemas import IDENTITY
 from sshsift.sources.tables import read_table
 from sshsift.stores import ingested
+from sshsift.streaming import alerts as live_alerts
 from sshsift.triage import listings
 from tests.builders import at, events_of, failures, session_settings, success, values
 
@@ -151,3 +152,18 @@ def test_an_address_meets_only_the_listings_of_its_own_days(run_job):
     with patch.object(listings, "as_of", wraps=listings.as_of) as lookup:
         run_job("reputation_matches", auth_events=events, threat_indicators=daily)
     assert [call.args[0].count() for call in lookup.call_args_list] == [20, 20]
+
+
+def test_live_detection_of_break_ins_leaves_ordinary_logins_where_they_are(run_job):
+    sizes = []
+
+    def outlined(events, *settings):
+        sizes.append(events.count())
+        return alerts.outline_alerts(events, *settings)
+
+    staff = [success(minute, username="lee") for minute in range(300)]
+    events = [success(3), *staff, *failures(*range(300), username="root"), *failures(0, 1, 2)]
+    with patch.object(live_alerts, "outline_alerts", outlined):
+        found = run_job("stream_success_after_failures", auth_events=events)
+    assert found == [("node-1", "10.0.0.7", "kim", at(0), at(3), 4)]
+    assert max(sizes) == 4
