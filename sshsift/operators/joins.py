@@ -25,6 +25,11 @@ def skew_join(
     )
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A `skew_join` of two tables that both grow with the input. Neither visits the driver."""
+    return skew_join(left, right.hint("merge"), keys)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: str) -> DataFrame:
     """An inner join to a table with one row per key, in which no key can crowd a task.
 

@@ -3,6 +3,8 @@
 For ranges and subnets a %zone is ignored and ::ffff:a.b.c.d counts as the IPv4 address a.b.c.d.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,13 @@ def with_subnet(rows: DataFrame) -> DataFrame:
     return compute_once(_with_hex(rows, "source_ip"), {"subnet": subnet}).drop("_hex")
 
 
-def containing_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+def containing_ranges(
+    rows: DataFrame, ranges: DataFrame, join: Callable[..., DataFrame] = skew_join
+) -> DataFrame:
     """Pairs each distinct `source_ip` with the rows of `ranges` whose `cidr` contains it.
 
     An address is cut to each prefix length that occurs among the ranges of its family, which
-    turns containment into an equi-join. The result also has the range's `prefix_length`.
+    turns containment into an equi-`join`. The result also has the range's `prefix_length`.
     """
     family = F.length("_hex")
     bits = F.expr(addresses.hex_to_bits("_hex"))
@@ -59,7 +63,7 @@ def containing_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
         .join(F.broadcast(lengths), "_family")
         .withColumn("_prefix", F.left("_bits", "prefix_length"))
     )
-    return skew_join(prefixes, networks, ["_family", "prefix_length", "_prefix"]).select(
+    return join(prefixes, networks, ["_family", "prefix_length", "_prefix"]).select(
         "source_ip", *ranges.columns, "prefix_length"
     )
 

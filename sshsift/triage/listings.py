@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sshsift.detection.matching import find_hits
 from sshsift.functions.times import DAY, FOREVER, floor_div, micros, time_bucket
 from sshsift.operators.as_of import as_of, count_covering
-from sshsift.operators.joins import skew_join
+from sshsift.operators.joins import shuffled_join, skew_join
 from sshsift.operators.networks import containing_ranges
 from sshsift.operators.ordered import running_max
 from sshsift.operators.rollup import status_counts, time_span
@@ -71,7 +71,8 @@ def listed_sources(events: DataFrame, threat_indicators: DataFrame) -> DataFrame
     """One row per address that was active while a feed listed it, with its events and listings."""
     listings = threat_indicators.distinct().withColumn("end", _end("expires_at"))
     event = (*POSITION, "source_ip", "status", "event_time")
-    candidates = _events_in_ranges(events.select(*event), listings)
+    # A timeline reads its input several times, and would repeat the joins behind it each time.
+    candidates = materialize(_events_in_ranges(events.select(*event), listings), "events-in-ranges")
     starts = listings.select("cidr", "end", micros("listed_at").alias("instant"))
     with_ends = as_of(candidates, starts, ["cidr"], {"latest_end": running_max(F.col("end"))})
     listed = materialize(with_ends.where(F.col("instant") < F.col("latest_end")), "listed-events")
@@ -83,9 +84,10 @@ def listed_sources(events: DataFrame, threat_indicators: DataFrame) -> DataFrame
         .agg(*status_counts(), *time_span())
         .withColumnsRenamed({"first_seen": "first_match", "last_seen": "last_match"})
     )
+    possible = materialize(_listings_on_active_days(listed, listings), "possible-listings")
     # A listing matched if the address's last event before its end is not before its start.
     with_last_event = as_of(
-        _listings_on_active_days(listed, listings).withColumn("instant", F.col("end") - 1),
+        possible.withColumn("instant", F.col("end") - 1),
         listed.select("source_ip", "cidr", "instant", "event_time"),
         ["source_ip", "cidr"],
         {"last_event": running_max(F.col("event_time"))},
@@ -99,7 +101,7 @@ def listed_sources(events: DataFrame, threat_indicators: DataFrame) -> DataFrame
             F.max("confidence").alias("max_confidence"),
         )
     )
-    return activity.join(indicators, "source_ip")
+    return activity.join(indicators.hint("merge"), "source_ip")
 
 
 def with_active_listings(events: DataFrame, threat_indicators: DataFrame) -> DataFrame:
@@ -120,8 +122,9 @@ def _listings_on_active_days(listed: DataFrame, listings: DataFrame) -> DataFram
     """Each address with the listings of its ranges that hold on a day on which it was active."""
     activity = listed.select("source_ip", "cidr", time_bucket(DAY).alias("day")).distinct()
     holds = F.col("day").between(time_bucket(DAY, "listed_at"), floor_div(F.col("end") - 1, DAY))
-    listing_days = skew_join(listings, activity.select("cidr", "day").distinct(), ["cidr"])
-    return skew_join(activity, listing_days.where(holds), ["cidr", "day"]).drop("day").distinct()
+    listing_days = shuffled_join(listings, activity.select("cidr", "day").distinct(), ["cidr"])
+    on_days = shuffled_join(activity, listing_days.where(holds), ["cidr", "day"])
+    return on_days.drop("day").distinct()
 
 
 def _end(time: str) -> Column:
@@ -130,6 +133,6 @@ def _end(time: str) -> Column:
 
 def _events_in_ranges(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Each event, with its `instant`, once per distinct listed `cidr` that contains its address."""
-    ranges = containing_ranges(events, listings.select("cidr").distinct())
+    ranges = containing_ranges(events, listings.select("cidr").distinct(), shuffled_join)
     ranges = materialize(ranges.select("source_ip", "cidr"), "listed-ranges")
     return skew_join(events, ranges, ["source_ip"]).withColumn("instant", micros())

@@ -22,7 +22,7 @@ from sshsift.sources.tables import read_table
 from sshsift.stores import ingested
 from sshsift.streaming import alerts as live_alerts
 from sshsift.triage import listings
-from tests.builders import at, events_of, failures, session_settings, success, values
+from tests.builders import at, events_of, failures, session_settings, success, table, values
 
 
 def plan(frame: DataFrame, capsys, mode: str = "simple") -> str:
@@ -167,3 +167,14 @@ def test_live_detection_of_break_ins_leaves_ordinary_logins_where_they_are(run_j
         found = run_job("stream_success_after_failures", auth_events=events)
     assert found == [("node-1", "10.0.0.7", "kim", at(0), at(3), 4)]
     assert max(sizes) == 4
+
+
+def test_a_reputation_search_sends_no_listings_through_the_driver(spark, capsys):
+    listing = {"indicator_id": 1, "cidr": "10.0.0.0/8", "feed": "a", "listed_at": at(0)}
+    feed = table(spark, "threat_indicators", [listing])
+    with patch.object(listings, "materialize", wraps=listings.materialize) as stored:
+        found = listings.listed_sources(events_of(spark, failures(1, 2)), feed)
+    steps = [*(call.args[0] for call in stored.call_args_list), found]
+    # The prefix lengths and, while Spark finds them small, the listed addresses: once each.
+    assert sum(plan(step, capsys).count("BroadcastExchange") for step in steps) <= 2
+    assert values(found, "source_ip", "failures", "indicators") == [("10.0.0.7", 2, 1)]
