@@ -5,8 +5,11 @@ Similarity Joins for Near Duplicate Detection", 2008): with every set ordered fr
 to its commonest, two similar sets must share one of their first few items. So the items that
 nearly every set holds bring no candidates together.
 
-Where the vocabulary is small, even a set's rarest items are common. Such sets meet on `covering`
-signatures instead, which stand for many items at once. Neither way misses a pair.
+The more sets draw on a vocabulary, the commoner even their rarest items are. Similar sets also have
+their second and third shared item among their first few, so short sets then meet on chains of two
+or three items. Long sets, and those whose chains are still common, meet on `covering` signatures,
+which stand for many items at once. Where two sets meet by chance, a small sketch of each nearly
+always tells so on the spot, before the pair is shuffled. None of these ways misses a pair.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sshsift.operators.covering import covering_signatures
 from sshsift.operators.graphs import connected_components, links_within
-from sshsift.operators.joins import skew_join
+from sshsift.operators.joins import shuffled_join, skew_join
 from sshsift.operators.ordered import find_hot_groups, with_row_number
 from sshsift.sources.scratch import materialize
 
@@ -28,6 +31,11 @@ SHARD_ITEMS = 20_000
 RARE = 40
 # Up to this many sets with a common key are simply all candidates for each other.
 CROWD = 200
+# A chain has up to this many items. Sets that are longer than _SHORT would have too many chains.
+_CHAIN_ITEMS = 3
+_SHORT = 40
+# The columns of a sketch, of 64 bits each.
+_SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 
 
 class SimilarSets:
@@ -68,7 +76,7 @@ class SimilarSets:
         pairs = self._verify(self.candidates()).unionByName(with_itself)
         for side in "ab":
             owners = self.owners.select("owner", "set_id").toDF(side, f"set_{side}")
-            pairs = skew_join(pairs, owners, [f"set_{side}"])
+            pairs = shuffled_join(pairs, owners, [f"set_{side}"])
         return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
             F.least("a", "b").alias("owner_a"),
             F.greatest("a", "b").alias("owner_b"),
@@ -106,49 +114,92 @@ class SimilarSets:
     def _meeting_keys(self, memberships: DataFrame, rare: int) -> DataFrame:
         """Keys such that similar sets share one, `as_smaller` in one and `as_larger` in the other.
 
-        A set's prefix is the items that can be the rarest that it shares with a similar set. The
-        smaller set must be able to match one of its own size, which shortens its prefix further.
-        If the rarest shared item is not rare, then both sets get signatures.
+        That is the shortest rare chain of their rarest shared items. If they have none, then both
+        sets get signatures. A key of a single set brings nothing together, and is left out.
+        """
+        size, keys, plain = F.col("size"), [], []
+        chains = self._within_prefixes(self._items.withColumn("key", F.xxhash64("item")))
+        for length in range(1, _CHAIN_ITEMS + 1):
+            counts = chains.where("as_smaller").groupBy("key").count()
+            common = materialize(counts.where(F.col("count") > rare).select("key"), "common-keys")
+            if common.isEmpty():
+                keys.append(chains)
+                break
+            keys.append(skew_join(chains, common, ["key"], "left_anti"))
+            chains = skew_join(chains, common, ["key"], "left_semi")
+            plain.append(chains.where(self._may_end_at(length)).select("set_id", "size"))
+            if length < _CHAIN_ITEMS:
+                chains = materialize(self._extended(chains.where(size <= _SHORT), length), "chains")
+        if plain:
+            keys.append(self._signatures(memberships, reduce(DataFrame.union, plain).distinct()))
+        keys = materialize(reduce(DataFrame.unionByName, keys), "set-keys")
+        shared = keys.groupBy("key").count().where(F.col("count") > 1)
+        keys = skew_join(keys, shared, ["key"], "left_semi")
+        return materialize(shuffled_join(keys, _sketches(self._items), ["set_id"]), "meeting-keys")
+
+    def _within_prefixes(self, chains: DataFrame) -> DataFrame:
+        """The chains that can be the rarest items that their set shares with a similar one.
+
+        `remaining` counts a chain's items and those after its last. The smaller set must be able
+        to match one of its own size, which shortens its prefix further.
         """
         remaining, size = F.col("remaining"), F.col("size")
-        prefixes = self._items.where(self._reaches(remaining, size)).select(
+        return chains.where(self._reaches(remaining, size)).select(
             "set_id",
             size,
             remaining,
-            F.xxhash64("item").alias("key"),
+            "key",
             self._reaches(remaining, 2 * size - remaining).alias("as_smaller"),
             F.lit(True).alias("as_larger"),
         )
-        common = prefixes.where("as_smaller").groupBy("key").count().where(F.col("count") > rare)
-        if common.isEmpty():
-            return prefixes
-        plain = skew_join(prefixes, common, ["key"]).select("set_id", "size").distinct()
+
+    def _extended(self, chains: DataFrame, length: int) -> DataFrame:
+        """Continues chains of that length with each later item of their set."""
+        items = self._items.select("set_id", "item", (F.col("remaining") + length).alias("rest"))
+        return self._within_prefixes(
+            shuffled_join(chains, items, ["set_id"])
+            .where(F.col("rest") <= F.col("remaining"))
+            .withColumns({"key": F.xxhash64("key", "item"), "remaining": F.col("rest")})
+        )
+
+    def _may_end_at(self, length: int) -> Column:
+        """Whether a set and a similar one may have no longer chain in common."""
+        size = F.col("size")
+        shares_no_more = self._reaches(F.lit(length), size)
+        matches_long_sets = self._reaches(size, F.lit(_SHORT + 1))
+        return shares_no_more | matches_long_sets | F.lit(length == _CHAIN_ITEMS)
+
+    def _signatures(self, memberships: DataFrame, sets: DataFrame) -> DataFrame:
         items = memberships.select(F.col("owner").alias("set_id"), F.xxhash64("item").alias("item"))
-        items = materialize(skew_join(items, plain, ["set_id"]), "common-sets")
+        items = materialize(skew_join(items, sets, ["set_id"]), "common-sets")
         signatures = covering_signatures(items, self._threshold)
-        signatures = signatures.withColumns({"remaining": size, "as_smaller": F.lit(True)})
-        on_rare_items = skew_join(prefixes, common, ["key"], "left_anti")
-        return materialize(on_rare_items.unionByName(signatures), "meeting-keys")
+        return signatures.withColumns({"remaining": F.col("size"), "as_smaller": F.lit(True)})
 
     def _candidates(self, *sides: tuple[DataFrame, DataFrame]) -> DataFrame:
-        """Pairs with a common key and enough items from there on to be similar.
+        """Pairs with a common key, enough items from there on to be similar, and close sketches.
 
         Each pair of sides gives the keys of the smaller sets and of the larger ones.
         """
-        columns = ("key", "set_id", "size", "remaining")
+
+        def as_side(keys: DataFrame, side: str) -> DataFrame:
+            names = (f"{name}_{side}" for name in ("set", "size", "rest", *_SKETCH))
+            return keys.select("key", "set_id", "size", "remaining", *_SKETCH).toDF("key", *names)
+
         meetings = (
             skew_join(
-                small.where("as_smaller").select(*columns).toDF("key", "set_a", "size_a", "rest_a"),
-                large.where("as_larger").select(*columns).toDF("key", "set_b", "size_b", "rest_b"),
+                as_side(small.where("as_smaller"), "a"),
+                as_side(large.where("as_larger"), "b"),
                 ["key"],
             )
             for small, large in sides
         )
-        at_most = F.least("rest_a", "rest_b")
+        at_most, sizes = F.least("rest_a", "rest_b"), F.col("size_a") + F.col("size_b")
+        differing = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in _SKETCH)
         return (
             reduce(DataFrame.union, meetings)
+            .where(self._reaches(sizes - differing, sizes + differing))
             .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
-            .where(self._reaches(at_most, F.col("size_a") + F.col("size_b") - at_most))
+            .where(self._reaches(at_most, sizes - at_most))
             .select("set_a", "set_b")
             .distinct()
         )
@@ -159,7 +210,7 @@ class SimilarSets:
         for side in "ab":
             renamed = shards.toDF(f"set_{side}", f"size_{side}", "shard", f"items_{side}")
             keys = [name for name in renamed.columns if name in candidates.columns]
-            candidates = skew_join(candidates, renamed, keys)
+            candidates = shuffled_join(candidates, renamed, keys)
         shared = F.col("shared")
         either = F.col("size_a") + F.col("size_b") - shared
         return (
@@ -184,7 +235,7 @@ def _fold_equal_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     )
     signature = ["size", *halves]
     leaders = signatures.groupBy(*signature).agg(F.min("owner").alias("set_id"))
-    return skew_join(signatures, leaders, signature).select("owner", "size", "set_id")
+    return shuffled_join(signatures, leaders, signature).select("owner", "size", "set_id")
 
 
 def _rank_items(memberships: DataFrame, owners: DataFrame) -> DataFrame:
@@ -205,6 +256,15 @@ def _rank_items(memberships: DataFrame, owners: DataFrame) -> DataFrame:
     ).select("set_id", "size", "item", "remaining")
 
 
+def _sketches(items: DataFrame) -> DataFrame:
+    """Each item flips one bit, so two sets differ in no fewer items than their sketches in bits."""
+    item_hash = "xxhash64(item)"
+    bit = F.expr(f"shiftleft(1L, int({item_hash} & 63))")
+    word = F.expr(f"pmod(shiftright({item_hash}, 6), {len(_SKETCH)})")
+    words = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(len(_SKETCH)))
+    return items.groupBy("set_id").agg(*words).toDF("set_id", *_SKETCH)
+
+
 def _outside_largest_clusters(keys: DataFrame) -> DataFrame:
     largest = (
         keys.groupBy("key", "cluster")

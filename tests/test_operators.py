@@ -208,3 +208,13 @@ def test_signatures_find_the_pairs_at_the_threshold_between_all_sizes(spark):
     )
     expected = [(owner, owner + 1, 0.6) for owner in range(0, len(sets), 2)]
     assert values(similar.pairs(), "owner_a", "owner_b", "similarity") == expected
+
+
+def test_many_sets_over_one_vocabulary_are_clustered_without_chance_candidates(spark):
+    dice = random.Random(3)
+    sets = [dice.sample(range(300), 15) for _ in range(3000)]
+    sets += [[*sets[0][:12], 300, 301, 302], [*sets[0][:9], *range(300, 306)]]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    similar = SimilarSets(spark.createDataFrame(rows, "owner int, item int"), Fraction(3, 5))
+    assert values(similar.candidates()) == [(0, 3000), (3000, 3001)]
+    assert values(similar.clusters().where("owner != cluster")) == [(3000, 15, 0), (3001, 15, 0)]
