@@ -218,3 +218,21 @@ def test_many_sets_over_one_vocabulary_are_clustered_without_chance_candidates(s
     similar = SimilarSets(spark.createDataFrame(rows, "owner int, item int"), Fraction(3, 5))
     assert values(similar.candidates()) == [(0, 3000), (3000, 3001)]
     assert values(similar.clusters().where("owner != cluster")) == [(3000, 15, 0), (3001, 15, 0)]
+
+
+@pytest.mark.parametrize("rare", [0, 3])
+def test_tiny_short_and_long_sets_are_paired_exactly_from_few_candidates(spark, rare):
+    dice = random.Random(4)
+    bases = [dice.sample(range(120), size) for size in (1, 2, 3, 4, 9, 28, 40, 46, 52, 64)]
+    sets = [{item for item in base if dice.random() < 0.8} or {*base} for base in bases * 14]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    frame = spark.createDataFrame(rows, "owner int, item int")
+    similar = SimilarSets(frame, Fraction(3, 5), rare=rare)
+    expected = [
+        (a, b, len(one & other))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if 5 * len(one & other) >= 3 * len(one | other)
+    ]
+    assert values(similar.pairs(), "owner_a", "owner_b", "shared") == expected
+    unrelated = similar.candidates().where("set_a % 10 != set_b % 10")
+    assert unrelated.count() < 20
