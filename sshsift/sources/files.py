@@ -10,6 +10,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from posixpath import dirname, join
 from urllib.parse import unquote, urlsplit
 
@@ -27,6 +28,8 @@ _READ_OPTIONS = {
 }
 # The names that Spark may leave out of a listing.
 _HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+# Spark decompresses files with these extensions besides those of Hadoop's codecs.
+_LONG_EXTENSIONS = (".gzip", ".zstd")
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -50,7 +53,7 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class FileScan:
-    """The rows of some files, each with the `file_uri` and the `split_start` that it came from."""
+    """The rows of some files, each with its `file_uri`, `split_start` and listed `file_size`."""
 
     rows: DataFrame
     file_format: str
@@ -69,6 +72,17 @@ class FileScan:
         relative = F.substr(path, F.lit(len(self.folder) + 1))
         return F.when(path.startswith(self.folder), relative).otherwise(path)
 
+    def is_compressed(self) -> Column:
+        """Whether a `file_uri` has the extension of a codec that the session knows."""
+        spark = self.rows.sparkSession
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        factory = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+        kinds = factory.getCodecClasses(settings)
+        codecs = (factory.getCodecByClassName(kind.getName()) for kind in kinds)
+        extensions = [*_LONG_EXTENSIONS, *(codec.getDefaultExtension() for codec in codecs)]
+        uri = F.lower("file_uri")
+        return reduce(or_, (uri.endswith(extension.lower()) for extension in extensions))
+
     def rows_of(self, names: Collection[str]) -> DataFrame:
         """The rows of some of the files, which are read by their paths. No other is opened."""
         spark = self.rows.sparkSession
@@ -124,7 +138,8 @@ def _read(
 ) -> DataFrame:
     with many_small_files(spark):
         rows = read_exactly(spark, *paths, form=file_format, **_READ_OPTIONS, **options)
-    return rows.withColumns({"file_uri": uri, "split_start": F.col("_metadata.file_block_start")})
+    start, size = F.col("_metadata.file_block_start"), F.col("_metadata.file_size")
+    return rows.withColumns({"file_uri": uri, "split_start": start, "file_size": size})
 
 
 def _listed_paths(rows: DataFrame) -> set[str]:

@@ -3,7 +3,9 @@
 Text is UTF-8, and bad bytes become U+FFFD. LF, CRLF and a lone CR each end a line.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,8 @@ from sshsift.sources.files import FileScan, many_small_files, scan_files
 from sshsift.sources.scratch import materialize
 
 _SPLIT = ("file_uri", "split_start")
+# A file of more bytes than this is worth dividing among tasks.
+_LARGE_BYTES = 4 << 20
 
 
 def read_log_lines(
@@ -25,31 +29,33 @@ def read_log_lines(
 
     `per_line` may add or change columns in the same pass, but must keep every row in its place.
 
-    A large file is read in splits. Scan ids are consecutive within one, so a running total over
-    each file's splits turns them into line numbers, and no file has to pass through one task. The
-    scan is stored first, because a second scan could be split differently.
+    A small log is read in one piece, which numbers its lines on the spot and costs far less than
+    setting up a line reader for it.
+
+    Large and compressed files are read in splits. Scan ids are consecutive within one, so a running
+    total over each file's splits turns them into line numbers, and no file has to pass through one
+    task. The scan is stored first, because a second scan could be split differently.
     """
-    scan, with_log_names = _scan_logs(spark, path, "text")
-    lines = scan.rows.select(
-        *_SPLIT,
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.make_valid_utf8("value").alias("raw"),
-    )
+    scan, with_log_names, is_segment = _scan_logs(spark, path)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_large = F.col("file_size") > min(_LARGE_BYTES, split_bytes)
+    needs_splits = is_large | scan.is_compressed() | is_segment
+
+    def named(files: DataFrame) -> DataFrame:
+        return with_log_names(files.withColumn("source_file", scan.name_of_file()))
+
     with many_small_files(spark):
+        small = named(scan.rows.where(~needs_splits))
+        lines = _lines_of(small.select("source_file", _unmarked("content").alias("file_bytes")))
+        others = scan.rows.where(needs_splits).select(scan.name_of_file()).collect()
+        if not others:
+            return materialize(per_line(lines), "scanned-lines")
+        in_splits = replace(scan, file_format="text").rows_of([name for (name,) in others])
+        lines = lines.unionByName(_with_scan_ids(in_splits), allowMissingColumns=True)
         stored = materialize(per_line(lines), "scanned-lines")
-    splits = with_log_names(
-        stored.groupBy(*_SPLIT)
-        .agg(F.max("scan_id").alias("last_id"), F.count("*").alias("lines"))
-        .withColumn("source_file", scan.name_of_file())
-    )
-    in_file_order = Window.partitionBy("source_file").orderBy("segment", "split_start")
-    shift = F.sum("lines").over(in_file_order) - F.col("last_id")
-    shifts = splits.select(*_SPLIT, "source_file", shift.alias("shift"))
-    return (
-        skew_join(stored, materialize(shifts, "line-shifts"), _SPLIT)
-        .withColumn("line_number", F.col("scan_id") + F.col("shift"))
-        .select(*POSITION, *stored.drop(*_SPLIT, "scan_id").columns)
-    )
+    is_numbered = F.col("file_uri").isNull()
+    numbered = _number_splits(stored.where(~is_numbered), named)
+    return stored.where(is_numbered).unionByName(numbered).drop(*_SPLIT)
 
 
 class WholeLogs:
@@ -60,7 +66,7 @@ class WholeLogs:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._scan, self._with_log_names = _scan_logs(spark, path, "binaryFile")
+        self._scan, self._with_log_names, _ = _scan_logs(spark, path)
 
     def measured(self, measures: Mapping[str, Column]) -> DataFrame:
         """file_name, source_file and measures of `file_bytes` per file; no content is shuffled."""
@@ -83,7 +89,7 @@ class WholeLogs:
         return rows.select(self._scan.name_of_file(), "content").toDF("file_name", "file_bytes")
 
 
-def split_uploads(uploads: DataFrame, large_bytes: int = 4 << 20) -> DataFrame:
+def split_uploads(uploads: DataFrame, large_bytes: int = _LARGE_BYTES) -> DataFrame:
     """The lines of files that are held whole in a `file_bytes` column.
 
     The lines of large files are spread out, so that no one task has to parse them all.
@@ -104,11 +110,47 @@ def _lines_of(uploads: DataFrame) -> DataFrame:
     ).select("source_file", (F.col("index").cast("long") + 1).alias("line_number"), "raw")
 
 
+def _unmarked(content: str) -> Column:
+    """The bytes without a leading byte-order mark, which the line reader drops too."""
+    is_marked = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    return F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(F.col(content))
+
+
+def _with_scan_ids(texts: DataFrame) -> DataFrame:
+    """Lines whose `line_number` is still off by an amount that depends on their split."""
+    return texts.select(
+        *_SPLIT,
+        F.monotonically_increasing_id().alias("line_number"),
+        F.make_valid_utf8("value").alias("raw"),
+    )
+
+
+def _number_splits(stored: DataFrame, named: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    splits = named(
+        stored.groupBy(*_SPLIT).agg(
+            F.max("line_number").alias("last_id"), F.count("*").alias("lines")
+        )
+    )
+    in_file_order = Window.partitionBy("source_file").orderBy("segment", "split_start")
+    shift = F.sum("lines").over(in_file_order) - F.col("last_id")
+    shifts = materialize(splits.select(*_SPLIT, "source_file", shift.alias("shift")), "line-shifts")
+    return (
+        skew_join(stored.drop("source_file"), shifts, _SPLIT)
+        .withColumn("line_number", F.col("line_number") + F.col("shift"))
+        .drop("shift")
+    )
+
+
 def _scan_logs(
-    spark: SparkSession, path: str, file_format: str
-) -> tuple[FileScan, Callable[[DataFrame], DataFrame]]:
-    """The files, and the step that takes their paths to the `source_file` and `segment` of logs."""
+    spark: SparkSession, path: str
+) -> tuple[FileScan, Callable[[DataFrame], DataFrame], Column]:
+    """The files, and the step that takes their paths to the `source_file` and `segment` of logs.
+
+    Third comes whether a file holds only a part of its log.
+    """
     if spool.is_spool(spark, path):
-        scan = scan_files(spark, f"{path}/{spool.LOGS}", file_format)
-        return scan, lambda files: spool.with_spooled_names(files, path)
-    return scan_files(spark, path, file_format), lambda files: files.withColumn("segment", F.lit(0))
+        scan = scan_files(spark, f"{path}/{spool.LOGS}", "binaryFile")
+        is_segment = spool.is_one_of_several_segments(scan.name_of_file(), scan.names)
+        return scan, lambda files: spool.with_spooled_names(files, path), is_segment
+    scan = scan_files(spark, path, "binaryFile")
+    return scan, lambda files: files.withColumn("segment", F.lit(0)), F.lit(False)

@@ -6,6 +6,10 @@ path. A long log is cut into segments that different tasks write; `sources.log_f
 one. Lines are streamed into their file, so no segment is ever held in memory.
 """
 
+import re
+from collections import Counter
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from sshsift.sources.writing import write_logs
 SEGMENT_LINES = 500_000
 LOGS = "logs"
 _MANIFEST = "spool-manifest.parquet"
-_FILE_NAME = r"^log=(\w+)\.(\d+)(?:/|\z)"
+_LOG_PREFIX = r"^log=(\w+)\."
+_FILE_NAME = rf"{_LOG_PREFIX}(\d+)(?:/|\z)"
 _LINE_ORDER = ("line_number", "raw")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -61,6 +66,14 @@ def with_spooled_names(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def is_one_of_several_segments(path: Column, paths: Iterable[str]) -> Column:
+    """Whether a file shares its log with another, given all the paths under `<folder>/logs`."""
+    matches = filter(None, map(re.compile(_LOG_PREFIX).match, paths))
+    segments = Counter(match[1] for match in matches)
+    digests = [digest for digest, count in segments.items() if count > 1]
+    return F.regexp_extract(path, _LOG_PREFIX, 1).isin(digests) if digests else F.lit(False)
+
+
 def _in_file_order(lines: DataFrame, segment: Column) -> DataFrame:
     by_file = lines.withColumn("log", _folder_name(segment)).repartition("log")
     return by_file.sortWithinPartitions("log", *_LINE_ORDER)

@@ -99,3 +99,25 @@ def test_a_log_spooled_in_segments_reads_back_as_one(spark, data_root, tmp_path,
     spool_lines(lines, spool, segment_lines=40)
     assert len(list((tmp_path / "spool" / "logs").iterdir())) > 20
     assert values(read_log_lines(spark, spool)) == values(lines)
+
+
+def test_small_logs_are_numbered_without_a_join(spark, tmp_path):
+    contents = {f"node-{seed}.log": noise(seed, size=300) for seed in range(20)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    lines = read_log_lines(spark, str(tmp_path))
+    assert "Join" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    assert values(lines) == sorted(row for item in contents.items() for row in python_lines(*item))
+
+
+@pytest.mark.parametrize("limit", ["8", "1000"])
+def test_only_small_files_are_held_whole_and_both_ways_give_the_same_lines(spark, tmp_path, limit):
+    mark = "\N{BYTE ORDER MARK}".encode()
+    texts = [b"", b"\n", b"a\r", mark + b"a", mark + b"first\r\r\n\nlast", noise(seed=2, size=30)]
+    contents = {f"{start}{n}.log": text for n, text in enumerate(texts) for start in ("", "_")}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(mark + content)
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength")
+    with session_settings(spark, dict.fromkeys(limits, limit)):
+        lines = read_log_lines(spark, str(tmp_path))
+    assert values(lines) == sorted(row for item in contents.items() for row in python_lines(*item))
