@@ -5,24 +5,27 @@ two sets differ in fewer than b items, and give each item a code of b bits. So f
 span all b dimensions, so some non-zero mask has an even overlap with every one of them. The items
 whose overlap with that mask is odd, half of the part, are then the same in both sets (Pagh,
 "Locality-sensitive Hashing without False Negatives", 2016). Unrelated sets almost never agree on
-so many items, however small the vocabulary that they draw on.
+so many items, however small the vocabulary that they draw on. They do agree where a mask picks no
+item of either, so a signature also says enough of its whole part to tell most of those apart.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # (parts, code bits) for ever larger sets. Each serves sets that differ in under parts * bits items.
 _FIRST_SCHEMES = ((1, 7), (2, 5), (2, 7), (3, 6))
+# An outline holds its scheme's code bits in this many low bits. Each item sets one of the rest.
+_HEADER = 3
 
 
 def covering_signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """(set_id, size, key, as_larger) from (set_id, size, item), where an item is a 64-bit hash.
+    """(set_id, size, key, outline, as_larger) from (set_id, size, item); an item is a 64-bit hash.
 
     Two sets whose Jaccard similarity reaches the threshold share a key that is marked `as_larger`
-    in the larger of them.
+    in the larger of them, and at which they have `close_outlines`.
     """
     sizes = sorted(size for (size,) in items.select("size").distinct().collect())
     schemes = [
@@ -41,20 +44,29 @@ def covering_signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     blanks = in_schemes.select(*owner).distinct().select(*owner, every_part)
     odd_items = "aggregate(items, 0L, (sum, item) -> sum ^ item * (bit_count(item & mask) % 2))"
+    mark = F.expr(f"shiftleft(1L, {_HEADER} + int(pmod(xxhash64(item), {64 - _HEADER})))")
+    outline = F.bit_or(F.nvl2("item", mark, F.col("bits").cast("long")))
     return (
         dealt.unionByName(blanks, allowMissingColumns=True)
         .groupBy(*owner, "part")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_list("item").alias("items"), outline.alias("outline"))
         .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, bits) - 1))"))
         .select(
             "set_id",
             "size",
             F.xxhash64("parts", "bits", "part", "mask", F.expr(odd_items)).alias("key"),
+            "outline",
             (size >= F.col("least")).alias("as_larger"),
         )
     )
 
 
+def close_outlines(one: Column, other: Column) -> Column:
+    """Whether two parts may differ in fewer items than a code has bits; true without outlines."""
+    is_close = F.bit_count(one.bitwiseXOR(other)) < one.bitwiseAND((1 << _HEADER) - 1)
+    return F.coalesce(is_close, F.lit(True))
+
+
 def _schemes_for(sizes: list[int], threshold: Fraction) -> Iterator[dict[str, int]]:
     """The schemes for the ascending sizes, each with the `least` and `most` that it serves."""
     most_differing = 2 * (1 - threshold) / (1 + threshold)

@@ -9,7 +9,9 @@ The more sets draw on a vocabulary, the commoner even their rarest items are. Si
 their second and third shared item among their first few, so short sets then meet on chains of two
 or three items. Long sets, and those whose chains are still common, meet on `covering` signatures,
 which stand for many items at once. Where two sets meet by chance, a small sketch of each nearly
-always tells so on the spot, before the pair is shuffled. None of these ways misses a pair.
+always tells so on the spot, before the pair is shuffled. Sets of hundreds of items fill that sketch
+up, and are told apart by the outline of the part in which they met. None of these ways misses a
+pair.
 """
 
 import math
@@ -19,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sshsift.operators.covering import covering_signatures
+from sshsift.operators.covering import close_outlines, covering_signatures
 from sshsift.operators.graphs import connected_components, links_within
 from sshsift.operators.joins import shuffled_join, skew_join
 from sshsift.operators.ordered import find_hot_groups, with_row_number
@@ -149,6 +151,7 @@ class SimilarSets:
             size,
             remaining,
             "key",
+            F.lit(None).cast("long").alias("outline"),
             self._reaches(remaining, 2 * size - remaining).alias("as_smaller"),
             F.lit(True).alias("as_larger"),
         )
@@ -182,8 +185,9 @@ class SimilarSets:
         """
 
         def as_side(keys: DataFrame, side: str) -> DataFrame:
-            names = (f"{name}_{side}" for name in ("set", "size", "rest", *_SKETCH))
-            return keys.select("key", "set_id", "size", "remaining", *_SKETCH).toDF("key", *names)
+            details = ("size", "outline", *_SKETCH)
+            names = (f"{name}_{side}" for name in ("set", "rest", *details))
+            return keys.select("key", "set_id", "remaining", *details).toDF("key", *names)
 
         meetings = (
             skew_join(
@@ -197,6 +201,7 @@ class SimilarSets:
         differing = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in _SKETCH)
         return (
             reduce(DataFrame.union, meetings)
+            .where(close_outlines(F.col("outline_a"), F.col("outline_b")))
             .where(self._reaches(sizes - differing, sizes + differing))
             .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
             .where(self._reaches(at_most, sizes - at_most))

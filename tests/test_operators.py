@@ -236,3 +236,14 @@ def test_tiny_short_and_long_sets_are_paired_exactly_from_few_candidates(spark,
     assert values(similar.pairs(), "owner_a", "owner_b", "shared") == expected
     unrelated = similar.candidates().where("set_a % 10 != set_b % 10")
     assert unrelated.count() < 20
+
+
+def test_long_unrelated_sets_are_rarely_compared(spark):
+    dice = random.Random(5)
+    sets = [dice.sample(range(5000), 300) for _ in range(300)]
+    sets.append([*sets[0][:225], *range(5000, 5075)])
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    frame = spark.createDataFrame(rows, "owner int, item int")
+    similar = SimilarSets(frame, Fraction(3, 5), rare=0)
+    assert values(similar.pairs()) == [(0, 300, 225, 0.6)]
+    assert similar.candidates().count() < 300
