@@ -86,15 +86,15 @@ def run_detection(
     assumed_year: int | None = None,
 ) -> Run:
     """Detects over a log file, a glob or a folder tree. The text is read and parsed once."""
-    observed = Observation()
+    observed, is_parsed = Observation(), F.col("disposition") == PARSED
 
     def classify(lines: DataFrame) -> DataFrame:
         classified = classify_lines(lines, assumed_year).observe(observed, *line_counts())
         # Skipped lines are only counted, so their text need not be stored.
-        return classified.withColumn("raw", F.when(F.col("disposition") == PARSED, F.col("raw")))
+        return classified.withColumn("raw", F.when(is_parsed, F.col("raw")))
 
     with _failing_as(f"cannot read {input_path}"):
-        lines = read_log_lines(spark, input_path, per_line=classify)
+        lines = read_log_lines(spark, input_path, per_line=classify, keep=is_parsed)
     with _failing_as("detection failed"):
         alerts = detect(parsed_events(lines), settings)
         counts, alert_count = LineCounts(**observed.get), alerts.count()

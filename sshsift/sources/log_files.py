@@ -23,11 +23,15 @@ _LARGE_BYTES = 4 << 20
 
 
 def read_log_lines(
-    spark: SparkSession, path: str, per_line: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    spark: SparkSession,
+    path: str,
+    per_line: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Reads a file, a folder tree or a glob. `source_file` is relative to the folder.
 
     `per_line` may add or change columns in the same pass, but must keep every row in its place.
+    Of its rows, only those that meet the condition `keep` are returned.
 
     A small log is read in one piece, which numbers its lines on the spot and costs far less than
     setting up a line reader for it.
@@ -40,6 +44,7 @@ def read_log_lines(
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     is_large = F.col("file_size") > min(_LARGE_BYTES, split_bytes)
     needs_splits = is_large | scan.is_compressed() | is_segment
+    keep = F.lit(True) if keep is None else keep
 
     def named(files: DataFrame) -> DataFrame:
         return with_log_names(files.withColumn("source_file", scan.name_of_file()))
@@ -49,12 +54,13 @@ def read_log_lines(
         lines = _lines_of(small.select("source_file", _unmarked("content").alias("file_bytes")))
         others = scan.rows.where(needs_splits).select(scan.name_of_file()).collect()
         if not others:
-            return materialize(per_line(lines), "scanned-lines")
+            return materialize(per_line(lines).where(keep), "scanned-lines")
         in_splits = replace(scan, file_format="text").rows_of([name for (name,) in others])
         lines = lines.unionByName(_with_scan_ids(in_splits), allowMissingColumns=True)
-        stored = materialize(per_line(lines), "scanned-lines")
-    is_numbered = F.col("file_uri").isNull()
-    numbered = _number_splits(stored.where(~is_numbered), named)
+        is_numbered = F.col("file_uri").isNull()
+        # Every line of a split counts towards the numbers of the later ones.
+        stored = materialize(per_line(lines).where(keep | ~is_numbered), "scanned-lines")
+    numbered = _number_splits(stored.where(~is_numbered), named).where(keep)
     return stored.where(is_numbered).unionByName(numbered).drop(*_SPLIT)
 
 

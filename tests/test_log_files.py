@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sshsift import read_log_lines
 from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES
@@ -121,3 +122,12 @@ def test_only_small_files_are_held_whole_and_both_ways_give_the_same_lines(spark
     with session_settings(spark, dict.fromkeys(limits, limit)):
         lines = read_log_lines(spark, str(tmp_path))
     assert values(lines) == sorted(row for item in contents.items() for row in python_lines(*item))
+
+
+def test_kept_lines_have_their_numbers_in_the_whole_file(spark, tmp_path):
+    (tmp_path / "small.log").write_text("drop\nkeep\ndrop\n")
+    (tmp_path / "large.log").write_text(("drop\n" * 49 + "keep\n") * 3)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        lines = read_log_lines(spark, str(tmp_path), keep=F.col("raw") == "keep")
+    in_large = [("large.log", number, "keep") for number in (50, 100, 150)]
+    assert values(lines) == [*in_large, ("small.log", 2, "keep")]

@@ -8,6 +8,8 @@ from urllib.parse import urlsplit
 import pytest
 from py4j.java_gateway import GatewayClient
 
+from sshsift.ingest.logins import LineCounts
+from sshsift.reporting.run import run_detection
 from sshsift.sources import log_files
 from sshsift.sources.files import many_small_files
 from sshsift.sources.filesystem import WITHOUT_CHECKSUM_FILES
@@ -91,3 +93,18 @@ def test_small_logs_share_a_task_in_a_default_session(spark, run_job, job, event
             assert run_job(job, events_column, log_lines=lines) == [(200,)]
         assert spark.conf.get(open_cost, None) is None
     assert parts["scanned-lines"] == 1
+
+
+def test_a_run_counts_the_skipped_lines_of_small_logs_without_storing_them(spark, tmp_path):
+    tables = {}
+
+    def stored(rows, label):
+        tables[label] = materialize(rows, label)
+        return tables[label]
+
+    for number in range(6):
+        (tmp_path / f"{number}.log").write_text("noise\n" * 50 + "\n" + failure(0)["raw"])
+    with patch.object(log_files, "materialize", stored):
+        run = run_detection(spark, str(tmp_path), assumed_year=2025)
+    assert (run.lines, run.alert_count) == (LineCounts(312, 6, 300), 1)
+    assert values(tables["scanned-lines"], "line_number") == [(52,)] * 6
