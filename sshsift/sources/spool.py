@@ -1,9 +1,11 @@
 """Restores logs that are kept in tables to a new folder of plain text files, on any file system.
 
-The files lie at `<folder>/logs/log=<digest of source_file>.<segment>`, and a manifest beside them
-lists the logs' own names. So no name from the data, however long or strange, becomes part of a
-path. A long log is cut into segments that different tasks write; `sources.log_files` reads them as
-one. Lines are streamed into their file, so no segment is ever held in memory.
+The files lie at `<folder>/logs/log=<label>.<segment>`. The label spells `source_file` in
+hexadecimal, so a reader need not shuffle the logs to learn their names. A name that is too long for
+that is labelled by its digest, and listed in a manifest beside the files. So no name from the data,
+however long or strange, can shape a path. A long log is cut into segments that different tasks
+write; `sources.log_files` reads them as one. Lines are streamed into their file, so no segment is
+ever held in memory.
 """
 
 import re
@@ -20,8 +22,14 @@ from sshsift.sources.writing import write_logs
 SEGMENT_LINES = 500_000
 LOGS = "logs"
 _MANIFEST = "spool-manifest.parquet"
+# Spelled out, a name of this many bytes still fits the 255 that a file's name may have.
+_SPELLED_BYTES = 100
+# No digest starts like this.
+_SPELLED = "x"
 _LOG_PREFIX = r"^log=(\w+)\."
 _FILE_NAME = rf"{_LOG_PREFIX}(\d+)(?:/|\z)"
+# Labels start alike, so they sort faster behind their hash.
+_FILE_ORDER = ("log_hash", "log")
 _LINE_ORDER = ("line_number", "raw")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -30,7 +38,7 @@ def spool_lines(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINE
     """Writes numbered lines as UTF-8 text files that read back as the same lines."""
     segments = _in_file_order(lines, floor_div(F.col("line_number"), segment_lines))
     # Readers drop one leading mark, so a first line that really starts with one needs a second.
-    is_first = F.row_number().over(Window.partitionBy("log").orderBy(*_LINE_ORDER)) == 1
+    is_first = F.row_number().over(Window.partitionBy(*_FILE_ORDER).orderBy(*_LINE_ORDER)) == 1
     mark = F.when(is_first & F.col("raw").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     _write(segments.select("log", F.concat_ws("", mark, "raw")), lines, folder)
 
@@ -57,11 +65,12 @@ def is_spool(spark: SparkSession, path: str) -> bool:
 def with_spooled_names(files: DataFrame, folder: str) -> DataFrame:
     """Turns `source_file` from a path under `<folder>/logs` into its log's name; adds `segment`."""
     names = read_exactly(files.sparkSession, f"{folder}/{_MANIFEST}", schema="own_name string")
-    digest, segment = (F.regexp_extract("source_file", _FILE_NAME, group) for group in (1, 2))
+    label, segment = (F.regexp_extract("source_file", _FILE_NAME, group) for group in (1, 2))
+    spelled = F.when(label.startswith(_SPELLED), F.unhex(F.substr(label, F.lit(2))).cast("string"))
     return (
         files.withColumn("segment", segment.try_cast("long"))
-        .join(names, digest == F.sha2("own_name", 256), "left")
-        .withColumn("source_file", F.coalesce("own_name", "source_file"))
+        .join(names, label == F.sha2("own_name", 256), "left")
+        .withColumn("source_file", F.coalesce("own_name", spelled, "source_file"))
         .drop("own_name")
     )
 
@@ -70,22 +79,29 @@ def is_one_of_several_segments(path: Column, paths: Iterable[str]) -> Column:
     """Whether a file shares its log with another, given all the paths under `<folder>/logs`."""
     matches = filter(None, map(re.compile(_LOG_PREFIX).match, paths))
     segments = Counter(match[1] for match in matches)
-    digests = [digest for digest, count in segments.items() if count > 1]
-    return F.regexp_extract(path, _LOG_PREFIX, 1).isin(digests) if digests else F.lit(False)
+    labels = [label for label, count in segments.items() if count > 1]
+    return F.regexp_extract(path, _LOG_PREFIX, 1).isin(labels) if labels else F.lit(False)
 
 
 def _in_file_order(lines: DataFrame, segment: Column) -> DataFrame:
     by_file = lines.withColumn("log", _folder_name(segment)).repartition("log")
-    return by_file.sortWithinPartitions("log", *_LINE_ORDER)
+    hashed = by_file.withColumn("log_hash", F.xxhash64("log"))
+    return hashed.sortWithinPartitions(*_FILE_ORDER, *_LINE_ORDER)
 
 
 def _folder_name(segment: Column) -> Column:
-    return F.concat_ws(".", F.sha2("source_file", 256), segment).alias("log")
+    spelled = F.concat(F.lit(_SPELLED), F.hex("source_file"))
+    label = F.when(_has_long_name(), F.sha2("source_file", 256)).otherwise(spelled)
+    return F.concat_ws(".", label, segment).alias("log")
+
+
+def _has_long_name() -> Column:
+    return F.octet_length("source_file") > _SPELLED_BYTES
 
 
 def _write(texts: DataFrame, logs: DataFrame, folder: str) -> None:
     if exists(texts.sparkSession, f"{folder}/{LOGS}"):
         raise FileExistsError(f"{folder} holds logs already")
     write_logs(texts, f"{folder}/{LOGS}")
-    names = logs.select(F.col("source_file").alias("own_name")).distinct()
+    names = logs.where(_has_long_name()).select(F.col("source_file").alias("own_name")).distinct()
     names.write.parquet(f"{folder}/{_MANIFEST}")

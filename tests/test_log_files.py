@@ -131,3 +131,12 @@ def test_kept_lines_have_their_numbers_in_the_whole_file(spark, tmp_path):
         lines = read_log_lines(spark, str(tmp_path), keep=F.col("raw") == "keep")
     in_large = [("large.log", number, "keep") for number in (50, 100, 150)]
     assert values(lines) == [*in_large, ("small.log", 2, "keep")]
+
+
+def test_only_names_too_long_for_a_file_have_to_be_looked_up(spark, tmp_path, spool):
+    long_name = "é" * 50 + "x"
+    names = [*(f"node-{number}/auth.log" for number in range(10)), "é" * 50, long_name]
+    rows = [{"source_file": name, "line_number": 1, "raw": name} for name in names]
+    spool_lines(table(spark, "log_lines", rows), spool)
+    assert values(spark.read.parquet(f"{tmp_path}/spool/spool-manifest.parquet")) == [(long_name,)]
+    assert values(read_log_lines(spark, spool)) == sorted((name, 1, name) for name in names)
