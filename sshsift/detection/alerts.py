@@ -32,6 +32,9 @@ def detect(
 ) -> DataFrame:
     """Runs all rules and returns the alerts of `raise_alerts` with each run's `alert_rank`."""
     alerts = materialize(raise_alerts(events, settings, scope=scope), "alerts")
+    if not scope:
+        # Stored with their ranks, the alerts can be counted, measured and written without a join.
+        return with_row_number(alerts, scope, triage_order(), "alert_rank")
     narrow = alerts.select(*scope, "alert_key", "severity", *_TIE_BREAKS)
     ranked = with_row_number(narrow, scope, triage_order(), "alert_rank")
     return _attach(alerts, ranked, "alert_rank", scope)

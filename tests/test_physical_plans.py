@@ -16,7 +16,7 @@ from sshsift.functions.times import MINUTE
 from sshsift.investigation import movement
 from sshsift.operators.joins import lookup_join, skew_join
 from sshsift.operators.windows import Trailing, peak_windows_in_slices
-from sshsift.plans import archive, detection, health
+from sshsift.plans import archive, detection, health, reports
 from sshsift.schemas import IDENTITY
 from sshsift.sources.tables import read_table
 from sshsift.stores import ingested
@@ -178,3 +178,12 @@ def test_a_reputation_search_sends_no_listings_through_the_driver(spark, capsys)
     # The prefix lengths and, while Spark finds them small, the listed addresses: once each.
     assert sum(plan(step, capsys).count("BroadcastExchange") for step in steps) <= 2
     assert values(found, "source_ip", "failures", "indicators") == [("10.0.0.7", 2, 1)]
+
+
+def test_the_ranked_list_is_read_again_without_a_join(spark, awkward_tables, capsys):
+    summary = reports.logs_to_alert_summary(spark, awkward_tables)
+    text = plan(summary, capsys)
+    assert text.count("FileScan") == 1
+    assert not re.search("Join|Exchange", text)
+    ranks = values(summary, "alert_rank")
+    assert ranks and ranks == [(rank + 1,) for rank in range(len(ranks))]
